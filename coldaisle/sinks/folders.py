@@ -1,0 +1,59 @@
+"""The few file-system calls that the tables need, made through Spark's Hadoop client."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self.spark = spark
+        self.uri = str(uri).rstrip("/")
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.uri}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def absolute_uri(self) -> str:
+        return self._file_system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def names(self) -> list[str]:
+        if not self.exists():
+            return []
+        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
+
+    def read_text(self, name: str) -> str:
+        stream = self._file_system.open((self / name)._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a new small file; an existing one is an error."""
+        stream = self._file_system.create((self / name)._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def rename_to(self, target: Folder) -> None:
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"cannot publish {self.uri} as {target.uri}; is another job writing there?")
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
