@@ -87,4 +87,4 @@ def read_cells(messages: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     cleaned = extend_once(messages, written=f"transform_values(data, (name, cell) -> {blank_to_null('cell')})")
     typed = extend_once(cleaned, **{cell.name: cell.value for cell in cells})
     error = first_that_holds(fault for cell in cells for fault in cell.faults())
-    return typed.selectExpr("* EXCEPT (written)", f"{error} AS error")
+    return extend_once(typed, error=error).drop("written")

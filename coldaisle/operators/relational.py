@@ -52,8 +52,9 @@ def extend(frame: DataFrame, /, **columns: str) -> DataFrame:
 def extend_once(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add columns that are costly to compute, such as parsed documents.
 
-    Catalyst copies a plain projection into every filter that reads it. It does not look through a
-    generator, so a one-row generator has each value computed once per row.
+    Catalyst copies a plain projection into every filter that reads it, and from there into the constraints that
+    it infers. It does not look through a generator, so with a one-row generator each value is computed once per
+    row and plans stay small.
     """
     members = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
     return frame.selectExpr("*", f"inline(array(named_struct({members})))")

@@ -107,7 +107,7 @@ def site_utilization_kpis(spark: SparkSession, data_dir: str, scope: Scope = EVE
         with_latest_readings(estate, servers, "cpu_utilization_percent", "memory_utilization_percent").drop("rack_id"),
     )
     return aggregate_with_total(
-        scope.narrow(assets, "site_key", "rack_key"),
+        scope.narrow(stack(estate.sites.selectExpr("site_key"), scope.narrow(assets, "rack_key")), "site_key"),
         "site_key",
         "count(rack_id) AS racks",
         "count(server_key) AS servers",

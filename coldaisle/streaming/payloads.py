@@ -64,7 +64,7 @@ def read_payload(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column per field, and ``reject_reason`` for the first field that is at fault."""
     typed = extend_once(extend_once(events, sent=fields_of("payload")), **{field.name: field.value for field in fields})
     reason = first_that_holds(fault for field in fields for fault in field.faults())
-    return typed.selectExpr("* EXCEPT (sent)", f"{reason} AS reject_reason")
+    return extend_once(typed, reject_reason=reason).drop("sent")
 
 
 def require_known(checked: DataFrame, assets: DataFrame, key: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import first_that_holds
+from coldaisle.operators.relational import extend_once
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import SAMPLE_KEY, newest_per_server, readings
 from coldaisle.session import materialize, run_together
@@ -67,7 +68,7 @@ class ServerMetricConsumer:
             for name in SERVER_MEASURES
             if (limit := measure_limit(name))
         ]
-        in_range = messages.selectExpr("*", f"{first_that_holds(faults)} AS reject_reason")
+        in_range = extend_once(messages, reject_reason=first_that_holds(faults))
         checked = require_known(in_range, self.estate.reopened().servers, "server_key")
         valid = readings(checked.where(IS_VALID), *_PROVENANCE, *SERVER_MEASURES)
         run_together(
