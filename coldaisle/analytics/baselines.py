@@ -57,13 +57,14 @@ def learn_baselines(metrics: DataFrame) -> DataFrame:
         return f"(day[pmod(hour + {offset}, 24)].total / day[pmod(hour + {offset}, 24)].n)"
 
     hours = days.selectExpr("*", "explode(sequence(0, 23)) AS hour").selectExpr(
-        *("server_key", "hour", *(f"coalesce(day[hour].{name}, 0) AS {name}" for name in ("n", "total", "squares"))),
+        "server_key", "hour", *(f"coalesce(day[hour].{name}, 0) AS {name}" for name in ("n", "total", "squares")),
         f"coalesce({mean_at(0)}, overall_mean) AS hour_mean",
         f"coalesce(({mean_at(-1)} + {mean_at(1)}) / 2, {mean_at(-1)}, {mean_at(1)}, overall_mean) AS neighbours",
         f"explode(array({', '.join(map(literal, PULL_STRENGTHS))})) AS pull",
     )
     # Leaving a sample out scales its residual by a factor that depends on its hour alone.
-    left_out_error = "pow((n + pull) / (greatest(n, 1) + pull - 1), 2) * greatest(0D, squares - 2 * fit * total + n * fit * fit)"
+    factor = "(n + pull) / (greatest(n, 1) + pull - 1)"
+    left_out_error = f"pow({factor}, 2) * greatest(0D, squares - 2 * fit * total + n * fit * fit)"
     candidate = "OVER (PARTITION BY server_key, pull)"
     fitted = extend(hours, fit="(total + pull * neighbours) / (n + pull)")
     rated = extend(fitted, error=f"round(sqrt(sum({left_out_error}) {candidate} / sum(n) {candidate}), 6)")
@@ -71,7 +72,7 @@ def learn_baselines(metrics: DataFrame) -> DataFrame:
         extend(rated, standing="dense_rank() OVER (PARTITION BY server_key ORDER BY error, pull)")
         .where("standing = 1")
         .selectExpr(
-            *("server_key", "hour", "hour_mean", "pull", "round(fit, 6) AS expected_value"),
+            "server_key", "hour", "hour_mean", "pull", "round(fit, 6) AS expected_value",
             f"round(fit - {_BAND_WIDTH} * error, 6) AS lower_bound",
             f"round(fit + {_BAND_WIDTH} * error, 6) AS upper_bound",
         )

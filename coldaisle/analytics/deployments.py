@@ -28,7 +28,7 @@ def deployment_impact(spark: SparkSession, data_dir: str, span: timedelta = time
     """
     events = first_events(
         Estate(spark, data_dir).topic_events,
-        *("asset_id AS application_key", "observed_at", f"{_IS_DEPLOYMENT} AS is_deployment"),
+        "asset_id AS application_key", "observed_at", f"{_IS_DEPLOYMENT} AS is_deployment",
         f"IF({_IS_READING}, {fields_of('payload')}['error_rate_percent'], NULL) AS sent_rate",
         where=f"asset_id IS NOT NULL AND ({_IS_DEPLOYMENT} OR {_IS_READING})",
     )
@@ -48,7 +48,8 @@ def deployment_impact(spark: SparkSession, data_dir: str, span: timedelta = time
         "past": f"OVER ({bucket} ORDER BY observed_at DESC, edge DESC ROWS UNBOUNDED PRECEDING)",
     }
     probed = stack(readings, probes).selectExpr(
-        "*", *(f"sum({figure}) {window} AS {figure}_{side}" for side, window in sides.items() for figure in ("n", "total"))
+        "*",
+        *(f"sum({figure}) {window} AS {figure}_{side}" for side, window in sides.items() for figure in ("n", "total")),
     )
 
     def between_edges(figure: str, start: int) -> str:
@@ -59,5 +60,8 @@ def deployment_impact(spark: SparkSession, data_dir: str, span: timedelta = time
         probed.where("edge IS NOT NULL"),
         ["message_id", "application_key", "deployed_at"],
         *(f"coalesce({between_edges('n', start)}, 0) AS readings_{name}" for name, start in windows.items()),
-        *(f"{between_edges('total', start)} / {between_edges('n', start)} AS error_rate_{name}" for name, start in windows.items()),
+        *(
+            f"{between_edges('total', start)} / {between_edges('n', start)} AS error_rate_{name}"
+            for name, start in windows.items()
+        ),
     )

@@ -103,12 +103,14 @@ def incident_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None
         _cabling_clues(estate, watched),
     ):
         incidents = incidents.join(clues, INCIDENT, "left")
-    incidents = extend(lookup(incidents, _failed_cores(estate), "site_key"), explains_others="confidence * asset_count > 1.5")
+    incidents = extend(
+        lookup(incidents, _failed_cores(estate), "site_key"), explains_others="confidence * asset_count > 1.5"
+    )
     diagnosed = extend(incidents, probable_cause=first_that_holds((cause, test) for cause, test, _ in _CAUSES))
     findings = diagnosed.selectExpr(
         f"{stable_uuid(joined_key('site_key', 'unix_micros(started_at)'))} AS incident_key",
-        *(*INCIDENT, "last_alert_at", "severity", "status", "alert_count"),
-        *("root_entity_type", "root_entity_key", "confidence", "probable_cause"),
+        *INCIDENT, "last_alert_at", "severity", "status", "alert_count",
+        "root_entity_type", "root_entity_key", "confidence", "probable_cause",
         f"array_compact(array({', '.join(_EVIDENCE)})) AS evidence",
         "impacted_services",
         f"{translated('probable_cause', {cause: action for cause, _, action in _CAUSES})} AS recommendation",
@@ -127,7 +129,9 @@ def _alert_clues(estate: Estate, correlated: DataFrame) -> DataFrame:
         [*ENTITY, _bucket("opened_at"), "metric_name AS alert_metric"],
         "count(*) AS metric_alerts",
     )
-    metrics = aggregate(named.join(correlated, [*ENTITY, "bucket"]), [*INCIDENT, "alert_metric"], *sums("metric_alerts"))
+    metrics = aggregate(
+        named.join(correlated, [*ENTITY, "bucket"]), [*INCIDENT, "alert_metric"], *sums("metric_alerts")
+    )
     return first_per_key(metrics, INCIDENT, "-metric_alerts", "alert_metric")
 
 
@@ -147,13 +151,18 @@ def _log_clues(estate: Estate, watched: DataFrame) -> DataFrame:
     line = fields_of("payload")
     errors = first_events(
         estate.topic_events,
-        *("asset_id AS server_key", "observed_at", f"{line}['message'] AS message"),
+        "asset_id AS server_key", "observed_at", f"{line}['message'] AS message",
         where=f"startswith(topic, 'logs.') AND upper({line}['severity']) = 'ERROR'",
     )
     buckets = aggregate(
-        errors, ["server_key", _bucket("observed_at")], "count(*) AS error_logs", "max(struct(observed_at, message)) AS last_error"
+        errors,
+        ["server_key", _bucket("observed_at")],
+        "count(*) AS error_logs",
+        "max(struct(observed_at, message)) AS last_error",
+    )
+    return aggregate(
+        watched.join(buckets, ["server_key", "bucket"]), INCIDENT, *sums("error_logs"), "max(last_error) AS last_error"
     )
-    return aggregate(watched.join(buckets, ["server_key", "bucket"]), INCIDENT, *sums("error_logs"), "max(last_error) AS last_error")
 
 
 def _cabling_clues(estate: Estate, watched: DataFrame) -> DataFrame:
@@ -164,7 +173,11 @@ def _cabling_clues(estate: Estate, watched: DataFrame) -> DataFrame:
         ["server_key"],
         "every(connection_status = 'down' OR switch_status = 'failed') AS is_cut_off",
     )
-    return aggregate(watched.join(servers.where("is_cut_off"), "server_key"), INCIDENT, "count(DISTINCT server_key) AS cut_off_servers")
+    return aggregate(
+        watched.join(servers.where("is_cut_off"), "server_key"),
+        INCIDENT,
+        "count(DISTINCT server_key) AS cut_off_servers",
+    )
 
 
 def _failed_cores(estate: Estate) -> DataFrame:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from coldaisle.functions.text import array_of, rank_of
 from coldaisle.functions.times import micros, time_bucket
 from coldaisle.operators.ordering import number_within
-from coldaisle.operators.relational import aggregate, lookup, stack, sums
+from coldaisle.operators.relational import aggregate, extend, lookup, stack, sums
 from coldaisle.operators.sequences import with_session_start
 from coldaisle.plans.compute import ALERT_IS_OPEN
 from coldaisle.plans.placement import ancestry
 from coldaisle.plans.workloads import SLOT
-from coldaisle.session import materialize, run_together
+from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
@@ -39,8 +39,8 @@ def alert_bursts(alerts: DataFrame, estate: Estate, gap: timedelta = INCIDENT_GA
     bursts = aggregate(
         alerts,
         [*ENTITY, f"{time_bucket('opened_at', gap)} AS bucket"],
-        *("min(opened_at) AS first_alert_at", "max(opened_at) AS last_alert_at", "count(*) AS alert_count"),
-        *(f"min({rank_of('severity', SEVERITIES)}) AS severity_rank", f"any({ALERT_IS_OPEN}) AS is_open"),
+        "min(opened_at) AS first_alert_at", "max(opened_at) AS last_alert_at", "count(*) AS alert_count",
+        f"min({rank_of('severity', SEVERITIES)}) AS severity_rank", f"any({ALERT_IS_OPEN}) AS is_open",
     )
     return bursts.join(ancestry(estate), ENTITY)
 
@@ -69,7 +69,10 @@ def suspects(correlated: DataFrame) -> DataFrame:
     Every entity casts a vote for each of its at most three ancestors, so entities are never paired up.
     """
     members = aggregate(
-        correlated, [*INCIDENT, *ENTITY, "in_rack", "on_server"], "min(first_alert_at) AS first_alert_at", *sums("alert_count")
+        correlated,
+        [*INCIDENT, *ENTITY, "in_rack", "on_server"],
+        "min(first_alert_at) AS first_alert_at",
+        *sums("alert_count"),
     )
     ballots = members.selectExpr(
         *INCIDENT,
@@ -92,8 +95,9 @@ def suspects(correlated: DataFrame) -> DataFrame:
 def likeliest_roots(correlated: DataFrame) -> DataFrame:
     """Per incident, the top suspect and the share of its entities that this one accounts for."""
     likeliest = f"min_by(struct({', '.join(ENTITY)}, explained_assets), struct({', '.join(_LIKELIEST_CAUSE_FIRST)}))"
-    return aggregate(suspects(correlated), INCIDENT, *sums("alert_count"), f"{likeliest} AS root", "count(*) AS size").selectExpr(
-        *(*INCIDENT, "alert_count", "root.entity_type AS root_entity_type", "root.entity_key AS root_entity_key"),
+    measures = (*sums("alert_count"), f"{likeliest} AS root", "count(*) AS size")
+    return aggregate(suspects(correlated), INCIDENT, *measures).selectExpr(
+        *INCIDENT, "alert_count", "root.entity_type AS root_entity_type", "root.entity_key AS root_entity_key",
         "(root.explained_assets + 1) / size AS confidence",
     )
 
@@ -107,11 +111,10 @@ def with_impacted_services(incidents: DataFrame, correlated: DataFrame, estate:
         .selectExpr(*SLOT, f"stack(2, vertex_type, vertex_key, 'rack', rack_id) AS ({', '.join(ENTITY)})")
         .distinct()
     )
-    reached = correlated.selectExpr(*INCIDENT, *ENTITY).distinct().join(slots, ENTITY).selectExpr(*INCIDENT, *SLOT)
-    services = reached.distinct().join(slot_services(estate), SLOT)
-    return incidents.join(aggregate(services, INCIDENT, "collect_set(service_key) AS services"), INCIDENT, "left").selectExpr(
-        "* EXCEPT (services)", "sort_array(coalesce(services, array())) AS impacted_services"
-    )
+    depending = aggregate(slots.join(slot_services(estate), SLOT), ENTITY, "collect_set(service_key) AS services")
+    reached = lookup(correlated, depending, ENTITY, "inner").selectExpr(*INCIDENT, "explode(services) AS service_key")
+    impacts = aggregate(reached, INCIDENT, "sort_array(collect_set(service_key)) AS impacted_services")
+    return extend(incidents.join(impacts, INCIDENT, "left"), impacted_services="coalesce(impacted_services, array())")
 
 
 def correlated_bursts(estate: Estate, gap: timedelta = INCIDENT_GAP) -> DataFrame:
@@ -132,7 +135,9 @@ class IncidentCorrelator:
         self.incidents = store.keyed("incidents", INCIDENT)
 
     def __call__(self, alerts: DataFrame, batch_id: int) -> None:
-        self.bursts.append(alert_bursts(alerts, self.estate.reopened(), self.gap).sortWithinPartitions("bucket"), batch_id)
+        self.bursts.append(
+            alert_bursts(alerts, self.estate.reopened(), self.gap).sortWithinPartitions("bucket"), batch_id
+        )
         new, stored = self.bursts.added_by(batch_id), self.incidents.before(batch_id)
         if stored is None:
             self.incidents.upsert(summarized(in_incidents(new, self.gap)), batch_id)
@@ -158,7 +163,11 @@ def _stretches(rows: DataFrame, start: str) -> DataFrame:
 
 
 def correlate_incidents(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP, gap: timedelta = INCIDENT_GAP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    gap: timedelta = INCIDENT_GAP,
 ) -> DataFrame:
     """Reduce alert storms to incidents as they stream in, by chaining each site's alerts that lie close in time."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
@@ -171,8 +180,9 @@ def correlate_incidents(
 def rank_root_causes(spark: SparkSession, data_dir: str, gap: timedelta = INCIDENT_GAP) -> DataFrame:
     """Rank each incident's alerting assets by how many of the other alerting assets lie beneath them."""
     candidates = suspects(correlated_bursts(Estate(spark, data_dir), gap)).drop("alert_count")
-    return number_within(candidates, INCIDENT, [F.expr(term) for term in _LIKELIEST_CAUSE_FIRST], "cause_rank").selectExpr(
-        *(*INCIDENT, *ENTITY, "first_alert_at", "explained_assets", "CAST(cause_rank AS int)"),
+    order = [F.expr(term) for term in _LIKELIEST_CAUSE_FIRST]
+    return number_within(candidates, INCIDENT, order, "cause_rank").selectExpr(
+        *INCIDENT, *ENTITY, "first_alert_at", "explained_assets", "CAST(cause_rank AS int)",
         "(explained_assets + 1) / group_size AS confidence",
     )
 

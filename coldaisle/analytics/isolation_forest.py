@@ -49,7 +49,9 @@ def train_forest(points: DataFrame) -> DataFrame:
     copies = min(TREES, math.ceil(2 * TREES * SAMPLES_PER_TREE / max(1, points.count())))
     identity = ", ".join(SAMPLE_KEY)
     dealt = points.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").selectExpr(
-        *FEATURES, f"CAST(pmod(hash({identity}) + 1L * copy, {TREES}) AS int) AS tree_id", f"xxhash64({identity}, copy) AS draw"
+        *FEATURES,
+        f"CAST(pmod(hash({identity}) + 1L * copy, {TREES}) AS int) AS tree_id",
+        f"xxhash64({identity}, copy) AS draw",
     )
     drawn = dealt.selectExpr("*", "row_number() OVER (PARTITION BY tree_id ORDER BY draw) AS nth")
     return drawn.where(f"nth <= {SAMPLES_PER_TREE}").groupBy("tree_id").applyInArrow(_grow_tree, _TREE_SCHEMA)

@@ -111,7 +111,7 @@ class LiveScorer:
             training = stack(training, history.where(f"observed_date >= {first_day} AND {HAS_ALL_FEATURES}"))
         scored = materialize(with_scores(training, self.forests.save(train_forest(training), batch_id)))
         card = scored.selectExpr(
-            *(f"{batch_id} AS version", f"{literal(reason)} AS reason", *_PROFILE),
+            f"{batch_id} AS version", f"{literal(reason)} AS reason", *_PROFILE,
             f"percentile_approx(anomaly_score, {1 - ANOMALY_SHARE}) AS warning_score",
             f"percentile_approx(anomaly_score, {1 - _CRITICAL_SHARE}) AS critical_score",
         )
@@ -121,10 +121,10 @@ class LiveScorer:
         self.findings.append(findings, batch_id)
         payload = json_of(f"struct({', '.join(field.name for field in ANOMALIES.fields)})")
         envelopes = self.findings.added_by(batch_id).selectExpr(
-            *("message_id", "'api' AS source_type", f"'{SOURCE_SYSTEM}' AS source_system"),
-            *(f"'{ANOMALY_TOPIC}' AS topic", f"'{ANOMALIES.event_type}' AS event_type"),
-            *("server_key AS asset_id", "CAST(NULL AS string) AS site_id", "observed_at", "observed_at AS received_at"),
-            *("is_simulated", "'{}' AS labels", f"{payload} AS payload"),
+            "message_id", "'api' AS source_type", f"'{SOURCE_SYSTEM}' AS source_system",
+            f"'{ANOMALY_TOPIC}' AS topic", f"'{ANOMALIES.event_type}' AS event_type",
+            "server_key AS asset_id", "CAST(NULL AS string) AS site_id", "observed_at", "observed_at AS received_at",
+            "is_simulated", "'{}' AS labels", f"{payload} AS payload",
             f"{arrival_position('observed_at', 'analytics', 'xxhash64(server_key)')} AS position",
         )
         self.topics.append(encode(envelopes, "position"), batch_id)
@@ -137,13 +137,14 @@ def _described(scored: DataFrame, model: Row) -> DataFrame:
         f"'{name}' AS metric_name, {name} AS actual_value, CAST({literal(mean)} AS double) AS baseline_value)"
         for name, mean, deviation in zip(FEATURES, model.means, model.deviations)
     )
+    message_id = stable_uuid(joined_key(literal(SOURCE_SYSTEM), "server_key", "unix_micros(observed_at)"))
     return (
         scored.where(f"anomaly_score > {literal(model.warning_score)}")
         .selectExpr("*", f"array_max(array({suspects})) AS suspect")
         .selectExpr(
-            f"{stable_uuid(joined_key(literal(SOURCE_SYSTEM), 'server_key', 'unix_micros(observed_at)'))} AS message_id",
-            *(*SAMPLE_KEY, "is_simulated", "suspect.metric_name", "suspect.actual_value"),
-            *("round(suspect.baseline_value, 6) AS baseline_value", "anomaly_score"),
+            f"{message_id} AS message_id",
+            *SAMPLE_KEY, "is_simulated", "suspect.metric_name", "suspect.actual_value",
+            "round(suspect.baseline_value, 6) AS baseline_value", "anomaly_score",
             f"IF(anomaly_score > {literal(model.critical_score)}, 'critical', 'warning') AS severity",
             f"'isolation-forest-v{model.version}' AS model_name",
         )

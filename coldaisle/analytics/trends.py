@@ -9,14 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.text import literal
 from coldaisle.functions.times import micros
 from coldaisle.operators.relational import aggregate
-from coldaisle.operators.sequences import with_trailing
-from coldaisle.plans.samples import series
+from coldaisle.operators.rolling import rolling_outliers
+from coldaisle.plans.samples import samples, series
 from coldaisle.plans.scope import DEFAULT_AS_OF
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 
-WATCHED_MEASURES = ("cpu_utilization_percent", "memory_utilization_percent", "network_latency_ms", "packet_loss_percent")
+WATCHED_MEASURES = (
+    "cpu_utilization_percent",
+    "memory_utilization_percent",
+    "network_latency_ms",
+    "packet_loss_percent",
+)
 FORECAST_MEASURES = ("memory_utilization_percent", "disk_utilization_percent")
+MIN_FORECAST_POINTS = 3
 
 _SERIES_KEY = ["server_key", "metric_name"]
 _NEGLIGIBLE = 1e-9
@@ -31,25 +37,12 @@ def detect_anomalies(
     critical_score: float = 6.0,
 ) -> DataFrame:
     """Flag readings that lie many standard deviations from the mean of the ``lookback`` values before them."""
-    baseline = {
-        "known": "count(value)",
-        "baseline_value": "avg(value)",
-        "spread": "stddev_samp(value)",
-    }
-    points = series(Estate(spark, data_dir).server_metrics, WATCHED_MEASURES)
-    scored = (
-        with_trailing(points, _SERIES_KEY, "observed_at", lookback, baseline)
-        .where(f"known = {lookback}")
-        .selectExpr("*", "try_divide(abs(value - baseline_value), spread) AS anomaly_score")
-    )
-
-    def exceeds(limit: float) -> str:
-        # Rounding keeps a score that is exactly at the limit from passing it on floating-point noise.
-        return f"(anomaly_score > {literal(limit)} AND round(anomaly_score, 6) > {literal(limit)})"
-
-    findings = scored.where(exceeds(warning_score)).selectExpr(
-        *(*_SERIES_KEY, "observed_at", "value AS actual_value", "baseline_value", "anomaly_score"),
-        f"IF({exceeds(critical_score)}, 'critical', 'warning') AS severity",
+    taken = samples(Estate(spark, data_dir).server_metrics, *WATCHED_MEASURES)
+    outliers = rolling_outliers(taken, "server_key", "observed_at", WATCHED_MEASURES, lookback, warning_score)
+    # Rounding keeps a score that is exactly at a limit from passing it on floating-point noise.
+    findings = outliers.where(f"round(score, 6) > {literal(warning_score)}").selectExpr(
+        *_SERIES_KEY, "observed_at", "value AS actual_value", "mean AS baseline_value", "score AS anomaly_score",
+        f"IF(round(score, 6) > {literal(critical_score)}, 'critical', 'warning') AS severity",
     )
     return Store(spark, store_dir).snapshots("anomalies").save(findings)
 
@@ -78,8 +71,8 @@ def forecast_breaches(
     )
     predicted = f"current_value + slope_per_day * {horizon_hours} / 24"
     hours_left = f"greatest(0D, 24 * try_divide({literal(threshold)} - current_value, slope_per_day))"
-    forecasts = lines.selectExpr(
-        *(*_SERIES_KEY, "points", "slope_per_day", f"{predicted} AS predicted_value", "confidence"),
+    forecasts = lines.where(f"points >= {MIN_FORECAST_POINTS}").selectExpr(
+        *_SERIES_KEY, "points", "slope_per_day", f"{predicted} AS predicted_value", "confidence",
         f"IF(slope_per_day > 0 AND {predicted} >= {literal(threshold)}, {hours_left}, NULL) AS hours_to_breach",
     )
     return Store(spark, store_dir).snapshots("forecasts").save(forecasts)

@@ -53,7 +53,9 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
-        command.add_argument("--output", help="a new folder for the whole result as Parquet; by default some rows are shown")
+        command.add_argument(
+            "--output", help="a new folder for the whole result as Parquet; by default some rows are shown"
+        )
         kinds = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(

@@ -67,7 +67,7 @@ def judge_feed_files(files: DataFrame) -> DataFrame:
     rows = extend_once(rows, faults=f"transform(records, record -> {first_that_holds(_RECORD_FAULTS)})")
     good_ones = "array_position(array_append(transform(faults, fault -> fault IS NULL), false), false) - 1"
     return rows.selectExpr(
-        *(*_FILE_COLUMNS, "content", "source_type"),
+        *_FILE_COLUMNS, "content", "source_type",
         "sha2(content, 256) AS sha256",
         f"coalesce({first_that_holds(_FILE_FAULTS)}, get(array_compact(faults), 0)) AS error_code",
         f"coalesce(slice(records, 1, CAST({good_ones} AS int)), array()) AS records",
@@ -91,7 +91,7 @@ def _with_raw_records(files: DataFrame) -> DataFrame:
     )
     json_payload = edited_object("item", drop=_NOT_PAYLOAD)
     return rows.selectExpr(
-        *(*_FILE_COLUMNS, "content", "arrived_at AS received_at", "size(lines) = 0 AS lacks_header"),
+        *_FILE_COLUMNS, "content", "arrived_at AS received_at", "size(lines) = 0 AS lacks_header",
         f"{translated('folder', {folder: kind for folder, (kind, _) in FEEDS.items()})} AS source_type",
         f"""IF({_IS_CSV},
             transform({csv_maps}, sent -> struct(sent AS sent, {csv_payload} AS payload)),
@@ -105,7 +105,7 @@ def record_envelopes(judged: DataFrame) -> DataFrame:
     numbered = judged.selectExpr("*", "posexplode(records) AS (nth, record)")
     return numbered.selectExpr(
         f"""{uuid_layout("format_string('%.24s%08x', sha256, nth + 1)")} AS message_id""",
-        *("source_type", "record.*", "arrived_at AS received_at", "'{}' AS labels"),
+        "source_type", "record.*", "arrived_at AS received_at", "'{}' AS labels",
         f"{arrival_position('arrived_at', 'feed', 'file_id', 'nth + 1')} AS position",
     )
 
@@ -114,10 +114,10 @@ def rejection_envelopes(judged: DataFrame) -> DataFrame:
     """A dead letter for each rejected file."""
     return judged.where("error_code IS NOT NULL").selectExpr(
         f"{stable_uuid(joined_key('file_id', 'sha256'))} AS message_id",
-        *("'json' AS source_type", "concat(folder, '-file') AS source_system"),
-        *(f"'{DEAD_LETTER_TOPIC}' AS topic", f"'{FILE_REJECTED}' AS event_type"),
+        "'json' AS source_type", "concat(folder, '-file') AS source_system",
+        f"'{DEAD_LETTER_TOPIC}' AS topic", f"'{FILE_REJECTED}' AS event_type",
         *(f"CAST(NULL AS string) AS {name}" for name in ("asset_id", "site_id", "supplied_id")),
-        *("arrived_at AS observed_at", "arrived_at AS received_at", "false AS is_simulated", "'{}' AS labels"),
+        "arrived_at AS observed_at", "arrived_at AS received_at", "false AS is_simulated", "'{}' AS labels",
         f"{json_of(f'struct(file_name AS file, error_code, {ERROR_MESSAGE} AS error)')} AS payload",
         f"{arrival_position('arrived_at', 'feed', 'file_id', 'size(records) + 1')} AS position",
         "error_code",
@@ -147,8 +147,8 @@ class FeedArchive:
 
     def outcomes(self) -> DataFrame:
         return stack(self.archive.read(), self.rejected.read()).selectExpr(
-            *("file_id", "folder", "IF(error_code IS NULL, 'published', 'rejected') AS status"),
-            *("error_code", "records_published"),
+            "file_id", "folder", "IF(error_code IS NULL, 'published', 'rejected') AS status",
+            "error_code", "records_published",
         )
 
 

@@ -42,7 +42,7 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
     An id that the sender did not supply is derived from the request, so a replay gives the same one.
     """
     derived_id = stable_uuid(joined_key("request_id", "unix_micros(received_at)", "xxhash64(body)"))
-    report = f"struct(source_type AS requested_source_type, error_code, {ERROR_MESSAGE} AS error_message, body AS input)"
+    report = f"source_type AS requested_source_type, error_code, {ERROR_MESSAGE} AS error_message, body AS input"
     if_accepted_or_rejected = {
         "message_id": (f"coalesce(supplied_id, {derived_id})", derived_id),
         "topic": ("topic", literal(DEAD_LETTER_TOPIC)),
@@ -50,10 +50,10 @@ def request_envelopes(requests: DataFrame) -> DataFrame:
         "observed_at": ("observed_at", "received_at"),
         "is_simulated": ("is_simulated", "false"),
         "labels": ("IF(objects.labels IS NULL, '{}', sent.labels)", "'{}'"),
-        "payload": (field_or("sent", "payload", field_or("sent", "data", "'{}'")), json_of(report)),
+        "payload": (field_or("sent", "payload", field_or("sent", "data", "'{}'")), json_of(f"struct({report})")),
     }
     return _screened(requests).selectExpr(
-        *("source_type", "asset_id", "site_id", "received_at", "supplied_id", "error_code"),
+        "source_type", "asset_id", "site_id", "received_at", "supplied_id", "error_code",
         "coalesce(source_system, concat('unknown-', source_type)) AS source_system",
         f"{arrival_position('received_at', 'gateway', 'request_id')} AS position",
         *(f"IF(error_code IS NULL, {good}, {bad}) AS {name}" for name, (good, bad) in if_accepted_or_rejected.items()),

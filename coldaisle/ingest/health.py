@@ -28,7 +28,7 @@ def source_health(spark: SparkSession, data_dir: str, period: TimeRange | None =
     """Show how much each source system has published, how much was rejected, and its errors."""
     events = first_events(
         Estate(spark, data_dir).topic_events,
-        *("source_type", "source_system", "received_at", f"{IS_REJECTION} AS is_rejected"),
+        "source_type", "source_system", "received_at", f"{IS_REJECTION} AS is_rejected",
         f"IF({IS_REJECTION}, {fields_of('payload')}['error_message'], NULL) AS error",
     )
     return aggregate(
@@ -73,9 +73,9 @@ def recent_events(
     events = first_events(Estate(spark, data_dir).topic_events, *shown, "site_id", "asset_id", "is_simulated")
     newest = top_rows(during(events, period, "received_at"), [F.desc("received_at"), F.desc("msg_offset")], limit)
     return newest.selectExpr(
-        *("message_id", "list_position", *shown),
-        *("coalesce(site_id, '') AS site_id", "coalesce(asset_id, '') AS asset_id"),
-        *("IF(is_simulated, 'Simulated', 'Live') AS data_type", f"{EVENT_STATUS} AS status"),
+        "message_id", "list_position", *shown,
+        "coalesce(site_id, '') AS site_id", "coalesce(asset_id, '') AS asset_id",
+        "IF(is_simulated, 'Simulated', 'Live') AS data_type", f"{EVENT_STATUS} AS status",
     )
 
 
@@ -85,7 +85,10 @@ def approx_reporting_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     Each day is sketched once; a week is the union of seven small sketches, not a second pass over the events.
     """
     deliveries = Estate(spark, data_dir).topic_events.selectExpr(
-        "msg_offset", "topic", f"{utc_date('observed_at')} AS day", "IF(asset_id IS NULL, NULL, xxhash64(asset_id)) AS asset"
+        "msg_offset",
+        "topic",
+        f"{utc_date('observed_at')} AS day",
+        "IF(asset_id IS NULL, NULL, xxhash64(asset_id)) AS asset",
     )
     days = aggregate(
         deliveries.distinct(),

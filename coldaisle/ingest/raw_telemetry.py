@@ -48,7 +48,7 @@ def raw_events_to_telemetry(
     arrivals = stack(requests.selectExpr("struct(*) AS request"), files.selectExpr("struct(*) AS file"))
     consume(arrivals, take_in, store, pace)
     return collect.telemetry.read().selectExpr(
-        *("server_key", "observed_at", f"{array_of(CHANNELS)}[msg_offset.channel] AS channel", "source"),
-        *("cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent"),
-        *("temperature_celsius", "network_latency_ms", "available"),
+        "server_key", "observed_at", f"{array_of(CHANNELS)}[msg_offset.channel] AS channel", "source",
+        "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
+        "temperature_celsius", "network_latency_ms", "available",
     )

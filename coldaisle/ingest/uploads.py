@@ -63,11 +63,11 @@ def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> Da
     judged = extend_once(_parsed(marked), error_code=f"IF(is_original, {fault}, NULL)")
     is_published = "is_original AND error_code IS NULL"
     return judged.selectExpr(
-        *("file_id", "arrived_at", "file_name", *_RUN_KEY, f"{_RUN_ID} AS file_run_id"),
+        "file_id", "arrived_at", "file_name", *_RUN_KEY, f"{_RUN_ID} AS file_run_id",
         f"CASE WHEN {is_published} THEN 'published' WHEN is_original THEN 'rejected' ELSE 'duplicate' END AS status",
         "error_code",
         f"CAST(IF({is_published}, size(data_rows), 0) AS bigint) AS rows_published",
-        *("content", "header", f"IF({is_published}, data_rows, NULL) AS data_rows"),
+        "content", "header", f"IF({is_published}, data_rows, NULL) AS data_rows",
         f"IF(error_code IS NULL, NULL, {_errors()}) AS errors",
     )
 
@@ -75,7 +75,9 @@ def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> Da
 def _parsed(marked: DataFrame) -> DataFrame:
     rows = extend_once(marked, text=f"IF(is_original, {utf8_text('content')}, NULL)")
     rows = extend_once(rows, lines=csv_rows("text"))
-    rows = extend_once(rows, header="coalesce(get(lines, 0), array())", records="filter(lines, (cells, nth) -> nth > 0)")
+    rows = extend_once(
+        rows, header="coalesce(get(lines, 0), array())", records="filter(lines, (cells, nth) -> nth > 0)"
+    )
     numbered = f"transform(records, (cells, nth) -> struct(nth + {_FIRST_ROW} AS row_number, cells AS cells))"
     return extend_once(
         rows,
@@ -109,7 +111,7 @@ def row_messages(judged: DataFrame) -> DataFrame:
     )
     return rows.selectExpr(
         "concat(sha256, ':', row_number) AS message_id",
-        *("file_run_id", "file_name", "entity_type", "row_number", "arrived_at AS received_at"),
+        "file_run_id", "file_name", "entity_type", "row_number", "arrived_at AS received_at",
         f"transform_values({cells_by_name('header', 'cells')}, (name, cell) -> {trimmed('cell')}) AS data",
         "struct(arrived_at, load_order, file_name, file_id, row_number) AS position",
     )
@@ -188,9 +190,11 @@ def inventory_row_publish(
     """Run upload intake and return the row messages that it published, with cells in the entity's column order."""
     published = _run_intake(spark, data_dir, store_dir, landing_dir, pace).topics.read()
     schema = "message_id string, entity_type string, row_number int, data map<string,string>"
-    messages = extend_once(published, message=f"from_json(value, '{schema}')").selectExpr("message.*", "position.file_id")
+    messages = extend_once(
+        published, message=f"from_json(value, '{schema}')"
+    ).selectExpr("message.*", "position.file_id")
     return messages.selectExpr(
-        *("message_id", "file_id", "entity_type", "row_number"),
+        "message_id", "file_id", "entity_type", "row_number",
         f"transform({_EXPECTED_COLUMNS}, name -> data[name]) AS cells",
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from coldaisle.functions.addresses import as_mac, is_ip
 from coldaisle.functions.numbers import as_decimal, as_flag, as_integer
-from coldaisle.functions.text import blank_to_null, first_that_holds, literal, split_list
+from coldaisle.functions.text import first_that_holds, literal, split_list, trimmed
 from coldaisle.functions.times import as_date
 from coldaisle.operators.relational import extend_once
 
@@ -48,19 +48,13 @@ class Cell:
     def sql_type(self) -> str:
         return _KINDS[self.kind][0] if self.kind in _KINDS else self.kind
 
-    @property
-    def text(self) -> str:
-        written = f"written[{literal(self.name)}]"
-        return written if self.default is None else f"coalesce({written}, {literal(self.default)})"
-
-    @property
-    def value(self) -> str:
-        return _KINDS[self.kind][1](self.text) if self.kind in _KINDS else as_decimal(self.text, self.kind)
+    def value(self, text: str) -> str:
+        return _KINDS[self.kind][1](text) if self.kind in _KINDS else as_decimal(text, self.kind)
 
-    def faults(self) -> list[tuple[str, str]]:
+    def faults(self, text: str) -> list[tuple[str, str]]:
         faults = []
         if self.kind != "text":
-            faults.append((f"{self.name} is not a valid {self.kind}", f"{self.name} IS NULL AND {self.text} IS NOT NULL"))
+            faults.append((f"{self.name} is not a valid {self.kind}", f"{self.name} IS NULL AND {text} IS NOT NULL"))
         if self.is_required:
             faults.append((f"{self.name} is required", f"{self.name} IS NULL"))
         if self.limit:
@@ -84,7 +78,9 @@ def free_text(names: str) -> list[Cell]:
 
 def read_cells(messages: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     """Add a column per cell of the ``data`` map, and ``error`` for the first rule that the row breaks."""
-    cleaned = extend_once(messages, written=f"transform_values(data, (name, cell) -> {blank_to_null('cell')})")
-    typed = extend_once(cleaned, **{cell.name: cell.value for cell in cells})
-    error = first_that_holds(fault for cell in cells for fault in cell.faults())
+    written = ", ".join(trimmed(f"data[{literal(cell.name)}]") for cell in cells)
+    texts = {cell: f"IF(written[{n}] <> '', written[{n}], {literal(cell.default)})" for n, cell in enumerate(cells)}
+    rows = extend_once(messages, written=f"array({written})")
+    typed = extend_once(rows, **{cell.name: cell.value(text) for cell, text in texts.items()})
+    error = first_that_holds(fault for cell, text in texts.items() for fault in cell.faults(text))
     return extend_once(typed, error=error).drop("written")

@@ -277,5 +277,17 @@ COMPONENTS = (CPUS, MEMORY, GPUS, DISKS)
 # In load order: parents come before their children.
 ENTITIES = {
     entity.name: entity
-    for entity in (OWNERS, SITES, ROOMS, ROWS, RACKS, SERVERS, *COMPONENTS, DEVICES, INTERFACES, HYPERVISORS, VIRTUAL_MACHINES)
+    for entity in (
+        OWNERS,
+        SITES,
+        ROOMS,
+        ROWS,
+        RACKS,
+        SERVERS,
+        *COMPONENTS,
+        DEVICES,
+        INTERFACES,
+        HYPERVISORS,
+        VIRTUAL_MACHINES,
+    )
 }

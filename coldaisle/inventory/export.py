@@ -36,7 +36,9 @@ def inventory_export(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Export the inventory to a new folder as ordered CSV data sets, and return the manifest of what is there."""
     estate = Estate(spark, data_dir)
     export = Store(spark, store_dir).folder / f"export-{uuid.uuid4().hex}"
-    written = run_together(spark, *(partial(_export_table, estate.table(name), name, export) for name in EXPORTED_TABLES))
+    written = run_together(
+        spark, *(partial(_export_table, estate.table(name), name, export) for name in EXPORTED_TABLES)
+    )
     manifest = materialize(
         aggregate_with_total(
             stack(*written),
@@ -65,7 +67,10 @@ def _export_table(rows: DataFrame, name: str, export: Folder) -> DataFrame:
     written = rows.sparkSession.read.options(**CSV_DIALECT, multiLine="true").csv(escape_glob(target), schema)
     place = "struct(_metadata.file_name, monotonically_increasing_id()) AS place"
     return written.selectExpr(f"coalesce({key}, '') AS key", place).selectExpr(
-        f"'{name}' AS table_name", "count(*) AS row_count", "min_by(key, place) AS first_key", "max_by(key, place) AS last_key"
+        f"'{name}' AS table_name",
+        "count(*) AS row_count",
+        "min_by(key, place) AS first_key",
+        "max_by(key, place) AS last_key",
     )
 
 

@@ -42,7 +42,9 @@ def inventory_change_log(spark: SparkSession, data_dir: str, store_dir: str | No
     described = ("hostname", "status", "serial_number")
     uploaded = read_cells(estate.inventory_messages.where(f"entity_type = '{SERVERS.name}'"), SERVERS.cells)
     appearances = stack(
-        estate.servers.selectExpr("server_key", "'discovered' AS change_type", "last_seen_at AS occurred_at", *described),
+        estate.servers.selectExpr(
+            "server_key", "'discovered' AS change_type", "last_seen_at AS occurred_at", *described
+        ),
         uploaded.where("error IS NULL").selectExpr(
             "server_key", "'created' AS change_type", "received_at AS occurred_at", *described, "msg_offset"
         ),
@@ -51,7 +53,7 @@ def inventory_change_log(spark: SparkSession, data_dir: str, store_dir: str | No
     # A discovered server has no offset, and null sorts first.
     firsts = log.unseen(appearances, ["server_key"], "msg_offset", batch_id)
     entries = firsts.selectExpr(
-        *("server_key", f"{stable_uuid('server_key')} AS entity_id", "change_type", "occurred_at", *described),
+        "server_key", f"{stable_uuid('server_key')} AS entity_id", "change_type", "occurred_at", *described,
         f"{json_of(f'struct({", ".join(described)})')} AS current_values",
     )
     log.append(entries, batch_id)
@@ -64,8 +66,8 @@ def health_alerts(estate: Estate) -> DataFrame:
     def raised(assets: DataFrame, entity_type: str, metric_name: str, value: str, threshold: int) -> DataFrame:
         key = f"{entity_type}_key"
         return assets.where("health_status <> 'healthy'").selectExpr(
-            *(f"concat('alert-{entity_type}-', {key}) AS alert_key", f"'{entity_type}' AS entity_type"),
-            *(f"{key} AS entity_key", "IF(health_status = 'critical', 'critical', 'warning') AS severity"),
+            f"concat('alert-{entity_type}-', {key}) AS alert_key", f"'{entity_type}' AS entity_type",
+            f"{key} AS entity_key", "IF(health_status = 'critical', 'critical', 'warning') AS severity",
             f"concat({key}, ' is not healthy') AS title",
             "concat('Its health status is ', health_status, '.') AS description",
             f"'{metric_name}' AS metric_name",
@@ -83,7 +85,9 @@ def health_alerts(estate: Estate) -> DataFrame:
 
 def with_raised_alerts(alerts: DataFrame, raised: DataFrame, as_of: datetime) -> DataFrame:
     """The alert table with ``raised`` opened, or reopened where the key is known, and each row's ``outcome``."""
-    both = extend(alerts, is_stored="true").join(raised.selectExpr("alert_key", "struct(*) AS raised"), "alert_key", "full")
+    both = extend(alerts, is_stored="true").join(
+        raised.selectExpr("alert_key", "struct(*) AS raised"), "alert_key", "full"
+    )
     fixed = (name for name in raised.columns if name not in ("alert_key", "severity"))
     return extend(
         both,
@@ -106,8 +110,8 @@ def raise_health_alerts(
         .snapshots("alerts")
         .save(alerts)
         .selectExpr(
-            *("alert_key", "entity_type", "entity_key", "severity", "status"),
-            *("metric_name", "metric_value", "threshold_value", "opened_at", "resolved_at", "outcome"),
+            "alert_key", "entity_type", "entity_key", "severity", "status",
+            "metric_name", "metric_value", "threshold_value", "opened_at", "resolved_at", "outcome",
         )
     )
 
@@ -119,7 +123,9 @@ def without_retired(estate: Estate) -> dict[str, DataFrame]:
     """
     clusters = estate.k8s_clusters.where("status <> 'retired'")
     idle = estate.servers.where("status = 'retired' AND hypervisor_key IS NULL").selectExpr("server_key")
-    doomed = idle.join(clusters.selectExpr("explode(nodes.server_key) AS server_key").distinct(), "server_key", "left_anti")
+    doomed = idle.join(
+        clusters.selectExpr("explode(nodes.server_key) AS server_key").distinct(), "server_key", "left_anti"
+    )
     return {
         "k8s_clusters": clusters,
         "servers": estate.servers.join(doomed, "server_key", "left_anti"),

@@ -72,8 +72,8 @@ def file_run_summary(
         .file_runs.read()
         .join(merged, "file_run_id", "left")
         .selectExpr(
-            *("file_run_id", "file_id", "file_name", "entity_type", "arrived_at AS received_at"),
-            *("coalesce(merge_status, status) AS status", "error_code", "rows_published"),
+            "file_run_id", "file_id", "file_name", "entity_type", "arrived_at AS received_at",
+            "coalesce(merge_status, status) AS status", "error_code", "rows_published",
             *or_zero("rows_processed", "rows_rejected"),
         )
     )

@@ -35,7 +35,8 @@ _PROMOTED = {
 def with_promoted_attributes(servers: DataFrame) -> DataFrame:
     """Servers with their JSON attributes moved into the typed columns, and whether that ``changed`` any."""
     changed = " OR ".join(f"NOT ({value} <=> {name})" for name, value in _PROMOTED.items())
-    return extend(extend_once(servers, attribute=fields_of("attributes")), **_PROMOTED, changed=changed).drop("attribute")
+    parsed = extend_once(servers, attribute=fields_of("attributes"))
+    return extend(parsed, **_PROMOTED, changed=changed).drop("attribute")
 
 
 def promote_server_attributes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -68,7 +69,11 @@ def inherit_vm_owners(
         .snapshots("virtual_machines")
         .save(owned)
         .selectExpr(
-            "vm_key", "inheritance.server_key", "inheritance.previous_owner_key", "owner_key", "inheritance.owner_source"
+            "vm_key",
+            "inheritance.server_key",
+            "inheritance.previous_owner_key",
+            "owner_key",
+            "inheritance.owner_source",
         )
     )
 
@@ -97,13 +102,15 @@ def reconciled(pods: DataFrame, workloads: DataFrame) -> tuple[DataFrame, DataFr
 def reconcile_workloads(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Assign pods to workloads by label and recompute each workload's available replicas."""
     clusters, store = Estate(spark, data_dir).k8s_clusters, Store(spark, store_dir)
-    pods, workloads = reconciled(*(clusters.selectExpr("cluster_key", f"inline({name})") for name in ("pods", "workloads")))
+    pods, workloads = reconciled(
+        *(clusters.selectExpr("cluster_key", f"inline({name})") for name in ("pods", "workloads"))
+    )
     _, saved = run_together(
         spark, lambda: store.snapshots("pods").save(pods), lambda: store.snapshots("workloads").save(workloads)
     )
     return saved.selectExpr(
-        *("cluster_key", "workload_uid", "namespace", "desired_replicas"),
-        *("matching_pods", "available_replicas", "assigned_pods", "missing_replicas"),
+        "cluster_key", "workload_uid", "namespace", "desired_replicas",
+        "matching_pods", "available_replicas", "assigned_pods", "missing_replicas",
     )
 
 
@@ -119,7 +126,7 @@ def tag_layer2_interfaces(spark: SparkSession, data_dir: str, store_dir: str | N
     interfaces = Estate(spark, data_dir).network_devices.selectExpr("device_key", "inline(interfaces)")
     saved = Store(spark, store_dir).snapshots("device_interfaces").save(with_layer2_tags(interfaces))
     return extend_once(saved, attribute=fields_of("attributes")).selectExpr(
-        *("device_key", "interface_name", "tagged"),
-        *("attribute.layer", "attribute.ip_assignment", "attribute.operational_status"),
-        *("size(attribute) AS attribute_count", "attributes"),
+        "device_key", "interface_name", "tagged",
+        "attribute.layer", "attribute.ip_assignment", "attribute.operational_status",
+        "size(attribute) AS attribute_count", "attributes",
     )

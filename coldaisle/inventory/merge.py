@@ -68,24 +68,29 @@ class InventoryMerge:
 
 
 class _Batch:
-    """One batch of a merge. Each entity is judged as soon as its parents are, and written as soon as it is."""
+    """One batch of a merge. An entity is judged as soon as its parents are, and costs nothing if it has no rows."""
 
     def __init__(self, merge: InventoryMerge, messages: DataFrame, batch_id: int):
         self.merge = merge
         self.batch_id = batch_id
         self.spark = messages.sparkSession
-        self.messages = self._routed(self._untried(messages.selectExpr(*_MESSAGE, "position")))
+        route = f"IF({one_of('entity_type', merge.tables)}, entity_type, '{_UNSUPPORTED}')"
+        # The inbox is stored by entity, so that each entity reads only its own messages.
+        merge.inbox.append(extend(self._untried(messages.selectExpr(*_MESSAGE, "position")), route=route), batch_id)
+        self.messages = merge.inbox.added_by(batch_id)
+        self.routes = merge.inbox.partitions_of(batch_id) or {_UNSUPPORTED}
         self.settled: dict[str, Future[DataFrame]] = {}
 
     def run(self) -> None:
         entities = self.merge.entities
-        with ThreadPoolExecutor(max_workers=2 * len(entities) + 1) as pool:
+        with ThreadPoolExecutor(max_workers=len(self.routes) + len(entities) + 1) as pool:
 
             def start(step, *arguments) -> Future:
                 return pool.submit(inheritable_thread_target(self.spark)(step), *arguments)
 
-            for entity in entities:
-                self.settled[entity.name] = start(self._settle, entity)
+            for route in (*ENTITIES, _UNSUPPORTED):
+                if route in self.routes:
+                    self.settled[route] = start(self._settle, route)
             writes = [*(start(self._write_entity, entity) for entity in entities), start(self._write_outcomes)]
         for write in writes:
             write.result()
@@ -105,61 +110,59 @@ class _Batch:
             .selectExpr("* EXCEPT (last_position)", "last_position IS NOT NULL AS was_rejected")
         )
 
-    def _routed(self, messages: DataFrame) -> DataFrame:
-        """The messages stored by entity, so that each entity reads only its own."""
-        route = f"IF({one_of('entity_type', self.merge.tables)}, entity_type, '{_UNSUPPORTED}')"
-        self.merge.inbox.append(extend(messages, route=route), self.batch_id)
-        return self.merge.inbox.added_by(self.batch_id)
-
     def _stored(self, entity: Entity) -> DataFrame:
-        return self.merge.tables[entity.name].before(self.batch_id)
+        table = self.merge.tables.get(entity.name)
+        return table.before(self.batch_id) if table else flat_table(self.merge.estate, entity)
 
     def _applied(self, entity: Entity) -> DataFrame:
         return self.settled[entity.name].result().where("error IS NULL")
 
     def _sightings(self, entity: Entity) -> DataFrame:
-        if entity.name not in self.merge.tables:
-            return stack(flat_table(self.merge.estate, entity), self.messages.selectExpr("position").limit(0))
+        if entity.name not in self.routes:
+            return stack(self._stored(entity), self.messages.selectExpr("position").limit(0))
         return stack(self._stored(entity), self._applied(entity).selectExpr(*entity.key, "position"))
 
-    def _held(self, entity: Entity) -> DataFrame | None:
-        if not entity.unique:
-            return None
-        recorded = self.merge.claims[entity.name].before(self.batch_id)
-        return rules.claims(entity, self._stored(entity)) if recorded is None else recorded
+    def _held(self, entity: Entity) -> DataFrame:
+        """Every unique value that a key has or ever had."""
+        current = rules.claims(entity, self._stored(entity))
+        former = self.merge.claims[entity.name].before(self.batch_id)
+        return current if former is None else stack(current, former)
 
-    def _settle(self, entity: Entity) -> DataFrame:
-        messages = self.messages.where(f"route = '{entity.name}'")
-        return materialize(rules.settle(rules.judge(entity, messages, self._sightings, self._held(entity))))
+    def _settle(self, route: str) -> DataFrame:
+        messages = self.messages.where(f"route = '{route}'")
+        if route == _UNSUPPORTED:
+            judged = extend(messages, error="'entity_type is unsupported'")
+        else:
+            judged = rules.judge(ENTITIES[route], messages, self._sightings, self._held)
+        return materialize(rules.settle(judged))
 
     def _write_entity(self, entity: Entity) -> None:
-        stored, table = self._stored(entity), self.merge.tables[entity.name]
-        applied = self._applied(entity)
+        table = self.merge.tables[entity.name]
+        if entity.name not in self.routes:
+            table.start(self.batch_id)
+            return
+        assignments, applied = rules.assignments(entity, table.initial), self._applied(entity)
         run_together(
             self.spark,
-            lambda: table.upsert(rules.changed_rows(entity, stored, applied), self.batch_id),
-            lambda: self._write_claims(entity, stored, applied),
+            lambda: table.merge(rules.net_changes(entity, applied), assignments, self.batch_id),
+            lambda: self._write_claims(entity, applied),
         )
 
-    def _write_claims(self, entity: Entity, stored: DataFrame, applied: DataFrame) -> None:
-        """Remember every unique value that a key ever had, since the table shows only its latest."""
-        if not entity.unique:
-            return
-        ledger, made = self.merge.claims[entity.name], rules.claims(entity, applied)
-        recorded = ledger.before(self.batch_id)
-        new = stack(rules.claims(entity, stored), made) if recorded is None else made.join(recorded, "claim", "left_anti")
-        ledger.append(new.distinct(), self.batch_id)
+    def _write_claims(self, entity: Entity, applied: DataFrame) -> None:
+        """Remember the unique values that this batch may overwrite, since the table shows only a key's latest."""
+        if entity.unique:
+            overwritten = self._stored(entity).join(applied.selectExpr(*entity.key).distinct(), list(entity.key))
+            claims = stack(rules.claims(entity, overwritten), rules.claims(entity, applied))
+            self.merge.claims[entity.name].append(claims.distinct(), self.batch_id)
 
     def _write_outcomes(self) -> None:
-        unsupported = extend(self.messages.where(f"route = '{_UNSUPPORTED}'"), error="'entity_type is unsupported'")
-        settled = [rules.settle(unsupported), *(future.result() for future in self.settled.values())]
-        outcomes = stack(*(frame.selectExpr(*_OUTCOME) for frame in settled))
+        outcomes = stack(*(future.result().selectExpr(*_OUTCOME) for future in self.settled.values()))
         applied = outcomes.where("error IS NULL")
         rejected = outcomes.where("error IS NOT NULL").selectExpr(
             *_MESSAGE, f"'{REJECTION_CODE}' AS error_code", "error AS error_message", "last_position"
         )
         progress = outcomes.selectExpr(
-            *("file_run_id", "file_name", "entity_type", "first_position"),
+            "file_run_id", "file_name", "entity_type", "first_position",
             "IF(error IS NULL, 1L, 0L) AS rows_processed",
             "IF(error IS NULL, 0L, 1L) - IF(was_rejected, 1L, 0L) AS rows_rejected",
         )

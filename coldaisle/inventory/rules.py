@@ -23,26 +23,27 @@ UPLOAD_SOURCE = "customer-csv"
 
 _NEW_RACK_ID = stable_uuid(joined_key(*RACKS.key))
 
-# An entity's stored rows, whose position is null, together with its applied messages.
-Sightings = Callable[[Entity], DataFrame]
+ByEntity = Callable[[Entity], DataFrame]
 
 
-def judge(entity: Entity, messages: DataFrame, sightings: Sightings, held: DataFrame | None) -> DataFrame:
+def judge(entity: Entity, messages: DataFrame, sightings: ByEntity, held: ByEntity) -> DataFrame:
     """Every delivery with its typed cells and the ``error`` that rejects it at its position, if any.
 
-    ``held`` has the ``claims`` on unique values that were made before this batch.
+    ``sightings`` gives an entity's stored rows, whose position is null, together with its applied messages.
+    ``held`` gives the ``claims`` on its unique values that were made before this batch.
     """
     rows = read_cells(messages, entity.cells)
     if entity.parents:
         rows = _with_parent(entity, rows, sightings)
     if entity.is_racked:
         rows = _with_rack(rows, sightings(RACKS))
-    return _with_unique_values(entity, rows, held) if entity.unique else rows
+    return _with_unique_values(entity, rows, held(entity)) if entity.unique else rows
 
 
 def settle(judged: DataFrame) -> DataFrame:
-    """One row per message: its first delivery that can be applied, or else its first."""
-    columns = ", ".join(name for name in judged.columns if name != "message_id")
+    """One row per message: its first delivery that can be applied, or else its first, with the raw cells."""
+    kept = (name for name in judged.columns if name not in ("message_id", "data"))
+    columns = ", ".join([*kept, "IF(error IS NULL, NULL, data) AS data"])
     return aggregate(
         judged,
         ["message_id"],
@@ -57,36 +58,41 @@ def claims(entity: Entity, rows: DataFrame, *keep: str) -> DataFrame:
     return rows.selectExpr(*keep, f"{joined_key(*entity.unique)} AS claim", f"{joined_key(*entity.key)} AS holder")
 
 
-def changed_rows(entity: Entity, stored: DataFrame, applied: DataFrame) -> DataFrame:
-    """The table's rows after the applied messages, for the keys that these name. The last message wins."""
-    written = [cell.name for cell in entity.stored_cells if cell.name not in (*entity.key, *entity.fixed)]
-    if entity.is_racked:
-        written.append("rack_id")
-    per_key = aggregate(
+def net_changes(entity: Entity, applied: DataFrame) -> DataFrame:
+    """Per key, what its first applied message (``opening``) and its last (``closing``) say, and their number."""
+    return aggregate(
         applied,
         entity.key,
         f"min_by(struct({', '.join(['received_at', *entity.fixed])}), position) AS opening",
-        f"max_by(struct({', '.join(['received_at', *written])}), position) AS closing",
+        f"max_by(struct({', '.join(['received_at', *_rewritten(entity)])}), position) AS closing",
         "count(*) AS messages",
     )
+
+
+def assignments(entity: Entity, stored: DataFrame) -> dict[str, str]:
+    """How a key's net changes, as ``new``, set the columns of its row. Columns not named keep their values."""
     on_insert = {
         **{name: "array()" for name, kind in stored.dtypes if kind.startswith("array")},
-        **{name: f"opening.{name}" for name in entity.fixed},
+        **{name: f"new.opening.{name}" for name in entity.fixed},
         **({"rack_id": _NEW_RACK_ID} if entity is RACKS else {}),
         "attributes": "'{}'",
-        "created_at": "opening.received_at",
+        "created_at": "new.opening.received_at",
     }
-    values = {
+    return {
         **{name: f"IF(applied IS NULL, {value}, {name})" for name, value in on_insert.items()},
-        **{name: f"closing.{name}" for name in written},
-        "updated_at": "closing.received_at",
-        "last_seen_at": "closing.received_at",
+        **{name: f"new.closing.{name}" for name in _rewritten(entity)},
+        "updated_at": "new.closing.received_at",
+        "last_seen_at": "new.closing.received_at",
         "source_key": literal(UPLOAD_SOURCE),
         "is_simulated": "false",
-        "applied": "coalesce(applied, 0) + messages",
+        "applied": "coalesce(applied, 0) + new.messages",
     }
-    merged = per_key.join(stored, list(entity.key), "left")
-    return merged.selectExpr(*(f"{values.get(name, name)} AS {name}" for name in stored.columns))
+
+
+def _rewritten(entity: Entity) -> list[str]:
+    """The columns that every applied message overwrites, with null too."""
+    cells = [cell.name for cell in entity.stored_cells if cell.name not in (*entity.key, *entity.fixed)]
+    return [*cells, "rack_id"] if entity.is_racked else cells
 
 
 def _or_reject(condition: str, reason: str) -> str:
@@ -101,7 +107,7 @@ def _existed(since: str) -> str:
     return f"({since} < struct(position AS position)) IS TRUE"
 
 
-def _with_parent(entity: Entity, rows: DataFrame, sightings: Sightings) -> DataFrame:
+def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity) -> DataFrame:
     parents = [ENTITIES[name] for name in entity.parents]
     if len(parents) == 1:
         link, seen = list(parents[0].key), sightings(parents[0])
@@ -144,9 +150,9 @@ def _with_rack(rows: DataFrame, racks: DataFrame) -> DataFrame:
 def _with_unique_values(entity: Entity, rows: DataFrame, held: DataFrame) -> DataFrame:
     rows = claims(entity, rows, "*")
     bids = stack(held, rows.where("error IS NULL").selectExpr("claim", "holder", "position"))
-    before = "(holder) FILTER (WHERE position IS NULL)"
+    lowest, highest = (f"{pick}(holder) FILTER (WHERE position IS NULL)" for pick in ("min", "max"))
     # If the starting inventory gives a value to several keys, each finds it held by another.
-    rightful = f"CASE WHEN min{before} IS NULL THEN min_by(holder, position) WHEN min{before} = max{before} THEN min{before} END"
+    rightful = f"CASE WHEN {lowest} IS NULL THEN min_by(holder, position) WHEN {lowest} = {highest} THEN {lowest} END"
     owned = lookup(rows, aggregate(bids, ["claim"], f"{rightful} AS rightful"), "claim")
     reason = f"{entity.unique[-1]} belongs to another row of {entity.name}"
     return extend(owned, error=_or_reject("NOT holder <=> rightful", reason)).drop("claim", "holder", "rightful")

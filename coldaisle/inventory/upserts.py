@@ -53,8 +53,8 @@ def upsert_owners(spark: SparkSession, data_dir: str, store_dir: str | None = No
 def upsert_sites(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
     """Merge site rows into the site table, with strict typing, range checks and defaults."""
     return _merged_table(spark, data_dir, store_dir, pace, entities.SITES).selectExpr(
-        *("site_key", "name", "site_type", "status", "city", "country", "latitude", "longitude", "owner_key"),
-        *("region", "environment", "health_status", "facility_power_capacity_kw", "pue", "monitoring_coverage_pct"),
+        "site_key", "name", "site_type", "status", "city", "country", "latitude", "longitude", "owner_key",
+        "region", "environment", "health_status", "facility_power_capacity_kw", "pue", "monitoring_coverage_pct",
         "applied",
     )
 
@@ -63,8 +63,8 @@ def upsert_racks(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     """Merge rooms, rows and racks into the containment tree, each under a parent that exists by then."""
     merge = _merge(spark, data_dir, store_dir, pace, entities.ROOMS, entities.ROWS, entities.RACKS)
     return merge.table(entities.RACKS).selectExpr(
-        *(*entities.RACKS.key, "name", "rack_units", "used_rack_units", "max_power_watts", "current_power_watts"),
-        *("status", "health_status", "created_at IS NOT NULL AS is_new", "applied"),
+        *entities.RACKS.key, "name", "rack_units", "used_rack_units", "max_power_watts", "current_power_watts",
+        "status", "health_status", "created_at IS NOT NULL AS is_new", "applied",
     )
 
 
@@ -73,8 +73,8 @@ def upsert_servers(
 ) -> DataFrame:
     """Merge server rows, resolving their racks and keeping serial numbers unique."""
     return _merged_table(spark, data_dir, store_dir, pace, entities.SERVERS).selectExpr(
-        *("server_key", "hostname", "rack_id", "server_type", "manufacturer", "serial_number", "status"),
-        *("health_status", "environment", "owner_key", "warranty_expiry", "last_seen_at", "applied"),
+        "server_key", "hostname", "rack_id", "server_type", "manufacturer", "serial_number", "status",
+        "health_status", "environment", "owner_key", "warranty_expiry", "last_seen_at", "applied",
     )
 
 
@@ -108,8 +108,8 @@ def upsert_network_devices(
 ) -> DataFrame:
     """Merge network device rows, checking management addresses, racks and serial numbers."""
     return _merged_table(spark, data_dir, store_dir, pace, entities.DEVICES).selectExpr(
-        *("device_key", "hostname", "rack_id", "device_type", "role", "serial_number", "management_address"),
-        *("status", "applied"),
+        "device_key", "hostname", "rack_id", "device_type", "role", "serial_number", "management_address",
+        "status", "applied",
     )
 
 
@@ -136,7 +136,7 @@ def upsert_virtual_machines(
 ) -> DataFrame:
     """Merge virtual machine rows, resolving hypervisors and parsing sizes, addresses and utilization."""
     return _merged_table(spark, data_dir, store_dir, pace, entities.VIRTUAL_MACHINES).selectExpr(
-        *("vm_key", "name", "hostname", "hypervisor_key", "vcpu_count", "memory_bytes", "ip_addresses", "status"),
-        *("health_status", "owner_key", "cpu_utilization_pct", "uptime_pct", "backup_status", "last_seen_at"),
+        "vm_key", "name", "hostname", "hypervisor_key", "vcpu_count", "memory_bytes", "ip_addresses", "status",
+        "health_status", "owner_key", "cpu_utilization_pct", "uptime_pct", "backup_status", "last_seen_at",
         "applied",
     )

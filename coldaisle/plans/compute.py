@@ -116,8 +116,8 @@ def rack_view(estate: Estate) -> DataFrame:
     """Every rack, with its space, its power and everything that it holds."""
     described = racks(
         estate,
-        *("room_key", "row_key", "rack_key", "name", "status", "health_status"),
-        *("rack_units", "used_rack_units", "max_power_watts", "current_power_watts"),
+        "room_key", "row_key", "rack_key", "name", "status", "health_status",
+        "rack_units", "used_rack_units", "max_power_watts", "current_power_watts",
     ).selectExpr(
         "*",
         "rack_units - used_rack_units AS free_units",
@@ -146,8 +146,8 @@ def hierarchy_view(estate: Estate) -> DataFrame:
         .join(servers, "rack_id", "left")
         .join(vms, "hypervisor_key", "left")
         .selectExpr(
-            *("site_key", "site_health", "rack.room_key", "rack.row_key", "rack.rack_key", "rack_id"),
-            *("rack.health_status AS rack_health", "server_key", "server_health", "hypervisor_key"),
-            *("vm_key", "vm_health"),
+            "site_key", "site_health", "rack.room_key", "rack.row_key", "rack.rack_key", "rack_id",
+            "rack.health_status AS rack_health", "server_key", "server_health", "hypervisor_key",
+            "vm_key", "vm_health",
         )
     )

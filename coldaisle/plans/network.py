@@ -74,7 +74,7 @@ def attachments(estate: Estate, *server_columns: str) -> DataFrame:
     """The network cards of racked servers that are cabled to a switch."""
     cards = elements(
         "nics",
-        *("interface_name", "mac_address", "ip_addresses", "switch_key", "switch_interface", "vlan_key"),
+        "interface_name", "mac_address", "ip_addresses", "switch_key", "switch_interface", "vlan_key",
         "redundancy_role",
         connection_status="status",
     )
@@ -91,7 +91,7 @@ def device_view(estate: Estate) -> DataFrame:
     }
     gauges = ("cpu_utilization_pct", "memory_utilization_pct", "temperature_c")
     described = extend_once(estate.network_devices, attribute=fields_of("attributes")).selectExpr(
-        *("device_key", "hostname", "rack_id", "device_type", "role", "manufacturer", "status"),
+        "device_key", "hostname", "rack_id", "device_type", "role", "manufacturer", "status",
         f"{with_host_prefix('management_address')} AS management_cidr",
         *(f"coalesce(attribute['{name}'], '{default}') AS {name}" for name, default in labels.items()),
         *(f"coalesce({as_double(f'attribute[{name!r}]')}, 0D) AS {name}" for name in gauges),

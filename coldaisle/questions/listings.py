@@ -43,12 +43,24 @@ LISTINGS = {
         _by("site_key", "cluster_key", "namespace"),
     ),
     "applications": Listing(
-        [rank_of("criticality", ["critical", "high"]), "application_name", "application_key", "site_key", "service_key"],
+        [
+            rank_of("criticality", ["critical", "high"]),
+            "application_name",
+            "application_key",
+            "site_key",
+            "service_key",
+        ],
         _by("site_key", "application_key"),
     ),
     "alerts": Listing([rank_of("severity", WORST_FIRST), "-unix_micros(opened_at)", "alert_key"], where=ALERT_IS_OPEN),
     "server_connectivity": Listing(
-        [rank_of("connection_status", ["down", "degraded"]), "site_name", "server_name", "server_key", "interface_name"],
+        [
+            rank_of("connection_status", ["down", "degraded"]),
+            "site_name",
+            "server_name",
+            "server_key",
+            "interface_name",
+        ],
         _SITE_AND_SERVER,
     ),
     "connectivity_paths": Listing(

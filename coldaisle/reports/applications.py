@@ -42,7 +42,7 @@ def application_portfolio(spark: SparkSession, data_dir: str, scope: Scope = EVE
 def application_component_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List every hosted application by site, component and business service."""
     return scope.narrow(application_view(Estate(spark, data_dir)), *_LEVELS).selectExpr(
-        *("application_key", "site_key", "site_name", "is_primary"),
+        "application_key", "site_key", "site_name", "is_primary",
         "inline_outer(components) AS (component_key, component_type, runtime, component_status)",
         "service_key",
         f"{CRITICALITY_RANK} AS criticality_rank",

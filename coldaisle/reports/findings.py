@@ -39,34 +39,36 @@ def findings_kpis(spark: SparkSession, data_dir: str, period: TimeRange | None =
 def anomaly_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
     """List reported anomalies, newest first, with how far each strayed from its baseline."""
     return _newest_first(
-        *(Estate(spark, data_dir), ANOMALIES, period, "event_id"),
-        *("asset_id", "metric_name", "actual_value", "baseline_value"),
-        *("actual_value - baseline_value AS deviation", "severity"),
+        Estate(spark, data_dir), ANOMALIES, period, "event_id",
+        "asset_id", "metric_name", "actual_value", "baseline_value",
+        "actual_value - baseline_value AS deviation", "severity",
     )
 
 
 def forecast_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
     """List reported forecasts, newest first, with the predicted breach and the confidence in percent."""
     return _newest_first(
-        *(Estate(spark, data_dir), FORECASTS, period, "event_id"),
-        *("asset_id", "metric_name", "predicted_value", "threshold_value", "predicted_breach_at"),
-        *(_confidence_pct("confidence"), "model_name"),
+        Estate(spark, data_dir), FORECASTS, period, "event_id",
+        "asset_id", "metric_name", "predicted_value", "threshold_value", "predicted_breach_at",
+        _confidence_pct("confidence"), "model_name",
     )
 
 
 def incident_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
     """List reported incidents, newest first, with their root asset, event count and impacted services."""
     return _newest_first(
-        *(Estate(spark, data_dir), INCIDENTS, period, "incident_key"),
-        *("severity", "status", "root_asset_id", "correlated_event_count"),
-        *("array_join(impacted_services, ', ') AS impacted_services", _confidence_pct("correlation_confidence"), "summary"),
+        Estate(spark, data_dir), INCIDENTS, period, "incident_key",
+        "severity", "status", "root_asset_id", "correlated_event_count",
+        "array_join(impacted_services, ', ') AS impacted_services",
+        _confidence_pct("correlation_confidence"),
+        "summary",
     )
 
 
 def root_cause_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
     """List reported root causes, newest first, with their evidence and recommendation."""
     return _newest_first(
-        *(Estate(spark, data_dir), ROOT_CAUSES, period, "event_id"),
-        *("incident_key", "root_asset_id", "probable_cause", _confidence_pct("confidence"), "service_impact"),
-        *("array_join(evidence, '; ') AS evidence", "recommendation"),
+        Estate(spark, data_dir), ROOT_CAUSES, period, "event_id",
+        "incident_key", "root_asset_id", "probable_cause", _confidence_pct("confidence"), "service_impact",
+        "array_join(evidence, '; ') AS evidence", "recommendation",
     )

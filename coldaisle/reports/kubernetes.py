@@ -17,9 +17,9 @@ def pod_container_report(spark: SparkSession, data_dir: str, scope: Scope = EVER
     """List pods with their workload, node and containers, ranking failed and pending ones first."""
     listed = scope.narrow(pod_view(Estate(spark, data_dir)), *_LEVELS)
     return listed.selectExpr(
-        *("site_key", "cluster_key", "namespace", "pod_uid", "pod_name", "phase"),
+        "site_key", "cluster_key", "namespace", "pod_uid", "pod_name", "phase",
         f"{rank_of('phase', ['Failed', 'Pending'])} AS phase_rank",
-        *("node_name", "workload_name", "workload_type"),
+        "node_name", "workload_name", "workload_type",
         "inline_outer(containers) AS (container_name, image, container_status)",
     )
 
@@ -50,7 +50,7 @@ def cluster_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING
         .where("site_key IS NOT NULL")
         .selectExpr("*", f"filter(arrays_zip(pods.namespace, pods.phase), pod -> {pod_in_scope}).phase AS phases")
         .selectExpr(
-            *("cluster_key", "site_key", "size(nodes.node_uid) AS nodes", "size(phases) AS pods"),
+            "cluster_key", "site_key", "size(nodes.node_uid) AS nodes", "size(phases) AS pods",
             f"size(filter(namespaces, namespace -> {in_scope})) AS namespaces",
             f"size(filter(workloads.namespace, namespace -> {in_scope})) AS workloads",
             *(f"size(filter(phases, phase -> {test})) AS {name}" for name, test in in_phase.items()),

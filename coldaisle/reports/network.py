@@ -23,10 +23,10 @@ from coldaisle.sources.estate import Estate
 def network_device_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Show each network device's location, operating attributes, interfaces and links."""
     return scope.narrow(device_view(Estate(spark, data_dir)), "site_key", "rack_key").selectExpr(
-        *("device_key", "site_key", "rack_key", "device_type", "status", "management_cidr"),
-        *("ha_role", "monitoring_status", "firmware_compliance", "config_backup"),
-        *("cpu_utilization_pct", "memory_utilization_pct", "temperature_c", "open_alerts"),
-        *("interface_count", "link_count"),
+        "device_key", "site_key", "rack_key", "device_type", "status", "management_cidr",
+        "ha_role", "monitoring_status", "firmware_compliance", "config_backup",
+        "cpu_utilization_pct", "memory_utilization_pct", "temperature_c", "open_alerts",
+        "interface_count", "link_count",
     )
 
 
@@ -35,10 +35,10 @@ def server_attachments(
 ) -> DataFrame:
     """Trace every server network card to its switch port, its VLAN and the site's upstream devices."""
     return _for_site_and_server(attachment_view(Estate(spark, data_dir), layout), scope).selectExpr(
-        *("server_key", "interface_name", "site_key", "rack_key", "mac_address", "server_ip_addresses"),
-        *("switch_key", "switch_interface", "switch_vendor", "vlan_id", "vrf_name", "cidr"),
-        *("connection_status", "redundancy_role"),
-        *("upstream_core_01", "upstream_core_02", "upstream_firewall", "upstream_router"),
+        "server_key", "interface_name", "site_key", "rack_key", "mac_address", "server_ip_addresses",
+        "switch_key", "switch_interface", "switch_vendor", "vlan_id", "vrf_name", "cidr",
+        "connection_status", "redundancy_role",
+        "upstream_core_01", "upstream_core_02", "upstream_firewall", "upstream_router",
     )
 
 
@@ -56,7 +56,7 @@ def port_connectivity_report(spark: SparkSession, data_dir: str, scope: Scope =
     )
     loads = {way: as_decimal(f"port.{way}_utilization_pct", "decimal(18,1)") for way in ("rx", "tx")}
     return extend_once(connections, port=fields_of("attributes")).selectExpr(
-        *("server_key", "interface_name", "site_key", "server_health", "switch_key", "switch_interface"),
+        "server_key", "interface_name", "site_key", "server_health", "switch_key", "switch_interface",
         f"{gigabits('speed_bps')} AS speed_gbps",
         "coalesce(port.operational_status, administrative_status, connection_status) AS port_status",
         *(f"coalesce({load}, 0.0) AS {way}_pct" for way, load in loads.items()),
@@ -67,9 +67,9 @@ def port_connectivity_report(spark: SparkSession, data_dir: str, scope: Scope =
 def backbone_links(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List the circuits between data centers, with both ends resolved to a site."""
     return _circuits(Estate(spark, data_dir), scope).selectExpr(
-        *("link_key", "source_site_key", "source_site_name", "source_device_key"),
-        *("target_site_key", "target_site_name", "target_device_key"),
-        *("provider", "bandwidth_gbps", "utilization_pct", "latency_ms", "status"),
+        "link_key", "source_site_key", "source_site_name", "source_device_key",
+        "target_site_key", "target_site_name", "target_device_key",
+        "provider", "bandwidth_gbps", "utilization_pct", "latency_ms", "status",
     )
 
 
@@ -91,8 +91,8 @@ def end_to_end_paths(
 ) -> DataFrame:
     """Trace each pod's path from the site's network through server and machine to application and service."""
     return _for_site_and_server(path_view(Estate(spark, data_dir), layout), scope).selectExpr(
-        *("pod_uid", "application_key", "service_key", "site_key", "l3_switch", "access_switch"),
-        *("server_key", "vm_key", "cluster_key", "node_uid", "path_status"),
+        "pod_uid", "application_key", "service_key", "site_key", "l3_switch", "access_switch",
+        "server_key", "vm_key", "cluster_key", "node_uid", "path_status",
     )
 
 

@@ -55,8 +55,12 @@ def operations_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = D
         estate.servers.selectExpr(
             "count(*) AS servers", *(f"count_if(health_status = '{name}') AS servers_{name}" for name in healths)
         ),
-        estate.virtual_machines.selectExpr("count(*) AS virtual_machines", "count_if(status = 'running') AS vms_running"),
-        estate.network_devices.selectExpr("count(*) AS network_devices", "count_if(status = 'active') AS devices_active"),
+        estate.virtual_machines.selectExpr(
+            "count(*) AS virtual_machines", "count_if(status = 'running') AS vms_running"
+        ),
+        estate.network_devices.selectExpr(
+            "count(*) AS network_devices", "count_if(status = 'active') AS devices_active"
+        ),
         estate.applications.selectExpr(
             "count(*) AS applications",
             "count_if(status = 'active') AS apps_active",
@@ -70,15 +74,15 @@ def operations_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = D
             f"count_if(entity_type = 'site' AND opened_at > {literal(as_of - RECENT)}) AS recent_site_alerts",
         ),
     ).selectExpr(
-        *("sites", "racks", "servers", "virtual_machines", "applications", "network_devices"),
+        "sites", "racks", "servers", "virtual_machines", "applications", "network_devices",
         *(f"servers_{name}" for name in healths),
-        *("vms_running", "virtual_machines - vms_running AS vms_not_running"),
-        *("devices_active", "network_devices - devices_active AS devices_not_active"),
-        *("apps_active", "apps_maintenance", "applications - apps_active - apps_maintenance AS apps_other"),
+        "vms_running", "virtual_machines - vms_running AS vms_not_running",
+        "devices_active", "network_devices - devices_active AS devices_not_active",
+        "apps_active", "apps_maintenance", "applications - apps_active - apps_maintenance AS apps_other",
         f"CAST({percent('used_rack_units', 'rack_units', 'decimal(18,0)')} AS bigint) AS rack_use_pct",
         f"CAST({percent('servers_healthy', 'servers', 'decimal(18,0)')} AS bigint) AS healthy_pct",
-        *("open_alerts", "critical_alerts", "warning_alerts"),
-        *("new_warnings", "new_metric_alerts", "recent_site_alerts"),
+        "open_alerts", "critical_alerts", "warning_alerts",
+        "new_warnings", "new_metric_alerts", "recent_site_alerts",
     )
 
 

@@ -24,10 +24,10 @@ _IS_IMPAIRED = "(status = 'maintenance' OR health_status IN ('warning', 'degrade
 def rack_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Show each rack's free space, power use, contents and open alerts."""
     return scope.narrow(rack_view(Estate(spark, data_dir)), "site_key", "rack_key").selectExpr(
-        *("rack_id", "site_key", "room_key", "row_key", "rack_key", "health_status"),
-        *("free_units", "space_pct", "power_pct"),
+        "rack_id", "site_key", "room_key", "row_key", "rack_key", "health_status",
+        "free_units", "space_pct", "power_pct",
         f"{band('space_pct', SPACE_WARNING_PCT, SPACE_CRITICAL_PCT)} AS space_band",
-        *("server_count", "vm_count", "open_alerts"),
+        "server_count", "vm_count", "open_alerts",
     )
 
 
@@ -61,10 +61,10 @@ def rack_health_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERY
         f"count_if({_IS_CRITICAL}) AS down_servers",
         *sums("vms", "k8s_nodes", "pods"),
     ).selectExpr(
-        *("rack_id", "site_key", "rack_key", "access_switches", "servers"),
-        *("up_servers", "warning_servers", "down_servers"),
+        "rack_id", "site_key", "rack_key", "access_switches", "servers",
+        "up_servers", "warning_servers", "down_servers",
         f"{percent('up_servers', 'servers', 'decimal(4,1)')} AS healthy_pct",
-        *("vms", "k8s_nodes", "pods"),
+        "vms", "k8s_nodes", "pods",
     )
 
 

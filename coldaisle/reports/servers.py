@@ -43,16 +43,16 @@ def technical_hierarchy(spark: SparkSession, data_dir: str, scope: Scope = EVERY
 def server_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Show each racked server's location, hardware, newest readings, virtual machines and open alerts."""
     return scope.narrow(server_view(Estate(spark, data_dir)), *_SERVER_LEVELS).selectExpr(
-        *("server_key", "hostname", "site_key", "rack_key", "status", "health_status"),
-        *("physical_cores", "ram_bytes", "local_storage_bytes", "gpu_count"),
-        *("observed_at", *LATEST_READINGS, "vm_count", "open_alerts"),
+        "server_key", "hostname", "site_key", "rack_key", "status", "health_status",
+        "physical_cores", "ram_bytes", "local_storage_bytes", "gpu_count",
+        "observed_at", *LATEST_READINGS, "vm_count", "open_alerts",
     )
 
 
 def server_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """List racked servers for display, worst health first, with readable sizes and rounded readings."""
     servers = scope.narrow(server_view(Estate(spark, data_dir)), *_SERVER_LEVELS).selectExpr(
-        *("server_key", "hostname", "site_name", "rack_name", "manufacturer", "model", "physical_cores"),
+        "server_key", "hostname", "site_name", "rack_name", "manufacturer", "model", "physical_cores",
         f"{caption('health_status')} AS health",
         f"{caption('monitoring_status')} AS monitoring",
         f"{readable_size('ram_bytes')} AS ram_size",
@@ -60,7 +60,7 @@ def server_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVER
         *(f"round({part}_utilization_percent, 1) AS {part}_pct" for part in ("cpu", "memory", "disk")),
         "round(temperature_celsius, 1) AS temperature_c",
         "round(power_consumption_watts) AS power_watts",
-        *("vm_count", "open_alerts", "operating_system", "business_service", "owner_key"),
+        "vm_count", "open_alerts", "operating_system", "business_service", "owner_key",
         f"{rank_of('health_status', WORST_FIRST)} AS _health_rank",
     )
     return number_rows(servers, ["_health_rank", "hostname", "server_key"], "list_position").drop("_health_rank")
@@ -69,11 +69,11 @@ def server_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVER
 def vm_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Show each virtual machine's location, readable sizes, utilization, backup state and open alerts."""
     return scope.narrow(vm_view(Estate(spark, data_dir)), *_SERVER_LEVELS, "vm_key").selectExpr(
-        *("vm_key", "name", "site_key", "rack_key", "server_key", "hypervisor_type"),
-        *("status", "health_status", "vcpu_count"),
+        "vm_key", "name", "site_key", "rack_key", "server_key", "hypervisor_type",
+        "status", "health_status", "vcpu_count",
         f"{readable_size('memory_bytes')} AS memory_size",
         f"{readable_size('provisioned_storage_bytes')} AS storage_size",
-        *("cpu_utilization_pct", "backup_status", "array_join(ip_addresses, ', ') AS addresses", "open_alerts"),
+        "cpu_utilization_pct", "backup_status", "array_join(ip_addresses, ', ') AS addresses", "open_alerts",
     )
 
 

@@ -20,8 +20,8 @@ from coldaisle.sources.estate import Estate
 def site_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Rank sites by health, with their assets, power load and the open alerts at every level."""
     sites = scope.narrow(site_view(Estate(spark, data_dir)), "site_key").selectExpr(
-        *("site_key", "name", "health_status", "latitude", "longitude", "rack_count", "server_count", "vm_count"),
-        *("open_alerts", "critical_alerts", "unmonitored_assets", "power_load_pct"),
+        "site_key", "name", "health_status", "latitude", "longitude", "rack_count", "server_count", "vm_count",
+        "open_alerts", "critical_alerts", "unmonitored_assets", "power_load_pct",
     )
     return number_rows(sites, [F.expr(rank_of("health_status", WORST_FIRST)), "name", "site_key"], "list_position")
 
@@ -58,8 +58,8 @@ def site_full_stack(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
         _backbone_ends(estate).selectExpr("site_key", "1 AS dci_links"),
     )
     counts = sums(
-        *("core_switches", "access_switches", "servers", "virtual_machines", "k8s_clusters", "k8s_nodes"),
-        *("k8s_pods", "applications", "dci_links", "active_server_links"),
+        "core_switches", "access_switches", "servers", "virtual_machines", "k8s_clusters", "k8s_nodes",
+        "k8s_pods", "applications", "dci_links", "active_server_links",
     )
     return with_counts(scope.narrow(estate.sites.selectExpr("site_key"), "site_key"), layers, "site_key", *counts)
 
@@ -68,7 +68,7 @@ def facility_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
     """Report each facility's location, tier, power, efficiency and backbone links, with an estate total."""
     estate = Estate(spark, data_dir)
     facilities = estate.sites.selectExpr(
-        *("site_key", "facility_power_capacity_kw AS capacity_kw", "facility_power_used_kw AS used_kw", "pue"),
+        "site_key", "facility_power_capacity_kw AS capacity_kw", "facility_power_used_kw AS used_kw", "pue",
         "concat_ws(', ', city, country) AS location",
         f"coalesce({fields_of('attributes')}['tier'], 'Not classified') AS tier",
         "size(array_distinct(racks.room_key)) AS rooms",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,6 +91,10 @@ class Log(_Table):
     def added_by(self, batch_id: int) -> DataFrame:
         return self._scan([batch_id])
 
+    def partitions_of(self, batch_id: int) -> set[str]:
+        """The values of the partition column for which a batch has rows."""
+        return {name.partition("=")[2] for name in self._batch_folder(batch_id).names() if "=" in name}
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._write(rows, self.next_batch() if batch_id is None else batch_id)
 
@@ -201,11 +205,35 @@ class KeyedTable(_Table):
         changes = rows.selectExpr("*", "false AS _removed")
         if removed is not None:
             changes = stack(changes, removed.selectExpr(*self.keys, "true AS _removed"))
-        if 0 < len(self._since_full_copy(batch_id)) < BATCHES_PER_FULL_COPY:
-            self._write(changes, batch_id)
-        else:
+        if self._is_due_for_full_copy(batch_id):
             stored = self.before(batch_id)
             self._write(rows if stored is None else self._changed(stored, changes), batch_id, is_full_copy=True)
+        else:
+            self._write(changes, batch_id)
+
+    def start(self, batch_id: int) -> None:
+        """Store the initial rows, unless an earlier batch has."""
+        if not self.batches(batch_id):
+            self._write(self.initial, batch_id, is_full_copy=True)
+
+    def merge(self, source: DataFrame, assignments: Mapping[str, str], batch_id: int, only_if: str = "true") -> None:
+        """Like SQL's MERGE: for each key of ``source``, which has it once, update the stored row or insert one.
+
+        The assignments and the condition can read the stored columns, null for a new key, and the struct ``new``.
+        """
+        stored, is_full_copy = self.before(batch_id), self._is_due_for_full_copy(batch_id)
+        applies = f"new IS NOT NULL AND ({only_if})"
+        joined = source.selectExpr(*self.keys, "struct(*) AS new").join(
+            stored.selectExpr("*", "true AS _is_stored"), self.keys, "full" if is_full_copy else "left"
+        )
+        columns = [
+            f"IF({applies}, {assignments[name]}, {name}) AS {name}" if name in assignments else name
+            for name in stored.columns
+        ]
+        if is_full_copy:
+            self._write(joined.where(f"_is_stored OR {applies}").selectExpr(*columns), batch_id, is_full_copy)
+        else:
+            self._write(joined.where(applies).selectExpr(*columns, "false AS _removed"), batch_id)
 
     def fold(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
         """Merge ``rows`` into the table; ``combine`` reduces rows of the table's shape to one per key."""
@@ -225,6 +253,9 @@ class KeyedTable(_Table):
         outdated = stored.join(within, within.columns, "left_semi").selectExpr(*rows.columns)
         self.upsert(rows.exceptAll(outdated), batch_id, removed=outdated.join(rows, self.keys, "left_anti"))
 
+    def _is_due_for_full_copy(self, batch_id: int) -> bool:
+        return not 0 < len(self._since_full_copy(batch_id)) < BATCHES_PER_FULL_COPY
+
     def _since_full_copy(self, batch_id: int | None) -> list[int]:
         needed = []
         for batch in reversed(self.batches(batch_id)):

@@ -31,8 +31,8 @@ def event_audit_stream(
 
     consume(entries, enter, store, pace)
     return ledger.read().selectExpr(
-        *("message_id", "msg_offset AS first_offset", "topic", "event_type", "asset_id"),
-        *("observed_at", "received_at", "status", "published_at", "payload"),
+        "message_id", "msg_offset AS first_offset", "topic", "event_type", "asset_id",
+        "observed_at", "received_at", "status", "published_at", "payload",
     )
 
 
@@ -43,7 +43,7 @@ def event_rate_per_minute(
     store = Store(spark, store_dir)
     seen, rates = store.log("seen_messages"), store.keyed("event_rates", _MINUTE_KEY)
     deliveries = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch).selectExpr(
-        *("message_id", "msg_offset", "source_type", f"{IS_REJECTION} AS is_rejected"),
+        "message_id", "msg_offset", "source_type", f"{IS_REJECTION} AS is_rejected",
         f"{bucket_start('received_at', timedelta(minutes=1))} AS minute_start",
     )
 

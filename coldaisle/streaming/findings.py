@@ -39,9 +39,9 @@ class FindingKind:
             self.checked(events)
             .where(IS_VALID)
             .selectExpr(
-                *("message_id AS event_id", f"observed_at AS {self.time_column}", "site_id", "asset_id"),
+                "message_id AS event_id", f"observed_at AS {self.time_column}", "site_id", "asset_id",
                 *(field.name for field in self.fields),
-                *("payload", "msg_offset"),
+                "payload", "msg_offset",
             )
         )
 
@@ -169,7 +169,9 @@ def _ingest_one(spark: SparkSession, data_dir: str, store_dir: str | None, pace:
     return kind.stored(store).drop("payload", "msg_offset")
 
 
-def anomaly_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def anomaly_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Store reported anomalies once each, with their actual and baseline values."""
     return _ingest_one(spark, data_dir, store_dir, pace, ANOMALIES)
 
@@ -197,7 +199,9 @@ def root_cause_ingest(
     return _ingest_one(spark, data_dir, store_dir, pace, ROOT_CAUSES).selectExpr(*dict.fromkeys(columns))
 
 
-def finding_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+def finding_ingest(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Consume the three finding topics in one job, route events to four tables and return figures per site."""
     store = Store(spark, store_dir)
     consumer = FindingConsumer(store)
@@ -208,7 +212,9 @@ def finding_ingest(spark: SparkSession, data_dir: str, store_dir: str | None = N
         FORECASTS.stored(store).selectExpr(
             "site_id", "1 AS forecasts", f"CAST({FORECAST_IS_AT_RISK} AS int) AS forecasts_at_risk"
         ),
-        INCIDENTS.stored(store).selectExpr("site_id", "1 AS incidents", "CAST(status = 'open' AS int) AS open_incidents"),
+        INCIDENTS.stored(store).selectExpr(
+            "site_id", "1 AS incidents", "CAST(status = 'open' AS int) AS open_incidents"
+        ),
         ROOT_CAUSES.stored(store).selectExpr("site_id", "1 AS root_causes"),
         consumer.quarantine.table.read().selectExpr("site_id", "1 AS rejected_events"),
     )

@@ -40,19 +40,18 @@ class Field:
     limit: str | None = None
 
     @property
-    def text(self) -> str:
+    def sent_or_default(self) -> str:
         return field_or("sent", self.name, literal(self.default)) if self.default else f"sent[{literal(self.name)}]"
 
-    @property
-    def value(self) -> str:
+    def value(self, text: str) -> str:
         if self.kind == "list":
             # Text that merely looks like a list is no list, which only the typed document can tell.
             sent = f"try_variant_get(try_parse_json(payload), '$.{self.name}', 'array<string>')"
-            return f"IF(map_contains_key(sent, '{self.name}'), {sent}, from_json({self.text}, 'array<string>'))"
-        return _READERS[self.kind](self.text)
+            return f"IF(map_contains_key(sent, '{self.name}'), {sent}, from_json({text}, 'array<string>'))"
+        return _READERS[self.kind](text)
 
-    def faults(self) -> list[tuple[str, str]]:
-        faults = [(f"{self.name} is unreadable", f"{self.name} IS NULL AND {self.text} IS NOT NULL")]
+    def faults(self, text: str) -> list[tuple[str, str]]:
+        faults = [(f"{self.name} is unreadable", f"{self.name} IS NULL AND {text} IS NOT NULL")]
         if self.required or self.default:
             faults.append((f"{self.name} is missing", f"{self.name} IS NULL"))
         if self.limit:
@@ -62,9 +61,12 @@ class Field:
 
 def read_payload(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Add a column per field, and ``reject_reason`` for the first field that is at fault."""
-    typed = extend_once(extend_once(events, sent=fields_of("payload")), **{field.name: field.value for field in fields})
-    reason = first_that_holds(fault for field in fields for fault in field.faults())
-    return extend_once(typed, reject_reason=reason).drop("sent")
+    texts = {field: f"texts[{n}]" for n, field in enumerate(fields)}
+    parsed = extend_once(events, sent=fields_of("payload"))
+    rows = extend_once(parsed, texts=f"array({', '.join(field.sent_or_default for field in fields)})")
+    typed = extend_once(rows, **{field.name: field.value(text) for field, text in texts.items()})
+    reason = first_that_holds(fault for field, text in texts.items() for fault in field.faults(text))
+    return extend_once(typed, reject_reason=reason).drop("sent", "texts")
 
 
 def require_known(checked: DataFrame, assets: DataFrame, key: str) -> DataFrame:

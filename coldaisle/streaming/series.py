@@ -138,8 +138,11 @@ class BreachTracker(SeriesTracker):
     def summarize(self, bucketed: DataFrame) -> DataFrame:
         measure = self.rule.measure
         judged = extend(bucketed.where(f"{measure} IS NOT NULL"), is_high=f"{measure} >= {self.rule.threshold}")
-        split = number_stretches(judged, ["server_key", "bucket"], "observed_at", "NOT is_high", "piece")
-        pieces = aggregate(
+        # A calm sample matters only if it may end a run: right after a high one, or first in its bucket.
+        may_end_run = "lag(is_high, 1, true) OVER (PARTITION BY server_key, bucket ORDER BY observed_at)"
+        relevant = extend(judged, may_end_run=may_end_run).where("is_high OR may_end_run")
+        split = number_stretches(relevant, ["server_key", "bucket"], "observed_at", "NOT is_high", "piece")
+        return aggregate(
             extend(split, nth="row_number() OVER (PARTITION BY server_key, bucket, piece ORDER BY observed_at)"),
             ["server_key", "bucket", "piece"],
             "min(observed_at) AS started_at",
@@ -149,7 +152,6 @@ class BreachTracker(SeriesTracker):
             "count_if(is_high) AS sample_count",
             f"max({measure}) FILTER (WHERE is_high) AS peak_value",
         )
-        return pieces.where("sample_count > 0 OR piece = 0")
 
     def stitch(self, summaries: DataFrame) -> DataFrame:
         laned = extend(summaries, lane="IF(piece = 0 OR resolved_at IS NULL, NULL, bucket)")

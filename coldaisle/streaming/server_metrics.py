@@ -46,11 +46,11 @@ COLLECTOR_FIELDS = (
 UNCOLLECTED = {"pue": 1, "uptime_percent": 100}
 
 DASHBOARD_MEASURES = (
-    *("storage_free_bytes", "cpu_utilization_percent", "memory_utilization_percent"),
-    *("disk_read_iops", "disk_write_iops", "disk_latency_ms"),
-    *("bandwidth_utilization_percent", "network_latency_ms", "packet_loss_percent"),
-    *("temperature_celsius", "humidity_percent", "airflow_cfm", "pue", "power_consumption_watts"),
-    *("uptime_percent", "error_rate_per_minute"),
+    "storage_free_bytes", "cpu_utilization_percent", "memory_utilization_percent",
+    "disk_read_iops", "disk_write_iops", "disk_latency_ms",
+    "bandwidth_utilization_percent", "network_latency_ms", "packet_loss_percent",
+    "temperature_celsius", "humidity_percent", "airflow_cfm", "pue", "power_consumption_watts",
+    "uptime_percent", "error_rate_per_minute",
 )
 
 
@@ -123,9 +123,9 @@ def server_metric_ingest(
     consumer = ServerMetricConsumer(store, estate)
     consume(estate.stream("server_metrics", pace.files_per_batch), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(
-        *(*SAMPLE_KEY, "observed_date", *_PROVENANCE),
-        *("cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent"),
-        *("storage_free_bytes", "temperature_celsius", "pue", "available"),
+        *SAMPLE_KEY, "observed_date", *_PROVENANCE,
+        "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
+        "storage_free_bytes", "temperature_celsius", "pue", "available",
     )
 
 
@@ -137,9 +137,9 @@ def collector_metric_ingest(
     consumer = CollectorConsumer(store, estate)
     consume(estate.stream("topic_events", pace.files_per_batch).where(IS_SERVER_TOPIC), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(
-        *(*SAMPLE_KEY, "event_id", "source"),
+        *SAMPLE_KEY, "event_id", "source",
         *(field.name for field in COLLECTOR_FIELDS),
-        *(*UNCOLLECTED, "power_consumption_watts"),
+        *UNCOLLECTED, "power_consumption_watts",
     )
 
 

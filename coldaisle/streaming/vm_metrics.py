@@ -34,13 +34,13 @@ _SAMPLE_COLUMNS = (*_SAMPLE_KEY, "vm_key", "source", *(field.name for field in V
 
 _STATE_FROM_SAMPLE = {
     **{
-        f"{part}_utilization_pct": f"CAST(sample.{part}_utilization_percent AS decimal(5,2))"
+        f"{part}_utilization_pct": f"CAST(new.{part}_utilization_percent AS decimal(5,2))"
         for part in ("cpu", "memory", "storage")
     },
-    "uptime_pct": "CAST(sample.uptime_percent AS decimal(6,3))",
-    "status": "IF(sample.available, 'running', 'stopped')",
-    "health_status": "IF(sample.available, 'healthy', 'critical')",
-    "last_seen_at": "sample.observed_at",
+    "uptime_pct": "CAST(new.uptime_percent AS decimal(6,3))",
+    "status": "IF(new.available, 'running', 'stopped')",
+    "health_status": "IF(new.available, 'healthy', 'critical')",
+    "last_seen_at": "new.observed_at",
     "updated": "true",
 }
 
@@ -61,13 +61,6 @@ def vm_samples(events: DataFrame, vms: DataFrame) -> DataFrame:
     return first_per_key(_valid(_checked(events, vms)), _SAMPLE_KEY, "msg_offset")
 
 
-def updated_machines(vms: DataFrame, samples: DataFrame) -> DataFrame:
-    """The machines that their newest sample changes. One from before a machine was last seen changes nothing."""
-    newest = last_per_key(samples, ["vm_key"], "observed_at", "msg_offset").selectExpr("vm_key", "struct(*) AS sample")
-    current = newest.join(vms, "vm_key").where("sample.observed_at >= last_seen_at")
-    return extend(current, **_STATE_FROM_SAMPLE).drop("sample")
-
-
 class VmMetricConsumer:
     """Stores the first valid event of each message id and instant as a sample of a known machine."""
 
@@ -86,7 +79,7 @@ class VmMetricConsumer:
 
 
 class VmStateTracker:
-    """Stores samples and merges each batch's new ones into the virtual machine table."""
+    """Stores samples and updates each machine from its newest, unless it has been seen since."""
 
     def __init__(self, store: Store, estate: Estate):
         self.store_samples = VmMetricConsumer(store, estate)
@@ -95,7 +88,8 @@ class VmStateTracker:
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         self.store_samples(events, batch_id)
         new_samples = self.store_samples.telemetry.added_by(batch_id)
-        self.machines.upsert(updated_machines(self.machines.before(batch_id), new_samples), batch_id)
+        newest = last_per_key(new_samples, ["vm_key"], "observed_at", "msg_offset")
+        self.machines.merge(newest, _STATE_FROM_SAMPLE, batch_id, only_if="new.observed_at >= last_seen_at")
 
 
 def vm_metric_ingest(

@@ -44,8 +44,8 @@ def telemetry_coverage(
         "count(*) AS collector_events",
         "max(received_at) AS last_received_at",
     )
-    heard = vm_samples(period.narrow(estate.topic_events), estate.virtual_machines).selectExpr("vm_key", "true AS heard")
-    machines = estate.virtual_machines.join(heard.distinct(), "vm_key", "left")
+    heard = vm_samples(period.narrow(estate.topic_events), estate.virtual_machines)
+    machines = estate.virtual_machines.join(heard.selectExpr("vm_key", "true AS heard").distinct(), "vm_key", "left")
     servers = scope.narrow(racked_servers(estate, "hypervisor_key"), "site_key", "rack_key", "server_key")
     if watch_list is not None:
         servers = servers.where(F.col("server_key").isin(list(watch_list)))
@@ -53,9 +53,9 @@ def telemetry_coverage(
         with_counts(servers, machines, "hypervisor_key", "count(*) AS vm_count", "count(heard) AS vms_reporting")
         .join(receipts, "server_key", "left")
         .selectExpr(
-            *("server_key", "site_key", *or_zero("collector_events"), "last_received_at"),
+            "server_key", "site_key", *or_zero("collector_events"), "last_received_at",
             f"(last_received_at >= {literal(period.end - FRESH_FOR)}) IS TRUE AS is_fresh",
-            *("vm_count", "vms_reporting"),
+            "vm_count", "vms_reporting",
         )
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.times import utc_date
 from coldaisle.operators.dedupe import last_per_key
-from coldaisle.operators.relational import ALL, aggregate
+from coldaisle.operators.relational import ALL, aggregate, stack
 from coldaisle.plans.placement import placed_vms, racked_servers
 from coldaisle.plans.samples import as_series, newest_per_server, readings, samples, series
 from coldaisle.plans.scope import EVERYTHING, Scope, TimeRange, during
@@ -20,14 +20,14 @@ LAST_SIX_HOURS = TimeRange.last(timedelta(hours=6))
 
 SUMMED_MEASURES = ("power_consumption_watts", "error_rate_per_minute")
 AVERAGED_MEASURES = (
-    *("cpu_utilization_percent", "memory_utilization_percent", "disk_read_iops", "disk_write_iops"),
-    *("disk_latency_ms", "network_latency_ms", "bandwidth_utilization_percent", "packet_loss_percent"),
-    *("temperature_celsius", "humidity_percent", "airflow_cfm", "pue", "uptime_percent"),
+    "cpu_utilization_percent", "memory_utilization_percent", "disk_read_iops", "disk_write_iops",
+    "disk_latency_ms", "network_latency_ms", "bandwidth_utilization_percent", "packet_loss_percent",
+    "temperature_celsius", "humidity_percent", "airflow_cfm", "pue", "uptime_percent",
 )
 HEADLINE_MEASURES = ("cpu_utilization_percent", "memory_utilization_percent", "pue", "uptime_percent")
 CHARTED_MEASURES = (
-    *("cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent"),
-    *("network_latency_ms", "packet_loss_percent"),
+    "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
+    "network_latency_ms", "packet_loss_percent",
 )
 BASELINED_MEASURES = ("cpu_utilization_percent", "network_latency_ms")
 
@@ -35,8 +35,6 @@ BASELINED_MEASURES = ("cpu_utilization_percent", "network_latency_ms")
 _PERCENTILE_ACCURACY = 2000
 
 _LEVELS = ("site_key", "rack_key", "server_key")
-_ALSO_IN_TOTAL = "explode(array(site_key, NULL)) AS site"
-_SITE_OR_TOTAL = f"coalesce(site, '{ALL}') AS site_key"
 
 
 def _means(*measures: str) -> list[str]:
@@ -75,9 +73,10 @@ def fleet_latest_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVER
     """
     estate = Estate(spark, data_dir)
     newest = newest_per_server(readings(_metrics(estate, scope, None), *HEADLINE_MEASURES))
-    placed = newest.join(_fleet(estate, scope), "server_key").selectExpr("*", _ALSO_IN_TOTAL)
+    placed = newest.join(_fleet(estate, scope), "server_key").selectExpr("*", "explode(array(site_key, NULL)) AS site")
     instants = aggregate(placed, ["site", "observed_at"], "count(*) AS servers", *_means(*HEADLINE_MEASURES))
-    return last_per_key(instants, ["site"], "observed_at").selectExpr(_SITE_OR_TOTAL, "* EXCEPT (site)")
+    latest = last_per_key(instants, ["site"], "observed_at")
+    return latest.selectExpr(f"coalesce(site, '{ALL}') AS site_key", "* EXCEPT (site)")
 
 
 def server_metric_series(
@@ -94,8 +93,8 @@ def server_series_summary(spark: SparkSession, data_dir: str, period: TimeRange
     return aggregate(
         series(period.narrow(Estate(spark, data_dir).server_metrics), CHARTED_MEASURES),
         ["server_key", "metric_name"],
-        *("count(*) AS points", "min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value"),
-        *("max_by(value, observed_at) AS latest_value", "max(observed_at) AS latest_at"),
+        "count(*) AS points", "min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value",
+        "max_by(value, observed_at) AS latest_value", "max(observed_at) AS latest_at",
     )
 
 
@@ -105,15 +104,22 @@ def approx_metric_percentiles(
     """Estimate daily percentiles of CPU use and network latency per site and for the estate, as baselines."""
     estate = Estate(spark, data_dir)
     placed = samples(_metrics(estate, scope, period), *BASELINED_MEASURES).join(_fleet(estate, scope), "server_key")
-    days = aggregate(
-        as_series(placed.selectExpr("*", _ALSO_IN_TOTAL), BASELINED_MEASURES, "site", "observed_at"),
-        ["site", f"{utc_date('observed_at')} AS observed_date", "metric_name"],
-        "count(*) AS value_count",
-        f"percentile_approx(value, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY}) AS quantiles",
+    days = placed.selectExpr("*", f"{utc_date('observed_at')} AS observed_date")
+    quantiles = f"array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY}"
+    sketches = ", ".join(
+        f"struct('{name}' AS metric_name, count({name}) AS value_count, percentile_approx({name}, {quantiles}) AS at)"
+        for name in BASELINED_MEASURES
     )
-    return days.selectExpr(
-        *(_SITE_OR_TOTAL, "observed_date", "metric_name", "value_count"),
-        *("quantiles[0] AS p50", "quantiles[1] AS p95", "quantiles[2] AS p99"),
+    # The estate's few groups are aggregated apart from the sites' many, which lets them stay in a hash table.
+    scopes = (
+        aggregate(days, [site, "observed_date"], f"array({sketches}) AS measures")
+        for site in ("site_key", f"'{ALL}' AS site_key")
+    )
+    return (
+        stack(*scopes)
+        .selectExpr("site_key", "observed_date", "inline(measures)")
+        .where("value_count > 0")
+        .selectExpr("* EXCEPT (at)", "at[0] AS p50", "at[1] AS p95", "at[2] AS p99")
     )
 
 
@@ -128,8 +134,8 @@ def latest_vm_metrics(
         last_per_key(taken, ["vm_key"], "observed_at", "msg_offset")
         .join(machines, "vm_key")
         .selectExpr(
-            *("vm_key", "server_key", "site_key", "observed_at"),
+            "vm_key", "server_key", "site_key", "observed_at",
             *(f"{part}_utilization_percent" for part in ("cpu", "memory", "storage")),
-            *("uptime_percent", "source"),
+            "uptime_percent", "source",
         )
     )

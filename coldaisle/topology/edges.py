@@ -30,9 +30,9 @@ def _edges(
     """An edge for each row that has both ends. An end is a vertex type and the column that holds its key."""
     (source_type, source_key), (target_type, target_key) = source, target
     return rows.where(f"{source_key} IS NOT NULL AND {target_key} IS NOT NULL").selectExpr(
-        *(f"concat_ws(':', {key}) AS relationship_key", "site_key"),
-        *(f"'{source_type}' AS source_type", f"{source_key} AS source_key", f"'{relation}' AS relationship_type"),
-        *(f"'{target_type}' AS target_type", f"{target_key} AS target_key", f"{status} AS status", *more),
+        f"concat_ws(':', {key}) AS relationship_key", "site_key",
+        f"'{source_type}' AS source_type", f"{source_key} AS source_key", f"'{relation}' AS relationship_type",
+        f"'{target_type}' AS target_type", f"{target_key} AS target_key", f"{status} AS status", *more,
     )
 
 
@@ -61,7 +61,12 @@ def access_layer(estate: Estate, layout: SiteLayout = STANDARD_LAYOUT) -> DataFr
     server = ("server", "server_key")
     return stack(
         _edges(
-            networked, ("vlan", "vlan_key"), "provides_network", server, "site_key, vlan_key, server_key", _SERVER_STATUS
+            networked,
+            ("vlan", "vlan_key"),
+            "provides_network",
+            server,
+            "site_key, vlan_key, server_key",
+            _SERVER_STATUS,
         ),
         _edges(
             attachments(estate),

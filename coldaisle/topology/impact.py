@@ -46,10 +46,14 @@ def _hand_up(reach: DataFrame, edges: DataFrame, keep: bool) -> DataFrame:
         kind = f"IF({one_of(f'{end}_type', _DEVICE_ROLES)}, 'network_device', {end}_type)"
         return f"{kind} AS vertex_type, {end}_key AS vertex_key"
 
-    parents = edges.selectExpr(f"struct({vertex('target')}) AS child", f"struct({vertex('source')}, 1 AS step) AS parent")
+    parents = edges.selectExpr(
+        f"struct({vertex('target')}) AS child", f"struct({vertex('source')}, 1 AS step) AS parent"
+    )
     joined = reach.join(parents.selectExpr("child.*", "parent"), VERTEX, "left" if keep else "inner")
     holders = "array_compact(array(parent, struct(vertex_type, vertex_key, 0 AS step)))" if keep else "array(parent)"
-    return aggregate(joined.selectExpr(*SLOT, "hops", f"inline({holders})"), [*VERTEX, *SLOT], "min(hops + step) AS hops")
+    return aggregate(
+        joined.selectExpr(*SLOT, "hops", f"inline({holders})"), [*VERTEX, *SLOT], "min(hops + step) AS hops"
+    )
 
 
 def services_behind(estate: Estate, assets: DataFrame, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
@@ -58,7 +62,8 @@ def services_behind(estate: Estate, assets: DataFrame, layout: SiteLayout = STAN
     An application lies in one slot, so adding up over slots counts each of a service's ``applications`` once.
     """
     compute = materialize(compute_reach(estate))
-    network, fabric = _hand_up(compute, access_layer(estate, layout), keep=False), materialize(fabric_layer(estate, layout))
+    fabric = materialize(fabric_layer(estate, layout))
+    network = _hand_up(compute, access_layer(estate, layout), keep=False)
     for _ in range(_HOPS_FROM_ROUTER_TO_VLAN):
         network = _hand_up(network, fabric, keep=True)
     reach = stack(compute, network).selectExpr("vertex_type AS asset_type", "vertex_key AS asset_key", *SLOT, "hops")

@@ -21,7 +21,7 @@ def assign_switch_ports(spark: SparkSession, data_dir: str, layout: SiteLayout =
     )
     switch_number = "1 + pmod(server_number + card, 2)"
     return cables.selectExpr(
-        *("server_key", "redundancy_role", "site_key", "server_number"),
+        "server_key", "redundancy_role", "site_key", "server_number",
         f"concat(site_key, {literal(layout.access_marker)}, '0', {switch_number}) AS switch_key",
         "concat('Ethernet1/', card, '/', (server_number + 1) div 2) AS switch_interface",
         translated("status", {"failed": "down", "maintenance": "maintenance"}, "'up'") + " AS status",
@@ -65,7 +65,7 @@ def backbone_mesh_plan(spark: SparkSession, data_dir: str, layout: SiteLayout =
         sources.join(targets, "region")
         .where("source.site_key < target.site_key")
         .selectExpr(
-            *("region", "source.site_key AS source_site_key", "target.site_key AS target_site_key"),
+            "region", "source.site_key AS source_site_key", "target.site_key AS target_site_key",
             "stack(2, 'dci-a', source.router_01, target.router_01, 'dci-b', source.router_02, target.router_02)"
             " AS (path, source_device_key, target_device_key)",
         )
@@ -100,7 +100,9 @@ def without_reversed(all_links: DataFrame) -> DataFrame:
         first_site=f"IF({has_pair}, split_part(link_key, ':', 1), NULL)",
         second_site=f"IF({has_pair}, split_part(link_key, ':', 2), link_key)",
     )
-    swapped = keyed.where("first_site < second_site").selectExpr("second_site AS first_site", "first_site AS second_site")
+    swapped = keyed.where("first_site < second_site").selectExpr(
+        "second_site AS first_site", "first_site AS second_site"
+    )
     return lookup(keyed, swapped.distinct(), swapped.columns, "left_anti").drop(*swapped.columns)
 
 

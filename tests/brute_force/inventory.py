@@ -28,7 +28,9 @@ def judge_uploads(files: list[dict]) -> list[dict]:
         rows, errors = ([], []) if run in seen else _read_upload(entity_type, file["content"])
         status = "duplicate" if run in seen else "rejected" if errors else "published"
         seen.add(run)
-        judged.append({**file, "entity_type": run[0], "sha256": run[1], "status": status, "rows": rows, "errors": errors})
+        judged.append(
+            {**file, "entity_type": run[0], "sha256": run[1], "status": status, "rows": rows, "errors": errors}
+        )
     return judged
 
 
@@ -41,7 +43,9 @@ def _read_upload(entity_type: str, content: bytes) -> tuple[list[dict], list[tup
         return [], [(None, "INVALID_CSV", [], [])]
     wanted = ENTITIES[entity_type].columns
     if set(header) != set(wanted):
-        return [], [(1, "INVALID_HEADERS", *([n for n in a if n not in b] for a, b in ((wanted, header), (header, wanted))))]
+        return [], [
+            (1, "INVALID_HEADERS", *([n for n in a if n not in b] for a, b in ((wanted, header), (header, wanted)))),
+        ]
     if ragged := [(n + 2, "MALFORMED_ROW", [], []) for n, cells in enumerate(records) if len(cells) != len(header)]:
         return [], ragged
     rows = [dict(zip(header, map(str.strip, cells))) for cells in records if "".join(cells).strip()]
@@ -120,7 +124,12 @@ class Inventory:
                 self._store("racks", {"site_key": site["site_key"], **rack})
                 for name in ("rooms", "rows"):
                     self._store(name, {column: {**site, **rack}[column] for column in ENTITIES[name].key})
-        lists = {"server_cpus": "cpus", "server_memory": "memory_modules", "server_gpus": "gpus", "server_storage": "disks"}
+        lists = {
+            "server_cpus": "cpus",
+            "server_memory": "memory_modules",
+            "server_gpus": "gpus",
+            "server_storage": "disks",
+        }
         for server in read_table(data_dir, "servers"):
             self._store("servers", server)
             for name, column in lists.items():
@@ -178,7 +187,12 @@ class Inventory:
         if entity_type == "racks" and "rack_id" not in old:
             spelled = json.dumps(key, separators=(",", ":"), ensure_ascii=False)
             old["rack_id"] = str(uuid.UUID(hashlib.md5(spelled.encode()).hexdigest()))
-        stamps = {"updated_at": received_at, "last_seen_at": received_at, "source_key": "customer-csv", "is_simulated": False}
+        stamps = {
+            "updated_at": received_at,
+            "last_seen_at": received_at,
+            "source_key": "customer-csv",
+            "is_simulated": False,
+        }
         kept = {name: old[name] for name in entity.fixed}
         self._store(entity_type, {**old, **row, **kept, **stamps, "applied": old["applied"] + 1})
         return True
@@ -189,7 +203,9 @@ class Inventory:
         for _, message in sorted({message["msg_offset"]: message for message in messages}.items()):
             earlier = outcomes.get(message["message_id"])
             if earlier is None or (retry_rejected and not earlier):
-                outcomes[message["message_id"]] = self.apply(message["entity_type"], message["data"], message["received_at"])
+                outcomes[message["message_id"]] = self.apply(
+                    message["entity_type"], message["data"], message["received_at"]
+                )
         return outcomes
 
     def rows(self, entity_type: str, columns: list[str]) -> list[dict]:

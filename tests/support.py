@@ -28,6 +28,10 @@ def values_of(frame: DataFrame, *columns: str) -> list:
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
@@ -37,7 +41,8 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
         connection.sql("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            if files := list(path.glob("*.parquet")) if path.is_dir() else [path]:
+                connection.read_parquet(list(map(str, files))).create_view(name)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

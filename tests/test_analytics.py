@@ -13,7 +13,13 @@ from coldaisle import Estate, Store
 from coldaisle.analytics.baselines import DEFAULT_CUTOFF, learned_cpu_baseline
 from coldaisle.analytics.diagnosis import incident_diagnosis
 from coldaisle.analytics.incidents import incident_service_impact
-from coldaisle.analytics.isolation_forest import FEATURES, HAS_ALL_FEATURES, isolation_forest_scores, train_forest, with_scores
+from coldaisle.analytics.isolation_forest import (
+    FEATURES,
+    HAS_ALL_FEATURES,
+    isolation_forest_scores,
+    train_forest,
+    with_scores,
+)
 from coldaisle.analytics.live_scoring import ANOMALY_TOPIC, LiveScorer, live_anomaly_scoring
 from coldaisle.ingest.health import approx_reporting_assets
 from coldaisle.plain_sql import plain_sql
@@ -54,12 +60,15 @@ def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir, kn
 
 
 def test_distinct_asset_estimates_are_within_five_percent(spark, data_dir, folder):
-    many = [event(10**9 + n, "logs.system", {}, asset_id=f"a{n % 15_001}", observed_at=at(days=-(n % 9))) for n in range(30_000)]
+    many = [
+        event(10**9 + n, "logs.system", {}, asset_id=f"a{n % 15_001}", observed_at=at(days=-(n % 9)))
+        for n in range(30_000)
+    ]
     events = read_table(data_dir, "topic_events") + many + [event(10**10, "rca.events", {}, observed_at=at(days=-99))]
     offsets, assets = defaultdict(set), defaultdict(set)
     for row in events:
         offsets[row["topic"], row["observed_at"].date()].add(row["msg_offset"])
-        assets[row["topic"], row["observed_at"].date()].update({row["asset_id"]} - {None})
+        assets[row["topic"], row["observed_at"].date()].update({row.get("asset_id")} - {None})
 
     estimates = rows_of(approx_reporting_assets(spark, folder.add(topic_events=events)))
     assert {(row["topic"], row["observed_date"]): row["deliveries"] for row in estimates} == {
@@ -82,7 +91,9 @@ def test_the_forest_singles_out_degraded_samples_and_is_reproducible(spark, data
     assert [row["is_anomaly"] for row in scored] == [True] * marked + [False] * (len(scored) - marked)
 
     degraded = {
-        key for key in complete if known_samples[key]["network_latency_ms"] >= 80 and known_samples[key]["packet_loss_percent"] >= 3
+        key
+        for key in complete
+        if known_samples[key]["network_latency_ms"] >= 80 and known_samples[key]["packet_loss_percent"] >= 3
     }
     assert len(degraded & set(keys[: len(keys) // 10])) >= 0.9 * len(degraded) > 0
 
@@ -113,7 +124,8 @@ def test_the_cpu_baseline_beats_hourly_means_on_the_held_out_day(spark, data_dir
             held_out[key, time] = value
     held_out = {(key, time): value for (key, time), value in held_out.items() if len(by_server[key]) >= 96}
     plain_error = statistics.fmean(
-        abs(value - statistics.fmean(by_hour[key, time.hour] or by_server[key])) for (key, time), value in held_out.items()
+        abs(value - statistics.fmean(by_hour[key, time.hour] or by_server[key]))
+        for (key, time), value in held_out.items()
     )
 
     rows = rows_of(learned_cpu_baseline(spark, data_dir, store_dir))
@@ -121,7 +133,9 @@ def test_the_cpu_baseline_beats_hourly_means_on_the_held_out_day(spark, data_dir
     assert all(row["lower_bound"] <= row["expected_value"] <= row["upper_bound"] for row in rows)
     error = statistics.fmean(abs(row["actual_value"] - row["expected_value"]) for row in rows)
     assert error <= plain_error
-    assert 0.9 <= statistics.fmean(row["lower_bound"] <= row["actual_value"] <= row["upper_bound"] for row in rows) <= 0.985
+    assert 0.9 <= statistics.fmean(
+        row["lower_bound"] <= row["actual_value"] <= row["upper_bound"] for row in rows
+    ) <= 0.985
 
     report = Store(spark, store_dir).snapshots("cpu_baseline_errors").read().where("server_key = 'All'").first()
     assert (report.mean_absolute_error, report.hour_mean_error) == pytest.approx((error, plain_error))
@@ -131,12 +145,18 @@ def test_the_cpu_baseline_keeps_an_abrupt_pattern_and_ignores_later_readings(spa
     times = [DEFAULT_CUTOFF + timedelta(minutes=15 * n) for n in range(-288, 96)]
     usual = [90.0 if time.hour == 3 else 10.0 for time in times]
     readings = usual[:288] + [55.0] * 96
-    folder.add(server_metrics=[metric(n, "s", times[n], cpu_utilization_percent=value) for n, value in enumerate(readings)])
-    predicted = [value for _, value in values_of(learned_cpu_baseline(spark, folder.path), "observed_at", "expected_value")]
+    folder.add(
+        server_metrics=[metric(n, "s", times[n], cpu_utilization_percent=value) for n, value in enumerate(readings)]
+    )
+    predicted = [
+        value for _, value in values_of(learned_cpu_baseline(spark, folder.path), "observed_at", "expected_value")
+    ]
     assert predicted == pytest.approx(usual[288:], abs=0.1)
 
 
-def test_live_scoring_retrains_on_drift_and_on_schedule_and_publishes_valid_findings(spark, folder, store_dir, tmp_path):
+def test_live_scoring_retrains_on_drift_and_on_schedule_and_publishes_valid_findings(
+    spark, folder, store_dir, tmp_path
+):
     rng, scorer = random.Random(2), LiveScorer(Store(spark, store_dir))
 
     def deliver(number: int, hours: int, level: float, *extra: dict):
@@ -151,7 +171,9 @@ def test_live_scoring_retrains_on_drift_and_on_schedule_and_publishes_valid_find
     assert deliver(2, 2, 30, spike)[1] == (2, "drift")
     findings, model = deliver(3, 30, 22)
     assert model == (3, "schedule")
-    assert values_of(findings.where("server_key = 'spiky'"), "metric_name", "severity") == [("network_latency_ms", "critical")]
+    assert values_of(
+        findings.where("server_key = 'spiky'"), "metric_name", "severity"
+    ) == [("network_latency_ms", "critical")]
     assert findings.count() < 60
 
     store = Store(spark, tmp_path / "findings")

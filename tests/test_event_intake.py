@@ -30,8 +30,8 @@ def requests_from(bodies, source_type="api", first_id=10**9) -> list[dict]:
 
 # Made-up bodies and files, many of them broken on purpose.
 ODD_BODIES = [
-    *(None, "", " ", "null", "7", '"text"', "[]", "{}", "{", "1,2", '{"a":1}]', "{'source_system':'probe'}"),
-    *(body() + " x", body() + body(), body() + ",1", f" \n{body()}\t", body()[:-1] + ',"n":NaN}'),
+    None, "", " ", "null", "7", '"text"', "[]", "{}", "{", "1,2", '{"a":1}]', "{'source_system':'probe'}",
+    body() + " x", body() + body(), body() + ",1", f" \n{body()}\t", body()[:-1] + ',"n":NaN}',
     body(pad="x" * (2**20 - len(body(pad="")))),
     body(pad="x" * (2**20 - len(body(pad="")) + 1)),
     *(body(source_system=value) for value in (None, "", " \N{NO-BREAK SPACE}", 0, 4.50, "\N{EM SPACE}né\n")),
@@ -45,9 +45,9 @@ ODD_BODIES = [
     *(
         body(observed_at=value)
         for value in (
-            *("", "2024", 2024, "2024-02-30", "2024-02-29", "20240229", "2024-03-01T10", "2024-03-01 10:15Z"),
-            *("20240301T101530+0530", "2024-03-01T10:15:30,123456789-08", "2024-03-01T10:15:60", "2024-03-01T25:00:00Z"),
-            *("2024-03-01T10:15:30Z ", "2024-3-1", "now", "1200-01-01T00:00:00Z"),
+            "", "2024", 2024, "2024-02-30", "2024-02-29", "20240229", "2024-03-01T10", "2024-03-01 10:15Z",
+            "20240301T101530+0530", "2024-03-01T10:15:30,123456789-08", "2024-03-01T10:15:60", "2024-03-01T25:00:00Z",
+            "2024-03-01T10:15:30Z ", "2024-3-1", "now", "1200-01-01T00:00:00Z",
         )
     ),
     body(source_system="", topic="secrets", payload=None, message_id="x", observed_at="x"),
@@ -111,7 +111,9 @@ def test_derived_message_ids_survive_a_replay(spark, folder):
 def test_a_consumer_can_subscribe_to_the_gateway(spark, folder, store_dir, tmp_path):
     load = {f"{part}_utilization_percent": 5 for part in ("cpu", "memory", "storage")}
     bodies = [body(topic="vm.metrics", asset_id=key, payload=load) for key in ("known", "unknown")] + [body()]
-    gateway_event_ingest(spark, folder.add(gateway_requests=requests_from(bodies), virtual_machines=[vm("known")]), store_dir)
+    gateway_event_ingest(
+        spark, folder.add(gateway_requests=requests_from(bodies), virtual_machines=[vm("known")]), store_dir
+    )
     topics = Publisher(Store(spark, store_dir)).topics
     for message in rows_of(topics.read()):
         envelope = json.loads(message["value"])
@@ -121,7 +123,9 @@ def test_a_consumer_can_subscribe_to_the_gateway(spark, folder, store_dir, tmp_p
     consumer = VmMetricConsumer(store, Estate(spark, folder.path))
     consume(subscribe(spark, topics.folder.uri, ["vm.metrics"]), consumer, store)
     assert values_of(consumer.telemetry.read(), "vm_key", "uptime_percent") == [("known", 99.99)]
-    assert values_of(consumer.quarantine.table.read(), "asset_id", "reject_reason") == [("unknown", "vm_key is unknown")]
+    assert values_of(
+        consumer.quarantine.table.read(), "asset_id", "reject_reason"
+    ) == [("unknown", "vm_key is unknown")]
 
 
 def test_feed_files_publish_up_to_their_first_bad_record(spark, data_dir, folder, store_dir):

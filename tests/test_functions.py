@@ -65,13 +65,25 @@ def test_sizes_step_up_at_10240(apply):
 
 
 def test_ratios_round_or_cut_as_stated(apply):
-    assert apply(lambda x: numbers.percent("1", x), [16, 2000, 0, None], "int") == [Decimal("6.3"), Decimal("0.1"), None, None]
+    assert apply(
+        lambda x: numbers.percent("1", x), [16, 2000, 0, None], "int"
+    ) == [Decimal("6.3"), Decimal("0.1"), None, None]
     assert apply(lambda x: numbers.whole_percent("23", x), [48, 0], "int") == [47, None]
     assert apply(numbers.gigabits, [2_499_999_999, 2_500_000_000], "bigint") == [2, 3]
 
 
 def test_literals_survive_any_text(spark):
-    values = ["it's", "back\\slash\\", "${env:HOME}", "line\nbreak", "'; DROP TABLE x; --", "%_", 1e-9, True, date(1, 1, 1)]
+    values = [
+        "it's",
+        "back\\slash\\",
+        "${env:HOME}",
+        "line\nbreak",
+        "'; DROP TABLE x; --",
+        "%_",
+        1e-9,
+        True,
+        date(1, 1, 1),
+    ]
     assert list(spark.range(1).selectExpr(*map(text.literal, values)).first()) == values
 
 
@@ -94,7 +106,9 @@ def test_csv_splitting_handles_a_huge_cell(apply):
 
 
 def test_ip_check_agrees_with_the_standard_parser(apply):
-    texts = random_texts(["1:", "1:", "aB2f:", "0:", ":", "::", "7", "12345", "10.2.3.4", "1.2.3.256", "/32", "/129"], 8000, 11)
+    texts = random_texts(
+        ["1:", "1:", "aB2f:", "0:", ":", "::", "7", "12345", "10.2.3.4", "1.2.3.256", "/32", "/129"], 8000, 11
+    )
     expected = [is_accepted(ipaddress.ip_interface, value) for value in texts]
     assert sum(expected) > 200
     assert apply(addresses.is_ip, texts) == expected

@@ -37,10 +37,18 @@ def merged_alone(ahead_of_time, spark, data_dir):
 
 
 def component_rows(inventory: Inventory) -> list[dict]:
-    shown = (("physical_cores", "model"), ("capacity_bytes", "ecc"), ("vram_bytes", "pci_address"), ("capacity_bytes", "media_type"))
+    shown = (
+        ("physical_cores", "model"),
+        ("capacity_bytes", "ecc"),
+        ("vram_bytes", "pci_address"),
+        ("capacity_bytes", "media_type"),
+    )
     return [
         {"entity_type": entity.name, "server_key": key[0], "component_key": str(key[1]), "capacity": row[capacity]}
-        | {"detail": json.dumps(row[detail]) if isinstance(row[detail], bool) else row[detail], "applied": row["applied"]}
+        | {
+            "detail": json.dumps(row[detail]) if isinstance(row[detail], bool) else row[detail],
+            "applied": row["applied"],
+        }
         for entity, (capacity, detail) in zip(COMPONENTS, shown)
         for key, row in inventory.tables[entity.name].items()
     ]
@@ -60,7 +68,13 @@ def test_a_family_merged_alone(case, merged_alone, data_dir):
 def contended_messages(count: int, first_offset: int) -> list[dict]:
     """Made-up messages over so few keys that parents come late, racks turn ambiguous and serials collide."""
     rng = random.Random(7)
-    valid = {"date": "2030-02-28", "flag": "TRUE", "mac": "AA-bb-00:11:22:33", "ip": "::1/64", "ip list": "10.0.0.1; ;::2"}
+    valid = {
+        "date": "2030-02-28",
+        "flag": "TRUE",
+        "mac": "AA-bb-00:11:22:33",
+        "ip": "::1/64",
+        "ip list": "10.0.0.1; ;::2",
+    }
     messages = []
     for offset in range(first_offset, first_offset + count):
         if messages and rng.random() < 0.3:
@@ -122,7 +136,10 @@ def test_all_entities_merged_over_several_runs(spark, data_dir, folder, store_di
 
 def test_a_rejected_row_is_quarantined_with_its_reason_and_a_replay_changes_nothing(spark, folder, store_dir):
     row = {"site_key": "hq", "name": "New", "site_type": "edge", "status": "active", "latitude": "1", "longitude": "2"}
-    messages = [row_message(1, "sites", {**row, "monitoring_coverage_pct": "0"}), row_message(2, "sites", {**row, "latitude": "91"})]
+    messages = [
+        row_message(1, "sites", {**row, "monitoring_coverage_pct": "0"}),
+        row_message(2, "sites", {**row, "latitude": "91"}),
+    ]
     folder.add(sites=[site("hq", racks=[rack("r1")])])
     for _ in range(2):
         sites = upserts.upsert_sites(spark, folder.add(inventory_messages=messages), store_dir)
@@ -145,7 +162,12 @@ def test_each_server_enters_the_change_log_once(spark, data_dir, store_dir):
     for change_type, occurred_at, row in appearances:
         key, values = row["server_key"], {name: row[name] for name in ("hostname", "status", "serial_number")}
         entry = {"server_key": key, "entity_id": str(uuid.UUID(hashlib.md5(key.encode()).hexdigest()))}
-        entry |= {"change_type": change_type, "occurred_at": occurred_at, **values, "current_values": json.dumps(values)}
+        entry |= {
+            "change_type": change_type,
+            "occurred_at": occurred_at,
+            **values,
+            "current_values": json.dumps(values),
+        }
         log.setdefault(key, entry)
     for _ in range(2):
         assert_same_rows(rows_of(inventory_change_log(spark, data_dir, store_dir)), log.values())

@@ -10,8 +10,8 @@ from coldaisle.operators.dedupe import first_per_key, last_per_key
 from coldaisle.operators.graph import cheapest_routes, connected_components
 from coldaisle.operators.ordering import number_rows, number_within, top_rows
 from coldaisle.operators.relational import aggregate, aggregate_with_total, lookup
-from coldaisle.operators.sequences import with_trailing
-from tests.support import values_of
+from coldaisle.operators.rolling import rolling_outliers
+from tests.support import assert_same_rows, plan_of, rows_of, values_of
 
 
 @pytest.fixture
@@ -24,7 +24,9 @@ def scattered(spark):
 
 @pytest.mark.parametrize("value_type", ["double", "string"])
 def test_the_chosen_row_keeps_its_nulls(spark, value_type):
-    rows = spark.createDataFrame([("a", 1, None), ("a", 2, 5), ("a", 3, None), ("b", 9, None)], "key string, n int, v int")
+    rows = spark.createDataFrame(
+        [("a", 1, None), ("a", 2, 5), ("a", 3, None), ("b", 9, None)], "key string, n int, v int"
+    )
     rows = rows.selectExpr("key", "n", f"CAST(v AS {value_type}) AS v")
     assert values_of(first_per_key(rows, ["key"], "n"), "key", "n", "v") == [("a", 1, None), ("b", 9, None)]
     assert values_of(last_per_key(rows, ["key"], "n"), "key", "n", "v") == [("a", 3, None), ("b", 9, None)]
@@ -48,12 +50,27 @@ def test_rows_are_numbered_across_partitions(scattered):
         assert places == [(n + 1, len(places)) for n in range(len(places))]
 
 
-@pytest.mark.parametrize("rows_per_chunk", [1, 7, 1000])
-def test_trailing_aggregates_equal_one_window_per_series(scattered, rows_per_chunk):
-    rows = scattered.range(600).selectExpr("IF(id % 2 = 0, 0, id % 90) AS key", "id AS t", "hash(id) AS v")
-    plain = rows.selectExpr("t", "sum(v) OVER (PARTITION BY key ORDER BY t ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS s")
-    chunked = with_trailing(rows, ["key"], "t", 5, {"s": "sum(v)"}, rows_per_chunk)
-    assert values_of(chunked, "t", "s") == values_of(plain, "t", "s")
+@pytest.mark.parametrize("partitions, rows_per_batch", [(1, 1000), (3, 2), (40, 7)])
+def test_rolling_outliers_equal_one_window_per_series(scattered, partitions, rows_per_batch):
+    scattered.conf.set("spark.sql.shuffle.partitions", partitions)
+    scattered.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+    measures = {
+        "dense": "sin(id * id)",
+        "sparse": "IF(id % 22 = 0, cos(id * id), NULL)",
+        "flat": "IF(id % 30 = 0, 9D, 0.1D)",
+    }
+    rows = scattered.range(600).selectExpr(
+        "IF(id % 2 = 0, 0, id % 90) AS key", "id AS t", *(f"{value} AS {name}" for name, value in measures.items())
+    )
+    before = "OVER (PARTITION BY key, metric_name ORDER BY t ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING)"
+    plain = (
+        rows.unpivot(["key", "t"], None, "metric_name", "value")
+        .dropna()
+        .selectExpr("*", f"avg(value) {before} AS mean", f"stddev(value) {before} AS spread", f"count(*) {before} AS n")
+        .where("n = 5 AND abs(value - mean) > spread AND spread > 0")
+        .selectExpr("* EXCEPT (spread, n)", "abs(value - mean) / spread AS score")
+    )
+    assert_same_rows(rows_of(rolling_outliers(rows, "key", "t", list(measures), 5, 1.0)), rows_of(plain))
 
 
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
@@ -68,7 +85,7 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
     facts = session.range(0, 90_000, 1, 6).selectExpr("IF(id % 3 = 0, 0, id % 999) AS key", "hash(id) AS v")
     joined = lookup(facts, aggregate(facts, ["key"], "count(*) AS size"), "key")
     assert len(joined.collect()) == 90_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)
 
 
 def test_components_of_chains_stars_and_loops_in_small_blocks(spark):
@@ -76,7 +93,9 @@ def test_components_of_chains_stars_and_loops_in_small_blocks(spark):
     star = [("hub", f"s{n}") for n in range(60)]
     edges = spark.createDataFrame(chain + star + [("x", "y"), ("y", "x"), ("z", "z")], "source string, target string")
     labelled = values_of(connected_components(edges, edges_per_block=20), "component", "vertex")
-    found = {frozenset(vertex for _, vertex in members) for _, members in itertools.groupby(labelled, lambda row: row[0])}
+    found = {
+        frozenset(vertex for _, vertex in members) for _, members in itertools.groupby(labelled, lambda row: row[0])
+    }
     assert found == {frozenset(itertools.chain(*part)) for part in (chain, star, [("x", "y")])}
     assert connected_components(edges.limit(0)).isEmpty()
 

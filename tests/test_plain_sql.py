@@ -1,21 +1,36 @@
-"""Every job that has a plain SQL statement returns what that statement returns."""
+"""Every job that has a plain SQL statement returns what that statement returns, on usual and on odd data."""
+
+import itertools
 
 import pytest
 
 from coldaisle.catalog import jobs
 from coldaisle.plain_sql import plain_sql
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.builders import DataFolder
+from tests.odd_estate import fill_with_oddities
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 
 JOBS = {name: job for name, job in jobs().items() if plain_sql(job)}
 
 
 @pytest.fixture(scope="module")
-def results(ahead_of_time, spark, data_dir):
-    return ahead_of_time(lambda name: rows_of(JOBS[name](spark, data_dir)))
+def estates(spark, data_dir, tmp_path_factory) -> dict[str, str]:
+    return {"usual": data_dir, "odd": fill_with_oddities(DataFolder(tmp_path_factory.mktemp("odd")))}
+
+
+@pytest.fixture(scope="module")
+def results(ahead_of_time, spark, estates):
+    def run(case):
+        name, estate = case
+        result = JOBS[name](spark, estates[estate])
+        return rows_of(result), plan_of(result)
+
+    return ahead_of_time(run)
 
 
-@pytest.mark.parametrize("case", JOBS)
-def test_job_matches_its_sql(case, results, data_dir):
-    rows = results[case].result()
-    assert rows
-    assert_same_rows(rows, run_sql(plain_sql(JOBS[case]), data_dir))
+@pytest.mark.parametrize("case", list(itertools.product(JOBS, ["usual", "odd"])), ids="-".join)
+def test_job_matches_its_sql(case, results, estates):
+    (name, estate), (rows, plan) = case, results[case].result()
+    assert rows or estate == "odd"
+    assert_same_rows(rows, run_sql(plain_sql(JOBS[name]), estates[estate]))
+    assert not any(operator in plan for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))

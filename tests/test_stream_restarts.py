@@ -36,17 +36,24 @@ def crowded_rows(table: str, rng: random.Random) -> list[dict]:
     if table == "server_metrics":
         levels = [None, 10.0, 85.0, 90.0, 99.0, 101.0]
         return [
-            metric(n, rng.choice("ab"), at(minutes=-12 * rng.randrange(400)), memory_utilization_percent=rng.choice(levels))
+            metric(
+                n, rng.choice("ab"), at(minutes=-12 * rng.randrange(400)), memory_utilization_percent=rng.choice(levels)
+            )
             for n in offsets
         ]
 
     def payload() -> dict:
         load = {f"{part}_utilization_percent": rng.randrange(105) for part in ("cpu", "memory", "disk", "storage")}
-        return {**load, "temperature_celsius": "20.5", "interface": "p1", "oper_status": rng.choice(["up", "down", "?"])}
+        return {
+            **load,
+            "temperature_celsius": "20.5",
+            "interface": "p1",
+            "oper_status": rng.choice(["up", "down", "?"]),
+        }
 
     return [
         event(
-            *(n, rng.choice(["server.metrics", "vm.metrics", "network.metrics"]), payload()),
+            n, rng.choice(["server.metrics", "vm.metrics", "network.metrics"]), payload(),
             message_id=message_id(rng.randrange(40) if n % 2 else n),
             asset_id=rng.choice("ab"),
             observed_at=at(minutes=-20 * rng.randrange(8 if n % 2 else 80)),
@@ -71,7 +78,9 @@ def after_restarts(ahead_of_time, spark, data_dir, tmp_path_factory):
         table, rng, folder = SOURCES[name], random.Random(5), DataFolder(root / name / "data")
         folder.copy_from(data_dir, leave_out=[table])
         folder.add(sites=[site("crowded")], servers=map(server, "ab"), virtual_machines=map(vm, "ab"))
-        deliveries = zip(*(in_three_deliveries(rows, rng) for rows in (read_table(data_dir, table), crowded_rows(table, rng))))
+        deliveries = zip(
+            *(in_three_deliveries(rows, rng) for rows in (read_table(data_dir, table), crowded_rows(table, rng)))
+        )
         for usual, crowded in deliveries:
             result = jobs()[name](spark, folder.add(**{table: usual + crowded}), str(root / name / "store"))
         return rows_of(result), folder.path

@@ -10,7 +10,7 @@ from coldaisle import Store, TimeRange
 from coldaisle.sinks import tables
 from coldaisle.telemetry.retention import apply_retention, telemetry_retention
 from tests.builders import NOW, at, metric
-from tests.support import values_of
+from tests.support import plan_of, values_of
 
 
 @pytest.fixture
@@ -57,7 +57,7 @@ def test_a_time_range_reads_only_its_days(spark, store):
     log.append(spark.createDataFrame([(at(days=-n),) for n in range(5)], "observed_at timestamp"))
     recent = TimeRange.last(timedelta(days=1)).narrow(log.read())
     assert recent.count() == 2
-    assert "PartitionFilters: [isnotnull(observed_date" in recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(observed_date" in plan_of(recent)
 
 
 def test_retention_deletes_its_own_days_and_only_hides_those_of_earlier_runs(spark, folder, store_dir):
@@ -67,7 +67,9 @@ def test_retention_deletes_its_own_days_and_only_hides_those_of_earlier_runs(spa
     kept = [(date(2025, 3, 2), False, 1), (date(2025, 3, 3), False, 1)]
     assert values_of(report, "observed_date", "expired", "samples_after") == [(date(2025, 3, 1), True, 0), *kept]
     assert not list(Path(store_dir).rglob("observed_date=2025-03-01"))
-    assert values_of(telemetry_retention(spark, folder.path, store_dir), "observed_date", "expired", "samples_after") == kept
+    assert values_of(
+        telemetry_retention(spark, folder.path, store_dir), "observed_date", "expired", "samples_after"
+    ) == kept
 
     table = Store(spark, store_dir).daily_log("server_samples")
     assert apply_retention(table, NOW + timedelta(days=1, hours=5)) == date(2025, 3, 3)

@@ -28,7 +28,10 @@ ODD_UPLOADS = [
     ("owners.csv", GOOD.encode() + b"\xe9"),
     ("owners.csv", "owner_key,Name, owner_type,x,x\n"),
     ("owners.csv", HEADER + '\n,,,\n"a\nb",c\n \nok,ok,team,\n1,2,3,4,5'),
-    ("owners.csv", '\N{BYTE ORDER MARK}name,contact_email,owner_type,owner_key,name\r\n,,,,\r\nx,, team ,k,"a,""b""\r\nc"\r\n'),
+    (
+        "owners.csv",
+        '\N{BYTE ORDER MARK}name,contact_email,owner_type,owner_key,name\r\n,,,,\r\nx,, team ,k,"a,""b""\r\nc"\r\n',
+    ),
 ]
 
 
