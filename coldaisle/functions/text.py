@@ -34,8 +34,9 @@ def array_of(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
 
 
-def one_of(value: str, choices: Iterable[str]) -> str:
-    return f"({value} IN ({', '.join(map(literal, choices))}))"
+def one_of(value: str, choices: Iterable[str | date]) -> str:
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IN ({listed}))" if listed else "false"
 
 
 def translated(value: str, table: Mapping[str, str | int], otherwise: str = "NULL") -> str:

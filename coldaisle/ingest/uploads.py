@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.csv_text import cells_by_name, csv_rows, utf8_text
 from coldaisle.functions.json_text import json_of
-from coldaisle.functions.text import array_of, first_that_holds, rank_of, stable_uuid, translated, trimmed
+from coldaisle.functions.text import array_of, first_that_holds, literal, rank_of, stable_uuid, translated, trimmed
 from coldaisle.inventory.entities import ENTITIES
 from coldaisle.operators.dedupe import first_per_key
 from coldaisle.operators.relational import extend_once, stack
@@ -14,7 +14,8 @@ from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.landing import landing_stream
-from coldaisle.sources.topics import SCHEMA_VERSION
+from coldaisle.sources.schemas import SCHEMAS
+from coldaisle.sources.topics import SCHEMA_VERSION, follow
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 ROW_TOPIC = "inventory.events"
@@ -117,6 +118,19 @@ def row_messages(judged: DataFrame) -> DataFrame:
     )
 
 
+def decode_rows(messages: DataFrame) -> DataFrame:
+    """The row messages in a ``value`` column, with their ``position``, as the inventory merge takes them."""
+    schema = SCHEMAS["inventory_messages"]
+    parsed = extend_once(messages, message=f"from_json(CAST(value AS string), {literal(schema)})")
+    return parsed.selectExpr("message.*", "position").drop("msg_offset")
+
+
+def subscribe_to_rows(spark: SparkSession, topic_log: str) -> DataFrame:
+    """Stream the row messages that upload intake has published to its topic log."""
+    position = "struct<arrived_at timestamp, load_order int, file_name string, file_id bigint, row_number int>"
+    return decode_rows(follow(spark, topic_log, [ROW_TOPIC], position))
+
+
 class UploadIntake:
     """The tables that record what became of each upload. Originals stay in the landing folder."""
 
@@ -189,12 +203,8 @@ def inventory_row_publish(
 ) -> DataFrame:
     """Run upload intake and return the row messages that it published, with cells in the entity's column order."""
     published = _run_intake(spark, data_dir, store_dir, landing_dir, pace).topics.read()
-    schema = "message_id string, entity_type string, row_number int, data map<string,string>"
-    messages = extend_once(
-        published, message=f"from_json(value, '{schema}')"
-    ).selectExpr("message.*", "position.file_id")
-    return messages.selectExpr(
-        "message_id", "file_id", "entity_type", "row_number",
+    return decode_rows(published).selectExpr(
+        "message_id", "position.file_id", "entity_type", "row_number",
         f"transform({_EXPECTED_COLUMNS}, name -> data[name]) AS cells",
     )
 

@@ -12,8 +12,8 @@ from coldaisle.functions.text import one_of
 from coldaisle.inventory import rules
 from coldaisle.inventory.entities import ENTITIES, Entity
 from coldaisle.inventory.layout import flat_table, nested_estate
-from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, extend, stack, sums
+from coldaisle.operators.dedupe import first_per_key, stored_for
+from coldaisle.operators.relational import aggregate, extend, lookup, stack, sums
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -102,12 +102,16 @@ class _Batch:
         applied = self.merge.applied_messages.before(self.batch_id)
         if applied is None:
             return extend(messages, was_rejected="false")
-        tried = self.merge.rejected_rows.before(self.batch_id).selectExpr("message_id", "last_position")
+        rejected = self.merge.rejected_rows.before(self.batch_id)
+        tried = stack(
+            applied.selectExpr("message_id", "false AS was_rejected"),
+            rejected.selectExpr("message_id", "true AS was_rejected", "last_position"),
+        )
+        may_retry = f"{self.merge.retry_rejected} AND position > last_position"
         return (
-            messages.join(applied, "message_id", "left_anti")
-            .join(tried, "message_id", "left")
-            .where(f"last_position IS NULL OR ({self.merge.retry_rejected} AND position > last_position)")
-            .selectExpr("* EXCEPT (last_position)", "last_position IS NOT NULL AS was_rejected")
+            lookup(messages, stored_for(messages, tried, ["message_id"]), "message_id")
+            .where(f"was_rejected IS NULL OR ({may_retry})")
+            .selectExpr(*messages.columns, "was_rejected IS TRUE AS was_rejected")
         )
 
     def _stored(self, entity: Entity) -> DataFrame:

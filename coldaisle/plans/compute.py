@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coldaisle.functions.numbers import percent, whole_percent
-from coldaisle.operators.relational import aggregate, or_zero, sums
+from coldaisle.operators.relational import aggregate, lookup, or_zero, stack, sums
 from coldaisle.plans.placement import placed_vms, racked, racks
 from coldaisle.plans.samples import newest_per_server, readings
 from coldaisle.sources.estate import Estate
@@ -45,6 +45,7 @@ LATEST_READINGS = (
     "available",
 )
 
+_RACK_PLACE = ("room_key", "row_key", "rack_key", "rack_id")
 _ALERT_COUNTS = ("open_alerts", "critical_alerts")
 _ROLLED_UP = ("vm_count", "unmonitored_assets", *_ALERT_COUNTS)
 _IS_UNMONITORED = "monitoring_status = 'unmonitored'"
@@ -137,17 +138,22 @@ def site_view(estate: Estate) -> DataFrame:
 
 
 def hierarchy_view(estate: Estate) -> DataFrame:
-    """One row per leaf of the tree of sites, racks, servers and machines; empty branches end in nulls."""
-    shelves = estate.sites.selectExpr("site_key", "health_status AS site_health", "explode_outer(racks) AS rack")
+    """One row per leaf of the tree of sites, racks, servers and machines; empty branches end in nulls.
+
+    Spark cannot split a crowded parent on the optional side of an outer join, so each kind of leaf is joined
+    up to its ancestors instead.
+    """
+    shelves = estate.sites.selectExpr(
+        "site_key",
+        "health_status AS site_health",
+        "explode_outer(racks) AS rack",
+    ).selectExpr("* EXCEPT (rack)", *(f"rack.{name}" for name in _RACK_PLACE), "rack.health_status AS rack_health")
     servers = estate.servers.selectExpr("rack_id", "server_key", "health_status AS server_health", "hypervisor_key")
     vms = estate.virtual_machines.selectExpr("hypervisor_key", "vm_key", "health_status AS vm_health")
-    return (
-        shelves.selectExpr("*", "rack.rack_id")
-        .join(servers, "rack_id", "left")
-        .join(vms, "hypervisor_key", "left")
-        .selectExpr(
-            "site_key", "site_health", "rack.room_key", "rack.row_key", "rack.rack_key", "rack_id",
-            "rack.health_status AS rack_health", "server_key", "server_health", "hypervisor_key",
-            "vm_key", "vm_health",
-        )
+    placed = servers.join(shelves, "rack_id")
+    leaves = stack(
+        shelves.join(servers.selectExpr("rack_id").distinct(), "rack_id", "left_anti"),
+        lookup(placed, vms.selectExpr("hypervisor_key").distinct(), "hypervisor_key", "left_anti"),
+        vms.join(placed, "hypervisor_key"),
     )
+    return leaves.selectExpr(*shelves.columns, "server_key", "server_health", *vms.columns)

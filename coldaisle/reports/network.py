@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.numbers import as_decimal, as_whole_number, gigabits
-from coldaisle.operators.relational import aggregate, elements, extend_once
+from coldaisle.functions.text import one_of
+from coldaisle.operators.ordering import number_rows
+from coldaisle.operators.relational import aggregate, elements, extend_once, stack
 from coldaisle.plans.network import (
     STANDARD_LAYOUT,
     SiteLayout,
@@ -17,6 +21,7 @@ from coldaisle.plans.network import (
     path_view,
 )
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.reports.sites import site_full_stack
 from coldaisle.sources.estate import Estate
 
 
@@ -30,6 +35,16 @@ def network_device_overview(spark: SparkSession, data_dir: str, scope: Scope = E
     )
 
 
+def network_listing(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """List the racked network devices by site and hostname, with their role, vendor and management address."""
+    devices = scope.narrow(device_view(Estate(spark, data_dir)), "site_key", "rack_key").where("site_key IS NOT NULL")
+    listed = devices.selectExpr(
+        "device_key", "site_name", "rack_name", "hostname",
+        "device_type", "role", "manufacturer", "management_cidr", "status",
+    )
+    return number_rows(listed, ["site_name", "hostname", "device_key"], "list_position")
+
+
 def server_attachments(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, layout: SiteLayout = STANDARD_LAYOUT
 ) -> DataFrame:
@@ -86,6 +101,23 @@ def site_pair_circuits(spark: SparkSession, data_dir: str, scope: Scope = EVERYT
     )
 
 
+def backbone_graph(spark: SparkSession, data_dir: str, sites: Sequence[str] | None = None) -> DataFrame:
+    """Give the nodes and edges of a backbone map: the chosen sites, or all, and the circuits among them."""
+    estate = Estate(spark, data_dir)
+    nodes = site_full_stack(spark, data_dir).join(estate.sites, "site_key").selectExpr(
+        "'site' AS element_type", "site_key AS element_key", "name AS title", "health_status AS status",
+        "region", "servers", "virtual_machines", "k8s_nodes", "k8s_pods", "applications", "dci_links",
+    )
+    edges = backbone_view(estate).selectExpr(
+        "'circuit' AS element_type", "link_key AS element_key", "provider AS title", "status",
+        "source_site_key", "target_site_key", "bandwidth_gbps", "latency_ms",
+    )
+    if sites is not None:
+        nodes = nodes.where(one_of("element_key", sites))
+        edges = edges.where(f"{one_of('source_site_key', sites)} AND {one_of('target_site_key', sites)}")
+    return stack(nodes, edges)
+
+
 def end_to_end_paths(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, layout: SiteLayout = STANDARD_LAYOUT
 ) -> DataFrame:

@@ -77,13 +77,37 @@ def vm_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -
     )
 
 
-def server_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count servers per vendor and model, and rank the vendors by size."""
-    labels = [f"{label_or_unknown(name)} AS {name}" for name in ("manufacturer", "model")]
-    models = aggregate(Estate(spark, data_dir).servers, labels, "count(*) AS server_count")
-    vendors = aggregate(models, ["manufacturer"], "sum(server_count) AS vendor_count")
+def vm_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+    """List virtual machines for display, worst health first, with their host, sizes, load and backup state."""
+    machines = scope.narrow(vm_view(Estate(spark, data_dir)), *_SERVER_LEVELS, "vm_key").selectExpr(
+        "vm_key", "name", "hostname", "site_name", "rack_name", "physical_host", "hypervisor_type", "vcpu_count",
+        f"{caption('health_status')} AS health",
+        f"{caption('backup_status')} AS backup",
+        f"{readable_size('memory_bytes')} AS memory_size",
+        f"{readable_size('provisioned_storage_bytes')} AS storage_size",
+        "cpu_utilization_pct", "memory_utilization_pct", "storage_utilization_pct", "uptime_pct",
+        "array_join(ip_addresses, ', ') AS addresses", "open_alerts", "owner_key",
+        f"{rank_of('health_status', WORST_FIRST)} AS _health_rank",
+    )
+    return number_rows(machines, ["_health_rank", "name", "vm_key"], "list_position").drop("_health_rank")
+
+
+def server_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count servers per vendor, largest first."""
+    vendors = _servers_per(Estate(spark, data_dir), "manufacturer").withColumnRenamed("server_count", "vendor_count")
     ranked = number_rows(vendors, [F.desc("vendor_count"), "manufacturer"], "vendor_rank")
-    return models.join(ranked, "manufacturer").selectExpr("* EXCEPT (vendor_rank)", "CAST(vendor_rank AS int)")
+    return ranked.selectExpr("manufacturer", "vendor_count", "CAST(vendor_rank AS int)")
+
+
+def server_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count servers per vendor and model, with each vendor's total and rank."""
+    models = _servers_per(Estate(spark, data_dir), "manufacturer", "model")
+    return models.join(server_vendor_counts(spark, data_dir), "manufacturer")
+
+
+def _servers_per(estate: Estate, *labels: str) -> DataFrame:
+    keys = [f"{label_or_unknown(name)} AS {name}" for name in labels]
+    return aggregate(estate.servers, keys, "count(*) AS server_count")
 
 
 def assets_needing_attention(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 import sys
 import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +41,13 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_DIR_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    configured, current = spark.conf.get(SHARED_DIR_SETTING, None), context.getCheckpointDir()
+    if configured and urlsplit(configured).path.rstrip("/") + "/" not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="coldaisle-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="coldaisle-"))
     return context.getCheckpointDir()
 
 

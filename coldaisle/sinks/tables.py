@@ -15,9 +15,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coldaisle.functions.text import literal
+from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import utc_date
-from coldaisle.operators.dedupe import first_per_key, last_per_key
+from coldaisle.operators.dedupe import first_per_key, last_per_key, stored_for
 from coldaisle.operators.relational import extend, stack
 from coldaisle.session import materialize, shared_dir
 from coldaisle.sinks.folders import Folder
@@ -102,7 +102,9 @@ class Log(_Table):
         """The first row by ``order`` of each key that no earlier batch stored, however long ago."""
         firsts = first_per_key(rows, keys, order)
         stored = self._possible_matches(rows, batch_id)
-        return firsts if stored is None else firsts.join(stored.selectExpr(*keys), list(keys), "left_anti")
+        if stored is None:
+            return firsts
+        return firsts.join(stored_for(rows, stored.selectExpr(*keys), keys), list(keys), "left_anti")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], order: str, batch_id: int) -> None:
         self.append(self.unseen(rows, keys, order, batch_id), batch_id)
@@ -134,8 +136,8 @@ class DailyLog(Log):
         stored = self.before(batch_id)
         if stored is None:
             return None
-        days = [literal(day) for (day,) in rows.selectExpr(utc_date("observed_at")).distinct().collect()]
-        return stored.where(f"observed_date IN ({', '.join(days)})" if days else "false")
+        days = rows.selectExpr(utc_date("observed_at")).distinct().collect()
+        return stored.where(one_of("observed_date", (day for (day,) in days)))
 
     def _possible_matches(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
         return self.on_days_of(rows, batch_id)
@@ -223,8 +225,9 @@ class KeyedTable(_Table):
         """
         stored, is_full_copy = self.before(batch_id), self._is_due_for_full_copy(batch_id)
         applies = f"new IS NOT NULL AND ({only_if})"
+        concerned = stored if is_full_copy else stored_for(source, stored, self.keys)
         joined = source.selectExpr(*self.keys, "struct(*) AS new").join(
-            stored.selectExpr("*", "true AS _is_stored"), self.keys, "full" if is_full_copy else "left"
+            concerned.selectExpr("*", "true AS _is_stored"), self.keys, "full" if is_full_copy else "left"
         )
         columns = [
             f"IF({applies}, {assignments[name]}, {name}) AS {name}" if name in assignments else name
@@ -240,7 +243,7 @@ class KeyedTable(_Table):
         news, stored = combine(rows), self.before(batch_id)
         if stored is not None:
             news = materialize(news)
-            news = combine(stack(news, stored.join(news, self.keys, "left_semi")))
+            news = combine(stack(news, stored_for(news, stored, self.keys)))
         self.upsert(news, batch_id)
 
     def replace(self, rows: DataFrame, within: DataFrame, batch_id: int) -> None:

@@ -81,12 +81,19 @@ def decode(messages: DataFrame, *keep: str) -> DataFrame:
     return parsed.selectExpr(*keep, "envelope.*")
 
 
+def follow(
+    spark: SparkSession, topic_log: str, topics: Sequence[str], position_type: str, from_batch: int = 0
+) -> DataFrame:
+    """Stream the ``value`` of some topics of another job's topic log, with a ``position`` in delivery order."""
+    schema = f"value string, position {position_type}, batch bigint, topic string"
+    messages = spark.readStream.schema(schema).parquet(topic_log)
+    wanted = messages.where(f"{one_of('topic', topics)} AND batch >= {from_batch}")
+    return wanted.selectExpr("value", "struct(batch, position) AS position")
+
+
 def subscribe(spark: SparkSession, topic_log: str, topics: Sequence[str], from_batch: int = 0) -> DataFrame:
-    """Stream some topics of another job's topic log as topic events.
+    """Stream some topics of a topic log as topic events.
 
     Here ``msg_offset`` is a struct rather than a number; consumers only ever compare it.
     """
-    schema = f"value string, position {_POSITION}, batch bigint, topic string"
-    messages = spark.readStream.schema(schema).parquet(topic_log)
-    wanted = messages.where(f"{one_of('topic', topics)} AND batch >= {from_batch}")
-    return decode(wanted, "struct(batch, position) AS msg_offset")
+    return decode(follow(spark, topic_log, topics, _POSITION, from_batch), "position AS msg_offset")

@@ -7,9 +7,8 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from coldaisle.functions.text import literal
+from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import micros
 from coldaisle.operators.relational import aggregate, aggregate_with_total, or_zero, stack, sums
 from coldaisle.plans.compute import with_counts
@@ -48,7 +47,7 @@ def telemetry_coverage(
     machines = estate.virtual_machines.join(heard.selectExpr("vm_key", "true AS heard").distinct(), "vm_key", "left")
     servers = scope.narrow(racked_servers(estate, "hypervisor_key"), "site_key", "rack_key", "server_key")
     if watch_list is not None:
-        servers = servers.where(F.col("server_key").isin(list(watch_list)))
+        servers = servers.where(one_of("server_key", watch_list))
     return (
         with_counts(servers, machines, "hypervisor_key", "count(*) AS vm_count", "count(heard) AS vms_reporting")
         .join(receipts, "server_key", "left")

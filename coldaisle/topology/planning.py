@@ -36,10 +36,11 @@ def access_uplink_plan(spark: SparkSession, data_dir: str, layout: SiteLayout =
     """
     estate, marker = Estate(spark, data_dir), literal(layout.access_marker)
     hyphens = "sequence(1, greatest(1, regexp_count(switch_key, '-')))"
+    prefixes = f"transform({hyphens}, n -> substring_index(switch_key, '-', n))"
     switches = (
         estate.network_devices.where(f"contains(device_key, {marker})")
         .selectExpr("device_key AS switch_key")
-        .selectExpr("switch_key", f"explode(transform({hyphens}, n -> substring_index(switch_key, '-', n))) AS site_key")
+        .selectExpr("switch_key", f"explode({prefixes}) AS site_key")
         .where(f"contains(substring(switch_key, length(site_key) + 2), {marker})")
     )
     sites = _sites_with(estate, layout, "core_01", "core_02")

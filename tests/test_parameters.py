@@ -14,7 +14,7 @@ from coldaisle.questions.requests import AggregateRequest, Filter, ListRequest,
 from coldaisle.reports.applications import application_kpis
 from coldaisle.reports.kubernetes import cluster_report
 from coldaisle.reports.navigation import scope_options, search_inventory
-from coldaisle.reports.network import backbone_links, server_attachments
+from coldaisle.reports.network import backbone_graph, backbone_links, server_attachments
 from coldaisle.reports.sites import facility_report, site_utilization_kpis
 from coldaisle.telemetry.coverage import telemetry_coverage
 from coldaisle.telemetry.fleet import fleet_metric_series
@@ -51,6 +51,10 @@ def test_connectivity_matches_a_server_by_name_and_a_circuit_by_either_end(spark
     ) == ["far:hub", "hub-0:hub:a", "hub:hub-0:b"]
 
 
+def test_a_backbone_map_has_only_circuits_with_both_ends_on_it(spark, odd):
+    assert values_of(backbone_graph(spark, odd, ["hub", "far"]), "element_key") == ["far", "far:hub", "hub"]
+
+
 def test_drill_down_choices_are_narrowed_only_from_above(spark, odd):
     choices = values_of(scope_options(spark, odd, Scope("hub-0", "relay", "metal")), "scope_level", "option_key")
     assert {("site", "far"), ("server", "host"), ("namespace", "main")} <= set(choices)

@@ -3,10 +3,18 @@
 import json
 from collections import Counter
 
-from coldaisle import Store
-from coldaisle.ingest.uploads import UploadIntake, inventory_file_errors, inventory_file_intake, inventory_row_publish
-from coldaisle.inventory.entities import ENTITIES
+from coldaisle import Estate, Store
+from coldaisle.ingest.uploads import (
+    UploadIntake,
+    inventory_file_errors,
+    inventory_file_intake,
+    inventory_row_publish,
+    subscribe_to_rows,
+)
+from coldaisle.inventory.entities import ENTITIES, OWNERS
 from coldaisle.inventory.load import file_run_summary, inventory_csv_load
+from coldaisle.inventory.merge import InventoryMerge
+from coldaisle.streaming.runner import consume
 from tests.brute_force.inventory import Inventory, judge_uploads
 from tests.builders import at, landing_file
 from tests.support import assert_same_rows, read_table, rows_of, values_of
@@ -84,10 +92,16 @@ def test_a_real_landing_folder_is_watched_and_left_as_it_is(spark, folder, store
     assert run() == ["duplicate", "published", "published"]
     assert len(list(inbox.rglob("*.csv"))) == 3
 
-    published = map(json.loads, values_of(UploadIntake(Store(spark, store_dir)).topics.read(), "value"))
+    topics = UploadIntake(Store(spark, store_dir)).topics
+    published = map(json.loads, values_of(topics.read(), "value"))
     sources = {message["data"]["owner_key"]: message["file_name"] for message in published}
     assert sources == {"ops": "owners_from hq.csv", "lab": "owners_2.csv"}
 
+    store = Store(spark, tmp_path / "inventory")
+    merge = InventoryMerge(store, Estate(spark, folder.path), [OWNERS])
+    consume(subscribe_to_rows(spark, topics.folder.uri), merge, store)
+    assert values_of(merge.table(OWNERS), "name") == ["Lab", "Operations"]
+
 
 def test_loading_files_applies_their_rows_in_load_order(spark, data_dir, store_dir):
     inventory, files = Inventory(data_dir), judge_uploads(read_table(data_dir, "landing_files"))
