@@ -10,6 +10,7 @@ from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.numbers import as_double
 from coldaisle.functions.times import micros, time_bucket
 from coldaisle.operators.relational import aggregate, stack
+from coldaisle.operators.sequences import with_sums_on_both_sides
 from coldaisle.plans.samples import first_events
 from coldaisle.session import materialize
 from coldaisle.sources.estate import Estate
@@ -26,42 +27,38 @@ def deployment_impact(spark: SparkSession, data_dir: str, span: timedelta = time
     A deployment drops a probe at each of its three window edges, and running sums within each bucket tell the
     probes what lies on either side.
     """
-    events = first_events(
-        Estate(spark, data_dir).topic_events,
-        "asset_id AS application_key", "observed_at", f"{_IS_DEPLOYMENT} AS is_deployment",
-        f"IF({_IS_READING}, {fields_of('payload')}['error_rate_percent'], NULL) AS sent_rate",
-        where=f"asset_id IS NOT NULL AND ({_IS_DEPLOYMENT} OR {_IS_READING})",
-    )
-    events = materialize(events.selectExpr("*", f"{as_double('sent_rate')} AS rate"))
-    readings = aggregate(
-        events.where("rate IS NOT NULL"), ["application_key", "observed_at"], "count(*) AS n", "sum(rate) AS total"
-    )
+    events = materialize(_deployments_and_readings(Estate(spark, data_dir)))
+    bucket, in_bucket = f"{time_bucket('observed_at', span)} AS bucket", ["application_key", "bucket"]
     probes = (
         events.where("is_deployment")
         .selectExpr("message_id", "application_key", "observed_at AS deployed_at", "explode(array(-1, 0, 1)) AS edge")
         .selectExpr("*", f"timestamp_micros(unix_micros(deployed_at) + edge * {micros(span)}L) AS observed_at")
+        .selectExpr("*", bucket)
     )
-    bucket = f"PARTITION BY application_key, {time_bucket('observed_at', span)}"
-    # A reading has no edge, so it sorts ahead of the probes at its instant, and behind them going backwards.
-    sides = {
-        "up_to": f"OVER ({bucket} ORDER BY observed_at, edge ROWS UNBOUNDED PRECEDING)",
-        "past": f"OVER ({bucket} ORDER BY observed_at DESC, edge DESC ROWS UNBOUNDED PRECEDING)",
-    }
-    probed = stack(readings, probes).selectExpr(
-        "*",
-        *(f"sum({figure}) {window} AS {figure}_{side}" for side, window in sides.items() for figure in ("n", "total")),
-    )
+    readings = aggregate(
+        events.where("rate IS NOT NULL"), ["application_key", "observed_at"], "count(*) AS n", "sum(rate) AS total"
+    ).selectExpr("*", bucket)
+    # Readings have no message id, so they sort ahead of the probes at their instant.
+    probed = with_sums_on_both_sides(stack(readings, probes), in_bucket, ["observed_at", "message_id"], ["n", "total"])
 
-    def between_edges(figure: str, start: int) -> str:
-        return f"sum(CASE edge WHEN {start} THEN {figure}_past WHEN {start + 1} THEN {figure}_up_to END)"
+    def from_edge(start: int, figure: str) -> str:
+        return f"sum(CASE edge WHEN {start} THEN {figure}_later WHEN {start + 1} THEN {figure}_earlier END)"
 
-    windows = {"before": -1, "after": 0}
     return aggregate(
         probed.where("edge IS NOT NULL"),
         ["message_id", "application_key", "deployed_at"],
-        *(f"coalesce({between_edges('n', start)}, 0) AS readings_{name}" for name, start in windows.items()),
-        *(
-            f"{between_edges('total', start)} / {between_edges('n', start)} AS error_rate_{name}"
-            for name, start in windows.items()
-        ),
+        f"{from_edge(-1, 'n')} AS readings_before",
+        f"{from_edge(0, 'n')} AS readings_after",
+        f"try_divide({from_edge(-1, 'total')}, {from_edge(-1, 'n')}) AS error_rate_before",
+        f"try_divide({from_edge(0, 'total')}, {from_edge(0, 'n')}) AS error_rate_after",
+    )
+
+
+def _deployments_and_readings(estate: Estate) -> DataFrame:
+    events = first_events(
+        estate.topic_events,
+        "asset_id AS application_key", "observed_at", f"{_IS_DEPLOYMENT} AS is_deployment",
+        f"IF({_IS_READING}, {fields_of('payload')}['error_rate_percent'], NULL) AS sent_rate",
+        where=f"asset_id IS NOT NULL AND ({_IS_DEPLOYMENT} OR {_IS_READING})",
     )
+    return events.selectExpr("* EXCEPT (sent_rate)", f"{as_double('sent_rate')} AS rate")

@@ -173,7 +173,7 @@ def correlate_incidents(
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     correlator = IncidentCorrelator(store, estate, gap)
     alerts = estate.stream("alerts", pace.files_per_batch).selectExpr(*ENTITY, "opened_at", "severity", "status")
-    consume(alerts, correlator, store, pace)
+    consume("alert_correlation", alerts, correlator, store, pace)
     return correlator.incidents.read()
 
 

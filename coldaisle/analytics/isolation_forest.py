@@ -69,10 +69,16 @@ def with_scores(points: DataFrame, forest: DataFrame) -> DataFrame:
     return points.mapInArrow(score, StructType([*points.schema, StructField("anomaly_score", DoubleType())]))
 
 
-def isolation_forest_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Train and save an isolation forest on server telemetry, score every sample and mark the strangest 1%."""
-    points = materialize(samples(Estate(spark, data_dir).server_metrics, "event_id", *FEATURES).where(HAS_ALL_FEATURES))
-    forest = Store(spark, store_dir).snapshots("forest").save(train_forest(points))
+def isolation_forest_scores(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Train and save an isolation forest on server telemetry, score every sample and mark the strangest 1%.
+
+    With ``retrain`` off, the samples are scored with the forest that the store's last run saved.
+    """
+    taken = samples(Estate(spark, data_dir).server_metrics, "event_id", *FEATURES)
+    points, forests = materialize(taken.where(HAS_ALL_FEATURES)), Store(spark, store_dir).snapshots("forest")
+    forest = forests.save(train_forest(points)) if retrain else forests.read()
     scored = materialize(with_scores(points, forest).selectExpr(*SAMPLE_KEY, "event_id", "anomaly_score"))
 
     # A sketch narrows the field; an exact ranking of what is left then settles the boundary, ties included.

@@ -162,5 +162,5 @@ def live_anomaly_scoring(
     store = Store(spark, store_dir)
     scorer = LiveScorer(store, policy)
     metrics = Estate(spark, data_dir).stream("server_metrics", pace.files_per_batch)
-    consume(readings(metrics, "is_simulated", *FEATURES), scorer, store, pace)
+    consume("live_scoring", readings(metrics, "is_simulated", *FEATURES), scorer, store, pace)
     return scorer.findings.read()

@@ -161,8 +161,8 @@ def _run_feeds(spark: SparkSession, data_dir: str, store: Store, landing_dir: st
             lambda: FeedArchive(store)(judged, batch_id),
         )
 
-    files = landing_stream(Estate(spark, data_dir), landing_dir, pace.files_per_batch)
-    consume(judge_feed_files(files), take_in, store, pace)
+    files = landing_stream(Estate(spark, data_dir), landing_dir, FEEDS, pace.files_per_batch)
+    consume("feeds", judge_feed_files(files), take_in, store, pace)
 
 
 def feed_file_ingest(

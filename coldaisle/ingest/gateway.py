@@ -77,7 +77,7 @@ def _run_gateway(spark: SparkSession, data_dir: str, store_dir: str | None, pace
     store = Store(spark, store_dir)
     publish = Publisher(store)
     envelopes = request_envelopes(Estate(spark, data_dir).stream("gateway_requests", pace.files_per_batch))
-    consume(envelopes, lambda batch, batch_id: publish(materialize(batch), batch_id), store, pace)
+    consume("gateway", envelopes, lambda batch, batch_id: publish(materialize(batch), batch_id), store, pace)
     return publish
 
 

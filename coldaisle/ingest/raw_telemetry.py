@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import array_of
 from coldaisle.ingest.envelopes import Publisher
-from coldaisle.ingest.feeds import IS_FEED_FILE, FeedArchive, judge_feed_files, record_envelopes, rejection_envelopes
+from coldaisle.ingest.feeds import (
+    FEEDS,
+    IS_FEED_FILE,
+    FeedArchive,
+    judge_feed_files,
+    record_envelopes,
+    rejection_envelopes,
+)
 from coldaisle.ingest.gateway import request_envelopes
 from coldaisle.operators.relational import stack
 from coldaisle.session import materialize, run_together
@@ -44,9 +51,9 @@ def raw_events_to_telemetry(
         )
 
     requests = estate.stream("gateway_requests", pace.files_per_batch)
-    files = landing_stream(estate, landing_dir, pace.files_per_batch).where(IS_FEED_FILE)
+    files = landing_stream(estate, landing_dir, FEEDS, pace.files_per_batch).where(IS_FEED_FILE)
     arrivals = stack(requests.selectExpr("struct(*) AS request"), files.selectExpr("struct(*) AS file"))
-    consume(arrivals, take_in, store, pace)
+    consume("raw_telemetry", arrivals, take_in, store, pace)
     return collect.telemetry.read().selectExpr(
         "server_key", "observed_at", f"{array_of(CHANNELS)}[msg_offset.channel] AS channel", "source",
         "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",

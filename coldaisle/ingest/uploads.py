@@ -9,7 +9,7 @@ from coldaisle.functions.json_text import json_of
 from coldaisle.functions.text import array_of, first_that_holds, literal, rank_of, stable_uuid, translated, trimmed
 from coldaisle.inventory.entities import ENTITIES
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import extend_once, stack
+from coldaisle.operators.relational import extend, extend_once, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -18,13 +18,15 @@ from coldaisle.sources.schemas import SCHEMAS
 from coldaisle.sources.topics import SCHEMA_VERSION, follow
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
+UPLOAD_FOLDER = "inventory"
 ROW_TOPIC = "inventory.events"
 
-IS_UPLOAD = "folder = 'inventory' AND endswith(file_name, '.csv')"
+_IS_UPLOAD = f"folder = '{UPLOAD_FOLDER}' AND endswith(file_name, '.csv')"
 
 # The header is row 1.
 _FIRST_ROW = 2
 
+_LOAD_ORDER = ("arrived_at", "load_order", "file_name", "file_id")
 _RUN_KEY = ["entity_type", "sha256"]
 _RUN_ID = stable_uuid("concat(entity_type, ':', sha256)")
 _ENTITY_PREFIX = f"^({'|'.join(sorted(ENTITIES, key=len, reverse=True))})(_|[.]csv$)"
@@ -46,6 +48,10 @@ _FAULTS = {
 }
 
 
+def upload_stream(estate: Estate, landing_dir: str | None, pace: Pace) -> DataFrame:
+    return landing_stream(estate, landing_dir, [UPLOAD_FOLDER], pace.files_per_batch).where(_IS_UPLOAD)
+
+
 def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> DataFrame:
     """Each upload with its ``status``, the ``data_rows`` that it publishes and its ``errors``.
 
@@ -53,7 +59,7 @@ def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> Da
     Duplicates are found from checksums alone and are never parsed.
     """
     routed = f"coalesce(nullif(regexp_extract(lower(file_name), '{_ENTITY_PREFIX}'), ''), 'unsupported')"
-    uploads = files.where(IS_UPLOAD).selectExpr("*", f"{routed} AS entity_type", "sha2(content, 256) AS sha256")
+    uploads = files.where(_IS_UPLOAD).selectExpr("*", f"{routed} AS entity_type", "sha2(content, 256) AS sha256")
     arrival = ("arrived_at", "file_name", "file_id")
     originals = first_per_key(uploads.selectExpr(*_RUN_KEY, *arrival), _RUN_KEY, *arrival)
     if earlier_runs is not None:
@@ -67,6 +73,7 @@ def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> Da
         "file_id", "arrived_at", "file_name", *_RUN_KEY, f"{_RUN_ID} AS file_run_id",
         f"CASE WHEN {is_published} THEN 'published' WHEN is_original THEN 'rejected' ELSE 'duplicate' END AS status",
         "error_code",
+        f"{rank_of('entity_type', list(ENTITIES))} AS load_order",
         f"CAST(IF({is_published}, size(data_rows), 0) AS bigint) AS rows_published",
         "content", "header", f"IF({is_published}, data_rows, NULL) AS data_rows",
         f"IF(error_code IS NULL, NULL, {_errors()}) AS errors",
@@ -107,14 +114,12 @@ def _errors() -> str:
 
 def row_messages(judged: DataFrame) -> DataFrame:
     """One message per published row. ``position`` is the load order: by upload, then parents first."""
-    rows = judged.selectExpr("*", "posexplode(data_rows) AS (nth, cells)").selectExpr(
-        "*", f"nth + {_FIRST_ROW} AS row_number", f"{rank_of('entity_type', list(ENTITIES))} AS load_order"
-    )
+    rows = extend(judged.selectExpr("*", "posexplode(data_rows) AS (nth, cells)"), row_number=f"nth + {_FIRST_ROW}")
     return rows.selectExpr(
         "concat(sha256, ':', row_number) AS message_id",
         "file_run_id", "file_name", "entity_type", "row_number", "arrived_at AS received_at",
         f"transform_values({cells_by_name('header', 'cells')}, (name, cell) -> {trimmed('cell')}) AS data",
-        "struct(arrived_at, load_order, file_name, file_id, row_number) AS position",
+        f"struct({', '.join(_LOAD_ORDER)}, row_number) AS position",
     )
 
 
@@ -150,7 +155,7 @@ class UploadIntake:
         return materialize(judge_uploads(files, self.file_runs.before(batch_id)))
 
     def record(self, judged: DataFrame, batch_id: int) -> None:
-        files = judged.drop("header", "data_rows", "errors")
+        files = judged.drop("load_order", "header", "data_rows", "errors")
         reports = judged.where("status = 'rejected'").selectExpr("file_id", "file_name", "entity_type", "errors")
         run_together(
             judged.sparkSession,
@@ -164,10 +169,11 @@ class UploadIntake:
     def publish(self, judged: DataFrame, batch_id: int) -> None:
         fields = "message_id, file_run_id, file_name, entity_type, row_number, received_at, false AS is_simulated, data"
         value = json_of(f"struct('{SCHEMA_VERSION}' AS schema_version, {fields})")
-        messages = row_messages(judged).selectExpr(
+        in_order = judged.where("status = 'published'").repartitionByRange(*_LOAD_ORDER)
+        messages = row_messages(in_order).selectExpr(
             f"'{ROW_TOPIC}' AS topic", "file_run_id AS key", f"{value} AS value", "position"
         )
-        self.topics.append(messages.orderBy("topic", "position"), batch_id)
+        self.topics.append(messages.sortWithinPartitions("topic", "position"), batch_id)
 
 
 def _run_intake(
@@ -175,8 +181,7 @@ def _run_intake(
 ) -> UploadIntake:
     store = Store(spark, store_dir)
     intake = UploadIntake(store)
-    files = landing_stream(Estate(spark, data_dir), landing_dir, pace.files_per_batch)
-    consume(files.where(IS_UPLOAD), intake, store, pace)
+    consume("uploads", upload_stream(Estate(spark, data_dir), landing_dir, pace), intake, store, pace)
     return intake
 
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.ingest.uploads import IS_UPLOAD, UploadIntake, row_messages
+from coldaisle.ingest.uploads import UploadIntake, row_messages, upload_stream
 from coldaisle.inventory.merge import InventoryMerge
 from coldaisle.operators.relational import aggregate, or_zero, stack
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.landing import landing_stream
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 
@@ -26,7 +25,7 @@ def load_uploads(
             store.spark, lambda: intake.record(judged, batch_id), lambda: merge(row_messages(judged), batch_id)
         )
 
-    consume(landing_stream(estate, landing_dir, pace.files_per_batch).where(IS_UPLOAD), load, store, pace)
+    consume("csv_load", upload_stream(estate, landing_dir, pace), load, store, pace)
     return merge
 
 

@@ -28,14 +28,20 @@ def inventory_merge_stream(
     """Merge the row messages of all fourteen entities into the current tables; return each upload's outcome."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     merge = InventoryMerge(store, estate)
-    consume(_row_messages(estate, pace), merge, store, pace)
+    consume("inventory_merge", _row_messages(estate, pace), merge, store, pace)
     return merge.run_progress.read().drop("first_position")
 
 
 def _merge(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, *family: Entity) -> InventoryMerge:
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     merge = InventoryMerge(store, estate, family, retry_rejected=False)
-    consume(_row_messages(estate, pace).where(one_of("entity_type", merge.tables)), merge, store, pace)
+    consume(
+        f"{family[-1].name}_merge",
+        _row_messages(estate, pace).where(one_of("entity_type", merge.tables)),
+        merge,
+        store,
+        pace,
+    )
     return merge
 
 

@@ -9,6 +9,48 @@ from pyspark.sql import DataFrame
 
 from coldaisle.functions.times import micros
 from coldaisle.operators.relational import aggregate, extend
+from coldaisle.session import materialize
+
+_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
+
+def with_slices(frame: DataFrame, *order: str) -> DataFrame:
+    """Add ``slice``, which cuts the rows, in this order, into consecutive parts of about equal size.
+
+    A window that is also partitioned by the slice gets no more than one task's fair share of any group.
+    """
+    return frame.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice")
+
+
+def with_sums_on_both_sides(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add ``<value>_earlier`` and ``<value>_later``, the sums over the group's rows before and after each row.
+
+    Each is a running sum within the row's slice plus the totals of the group's other slices on that side.
+    Nothing is subtracted, so a huge value on one side does not blur the sum on the other.
+    """
+    group = ", ".join(keys)
+
+    def running(partition: str, by: Sequence[str], suffix: str) -> list[str]:
+        windows = {
+            "earlier": f"PARTITION BY {partition} ORDER BY {', '.join(by)}",
+            "later": f"PARTITION BY {partition} ORDER BY {', '.join(f'{name} DESC' for name in by)}",
+        }
+        return [
+            f"sum({value}) OVER ({window} {_EARLIER_ROWS}) AS {value}_{side}{suffix}"
+            for side, window in windows.items()
+            for value in values
+        ]
+
+    sliced = materialize(with_slices(frame, *keys, *order))
+    totals = aggregate(sliced, [*keys, "slice"], *(f"sum({value}) AS {value}" for value in values))
+    near = sliced.selectExpr("*", *running(f"{group}, slice", order, "_near"))
+    far = totals.selectExpr(*keys, "slice", *running(group, ["slice"], "_far"))
+    names = (f"{value}_{side}" for side in ("earlier", "later") for value in values)
+    return near.join(far, [*keys, "slice"]).selectExpr(
+        *frame.columns, *(f"coalesce({name}_near, 0) + coalesce({name}_far, 0) AS {name}" for name in names)
+    )
 
 
 def with_session_start(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
@@ -30,7 +72,7 @@ def with_session_start(spans: DataFrame, key: str, start: str, end: str, gap: ti
 def number_stretches(frame: DataFrame, keys: Sequence[str], order: str, closes: str, name: str) -> DataFrame:
     """Number, from 0, the stretches of rows that each end with a row for which ``closes`` is true.
 
-    This is a plain window: ``keys`` must bound the size of a group, for example with a time bucket.
+    This is a plain window: ``keys`` must bound the size of a group, for example with a slice.
     """
-    before = f"PARTITION BY {', '.join(keys)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    before = f"PARTITION BY {', '.join(keys)} ORDER BY {order} {_EARLIER_ROWS}"
     return extend(frame, **{name: f"count_if({closes}) OVER ({before})"})

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import literal
 from coldaisle.sinks.folders import Folder
-from coldaisle.sources.estate import Estate
+from coldaisle.sources.estate import Estate, escape_glob
 
 
-def watch_landing(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def watch_landing(
+    spark: SparkSession, landing_dir: str, folders: Iterable[str], files_per_batch: int | None = None
+) -> DataFrame:
     """Stream each CSV and JSON file under ``<landing_dir>/<folder>/`` once, shaped like ``landing_files``.
 
     Uploaders write ``name.csv.uploading`` and rename it when done. Files are known by their path and left in
@@ -20,7 +24,8 @@ def watch_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
         options["maxFilesPerTrigger"] = str(files_per_batch)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     root = Folder(spark, landing_dir).absolute_uri()
-    return spark.readStream.load(root, "binaryFile", schema, **options).selectExpr(
+    watched = f"{escape_glob(root)}/{{{','.join(folders)}}}"
+    return spark.readStream.load(watched, "binaryFile", schema, **options).selectExpr(
         "xxhash64(path) AS file_id",
         "modificationTime AS arrived_at",
         f"split_part(substring(path, length({literal(root)}) + 2), '/', 1) AS folder",
@@ -29,8 +34,10 @@ def watch_landing(spark: SparkSession, landing_dir: str, files_per_batch: int |
     )
 
 
-def landing_stream(estate: Estate, landing_dir: str | None, files_per_batch: int | None) -> DataFrame:
+def landing_stream(
+    estate: Estate, landing_dir: str | None, folders: Iterable[str], files_per_batch: int | None
+) -> DataFrame:
     """The files of a real landing folder if one is given, or else the estate's table of dropped files."""
     if landing_dir is None:
         return estate.stream("landing_files", files_per_batch)
-    return watch_landing(estate.spark, landing_dir, files_per_batch)
+    return watch_landing(estate.spark, landing_dir, folders, files_per_batch)

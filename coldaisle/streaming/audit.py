@@ -29,7 +29,7 @@ def event_audit_stream(
     def enter(batch: DataFrame, batch_id: int) -> None:
         ledger.append_unseen(batch, ["message_id"], "msg_offset", batch_id)
 
-    consume(entries, enter, store, pace)
+    consume("audit", entries, enter, store, pace)
     return ledger.read().selectExpr(
         "message_id", "msg_offset AS first_offset", "topic", "event_type", "asset_id",
         "observed_at", "received_at", "status", "published_at", "payload",
@@ -55,5 +55,5 @@ def event_rate_per_minute(
         published = seen.added_by(batch_id).where("NOT is_rejected")
         rates.fold(published.selectExpr(*_MINUTE_KEY, "1L AS event_count"), add_up, batch_id)
 
-    consume(deliveries, count, store, pace)
+    consume("event_rates", deliveries, count, store, pace)
     return rates.read()

@@ -165,7 +165,7 @@ class FindingConsumer:
 def _ingest_one(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, kind: FindingKind) -> DataFrame:
     store = Store(spark, store_dir)
     events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-    consume(events.where(f"event_type = '{kind.event_type}'"), FindingConsumer(store, [kind]), store, pace)
+    consume(kind.table, events.where(f"event_type = '{kind.event_type}'"), FindingConsumer(store, [kind]), store, pace)
     return kind.stored(store).drop("payload", "msg_offset")
 
 
@@ -206,7 +206,7 @@ def finding_ingest(
     store = Store(spark, store_dir)
     consumer = FindingConsumer(store)
     events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-    consume(events.where(IS_FINDING_TOPIC), consumer, store, pace)
+    consume("findings", events.where(IS_FINDING_TOPIC), consumer, store, pace)
     tallies = stack(
         ANOMALIES.stored(store).selectExpr("site_id", "1 AS anomalies"),
         FORECASTS.stored(store).selectExpr(

@@ -75,6 +75,13 @@ def require_known(checked: DataFrame, assets: DataFrame, key: str) -> DataFrame:
     return extend(matched, reject_reason=f"IF(is_known, reject_reason, '{key} is unknown')").drop("is_known")
 
 
+def read_samples(events: DataFrame, fields: Sequence[Field], assets: DataFrame, key: str) -> DataFrame:
+    """Events as checked samples of the assets that they name. Only a rejected one keeps its payload."""
+    named = events.selectExpr("*", f"asset_id AS {key}", "message_id AS event_id", "source_system AS source")
+    checked = require_known(read_payload(named, fields), assets, key)
+    return extend(checked, payload=f"IF({IS_VALID}, NULL, payload)").drop("labels")
+
+
 class Quarantine:
     """Invalid deliveries with the reason, each kept once however often it is redelivered."""
 

@@ -30,19 +30,25 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def consume(stream: DataFrame, consumer: Consumer, store: Store, pace: Pace = CATCH_UP) -> None:
-    """Feed a stream to a consumer, resuming where the last run with this store ended."""
+def consume(name: str, stream: DataFrame, consumer: Consumer, store: Store, pace: Pace = CATCH_UP) -> None:
+    """Feed a stream to a consumer, resuming where the last run with this store ended.
+
+    A store belongs to the stream of one ``name``: another would take its batches for its own and skip them.
+    """
+    checkpoints = store.folder / _CHECKPOINT
+    if others := set(checkpoints.names()) - {name}:
+        raise ValueError(f"{store.folder.uri} is the store of the {others.pop()} stream; give {name} its own")
 
     def consume_adaptively(batch: DataFrame, batch_id: int) -> None:
         # A stream runs in its own copy of the session, so this leaves the caller's settings alone.
-        for name, value in SKEW_SETTINGS.items():
-            batch.sparkSession.conf.set(name, value)
+        for setting, value in SKEW_SETTINGS.items():
+            batch.sparkSession.conf.set(setting, value)
         consumer(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.foreachBatch(consume_adaptively)
-        .option("checkpointLocation", (store.folder / _CHECKPOINT).uri)
+        .option("checkpointLocation", (checkpoints / name).uri)
         .trigger(**trigger)
         .start()
     )

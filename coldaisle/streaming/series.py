@@ -1,8 +1,8 @@
 """State that depends on the time order of a series: port flaps and sustained threshold breaches.
 
 A late reading can change any conclusion, and one series can be a third of the stream. So a series is cut into
-time buckets that are summarized on their own. A batch summarizes again only the buckets that it touches, and
-then stitches together the short summaries, not the readings, of the series concerned.
+time buckets, and a crowded bucket further into slices, that are summarized on their own. A batch summarizes again
+only the buckets that it touches, and then stitches together the short summaries of the series concerned.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.times import time_bucket
 from coldaisle.operators.relational import aggregate, extend, extend_once, stack, sums
-from coldaisle.operators.sequences import number_stretches
+from coldaisle.operators.sequences import number_stretches, with_slices
 from coldaisle.plans.samples import SAMPLE_KEY, readings
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
@@ -33,13 +33,14 @@ class SeriesTracker(ABC):
 
     def __init__(self, store: Store, name: str, keys: Sequence[str], piece_keys: Sequence[str] = ()):
         self.keys = list(keys)
+        self.slice_keys = [*keys, "bucket", "slice"]
         self.history = store.daily_log("readings", sort_by=keys)
-        self.summaries = store.keyed("bucket_summaries", [*keys, "bucket", *piece_keys])
+        self.summaries = store.keyed("bucket_summaries", [*self.slice_keys, *piece_keys])
         self.results = store.keyed(name, [*keys, *piece_keys])
 
     @abstractmethod
-    def summarize(self, bucketed: DataFrame) -> DataFrame:
-        """Reduce whole buckets of readings to what stitching needs."""
+    def summarize(self, sliced: DataFrame) -> DataFrame:
+        """Reduce each slice of readings to what stitching needs."""
 
     @abstractmethod
     def stitch(self, summaries: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ class SeriesTracker(ABC):
         buckets, series = new.selectExpr(*self.keys, "bucket").distinct(), new.selectExpr(*self.keys).distinct()
         earlier = self.history.on_days_of(new, batch_id)
         whole = new if earlier is None else stack(new, earlier.join(buckets, buckets.columns, "left_semi"))
-        self.summaries.replace(self.summarize(whole), buckets, batch_id)
+        sliced = with_slices(whole, *self.keys, "observed_at", "msg_offset")
+        self.summaries.replace(self.summarize(sliced), buckets, batch_id)
         summaries = self.summaries.before(batch_id + 1)
         concerned = summaries if earlier is None else summaries.join(series, self.keys, "left_semi")
         self.results.replace(self.stitch(concerned), series, batch_id)
@@ -82,11 +84,11 @@ class PortTracker(SeriesTracker):
             lambda: self.add(firsts.where("reading IS NOT NULL").selectExpr("reading.*", "msg_offset"), batch_id),
         )
 
-    def summarize(self, bucketed: DataFrame) -> DataFrame:
-        in_order = "OVER (PARTITION BY device_key, interface_name, bucket ORDER BY observed_at, msg_offset)"
+    def summarize(self, sliced: DataFrame) -> DataFrame:
+        in_order = f"OVER (PARTITION BY {', '.join(self.slice_keys)} ORDER BY observed_at, msg_offset)"
         return aggregate(
-            extend(bucketed, flapped=f"is_down <> lag(is_down) {in_order}", nth=f"row_number() {in_order}"),
-            [*self.keys, "bucket"],
+            extend(sliced, flapped=f"is_down <> lag(is_down) {in_order}", nth=f"row_number() {in_order}"),
+            self.slice_keys,
             "count(*) AS readings",
             "count_if(is_down) AS down_readings",
             "count_if(flapped) AS flaps",
@@ -97,14 +99,14 @@ class PortTracker(SeriesTracker):
         )
 
     def stitch(self, summaries: DataFrame) -> DataFrame:
-        previous = "lag(ends_down) OVER (PARTITION BY device_key, interface_name ORDER BY bucket)"
+        previous = "lag(ends_down) OVER (PARTITION BY device_key, interface_name ORDER BY bucket, slice)"
         return aggregate(
             extend(summaries, opens_with_flap=f"starts_down <> {previous}"),
             self.keys,
             *sums("readings", "down_readings"),
             "sum(flaps) + count_if(opens_with_flap) AS flaps",
             "max(coalesce(last_flap_at, IF(opens_with_flap, first_at, NULL))) AS last_flap_at",
-            "IF(max_by(ends_down, bucket), 'down', 'up') AS current_status",
+            "IF(max_by(ends_down, struct(bucket, slice)), 'down', 'up') AS current_status",
         )
 
 
@@ -123,9 +125,9 @@ HIGH_MEMORY = BreachRule()
 class BreachTracker(SeriesTracker):
     """Keeps one alert per sustained run of high readings.
 
-    A bucket is summarized as *pieces*: some high samples and the calm one that ends them, if there is one.
+    A slice is summarized as *pieces*: some high samples and the calm one that ends them, if there is one.
     Only its first piece and its unfinished last one can belong to a longer run, so only those two are
-    compared with the server's other buckets.
+    compared with the server's other slices.
     """
 
     def __init__(self, store: Store, rule: BreachRule = HIGH_MEMORY):
@@ -135,16 +137,17 @@ class BreachTracker(SeriesTracker):
     def __call__(self, flat_readings: DataFrame, batch_id: int) -> None:
         self.add(materialize(self.history.unseen(flat_readings, SAMPLE_KEY, "msg_offset", batch_id)), batch_id)
 
-    def summarize(self, bucketed: DataFrame) -> DataFrame:
+    def summarize(self, sliced: DataFrame) -> DataFrame:
         measure = self.rule.measure
-        judged = extend(bucketed.where(f"{measure} IS NOT NULL"), is_high=f"{measure} >= {self.rule.threshold}")
-        # A calm sample matters only if it may end a run: right after a high one, or first in its bucket.
-        may_end_run = "lag(is_high, 1, true) OVER (PARTITION BY server_key, bucket ORDER BY observed_at)"
+        judged = extend(sliced.where(f"{measure} IS NOT NULL"), is_high=f"{measure} >= {self.rule.threshold}")
+        # A calm sample matters only if it may end a run: right after a high one, or first in its slice.
+        may_end_run = "lag(is_high, 1, true) OVER (PARTITION BY server_key, bucket, slice ORDER BY observed_at)"
         relevant = extend(judged, may_end_run=may_end_run).where("is_high OR may_end_run")
-        split = number_stretches(relevant, ["server_key", "bucket"], "observed_at", "NOT is_high", "piece")
+        split = number_stretches(relevant, self.slice_keys, "observed_at", "NOT is_high", "piece")
+        nth = "row_number() OVER (PARTITION BY server_key, bucket, slice, piece ORDER BY observed_at)"
         return aggregate(
-            extend(split, nth="row_number() OVER (PARTITION BY server_key, bucket, piece ORDER BY observed_at)"),
-            ["server_key", "bucket", "piece"],
+            extend(split, nth=nth),
+            [*self.slice_keys, "piece"],
             "min(observed_at) AS started_at",
             f"sort_array(collect_list(IF(is_high AND nth <= {self.rule.min_samples}, observed_at, NULL))) AS earliest",
             "max(observed_at) FILTER (WHERE is_high) AS last_breach_at",
@@ -154,7 +157,7 @@ class BreachTracker(SeriesTracker):
         )
 
     def stitch(self, summaries: DataFrame) -> DataFrame:
-        laned = extend(summaries, lane="IF(piece = 0 OR resolved_at IS NULL, NULL, bucket)")
+        laned = extend(summaries, lane="IF(piece = 0 OR resolved_at IS NULL, NULL, struct(bucket, slice))")
         numbered = number_stretches(laned, ["server_key", "lane"], "started_at", "resolved_at IS NOT NULL", "run")
         runs = aggregate(
             numbered,
@@ -177,7 +180,7 @@ def interface_flap_stream(
     tracker = PortTracker(store)
     events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
     needed = events.selectExpr("message_id", "msg_offset", "topic", "asset_id", "observed_at", "payload")
-    consume(needed, tracker, store, pace)
+    consume("port_states", needed, tracker, store, pace)
     return tracker.results.read()
 
 
@@ -192,5 +195,5 @@ def sustained_breach_alerts(
     store = Store(spark, store_dir)
     tracker = BreachTracker(store, rule)
     metrics = Estate(spark, data_dir).stream("server_metrics", pace.files_per_batch)
-    consume(readings(metrics, rule.measure), tracker, store, pace)
+    consume("breach_alerts", readings(metrics, rule.measure), tracker, store, pace)
     return tracker.results.read()

@@ -12,7 +12,7 @@ from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.schemas import SERVER_MEASURES
-from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_payload, require_known
+from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_samples, require_known
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 IS_SERVER_TOPIC = "topic = 'server.metrics'"
@@ -92,11 +92,8 @@ class CollectorConsumer:
         self.quarantine = Quarantine(store)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        renamed = events.where(IS_SERVER_TOPIC).selectExpr(
-            "*", "asset_id AS server_key", "message_id AS event_id", "source_system AS source"
-        )
         servers = self.estate.reopened().servers
-        checked = materialize(require_known(read_payload(renamed, COLLECTOR_FIELDS), servers, "server_key"))
+        checked = materialize(read_samples(events.where(IS_SERVER_TOPIC), COLLECTOR_FIELDS, servers, "server_key"))
         sent = {field.name for field in COLLECTOR_FIELDS}
         measures = (
             name if name in sent else f"CAST({UNCOLLECTED.get(name, 0)} AS {kind}) AS {name}"
@@ -121,7 +118,7 @@ def server_metric_ingest(
     """Consume rich server metric messages, validate and flatten them, and store each sample once."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     consumer = ServerMetricConsumer(store, estate)
-    consume(estate.stream("server_metrics", pace.files_per_batch), consumer, store, pace)
+    consume("server_metrics", estate.stream("server_metrics", pace.files_per_batch), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(
         *SAMPLE_KEY, "observed_date", *_PROVENANCE,
         "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
@@ -135,7 +132,13 @@ def collector_metric_ingest(
     """Store collector envelopes as server samples, with defaults for the measures that collectors do not send."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     consumer = CollectorConsumer(store, estate)
-    consume(estate.stream("topic_events", pace.files_per_batch).where(IS_SERVER_TOPIC), consumer, store, pace)
+    consume(
+        "collector_metrics",
+        estate.stream("topic_events", pace.files_per_batch).where(IS_SERVER_TOPIC),
+        consumer,
+        store,
+        pace,
+    )
     return consumer.telemetry.read().selectExpr(
         *SAMPLE_KEY, "event_id", "source",
         *(field.name for field in COLLECTOR_FIELDS),
@@ -150,7 +153,9 @@ def latest_server_metrics(
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     newest = store.keyed("newest_samples", ["server_key"])
     stream = readings(estate.stream("server_metrics", pace.files_per_batch), "event_id", *SERVER_MEASURES)
-    consume(stream, lambda batch, batch_id: newest.fold(batch, newest_per_server, batch_id), store, pace)
+    consume(
+        "newest_samples", stream, lambda batch, batch_id: newest.fold(batch, newest_per_server, batch_id), store, pace
+    )
     return (
         newest.read()
         .join(racked_servers(estate), "server_key")

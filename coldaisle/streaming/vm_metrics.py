@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.text import literal
 from coldaisle.operators.dedupe import first_per_key, last_per_key
 from coldaisle.operators.relational import extend
-from coldaisle.session import run_together
+from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_payload, require_known
+from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_samples
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 IS_VM_TOPIC = "topic = 'vm.metrics'"
@@ -46,10 +46,7 @@ _STATE_FROM_SAMPLE = {
 
 
 def _checked(events: DataFrame, vms: DataFrame) -> DataFrame:
-    renamed = events.where(IS_VM_TOPIC).selectExpr(
-        "*", "asset_id AS vm_key", "message_id AS event_id", "source_system AS source"
-    )
-    return require_known(read_payload(renamed, VM_FIELDS), vms, "vm_key")
+    return read_samples(events.where(IS_VM_TOPIC), VM_FIELDS, vms, "vm_key")
 
 
 def _valid(checked: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ class VmMetricConsumer:
         self.quarantine = Quarantine(store)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        checked = _checked(events, self.estate.reopened().virtual_machines)
+        checked = materialize(_checked(events, self.estate.reopened().virtual_machines))
         run_together(
             events.sparkSession,
             lambda: self.telemetry.append_unseen(_valid(checked), _SAMPLE_KEY, "msg_offset", batch_id),
@@ -98,7 +95,7 @@ def vm_metric_ingest(
     """Store virtual machine samples from the event stream once each, rejecting unknown machines."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     consumer = VmMetricConsumer(store, estate)
-    consume(estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), consumer, store, pace)
+    consume("vm_metrics", estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(*_SAMPLE_COLUMNS)
 
 
@@ -108,5 +105,5 @@ def vm_state_tracking(
     """Keep each virtual machine's utilization, power state and health current from its newest sample."""
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     tracker = VmStateTracker(store, estate)
-    consume(estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), tracker, store, pace)
+    consume("vm_state", estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), tracker, store, pace)
     return tracker.machines.read().selectExpr("vm_key", *_STATE_FROM_SAMPLE)

@@ -23,6 +23,14 @@ def spark():
     return session
 
 
+@pytest.fixture
+def scattered(spark):
+    """A session that keeps small shuffles in many partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -18,7 +18,6 @@ from coldaisle.analytics.isolation_forest import (
     HAS_ALL_FEATURES,
     isolation_forest_scores,
     train_forest,
-    with_scores,
 )
 from coldaisle.analytics.live_scoring import ANOMALY_TOPIC, LiveScorer, live_anomaly_scoring
 from coldaisle.ingest.health import approx_reporting_assets
@@ -100,9 +99,7 @@ def test_the_forest_singles_out_degraded_samples_and_is_reproducible(spark, data
     points = samples(Estate(spark, data_dir).server_metrics, *FEATURES).where(HAS_ALL_FEATURES).repartition(5)
     saved = Store(spark, store_dir).snapshots("forest").read()
     assert sorted(train_forest(points).collect()) == sorted(saved.collect())
-    assert values_of(with_scores(points, saved), "server_key", "observed_at", "anomaly_score") == values_of(
-        result, "server_key", "observed_at", "anomaly_score"
-    )
+    assert_same_rows(rows_of(isolation_forest_scores(spark, data_dir, store_dir, retrain=False)), scored)
 
 
 def test_identical_samples_get_one_score_and_still_only_one_percent_are_marked(spark, folder):
@@ -177,7 +174,12 @@ def test_live_scoring_retrains_on_drift_and_on_schedule_and_publishes_valid_find
     assert findings.count() < 60
 
     store = Store(spark, tmp_path / "findings")
-    consume(subscribe(spark, scorer.topics.folder.uri, [ANOMALY_TOPIC]), FindingConsumer(store, [ANOMALIES]), store)
+    consume(
+        "follower",
+        subscribe(spark, scorer.topics.folder.uri, [ANOMALY_TOPIC]),
+        FindingConsumer(store, [ANOMALIES]),
+        store,
+    )
     assert values_of(ANOMALIES.stored(store), "event_id") == values_of(findings, "message_id")
 
 

@@ -121,7 +121,7 @@ def test_a_consumer_can_subscribe_to_the_gateway(spark, folder, store_dir, tmp_p
 
     store = Store(spark, tmp_path / "consumer")
     consumer = VmMetricConsumer(store, Estate(spark, folder.path))
-    consume(subscribe(spark, topics.folder.uri, ["vm.metrics"]), consumer, store)
+    consume("follower", subscribe(spark, topics.folder.uri, ["vm.metrics"]), consumer, store)
     assert values_of(consumer.telemetry.read(), "vm_key", "uptime_percent") == [("known", 99.99)]
     assert values_of(
         consumer.quarantine.table.read(), "asset_id", "reject_reason"

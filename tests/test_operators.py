@@ -11,17 +11,10 @@ from coldaisle.operators.graph import cheapest_routes, connected_components
 from coldaisle.operators.ordering import number_rows, number_within, top_rows
 from coldaisle.operators.relational import aggregate, aggregate_with_total, lookup
 from coldaisle.operators.rolling import rolling_outliers
+from coldaisle.operators.sequences import with_sums_on_both_sides
 from tests.support import assert_same_rows, plan_of, rows_of, values_of
 
 
-@pytest.fixture
-def scattered(spark):
-    """A session that keeps small shuffles in many partitions."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize("value_type", ["double", "string"])
 def test_the_chosen_row_keeps_its_nulls(spark, value_type):
     rows = spark.createDataFrame(
@@ -73,6 +66,16 @@ def test_rolling_outliers_equal_one_window_per_series(scattered, partitions, row
     assert_same_rows(rows_of(rolling_outliers(rows, "key", "t", list(measures), 5, 1.0)), rows_of(plain))
 
 
+def test_sums_on_both_sides_span_the_slices_of_a_group(scattered):
+    rows = scattered.range(300).selectExpr("id < 250 AS key", "id AS t", "id AS v")
+    expected = [
+        (t, sum(range(start, t)), sum(range(t + 1, end)))
+        for start, end in ((0, 250), (250, 300))
+        for t in range(start, end)
+    ]
+    assert values_of(with_sums_on_both_sides(rows, ["key"], ["t"], ["v"]), "t", "v_earlier", "v_later") == expected
+
+
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
     session = spark.newSession()
     for name, value in {

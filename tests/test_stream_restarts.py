@@ -114,3 +114,19 @@ def test_a_stream_may_start_before_its_first_file_and_take_one_file_per_batch(sp
     ledger = event_audit_stream(spark, folder.path, store_dir, Pace(files_per_batch=1))
     assert values_of(ledger, "first_offset") == [1, 2]
     assert any("batch=1" in file for file in ledger.inputFiles())
+
+
+def test_a_stream_refuses_the_store_of_another(spark, folder, store_dir):
+    event_audit_stream(spark, folder.path, store_dir)
+    with pytest.raises(ValueError, match="audit"):
+        event_rate_per_minute(spark, folder.path, store_dir)
+
+
+@pytest.mark.parametrize("name", ["interface_flap_stream", "sustained_breach_alerts"])
+def test_a_series_that_is_crowded_into_one_hour_is_cut_into_slices(scattered, folder, store_dir, name):
+    rng, table = random.Random(9), SOURCES[name]
+    rows = [{**row, "observed_at": at(seconds=rng.randrange(300))} for row in crowded_rows(table, rng)]
+    for half in (rows[:450], rows[450:]):
+        result = jobs()[name](scattered, folder.add(**{table: half}), store_dir)
+    assert_same_rows(rows_of(result), run_sql(plain_sql(jobs()[name]), folder.path))
+    assert scattered.read.parquet(f"{store_dir}/bucket_summaries/batch=0").select("slice").distinct().count() > 4

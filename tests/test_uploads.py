@@ -99,7 +99,7 @@ def test_a_real_landing_folder_is_watched_and_left_as_it_is(spark, folder, store
 
     store = Store(spark, tmp_path / "inventory")
     merge = InventoryMerge(store, Estate(spark, folder.path), [OWNERS])
-    consume(subscribe_to_rows(spark, topics.folder.uri), merge, store)
+    consume("follower", subscribe_to_rows(spark, topics.folder.uri), merge, store)
     assert values_of(merge.table(OWNERS), "name") == ["Lab", "Operations"]
 
 
