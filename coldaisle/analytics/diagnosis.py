@@ -43,6 +43,10 @@ class Symptom:
     cause: str
     action: str
 
+    @property
+    def shows(self) -> str:
+        return f"{self.measure} >= {self.level}"
+
 
 # In order of precedence: network trouble tends to bring on the later symptoms, rather than the reverse.
 SYMPTOMS = (
@@ -60,9 +64,17 @@ _CAUSES = (
     ("Core network device failure", "status = 'open' AND failed_core IS NOT NULL", "Fail over to the device's peer."),
     ("Loss of server connectivity", "status = 'open' AND cut_off_servers > 0", "Restore the switch or the cabling."),
     ("Server outage", "unavailable_samples > 0", "Check power and hardware, and move the workloads away."),
-    *((symptom.cause, f"{symptom.measure} >= {symptom.level}", symptom.action) for symptom in SYMPTOMS),
-    ("Shared rack fault", "root_entity_type = 'rack' AND explains_others", "Inspect the rack's power and switches."),
-    ("Site-wide fault", "root_entity_type = 'site' AND explains_others", "Check the facility's power and cooling."),
+    *((symptom.cause, symptom.shows, symptom.action) for symptom in SYMPTOMS),
+    (
+        "Shared rack fault",
+        "root_entity_type = 'rack' AND explained_assets > 0",
+        "Inspect the rack's power and switches.",
+    ),
+    (
+        "Site-wide fault",
+        "root_entity_type = 'site' AND explained_assets > 0",
+        "Check the facility's power and cooling.",
+    ),
     ("Software errors", "error_logs > 0", "Read the error logs and roll back recent changes."),
     *((symptom.cause, f"alert_metric = '{symptom.measure}'", symptom.action) for symptom in SYMPTOMS),
     ("Undetermined", "true", "Start with the root asset; no telemetry or log points to a cause."),
@@ -70,14 +82,14 @@ _CAUSES = (
 
 # A sentence is null, and so left out, where there is nothing to tell.
 _EVIDENCE = (
-    "format_string('%d alerts on %d assets; %s %s accounts for %d%% of the assets', "
-    "alert_count, asset_count, root_entity_type, root_entity_key, CAST(round(100 * confidence) AS int))",
-    "concat(metric_alerts, ' alerts name ', alert_metric)",
-    *(f"IF({s.measure} >= {s.level}, concat('{s.measure} peaked at ', {s.measure}), NULL)" for s in SYMPTOMS),
-    "concat(nullif(unavailable_samples, 0), ' samples report a server as unavailable')",
-    "concat(error_logs, ' error logs', coalesce(concat(', the last: ', last_error.message), ''))",
-    "concat(nullif(cut_off_servers, 0), ' servers now have no working network attachment')",
-    "concat('core device ', failed_core, ' is now failed')",
+    "concat('Alerts: ', alert_count, '; alerting assets: ', asset_count)",
+    "concat('Alerting assets beneath ', root_entity_key, ': ', nullif(explained_assets, 0))",
+    "concat('Alerts on ', alert_metric, ': ', metric_alerts)",
+    *(f"IF({symptom.shows}, concat('Peak {symptom.measure}: ', {symptom.measure}), NULL)" for symptom in SYMPTOMS),
+    "concat('Samples that report a server unavailable: ', nullif(unavailable_samples, 0))",
+    "concat('Error logs: ', error_logs, coalesce(concat('; the last reads: ', last_error.message), ''))",
+    "concat('Servers now without a working network attachment: ', cut_off_servers)",
+    "concat('Core device now failed: ', failed_core)",
 )
 
 
@@ -103,9 +115,7 @@ def incident_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None
         _cabling_clues(estate, watched),
     ):
         incidents = incidents.join(clues, INCIDENT, "left")
-    incidents = extend(
-        lookup(incidents, _failed_cores(estate), "site_key"), explains_others="confidence * asset_count > 1.5"
-    )
+    incidents = lookup(incidents, _failed_cores(estate), "site_key")
     diagnosed = extend(incidents, probable_cause=first_that_holds((cause, test) for cause, test, _ in _CAUSES))
     findings = diagnosed.selectExpr(
         f"{stable_uuid(joined_key('site_key', 'unix_micros(started_at)'))} AS incident_key",

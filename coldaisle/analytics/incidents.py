@@ -98,7 +98,7 @@ def likeliest_roots(correlated: DataFrame) -> DataFrame:
     measures = (*sums("alert_count"), f"{likeliest} AS root", "count(*) AS size")
     return aggregate(suspects(correlated), INCIDENT, *measures).selectExpr(
         *INCIDENT, "alert_count", "root.entity_type AS root_entity_type", "root.entity_key AS root_entity_key",
-        "(root.explained_assets + 1) / size AS confidence",
+        "root.explained_assets", "(root.explained_assets + 1) / size AS confidence",
     )
 
 
@@ -193,5 +193,5 @@ def incident_service_impact(
     """Reduce alerts to incidents, each with its likeliest root asset and the business services at risk."""
     estate = Estate(spark, data_dir)
     correlated = materialize(correlated_bursts(estate, gap))
-    incidents = with_impacted_services(likeliest_roots(correlated), correlated, estate)
+    incidents = with_impacted_services(likeliest_roots(correlated).drop("explained_assets"), correlated, estate)
     return Store(spark, store_dir).snapshots("incidents").save(incidents)

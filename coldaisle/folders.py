@@ -1,12 +1,18 @@
-"""The few file-system calls that the tables need, made through Spark's Hadoop client."""
+"""The few file-system calls that sources and sinks need, made through Spark's Hadoop client."""
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or the local disk. It need not exist yet."""
 

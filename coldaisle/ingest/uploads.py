@@ -8,7 +8,7 @@ from coldaisle.functions.csv_text import cells_by_name, csv_rows, utf8_text
 from coldaisle.functions.json_text import json_of
 from coldaisle.functions.text import array_of, first_that_holds, literal, rank_of, stable_uuid, translated, trimmed
 from coldaisle.inventory.entities import ENTITIES
-from coldaisle.operators.dedupe import first_per_key
+from coldaisle.operators.dedupe import first_per_key, stored_for
 from coldaisle.operators.relational import extend, extend_once, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
@@ -63,7 +63,7 @@ def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> Da
     arrival = ("arrived_at", "file_name", "file_id")
     originals = first_per_key(uploads.selectExpr(*_RUN_KEY, *arrival), _RUN_KEY, *arrival)
     if earlier_runs is not None:
-        originals = originals.join(earlier_runs, _RUN_KEY, "left_anti")
+        originals = originals.join(stored_for(uploads, earlier_runs, _RUN_KEY), _RUN_KEY, "left_anti")
     marked = uploads.join(originals.selectExpr("file_id", "true AS is_original"), "file_id", "left")
 
     fault = first_that_holds((code, applies) for code, (applies, _) in _FAULTS.items())

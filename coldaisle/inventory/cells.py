@@ -66,14 +66,14 @@ def required(name: str, kind: str = "text", limit: str | None = None) -> Cell:
     return Cell(name, kind, limit, is_required=True)
 
 
-def choice(name: str, values: str) -> Cell:
-    """A required cell that holds one of some space-separated values."""
-    return required(name, limit=f"IN ({', '.join(map(literal, values.split()))})")
+def choice(name: str, values: Sequence[str]) -> Cell:
+    """A required cell that holds one of the values."""
+    return required(name, limit=f"IN ({', '.join(map(literal, values))})")
 
 
-def free_text(names: str) -> list[Cell]:
-    """Optional text cells with the given space-separated names."""
-    return [Cell(name) for name in names.split()]
+def free_text(*names: str) -> list[Cell]:
+    """Optional text cells."""
+    return [Cell(name) for name in names]
 
 
 def read_cells(messages: DataFrame, cells: Sequence[Cell]) -> DataFrame:

@@ -42,8 +42,8 @@ class Entity:
         return [cell for cell in self.cells if not (self.is_racked and cell.name in RACK_ADDRESS)]
 
 
-_FACILITY_STATUS = choice("status", "planned active maintenance retired")
-_HARDWARE_STATUS = choice("status", "planned active maintenance failed retired unknown")
+_FACILITY_STATUS = choice("status", ["planned", "active", "maintenance", "retired"])
+_HARDWARE_STATUS = choice("status", ["planned", "active", "maintenance", "failed", "retired", "unknown"])
 _HEALTH = Cell("health_status", default="healthy")
 _ENVIRONMENT = Cell("environment", default="production")
 _CRITICALITY = Cell("criticality", default="medium")
@@ -56,7 +56,7 @@ OWNERS = Entity(
     cells=[
         required("owner_key"),
         required("name"),
-        choice("owner_type", "team department vendor customer"),
+        choice("owner_type", ["team", "department", "vendor", "customer"]),
         Cell("contact_email"),
     ],
 )
@@ -66,12 +66,12 @@ SITES = Entity(
     cells=[
         required("site_key"),
         required("name"),
-        choice("site_type", "data_center colocation edge cloud_region"),
+        choice("site_type", ["data_center", "colocation", "edge", "cloud_region"]),
         _FACILITY_STATUS,
-        *free_text("city country"),
+        *free_text("city", "country"),
         required("latitude", "decimal(9,6)", "BETWEEN -90 AND 90"),
         required("longitude", "decimal(9,6)", "BETWEEN -180 AND 180"),
-        *free_text("timezone owner_key source_native_id region"),
+        *free_text("timezone", "owner_key", "source_native_id", "region"),
         _ENVIRONMENT,
         _HEALTH,
         Cell("facility_power_capacity_kw", "decimal(12,2)"),
@@ -100,7 +100,11 @@ RACKS = Entity(
     key=["site_key", "room_key", "row_key", "rack_key"],
     parents=["rows"],
     cells=[
-        *map(required, ("site_key", "room_key", "row_key", "rack_key", "name")),
+        required("site_key"),
+        required("room_key"),
+        required("row_key"),
+        required("rack_key"),
+        required("name"),
         required("rack_units", "short", "BETWEEN 1 AND 100"),
         Cell("max_power_watts", "int", "> 0"),
         _FACILITY_STATUS,
@@ -120,14 +124,14 @@ SERVERS = Entity(
     cells=[
         required("server_key"),
         required("hostname"),
-        *free_text("site_key rack_key"),
+        *free_text("site_key", "rack_key"),
         Cell("rack_unit_start", "short"),
         Cell("rack_unit_height", "short", "> 0"),
-        choice("server_type", "physical blade appliance bare_metal edge"),
-        *free_text("manufacturer model serial_number asset_tag architecture"),
-        *free_text("operating_system operating_system_version"),
+        choice("server_type", ["physical", "blade", "appliance", "bare_metal", "edge"]),
+        *free_text("manufacturer", "model", "serial_number", "asset_tag", "architecture"),
+        *free_text("operating_system", "operating_system_version"),
         _HARDWARE_STATUS,
-        *free_text("owner_key source_native_id"),
+        *free_text("owner_key", "source_native_id"),
         _HEALTH,
         _ENVIRONMENT,
         _CRITICALITY,
@@ -162,7 +166,7 @@ MEMORY = Entity(
     cells=[
         required("server_key"),
         required("slot"),
-        *free_text("manufacturer part_number serial_number memory_type"),
+        *free_text("manufacturer", "part_number", "serial_number", "memory_type"),
         required("capacity_bytes", "long", "> 0"),
         Cell("speed_mts", "int", "> 0"),
         Cell("ecc", "flag"),
@@ -178,9 +182,9 @@ GPUS = Entity(
         required("device_index", "short", ">= 0"),
         Cell("manufacturer"),
         required("model"),
-        *free_text("serial_number pci_address"),
+        *free_text("serial_number", "pci_address"),
         required("vram_bytes", "long", "> 0"),
-        *free_text("driver_version firmware_version compute_capability"),
+        *free_text("driver_version", "firmware_version", "compute_capability"),
     ],
 )
 DISKS = Entity(
@@ -190,12 +194,12 @@ DISKS = Entity(
     cells=[
         required("server_key"),
         required("device_name"),
-        *free_text("manufacturer model serial_number"),
-        choice("media_type", "hdd ssd nvme virtual other"),
+        *free_text("manufacturer", "model", "serial_number"),
+        choice("media_type", ["hdd", "ssd", "nvme", "virtual", "other"]),
         Cell("interface_type"),
         required("capacity_bytes", "long", "> 0"),
-        *free_text("firmware_version raid_group"),
-        choice("status", "active degraded failed retired unknown"),
+        *free_text("firmware_version", "raid_group"),
+        choice("status", ["active", "degraded", "failed", "retired", "unknown"]),
     ],
 )
 DEVICES = Entity(
@@ -206,15 +210,15 @@ DEVICES = Entity(
     cells=[
         required("device_key"),
         required("hostname"),
-        *free_text("site_key rack_key"),
-        choice("device_type", "switch router firewall load_balancer wireless other"),
+        *free_text("site_key", "rack_key"),
+        choice("device_type", ["switch", "router", "firewall", "load_balancer", "wireless", "other"]),
         Cell("role", default=""),
-        *free_text("manufacturer model"),
+        *free_text("manufacturer", "model"),
         Cell("serial_number", default=""),
-        *free_text("operating_system operating_system_version"),
+        *free_text("operating_system", "operating_system_version"),
         required("management_address", "ip"),
         _HARDWARE_STATUS,
-        *free_text("owner_key source_native_id"),
+        *free_text("owner_key", "source_native_id"),
     ],
 )
 INTERFACES = Entity(
@@ -222,7 +226,7 @@ INTERFACES = Entity(
     key=["parent_type", "parent_key", "interface_name"],
     parents=["servers", "network_devices"],
     cells=[
-        choice("parent_type", "server network_device"),
+        choice("parent_type", ["server", "network_device"]),
         required("parent_key"),
         required("interface_name"),
         Cell("interface_type"),
@@ -230,7 +234,7 @@ INTERFACES = Entity(
         Cell("ip_addresses", "ip list"),
         Cell("mtu", "int", "> 0"),
         Cell("speed_bps", "long", "> 0"),
-        choice("administrative_status", "up down unknown"),
+        choice("administrative_status", ["up", "down", "unknown"]),
     ],
 )
 HYPERVISORS = Entity(
@@ -239,9 +243,11 @@ HYPERVISORS = Entity(
     parents=["servers"],
     unique=["server_key"],
     cells=[
-        *map(required, ("hypervisor_key", "server_key", "hypervisor_type")),
-        *free_text("version cluster_name"),
-        choice("status", "active maintenance disconnected failed retired unknown"),
+        required("hypervisor_key"),
+        required("server_key"),
+        required("hypervisor_type"),
+        *free_text("version", "cluster_name"),
+        choice("status", ["active", "maintenance", "disconnected", "failed", "retired", "unknown"]),
         Cell("source_native_id"),
     ],
 )
@@ -253,14 +259,14 @@ VIRTUAL_MACHINES = Entity(
     cells=[
         required("vm_key"),
         required("name"),
-        *free_text("hostname hypervisor_key"),
+        *free_text("hostname", "hypervisor_key"),
         required("vcpu_count", "short", "> 0"),
         required("memory_bytes", "long", "> 0"),
         Cell("provisioned_storage_bytes", "long", "> 0"),
-        *free_text("operating_system operating_system_version"),
+        *free_text("operating_system", "operating_system_version"),
         Cell("ip_addresses", "ip list"),
-        choice("status", "planned running stopped suspended failed retired unknown"),
-        *free_text("owner_key source_native_id"),
+        choice("status", ["planned", "running", "stopped", "suspended", "failed", "retired", "unknown"]),
+        *free_text("owner_key", "source_native_id"),
         _HEALTH,
         _ENVIRONMENT,
         _CRITICALITY,

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
+from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.json_text import json_of
 from coldaisle.functions.times import ISO_FORMAT
 from coldaisle.operators.relational import ALL, aggregate_with_total, stack
 from coldaisle.session import materialize, run_together
-from coldaisle.sinks.folders import Folder
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate, escape_glob
+from coldaisle.sources.estate import Estate
 
 EXPORTED_TABLES = ("applications", "k8s_clusters", "network_devices", "servers", "sites", "virtual_machines")
 TOTAL = "TOTAL"

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.json_text import edited_object, fields_of
 from coldaisle.functions.text import first_that_holds, literal, translated
 from coldaisle.functions.times import as_date
-from coldaisle.operators.relational import aggregate, extend, extend_once, lookup, or_zero
-from coldaisle.plans.compute import with_counts
+from coldaisle.operators.relational import aggregate, extend, extend_once, lookup, or_zero, with_counts
 from coldaisle.plans.workloads import INDEX_LABEL
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from coldaisle.functions.text import joined_key, literal, stable_uuid
 from coldaisle.inventory.cells import read_cells
-from coldaisle.inventory.entities import ENTITIES, RACK_ADDRESS, RACKS, Entity
+from coldaisle.inventory.entities import ENTITIES, RACKS, RACK_ADDRESS, Entity
 from coldaisle.operators.relational import aggregate, extend, lookup, stack
 
 UPLOAD_SOURCE = "customer-csv"

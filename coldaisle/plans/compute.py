@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from coldaisle.functions.numbers import percent, whole_percent
-from coldaisle.operators.relational import aggregate, lookup, or_zero, stack, sums
+from coldaisle.operators.relational import aggregate, lookup, stack, sums, with_counts
 from coldaisle.plans.placement import placed_vms, racked, racks
 from coldaisle.plans.samples import newest_per_server, readings
 from coldaisle.sources.estate import Estate
@@ -51,13 +51,6 @@ _ROLLED_UP = ("vm_count", "unmonitored_assets", *_ALERT_COUNTS)
 _IS_UNMONITORED = "monitoring_status = 'unmonitored'"
 
 
-def with_counts(parents: DataFrame, children: DataFrame, key: str, *measures: str) -> DataFrame:
-    """Add counts over each parent's children, written ``expression AS name``; they are 0 without children."""
-    names = [measure.rpartition(" AS ")[2] for measure in measures]
-    joined = parents.join(aggregate(children, [key], *measures), key, "left")
-    return joined.selectExpr(f"* EXCEPT ({', '.join(names)})", *or_zero(*names))
-
-
 def _plus_own_alerts(estate: Estate, assets: DataFrame, entity_type: str, key: str) -> DataFrame:
     """Add the open alerts on the assets themselves to the counts that came up from beneath them."""
     own = aggregate(

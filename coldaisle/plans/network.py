@@ -10,8 +10,7 @@ from coldaisle.functions.addresses import with_host_prefix
 from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.numbers import as_double, as_whole_number, gigabits
 from coldaisle.functions.text import first_that_holds, literal, rank_of, translated
-from coldaisle.operators.relational import aggregate, elements, extend_once, lookup
-from coldaisle.plans.compute import with_counts
+from coldaisle.operators.relational import aggregate, elements, extend_once, lookup, with_counts
 from coldaisle.plans.placement import hosts, racked, racked_servers
 from coldaisle.plans.workloads import SLOT, nodes, slotted_applications, slotted_pods
 from coldaisle.sources.estate import Estate

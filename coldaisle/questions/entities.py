@@ -26,12 +26,10 @@ def require_among(kind: str, names: Iterable[str], allowed: Iterable[str]) -> No
 
 @dataclass(frozen=True)
 class Subject:
-    view: Callable[[Estate], DataFrame]
-    field_names: str
+    """An entity's view and the fields of it that a request may name; the first eight are the default."""
 
-    @property
-    def fields(self) -> list[str]:
-        return self.field_names.split()
+    view: Callable[[Estate], DataFrame]
+    fields: list[str]
 
 
 def _managed_pods(estate: Estate) -> DataFrame:
@@ -42,59 +40,84 @@ def _managed_pods(estate: Estate) -> DataFrame:
 SUBJECTS = {
     "data_centers": Subject(
         site_view,
-        """site_key name region environment health_status rack_count server_count vm_count open_alerts
-        critical_alerts unmonitored_assets facility_power_used_kw facility_power_capacity_kw power_load_pct pue
-        monitoring_coverage_pct owner_key""",
+        [
+            "site_key", "name", "region", "environment", "health_status", "rack_count", "server_count", "vm_count",
+            "open_alerts", "critical_alerts", "unmonitored_assets", "facility_power_used_kw",
+            "facility_power_capacity_kw", "power_load_pct", "pue", "monitoring_coverage_pct", "owner_key",
+        ],
     ),
     "racks": Subject(
         rack_view,
-        """site_key site_name rack_key name room_key row_key health_status rack_units used_rack_units
-        max_power_watts current_power_watts space_pct power_pct server_count vm_count open_alerts rack_id""",
+        [
+            "site_key", "site_name", "rack_key", "name", "room_key", "row_key", "health_status", "rack_units",
+            "used_rack_units", "max_power_watts", "current_power_watts", "space_pct", "power_pct", "server_count",
+            "vm_count", "open_alerts", "rack_id",
+        ],
     ),
     "servers": Subject(
         server_view,
-        """site_key site_name rack_key rack_name server_key hostname health_status status environment criticality
-        monitoring_status manufacturer model operating_system physical_cores logical_processors ram_bytes
-        local_storage_bytes gpu_count cpu_utilization_percent memory_utilization_percent disk_utilization_percent
-        temperature_celsius power_consumption_watts uptime_percent available vm_count open_alerts owner_key
-        business_service warranty_expiry end_of_support last_seen_at""",
+        [
+            "site_key", "site_name", "rack_key", "rack_name", "server_key", "hostname", "health_status", "status",
+            "environment", "criticality", "monitoring_status", "manufacturer", "model", "operating_system",
+            "physical_cores", "logical_processors", "ram_bytes", "local_storage_bytes", "gpu_count",
+            "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
+            "temperature_celsius", "power_consumption_watts", "uptime_percent", "available", "vm_count",
+            "open_alerts", "owner_key", "business_service", "warranty_expiry", "end_of_support", "last_seen_at",
+        ],
     ),
     "virtual_machines": Subject(
         vm_view,
-        """site_key site_name rack_key rack_name server_key physical_host vm_key name hostname health_status status
-        monitoring_status vcpu_count memory_bytes provisioned_storage_bytes cpu_utilization_pct
-        memory_utilization_pct storage_utilization_pct uptime_pct backup_status open_alerts owner_key
-        last_seen_at""",
+        [
+            "site_key", "site_name", "rack_key", "rack_name", "server_key", "physical_host", "vm_key", "name",
+            "hostname", "health_status", "status", "monitoring_status", "vcpu_count", "memory_bytes",
+            "provisioned_storage_bytes", "cpu_utilization_pct", "memory_utilization_pct", "storage_utilization_pct",
+            "uptime_pct", "backup_status", "open_alerts", "owner_key", "last_seen_at",
+        ],
     ),
     "kubernetes_pods": Subject(
         _managed_pods,
-        """site_key site_name cluster_key cluster_name namespace workload_type workload_name pod_name phase
-        node_name pod_uid""",
+        [
+            "site_key", "site_name", "cluster_key", "cluster_name", "namespace", "workload_type", "workload_name",
+            "pod_name", "phase", "node_name", "pod_uid",
+        ],
     ),
     "applications": Subject(
         application_view,
-        "site_key site_name application_key application_name environment criticality status owner_key service_key",
+        [
+            "site_key", "site_name", "application_key", "application_name", "environment", "criticality", "status",
+            "owner_key", "service_key",
+        ],
     ),
     "alerts": Subject(
         lambda estate: estate.alerts,
-        """alert_key entity_type severity status title description metric_name metric_value threshold_value
-        opened_at entity_key""",
+        [
+            "alert_key", "entity_type", "severity", "status", "title", "description", "metric_name", "metric_value",
+            "threshold_value", "opened_at", "entity_key",
+        ],
     ),
     "server_connectivity": Subject(
         attachment_view,
-        """site_key site_name server_key server_name rack_key rack_name interface_name mac_address
-        server_ip_addresses switch_key switch_name switch_interface switch_vendor vlan_id vrf_name cidr
-        connection_status redundancy_role upstream_core_01 upstream_core_02 upstream_firewall upstream_router""",
+        [
+            "site_key", "site_name", "server_key", "server_name", "rack_key", "rack_name", "interface_name",
+            "mac_address", "server_ip_addresses", "switch_key", "switch_name", "switch_interface", "switch_vendor",
+            "vlan_id", "vrf_name", "cidr", "connection_status", "redundancy_role", "upstream_core_01",
+            "upstream_core_02", "upstream_firewall", "upstream_router",
+        ],
     ),
     "connectivity_paths": Subject(
         path_view,
-        """site_key site_name router firewall l3_switch vlan_key vlan_id vrf_name cidr server_key server_name vm_key
-        vm_name cluster_key node_name pod_name phase application_key application_name service_key path_status
-        pod_uid""",
+        [
+            "site_key", "site_name", "router", "firewall", "l3_switch", "vlan_key", "vlan_id", "vrf_name", "cidr",
+            "server_key", "server_name", "vm_key", "vm_name", "cluster_key", "node_name", "pod_name", "phase",
+            "application_key", "application_name", "service_key", "path_status", "pod_uid",
+        ],
     ),
     "dci_connectivity": Subject(
         backbone_view,
-        """link_key source_site_key source_site_name source_device_key target_site_key target_site_name
-        target_device_key provider bandwidth_bps bandwidth_gbps utilization_pct latency_ms status""",
+        [
+            "link_key", "source_site_key", "source_site_name", "source_device_key", "target_site_key",
+            "target_site_name", "target_device_key", "provider", "bandwidth_bps", "bandwidth_gbps", "utilization_pct",
+            "latency_ms", "status",
+        ],
     ),
 }

@@ -9,7 +9,7 @@ from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import side_by_side
 from coldaisle.plans.scope import TimeRange, during
 from coldaisle.sources.estate import Estate
-from coldaisle.streaming.findings import ANOMALIES, FORECAST_IS_AT_RISK, FORECASTS, INCIDENTS, ROOT_CAUSES, FindingKind
+from coldaisle.streaming.findings import ANOMALIES, FORECASTS, FORECAST_IS_AT_RISK, INCIDENTS, ROOT_CAUSES, FindingKind
 
 
 def _confidence_pct(fraction: str) -> str:

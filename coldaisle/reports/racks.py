@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.numbers import band, percent
-from coldaisle.operators.relational import aggregate, stack, sums
-from coldaisle.plans.compute import rack_view, server_totals, with_counts, with_latest_readings
+from coldaisle.operators.relational import aggregate, stack, sums, with_counts
+from coldaisle.plans.compute import rack_view, server_totals, with_latest_readings
 from coldaisle.plans.network import is_switch_for
 from coldaisle.plans.placement import hosts, racked, racks
 from coldaisle.plans.scope import EVERYTHING, Scope

@@ -9,8 +9,8 @@ from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.numbers import percent, whole_percent
 from coldaisle.functions.text import rank_of
 from coldaisle.operators.ordering import number_rows
-from coldaisle.operators.relational import aggregate, aggregate_with_total, stack, sums
-from coldaisle.plans.compute import WORST_FIRST, site_view, with_counts, with_latest_readings
+from coldaisle.operators.relational import aggregate, aggregate_with_total, stack, sums, with_counts
+from coldaisle.plans.compute import WORST_FIRST, site_view, with_latest_readings
 from coldaisle.plans.network import backbone_view, is_switch_for, link_ends
 from coldaisle.plans.placement import racked, racked_servers, racks
 from coldaisle.plans.scope import EVERYTHING, Scope

@@ -15,13 +15,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import utc_date
 from coldaisle.operators.dedupe import first_per_key, last_per_key, stored_for
 from coldaisle.operators.relational import extend, stack
 from coldaisle.session import materialize, shared_dir
-from coldaisle.sinks.folders import Folder
-from coldaisle.sources.estate import escape_glob
 
 _BATCH = "batch="
 _SCHEMA_FILE = "_schema.json"

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from coldaisle.folders import escape_glob
 from coldaisle.sources.schemas import SCHEMAS
 
 
@@ -52,8 +51,3 @@ class Estate:
         if self.data_dir is None:
             raise ValueError(f"the table {name} was not supplied and there is no data folder to read it from")
         return f"{escape_glob(str(self.data_dir))}/{name}.parquet"
-
-
-def escape_glob(path: str) -> str:
-    """A path that Spark's readers take literally."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -6,9 +6,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal
-from coldaisle.sinks.folders import Folder
-from coldaisle.sources.estate import Estate, escape_glob
+from coldaisle.sources.estate import Estate
 
 
 def watch_landing(

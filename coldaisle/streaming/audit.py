@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coldaisle.functions.times import bucket_start
-from coldaisle.operators.relational import aggregate
-from coldaisle.sinks.tables import Store
+from coldaisle.operators.relational import aggregate, sums
+from coldaisle.sinks.tables import KeyedTable, Log, Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import EVENT_STATUS, IS_REJECTION
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
@@ -37,23 +39,35 @@ def event_audit_stream(
 
 
 def event_rate_per_minute(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP, lateness: str | None = None
 ) -> DataFrame:
-    """Count published events per minute of receipt and source type as they stream in; a resend never counts."""
+    """Count published events per minute of receipt and source type as they stream in; a resend never counts.
+
+    By default this is exact, at the price of a ledger of all message ids. A caller who knows that events and
+    their repeats arrive within some ``lateness``, such as ``"1 hour"``, can have bounded state instead.
+    """
     store = Store(spark, store_dir)
-    seen, rates = store.log("seen_messages"), store.keyed("event_rates", _MINUTE_KEY)
-    deliveries = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch).selectExpr(
-        "message_id", "msg_offset", "source_type", f"{IS_REJECTION} AS is_rejected",
-        f"{bucket_start('received_at', timedelta(minutes=1))} AS minute_start",
+    rates = store.keyed("event_rates", _MINUTE_KEY)
+    events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
+    deliveries = events.selectExpr(
+        "message_id", "msg_offset", "source_type", "received_at", f"{IS_REJECTION} AS is_rejected"
     )
+    if lateness:
+        consume("recent_event_rates", _watermarked_rates(deliveries, lateness), rates.upsert, store, pace, "update")
+    else:
+        consume("event_rates", deliveries, partial(_count_unseen, store.log("seen_messages"), rates), store, pace)
+    return rates.read()
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return aggregate(counts, _MINUTE_KEY, "sum(event_count) AS event_count")
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        seen.append_unseen(batch, ["message_id"], "msg_offset", batch_id)
-        published = seen.added_by(batch_id).where("NOT is_rejected")
-        rates.fold(published.selectExpr(*_MINUTE_KEY, "1L AS event_count"), add_up, batch_id)
+def _count_unseen(seen: Log, rates: KeyedTable, deliveries: DataFrame, batch_id: int) -> None:
+    seen.append_unseen(deliveries, ["message_id"], "msg_offset", batch_id)
+    published = seen.added_by(batch_id).where("NOT is_rejected")
+    minute = f"{bucket_start('received_at', timedelta(minutes=1))} AS minute_start"
+    ones = published.selectExpr(minute, "source_type", "1L AS event_count")
+    rates.fold(ones, lambda counts: aggregate(counts, _MINUTE_KEY, *sums("event_count")), batch_id)
 
-    consume("event_rates", deliveries, count, store, pace)
-    return rates.read()
+
+def _watermarked_rates(deliveries: DataFrame, lateness: str) -> DataFrame:
+    once = deliveries.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["message_id"])
+    minutes = once.where("NOT is_rejected").groupBy(F.window("received_at", "1 minute"), "source_type").count()
+    return minutes.selectExpr("window.start AS minute_start", "source_type", "count AS event_count")

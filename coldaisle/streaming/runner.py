@@ -30,7 +30,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def consume(name: str, stream: DataFrame, consumer: Consumer, store: Store, pace: Pace = CATCH_UP) -> None:
+def consume(
+    name: str, stream: DataFrame, consumer: Consumer, store: Store, pace: Pace = CATCH_UP, output_mode: str = "append"
+) -> None:
     """Feed a stream to a consumer, resuming where the last run with this store ended.
 
     A store belongs to the stream of one ``name``: another would take its batches for its own and skip them.
@@ -49,6 +51,7 @@ def consume(name: str, stream: DataFrame, consumer: Consumer, store: Store, pace
     query = (
         stream.writeStream.foreachBatch(consume_adaptively)
         .option("checkpointLocation", (checkpoints / name).uri)
+        .outputMode(output_mode)
         .trigger(**trigger)
         .start()
     )

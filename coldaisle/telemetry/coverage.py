@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import micros
-from coldaisle.operators.relational import aggregate, aggregate_with_total, or_zero, stack, sums
-from coldaisle.plans.compute import with_counts
+from coldaisle.operators.relational import aggregate, aggregate_with_total, or_zero, stack, sums, with_counts
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import first_events
-from coldaisle.plans.scope import EVERYTHING, Scope, TimeRange, in_utc
+from coldaisle.plans.scope import EVERYTHING, LAST_FOUR_DAYS, LAST_SIX_HOURS, Scope, TimeRange, in_utc
 from coldaisle.sources.estate import Estate
 from coldaisle.streaming.server_metrics import IS_SERVER_TOPIC
 from coldaisle.streaming.vm_metrics import vm_samples
-from coldaisle.telemetry.fleet import LAST_FOUR_DAYS, LAST_SIX_HOURS
 
 COLLECTOR_SUFFIX = "-node-exporter"
 FRESH_FOR = timedelta(minutes=20)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.times import utc_date
@@ -11,13 +9,10 @@ from coldaisle.operators.dedupe import last_per_key
 from coldaisle.operators.relational import ALL, aggregate, stack
 from coldaisle.plans.placement import placed_vms, racked_servers
 from coldaisle.plans.samples import as_series, newest_per_server, readings, samples, series
-from coldaisle.plans.scope import EVERYTHING, Scope, TimeRange, during
+from coldaisle.plans.scope import EVERYTHING, LAST_FOUR_DAYS, LAST_SIX_HOURS, Scope, TimeRange, during
 from coldaisle.sources.estate import Estate
 from coldaisle.streaming.vm_metrics import vm_samples
 
-LAST_FOUR_DAYS = TimeRange.last(timedelta(days=4))
-LAST_SIX_HOURS = TimeRange.last(timedelta(hours=6))
-
 SUMMED_MEASURES = ("power_consumption_watts", "error_rate_per_minute")
 AVERAGED_MEASURES = (
     "cpu_utilization_percent", "memory_utilization_percent", "disk_read_iops", "disk_write_iops",

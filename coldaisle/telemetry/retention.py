@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import literal
 from coldaisle.functions.times import utc_date
-from coldaisle.operators.relational import aggregate
-from coldaisle.plans.compute import with_counts
+from coldaisle.operators.relational import aggregate, with_counts
 from coldaisle.plans.samples import SAMPLE_KEY
 from coldaisle.plans.scope import DEFAULT_AS_OF, in_utc
 from coldaisle.session import materialize

@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests are too short to repay the optimizing compiler's work.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # No result may depend on the session's zone, so the tests run in an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -207,7 +207,7 @@ def test_diagnosis_names_the_planted_cause(spark, folder):
         "quiet": "Undetermined",
         "core": "Core network device failure",
     }
-    assert "memory_utilization_percent peaked at 97.0" in findings["leak"]["evidence"]
+    assert "Peak memory_utilization_percent: 97.0" in findings["leak"]["evidence"]
     assert any("worker died" in line for line in findings["noisy"]["evidence"])
     assert all(finding["recommendation"] for finding in findings.values())
 
