@@ -24,7 +24,7 @@ from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.text import first_that_holds, joined_key, stable_uuid, translated
 from coldaisle.functions.times import time_bucket
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, extend, lookup, sums
+from coldaisle.operators.relational import aggregate, extend, extend_once, lookup, sums
 from coldaisle.plans.network import attachments, core_devices
 from coldaisle.plans.samples import first_events, samples
 from coldaisle.session import materialize
@@ -158,11 +158,11 @@ def _telemetry_clues(estate: Estate, watched: DataFrame) -> DataFrame:
 
 
 def _log_clues(estate: Estate, watched: DataFrame) -> DataFrame:
-    line = fields_of("payload")
+    line = fields_of("IF(startswith(topic, 'logs.'), payload, NULL)")
     errors = first_events(
-        estate.topic_events,
-        "asset_id AS server_key", "observed_at", f"{line}['message'] AS message",
-        where=f"startswith(topic, 'logs.') AND upper({line}['severity']) = 'ERROR'",
+        extend_once(estate.topic_events, line=line),
+        "asset_id AS server_key", "observed_at", "line.message AS message",
+        where="upper(line.severity) = 'ERROR'",
     )
     buckets = aggregate(
         errors,

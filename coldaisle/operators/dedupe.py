@@ -29,7 +29,7 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFram
 def stored_for(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a large stored table that has the keys of a batch.
 
-    An outer or anti join from the batch would shuffle the whole table every time. This way round, Spark can
+    An outer or anti join from the batch would shuffle the whole table every time. With a semi join, Spark can
     broadcast the batch's keys if they are few, and the table is only scanned.
     """
     return stored.join(rows.selectExpr(*keys).distinct(), list(keys), "left_semi").selectExpr(*stored.columns)

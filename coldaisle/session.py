@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 
-# With these, Spark broadcasts a join side only after measuring it, and otherwise splits the hot keys.
+# With these, Spark splits the hot keys of any join whose sides are both too large to broadcast.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -135,6 +135,7 @@ class DailyLog(Log):
         stored = self.before(batch_id)
         if stored is None:
             return None
+        # One value per calendar day, however many rows there are.
         days = rows.selectExpr(utc_date("observed_at")).distinct().collect()
         return stored.where(one_of("observed_date", (day for (day,) in days)))
 

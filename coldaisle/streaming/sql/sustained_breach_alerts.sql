@@ -1,6 +1,6 @@
 -- uses: sample_series
 WITH marked AS (
-    SELECT *, lead(observed_at) OVER in_order AS next_at, count(*) FILTER (value < 85) OVER in_order AS run
+    SELECT *, lead(observed_at) OVER in_order AS next_at, sum((value < 85)::INT) OVER in_order AS run
     FROM sample_series
     WHERE metric_name = 'memory_utilization_percent'
     WINDOW in_order AS (PARTITION BY server_key ORDER BY observed_at)

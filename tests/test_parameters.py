@@ -1,12 +1,14 @@
 """Scopes, time ranges, requests and the command line: what a caller can ask for beyond the defaults."""
 
 import json
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from coldaisle import Estate, Scope, TimeRange, cli
-from coldaisle.catalog import register_views
+from coldaisle.catalog import jobs, register_views
 from coldaisle.plans.network import SiteLayout
 from coldaisle.questions.entities import SUBJECTS, InvalidRequest
 from coldaisle.questions.listings import entity_listing
@@ -153,6 +155,11 @@ def test_views_can_be_queried_in_sql(spark, odd):
     assert spark.sql("SELECT open_alerts FROM site_view WHERE site_key = 'hub-0'").first().open_alerts == 6
 
 
+def test_the_job_list_is_complete():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "JOBS.md").read_text(), re.MULTILINE)
+    assert sorted(listed) == sorted(jobs())
+
+
 def test_the_command_line_passes_options_to_a_job(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
     request = {
