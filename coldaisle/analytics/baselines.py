@@ -2,7 +2,8 @@
 
 An hour's expected value is its own mean, pulled towards that of the hours next to it. How hard to pull is
 chosen per server by leave-one-out error, which has a closed form for this model: smooth patterns borrow a lot
-from their neighbours and abrupt ones hardly anything. The same error gives the width of the normal band.
+from their neighbours and abrupt ones hardly anything. The normal band is as wide as it takes to hold most of
+the server's leave-one-out errors, so a few wild readings do not widen it.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ MIN_TRAINING_SAMPLES = 96
 # How many samples' worth of weight the neighbouring hours may get.
 PULL_STRENGTHS = (0.01, 1.0, 4.0, 16.0, 64.0)
 
-# Standard deviations on either side of a normal distribution's mean that hold 95% of it.
-_BAND_WIDTH = 1.96
+SHARE_IN_BAND = 0.95
+
+# Errors are counted in bins that grow by this factor, so a quantile is repeatable and sorts few rows.
+_BIN_GROWTH = 1.02
+_SMALLEST_ERROR = 1e-6
 
 
 def _cpu_values(metrics: DataFrame) -> DataFrame:
@@ -40,8 +44,17 @@ def _cpu_values(metrics: DataFrame) -> DataFrame:
 
 def learn_baselines(metrics: DataFrame) -> DataFrame:
     """Twenty-four rows per server that has enough samples, each with an hour's expected value and band."""
+    values = _cpu_values(metrics)
+    patterns = materialize(_daily_patterns(values))
+    return patterns.join(_band_widths(values, patterns), "server_key").selectExpr(
+        "server_key", "hour", "hour_mean", "pull", "expected_value",
+        "expected_value - width AS lower_bound", "expected_value + width AS upper_bound",
+    )
+
+
+def _daily_patterns(values: DataFrame) -> DataFrame:
     seen = aggregate(
-        _cpu_values(metrics),
+        values,
         ["server_key", "hour"],
         "struct(count(*) AS n, sum(actual_value) AS total, sum(actual_value * actual_value) AS squares) AS sums",
     )
@@ -73,12 +86,23 @@ def learn_baselines(metrics: DataFrame) -> DataFrame:
         .where("standing = 1")
         .selectExpr(
             "server_key", "hour", "hour_mean", "pull", "round(fit, 6) AS expected_value",
-            f"round(fit - {_BAND_WIDTH} * error, 6) AS lower_bound",
-            f"round(fit + {_BAND_WIDTH} * error, 6) AS upper_bound",
+            f"{factor} AS left_out_factor",
         )
     )
 
 
+def _band_widths(values: DataFrame, patterns: DataFrame) -> DataFrame:
+    error = f"greatest(abs(actual_value - expected_value) * left_out_factor, {literal(_SMALLEST_ERROR)})"
+    bins = aggregate(
+        values.join(patterns, ["server_key", "hour"]),
+        ["server_key", f"ceil(log({_BIN_GROWTH}, {error})) AS bin"],
+        "count(*) AS n",
+    )
+    share = "sum(n) OVER (PARTITION BY server_key ORDER BY bin) / sum(n) OVER (PARTITION BY server_key)"
+    wide_enough = extend(bins, share=share).where(f"share >= {SHARE_IN_BAND}")
+    return aggregate(wide_enough, ["server_key"], f"pow({_BIN_GROWTH}, min(bin)) AS width")
+
+
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """Per server and in total: the mean absolute error, that of plain hourly means, and the band's hit rate."""
     return aggregate_with_total(

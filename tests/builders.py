@@ -38,7 +38,10 @@ class DataFolder:
         for table, rows in tables.items():
             target = self.root / f"{table}.parquet"
             file = target / f"delivery-{len(list(target.iterdir())):04}.parquet"
-            pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), file)
+            # A running stream must not see the file before it is complete.
+            hidden = file.with_name(f"_{file.name}")
+            pq.write_table(pa.Table.from_pylist(list(rows), _arrow_schema(table)), hidden)
+            hidden.rename(file)
         return self.path
 
     def copy_from(self, data_dir: str, leave_out: Iterable[str] = ()) -> str:

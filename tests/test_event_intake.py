@@ -151,6 +151,17 @@ def test_feed_files_publish_up_to_their_first_bad_record(spark, data_dir, folder
     assert audited == sorted({record["message_id"] for record in records})
 
 
+def test_feed_folders_are_watched_before_they_exist(spark, folder, store_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    assert feed_file_ingest(spark, folder.path, store_dir, str(landing)).isEmpty()
+    for name in ("server", "topology", "elsewhere"):
+        (landing / name).mkdir()
+        (landing / name / "events.json").write_text(json.dumps({"server_id": name}))
+    records = feed_file_ingest(spark, folder.path, store_dir, str(landing))
+    assert values_of(records, "asset_id", "topic") == [("server", "server.metrics"), ("topology", "topology.events")]
+
+
 def test_raw_events_reach_the_telemetry_table_once(spark, data_dir, folder, store_dir):
     requests, files, servers = (read_table(data_dir, name) for name in ("gateway_requests", "landing_files", "servers"))
     halfway = sorted(request["received_at"] for request in requests)[len(requests) // 2]

@@ -1,6 +1,8 @@
 """However a stream is cut into batches, redelivered, stopped or crashed, its tables come out the same."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -125,6 +127,24 @@ def test_a_stream_may_start_before_its_first_file_and_take_one_file_per_batch(sp
     assert any("batch=1" in file for file in ledger.inputFiles())
 
 
+def test_with_an_interval_a_stream_keeps_running_until_it_is_stopped(spark, folder, store_dir):
+    session = spark.newSession()
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(event_audit_stream, session, folder.path, store_dir, Pace(interval="1 second"))
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            for offset in (1, 2):
+                folder.add(topic_events=[event(offset, "logs.system", {})])
+                while query.isActive and not Path(store_dir, "audit", f"batch={offset - 1}").exists():
+                    time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values_of(running.result(), "first_offset") == [1, 2]
+
+
 def test_a_stream_refuses_the_store_of_another(spark, folder, store_dir):
     event_audit_stream(spark, folder.path, store_dir)
     with pytest.raises(ValueError, match="audit"):

@@ -3,6 +3,9 @@
 import json
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from coldaisle import Estate, Store
 from coldaisle.ingest.uploads import (
     UploadIntake,
@@ -12,11 +15,12 @@ from coldaisle.ingest.uploads import (
     subscribe_to_rows,
 )
 from coldaisle.inventory.entities import ENTITIES, OWNERS
-from coldaisle.inventory.load import file_run_summary, inventory_csv_load
+from coldaisle.inventory.load import file_run_summary, inventory_csv_load, load_uploads
 from coldaisle.inventory.merge import InventoryMerge
+from coldaisle.sinks.tables import KeyedTable
 from coldaisle.streaming.runner import consume
 from tests.brute_force.inventory import Inventory, judge_uploads
-from tests.builders import at, landing_file
+from tests.builders import at, landing_file, site
 from tests.support import assert_same_rows, read_table, rows_of, values_of
 
 HEADER = "owner_key,name,owner_type,contact_email\n"
@@ -130,3 +134,25 @@ def test_loading_files_applies_their_rows_in_load_order(spark, data_dir, store_d
 
     runs = values_of(file_run_summary(spark, data_dir, store_dir), "file_id", "status", "rows_processed")
     assert runs == sorted(outcome(file) for file in files if file["status"] != "duplicate")
+
+
+def test_an_interrupted_load_is_finished_by_the_next_run(spark, folder, store_dir, monkeypatch):
+    def crash(*_):
+        raise OSError("the cluster went away")
+
+    # The row comes before its room, so it has to stay rejected although the room is stored by the retry.
+    uploads = [
+        landing_file(
+            1, "inventory", "rows.csv", "site_key,room_key,row_key,name\nhq,lab,a,A\n", arrived_at=at(days=-1)
+        ),
+        landing_file(2, "inventory", "rooms.csv", "site_key,room_key,name,floor,status\nhq,lab,Lab,,active\n"),
+    ]
+    estate, store = Estate(spark, folder.add(sites=[site("hq")], landing_files=uploads)), Store(spark, store_dir)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(KeyedTable, "fold", crash)
+        load_uploads(estate, store)
+    merge = load_uploads(estate, store)
+    assert values_of(merge.table(ENTITIES["rooms"]), "room_key", "applied") == [("lab", 1)]
+    assert values_of(
+        merge.run_progress.read(), "entity_type", "status"
+    ) == [("rooms", "completed"), ("rows", "rejected")]
