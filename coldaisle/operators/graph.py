@@ -1,133 +1,61 @@
 """Connected components and cheapest routes over an edge table.
 
-Both run to a fixed point. In each pass Spark deals the edges into blocks of bounded size, by edge rather than
-by vertex so that a hub is spread out. A task follows paths as far as its own block allows, and a shuffle
-then combines what the blocks found. That takes far fewer passes than advancing one edge at a time.
+Both are loops of joins and aggregates that run to a fixed point. A vertex's edges are only ever reduced or
+joined, never gathered, so a hub is spread over tasks like any other hot key.
 """
 
 from __future__ import annotations
 
-import heapq
-import itertools
-import math
-from collections import defaultdict
-from collections.abc import Callable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from coldaisle.functions.text import literal
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, stack
-from coldaisle.session import materialize, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-EDGES_PER_BLOCK = 100_000
+from coldaisle.operators.relational import aggregate, broadcast_within_limit, lookup, stack
+from coldaisle.session import materialize
 
 
-def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
-    """Give each ``vertex`` that an undirected ``(source, target)`` edge joins to another a ``component`` label.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``vertex`` that an undirected ``(source, target)`` edge joins to another its ``component``.
 
-    Every vertex joins the connected vertex with the lowest hash that any block saw, and the graph is
-    contracted. A fresh hash in each pass shrinks it by a constant factor on average, so even a long chain
-    takes a logarithmic number of passes (randomised contraction: Bögeholz, Brand and Todor, 2020).
+    A component is named after its smallest vertex. Each pass hands the larger and then the smaller neighbours of
+    every vertex to the smallest vertex in sight, until only stars are left. That halves a chain in every pass
+    (large-star and small-star: Kiveris and others, "Connected Components in MapReduce and Beyond", 2014).
     """
-    edges = materialize(_simple(edges))
-    contractions = []
-    for seed in itertools.count():
-        size = edges.count()
-        if size == 0:
-            break
-        ranked = edges.selectExpr(
-            "*", f"xxhash64({seed}, source) AS source_rank", f"xxhash64({seed}, target) AS target_rank"
+    ends = ("greatest(source, target) AS high", "least(source, target) AS low")
+    edges = edges.where("source <> target").selectExpr(*ends)
+    while True:
+        arcs = materialize(edges.distinct()).selectExpr("stack(2, high, low, low, high) AS (vertex, neighbour)")
+        sights = materialize(
+            aggregate(arcs, ["vertex"], "least(vertex, min(neighbour)) AS component", "count(*) AS degree")
         )
-        schema = "vertex string, component string, rank bigint"
-        proposals = _in_blocks(ranked, math.ceil(size / edges_per_block), _join_block, schema)
-        labels = materialize(first_per_key(proposals, ["vertex"], "rank", "component").drop("rank"))
-        contractions.append(labels)
-        edges = materialize(_simple(_relabel(_relabel(edges, "source", labels), "target", labels)))
+        if sights.where("component < vertex AND degree > 1").isEmpty():
+            return sights.select("vertex", "component")
+        handed = arcs.where("neighbour > vertex").join(sights, "vertex")
+        edges = _small_star(handed.selectExpr("neighbour AS high", "component AS low"))
 
-    # Resolving from the smallest contraction outwards joins each level once.
-    resolved = contractions.pop() if contractions else edges.toDF("vertex", "component")
-    while contractions:
-        resolved = materialize(_relabel(contractions.pop(), "component", resolved))
-    return resolved
 
+def _small_star(edges: DataFrame) -> DataFrame:
+    lowest = aggregate(edges, ["high"], "min(low) AS lowest")
+    return lookup(edges, lowest, "high", "inner").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
 
-def cheapest_routes(edges: DataFrame, origin: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+
+def cheapest_routes(edges: DataFrame, origin: str) -> DataFrame:
     """The least ``cost`` from ``origin`` to each ``vertex`` it reaches, and the fewest ``hops`` at that cost.
 
-    Edges are directed ``(source, target, cost)`` with whole, non-negative costs.
+    Edges are directed ``(source, target, cost)`` with whole, non-negative costs. Each pass follows only the edges
+    that leave a vertex which the last pass improved, so there are as many passes as the longest route has hops.
+    While that frontier is small it is broadcast, and the edges are scanned but not shuffled.
     """
-    edges = materialize(aggregate(edges.where("source <> target"), ["source", "target"], "min(cost) AS step"))
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    edges = aggregate(edges.where("source <> target"), ["source AS vertex", "target"], "min(cost) AS step")
+    edges = materialize(edges)
     best = edges.sparkSession.range(0, 1, 1, 1).selectExpr(
         f"{literal(origin)} AS vertex", "0L AS cost", "0 AS hops", "true AS improved"
     )
-    while not (frontier := best.where("improved")).isEmpty():
-        seeded = edges.join(frontier.selectExpr("vertex AS source", "cost", "hops"), "source", "left")
-        offers = _in_blocks(seeded, blocks, _route_block, "vertex string, cost bigint, hops int")
+    while size := best.selectExpr("sum(if(improved, 32 + octet_length(vertex), 0))").first()[0]:
+        offers = edges.join(broadcast_within_limit(best.where("improved"), size), "vertex")
         candidates = stack(
             best.selectExpr("vertex", "cost", "hops", "false AS improved"),
-            offers.selectExpr("*", "true AS improved"),
+            offers.selectExpr("target AS vertex", "cost + step AS cost", "hops + 1 AS hops", "true AS improved"),
         )
         best = materialize(first_per_key(candidates, ["vertex"], "cost", "hops", "improved"))
     return best.drop("improved")
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
-    return edges.where("source <> target").selectExpr(*ends).distinct()
-
-
-def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    renaming = labels.selectExpr(f"vertex AS {column}", "component AS _label")
-    return frame.join(renaming, column, "left").selectExpr(
-        f"* EXCEPT ({column}, _label)", f"coalesce(_label, {column}) AS {column}"
-    )
-
-
-def _in_blocks(edges: DataFrame, blocks: int, solve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    dealt = edges.selectExpr("*", f"pmod(xxhash64(source, target), {blocks}) AS block")
-    return dealt.groupBy("block").applyInArrow(solve, schema)
-
-
-def _rows(block: pa.Table, *columns: str) -> zip:
-    return zip(*(block[column].to_pylist() for column in columns))
-
-
-def _join_block(block: pa.Table) -> pa.Table:
-    """Union-find over one block; the root of each set is its lowest-ranked vertex."""
-    parent: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def root(vertex):
-        while parent.setdefault(vertex, vertex) != vertex:
-            parent[vertex] = parent[parent[vertex]]
-            vertex = parent[vertex]
-        return vertex
-
-    for source, target in zip(_rows(block, "source_rank", "source"), _rows(block, "target_rank", "target")):
-        low, high = sorted((root(source), root(target)))
-        parent[high] = low
-    ranks, components = zip(*map(root, parent))
-    return pa.table({"vertex": [name for _, name in parent], "component": components, "rank": ranks})
-
-
-def _route_block(block: pa.Table) -> pa.Table:
-    """Dijkstra's algorithm over one block, started from every source that came with a cost."""
-    neighbours = defaultdict(list)
-    starts = set()
-    for source, target, step, cost, hops in _rows(block, "source", "target", "step", "cost", "hops"):
-        neighbours[source].append((target, step))
-        if cost is not None:
-            starts.add((cost, hops, source))
-    queue, settled = sorted(starts), {}
-    while queue:
-        cost, hops, vertex = heapq.heappop(queue)
-        if vertex not in settled:
-            settled[vertex] = {"vertex": vertex, "cost": cost, "hops": hops}
-            for target, step in neighbours[vertex]:
-                heapq.heappush(queue, (cost + step, hops + 1, target))
-    schema = pa.schema({"vertex": pa.string(), "cost": pa.int64(), "hops": pa.int32()})
-    return pa.Table.from_pylist(list(settled.values()), schema)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from coldaisle.functions.text import literal
 
 ALL = "All"
+BROADCAST_LIMIT_BYTES = 16 << 20
 
 
 def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
@@ -92,3 +93,17 @@ def lookup(facts: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     aggregate on the join key would be joined in place. Rebalancing the summary makes the split possible.
     """
     return facts.join(summary.hint("rebalance"), on, how)
+
+
+def broadcast_within_limit(frame: DataFrame, size: int) -> DataFrame:
+    """Mark a frame of ``size`` bytes for broadcast if that is within the limit. A larger one is shuffled."""
+    return F.broadcast(frame) if size <= BROADCAST_LIMIT_BYTES else frame
+
+
+def broadcast_if_small(frame: DataFrame, variable_bytes: str = "0") -> DataFrame:
+    """Measure a materialized frame and mark it for broadcast if it is within the limit.
+
+    ``variable_bytes`` is an expression for what a row's strings and lists take.
+    """
+    row_bytes = f"{8 + 8 * len(frame.columns)} + coalesce({variable_bytes}, 0)"
+    return broadcast_within_limit(frame, frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])

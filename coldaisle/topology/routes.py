@@ -22,9 +22,9 @@ def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(alive.selectExpr("device_key AS target"), "target", "left_semi")
     )
     members = connected_components(working).withColumnRenamed("vertex", "device_key")
-    islands = aggregate(members, ["component"], "min(device_key) AS island_key", "count(*) AS island_size")
+    islands = aggregate(members, ["component"], "count(*) AS island_size")
     return estate.network_devices.join(lookup(members, islands, "component"), "device_key", "left").selectExpr(
-        "device_key", "coalesce(island_key, device_key) AS island_key", "coalesce(island_size, 1) AS island_size"
+        "device_key", "coalesce(component, device_key) AS island_key", "coalesce(island_size, 1) AS island_size"
     )
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from coldaisle.operators import relational
 from coldaisle.operators.dedupe import first_per_key, last_per_key
 from coldaisle.operators.graph import cheapest_routes, connected_components
 from coldaisle.operators.ordering import number_rows, number_within, top_rows
@@ -91,20 +92,31 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in plan_of(joined)
 
 
-def test_components_of_chains_stars_and_loops_in_small_blocks(spark):
-    chain = [(f"c{n}", f"c{n + 1}") for n in range(150)]
-    star = [("hub", f"s{n}") for n in range(60)]
-    edges = spark.createDataFrame(chain + star + [("x", "y"), ("y", "x"), ("z", "z")], "source string, target string")
-    labelled = values_of(connected_components(edges, edges_per_block=20), "component", "vertex")
-    found = {
-        frozenset(vertex for _, vertex in members) for _, members in itertools.groupby(labelled, lambda row: row[0])
-    }
-    assert found == {frozenset(itertools.chain(*part)) for part in (chain, star, [("x", "y")])}
+def test_components_of_a_long_chain_a_large_hub_and_loops(spark):
+    chain = [(f"c{n:04}", f"c{n + 1:04}") for n in range(2000)]
+    star = [("z-hub", f"s{n:04}") for n in range(5000)]
+    odd = [("x", "y"), ("y", "x"), ("z", "z"), ("x", None)]
+    edges = spark.createDataFrame(chain + star + odd, "source string, target string")
+    parts = [set(itertools.chain(*part)) for part in (chain, star, odd[:1])]
+    expected = sorted((min(part), vertex) for part in parts for vertex in part)
+    assert values_of(connected_components(edges), "component", "vertex") == expected
     assert connected_components(edges.limit(0)).isEmpty()
 
 
-@pytest.mark.parametrize("edges_per_block", [15, 1000])
-def test_cheapest_routes_equal_exhaustive_relaxation(spark, edges_per_block):
+def test_components_of_a_random_graph_equal_exhaustive_relabelling(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(-200, 200), rng.randrange(-200, 200)) for _ in range(230)]
+    labels = {vertex: vertex for edge in edges if edge[0] != edge[1] for vertex in edge}
+    for source, target in edges * 100:
+        if source != target:
+            labels[source] = labels[target] = min(labels[source], labels[target])
+    found = connected_components(spark.createDataFrame(edges, "source bigint, target bigint"))
+    assert values_of(found, "vertex", "component") == sorted(labels.items())
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, relational.BROADCAST_LIMIT_BYTES])
+def test_cheapest_routes_equal_exhaustive_relaxation(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(relational, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     rng = random.Random(3)
     edges = [(f"v{rng.randrange(25)}", f"v{rng.randrange(25)}", rng.randrange(4)) for _ in range(80)]
     best = {"v0": (0, 0)}
@@ -113,5 +125,13 @@ def test_cheapest_routes_equal_exhaustive_relaxation(spark, edges_per_block):
             offer = (best[source][0] + cost, best[source][1] + 1)
             best[target] = min(offer, best.get(target, offer))
     frame = spark.createDataFrame(edges, "source string, target string, cost bigint")
-    routes = values_of(cheapest_routes(frame, "v0", edges_per_block), "vertex", "cost", "hops")
+    routes = values_of(cheapest_routes(frame, "v0"), "vertex", "cost", "hops")
     assert len(best) > 15 and routes == sorted((vertex, *route) for vertex, route in best.items())
+
+
+def test_cheapest_routes_follow_a_long_chain_into_a_large_hub(spark):
+    chain = [(f"c{n}", f"c{n + 1}", 1) for n in range(24)]
+    spokes = [("c24", f"s{n}", 2) for n in range(5000)]
+    frame = spark.createDataFrame([*chain, *spokes, ("c0", "c24", 25)], "source string, target string, cost bigint")
+    expected = [(f"c{n}", n, n) for n in range(25)] + [(target, 26, 25) for _, target, _ in spokes]
+    assert values_of(cheapest_routes(frame, "c0"), "vertex", "cost", "hops") == sorted(expected)
