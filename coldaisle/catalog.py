@@ -6,14 +6,15 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-import coldaisle
 from coldaisle.plans import compute, network, workloads
 from coldaisle.sources.estate import Estate
 from coldaisle.topology.edges import dependency_graph
 
+JOB_PACKAGES = ("analytics", "ingest", "inventory", "questions", "reports", "streaming", "telemetry", "topology")
 VIEWS = (
     compute.site_view,
     compute.rack_view,
@@ -40,11 +41,19 @@ def register_views(estate: Estate) -> list[str]:
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name. A job is a public function whose parameters start with ``spark`` and ``data_dir``."""
-    found = {}
-    for info in pkgutil.walk_packages(coldaisle.__path__, f"{coldaisle.__name__}."):
-        if info.name.endswith("__main__"):
-            continue
-        for name, function in inspect.getmembers(importlib.import_module(info.name), inspect.isfunction):
-            if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                found[name] = function
-    return found
+    packages = [importlib.import_module(f"{__package__}.{name}") for name in JOB_PACKAGES]
+    modules = [
+        importlib.import_module(f"{package.__name__}.{info.name}")
+        for package in packages
+        for info in pkgutil.iter_modules(package.__path__)
+    ]
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
+
+
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs that one module offers, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -11,7 +11,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 from types import NoneType, UnionType
@@ -46,10 +46,10 @@ def _option_value(kind: type, text: str) -> object:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coldaisle", description="Run a data-center analytics job on Spark.")
+def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coldaisle", description="Run an analytics job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.partition("\n")[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -68,8 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig()
     logging.getLogger(__package__).setLevel(logging.INFO)
