@@ -34,7 +34,7 @@ def array_of(values: Iterable[str]) -> str:
     return f"CAST(array({', '.join(map(literal, values))}) AS array<string>)"
 
 
-def one_of(value: str, choices: Iterable[str | date]) -> str:
+def one_of(value: str, choices: Iterable[str | int | date]) -> str:
     listed = ", ".join(map(literal, choices))
     return f"({value} IN ({listed}))" if listed else "false"
 
@@ -50,7 +50,7 @@ def rank_of(value: str, ranking: Sequence[str]) -> str:
     return translated(value, {name: place for place, name in enumerate(ranking, 1)}, str(len(ranking) + 1))
 
 
-def first_that_holds(checks: Iterable[tuple[str, str]]) -> str:
+def first_that_holds(checks: Iterable[tuple[str | float, str]]) -> str:
     """The label of the first ``(label, condition)`` whose condition is true, or null if none is."""
     return f"CASE {' '.join(f'WHEN {holds} THEN {literal(label)}' for label, holds in checks)} END"
 
@@ -100,6 +100,11 @@ def stable_uuid(text: str) -> str:
     return uuid_layout(f"md5({text})")
 
 
+def stable_bucket(buckets: int, *parts: str) -> str:
+    """A number from 0 to below ``buckets`` that depends on nothing but the values."""
+    return f"CAST(pmod(xxhash64({', '.join(parts)}), {buckets}) AS int)"
+
+
 def joined_key(*parts: str) -> str:
     """Several values as one text key. Null is a value of its own and no part can run into the next."""
     return f"to_json(array({', '.join(f'CAST({part} AS string)' for part in parts)}))"

@@ -37,6 +37,8 @@ def stored_for(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataF
 
 def _pick(frame: DataFrame, keys: Sequence[str], order: Sequence[str], chooser: str) -> DataFrame:
     others = {field.name: field.dataType for field in frame.schema if field.name not in keys}
+    if not others:
+        return frame.selectExpr(*keys).distinct()
     by_one_column = len(order) == 1 and order[0] in others
     if by_one_column and all(isinstance(kind, _FIXED_WIDTH) for kind in others.values()):
         # Unpacked fixed-width columns fit a hash aggregate, which saves both sorts.

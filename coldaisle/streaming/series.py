@@ -53,7 +53,7 @@ class SeriesTracker(ABC):
 
     def _refresh(self, new: DataFrame, batch_id: int) -> None:
         buckets, series = new.selectExpr(*self.keys, "bucket").distinct(), new.selectExpr(*self.keys).distinct()
-        earlier = self.history.on_days_of(new, batch_id)
+        earlier = self.history.near(new, self.keys, batch_id, *new.columns)
         whole = new if earlier is None else stack(new, earlier.join(buckets, buckets.columns, "left_semi"))
         sliced = with_slices(whole, *self.keys, "observed_at", "msg_offset")
         self.summaries.replace(self.summarize(sliced), buckets, batch_id)
