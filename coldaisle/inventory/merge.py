@@ -99,7 +99,7 @@ class _Batch:
         """The deliveries that earlier batches leave to be judged, marking the messages that these rejected."""
         if not self.merge.retry_rejected:
             messages = first_per_key(messages, ["message_id"], "position")
-        applied = self.merge.applied_messages.before(self.batch_id)
+        applied = self.merge.applied_messages.near(messages, ["message_id"], self.batch_id)
         if applied is None:
             return extend(messages, was_rejected="false")
         rejected = self.merge.rejected_rows.before(self.batch_id)
@@ -126,11 +126,11 @@ class _Batch:
             return stack(self._stored(entity), self.messages.selectExpr("position").limit(0))
         return stack(self._stored(entity), self._applied(entity).selectExpr(*entity.key, "position"))
 
-    def _held(self, entity: Entity) -> DataFrame:
-        """Every unique value that a key has or ever had."""
+    def _held(self, entity: Entity, wanted: DataFrame) -> DataFrame:
+        """Every key that has or ever had one of the ``wanted`` unique values."""
         current = rules.claims(entity, self._stored(entity))
-        former = self.merge.claims[entity.name].before(self.batch_id)
-        return current if former is None else stack(current, former)
+        former = self.merge.claims[entity.name].near(wanted, ["claim"], self.batch_id, "holder")
+        return stored_for(wanted, current if former is None else stack(current, former), ["claim"])
 
     def _settle(self, route: str) -> DataFrame:
         messages = self.messages.where(f"route = '{route}'")

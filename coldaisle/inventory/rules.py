@@ -10,13 +10,14 @@ A message is thus judged by joining it to those minimums, and entities are judge
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from coldaisle.functions.text import joined_key, literal, stable_uuid
+from coldaisle.functions.text import blank_to_null, joined_key, literal, stable_uuid
 from coldaisle.inventory.cells import read_cells
 from coldaisle.inventory.entities import ENTITIES, RACKS, RACK_ADDRESS, Entity
+from coldaisle.operators.dedupe import stored_for
 from coldaisle.operators.relational import aggregate, extend, lookup, stack
 
 UPLOAD_SOURCE = "customer-csv"
@@ -26,18 +27,24 @@ _NEW_RACK_ID = stable_uuid(joined_key(*RACKS.key))
 ByEntity = Callable[[Entity], DataFrame]
 
 
-def judge(entity: Entity, messages: DataFrame, sightings: ByEntity, held: ByEntity) -> DataFrame:
+def judge(
+    entity: Entity, messages: DataFrame, sightings: ByEntity, held: Callable[[Entity, DataFrame], DataFrame]
+) -> DataFrame:
     """Every delivery with its typed cells and the ``error`` that rejects it at its position, if any.
 
     ``sightings`` gives an entity's stored rows, whose position is null, together with its applied messages.
-    ``held`` gives the ``claims`` on its unique values that were made before this batch.
+    ``held`` gives the ``claims`` on some of its unique values that were made before this batch. Stored tables are
+    narrowed to what the messages name before they are aggregated, so a small batch does not shuffle them.
     """
     rows = read_cells(messages, entity.cells)
     if entity.parents:
-        rows = _with_parent(entity, rows, sightings)
+        rows = _with_parent(entity, rows, sightings, messages)
     if entity.is_racked:
-        rows = _with_rack(rows, sightings(RACKS))
-    return _with_unique_values(entity, rows, held(entity)) if entity.unique else rows
+        rows = _with_rack(rows, stored_for(_named(messages, RACK_ADDRESS), sightings(RACKS), RACK_ADDRESS))
+    if entity.unique:
+        wanted = _named(messages, entity.unique).selectExpr(f"{joined_key(*entity.unique)} AS claim")
+        rows = _with_unique_values(entity, rows, held(entity, wanted))
+    return rows
 
 
 def settle(judged: DataFrame) -> DataFrame:
@@ -107,7 +114,11 @@ def _existed(since: str) -> str:
     return f"({since} < struct(position AS position)) IS TRUE"
 
 
-def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity) -> DataFrame:
+def _named(messages: DataFrame, text_cells: Sequence[str]) -> DataFrame:
+    return messages.selectExpr(*(f"{blank_to_null(f'data[{literal(name)}]')} AS {name}" for name in text_cells))
+
+
+def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity, messages: DataFrame) -> DataFrame:
     parents = [ENTITIES[name] for name in entity.parents]
     if len(parents) == 1:
         link, seen = list(parents[0].key), sightings(parents[0])
@@ -121,7 +132,7 @@ def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity) -> DataFr
                 for parent in parents
             )
         )
-    rows = lookup(rows, aggregate(seen, link, _SINCE), link)
+    rows = lookup(rows, aggregate(stored_for(_named(messages, link), seen, link), link, _SINCE), link)
     if entity.parent_is_optional:
         outcome = {name: f"IF({_existed('since')}, {name}, NULL)" for name in link}
     else:

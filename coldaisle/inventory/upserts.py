@@ -34,7 +34,8 @@ def inventory_merge_stream(
 
 def _merge(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, *family: Entity) -> InventoryMerge:
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
-    merge = InventoryMerge(store, estate, family, retry_rejected=False)
+    # A rejected message can only fare better later on if its parent is merged by the same job.
+    merge = InventoryMerge(store, estate, family, retry_rejected=entities.ROOMS in family)
     consume(
         f"{family[-1].name}_merge",
         _row_messages(estate, pace).where(one_of("entity_type", merge.tables)),

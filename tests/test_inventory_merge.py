@@ -58,7 +58,7 @@ def component_rows(inventory: Inventory) -> list[dict]:
 def test_a_family_merged_alone(case, merged_alone, data_dir):
     inventory, family, rows = Inventory(data_dir), FAMILIES[case], merged_alone[case].result()
     messages = [message for message in read_table(data_dir, "inventory_messages") if message["entity_type"] in family]
-    inventory.consume(messages, retry_rejected=False)
+    inventory.consume(messages, retry_rejected=case == "upsert_racks")
     for row in inventory.tables["racks"].values():
         row["is_new"] = "created_at" in row
     is_components = case == "upsert_server_components"
