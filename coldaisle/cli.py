@@ -1,6 +1,7 @@
 """The command line: ``python -m coldaisle <job> --data-dir <folder> [options]``.
 
-A job's options are its function's parameters, so the two cannot drift apart.
+A job's options are its function's parameters, so the two cannot drift apart. Keyword-only parameters take
+DataFrames or functions, and are only available from Python.
 """
 
 from __future__ import annotations
@@ -58,6 +59,8 @@ def build_parser(offered: Mapping[str, Callable] | None = None) -> argparse.Argu
         )
         kinds = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.kind is parameter.KEYWORD_ONLY:
+                continue
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=partial(_option_value, kinds[parameter.name]),

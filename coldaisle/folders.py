@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,17 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def files(self) -> Iterator[tuple[str, int, int]]:
+        """The path, modification time in milliseconds and length of every file at any depth, hidden ones aside."""
+        for entry in self._file_system.listStatus(self._path) if self.exists() else ():
+            path = entry.getPath().toString()
+            if path.rpartition("/")[2].startswith((".", "_")):
+                continue
+            if entry.isDirectory():
+                yield from Folder(self.spark, path).files()
+            else:
+                yield path, entry.getModificationTime(), entry.getLen()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open((self / name)._path)
         try:

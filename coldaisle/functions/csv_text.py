@@ -21,13 +21,14 @@ def utf8_text(content: str) -> str:
     return f"try_validate_utf8(CAST({content} AS string))"
 
 
-def csv_rows(text: str) -> str:
-    """The records of a CSV text, each a list of untrimmed cells, without empty lines or a byte-order mark."""
+def csv_records(text: str) -> str:
+    """The records of a CSV text as they are written, without empty lines or a byte-order mark."""
     body = f"IF(startswith({text}, {literal(_BYTE_ORDER_MARK)}), substring({text}, 2), {text})"
-    return f"transform(regexp_extract_all({body}, {literal(_RECORD)}, 0), line -> {_cells('line')})"
+    return f"regexp_extract_all({body}, {literal(_RECORD)}, 0)"
 
 
-def _cells(line: str) -> str:
+def csv_cells(line: str) -> str:
+    """The untrimmed cells of one record."""
     inside, after = (f"regexp_extract(cell, {literal(_QUOTED_CELL)}, {group})" for group in (1, 2))
     unquoted = f"""IF(startswith(cell, '"'), concat(replace({inside}, '""', '"'), {after}), cell)"""
     written = f"regexp_extract_all(concat(',', {line}), {literal(f',({_CELL})')}, 1)"

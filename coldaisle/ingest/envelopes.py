@@ -10,7 +10,7 @@ from coldaisle.functions.text import blank_to_null, one_of, translated, trimmed
 from coldaisle.functions.times import as_instant
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, TOPICS, decode, encode
+from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, TOPICS, RecordSink, decode, encode
 
 # The known source types, each with the topic that its events go to unless they name one.
 DEFAULT_TOPICS = {
@@ -65,13 +65,14 @@ def topic_is_refused(topic: str) -> str:
 
 
 class Publisher:
-    """Writes envelopes to the topic log, and the first of each message id to the audit table.
+    """Writes envelopes to the topic log and to an optional ``sink``, and the first of each message id to the audit table.
 
     Besides their own fields the envelopes have a ``position``, a ``supplied_id`` and, if they are dead
     letters, an ``error_code``.
     """
 
-    def __init__(self, store: Store):
+    def __init__(self, store: Store, sink: RecordSink | None = None):
+        self.sink = sink
         self.topics = store.log("topics", partition_by=["topic"])
         self.audit = store.log("audit")
 
@@ -90,6 +91,9 @@ class Publisher:
             lambda: self.topics.append(messages, batch_id),
             lambda: self.audit.append_unseen(entries, ["message_id"], "position", batch_id),
         )
+        if self.sink:
+            in_order = self.topics.added_by(batch_id).sortWithinPartitions("position")
+            self.sink(in_order.select("topic", "key", "value"), batch_id)
 
     def published(self, *keep: str) -> DataFrame:
         return decode(self.topics.read().where("headers.error_code IS NULL"), *keep)

@@ -1,23 +1,25 @@
 """CSV and JSON files of event records, dropped into the five feed folders.
 
-A file's records are published in order up to its first bad one. That is decided inside the file's own row, so
-intake needs no shuffle.
+A file's records are published in order up to its first bad one. The task that holds a file only cuts it into
+records. Those are spread over the cluster to be checked, and the first bad one is a minimum per file.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.csv_text import cells_by_name, csv_rows, utf8_text
+from coldaisle.functions.csv_text import cells_by_name, csv_cells, csv_records, utf8_text
 from coldaisle.functions.json_text import edited_object, field_or, fields_of, is_json, is_string, json_of, opens_with
 from coldaisle.functions.text import first_that_holds, joined_key, one_of, stable_uuid, translated, uuid_layout
 from coldaisle.ingest.envelopes import ERROR_MESSAGE, Publisher, normalized_fields, topic_is_refused
-from coldaisle.operators.relational import extend_once, stack
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.landing import landing_stream
-from coldaisle.sources.topics import DEAD_LETTER_TOPIC, FILE_REJECTED, arrival_position
+from coldaisle.sources.landing import Landing
+from coldaisle.sources.topics import DEAD_LETTER_TOPIC, FILE_REJECTED, RecordSink, arrival_position
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 # The feed folders, each with the source type and the topic of its records.
@@ -37,16 +39,16 @@ _FALLBACKS = {
     "source_system": "concat(folder, '-file')",
     "topic": translated("folder", {folder: topic for folder, (_, topic) in FEEDS.items()}),
     "event_type": "concat(folder, '.record')",
-    "asset_id": "coalesce(nullif(raw.sent.server_id, ''), nullif(raw.sent.device_id, ''), raw.sent.pod_id)",
-    "observed_at": "raw.sent.timestamp",
+    "asset_id": "coalesce(nullif(sent.server_id, ''), nullif(sent.device_id, ''), sent.pod_id)",
+    "observed_at": "sent.timestamp",
 }
-_ENVELOPE = normalized_fields(lambda name: field_or("raw.sent", name, _FALLBACKS.get(name, "NULL")))
+_ENVELOPE = normalized_fields(lambda name: field_or("sent", name, _FALLBACKS.get(name, "NULL")))
 _NOT_PAYLOAD = (*_ENVELOPE, "timestamp")
 
 _FILE_FAULTS = (
-    ("UNREADABLE_FILE", "records IS NULL"),
-    ("MISSING_HEADERS", "lacks_header"),
-    ("EMPTY_FILE", "size(records) = 0"),
+    ("UNREADABLE_FILE", "items IS NULL"),
+    ("MISSING_HEADERS", "size(lines) = 0"),
+    ("EMPTY_FILE", "size(items) = 0"),
 )
 _RECORD_FAULTS = (
     ("INVALID_JSON_RECORD", "record.payload IS NULL"),
@@ -57,69 +59,81 @@ _RECORD_FAULTS = (
 _FILE_COLUMNS = ("file_id", "arrived_at", "folder", "file_name")
 
 
-def judge_feed_files(files: DataFrame) -> DataFrame:
-    """Each feed file with the normalized ``records`` that it publishes and its ``error_code``, if any."""
-    members = ", ".join(f"{value} AS {name}" for name, value in _ENVELOPE.items())
-    rows = extend_once(
-        _with_raw_records(files.where(IS_FEED_FILE)),
-        records=f"transform(raw_records, raw -> struct({members}, raw.payload AS payload))",
-    )
-    rows = extend_once(rows, faults=f"transform(records, record -> {first_that_holds(_RECORD_FAULTS)})")
-    good_ones = "array_position(array_append(transform(faults, fault -> fault IS NULL), false), false) - 1"
-    return rows.selectExpr(
-        *_FILE_COLUMNS, "content", "source_type",
-        "sha2(content, 256) AS sha256",
-        f"coalesce({first_that_holds(_FILE_FAULTS)}, get(array_compact(faults), 0)) AS error_code",
-        f"coalesce(slice(records, 1, CAST({good_ones} AS int)), array()) AS records",
+@dataclass(frozen=True)
+class JudgedFeeds:
+    """Every feed file with its ``error_code``, if any, and the normalized ``records`` that get published."""
+
+    files: DataFrame
+    records: DataFrame
+
+    def envelopes(self) -> DataFrame:
+        return stack(_record_envelopes(self.records), _rejection_envelopes(self.files))
+
+
+def judge_feed_files(files: DataFrame) -> JudgedFeeds:
+    opened = materialize(_opened(files.where(IS_FEED_FILE)))
+    records = materialize(_checked(spread_elements(opened.drop("content"), "file_id", "items", "item")))
+    stops = aggregate(records.where("fault IS NOT NULL"), ["file_id"], "min(struct(nth, fault)) AS stop")
+    stops = broadcast_if_small(materialize(stops), "24 + octet_length(stop.fault)")
+    outcomes = opened.join(stops, "file_id", "left").selectExpr(
+        *_FILE_COLUMNS, "sha256", "coalesce(file_fault, stop.fault) AS error_code",
+        "coalesce(stop.nth, array_size(items), 0L) AS records_published", "content",
     )
+    return JudgedFeeds(outcomes, records.join(stops, "file_id", "left").where("stop IS NULL OR nth < stop.nth"))
 
 
-def _with_raw_records(files: DataFrame) -> DataFrame:
-    """Add ``raw_records``: the fields sent and the payload of each record, or null if the file is unreadable."""
+def _opened(files: DataFrame) -> DataFrame:
+    """Add ``items``, the text of each record: null for one that is no JSON object, and for an unreadable file."""
     as_list = f"IF({opens_with('text', '[')}, text, concat('[', text, ']'))"
     rows = extend_once(files, text=utf8_text("content"))
     rows = extend_once(
         rows,
-        lines=f"IF({_IS_CSV}, {csv_rows('text')}, NULL)",
+        lines=f"IF({_IS_CSV}, {csv_records('text')}, NULL)",
         listed=f"IF(NOT {_IS_CSV} AND {is_json('text')}, {as_list}, NULL)",
     )
-    csv_maps = f"transform(filter(lines, (cells, nth) -> nth > 0), cells -> {cells_by_name('lines[0]', 'cells')})"
-    csv_payload = json_of(f"map_filter(sent, (name, value) -> NOT {one_of('name', _NOT_PAYLOAD)})")
     json_objects = (
         "zip_with(from_json(listed, 'array<string>'), coalesce(from_json(listed, 'array<variant>'), array()), "
         f"(item, typed) -> IF(startswith(item, '{{') AND NOT {is_string('typed')}, item, NULL))"
     )
-    json_payload = edited_object("item", drop=_NOT_PAYLOAD)
-    return rows.selectExpr(
-        *_FILE_COLUMNS, "content", "arrived_at AS received_at", "size(lines) = 0 AS lacks_header",
-        f"{translated('folder', {folder: kind for folder, (kind, _) in FEEDS.items()})} AS source_type",
-        f"""IF({_IS_CSV},
-            transform({csv_maps}, sent -> struct(sent AS sent, {csv_payload} AS payload)),
-            transform({json_objects}, item -> struct({fields_of("item")} AS sent, {json_payload} AS payload))
-        ) AS raw_records""",
+    return extend_once(rows, items=f"IF({_IS_CSV}, slice(lines, 2, size(lines)), {json_objects})").selectExpr(
+        *_FILE_COLUMNS, "content", "items", "sha2(content, 256) AS sha256",
+        f"{csv_cells('get(lines, 0)')} AS header", f"{first_that_holds(_FILE_FAULTS)} AS file_fault",
+    )
+
+
+def _checked(items: DataFrame) -> DataFrame:
+    """Each item as a normalized ``record`` with its ``fault``, if any."""
+    source_type = translated("folder", {folder: kind for folder, (kind, _) in FEEDS.items()})
+    rows = extend(items, received_at="arrived_at", source_type=source_type)
+    rows = extend_once(rows, cells=f"IF({_IS_CSV}, {csv_cells('item')}, NULL)")
+    rows = extend_once(rows, sent=f"IF({_IS_CSV}, {cells_by_name('header', 'cells')}, {fields_of('item')})")
+    csv_payload = json_of(f"map_filter(sent, (name, value) -> NOT {one_of('name', _NOT_PAYLOAD)})")
+    payload = f"IF({_IS_CSV}, {csv_payload}, {edited_object('item', drop=_NOT_PAYLOAD)})"
+    members = ", ".join(f"{value} AS {name}" for name, value in _ENVELOPE.items())
+    return extend_once(rows, record=f"struct({members}, {payload} AS payload)").selectExpr(
+        "file_id", "arrived_at", "sha256", "source_type", "nth", "record", f"{first_that_holds(_RECORD_FAULTS)} AS fault"
     )
 
 
-def record_envelopes(judged: DataFrame) -> DataFrame:
-    """The published records. Ids come from the file's checksum, so a copied file repeats its original's."""
-    numbered = judged.selectExpr("*", "posexplode(records) AS (nth, record)")
-    return numbered.selectExpr(
+def _record_envelopes(records: DataFrame) -> DataFrame:
+    """Ids come from the file's checksum, so a copied file repeats its original's."""
+    return records.selectExpr(
         f"""{uuid_layout("format_string('%.24s%08x', sha256, nth + 1)")} AS message_id""",
         "source_type", "record.*", "arrived_at AS received_at", "'{}' AS labels",
         f"{arrival_position('arrived_at', 'feed', 'file_id', 'nth + 1')} AS position",
     )
 
 
-def rejection_envelopes(judged: DataFrame) -> DataFrame:
+def _rejection_envelopes(files: DataFrame) -> DataFrame:
     """A dead letter for each rejected file."""
-    return judged.where("error_code IS NOT NULL").selectExpr(
+    return files.where("error_code IS NOT NULL").selectExpr(
         f"{stable_uuid(joined_key('file_id', 'sha256'))} AS message_id",
         "'json' AS source_type", "concat(folder, '-file') AS source_system",
         f"'{DEAD_LETTER_TOPIC}' AS topic", f"'{FILE_REJECTED}' AS event_type",
         *(f"CAST(NULL AS string) AS {name}" for name in ("asset_id", "site_id", "supplied_id")),
         "arrived_at AS observed_at", "arrived_at AS received_at", "false AS is_simulated", "'{}' AS labels",
         f"{json_of(f'struct(file_name AS file, error_code, {ERROR_MESSAGE} AS error)')} AS payload",
-        f"{arrival_position('arrived_at', 'feed', 'file_id', 'size(records) + 1')} AS position",
+        f"{arrival_position('arrived_at', 'feed', 'file_id', 'records_published + 1')} AS position",
         "error_code",
     )
 
@@ -132,14 +146,11 @@ class FeedArchive:
         self.rejected = store.log("rejected_feed_files")
         self.reports = store.log("feed_error_reports", file_format="json")
 
-    def __call__(self, judged: DataFrame, batch_id: int) -> None:
-        files = judged.selectExpr(
-            *_FILE_COLUMNS, "sha256", "error_code", "CAST(size(records) AS bigint) AS records_published", "content"
-        )
+    def __call__(self, files: DataFrame, batch_id: int) -> None:
         rejected = files.where("error_code IS NOT NULL")
         reports = rejected.selectExpr("* EXCEPT (content)", f"{ERROR_MESSAGE} AS error_message")
         run_together(
-            judged.sparkSession,
+            files.sparkSession,
             lambda: self.archive.append(files.where("error_code IS NULL"), batch_id),
             lambda: self.rejected.append(rejected, batch_id),
             lambda: self.reports.append(reports, batch_id),
@@ -152,17 +163,18 @@ class FeedArchive:
         )
 
 
-def _run_feeds(spark: SparkSession, data_dir: str, store: Store, landing_dir: str | None, pace: Pace) -> None:
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(batch)
+def _run_feeds(estate: Estate, store: Store, landing_dir: str | None, pace: Pace, sink: RecordSink | None) -> None:
+    def take_in(files: DataFrame, batch_id: int) -> None:
+        judged = judge_feed_files(files)
         run_together(
-            spark,
-            lambda: Publisher(store)(stack(record_envelopes(judged), rejection_envelopes(judged)), batch_id),
-            lambda: FeedArchive(store)(judged, batch_id),
+            store.spark,
+            lambda: Publisher(store, sink)(judged.envelopes(), batch_id),
+            lambda: FeedArchive(store)(judged.files, batch_id),
         )
 
-    files = landing_stream(Estate(spark, data_dir), landing_dir, FEEDS, pace.files_per_batch)
-    consume("feeds", judge_feed_files(files), take_in, store, pace)
+    landing = Landing(estate, store, landing_dir, FEEDS)
+    files = landing.stream(pace.files_per_batch).where(IS_FEED_FILE)
+    consume("feeds", files, take_in, store, pace, poll=landing.pick_up)
 
 
 def feed_file_ingest(
@@ -171,10 +183,12 @@ def feed_file_ingest(
     store_dir: str | None = None,
     landing_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    *,
+    sink: RecordSink | None = None,
 ) -> DataFrame:
     """Publish the records of the feed folders' CSV and JSON files as events with replay-stable ids."""
     store = Store(spark, store_dir)
-    _run_feeds(spark, data_dir, store, landing_dir, pace)
+    _run_feeds(Estate(spark, data_dir), store, landing_dir, pace, sink)
     records = Publisher(store).published("position.item_id AS file_id", "position.record_number")
     return records.selectExpr(
         "* EXCEPT (received_at, labels, payload)",
@@ -192,5 +206,5 @@ def feed_file_outcomes(
 ) -> DataFrame:
     """Run feed intake and return, per file, how many records it published and why it was rejected, if it was."""
     store = Store(spark, store_dir)
-    _run_feeds(spark, data_dir, store, landing_dir, pace)
+    _run_feeds(Estate(spark, data_dir), store, landing_dir, pace, sink=None)
     return FeedArchive(store).outcomes()

@@ -11,7 +11,7 @@ from coldaisle.operators.relational import extend_once
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, EVENT_REJECTED, arrival_position
+from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, EVENT_REJECTED, RecordSink, arrival_position
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 MAX_BODY_BYTES = 1024 * 1024
@@ -73,19 +73,26 @@ def _screened(requests: DataFrame) -> DataFrame:
     return extend_once(rows, error_code=first_that_holds(_FAULTS))
 
 
-def _run_gateway(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace) -> Publisher:
+def _run_gateway(
+    spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, sink: RecordSink | None = None
+) -> Publisher:
     store = Store(spark, store_dir)
-    publish = Publisher(store)
+    publish = Publisher(store, sink)
     envelopes = request_envelopes(Estate(spark, data_dir).stream("gateway_requests", pace.files_per_batch))
     consume("gateway", envelopes, lambda batch, batch_id: publish(materialize(batch), batch_id), store, pace)
     return publish
 
 
 def gateway_event_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    sink: RecordSink | None = None,
 ) -> DataFrame:
     """Validate posted events, normalize them, publish them by topic and audit them; return the accepted ones."""
-    accepted = _run_gateway(spark, data_dir, store_dir, pace).published(
+    accepted = _run_gateway(spark, data_dir, store_dir, pace, sink).published(
         "position.item_id AS request_id", "headers.supplied_id"
     )
     return accepted.selectExpr(*dict.fromkeys(["request_id", "message_id", "supplied_id", *ENVELOPE_FIELDS]))

@@ -1,28 +1,92 @@
-"""Both intake channels and the server metric consumer as a single stream."""
+"""Event intake and the server metric consumers as a single stream into one telemetry table."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import array_of
 from coldaisle.ingest.envelopes import Publisher
-from coldaisle.ingest.feeds import (
-    FEEDS,
-    IS_FEED_FILE,
-    FeedArchive,
-    judge_feed_files,
-    record_envelopes,
-    rejection_envelopes,
-)
+from coldaisle.ingest.feeds import FEEDS, IS_FEED_FILE, FeedArchive, judge_feed_files
 from coldaisle.ingest.gateway import request_envelopes
-from coldaisle.operators.relational import stack
+from coldaisle.operators.relational import extend, stack
+from coldaisle.plans.samples import SAMPLE_KEY
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.landing import landing_stream
-from coldaisle.sources.topics import CHANNELS
+from coldaisle.sources.landing import Landing
+from coldaisle.sources.topics import CHANNELS, RecordSink
+from coldaisle.streaming import server_metrics
+from coldaisle.streaming.payloads import Quarantine
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
-from coldaisle.streaming.server_metrics import CollectorConsumer
+from coldaisle.telemetry.table import TelemetryTable
+
+
+class TelemetryIntake:
+    """Publishes posted requests and feed files, and stores the server samples among them.
+
+    With ``from_topics`` it also stores rich metric messages and collector envelopes, which take precedence in that
+    order. Each kind of input has a quarantine of its own.
+    """
+
+    def __init__(self, store: Store, estate: Estate, from_topics: bool = False, sink: RecordSink | None = None):
+        self.store, self.estate, self.from_topics = store, estate, from_topics
+        self.publish = Publisher(store, sink)
+        self.telemetry = TelemetryTable(store)
+
+    def run(self, landing_dir: str | None, pace: Pace) -> TelemetryTable:
+        landing, limit = Landing(self.estate, self.store, landing_dir, FEEDS), pace.files_per_batch
+        streams = {
+            "request": self.estate.stream("gateway_requests", limit),
+            "file": landing.stream(limit).where(IS_FEED_FILE),
+        }
+        if self.from_topics:
+            streams["rich"] = self.estate.stream("server_metrics", limit)
+            streams["event"] = self.estate.stream("topic_events", limit).where(server_metrics.IS_SERVER_TOPIC)
+        arrivals = stack(*(stream.selectExpr(f"struct(*) AS {kind}") for kind, stream in streams.items()))
+        name = "all_telemetry" if self.from_topics else "raw_telemetry"
+        consume(name, arrivals, self, self.store, pace, poll=landing.pick_up)
+        return self.telemetry
+
+    def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
+        steps = [self._rich, self._collected, self._raw] if self.from_topics else [self._raw]
+        samples = run_together(arrivals.sparkSession, *(partial(step, arrivals, batch_id) for step in steps))
+        self.telemetry.add(samples, batch_id)
+
+    def _rich(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        checked = server_metrics.check_rich_messages(_only(arrivals, "rich"), self.estate.reopened().servers)
+        kept = (*SAMPLE_KEY, *server_metrics.PROVENANCE, "metrics")
+        Quarantine(self.store, *kept, name="rich_quarantine")(checked, batch_id)
+        return extend(server_metrics.rich_samples(checked), message_key="server_key", channel="'rich'")
+
+    def _collected(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        return extend(self._samples(_only(arrivals, "event"), "collector_quarantine", batch_id), channel="'collector'")
+
+    def _raw(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
+        posted, judged = run_together(
+            arrivals.sparkSession,
+            lambda: materialize(request_envelopes(_only(arrivals, "request"))),
+            lambda: judge_feed_files(_only(arrivals, "file")),
+        )
+        envelopes = stack(posted, judged.envelopes())
+        samples, *_ = run_together(
+            arrivals.sparkSession,
+            lambda: self._samples(envelopes.withColumnRenamed("position", "msg_offset"), "quarantine", batch_id),
+            lambda: self.publish(envelopes, batch_id),
+            lambda: FeedArchive(self.store)(judged.files, batch_id),
+        )
+        return extend(samples, channel=f"{array_of(CHANNELS)}[msg_offset.channel]")
+
+    def _samples(self, events: DataFrame, quarantine: str, batch_id: int) -> DataFrame:
+        checked = materialize(server_metrics.check_collector_events(events, self.estate.reopened().servers))
+        Quarantine(self.store, name=quarantine)(checked, batch_id)
+        samples = server_metrics.with_uncollected(server_metrics.collected_readings(checked))
+        return extend(samples, message_key="event_id")
+
+
+def _only(arrivals: DataFrame, kind: str) -> DataFrame:
+    return arrivals.where(f"{kind} IS NOT NULL").selectExpr(f"{kind}.*")
 
 
 def raw_events_to_telemetry(
@@ -31,31 +95,13 @@ def raw_events_to_telemetry(
     store_dir: str | None = None,
     landing_dir: str | None = None,
     pace: Pace = CATCH_UP,
+    *,
+    sink: RecordSink | None = None,
 ) -> DataFrame:
     """Carry server metrics from posted requests and feed files all the way into the telemetry table."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
-    collect = CollectorConsumer(store, estate)
-
-    def take_in(batch: DataFrame, batch_id: int) -> None:
-        posted, judged = run_together(
-            spark,
-            lambda: materialize(request_envelopes(batch.where("request IS NOT NULL").selectExpr("request.*"))),
-            lambda: materialize(judge_feed_files(batch.selectExpr("file.*"))),
-        )
-        envelopes = stack(posted, record_envelopes(judged), rejection_envelopes(judged))
-        run_together(
-            spark,
-            lambda: Publisher(store)(envelopes, batch_id),
-            lambda: FeedArchive(store)(judged, batch_id),
-            lambda: collect(envelopes.withColumnRenamed("position", "msg_offset"), batch_id),
-        )
-
-    requests = estate.stream("gateway_requests", pace.files_per_batch)
-    files = landing_stream(estate, landing_dir, FEEDS, pace.files_per_batch).where(IS_FEED_FILE)
-    arrivals = stack(requests.selectExpr("struct(*) AS request"), files.selectExpr("struct(*) AS file"))
-    consume("raw_telemetry", arrivals, take_in, store, pace)
-    return collect.telemetry.read().selectExpr(
-        "server_key", "observed_at", f"{array_of(CHANNELS)}[msg_offset.channel] AS channel", "source",
+    telemetry = TelemetryIntake(Store(spark, store_dir), Estate(spark, data_dir), sink=sink).run(landing_dir, pace)
+    return telemetry.read().selectExpr(
+        "server_key", "observed_at", "channel", "source",
         "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
         "temperature_celsius", "network_latency_ms", "available",
     )

@@ -1,22 +1,26 @@
-"""Inventory CSV uploads: routed by name, skipped if they are copies, and accepted or rejected as a whole."""
+"""Inventory CSV uploads: routed by name, skipped if they are copies, and accepted or rejected as a whole.
+
+The task that holds a file only cuts it into records. Those are spread over the cluster to be parsed and checked.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.csv_text import cells_by_name, csv_rows, utf8_text
+from coldaisle.functions.csv_text import cells_by_name, csv_cells, csv_records, utf8_text
 from coldaisle.functions.json_text import json_of
 from coldaisle.functions.text import array_of, first_that_holds, literal, rank_of, stable_uuid, translated, trimmed
 from coldaisle.inventory.entities import ENTITIES
-from coldaisle.operators.dedupe import first_per_key, stored_for
-from coldaisle.operators.relational import extend, extend_once, stack
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
-from coldaisle.sinks.tables import Store
+from coldaisle.sinks.tables import Log, Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.landing import landing_stream
+from coldaisle.sources.landing import Landing
 from coldaisle.sources.schemas import SCHEMAS
 from coldaisle.sources.topics import SCHEMA_VERSION, follow
-from coldaisle.streaming.runner import CATCH_UP, Pace, consume
+from coldaisle.streaming.runner import CATCH_UP, Consumer, Pace, consume
 
 UPLOAD_FOLDER = "inventory"
 ROW_TOPIC = "inventory.events"
@@ -33,89 +37,110 @@ _ENTITY_PREFIX = f"^({'|'.join(sorted(ENTITIES, key=len, reverse=True))})(_|[.]c
 _EXPECTED_COLUMNS = "CASE entity_type {} END".format(
     " ".join(f"WHEN '{name}' THEN {array_of(entity.columns)}" for name, entity in ENTITIES.items())
 )
-_HAS_DATA = trimmed("array_join(cells, '')") + " <> ''"
+# Only a record without any letter or digit has to be parsed to tell whether it is blank.
+_HAS_DATA = f"""(line.text RLIKE '[a-z0-9]' OR {trimmed(f"array_join({csv_cells('line.text')}, '')")} <> '')"""
 
 # A file is rejected for the first of these that applies.
 _FAULTS = {
     "UNSUPPORTED_FILE": ("entity_type = 'unsupported'", "The file name does not start with a known entity."),
-    "INVALID_CSV": ("records IS NULL", "The file is not UTF-8 text."),
+    "INVALID_CSV": ("NOT is_text", "The file is not UTF-8 text."),
     "INVALID_HEADERS": (
         "size(missing_columns) + size(unexpected_columns) > 0",
         "The header does not have exactly the entity's columns.",
     ),
-    "MALFORMED_ROW": ("size(malformed_rows) > 0", "The row has more or fewer cells than the header."),
-    "EMPTY_FILE": ("size(data_rows) = 0", "The file has a header but no data."),
+    "MALFORMED_ROW": ("is_malformed", "The row has more or fewer cells than the header."),
+    "EMPTY_FILE": ("rows_received = 0", "The file has a header but no data."),
 }
+ERROR_MESSAGE = translated("error_code", {code: text for code, (_, text) in _FAULTS.items()})
+_FAULT = first_that_holds((code, applies) for code, (applies, _) in _FAULTS.items())
+
+
+@dataclass(frozen=True)
+class JudgedUploads:
+    """Every upload with its ``status``, the ``rows`` of the published ones and the ``errors`` of the rejected ones."""
+
+    files: DataFrame
+    rows: DataFrame
+    errors: DataFrame
 
 
-def upload_stream(estate: Estate, landing_dir: str | None, pace: Pace) -> DataFrame:
-    return landing_stream(estate, landing_dir, [UPLOAD_FOLDER], pace.files_per_batch).where(_IS_UPLOAD)
+def consume_uploads(
+    name: str, estate: Estate, consumer: Consumer, store: Store, landing_dir: str | None, pace: Pace
+) -> None:
+    landing = Landing(estate, store, landing_dir, [UPLOAD_FOLDER])
+    consume(name, landing.stream(pace.files_per_batch).where(_IS_UPLOAD), consumer, store, pace, poll=landing.pick_up)
 
 
-def judge_uploads(files: DataFrame, earlier_runs: DataFrame | None = None) -> DataFrame:
-    """Each upload with its ``status``, the ``data_rows`` that it publishes and its ``errors``.
+def judge_uploads(files: DataFrame, file_runs: Log, batch_id: int) -> JudgedUploads:
+    """A file is a duplicate if an earlier one, here or in ``file_runs``, had the same entity and bytes.
 
-    A file is a duplicate if an earlier one, here or in ``earlier_runs``, had the same entity and bytes.
     Duplicates are found from checksums alone and are never parsed.
     """
     routed = f"coalesce(nullif(regexp_extract(lower(file_name), '{_ENTITY_PREFIX}'), ''), 'unsupported')"
     uploads = files.where(_IS_UPLOAD).selectExpr("*", f"{routed} AS entity_type", "sha2(content, 256) AS sha256")
-    arrival = ("arrived_at", "file_name", "file_id")
-    originals = first_per_key(uploads.selectExpr(*_RUN_KEY, *arrival), _RUN_KEY, *arrival)
-    if earlier_runs is not None:
-        originals = originals.join(stored_for(uploads, earlier_runs, _RUN_KEY), _RUN_KEY, "left_anti")
-    marked = uploads.join(originals.selectExpr("file_id", "true AS is_original"), "file_id", "left")
-
-    fault = first_that_holds((code, applies) for code, (applies, _) in _FAULTS.items())
-    judged = extend_once(_parsed(marked), error_code=f"IF(is_original, {fault}, NULL)")
+    arrivals = uploads.selectExpr(*_RUN_KEY, "struct(arrived_at, file_name, file_id) AS arrival")
+    originals = file_runs.unseen(arrivals, _RUN_KEY, "arrival", batch_id)
+    originals = broadcast_if_small(materialize(originals.selectExpr("arrival.file_id", "true AS is_original")))
+    opened = materialize(_opened(uploads.join(originals, "file_id", "left")))
+
+    readable = extend(opened, is_malformed="true").where(f"{_FAULT} = 'MALFORMED_ROW'")
+    readable = readable.selectExpr(*_LOAD_ORDER, *_RUN_KEY, "file_run_id", "header", "rows_received", "lines")
+    records = spread_elements(readable, "file_id", "lines", "line")
+    records = materialize(extend(records, cells=csv_cells("line.text"), row_number="line.number").drop("line"))
+    malformed = records.where("size(cells) <> size(header)")
+    spoiled = broadcast_if_small(materialize(malformed.selectExpr("file_id", "true AS is_malformed").distinct()))
+
+    judged = extend(opened.join(spoiled, "file_id", "left"), error_code=f"IF(is_original, {_FAULT}, NULL)")
     is_published = "is_original AND error_code IS NULL"
-    return judged.selectExpr(
-        "file_id", "arrived_at", "file_name", *_RUN_KEY, f"{_RUN_ID} AS file_run_id",
+    outcomes = judged.selectExpr(
+        "file_id", "arrived_at", "file_name", *_RUN_KEY, "file_run_id",
         f"CASE WHEN {is_published} THEN 'published' WHEN is_original THEN 'rejected' ELSE 'duplicate' END AS status",
-        "error_code",
-        f"{rank_of('entity_type', list(ENTITIES))} AS load_order",
-        f"CAST(IF({is_published}, size(data_rows), 0) AS bigint) AS rows_published",
-        "content", "header", f"IF({is_published}, data_rows, NULL) AS data_rows",
-        f"IF(error_code IS NULL, NULL, {_errors()}) AS errors",
+        "error_code", "rows_received", f"IF({is_published}, rows_received, 0) AS rows_published", "content",
     )
+    published = records.where("nth < rows_received").join(spoiled, "file_id", "left_anti")
+    return JudgedUploads(outcomes, extend(published, row_number=f"nth + {_FIRST_ROW}"), _errors(judged, malformed))
 
 
-def _parsed(marked: DataFrame) -> DataFrame:
-    rows = extend_once(marked, text=f"IF(is_original, {utf8_text('content')}, NULL)")
-    rows = extend_once(rows, lines=csv_rows("text"))
+def _opened(marked: DataFrame) -> DataFrame:
+    """Add the ``header`` and the other ``lines``. The ``rows_received`` that are not blank come first."""
+    rows = extend_once(marked, records=csv_records(f"IF(is_original, {utf8_text('content')}, NULL)"))
+    numbered = "transform(records, (text, nth) -> struct(nth + 1 AS number, text AS text))"
     rows = extend_once(
-        rows, header="coalesce(get(lines, 0), array())", records="filter(lines, (cells, nth) -> nth > 0)"
+        rows,
+        header=f"coalesce({csv_cells('get(records, 0)')}, array())",
+        filled=f"filter({numbered}, line -> line.number >= {_FIRST_ROW} AND {_HAS_DATA})",
+        blank=f"filter({numbered}, line -> line.number >= {_FIRST_ROW} AND NOT {_HAS_DATA})",
     )
-    numbered = f"transform(records, (cells, nth) -> struct(nth + {_FIRST_ROW} AS row_number, cells AS cells))"
-    return extend_once(
+    return extend(
         rows,
+        file_run_id=_RUN_ID,
+        load_order=rank_of("entity_type", list(ENTITIES)),
+        is_text="records IS NOT NULL",
         missing_columns=f"array_except({_EXPECTED_COLUMNS}, header)",
         unexpected_columns=f"filter(header, name -> NOT array_contains({_EXPECTED_COLUMNS}, name))",
-        malformed_rows=f"filter({numbered}, record -> size(record.cells) <> size(header))",
-        data_rows=f"filter(records, cells -> {_HAS_DATA})",
+        rows_received="coalesce(array_size(filled), 0L)",
+        lines="concat(filled, blank)",
+    ).drop("records", "filled", "blank")
+
+
+def _errors(judged: DataFrame, malformed: DataFrame) -> DataFrame:
+    """One error per malformed row, or else one for the header or the whole file."""
+    of_whole_files = judged.where("error_code NOT IN ('MALFORMED_ROW', 'INVALID_HEADERS')")
+    errors = stack(
+        of_whole_files.drop("missing_columns", "unexpected_columns"),
+        extend(judged.where("error_code = 'INVALID_HEADERS'"), row_number="1", cells="header"),
+        extend(malformed, error_code="'MALFORMED_ROW'"),
+    )
+    return errors.selectExpr(
+        "file_id", "file_name", "entity_type", "row_number", "error_code",
+        *(f"coalesce({name}, array()) AS {name}" for name in ("missing_columns", "unexpected_columns")),
+        f"{ERROR_MESSAGE} AS error_message", "cells",
     )
 
 
-def _errors() -> str:
-    """A rejected file's errors: one per malformed row, or else one for the header or the whole file."""
-    places = """CASE error_code
-        WHEN 'MALFORMED_ROW' THEN malformed_rows
-        WHEN 'INVALID_HEADERS' THEN array(struct(1 AS row_number, header AS cells))
-        ELSE array(NULL) END"""
-    message = translated("error_code", {code: text for code, (_, text) in _FAULTS.items()})
-    return f"""transform({places}, place -> struct(
-        place.row_number AS row_number,
-        error_code,
-        IF(error_code = 'INVALID_HEADERS', missing_columns, array()) AS missing_columns,
-        IF(error_code = 'INVALID_HEADERS', unexpected_columns, array()) AS unexpected_columns,
-        {message} AS error_message,
-        place.cells AS cells))"""
-
-
-def row_messages(judged: DataFrame) -> DataFrame:
+def row_messages(judged: JudgedUploads) -> DataFrame:
     """One message per published row. ``position`` is the load order: by upload, then parents first."""
-    rows = extend(judged.selectExpr("*", "posexplode(data_rows) AS (nth, cells)"), row_number=f"nth + {_FIRST_ROW}")
-    return rows.selectExpr(
+    return judged.rows.selectExpr(
         "concat(sha256, ':', row_number) AS message_id",
         "file_run_id", "file_name", "entity_type", "row_number", "arrived_at AS received_at",
         f"transform_values({cells_by_name('header', 'cells')}, (name, cell) -> {trimmed('cell')}) AS data",
@@ -151,25 +176,28 @@ class UploadIntake:
         judged = self.judge(files, batch_id)
         run_together(files.sparkSession, lambda: self.record(judged, batch_id), lambda: self.publish(judged, batch_id))
 
-    def judge(self, files: DataFrame, batch_id: int) -> DataFrame:
-        return materialize(judge_uploads(files, self.file_runs.before(batch_id)))
+    def judge(self, files: DataFrame, batch_id: int) -> JudgedUploads:
+        return judge_uploads(files, self.file_runs, batch_id)
 
-    def record(self, judged: DataFrame, batch_id: int) -> None:
-        files = judged.drop("load_order", "header", "data_rows", "errors")
-        reports = judged.where("status = 'rejected'").selectExpr("file_id", "file_name", "entity_type", "errors")
+    def record(self, judged: JudgedUploads, batch_id: int) -> None:
+        files = judged.files
+        runs = files.withColumn("completed_at", files.selectExpr("max(arrived_at)").scalar()).drop("content")
+        file = ["file_id", "file_name", "entity_type"]
+        error = f"struct({', '.join(judged.errors.drop(*file).columns)})"
+        reports = aggregate(judged.errors, file, f"sort_array(collect_list({error})) AS errors")
         run_together(
-            judged.sparkSession,
-            lambda: self.file_runs.append(files.where("status <> 'duplicate'").drop("content"), batch_id),
+            files.sparkSession,
+            lambda: self.file_runs.append(runs.where("status <> 'duplicate'"), batch_id),
             lambda: self.archive.append(files.where("status <> 'rejected'"), batch_id),
             lambda: self.rejected.append(files.where("status = 'rejected'"), batch_id),
-            lambda: self.errors.append(reports.selectExpr("file_id", "file_name", "inline(errors)"), batch_id),
+            lambda: self.errors.append(judged.errors.drop("entity_type"), batch_id),
             lambda: self.reports.append(reports, batch_id),
         )
 
-    def publish(self, judged: DataFrame, batch_id: int) -> None:
+    def publish(self, judged: JudgedUploads, batch_id: int) -> None:
         fields = "message_id, file_run_id, file_name, entity_type, row_number, received_at, false AS is_simulated, data"
         value = json_of(f"struct('{SCHEMA_VERSION}' AS schema_version, {fields})")
-        in_order = judged.where("status = 'published'").repartitionByRange(*_LOAD_ORDER)
+        in_order = replace(judged, rows=judged.rows.repartitionByRange(*_LOAD_ORDER, "row_number"))
         messages = row_messages(in_order).selectExpr(
             f"'{ROW_TOPIC}' AS topic", "file_run_id AS key", f"{value} AS value", "position"
         )
@@ -181,7 +209,7 @@ def _run_intake(
 ) -> UploadIntake:
     store = Store(spark, store_dir)
     intake = UploadIntake(store)
-    consume("uploads", upload_stream(Estate(spark, data_dir), landing_dir, pace), intake, store, pace)
+    consume_uploads("uploads", Estate(spark, data_dir), intake, store, landing_dir, pace)
     return intake
 
 

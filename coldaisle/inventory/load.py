@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from coldaisle.ingest.uploads import UploadIntake, row_messages, upload_stream
+from coldaisle.ingest.uploads import ERROR_MESSAGE, UploadIntake, consume_uploads, row_messages
 from coldaisle.inventory.merge import InventoryMerge
+from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import aggregate, or_zero, stack
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.streaming.runner import CATCH_UP, Pace, consume
+from coldaisle.streaming.runner import CATCH_UP, Pace
 
 
 def load_uploads(
@@ -25,7 +27,7 @@ def load_uploads(
             store.spark, lambda: intake.record(judged, batch_id), lambda: merge(row_messages(judged), batch_id)
         )
 
-    consume("csv_load", upload_stream(estate, landing_dir, pace), load, store, pace)
+    consume_uploads("csv_load", estate, load, store, landing_dir, pace)
     return merge
 
 
@@ -62,17 +64,22 @@ def file_run_summary(
     landing_dir: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Load inventory CSV files and show how each distinct file fared, from its structure down to its rows."""
+    """Load inventory CSV files and show how each distinct file fared, newest first, with the reason for a rejection.
+
+    Jobs never read the clock, so ``completed_at`` is the newest arrival in the batch that settled the file.
+    """
     store = Store(spark, store_dir)
-    progress = load_uploads(Estate(spark, data_dir), store, landing_dir, pace).run_progress.read()
-    merged = progress.selectExpr("file_run_id", "status AS merge_status", "rows_processed", "rows_rejected")
-    return (
-        UploadIntake(store)
-        .file_runs.read()
-        .join(merged, "file_run_id", "left")
-        .selectExpr(
-            "file_run_id", "file_id", "file_name", "entity_type", "arrived_at AS received_at",
-            "coalesce(merge_status, status) AS status", "error_code", "rows_published",
-            *or_zero("rows_processed", "rows_rejected"),
-        )
+    merge = load_uploads(Estate(spark, data_dir), store, landing_dir, pace)
+    merged = merge.run_progress.read().selectExpr(
+        "file_run_id", "status AS merge_status", "rows_processed", "rows_rejected"
+    )
+    reasons = aggregate(merge.rejected_rows.read(), ["file_run_id"], "min(struct(row_number, error_message)) AS first")
+    in_merge = "concat('Rows rejected: ', rows_rejected, '. In row ', first.row_number, ', ', first.error_message, '.')"
+    runs = UploadIntake(store).file_runs.read().join(merged, "file_run_id", "left").join(reasons, "file_run_id", "left")
+    summary = runs.selectExpr(
+        "file_run_id", "file_id", "file_name", "entity_type", "arrived_at AS received_at", "completed_at",
+        "coalesce(merge_status, status) AS status", "error_code", "rows_received", "rows_published",
+        *or_zero("rows_processed", "rows_rejected"),
+        f"coalesce({ERROR_MESSAGE}, {in_merge}) AS error_summary",
     )
+    return number_rows(summary, [F.desc("received_at"), "file_name", "file_id"], "list_position")

@@ -13,6 +13,8 @@ from coldaisle.functions.text import literal
 ALL = "All"
 BROADCAST_LIMIT_BYTES = 16 << 20
 
+_ELEMENTS_PER_SHARE = 1024
+
 
 def aggregate(frame: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
     """Group by ``keys`` and compute ``measures``; both may be written as ``expression AS name``."""
@@ -107,3 +109,9 @@ def broadcast_if_small(frame: DataFrame, variable_bytes: str = "0") -> DataFrame
     """
     row_bytes = f"{8 + 8 * len(frame.columns)} + coalesce({variable_bytes}, 0)"
     return broadcast_within_limit(frame, frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
+
+
+def spread_elements(frame: DataFrame, key: str, elements: str, name: str) -> DataFrame:
+    """One row per element of a list, as ``name`` with its place ``nth``. A long list is spread over many tasks."""
+    rows = frame.selectExpr(f"* EXCEPT ({elements})", f"posexplode({elements}) AS (nth, {name})")
+    return rows.repartition(key, F.expr(f"nth DIV {_ELEMENTS_PER_SHARE}"))

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.folders import escape_glob
 from coldaisle.sources.schemas import SCHEMAS
 
+# By default a file stream skips a new file that is a week older than the newest, as a backfill's files are.
+READ_FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
+
 
 class Estate:
     """The tables ``<data_dir>/<name>.parquet``, each a file or a folder, as attributes: ``estate.servers``.
 
     A keyword argument stands in for the table of that name, so any table can come from a catalog, a
-    database or the output of another job instead.
+    database, a broker's stream or the output of another job instead.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
@@ -37,7 +40,9 @@ class Estate:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream from its start. Files must be added to it in delivery order."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        if name in self._supplied:
+            return self._supplied[name]
+        reader = self.spark.readStream.schema(SCHEMAS[name]).options(**READ_FILES_OF_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless it is given a pattern, which may match a lone file too.

@@ -4,40 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal
-from coldaisle.sources.estate import Estate
+from coldaisle.operators.relational import extend, stack
+from coldaisle.sinks.tables import Store
+from coldaisle.sources.estate import READ_FILES_OF_ANY_AGE, Estate
+from coldaisle.sources.schemas import SCHEMAS
 
+_LISTING = pa.schema({"path": pa.string(), "modified": pa.int64(), "length": pa.int64()})
 
-def watch_landing(
-    spark: SparkSession, landing_dir: str, folders: Iterable[str], files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream each CSV and JSON file under ``<landing_dir>/<folder>/`` once, shaped like ``landing_files``.
 
-    Uploaders write ``name.csv.uploading`` and rename it when done. Files are known by their path and left in
-    place, so a new upload needs a new name or a sub-folder of its own.
+class Landing:
+    """The CSV and JSON files under ``<landing_dir>/<folder>/``, or without that the estate's ``landing_files``.
+
+    Uploaders write ``name.csv.uploading`` and rename it when done. Spark's file stream knows a file by its path alone
+    and skips empty ones, so it cannot watch such a folder. Instead, each *pickup* copies the files whose path,
+    modification time or length is new into a log in the store, and that log is streamed. Files stay in place.
     """
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{csv,json}"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    root = Folder(spark, landing_dir).absolute_uri()
-    watched = f"{escape_glob(root)}/{{{','.join(folders)}}}"
-    return spark.readStream.load(watched, "binaryFile", schema, **options).selectExpr(
-        "xxhash64(path) AS file_id",
-        "modificationTime AS arrived_at",
-        f"split_part(substring(path, length({literal(root)}) + 2), '/', 1) AS folder",
-        "split_part(path, '/', -1) AS file_name",
-        "content",
-    )
-
-
-def landing_stream(
-    estate: Estate, landing_dir: str | None, folders: Iterable[str], files_per_batch: int | None
-) -> DataFrame:
-    """The files of a real landing folder if one is given, or else the estate's table of dropped files."""
-    if landing_dir is None:
-        return estate.stream("landing_files", files_per_batch)
-    return watch_landing(estate.spark, landing_dir, folders, files_per_batch)
+
+    def __init__(self, estate: Estate, store: Store, landing_dir: str | None, folders: Iterable[str]):
+        self.estate = estate
+        self.root = landing_dir and Folder(estate.spark, Folder(estate.spark, landing_dir).absolute_uri())
+        self.folders = list(folders)
+        self.pickups = store.log("landing_pickups")
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Each file once, shaped like ``landing_files``. A pickup is one upload, so it is never split over batches."""
+        if not self.root:
+            return self.estate.stream("landing_files", files_per_batch)
+        self.pick_up()
+        reader = self.estate.spark.readStream.schema(SCHEMAS["landing_files"]).options(**READ_FILES_OF_ANY_AGE)
+        return reader.option("recursiveFileLookup", "true").parquet(escape_glob(self.pickups.folder.uri))
+
+    def pick_up(self) -> None:
+        """Take what is new. It all gets one arrival time, that of its newest file, and later than any before."""
+        if not self.root:
+            return
+        spark, earlier, batch_id = self.estate.spark, self.pickups.batches(), self.pickups.next_batch()
+        found = (file for name in self.folders for file in (self.root / name).files())
+        listing = [dict(zip(_LISTING.names, file)) for file in found if file[0].endswith((".csv", ".json"))]
+        listed = spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))
+        new = self.pickups.unseen(listed, _LISTING.names, "path", batch_id).toArrow()
+        if earlier and not len(new):
+            return
+
+        files = extend(spark.createDataFrame(new).where("length = 0"), content="X''")
+        if paths := [escape_glob(file["path"]) for file in new.to_pylist() if file["length"]]:
+            filled = spark.read.load(paths, "binaryFile")
+            files = stack(files, extend(filled, modified="unix_millis(modificationTime)"))
+        times = new["modified"].to_pylist()
+        if earlier:
+            times += self.pickups.added_by(earlier[-1]).selectExpr("unix_millis(max(arrived_at)) + 1").first()
+        picked = files.selectExpr(
+            *_LISTING.names,
+            f"xxhash64({', '.join(_LISTING.names)}) AS file_id",
+            f"timestamp_millis({max(filter(None, times), default=0)}) AS arrived_at",
+            f"split_part(substring(path, length({literal(self.root.uri)}) + 2), '/', 1) AS folder",
+            "split_part(path, '/', -1) AS file_name",
+            "content",
+        )
+        self.pickups.append(picked, batch_id)

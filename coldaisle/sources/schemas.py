@@ -103,6 +103,14 @@ SCHEMAS = {
         description string, metric_name string, metric_value double, threshold_value double,
         opened_at timestamp, acknowledged_at timestamp, resolved_at timestamp
     """,
+    "owner_directory": "owner_key string, owner_name string, owner_type string, contact_email string",
+    "business_services": """
+        service_key string, service_name string, criticality string, service_tier string, status string,
+        owner_key string, description string
+    """,
+    "rack_details": """
+        rack_id string, room_name string, row_name string, temperature_c decimal(5,2), humidity_pct decimal(5,2)
+    """,
     "server_metrics": f"""
         msg_offset bigint, event_id string, server_key string, source string, observed_at timestamp,
         is_simulated boolean,

@@ -6,13 +6,15 @@ writes, plus each message's arrival ``position`` and ``headers``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.json_text import json_of, with_raw_fields
 from coldaisle.functions.text import literal, one_of
-from coldaisle.operators.relational import extend_once
+from coldaisle.operators.relational import extend, extend_once
+from coldaisle.sources.estate import READ_FILES_OF_ANY_AGE, Estate
+from coldaisle.sources.schemas import SCHEMAS
 
 SCHEMA_VERSION = "1.0"
 
@@ -61,6 +63,9 @@ ENVELOPE_FIELDS = {**_PLAIN_FIELDS, "labels": "string", "payload": "string"}
 CHANNELS = ("gateway", "feed", "analytics")
 _POSITION = "struct<arrived_at timestamp, channel int, item_id bigint, record_number int>"
 
+# Takes a batch's ``(topic, key, value)`` records and its number. A retried batch is handed over again.
+RecordSink = Callable[[DataFrame, int], None]
+
 
 def arrival_position(arrived_at: str, channel: str, item_id: str, record_number: str = "0") -> str:
     """A value that puts the envelopes of all channels in arrival order without a global sequence."""
@@ -86,7 +91,7 @@ def follow(
 ) -> DataFrame:
     """Stream the ``value`` of some topics of another job's topic log, with a ``position`` in delivery order."""
     schema = f"value string, position {position_type}, batch bigint, topic string"
-    messages = spark.readStream.schema(schema).parquet(topic_log)
+    messages = spark.readStream.schema(schema).options(**READ_FILES_OF_ANY_AGE).parquet(topic_log)
     wanted = messages.where(f"{one_of('topic', topics)} AND batch >= {from_batch}")
     return wanted.selectExpr("value", "struct(batch, position) AS position")
 
@@ -97,3 +102,22 @@ def subscribe(spark: SparkSession, topic_log: str, topics: Sequence[str], from_b
     Here ``msg_offset`` is a struct rather than a number; consumers only ever compare it.
     """
     return decode(follow(spark, topic_log, topics, _POSITION, from_batch), "position AS msg_offset")
+
+
+def fed_by(estate: Estate, records: DataFrame | None) -> Estate:
+    """The estate with its two message streams taken from a stream of broker ``records``, if one is given.
+
+    Records have ``topic``, ``key`` and ``value``. They are ordered by their ``offset`` if they have one, as Kafka's
+    do, and else by the batch that brought them. Rich metric messages are told from envelopes by their ``metrics``.
+    """
+    if records is None:
+        return estate
+    offset = "offset" if "offset" in records.columns else "unix_micros(current_timestamp())"
+    ordered = extend(records, msg_offset=f"struct({offset} AS offset, xxhash64(topic, key, value) AS record)")
+    parsed = extend_once(ordered, rich=f"from_json(CAST(value AS string), {literal(SCHEMAS['server_metrics'])})")
+    is_rich = "topic = 'server.metrics' AND rich.metrics IS NOT NULL"
+    events = decode(parsed.where(f"NOT ({is_rich})"), "msg_offset", "topic AS delivered_on")
+    return estate.reopened(
+        server_metrics=parsed.where(is_rich).selectExpr("msg_offset", "rich.* EXCEPT (msg_offset)"),
+        topic_events=events.drop("topic").withColumnRenamed("delivered_on", "topic"),
+    )

@@ -85,8 +85,8 @@ def read_samples(events: DataFrame, fields: Sequence[Field], assets: DataFrame,
 class Quarantine:
     """Invalid deliveries with the reason, each kept once however often it is redelivered."""
 
-    def __init__(self, store: Store, *columns: str):
-        self.table = store.log("quarantine")
+    def __init__(self, store: Store, *columns: str, name: str = "quarantine"):
+        self.table = store.log(name)
         self.columns = columns or ("message_id", "topic", "event_type", "asset_id", "site_id", "observed_at", "payload")
 
     def rejects(self, checked: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from coldaisle.functions.text import literal
 from coldaisle.session import SKEW_SETTINGS
 from coldaisle.sinks.tables import Store
 
@@ -31,11 +32,18 @@ CATCH_UP = Pace()
 
 
 def consume(
-    name: str, stream: DataFrame, consumer: Consumer, store: Store, pace: Pace = CATCH_UP, output_mode: str = "append"
+    name: str,
+    stream: DataFrame,
+    consumer: Consumer,
+    store: Store,
+    pace: Pace = CATCH_UP,
+    output_mode: str = "append",
+    poll: Callable[[], None] | None = None,
 ) -> None:
     """Feed a stream to a consumer, resuming where the last run with this store ended.
 
     A store belongs to the stream of one ``name``: another would take its batches for its own and skip them.
+    While the stream keeps running, ``poll`` is called once per interval to bring in what it is to read.
     """
     checkpoints = store.folder / _CHECKPOINT
     if others := set(checkpoints.names()) - {name}:
@@ -56,9 +64,13 @@ def consume(
         .start()
     )
     try:
+        if poll and pace.interval:
+            (interval,) = store.spark.sql(f"SELECT INTERVAL {literal(pace.interval)}").first()
+            while not query.awaitTermination(max(interval.total_seconds(), 1)):
+                poll()
         query.awaitTermination()
     finally:
         query.stop()
-    if store.folder.names() == [_CHECKPOINT]:
+    if not (checkpoints / name / "commits").names():
         # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
         consumer(store.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)

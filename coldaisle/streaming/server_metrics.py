@@ -8,16 +8,18 @@ from coldaisle.functions.text import first_that_holds
 from coldaisle.operators.relational import extend_once
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import SAMPLE_KEY, newest_per_server, readings
+from coldaisle.plans.scope import EVERYTHING, Scope
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.schemas import SERVER_MEASURES
+from coldaisle.sources.topics import fed_by
 from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_samples, require_known
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 IS_SERVER_TOPIC = "topic = 'server.metrics'"
 
-_PROVENANCE = ("event_id", "source", "is_simulated")
+PROVENANCE = ("event_id", "source", "is_simulated")
 
 
 def measure_limit(name: str) -> str | None:
@@ -54,26 +56,51 @@ DASHBOARD_MEASURES = (
 )
 
 
+def check_rich_messages(messages: DataFrame, servers: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` if the server is unknown, else if a measure is missing, else if one is out of range."""
+    faults = [(f"{name} is missing", f"metrics.{name} IS NULL") for name in SERVER_MEASURES] + [
+        (f"{name} is out of range", f"NOT (metrics.{name} {limit})")
+        for name in SERVER_MEASURES
+        if (limit := measure_limit(name))
+    ]
+    return require_known(extend_once(messages, reject_reason=first_that_holds(faults)), servers, "server_key")
+
+
+def rich_samples(checked: DataFrame) -> DataFrame:
+    return readings(checked.where(IS_VALID), *PROVENANCE, *SERVER_MEASURES)
+
+
+def check_collector_events(events: DataFrame, servers: DataFrame) -> DataFrame:
+    return read_samples(events.where(IS_SERVER_TOPIC), COLLECTOR_FIELDS, servers, "server_key")
+
+
+def collected_readings(checked: DataFrame) -> DataFrame:
+    sent = (field.name for field in COLLECTOR_FIELDS)
+    return checked.where(IS_VALID).selectExpr(*SAMPLE_KEY, "msg_offset", *PROVENANCE, *sent)
+
+
+def with_uncollected(collected: DataFrame) -> DataFrame:
+    """Collected readings as samples with all measures."""
+    measures = (
+        name if name in collected.columns else f"CAST({UNCOLLECTED.get(name, 0)} AS {kind}) AS {name}"
+        for name, kind in SERVER_MEASURES.items()
+    )
+    return collected.selectExpr(*SAMPLE_KEY, "msg_offset", *PROVENANCE, *measures)
+
+
 class ServerMetricConsumer:
     """Stores the first valid rich metric message of each server and instant, flattened and by day."""
 
     def __init__(self, store: Store, estate: Estate):
         self.estate = estate
         self.telemetry = store.daily_log("server_telemetry", sort_by=["server_key"])
-        self.quarantine = Quarantine(store, *SAMPLE_KEY, *_PROVENANCE, "metrics")
+        self.quarantine = Quarantine(store, *SAMPLE_KEY, *PROVENANCE, "metrics")
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        faults = [(f"{name} is missing", f"metrics.{name} IS NULL") for name in SERVER_MEASURES] + [
-            (f"{name} is out of range", f"NOT (metrics.{name} {limit})")
-            for name in SERVER_MEASURES
-            if (limit := measure_limit(name))
-        ]
-        in_range = extend_once(messages, reject_reason=first_that_holds(faults))
-        checked = require_known(in_range, self.estate.reopened().servers, "server_key")
-        valid = readings(checked.where(IS_VALID), *_PROVENANCE, *SERVER_MEASURES)
+        checked = check_rich_messages(messages, self.estate.reopened().servers)
         run_together(
             messages.sparkSession,
-            lambda: self.telemetry.append_unseen(valid, SAMPLE_KEY, "msg_offset", batch_id),
+            lambda: self.telemetry.append_unseen(rich_samples(checked), SAMPLE_KEY, "msg_offset", batch_id),
             lambda: self.quarantine(checked, batch_id),
         )
 
@@ -92,18 +119,10 @@ class CollectorConsumer:
         self.quarantine = Quarantine(store)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
-        servers = self.estate.reopened().servers
-        checked = materialize(read_samples(events.where(IS_SERVER_TOPIC), COLLECTOR_FIELDS, servers, "server_key"))
-        sent = {field.name for field in COLLECTOR_FIELDS}
-        measures = (
-            name if name in sent else f"CAST({UNCOLLECTED.get(name, 0)} AS {kind}) AS {name}"
-            for name, kind in SERVER_MEASURES.items()
-        )
+        checked = materialize(check_collector_events(events, self.estate.reopened().servers))
         event_key = ["observed_at", "event_id"]
-        valid = checked.where(IS_VALID).selectExpr(*SAMPLE_KEY, "msg_offset", *_PROVENANCE, *sorted(sent))
-        fresh = self.seen.unseen(valid, event_key, "msg_offset", batch_id)
-        samples = self.telemetry.unseen(fresh, SAMPLE_KEY, "msg_offset", batch_id)
-        filled = samples.selectExpr(*SAMPLE_KEY, "msg_offset", *_PROVENANCE, *measures)
+        fresh = self.seen.unseen(collected_readings(checked), event_key, "msg_offset", batch_id)
+        filled = with_uncollected(self.telemetry.unseen(fresh, SAMPLE_KEY, "msg_offset", batch_id))
         run_together(
             events.sparkSession,
             lambda: self.seen.append(fresh.selectExpr(*event_key), batch_id),
@@ -113,24 +132,34 @@ class CollectorConsumer:
 
 
 def server_metric_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Consume rich server metric messages, validate and flatten them, and store each sample once."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     consumer = ServerMetricConsumer(store, estate)
     consume("server_metrics", estate.stream("server_metrics", pace.files_per_batch), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(
-        *SAMPLE_KEY, "observed_date", *_PROVENANCE,
+        *SAMPLE_KEY, "observed_date", *PROVENANCE,
         "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
         "storage_free_bytes", "temperature_celsius", "pue", "available",
     )
 
 
 def collector_metric_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Store collector envelopes as server samples, with defaults for the measures that collectors do not send."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     consumer = CollectorConsumer(store, estate)
     consume(
         "collector_metrics",
@@ -147,10 +176,16 @@ def collector_metric_ingest(
 
 
 def latest_server_metrics(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    scope: Scope = EVERYTHING,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the newest full sample of every server as telemetry streams in, and return those of racked servers."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     newest = store.keyed("newest_samples", ["server_key"])
     stream = readings(estate.stream("server_metrics", pace.files_per_batch), "event_id", *SERVER_MEASURES)
     consume(
@@ -158,6 +193,6 @@ def latest_server_metrics(
     )
     return (
         newest.read()
-        .join(racked_servers(estate), "server_key")
+        .join(scope.narrow(racked_servers(estate), "site_key", "rack_key", "server_key"), "server_key")
         .selectExpr("server_key", "site_key", "observed_at", "event_id", *DASHBOARD_MEASURES)
     )

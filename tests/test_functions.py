@@ -95,14 +95,18 @@ def test_dates_and_buckets_are_utc_also_before_the_epoch(apply):
     assert minutes == [instant.replace(second=0, microsecond=0) for instant in instants]
 
 
+def csv_rows(text: str) -> str:
+    return f"transform({csv_text.csv_records(text)}, line -> {csv_text.csv_cells('line')})"
+
+
 def test_csv_splitting_agrees_with_the_standard_reader(apply):
     texts = random_texts(['"', '"', ",", ",", "\n", "\r\n", "\r", "a", " ", "é"], 3000, 16)
     expected = [[cells for cells in csv.reader(io.StringIO(value, newline="")) if cells] for value in texts]
-    assert apply(csv_text.csv_rows, texts) == expected
+    assert apply(csv_rows, texts) == expected
 
 
 def test_csv_splitting_handles_a_huge_cell(apply):
-    assert apply(csv_text.csv_rows, ['"' + 'x""\n' * 200_000 + '",y']) == [[['x"\n' * 200_000, "y"]]]
+    assert apply(csv_rows, ['"' + 'x""\n' * 200_000 + '",y']) == [[['x"\n' * 200_000, "y"]]]
 
 
 def test_ip_check_agrees_with_the_standard_parser(apply):
