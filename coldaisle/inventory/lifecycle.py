@@ -83,36 +83,30 @@ def health_alerts(estate: Estate) -> DataFrame:
     )
 
 
-def with_raised_alerts(alerts: DataFrame, raised: DataFrame, as_of: datetime) -> DataFrame:
-    """The alert table with ``raised`` opened, or reopened where the key is known, and each row's ``outcome``."""
-    both = extend(alerts, is_stored="true").join(
-        raised.selectExpr("alert_key", "struct(*) AS raised"), "alert_key", "full"
-    )
-    fixed = (name for name in raised.columns if name not in ("alert_key", "severity"))
-    return extend(
-        both,
-        **{name: f"IF(is_stored, {name}, raised.{name})" for name in fixed},
-        severity="coalesce(raised.severity, severity)",
-        status="IF(raised IS NULL, status, 'open')",
-        opened_at=f"IF(raised IS NULL, opened_at, {literal(as_of)})",
-        outcome="CASE WHEN raised IS NULL THEN 'untouched' WHEN is_stored THEN 'reopened' ELSE 'opened' END",
-    ).drop("is_stored", "raised")
-
-
 def raise_health_alerts(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Open or reopen one alert for every unhealthy server and virtual machine."""
+    """Open or reopen one alert for every unhealthy server and virtual machine.
+
+    The store keeps what all runs have raised, on top of the estate's alerts. ``outcome`` is what this run did.
+    """
     estate = Estate(spark, data_dir)
-    alerts = with_raised_alerts(estate.alerts, health_alerts(estate), as_of)
-    return (
-        Store(spark, store_dir)
-        .snapshots("alerts")
-        .save(alerts)
-        .selectExpr(
-            "alert_key", "entity_type", "entity_key", "severity", "status",
-            "metric_name", "metric_value", "threshold_value", "opened_at", "resolved_at", "outcome",
-        )
+    known = extend(estate.alerts, outcome="'untouched'", raised_in="-1L")
+    alerts, raised = Store(spark, store_dir).overlay("alerts", ["alert_key"], known), health_alerts(estate)
+    run = alerts.next_batch()
+    assignments = {
+        **{name: f"IF(outcome IS NULL, new.{name}, {name})" for name in raised.columns},
+        "severity": "new.severity",
+        "status": "'open'",
+        "opened_at": literal(as_of),
+        "outcome": "IF(outcome IS NULL, 'opened', 'reopened')",
+        "raised_in": f"{run}L",
+    }
+    alerts.merge(raised, assignments, run)
+    return alerts.read().selectExpr(
+        "alert_key", "entity_type", "entity_key", "severity", "status",
+        "metric_name", "metric_value", "threshold_value", "opened_at", "resolved_at",
+        f"IF(raised_in = {run}, outcome, 'untouched') AS outcome",
     )
 
 

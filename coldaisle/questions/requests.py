@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import operator
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from coldaisle.functions.text import literal, mentions
+from coldaisle.functions.text import literal, mentions, one_of
 from coldaisle.operators.ordering import top_rows
-from coldaisle.operators.relational import aggregate, stack
+from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.questions.entities import SUBJECTS, InvalidRequest, require_among
 from coldaisle.session import materialize
 from coldaisle.sources.estate import Estate
@@ -134,7 +136,10 @@ class ListRequest(_Request):
 
 @dataclass(frozen=True, kw_only=True)
 class AggregateRequest(_Request):
-    """Metrics per group, each as ``value``. Several share one pass, but each is ordered and limited alone."""
+    """Metrics per group, each as ``value``. Several share one pass, but each is ordered and limited alone.
+
+    Values of unlike types, such as a count and a date, are all given as text.
+    """
 
     group_by: Sequence[str] = ()
     metrics: Sequence[Metric] = (Metric(),)
@@ -167,6 +172,9 @@ class AggregateRequest(_Request):
             )
             for n, metric in enumerate(self.metrics)
         ]
+        kinds = {page.schema["value"].dataType for page in pages}
+        if len(kinds) > 1 and not all(isinstance(kind, NumericType) for kind in kinds):
+            pages = [extend(page, value="CAST(value AS string)") for page in pages]
         return stack(*pages)
 
 
@@ -212,6 +220,12 @@ def semantic_list(spark: SparkSession, data_dir: str, request: ListRequest = LAR
 def semantic_aggregate(
     spark: SparkSession, data_dir: str, request: AggregateRequest = RUNNING_VMS_BY_BACKUP_STATE
 ) -> DataFrame:
-    """Answer a grouped request with numeric metrics over an allow-listed entity, a row per metric and group."""
+    """Answer a grouped request over an allow-listed entity, with a row per metric and group.
+
+    Numbers come as doubles. A metric that is asked for several fields is labelled with each, as in ``sum(ram_bytes)``.
+    """
     answer = request.answer(Estate(spark, data_dir))
-    return answer.selectExpr("metric", *request.group_by, "CAST(value AS double) AS value")
+    repeated = [name for name, uses in Counter(metric.name for metric in request.metrics).items() if uses > 1]
+    label = f"IF({one_of('metric', repeated)}, concat(metric, '(', coalesce(metric_field, '*'), ')'), metric)"
+    value = "CAST(value AS double)" if isinstance(answer.schema["value"].dataType, NumericType) else "value"
+    return answer.selectExpr(f"{label} AS metric", *request.group_by, f"{value} AS value")

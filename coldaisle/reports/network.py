@@ -72,7 +72,7 @@ def port_connectivity_report(spark: SparkSession, data_dir: str, scope: Scope =
     loads = {way: as_decimal(f"port.{way}_utilization_pct", "decimal(18,1)") for way in ("rx", "tx")}
     return extend_once(connections, port=fields_of("attributes")).selectExpr(
         "server_key", "interface_name", "site_key", "server_health", "switch_key", "switch_interface",
-        f"{gigabits('speed_bps')} AS speed_gbps",
+        f"{gigabits('coalesce(speed_bps, 0)')} AS speed_gbps",
         "coalesce(port.operational_status, administrative_status, connection_status) AS port_status",
         *(f"coalesce({load}, 0.0) AS {way}_pct" for way, load in loads.items()),
         f"coalesce({as_whole_number('port.errors', 'bigint')}, 0) AS port_errors",

@@ -1,6 +1,6 @@
 -- uses: attached_nics, all_ports
 SELECT server_key, n.interface_name, site_key, server_health, switch_key, switch_interface,
-       (p.speed_bps + 500000000) // 1000000000 AS speed_gbps,
+       (coalesce(p.speed_bps, 0) + 500000000) // 1000000000 AS speed_gbps,
        coalesce(p.attributes ->> 'operational_status', p.administrative_status, n.status) AS port_status,
        coalesce(try_cast(p.attributes ->> 'rx_utilization_pct' AS DECIMAL(18, 1)), 0) AS rx_pct,
        coalesce(try_cast(p.attributes ->> 'tx_utilization_pct' AS DECIMAL(18, 1)), 0) AS tx_pct,

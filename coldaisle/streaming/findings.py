@@ -8,13 +8,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.text import one_of
+from coldaisle.functions.json_text import json_of
+from coldaisle.functions.text import literal, one_of
 from coldaisle.operators.dedupe import first_per_key
 from coldaisle.operators.relational import aggregate, stack, sums
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import FINDING_TOPICS
+from coldaisle.sources.topics import FINDING_TOPICS, arrival_position, fed_by
 from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_payload
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
@@ -27,10 +28,22 @@ class FindingKind:
     """A kind of finding that is stored once per message and never changes."""
 
     table: str
+    topic: str
     event_type: str
     time_column: str
     fields: Sequence[Field]
 
+    def envelopes(self, findings: DataFrame, source_system: str, *more_fields: str) -> DataFrame:
+        """Computed findings as events of this kind. They bring the envelope's ids and time, and the fields they know."""
+        known = [name for name in (*(field.name for field in self.fields), *more_fields) if name in findings.columns]
+        return findings.selectExpr(
+            "message_id", "'api' AS source_type", f"{literal(source_system)} AS source_system",
+            f"'{self.topic}' AS topic", f"'{self.event_type}' AS event_type",
+            "asset_id", "site_id", "observed_at", "observed_at AS received_at", "is_simulated", "'{}' AS labels",
+            f"{json_of(f'struct({", ".join(known)})')} AS payload",
+            f"{arrival_position('observed_at', 'analytics', 'xxhash64(message_id)')} AS position",
+        )
+
     def checked(self, events: DataFrame) -> DataFrame:
         return read_payload(events.where(f"{IS_FINDING_TOPIC} AND event_type = '{self.event_type}'"), self.fields)
 
@@ -86,6 +99,7 @@ class IncidentKind(FindingKind):
 # The defaults below are what senders that leave a field out are understood to mean.
 ANOMALIES = FindingKind(
     "anomalies",
+    "anomalies.events",
     "anomaly.detected",
     "observed_at",
     (
@@ -99,6 +113,7 @@ ANOMALIES = FindingKind(
 )
 FORECASTS = FindingKind(
     "forecasts",
+    "ai.findings",
     "forecast.prediction",
     "generated_at",
     (
@@ -113,6 +128,7 @@ FORECASTS = FindingKind(
 )
 INCIDENTS = IncidentKind(
     "incidents",
+    "ai.findings",
     "incident.correlated",
     "started_at",
     (
@@ -128,6 +144,7 @@ INCIDENTS = IncidentKind(
 )
 ROOT_CAUSES = FindingKind(
     "root_causes",
+    "rca.events",
     "rca.completed",
     "generated_at",
     (
@@ -200,14 +217,29 @@ def root_cause_ingest(
 
 
 def finding_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Consume the three finding topics in one job, route events to four tables and return figures per site."""
     store = Store(spark, store_dir)
-    consumer = FindingConsumer(store)
-    events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-    consume("findings", events.where(IS_FINDING_TOPIC), consumer, store, pace)
+    consumer, sites = FindingConsumer(store), store.log("reporting_sites")
+
+    def take_in(events: DataFrame, batch_id: int) -> None:
+        named = events.selectExpr("coalesce(site_id, '') AS site_id")
+        run_together(
+            events.sparkSession,
+            lambda: consumer(events, batch_id),
+            lambda: sites.append_unseen(named, ["site_id"], "site_id", batch_id),
+        )
+
+    events = fed_by(Estate(spark, data_dir), records).stream("topic_events", pace.files_per_batch)
+    consume("findings", events.where(IS_FINDING_TOPIC), take_in, store, pace)
     tallies = stack(
+        sites.read(),
         ANOMALIES.stored(store).selectExpr("site_id", "1 AS anomalies"),
         FORECASTS.stored(store).selectExpr(
             "site_id", "1 AS forecasts", f"CAST({FORECAST_IS_AT_RISK} AS int) AS forecasts_at_risk"

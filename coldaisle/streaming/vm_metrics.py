@@ -10,8 +10,9 @@ from coldaisle.functions.text import literal
 from coldaisle.operators.dedupe import first_per_key, last_per_key
 from coldaisle.operators.relational import extend
 from coldaisle.session import materialize, run_together
-from coldaisle.sinks.tables import Store
+from coldaisle.sinks.tables import Overlay, Store
 from coldaisle.sources.estate import Estate
+from coldaisle.sources.topics import fed_by
 from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_samples
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
@@ -79,8 +80,14 @@ class VmStateTracker:
     """Stores samples and updates each machine from its newest, unless it has been seen since."""
 
     def __init__(self, store: Store, estate: Estate):
+        self.store, self.estate = store, estate
         self.store_samples = VmMetricConsumer(store, estate)
-        self.machines = store.keyed("virtual_machines", ["vm_key"], extend(estate.virtual_machines, updated="false"))
+
+    @property
+    def machines(self) -> Overlay:
+        """The inventory's machines as they are now, under what samples have said about them."""
+        inventory = extend(self.estate.reopened().virtual_machines, updated="false")
+        return self.store.overlay("virtual_machines", ["vm_key"], inventory)
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         self.store_samples(events, batch_id)
@@ -90,20 +97,30 @@ class VmStateTracker:
 
 
 def vm_metric_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Store virtual machine samples from the event stream once each, rejecting unknown machines."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     consumer = VmMetricConsumer(store, estate)
     consume("vm_metrics", estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), consumer, store, pace)
     return consumer.telemetry.read().selectExpr(*_SAMPLE_COLUMNS)
 
 
 def vm_state_tracking(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Keep each virtual machine's utilization, power state and health current from its newest sample."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     tracker = VmStateTracker(store, estate)
     consume("vm_state", estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), tracker, store, pace)
     return tracker.machines.read().selectExpr("vm_key", *_STATE_FROM_SAMPLE)

@@ -2,31 +2,28 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import literal
 from coldaisle.functions.times import utc_date
-from coldaisle.operators.relational import aggregate, with_counts
+from coldaisle.operators.dedupe import last_per_key
+from coldaisle.operators.relational import aggregate, extend, stack, with_counts
 from coldaisle.plans.samples import SAMPLE_KEY
 from coldaisle.plans.scope import DEFAULT_AS_OF, in_utc
-from coldaisle.session import materialize
 from coldaisle.sinks.tables import DailyLog, Store
 from coldaisle.sources.estate import Estate
 
 RETENTION_DAYS = 30
 
-_log = logging.getLogger(__name__)
+_SIZES = ("count(*) AS samples_before", "count(DISTINCT server_key) AS servers_before")
 
 
-def apply_retention(table: DailyLog, as_of: datetime, days: int = RETENTION_DAYS) -> date:
-    """Expire the days that ended at least ``days`` days before ``as_of``, and return the first day kept."""
-    reclaimable = table.expire(in_utc(as_of - timedelta(days=days)).date())
-    for folder in reclaimable:
-        _log.info("expired and safe to delete: %s", folder)
-    return table.kept_from()
+def apply_retention(table: DailyLog, as_of: datetime, days: int = RETENTION_DAYS) -> list[str]:
+    """Expire the days that ended at least ``days`` days before ``as_of``; returns the folders left to reclaim."""
+    return table.expire(in_utc(as_of - timedelta(days=days)).date())
 
 
 def telemetry_retention(
@@ -36,14 +33,21 @@ def telemetry_retention(
     as_of: datetime = DEFAULT_AS_OF,
     days: int = RETENTION_DAYS,
 ) -> DataFrame:
-    """Store new server samples by day, expire whole days after thirty, and count each day before and after."""
-    table = Store(spark, store_dir).daily_log("server_samples", sort_by=["server_key"])
-    metrics = Estate(spark, data_dir).server_metrics
-    if already_kept_from := table.kept_from():
-        metrics = metrics.where(f"{utc_date('observed_at')} >= {literal(already_kept_from)}")
-    table.append_unseen(metrics, SAMPLE_KEY, "msg_offset", table.next_batch())
-    sizes = ("count(*) AS samples_before", "count(DISTINCT server_key) AS servers_before")
-    before = materialize(aggregate(table.read(), ["observed_date"], *sizes))
-    kept_from = apply_retention(table, as_of, days)
-    judged = before.selectExpr("*", f"observed_date < {literal(kept_from)} AS expired")
+    """Store new server samples by day, expire whole days after thirty, and count each day before and after.
+
+    The counts outlive their days. A run deletes only the expired days that it wrote itself. Those of earlier runs
+    vanish from the table, and the store's ``reclaimable_folders`` lists them for the storage's own clean-up.
+    """
+    store, metrics = Store(spark, store_dir), Estate(spark, data_dir).server_metrics
+    table, counts = store.daily_log("server_samples", sort_by=["server_key"]), store.snapshots("day_counts")
+    is_too_old = f"{utc_date('observed_at')} < {literal(table.kept_from() or date.min)}"
+    table.append_unseen(metrics.where(f"NOT {is_too_old}"), SAMPLE_KEY, "msg_offset", table.next_batch())
+    too_old = extend(metrics.where(is_too_old).select(*SAMPLE_KEY).distinct(), observed_date=utc_date("observed_at"))
+    sizes = aggregate(stack(table.read().select(*too_old.columns), too_old), ["observed_date"], *_SIZES)
+    if (earlier := counts.before(None)) is not None:
+        sizes = last_per_key(stack(earlier, sizes), ["observed_date"], "samples_before", "servers_before")
+    before = counts.save(sizes)
+    reclaimable = pa.table({"path": pa.array(apply_retention(table, as_of, days), pa.string())})
+    store.snapshots("reclaimable_folders").save(spark.createDataFrame(reclaimable))
+    judged = before.selectExpr("*", f"observed_date < {literal(table.kept_from())} AS expired")
     return with_counts(judged, table.read(), "observed_date", "count(*) AS samples_after")

@@ -1,16 +1,18 @@
 """Stored tables under retries, failures and long runs of batches."""
 
+import re
 from datetime import date, timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 
 from coldaisle import Store, TimeRange
 from coldaisle.sinks import tables
-from coldaisle.telemetry.retention import apply_retention, telemetry_retention
+from coldaisle.telemetry.retention import telemetry_retention
 from tests.builders import NOW, at, metric
-from tests.support import plan_of, values_of
+from tests.support import plan_of, rows_of, values_of
 
 
 @pytest.fixture
@@ -36,6 +38,22 @@ def test_a_retried_batch_is_stored_once_and_a_failed_one_not_at_all(spark, store
     assert values_of(spark.read.parquet(log.folder.uri), "key", "batch") == [("a", 0), ("b", 1)]
 
 
+@pytest.mark.parametrize("kind", [Store.log, Store.daily_log])
+def test_a_late_repeat_is_caught_without_opening_a_folder_per_batch(spark, store, monkeypatch, kind):
+    def samples(*days: int):
+        return spark.createDataFrame(pa.table({"observed_at": [at(days=day) for day in days], "v": days}))
+
+    monkeypatch.setattr(tables, "RUNS_PER_COMPACTION", 3)
+    log = kind(store, "log")
+    for batch_id in range(14):
+        log.append(samples(batch_id), batch_id)
+    late = samples(0, 8, 10, 13, 14, tables.LOOKUP_BUCKETS)
+    assert values_of(log.unseen(late, ["observed_at"], "v", 14), "v") == [14, tables.LOOKUP_BUCKETS]
+    opened = {re.search(r"(by-\d+/)?batch=\d+", file)[0] for file in log.near(late, ["observed_at"], 14).inputFiles()}
+    assert opened == {"by-9/batch=8", "by-3/batch=11", "batch=12", "batch=13"}
+    assert log.read().count() == spark.read.parquet(log.folder.uri).count() == 14
+
+
 def test_a_keyed_table_combines_changes_and_full_copies(store, pairs, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_FULL_COPY", 3)
     table, state = store.keyed("table", ["key"], initial=pairs(a=0, b=0)), {"a": 0, "b": 0}
@@ -64,15 +82,17 @@ def test_retention_deletes_its_own_days_and_only_hides_those_of_earlier_runs(spa
     times = [at(days=-30, microseconds=-1), at(days=-30), at(days=-29)]
     folder.add(server_metrics=[metric(n, "s", time) for n, time in enumerate(times)])
     report = telemetry_retention(spark, folder.path, store_dir)
+    first_rows = rows_of(report.orderBy("observed_date"))
     kept = [(date(2025, 3, 2), False, 1), (date(2025, 3, 3), False, 1)]
     assert values_of(report, "observed_date", "expired", "samples_after") == [(date(2025, 3, 1), True, 0), *kept]
     assert not list(Path(store_dir).rglob("observed_date=2025-03-01"))
-    assert values_of(
-        telemetry_retention(spark, folder.path, store_dir), "observed_date", "expired", "samples_after"
-    ) == kept
-
-    table = Store(spark, store_dir).daily_log("server_samples")
-    assert apply_retention(table, NOW + timedelta(days=1, hours=5)) == date(2025, 3, 3)
-    assert values_of(table.read(), "observed_date") == [date(2025, 3, 3)]
-    (reclaimable,) = table.expire(date(2025, 3, 3))
+    assert rows_of(telemetry_retention(spark, folder.path, store_dir).orderBy("observed_date")) == first_rows
+
+    later = telemetry_retention(spark, folder.path, store_dir, NOW + timedelta(days=1, hours=5))
+    assert values_of(later, "observed_date", "samples_before", "expired", "samples_after") == [
+        (date(2025, 3, 1), 1, True, 0), (date(2025, 3, 2), 1, True, 0), (date(2025, 3, 3), 1, False, 1),
+    ]
+    store = Store(spark, store_dir)
+    assert values_of(store.daily_log("server_samples").read(), "observed_date") == [date(2025, 3, 3)]
+    (reclaimable,) = values_of(store.snapshots("reclaimable_folders").read(), "path")
     assert reclaimable.endswith("observed_date=2025-03-02") and Path(reclaimable).exists()
