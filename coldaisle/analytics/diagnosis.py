@@ -1,8 +1,8 @@
 """A written root-cause finding per incident.
 
-Four kinds of evidence are gathered about the servers involved: the metrics that their alerts name, their
-telemetry and their error logs in the hour leading up to each alert, and the network that they hang on. Each
-source is reduced to a row per server and time bucket before it meets the incidents, so all joins are equi-joins.
+Four kinds of evidence are gathered about the servers involved, which for an alert on a rack or a site are all its
+servers: the metrics that the alerts name, telemetry and error logs in the hour leading up to each alert, and the
+network that the servers hang on. Readings meet the incidents by asset and time bucket, so all joins are equi-joins.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.text import first_that_holds, joined_key, stable_uuid, translated
 from coldaisle.functions.times import time_bucket
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, extend, extend_once, lookup, sums
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, lookup, sums
 from coldaisle.plans.network import attachments, core_devices
-from coldaisle.plans.samples import first_events, samples
+from coldaisle.plans.placement import racked_servers
+from coldaisle.plans.samples import SAMPLE_KEY, first_events, readings
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -58,26 +59,28 @@ SYMPTOMS = (
     Symptom("cpu_utilization_percent", 90, "CPU saturation", "Move or throttle the busiest workloads."),
 )
 
-# Each cause with its test and its recommended action; the first that applies is the probable one. The network's
-# state is only known as it is now, so it can explain only an incident that is still open.
+@dataclass(frozen=True)
+class Cause:
+    """A cause, the test that points to it, how strongly it does so, and what to do about it."""
+
+    name: str
+    test: str
+    strength: float
+    action: str
+
+
+# The first that applies is the probable one. The network's state is only known as it is now, so it can explain only
+# an incident that is still open.
 _CAUSES = (
-    ("Core network device failure", "status = 'open' AND failed_core IS NOT NULL", "Fail over to the device's peer."),
-    ("Loss of server connectivity", "status = 'open' AND cut_off_servers > 0", "Restore the switch or the cabling."),
-    ("Server outage", "unavailable_samples > 0", "Check power and hardware, and move the workloads away."),
-    *((symptom.cause, symptom.shows, symptom.action) for symptom in SYMPTOMS),
-    (
-        "Shared rack fault",
-        "root_entity_type = 'rack' AND explained_assets > 0",
-        "Inspect the rack's power and switches.",
-    ),
-    (
-        "Site-wide fault",
-        "root_entity_type = 'site' AND explained_assets > 0",
-        "Check the facility's power and cooling.",
-    ),
-    ("Software errors", "error_logs > 0", "Read the error logs and roll back recent changes."),
-    *((symptom.cause, f"alert_metric = '{symptom.measure}'", symptom.action) for symptom in SYMPTOMS),
-    ("Undetermined", "true", "Start with the root asset; no telemetry or log points to a cause."),
+    Cause("Core network device failure", "is_open AND failed_core IS NOT NULL", 0.8, "Fail over to the device's peer."),
+    Cause("Loss of server connectivity", "is_open AND cut_off_servers > 0", 0.9, "Restore the switch or the cabling."),
+    Cause("Server outage", "unavailable_samples > 0", 0.9, "Check power and hardware, and move the workloads away."),
+    *(Cause(symptom.cause, symptom.shows, 0.9, symptom.action) for symptom in SYMPTOMS),
+    Cause("Shared rack fault", "shared_root = 'rack'", 0.6, "Inspect the rack's power and switches."),
+    Cause("Site-wide fault", "shared_root = 'site'", 0.6, "Check the facility's power and cooling."),
+    Cause("Software errors", "error_logs > 0", 0.6, "Read the error logs and roll back recent changes."),
+    *(Cause(symptom.cause, f"alert_metric = '{symptom.measure}'", 0.5, symptom.action) for symptom in SYMPTOMS),
+    Cause("Undetermined", "true", 0.1, "Start with the root asset; no telemetry or log points to a cause."),
 )
 
 # A sentence is null, and so left out, where there is nothing to tell.
@@ -94,18 +97,20 @@ _EVIDENCE = (
 
 
 def incident_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Write a finding per incident, with its probable cause, evidence, service impact and a recommended action."""
+    """Write a finding per incident, with its probable cause, evidence, service impact and a recommended action.
+
+    ``root_confidence`` is the share of the alerting assets that the root asset accounts for. ``confidence`` is that
+    times the strength of the evidence for the cause, so it is low if the cause is undetermined.
+    """
     estate = Estate(spark, data_dir)
     correlated = materialize(correlated_bursts(estate))
-    watched = materialize(
-        correlated.selectExpr(
-            *INCIDENT,
-            "IF(entity_type = 'server', entity_key, on_server) AS server_key",
-            f"explode(sequence(bucket - {_LEAD_UP_BUCKETS}, bucket)) AS bucket",
-        )
-        .where("server_key IS NOT NULL")
-        .distinct()
+    lead_ups = correlated.selectExpr(
+        *INCIDENT, "last_alert_at",
+        "IF(entity_type = 'vm', 'server', entity_type) AS entity_type", "coalesce(on_server, entity_key) AS entity_key",
+        f"explode(sequence(bucket - {_LEAD_UP_BUCKETS}, bucket)) AS bucket",
     )
+    watched = materialize(aggregate(lead_ups, [*INCIDENT, *ENTITY, "bucket"], "max(last_alert_at) AS until"))
+    watched = broadcast_if_small(watched, "8 + octet_length(site_key) + octet_length(entity_key)")
     incidents = with_impacted_services(summarized(correlated), correlated, estate)
     for clues in (
         likeliest_roots(correlated).drop("alert_count"),
@@ -116,14 +121,17 @@ def incident_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None
     ):
         incidents = incidents.join(clues, INCIDENT, "left")
     incidents = lookup(incidents, _failed_cores(estate), "site_key")
-    diagnosed = extend(incidents, probable_cause=first_that_holds((cause, test) for cause, test, _ in _CAUSES))
+    shared_root = "IF(explained_assets > 0, root_entity_type, NULL)"
+    incidents = extend(incidents, is_open="status = 'open'", shared_root=shared_root)
+    diagnosed = extend(incidents, probable_cause=first_that_holds((cause.name, cause.test) for cause in _CAUSES))
     findings = diagnosed.selectExpr(
         f"{stable_uuid(joined_key('site_key', 'unix_micros(started_at)'))} AS incident_key",
         *INCIDENT, "last_alert_at", "severity", "status", "alert_count",
-        "root_entity_type", "root_entity_key", "confidence", "probable_cause",
+        "root_entity_type", "root_entity_key", "confidence AS root_confidence", "probable_cause",
+        f"confidence * {first_that_holds((cause.strength, cause.test) for cause in _CAUSES)} AS confidence",
         f"array_compact(array({', '.join(_EVIDENCE)})) AS evidence",
         "impacted_services",
-        f"{translated('probable_cause', {cause: action for cause, _, action in _CAUSES})} AS recommendation",
+        f"{translated('probable_cause', {cause.name: cause.action for cause in _CAUSES})} AS recommendation",
     )
     return Store(spark, store_dir).snapshots("root_causes").save(findings)
 
@@ -145,16 +153,23 @@ def _alert_clues(estate: Estate, correlated: DataFrame) -> DataFrame:
     return first_per_key(metrics, INCIDENT, "-metric_alerts", "alert_metric")
 
 
+def _leading_up(estate: Estate, rows: DataFrame, watched: DataFrame) -> DataFrame:
+    """The rows that precede an alert on their server, its rack or its site, with the incident of each such alert."""
+    above = f"stack(3, 'server', server_key, 'rack', rack_id, 'site', site_key) AS ({', '.join(ENTITY)})"
+    placed = rows.join(racked_servers(estate), "server_key")
+    candidates = placed.selectExpr(*rows.columns, _bucket("observed_at"), above)
+    return candidates.join(watched, [*ENTITY, "bucket"]).where("observed_at <= until").select(*INCIDENT, *rows.columns)
+
+
 def _telemetry_clues(estate: Estate, watched: DataFrame) -> DataFrame:
     measures = [symptom.measure for symptom in SYMPTOMS]
-    peaks = [f"max({name}) AS {name}" for name in measures]
-    buckets = aggregate(
-        samples(estate.server_metrics, *measures, "available"),
-        ["server_key", _bucket("observed_at")],
-        *peaks,
+    deliveries = _leading_up(estate, readings(estate.server_metrics, *measures, "available"), watched)
+    return aggregate(
+        first_per_key(deliveries, [*INCIDENT, *SAMPLE_KEY], "msg_offset"),
+        INCIDENT,
+        *(f"max({name}) AS {name}" for name in measures),
         "count_if(NOT available) AS unavailable_samples",
     )
-    return aggregate(watched.join(buckets, ["server_key", "bucket"]), INCIDENT, *peaks, *sums("unavailable_samples"))
 
 
 def _log_clues(estate: Estate, watched: DataFrame) -> DataFrame:
@@ -164,19 +179,17 @@ def _log_clues(estate: Estate, watched: DataFrame) -> DataFrame:
         "asset_id AS server_key", "observed_at", "line.message AS message",
         where="upper(line.severity) = 'ERROR'",
     )
-    buckets = aggregate(
-        errors,
-        ["server_key", _bucket("observed_at")],
+    return aggregate(
+        _leading_up(estate, errors, watched).distinct(),
+        INCIDENT,
         "count(*) AS error_logs",
         "max(struct(observed_at, message)) AS last_error",
     )
-    return aggregate(
-        watched.join(buckets, ["server_key", "bucket"]), INCIDENT, *sums("error_logs"), "max(last_error) AS last_error"
-    )
 
 
 def _cabling_clues(estate: Estate, watched: DataFrame) -> DataFrame:
-    """How many of an incident's servers have every attachment down or on a failed switch."""
+    """How many of an incident's alerting servers have every attachment down or on a failed switch."""
+    alerting = watched.where("entity_type = 'server'").withColumnRenamed("entity_key", "server_key")
     switches = estate.network_devices.selectExpr("device_key AS switch_key", "status AS switch_status")
     servers = aggregate(
         attachments(estate).join(switches, "switch_key"),
@@ -184,7 +197,7 @@ def _cabling_clues(estate: Estate, watched: DataFrame) -> DataFrame:
         "every(connection_status = 'down' OR switch_status = 'failed') AS is_cut_off",
     )
     return aggregate(
-        watched.join(servers.where("is_cut_off"), "server_key"),
+        alerting.join(servers.where("is_cut_off"), "server_key"),
         INCIDENT,
         "count(DISTINCT server_key) AS cut_off_servers",
     )

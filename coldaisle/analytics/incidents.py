@@ -112,7 +112,8 @@ def with_impacted_services(incidents: DataFrame, correlated: DataFrame, estate:
         .distinct()
     )
     depending = aggregate(slots.join(slot_services(estate), SLOT), ENTITY, "collect_set(service_key) AS services")
-    reached = lookup(correlated, depending, ENTITY, "inner").selectExpr(*INCIDENT, "explode(services) AS service_key")
+    members = correlated.selectExpr(*INCIDENT, *ENTITY).distinct()
+    reached = lookup(members, depending, ENTITY, "inner").selectExpr(*INCIDENT, "explode(services) AS service_key")
     impacts = aggregate(reached, INCIDENT, "sort_array(collect_set(service_key)) AS impacted_services")
     return extend(incidents.join(impacts, INCIDENT, "left"), impacted_services="coalesce(impacted_services, array())")
 

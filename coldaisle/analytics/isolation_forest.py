@@ -1,22 +1,29 @@
 """Multivariate anomaly scores from an isolation forest (Liu, Ting and Zhou, 2008).
 
-Each tree is grown in a task of its own from a small subsample, as the method prescribes. The subsamples are
-picked by hash and the splits are seeded, so the forest does not depend on how the data is partitioned.
+Each tree draws its splits from a small subsample, as the method prescribes. All samples are then sent down every
+tree and counted per leaf, and those counts say how much further a leaf's samples would have to be split. Subsamples
+are picked by hash and splits are seeded, so a forest does not depend on how the data is partitioned.
+
+Samples carry the ``version`` of the forest that they belong to, so that several forests share their Spark jobs.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from coldaisle.functions.text import literal
 from coldaisle.operators.ordering import number_rows
+from coldaisle.operators.relational import aggregate, extend
 from coldaisle.plans.samples import SAMPLE_KEY, samples
 from coldaisle.session import materialize, ship_with_tasks
 from coldaisle.sinks.tables import Store
@@ -34,51 +41,82 @@ FEATURES = (
 )
 HAS_ALL_FEATURES = " AND ".join(f"{name} IS NOT NULL" for name in FEATURES)
 
-TREES = 100
-DEPTH = 8
-SAMPLES_PER_TREE = 2**DEPTH
 ANOMALY_SHARE = 0.01
 
 # A tree is a full binary heap: node n, counted from 1, has the children 2n and 2n + 1.
-_TREE_SCHEMA = "tree_id int, split_features array<int>, split_values array<double>, leaf_depths array<double>"
-
-
-def train_forest(points: DataFrame) -> DataFrame:
-    """One row per tree, learned from samples that have all features; no rows if there are no samples."""
-    # A small table lends each sample to several trees, so that every tree still gets a full subsample.
-    copies = min(TREES, math.ceil(2 * TREES * SAMPLES_PER_TREE / max(1, points.count())))
-    identity = ", ".join(SAMPLE_KEY)
-    dealt = points.selectExpr("*", f"explode(sequence(1, {copies})) AS copy").selectExpr(
-        *FEATURES,
-        f"CAST(pmod(hash({identity}) + 1L * copy, {TREES}) AS int) AS tree_id",
-        f"xxhash64({identity}, copy) AS draw",
-    )
-    drawn = dealt.selectExpr("*", "row_number() OVER (PARTITION BY tree_id ORDER BY draw) AS nth")
-    return drawn.where(f"nth <= {SAMPLES_PER_TREE}").groupBy("tree_id").applyInArrow(_grow_tree, _TREE_SCHEMA)
+_TREE_SCHEMA = "version int, tree_id int, split_features array<int>, split_values array<double>"
+_TREES_PER_TASK = 25
+
+
+@dataclass(frozen=True)
+class ForestShape:
+    """How many trees a forest has and how deep they are. A tree's subsample has ``2 ** depth`` samples.
+
+    That alone sets the size of a forest, half a megabyte by default, however much data it is learned from.
+    """
+
+    trees: int = 100
+    depth: int = 8
+
+
+STANDARD_FOREST = ForestShape()
+
+
+def train_forests(points: DataFrame, shape: ForestShape = STANDARD_FOREST) -> DataFrame:
+    """One row per ``version`` and tree, learned from samples that have all features."""
+    drawn = points.selectExpr("version", *FEATURES, f"xxhash64({', '.join(SAMPLE_KEY)}) AS draw")
+    # Taking the lowest draws lot by lot lets each task cut its rows down before the shuffle.
+    nth = f"row_number() OVER (PARTITION BY version, pmod(draw, {shape.trees}) ORDER BY draw)"
+    pool = extend(drawn, nth=nth).where(f"nth <= {2**shape.depth}")
+    groves = extend(pool, first_tree=f"explode(sequence(0, {shape.trees - 1}, {_TREES_PER_TASK}))")
+    groves = groves.repartition(points.sparkSession.sparkContext.defaultParallelism, "version", "first_tree")
+    trees = groves.groupBy("version", "first_tree").applyInArrow(lambda rows: _grow_trees(rows, shape), _TREE_SCHEMA)
+    trees = materialize(trees)
+    forests = _broadcast(trees)
 
+    def count_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for version, _, features in (part for batch in batches for part in _by_version(batch)):
+            leaves = _leaves(features, forests.value[version])
+            totals[version] += np.array([np.bincount(reached, minlength=2**shape.depth) for reached in leaves])
+        for version, sizes in totals.items():
+            yield pa.record_batch({"version": [version] * len(sizes), "tree": range(len(sizes)), "sizes": list(sizes)})
 
-def with_scores(points: DataFrame, forest: DataFrame) -> DataFrame:
+    counted = points.select("version", *FEATURES).mapInArrow(count_leaves, "version long, tree long, sizes array<long>")
+    leaves = counted.selectExpr("version", "tree AS tree_id", "posexplode(sizes) AS (leaf, size)")
+    leaves = aggregate(leaves, ["version", "tree_id", "leaf"], "sum(size) AS size")
+    sizes = aggregate(leaves, ["version", "tree_id"], "sort_array(collect_list(struct(leaf, size))).size AS leaf_sizes")
+    return trees.join(sizes, ["version", "tree_id"])
+
+
+def with_scores(points: DataFrame, trees: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, between 0 and 1, which is higher the fewer splits it takes to isolate a sample."""
-    # The forest has a fixed size, about half a megabyte, however much data it was learned from.
-    trees = [tuple(map(np.array, tree[1:])) for tree in sorted(forest.collect())]
+    forests = _broadcast(trees)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("anomaly_score", pa.array(_scores(_feature_matrix(batch), trees)))
+            scores = np.empty(len(batch))
+            for version, rows, features in _by_version(batch):
+                scores[rows] = _scores(features, forests.value[version])
+            yield batch.append_column("anomaly_score", pa.array(scores))
 
     return points.mapInArrow(score, StructType([*points.schema, StructField("anomaly_score", DoubleType())]))
 
 
 def isolation_forest_scores(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, retrain: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    retrain: bool = True,
+    shape: ForestShape = STANDARD_FOREST,
 ) -> DataFrame:
     """Train and save an isolation forest on server telemetry, score every sample and mark the strangest 1%.
 
     With ``retrain`` off, the samples are scored with the forest that the store's last run saved.
     """
-    taken = samples(Estate(spark, data_dir).server_metrics, "event_id", *FEATURES)
+    taken = extend(samples(Estate(spark, data_dir).server_metrics, "event_id", *FEATURES), version="0")
     points, forests = materialize(taken.where(HAS_ALL_FEATURES)), Store(spark, store_dir).snapshots("forest")
-    forest = forests.save(train_forest(points)) if retrain else forests.read()
+    forest = forests.save(train_forests(points, shape)) if retrain else forests.read()
     scored = materialize(with_scores(points, forest).selectExpr(*SAMPLE_KEY, "event_id", "anomaly_score"))
 
     # A sketch narrows the field; an exact ranking of what is left then settles the boundary, ties included.
@@ -90,49 +128,71 @@ def isolation_forest_scores(
     return scored.withColumn("is_anomaly", F.expr(strangeness) <= boundary.scalar())
 
 
-def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
+def _broadcast(trees: DataFrame) -> Broadcast:
+    """Each version's forest, as a matrix with a row per tree for each list that a tree has."""
+    table, forests = trees.toArrow().sort_by("tree_id"), {}
+    for version in set(table["version"].to_pylist()):
+        own = table.filter(table["version"].to_numpy() == version).drop_columns(["version", "tree_id"])
+        forests[version] = {name: np.stack(own[name].to_numpy()) for name in own.column_names}
+    return trees.sparkSession.sparkContext.broadcast(forests)
 
 
-def _expected_depth(size: int) -> float:
-    """The mean depth at which a random tree isolates one of ``size`` points."""
-    return 2 * sum(1 / n for n in range(2, size + 1))
+def _feature_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
-def _grow_tree(subsample: pa.Table) -> pa.Table:
-    tree_id, points = subsample["tree_id"][0].as_py(), _feature_matrix(subsample)
-    random = np.random.default_rng(tree_id)
-    features, values, depths = np.zeros(2**DEPTH, np.int32), np.full(2**DEPTH, np.inf), np.zeros(2**DEPTH)
+def _by_version(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    versions, features = batch["version"].to_numpy(), _feature_matrix(batch)
+    for version in np.unique(versions).tolist():
+        yield version, versions == version, features[versions == version]
 
-    def grow(node: int, depth: int, members: np.ndarray) -> None:
-        varying = np.flatnonzero((members != members[:1]).any(axis=0))
-        if depth == DEPTH or varying.size == 0:
-            # Every value lies below infinity, so from an unsplit node all paths run to its leftmost leaf.
-            depths[(node << (DEPTH - depth)) - 2**DEPTH] = depth + _expected_depth(len(members))
-            return
-        features[node] = varying[random.integers(varying.size)]
-        column, weight = members[:, features[node]], random.random()
-        values[node] = weight * column.min() + (1 - weight) * column.max()
-        grow(2 * node, depth + 1, members[column < values[node]])
-        grow(2 * node + 1, depth + 1, members[column >= values[node]])
 
-    grow(1, 0, points)
+def _grow_trees(pool: pa.Table, shape: ForestShape) -> pa.Table:
+    version, first = pool["version"][0].as_py(), pool["first_tree"][0].as_py()
+    points = _feature_matrix(pool.sort_by("draw"))
+    ids = np.arange(first, min(first + _TREES_PER_TASK, shape.trees), dtype=np.int32)
+    features, values = zip(*(_grow_tree(points, shape.depth, np.random.default_rng(tree_id)) for tree_id in ids))
     return pa.table(
-        {
-            "tree_id": pa.array([tree_id], pa.int32()),
-            "split_features": [features],
-            "split_values": [values],
-            "leaf_depths": [depths / max(1.0, _expected_depth(len(points)))],
-        }
+        {"version": np.full_like(ids, version), "tree_id": ids, "split_features": features, "split_values": values}
     )
 
 
-def _scores(points: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+def _grow_tree(pool: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Split a level at a time. A node whose samples are all alike keeps a split at infinity, which sends all left."""
+    points = random.choice(pool, min(len(pool), 2**depth), replace=False)
+    features, values = np.zeros(2**depth, np.int32), np.full(2**depth, np.inf)
+    node = np.ones(len(points), np.intp)
+    for _ in range(depth):
+        order = np.argsort(node)
+        nodes, starts = np.unique(node[order], return_index=True)
+        low, high = np.minimum.reduceat(points[order], starts), np.maximum.reduceat(points[order], starts)
+        features[nodes] = ((low < high) + random.random(low.shape)).argmax(axis=1)
+        low, high = (bound[np.arange(len(nodes)), features[nodes]] for bound in (low, high))
+        weights = random.random(len(nodes))
+        values[nodes] = np.where(low < high, weights * low + (1 - weights) * high, np.inf)
+        node = 2 * node + (points[np.arange(len(points)), features[node]] >= values[node])
+    return features, values
+
+
+def _leaves(points: np.ndarray, forest: dict[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """For each tree, the leaf that each sample ends in."""
     cells, row_starts = points.ravel(), np.arange(len(points)) * len(FEATURES)
-    total_depth = np.zeros(len(points))
-    for features, values, depths in trees:
+    for features, values in zip(forest["split_features"], forest["split_values"]):
         node = np.ones(len(points), np.intp)
-        for _ in range(DEPTH):
+        for _ in range(len(values).bit_length() - 1):
             node = 2 * node + (cells[row_starts + features[node]] >= values[node])
-        total_depth += depths[node - 2**DEPTH]
-    return 0.5 ** (total_depth / len(trees))
+        yield node - len(values)
+
+
+def _expected_depth(size: np.ndarray) -> np.ndarray:
+    """The mean depth at which a random tree isolates one of ``size`` samples, from the harmonic series' expansion."""
+    count = np.maximum(size, 2)
+    return np.where(size > 1, 2 * (np.log(count) + np.euler_gamma - 1) + 1 / count, 0)
+
+
+def _scores(points: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
+    sizes, is_split = forest["leaf_sizes"], np.isfinite(forest["split_values"])
+    width = sizes.shape[1]
+    splits_above = sum(is_split[:, (width + np.arange(width)) >> up] for up in range(1, width.bit_length()))
+    depths = (splits_above + _expected_depth(sizes)) / max(1.0, _expected_depth(sizes[0].sum()))
+    return 0.5 ** (sum(own[leaves] for own, leaves in zip(depths, _leaves(points, forest))) / len(depths))

@@ -1,152 +1,241 @@
-"""Scoring telemetry as it streams in, with a model that keeps itself current."""
+"""Scoring telemetry as it streams in, with a model that keeps itself current.
+
+The first sample to be delivered for each stretch of event time triggers a *review*, which may replace the model. A
+model learns only from samples that were delivered before its review, and scores only those delivered from then on.
+So no sample helps to train the model that judges it, and nothing depends on where the batches are cut.
+"""
 
 from __future__ import annotations
 
+import itertools
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from coldaisle.analytics.isolation_forest import (
     ANOMALY_SHARE,
     FEATURES,
     HAS_ALL_FEATURES,
-    SAMPLES_PER_TREE,
-    train_forest,
+    ForestShape,
+    train_forests,
     with_scores,
 )
-from coldaisle.functions.json_text import json_of
 from coldaisle.functions.text import joined_key, literal, stable_uuid
-from coldaisle.functions.times import micros, utc_date
-from coldaisle.operators.relational import stack
+from coldaisle.functions.times import time_bucket
+from coldaisle.operators.relational import aggregate, extend, stack
+from coldaisle.operators.sequences import with_running_max
 from coldaisle.plans.samples import SAMPLE_KEY, readings
-from coldaisle.session import materialize, run_together
-from coldaisle.sinks.tables import Store
+from coldaisle.session import materialize
+from coldaisle.sinks.tables import Log, Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import arrival_position, encode
+from coldaisle.sources.topics import encode
 from coldaisle.streaming.findings import ANOMALIES
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
-ANOMALY_TOPIC = "anomalies.events"
 SOURCE_SYSTEM = "live-anomaly-scoring"
 
 _CRITICAL_SHARE = ANOMALY_SHARE / 10
+_MODELS_AT_ONCE = 64
+# A profile is the count, the sums and the sums of squares of the features. Profiles add up.
+_PROFILE = f"array(count(*), {', '.join(f'sum(pow({name}, {power}))' for power in (1, 2) for name in FEATURES)})"
+_RETRAINING = pa.schema({"version": pa.int32(), "reason": pa.string(), "review": pa.int64(), "period": pa.int64()})
 
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """When a model is replaced. Time is that of the samples, so a replay retrains at the same points.
+    """When a review replaces the model, and what the new one learns from.
 
-    A batch has *drifted* if it has at least ``drift_samples`` samples and the mean of some feature lies more
-    than ``drift_deviations`` of the model's standard deviations from the model's mean.
+    It does so when the samples have moved on by ``every``, or when those since the last training have *drifted*: the
+    mean of some feature lies more than ``drift_deviations`` of the model's standard deviations from the model's mean,
+    beyond what chance explains for that many samples. A model learns from the time of its last ``memory`` predecessors.
     """
 
+    review_every: timedelta = timedelta(hours=1)
     every: timedelta = timedelta(days=1)
-    history: timedelta = timedelta(days=7)
     drift_deviations: float = 1.0
-    drift_samples: int = 200
-
-    def reason(self, model: Row | None, batch: Row) -> str | None:
-        """Why the model has to be replaced, given its profile and the new batch's, or ``None``."""
-        if model is None:
-            return "first_batch"
-        if model.samples < SAMPLES_PER_TREE:
-            return "too_few_samples"
-        if batch.latest_micros - model.latest_micros >= micros(self.every):
-            return "schedule"
-        shifts = zip(batch.means, model.means, model.deviations)
-        has_shifted = any(abs(now - then) > self.drift_deviations * deviation for now, then, deviation in shifts)
-        return "drift" if has_shifted and batch.samples >= self.drift_samples else None
+    memory: int = 7
+    forest: ForestShape = ForestShape(trees=50)
+
+    def has_drifted(self, learned: np.ndarray, since: np.ndarray) -> bool:
+        (means, squares), (now, _) = (profile[1:].reshape(2, -1) / profile[0] for profile in (learned, since))
+        deviations = np.sqrt(np.maximum(squares - means**2, 0)) + 1e-6
+        return bool((np.abs(now - means) > deviations * (self.drift_deviations + 3 / np.sqrt(since[0]))).any())
+
+    def retrainings(self, stretches: Iterable[Row], current: Row | None) -> Iterator[dict]:
+        """Walk along the stretches between reviews, each with its ``profile`` and its most common ``period``.
+
+        Those that an earlier batch began already have their ``version``. Each of the others opens with a new review.
+        """
+        version, trained_in = (current.version, current.period) if current else (0, None)
+        profiles, period = defaultdict(int), None
+        for stretch in stretches:
+            if stretch.version is None and period is not None:
+                learned = sum(profiles[earlier] for earlier in range(version - self.memory, version))
+                if reason := self._reason(trained_in, period, learned, profiles[version]):
+                    version, trained_in = version + 1, period
+                    yield {"version": version, "reason": reason, "review": stretch.review, "period": period}
+            profiles[version if stretch.version is None else stretch.version] += np.array(stretch.profile)
+            period = stretch.period
+
+    def _reason(self, trained_in: int | None, period: int, learned: np.ndarray, since: np.ndarray) -> str | None:
+        if trained_in is None:
+            return "first_model"
+        if self.has_drifted(learned, since):
+            return "drift"
+        # A clock that was far ahead must not hold up the schedule, so a step back counts as well.
+        return "schedule" if abs(period - trained_in) >= self.every / self.review_every else None
 
 
 DAILY_OR_ON_DRIFT = RetrainingPolicy()
 
-# A high percentile rather than the maximum, so that a few samples from a bad clock do not move the schedule.
-_PROFILE = (
-    "count(*) AS samples",
-    "percentile_approx(unix_micros(observed_at), 0.99) AS latest_micros",
-    f"array({', '.join(f'avg({name})' for name in FEATURES)}) AS means",
-    f"array({', '.join(f'stddev_pop({name})' for name in FEATURES)}) AS deviations",
-)
-
 
 class LiveScorer:
     """Scores each new sample once and publishes the anomalous ones.
 
-    A model is a ``forest`` plus a one-row ``model_card`` with its thresholds and the profile of its training
-    data. Its version is the number of the batch that trained it.
+    A model is a forest plus a card with its thresholds and the usual values of its features. Versions count from 1;
+    the samples that come before the first model belong to version 0 and are not scored.
     """
 
     def __init__(self, store: Store, policy: RetrainingPolicy = DAILY_OR_ON_DRIFT):
         self.policy = policy
-        self.history = store.daily_log("feature_history", sort_by=["server_key"])
-        self.forests = store.snapshots("forest")
-        self.cards = store.snapshots("model_card")
+        self.samples = store.daily_log("samples", sort_by=["server_key"])
+        self.reviews = store.log("reviews")
+        self.history = store.log("feature_history")
+        self.profiles = store.snapshots("recent_profiles")
+        self.forests = store.log("forests")
+        self.cards = store.log("model_cards")
         self.findings = store.log("findings")
         self.topics = store.log("topics", partition_by=["topic"])
 
     def __call__(self, flat_readings: DataFrame, batch_id: int) -> None:
-        new = materialize(self.history.unseen(flat_readings, SAMPLE_KEY, "msg_offset", batch_id))
-        run_together(
-            new.sparkSession,
-            lambda: self.history.append(new, batch_id),
-            lambda: self._publish(self._findings(new.where(HAS_ALL_FEATURES), batch_id), batch_id),
-        )
-
-    def _findings(self, points: DataFrame, batch_id: int) -> DataFrame:
-        card, profile = self.cards.before(batch_id), points.selectExpr(*_PROFILE).first()
-        model = card.first() if card else None
-        # An empty batch says nothing about the model, unless there is none yet.
-        if (profile.samples or not model) and (reason := self.policy.reason(model, profile)):
-            scored, model = self._retrain(points, profile, reason, batch_id)
-        else:
-            scored = with_scores(points, self.forests.before(batch_id))
-        return _described(scored, model)
-
-    def _retrain(self, points: DataFrame, profile: Row, reason: str, batch_id: int) -> tuple[DataFrame, Row]:
-        """Learn from the batch and the recent history; return the batch as scored by that model, and its card."""
-        training = points.selectExpr("*", "true AS is_new")
-        if (history := self.history.before(batch_id)) is not None:
-            first_day = utc_date(f"timestamp_micros({profile.latest_micros - micros(self.policy.history)})")
-            training = stack(training, history.where(f"observed_date >= {first_day} AND {HAS_ALL_FEATURES}"))
-        scored = materialize(with_scores(training, self.forests.save(train_forest(training), batch_id)))
-        card = scored.selectExpr(
-            f"{batch_id} AS version", f"{literal(reason)} AS reason", *_PROFILE,
-            f"percentile_approx(anomaly_score, {1 - ANOMALY_SHARE}) AS warning_score",
-            f"percentile_approx(anomaly_score, {1 - _CRITICAL_SHARE}) AS critical_score",
-        )
-        return scored.where("is_new"), self.cards.save(card, batch_id).first()
+        spark, trained = flat_readings.sparkSession, self.cards.batches(batch_id)[-1:]
+        current = self.cards.added_by(trained[0]).orderBy("version", ascending=False).first() if trained else None
+        first_version = current.version if current else 0
+        earlier = self.profiles.before(batch_id)
+        points = self._with_reviews(flat_readings, earlier, batch_id)
+
+        profiles = aggregate(points, ["review", "period"], f"{_PROFILE} AS profile")
+        profiles = extend(profiles, version="CAST(NULL AS int)")
+        profiles = _summed(profiles if earlier is None else stack(earlier, profiles), "review", "period")
+        retrainings = list(self.policy.retrainings(_stretches(profiles).toLocalIterator(), current))
+        versions = range(first_version, first_version + len(retrainings) + 1)
+        version = _version_at("review", [retraining["review"] for retraining in retrainings], first_version)
+        remembered = extend(profiles, version=f"coalesce(version, {version})")
+        self.profiles.save(remembered.where(f"version >= {versions[-1] - self.policy.memory}"), batch_id)
+        self.history.append(extend(points, version=version), batch_id)
+        if retrainings:
+            self._train(spark, retrainings, batch_id)
+            trained.append(batch_id)
+        self._publish(self._findings(versions, trained, batch_id), batch_id)
+
+    def _with_reviews(self, flat_readings: DataFrame, earlier: DataFrame | None, batch_id: int) -> DataFrame:
+        """The new samples that have all features, each with the offset of the last ``review`` up to it."""
+        self.samples.append_unseen(flat_readings, SAMPLE_KEY, "msg_offset", batch_id)
+        points = self.samples.added_by(batch_id).where(HAS_ALL_FEATURES).drop("observed_date")
+        points = extend(points, period=time_bucket("observed_at", self.policy.review_every))
+        self.reviews.append_unseen(points.select("period", "msg_offset"), ["period"], "msg_offset", batch_id)
+        triggers = self.reviews.added_by(batch_id).selectExpr("msg_offset", "msg_offset AS opens")
+        marked = with_running_max(points.join(triggers, "msg_offset", "left"), [], "msg_offset", "opens", "review")
+        unfinished = None if earlier is None else earlier.selectExpr("max(review)").first()[0]
+        return materialize(extend(marked, review=f"coalesce(review, {literal(unfinished)})").drop("opens"))
+
+    def _train(self, spark: SparkSession, retrainings: list[dict], batch_id: int) -> None:
+        history, columns = self.history.added_by(batch_id), ["version", *SAMPLE_KEY, *FEATURES]
+        first = retrainings[0]["version"]
+        remembered = spark.range(first - self.policy.memory, first).selectExpr("CAST(id AS int) AS version")
+        if (stored := self.history.near(remembered, ["version"], batch_id, *columns)) is not None:
+            history = stack(stored, history.select(*columns))
+        learners = f"explode(sequence(version + 1, version + {self.policy.memory})) AS version"
+        spread = history.repartition(spark.sparkContext.defaultParallelism, *SAMPLE_KEY).sortWithinPartitions("version")
+        lessons = spread.selectExpr(*SAMPLE_KEY, *FEATURES, learners)
+
+        forests, cards = [], []
+        for page in itertools.batched(retrainings, _MODELS_AT_ONCE):
+            points = lessons.where(f"version BETWEEN {page[0]['version']} AND {page[-1]['version']}")
+            forests.append(materialize(train_forests(points, self.policy.forest)))
+            reasons = spark.createDataFrame(pa.Table.from_pylist(list(page), _RETRAINING))
+            cards.append(reasons.join(_cards(with_scores(points, forests[-1])), "version"))
+        self.forests.append(stack(*forests), batch_id)
+        self.cards.append(stack(*cards), batch_id)
+
+    def _findings(self, versions: range, trained: list[int], batch_id: int) -> DataFrame:
+        """The anomalous samples of this batch, by the models that the batches in ``trained`` stored."""
+
+        def of(log: Log) -> DataFrame:
+            return stack(*map(log.added_by, trained))
+
+        points = self.history.added_by(batch_id).where("version > 0")
+        if not trained:
+            nothing = extend(points.limit(0), anomaly_score="0D")
+            return _described(nothing.join(_cards(nothing), "version"))
+        pages = (f"version BETWEEN {page[0]} AND {page[-1]}" for page in itertools.batched(versions, _MODELS_AT_ONCE))
+        scored = stack(*(with_scores(points.where(page), of(self.forests).where(page)) for page in pages))
+        return _described(scored.join(of(self.cards).drop("review", "period"), "version"))
 
     def _publish(self, findings: DataFrame, batch_id: int) -> None:
         self.findings.append(findings, batch_id)
-        payload = json_of(f"struct({', '.join(field.name for field in ANOMALIES.fields)})")
-        envelopes = self.findings.added_by(batch_id).selectExpr(
-            "message_id", "'api' AS source_type", f"'{SOURCE_SYSTEM}' AS source_system",
-            f"'{ANOMALY_TOPIC}' AS topic", f"'{ANOMALIES.event_type}' AS event_type",
-            "server_key AS asset_id", "CAST(NULL AS string) AS site_id", "observed_at", "observed_at AS received_at",
-            "is_simulated", "'{}' AS labels", f"{payload} AS payload",
-            f"{arrival_position('observed_at', 'analytics', 'xxhash64(server_key)')} AS position",
-        )
-        self.topics.append(encode(envelopes, "position"), batch_id)
+        addressed = extend(self.findings.added_by(batch_id), asset_id="server_key", site_id="CAST(NULL AS string)")
+        self.topics.append(encode(ANOMALIES.envelopes(addressed, SOURCE_SYSTEM), "position"), batch_id)
+
+
+def _summed(profiles: DataFrame, *keys: str, **more: str) -> DataFrame:
+    total = ", ".join(f"sum(profile[{place}])" for place in range(1 + 2 * len(FEATURES)))
+    others = (f"{value} AS {name}" for name, value in more.items())
+    return materialize(aggregate(profiles, keys, f"array({total}) AS profile", "max(version) AS version", *others))
+
+
+def _stretches(profiles: DataFrame) -> DataFrame:
+    return _summed(profiles, "review", period="max_by(period, struct(profile[0], period))").orderBy("review")
+
+
+def _version_at(offset: str, retrained_at: Sequence[int], first: int) -> str:
+    """The version that is current at an offset, as a binary search."""
+    if not retrained_at:
+        return str(first)
+    middle = len(retrained_at) // 2
+    before = _version_at(offset, retrained_at[:middle], first)
+    after = _version_at(offset, retrained_at[middle + 1 :], first + middle + 1)
+    return f"IF({offset} < {retrained_at[middle]}, {before}, {after})"
+
+
+def _cards(scored: DataFrame) -> DataFrame:
+    """Scores are rounded up to a grid, which makes exact percentiles cheap. A share of less than one sample has none."""
+
+    def threshold(share: float) -> str:
+        return f"IF(count(*) * {ANOMALY_SHARE} >= 1, percentile(ceil(anomaly_score * 1e4), {1 - share}) / 1e4, NULL)"
+
+    return aggregate(
+        scored,
+        ["version"],
+        "count(*) AS samples",
+        f"array({', '.join(f'round(avg({name}), 6)' for name in FEATURES)}) AS means",
+        f"array({', '.join(f'round(stddev_pop({name}), 6)' for name in FEATURES)}) AS deviations",
+        f"{threshold(ANOMALY_SHARE)} AS warning_score",
+        f"{threshold(_CRITICAL_SHARE)} AS critical_score",
+    )
 
 
-def _described(scored: DataFrame, model: Row) -> DataFrame:
-    """The samples above the model's threshold, each with the feature that lies furthest from its usual value."""
+def _described(scored: DataFrame) -> DataFrame:
+    """The samples above their card's threshold, each with the feature that lies furthest from its usual value."""
     suspects = ", ".join(
-        f"struct(CAST(abs({name} - {literal(mean)}) / {literal(deviation or 1.0)} AS double) AS distance, "
-        f"'{name}' AS metric_name, {name} AS actual_value, CAST({literal(mean)} AS double) AS baseline_value)"
-        for name, mean, deviation in zip(FEATURES, model.means, model.deviations)
+        f"struct(abs({name} - means[{n}]) / coalesce(nullif(deviations[{n}], 0), 1) AS distance, "
+        f"'{name}' AS metric_name, {name} AS actual_value, means[{n}] AS baseline_value)"
+        for n, name in enumerate(FEATURES)
     )
     message_id = stable_uuid(joined_key(literal(SOURCE_SYSTEM), "server_key", "unix_micros(observed_at)"))
     return (
-        scored.where(f"anomaly_score > {literal(model.warning_score)}")
+        scored.where("anomaly_score > warning_score")
         .selectExpr("*", f"array_max(array({suspects})) AS suspect")
         .selectExpr(
-            f"{message_id} AS message_id",
-            *SAMPLE_KEY, "is_simulated", "suspect.metric_name", "suspect.actual_value",
-            "round(suspect.baseline_value, 6) AS baseline_value", "anomaly_score",
-            f"IF(anomaly_score > {literal(model.critical_score)}, 'critical', 'warning') AS severity",
-            f"'isolation-forest-v{model.version}' AS model_name",
+            f"{message_id} AS message_id", *SAMPLE_KEY, "is_simulated",
+            "suspect.metric_name", "suspect.actual_value", "suspect.baseline_value", "anomaly_score",
+            "IF(anomaly_score > critical_score, 'critical', 'warning') AS severity",
+            "concat('isolation-forest-v', version) AS model_name",
         )
     )
 

@@ -23,6 +23,7 @@ WATCHED_MEASURES = (
 )
 FORECAST_MEASURES = ("memory_utilization_percent", "disk_utilization_percent")
 MIN_FORECAST_POINTS = 3
+BREACH_THRESHOLD = 85.0
 
 _SERIES_KEY = ["server_key", "metric_name"]
 _NEGLIGIBLE = 1e-9
@@ -53,7 +54,7 @@ def forecast_breaches(
     store_dir: str | None = None,
     as_of: datetime = DEFAULT_AS_OF,
     horizon_hours: int = 24,
-    threshold: float = 85.0,
+    threshold: float = BREACH_THRESHOLD,
 ) -> DataFrame:
     """Fit a least-squares line to each server's memory and disk use and say when it will reach the threshold."""
     day = f"(unix_micros(observed_at) - unix_micros({literal(as_of)})) / {micros(timedelta(days=1))}"

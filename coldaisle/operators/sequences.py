@@ -76,3 +76,13 @@ def number_stretches(frame: DataFrame, keys: Sequence[str], order: str, closes:
     """
     before = f"PARTITION BY {', '.join(keys)} ORDER BY {order} {_EARLIER_ROWS}"
     return extend(frame, **{name: f"count_if({closes}) OVER ({before})"})
+
+
+def with_running_max(frame: DataFrame, keys: Sequence[str], order: str, value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` among the group's rows up to each row: within its slice, and in the slices before."""
+    sliced = materialize(with_slices(frame, *keys, order))
+    tops = aggregate(sliced, [*keys, "slice"], f"max({value}) AS _top")
+    group = f"PARTITION BY {', '.join(keys)}" if keys else ""
+    far = tops.selectExpr(*keys, "slice", f"max(_top) OVER ({group} ORDER BY slice {_EARLIER_ROWS}) AS _far")
+    near = extend(sliced, _near=f"max({value}) OVER (PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {order})")
+    return near.join(far, [*keys, "slice"]).selectExpr(*frame.columns, f"greatest(_near, _far) AS {name}")

@@ -1,10 +1,12 @@
 """Estimates and learned models, judged by their error, and diagnoses on planted faults."""
 
 import bisect
+import itertools
 import math
 import random
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -17,9 +19,9 @@ from coldaisle.analytics.isolation_forest import (
     FEATURES,
     HAS_ALL_FEATURES,
     isolation_forest_scores,
-    train_forest,
+    train_forests,
 )
-from coldaisle.analytics.live_scoring import ANOMALY_TOPIC, LiveScorer, live_anomaly_scoring
+from coldaisle.analytics.live_scoring import LiveScorer, live_anomaly_scoring
 from coldaisle.ingest.health import approx_reporting_assets
 from coldaisle.plain_sql import plain_sql
 from coldaisle.plans.samples import samples
@@ -27,7 +29,7 @@ from coldaisle.sources.topics import subscribe
 from coldaisle.streaming.findings import ANOMALIES, FindingConsumer
 from coldaisle.streaming.runner import consume
 from coldaisle.telemetry.fleet import approx_metric_percentiles
-from tests.builders import alert, at, device, event, metric, nic, rack, server, site
+from tests.builders import DataFolder, alert, at, device, event, metric, nic, rack, server, site
 from tests.support import assert_same_rows, read_table, rows_of, run_sql, values_of
 
 
@@ -98,7 +100,8 @@ def test_the_forest_singles_out_degraded_samples_and_is_reproducible(spark, data
 
     points = samples(Estate(spark, data_dir).server_metrics, *FEATURES).where(HAS_ALL_FEATURES).repartition(5)
     saved = Store(spark, store_dir).snapshots("forest").read()
-    assert sorted(train_forest(points).collect()) == sorted(saved.collect())
+    assert sorted(train_forests(points.selectExpr("*", "0 AS version")).collect()) == sorted(saved.collect())
+    assert {sum(sizes) for sizes in values_of(saved, "leaf_sizes")} == {len(complete)}
     assert_same_rows(rows_of(isolation_forest_scores(spark, data_dir, store_dir, retrain=False)), scored)
 
 
@@ -151,32 +154,40 @@ def test_the_cpu_baseline_keeps_an_abrupt_pattern_and_ignores_later_readings(spa
     assert predicted == pytest.approx(usual[288:], abs=0.1)
 
 
-def test_live_scoring_retrains_on_drift_and_on_schedule_and_publishes_valid_findings(
-    spark, folder, store_dir, tmp_path
-):
-    rng, scorer = random.Random(2), LiveScorer(Store(spark, store_dir))
-
-    def deliver(number: int, hours: int, level: float, *extra: dict):
-        noise = ({name: rng.gauss(level, 1) for name in FEATURES} for _ in range(400))
-        rows = [metric(1000 * number + n, f"s{n}", at(hours=hours), **measures) for n, measures in enumerate(noise)]
-        findings = live_anomaly_scoring(spark, folder.add(server_metrics=[*rows, *extra]), store_dir)
-        return findings, tuple(scorer.cards.read().select("version", "reason").first())
-
-    spike = metric(1999, "spiky", at(hours=1), **{**dict.fromkeys(FEATURES, 24.0), "network_latency_ms": 400.0})
-    assert deliver(0, 0, 20)[1] == (0, "first_batch")
-    assert deliver(1, 1, 20, spike)[1] == (0, "first_batch")
-    assert deliver(2, 2, 30, spike)[1] == (2, "drift")
-    findings, model = deliver(3, 30, 22)
-    assert model == (3, "schedule")
+def test_live_scoring_retrains_on_drift_and_on_schedule_wherever_batches_are_cut(spark, tmp_path):
+    rng = random.Random(2)
+    levels = {0: 20, 1: 20, 2: 30, 3: 23, 30: 23, 31: 23}
+    samples = [
+        metric(1000 * hours + n, f"s{n}", at(hours=hours), **{name: rng.gauss(level, 1) for name in FEATURES})
+        for hours, level in levels.items()
+        for n in range(400 if hours == 0 else 150)
+    ]
+    spike = metric(1999, "spiky", at(hours=1), **{**dict.fromkeys(FEATURES, 24.0), "network_latency_ms": 60.0})
+    deliveries = [*sorted([*samples, spike], key=lambda row: row["msg_offset"]), spike]
+
+    def run(batches: int):
+        folder, store_dir = DataFolder(tmp_path / f"data-{batches}"), str(tmp_path / f"store-{batches}")
+        for batch in itertools.batched(deliveries, math.ceil(len(deliveries) / batches)):
+            findings = live_anomaly_scoring(spark, folder.add(server_metrics=batch), store_dir)
+        return findings, LiveScorer(Store(spark, store_dir))
+
+    with ThreadPoolExecutor() as pool:
+        runs = list(pool.map(run, (1, 3, 9)))
+    for findings, scorer in runs:
+        models = [(1, "first_model", 400), (2, "drift", 701), (3, "schedule", 1001)]
+        assert values_of(scorer.cards.read(), "version", "reason", "samples") == models
+        assert_same_rows(rows_of(findings), rows_of(runs[0][0]))
     assert values_of(
         findings.where("server_key = 'spiky'"), "metric_name", "severity"
     ) == [("network_latency_ms", "critical")]
-    assert findings.count() < 60
+    # The drifted hour is judged by the model from before it, and cannot hide by training its own.
+    flagged = Counter(values_of(findings, "observed_at", "model_name"))
+    assert flagged.pop((at(hours=2), "isolation-forest-v1")) == 150 and flagged.total() < 15
 
     store = Store(spark, tmp_path / "findings")
     consume(
         "follower",
-        subscribe(spark, scorer.topics.folder.uri, [ANOMALY_TOPIC]),
+        subscribe(spark, scorer.topics.folder.uri, [ANOMALIES.topic]),
         FindingConsumer(store, [ANOMALIES]),
         store,
     )
@@ -212,6 +223,25 @@ def test_diagnosis_names_the_planted_cause(spark, folder):
     assert all(finding["recommendation"] for finding in findings.values())
 
 
+def test_diagnosis_looks_beneath_racks_and_sites_but_not_past_the_alert(spark, folder):
+    names = ["hot", "noisy", "later"]
+    folder.add(
+        sites=[site(name, racks=[rack(name)]) for name in names],
+        servers=[server(name, rack_id=name) for name in names],
+        alerts=[alert("rack", "hot"), alert("site", "noisy"), alert("server", "later")],
+        server_metrics=[
+            metric(1, "hot", at(minutes=-5), temperature_celsius=80.0),
+            metric(2, "hot", at(minutes=-5), packet_loss_percent=9.0),
+            metric(3, "later", at(minutes=5), temperature_celsius=80.0),
+        ],
+        topic_events=[event(1, "logs.system", {"severity": "error"}, asset_id="noisy")],
+    )
+    assert values_of(incident_diagnosis(spark, folder.path), "site_key", "probable_cause", "confidence") == [
+        ("hot", "Overheating", 0.9), ("later", "Undetermined", 0.1), ("noisy", "Software errors", 0.6),
+    ]
+
+
 def test_every_incident_gets_one_diagnosis(spark, data_dir):
     incidents = run_sql(plain_sql(incident_service_impact), data_dir)
-    assert_same_rows(rows_of(incident_diagnosis(spark, data_dir).select(*incidents[0])), incidents)
+    diagnoses = incident_diagnosis(spark, data_dir).drop("confidence").withColumnRenamed("root_confidence", "confidence")
+    assert_same_rows(rows_of(diagnoses.select(*incidents[0])), incidents)
