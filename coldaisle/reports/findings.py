@@ -1,63 +1,91 @@
-"""Reports on the findings that analysis jobs have published, read straight from the finding topics."""
+"""Reports on the findings that analysis jobs have published.
+
+They read the tables of a finding consumer's store if ``from_store`` names one, and else the finding topics.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import side_by_side
 from coldaisle.plans.scope import TimeRange, during
+from coldaisle.session import materialize
+from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.streaming.findings import ANOMALIES, FORECASTS, FORECAST_IS_AT_RISK, INCIDENTS, ROOT_CAUSES, FindingKind
+from coldaisle.streaming.findings import (
+    ANOMALIES,
+    FORECAST_IS_AT_RISK,
+    FORECASTS,
+    INCIDENTS,
+    IS_FINDING_TOPIC,
+    ROOT_CAUSES,
+    FindingKind,
+)
+
+_Tables = Callable[[FindingKind], DataFrame]
 
 
 def _confidence_pct(fraction: str) -> str:
     return f"try_cast(try_cast({fraction} AS decimal(28,12)) * 100 AS decimal(18,1)) AS confidence_pct"
 
 
-def _findings(estate: Estate, kind: FindingKind, period: TimeRange | None) -> DataFrame:
-    return during(kind.rows(estate.topic_events), period, kind.time_column)
+def _tables(spark: SparkSession, data_dir: str, period: TimeRange | None, from_store: str | None) -> _Tables:
+    if from_store:
+        return lambda kind: during(kind.stored(Store(spark, from_store)), period, kind.time_column)
+    events = materialize(Estate(spark, data_dir).topic_events.where(IS_FINDING_TOPIC))
+    return lambda kind: during(kind.rows(events), period, kind.time_column)
 
 
-def _newest_first(estate: Estate, kind: FindingKind, period: TimeRange | None, key: str, *columns: str) -> DataFrame:
-    listed = _findings(estate, kind, period).selectExpr(key, kind.time_column, "site_id", *columns)
+def _newest_first(table: _Tables, kind: FindingKind, key: str, *columns: str) -> DataFrame:
+    listed = table(kind).selectExpr(key, kind.time_column, "site_id", *columns)
     return number_rows(listed, [F.desc(kind.time_column), key], "list_position")
 
 
-def findings_kpis(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def findings_kpis(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """Count anomalies, forecasts that reach their threshold, open incidents and root causes, in one row."""
-    estate = Estate(spark, data_dir)
+    table = _tables(spark, data_dir, period, from_store)
     return side_by_side(
-        _findings(estate, ANOMALIES, period).selectExpr("count(*) AS anomalies"),
-        _findings(estate, FORECASTS, period).selectExpr(f"count_if({FORECAST_IS_AT_RISK}) AS forecasts_at_risk"),
-        _findings(estate, INCIDENTS, period).selectExpr("count_if(status = 'open') AS open_incidents"),
-        _findings(estate, ROOT_CAUSES, period).selectExpr("count(*) AS root_causes"),
+        table(ANOMALIES).selectExpr("count(*) AS anomalies"),
+        table(FORECASTS).selectExpr(f"count_if({FORECAST_IS_AT_RISK}) AS forecasts_at_risk"),
+        table(INCIDENTS).selectExpr("count_if(status = 'open') AS open_incidents"),
+        table(ROOT_CAUSES).selectExpr("count(*) AS root_causes"),
     )
 
 
-def anomaly_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def anomaly_report(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """List reported anomalies, newest first, with how far each strayed from its baseline."""
     return _newest_first(
-        Estate(spark, data_dir), ANOMALIES, period, "event_id",
+        _tables(spark, data_dir, period, from_store), ANOMALIES, "event_id",
         "asset_id", "metric_name", "actual_value", "baseline_value",
         "actual_value - baseline_value AS deviation", "severity",
     )
 
 
-def forecast_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def forecast_report(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """List reported forecasts, newest first, with the predicted breach and the confidence in percent."""
     return _newest_first(
-        Estate(spark, data_dir), FORECASTS, period, "event_id",
+        _tables(spark, data_dir, period, from_store), FORECASTS, "event_id",
         "asset_id", "metric_name", "predicted_value", "threshold_value", "predicted_breach_at",
         _confidence_pct("confidence"), "model_name",
     )
 
 
-def incident_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def incident_report(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """List reported incidents, newest first, with their root asset, event count and impacted services."""
     return _newest_first(
-        Estate(spark, data_dir), INCIDENTS, period, "incident_key",
+        _tables(spark, data_dir, period, from_store), INCIDENTS, "incident_key",
         "severity", "status", "root_asset_id", "correlated_event_count",
         "array_join(impacted_services, ', ') AS impacted_services",
         _confidence_pct("correlation_confidence"),
@@ -65,10 +93,12 @@ def incident_report(spark: SparkSession, data_dir: str, period: TimeRange | None
     )
 
 
-def root_cause_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def root_cause_report(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """List reported root causes, newest first, with their evidence and recommendation."""
     return _newest_first(
-        Estate(spark, data_dir), ROOT_CAUSES, period, "event_id",
+        _tables(spark, data_dir, period, from_store), ROOT_CAUSES, "event_id",
         "incident_key", "root_asset_id", "probable_cause", _confidence_pct("confidence"), "service_impact",
         "array_join(evidence, '; ') AS evidence", "recommendation",
     )

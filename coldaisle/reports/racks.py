@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.numbers import band, percent
@@ -10,6 +12,7 @@ from coldaisle.plans.compute import rack_view, server_totals, with_latest_readin
 from coldaisle.plans.network import is_switch_for
 from coldaisle.plans.placement import hosts, racked, racks
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.plans.workloads import nodes, pods
 from coldaisle.sources.estate import Estate
 
@@ -21,9 +24,11 @@ _IS_CRITICAL = "(status = 'failed' OR health_status = 'critical')"
 _IS_IMPAIRED = "(status = 'maintenance' OR health_status IN ('warning', 'degraded'))"
 
 
-def rack_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def rack_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Show each rack's free space, power use, contents and open alerts."""
-    return scope.narrow(rack_view(Estate(spark, data_dir)), "site_key", "rack_key").selectExpr(
+    return scope.narrow(rack_view(stored_estate(spark, data_dir, from_stores)), "site_key", "rack_key").selectExpr(
         "rack_id", "site_key", "room_key", "row_key", "rack_key", "health_status",
         "free_units", "space_pct", "power_pct",
         f"{band('space_pct', SPACE_WARNING_PCT, SPACE_CRITICAL_PCT)} AS space_band",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from coldaisle.plans.compute import (
 )
 from coldaisle.plans.placement import racked
 from coldaisle.plans.scope import DEFAULT_AS_OF, EVERYTHING, Scope, in_utc
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 
 SILENCE_BEFORE_STALE = timedelta(minutes=30)
@@ -40,18 +42,22 @@ def technical_hierarchy(spark: SparkSession, data_dir: str, scope: Scope = EVERY
     return scope.narrow(hierarchy_view(Estate(spark, data_dir)), *_SERVER_LEVELS)
 
 
-def server_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def server_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Show each racked server's location, hardware, newest readings, virtual machines and open alerts."""
-    return scope.narrow(server_view(Estate(spark, data_dir)), *_SERVER_LEVELS).selectExpr(
+    return scope.narrow(server_view(stored_estate(spark, data_dir, from_stores)), *_SERVER_LEVELS).selectExpr(
         "server_key", "hostname", "site_key", "rack_key", "status", "health_status",
         "physical_cores", "ram_bytes", "local_storage_bytes", "gpu_count",
         "observed_at", *LATEST_READINGS, "vm_count", "open_alerts",
     )
 
 
-def server_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def server_health_report(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List racked servers for display, worst health first, with readable sizes and rounded readings."""
-    servers = scope.narrow(server_view(Estate(spark, data_dir)), *_SERVER_LEVELS).selectExpr(
+    servers = scope.narrow(server_view(stored_estate(spark, data_dir, from_stores)), *_SERVER_LEVELS).selectExpr(
         "server_key", "hostname", "site_name", "rack_name", "manufacturer", "model", "physical_cores",
         f"{caption('health_status')} AS health",
         f"{caption('monitoring_status')} AS monitoring",
@@ -66,9 +72,11 @@ def server_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVER
     return number_rows(servers, ["_health_rank", "hostname", "server_key"], "list_position").drop("_health_rank")
 
 
-def vm_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def vm_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Show each virtual machine's location, readable sizes, utilization, backup state and open alerts."""
-    return scope.narrow(vm_view(Estate(spark, data_dir)), *_SERVER_LEVELS, "vm_key").selectExpr(
+    return scope.narrow(vm_view(stored_estate(spark, data_dir, from_stores)), *_SERVER_LEVELS, "vm_key").selectExpr(
         "vm_key", "name", "site_key", "rack_key", "server_key", "hypervisor_type",
         "status", "health_status", "vcpu_count",
         f"{readable_size('memory_bytes')} AS memory_size",

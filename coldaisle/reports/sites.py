@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +16,15 @@ from coldaisle.plans.compute import WORST_FIRST, site_view, with_latest_readings
 from coldaisle.plans.network import backbone_view, is_switch_for, link_ends
 from coldaisle.plans.placement import racked, racked_servers, racks
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 
 
-def site_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Rank sites by health, with their assets, power load and the open alerts at every level."""
-    sites = scope.narrow(site_view(Estate(spark, data_dir)), "site_key").selectExpr(
+    sites = scope.narrow(site_view(stored_estate(spark, data_dir, from_stores)), "site_key").selectExpr(
         "site_key", "name", "health_status", "latitude", "longitude", "rack_count", "server_count", "vm_count",
         "open_alerts", "critical_alerts", "unmonitored_assets", "power_load_pct",
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import micros
 from coldaisle.operators.relational import aggregate, aggregate_with_total, or_zero, stack, sums, with_counts
+from coldaisle.plans.compute import with_latest_readings
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import first_events
 from coldaisle.plans.scope import EVERYTHING, LAST_FOUR_DAYS, LAST_SIX_HOURS, Scope, TimeRange, in_utc
@@ -21,6 +22,11 @@ from coldaisle.streaming.vm_metrics import vm_samples
 COLLECTOR_SUFFIX = "-node-exporter"
 FRESH_FOR = timedelta(minutes=20)
 SLOT_WIDTH = timedelta(minutes=5)
+COVERAGE_READINGS = (
+    "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
+    "network_latency_ms", "packet_loss_percent",
+    "temperature_celsius", "power_consumption_watts", "uptime_percent", "available",
+)
 
 
 def telemetry_coverage(
@@ -29,9 +35,20 @@ def telemetry_coverage(
     scope: Scope = EVERYTHING,
     period: TimeRange = LAST_SIX_HOURS,
     watch_list: Sequence[str] | None = None,
+    with_readings: bool = False,
 ) -> DataFrame:
-    """Show for every racked server, or those on a watch list, whether its collector and machines are reporting."""
+    """Show for every racked server, or those on a watch list, whether its collector and machines are reporting.
+
+    ``with_readings`` adds the time and the main measures of each server's newest sample.
+    """
     estate = Estate(spark, data_dir)
+    coverage = coverage_view(estate, scope, period, watch_list)
+    return with_latest_readings(estate, coverage, *COVERAGE_READINGS) if with_readings else coverage
+
+
+def coverage_view(
+    estate: Estate, scope: Scope, period: TimeRange, watch_list: Sequence[str] | None = None
+) -> DataFrame:
     from_collector = (
         f"{IS_SERVER_TOPIC} AND endswith(source_system, '{COLLECTOR_SUFFIX}') AND {period.holds('received_at')}"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.times import utc_date
@@ -10,6 +12,7 @@ from coldaisle.operators.relational import ALL, aggregate, stack
 from coldaisle.plans.placement import placed_vms, racked_servers
 from coldaisle.plans.samples import as_series, newest_per_server, readings, samples, series
 from coldaisle.plans.scope import EVERYTHING, LAST_FOUR_DAYS, LAST_SIX_HOURS, Scope, TimeRange, during
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 from coldaisle.streaming.vm_metrics import vm_samples
 
@@ -46,10 +49,14 @@ def _metrics(estate: Estate, scope: Scope, period: TimeRange | None) -> DataFram
 
 
 def fleet_metric_series(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, period: TimeRange | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    period: TimeRange | None = None,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Build the racked fleet's time series for all sixteen dashboard measures in one pass."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     taken = samples(_metrics(estate, scope, period), "storage_free_bytes", *SUMMED_MEASURES, *AVERAGED_MEASURES)
     return aggregate(
         taken.join(_fleet(estate, scope), "server_key", "left_semi"),
@@ -61,12 +68,14 @@ def fleet_metric_series(
     )
 
 
-def fleet_latest_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def fleet_latest_metrics(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give the mean CPU, memory, PUE and uptime at the single newest instant of each site and of the estate.
 
     A sample at that instant is also its own server's newest, so one row per server is all that is needed.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     newest = newest_per_server(readings(_metrics(estate, scope, None), *HEADLINE_MEASURES))
     placed = newest.join(_fleet(estate, scope), "server_key").selectExpr("*", "explode(array(site_key, NULL)) AS site")
     instants = aggregate(placed, ["site", "observed_at"], "count(*) AS servers", *_means(*HEADLINE_MEASURES))
@@ -75,18 +84,24 @@ def fleet_latest_metrics(spark: SparkSession, data_dir: str, scope: Scope = EVER
 
 
 def server_metric_series(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, period: TimeRange = LAST_FOUR_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    period: TimeRange = LAST_FOUR_DAYS,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Give the points of one chart line per racked server and measure: CPU, memory, disk, latency and loss."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     placed = samples(_metrics(estate, scope, period), *CHARTED_MEASURES).join(_fleet(estate, scope), "server_key")
     return as_series(placed, CHARTED_MEASURES, "site_key", "server_key", "observed_at")
 
 
-def server_series_summary(spark: SparkSession, data_dir: str, period: TimeRange = LAST_FOUR_DAYS) -> DataFrame:
+def server_series_summary(
+    spark: SparkSession, data_dir: str, period: TimeRange = LAST_FOUR_DAYS, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give each server's series in a time range its legend: the least, greatest, mean and latest value."""
     return aggregate(
-        series(period.narrow(Estate(spark, data_dir).server_metrics), CHARTED_MEASURES),
+        series(period.narrow(stored_estate(spark, data_dir, from_stores).server_metrics), CHARTED_MEASURES),
         ["server_key", "metric_name"],
         "count(*) AS points", "min(value) AS min_value", "max(value) AS max_value", "avg(value) AS mean_value",
         "max_by(value, observed_at) AS latest_value", "max(observed_at) AS latest_at",

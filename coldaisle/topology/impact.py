@@ -56,17 +56,22 @@ def _hand_up(reach: DataFrame, edges: DataFrame, keep: bool) -> DataFrame:
     )
 
 
-def services_behind(estate: Estate, assets: DataFrame, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
-    """The services that each ``(asset_type, asset_key)`` leads to, by the fewest ``hops``.
-
-    An application lies in one slot, so adding up over slots counts each of a service's ``applications`` once.
-    """
+def asset_reach(estate: Estate, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+    """The reach of devices, servers and machines, each named by ``asset_type`` and ``asset_key``."""
     compute = materialize(compute_reach(estate))
     fabric = materialize(fabric_layer(estate, layout))
     network = _hand_up(compute, access_layer(estate, layout), keep=False)
     for _ in range(_HOPS_FROM_ROUTER_TO_VLAN):
         network = _hand_up(network, fabric, keep=True)
-    reach = stack(compute, network).selectExpr("vertex_type AS asset_type", "vertex_key AS asset_key", *SLOT, "hops")
+    return stack(compute, network).selectExpr("vertex_type AS asset_type", "vertex_key AS asset_key", *SLOT, "hops")
+
+
+def services_behind(estate: Estate, assets: DataFrame, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+    """The services that each ``(asset_type, asset_key)`` leads to, by the fewest ``hops``.
+
+    An application lies in one slot, so adding up over slots counts each of a service's ``applications`` once.
+    """
+    reach = asset_reach(estate, layout)
     return aggregate(
         reach.join(assets, ["asset_type", "asset_key"], "left_semi").join(slot_services(estate), SLOT),
         ["asset_type", "asset_key", "service_key"],

@@ -218,5 +218,11 @@ def fill_with_oddities(folder: DataFolder) -> str:
         alerts=alerts,
         topic_events=_events(),
         server_metrics=_metrics(),
+        owner_directory=[{"owner_key": "own", "owner_name": AWKWARD_TEXT, "owner_type": "team"}],
+        business_services=[
+            {"service_key": key, "service_name": "Twin", "criticality": "low", "status": "active", "owner_key": owner}
+            for key, owner in (("pay", "own"), ("unused", "nobody"))
+        ],
+        rack_details=[{"rack_id": "r1", "room_name": "Hall", "row_name": "A", "temperature_c": Decimal("-0.5")}],
         **_workloads(),
     )

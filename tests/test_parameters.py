@@ -137,19 +137,51 @@ def test_requests_outside_the_allow_list_are_refused(make):
         make()
 
 
+# For each listing, the field and values that come first, and then the fields that it is sorted by.
+UNHEALTHY = ("health_status", ["critical", "warning"])
+LISTING_ORDERS = {
+    "data_centers": (*UNHEALTHY, "name site_key"),
+    "racks": (*UNHEALTHY, "site_name name rack_id"),
+    "servers": (*UNHEALTHY, "hostname server_key"),
+    "virtual_machines": (*UNHEALTHY, "name vm_key"),
+    "kubernetes_pods": ("phase", [], "site_name cluster_name namespace workload_name pod_name pod_uid"),
+    "applications": ("criticality", ["critical", "high"], "application_name application_key site_key service_key"),
+    "alerts": ("severity", ["critical", "warning"], "opened_at alert_key"),
+    "server_connectivity": ("connection_status", ["down", "degraded"], "site_name server_name server_key interface_name"),
+    "connectivity_paths": ("path_status", ["at_risk"], "site_name server_name pod_name pod_uid application_key"),
+    "dci_connectivity": ("status", [], "source_site_name target_site_name provider link_key"),
+}
+
+
 @pytest.fixture(scope="module")
-def listings(ahead_of_time, spark, odd):
-    return ahead_of_time(lambda entity: rows_of(entity_listing(spark, odd, entity, Scope(site_key="hub-0"), limit=50)))
+def listings(ahead_of_time, spark, odd, data_dir):
+    def scoped_and_whole(entity: str) -> tuple[list[dict], list[dict]]:
+        scoped = entity_listing(spark, odd, entity, Scope(site_key="hub-0"), limit=50)
+        return rows_of(scoped), rows_of(entity_listing(spark, data_dir, entity))
+
+    return ahead_of_time(scoped_and_whole)
 
 
 @pytest.mark.parametrize("case", SUBJECTS)
 def test_every_entity_can_be_listed(case, listings):
-    rows = listings[case].result()
+    rows, _ = listings[case].result()
     assert list(rows[0]) == ["list_position", *SUBJECTS[case].fields]
     assert sorted(row["list_position"] for row in rows) == list(range(1, len(rows) + 1))
     assert {row.get("site_key", "hub-0") for row in rows} == {"hub-0"}
 
 
+@pytest.mark.parametrize("case", SUBJECTS)
+def test_listings_put_trouble_first_new_alerts_on_top_and_nulls_last(case, listings):
+    state, worst, names = LISTING_ORDERS[case]
+
+    def place(row: dict) -> list:
+        values = (-row[name].timestamp() if name == "opened_at" else row[name] for name in names.split())
+        return [[*worst, row[state]].index(row[state]), *((value is None, value) for value in values)]
+
+    places = [place(row) for row in sorted(listings[case].result()[1], key=lambda row: row["list_position"])]
+    assert places == sorted(places) != places[::-1]
+
+
 def test_views_can_be_queried_in_sql(spark, odd):
     assert "site_view" in register_views(Estate(spark, odd))
     assert spark.sql("SELECT open_alerts FROM site_view WHERE site_key = 'hub-0'").first().open_alerts == 6

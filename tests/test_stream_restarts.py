@@ -22,6 +22,7 @@ SOURCES = {
     "collector_metric_ingest": "topic_events",
     "vm_state_tracking": "topic_events",
     "event_audit_stream": "topic_events",
+    "enrich_events": "topic_events",
     "event_rate_per_minute": "topic_events",
     "interface_flap_stream": "topic_events",
     "server_metric_ingest": "server_metrics",
