@@ -5,7 +5,7 @@
 2. The words are shuffled by their hash. All uses of a word in the corpus meet in one task, which merges it once.
 3. The ids are joined back to their blocks and laid out by position.
 
-Decoding joins every id with the table of token bytes and concatenates by position.
+Decoding likewise joins the distinct ids of a block with the table of token bytes, and lays those out by position.
 
 A shuffled row for each occurrence would take several times the space of the corpus. So positions, words and ids
 travel as compressed columns, one row for each block and shard of the words.
@@ -43,6 +43,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_VOCABULARY = 1_000_000
 
 _WORDS_PER_BATCH = 1 << 17
+_IDS_PER_BLOCK = 1 << 20
 _ROW_BYTES = 128
 
 
@@ -95,21 +96,21 @@ def encode(
     return _unpacked(assembled, "token_ids", "packed_ids")
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add or replace ``decoded``, the bytes that ``token_ids`` stand for. All other columns are kept.
+def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns in ``keep`` and ``decoded``, the bytes that ``token_ids`` stand for, for every row.
 
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. The token table is
-    broadcast, so a row's ids stay together and nothing is shuffled.
+    broadcast, so a block's ids stay with it and nothing is shuffled.
     """
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    rows = encoded.selectExpr("struct(*) AS document", "posexplode_outer(token_ids) AS (position, id)")
-    pieces = rows.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").selectExpr(
-        "if(position > 0, NULL, array(document)) AS opens",
-        "coalesce(position, 0) AS position",
-        "if(position IS NULL, X'', bytes) AS bytes",
-    )
-    result = StructType().add("decoded", BinaryType()).add("document", rows.schema["document"].dataType)
-    return _unpacked(pieces.mapInArrow(_concatenate, result), "decoded")
+    rows = encoded.select(F.struct(*keep).alias("document"), F.col("token_ids").cast("array<int>"))
+    document = rows.schema["document"].dataType
+    layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", ArrayType(document))
+    ids = rows.mapInArrow(_explode_ids, layout).selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
+    ids = ids.where("slot IS NOT NULL OR documents IS NOT NULL")
+    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").drop("id")
+    result = StructType().add("decoded", BinaryType()).add("document", document)
+    return _unpacked(joined.mapInArrow(_concatenate, result), "decoded")
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -221,27 +222,35 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns, ["token_ids", "packed_ids", "document"])
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Put the pieces of each row together. A row's last pieces may lie in later batches, so it waits for the next."""
+def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two rows for each block of documents: its distinct ids, and then the slot among them at every position."""
+    for batch in batches:
+        counts = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
+        for rows in slices(counts, _IDS_PER_BLOCK):
+            ids = batch["token_ids"][rows].flatten().dictionary_encode("encode")
+            block = {
+                "ids": pa.ListArray.from_arrays([0, None, len(ids.dictionary)], ids.dictionary),
+                "cuts": [None, offsets(counts[rows]).astype(np.int32).tobytes()],
+                "positions": [None, ids.indices.to_numpy().tobytes()],
+                "documents": pa.ListArray.from_arrays([None, 0, rows.stop - rows.start], batch["document"][rows]),
+            }
+            yield pa.record_batch(block)
 
-    def whole_rows(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        pieces = pa.concat_batches(parts)
-        positions = pieces["position"].to_numpy()
-        if positions[0] or ((positions[1:] != 0) & (np.diff(positions) != 1)).any():
-            raise RuntimeError("the join with the token table changed the order of a row's ids")
-        cuts = np.append(np.flatnonzero(positions == 0), len(positions)).astype(np.int32)
-        decoded = pc.binary_join(pa.ListArray.from_arrays(cuts, pieces["bytes"]), b"")
-        return pa.record_batch({"decoded": decoded, "document": pieces["opens"].take(cuts[:-1]).flatten()})
 
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather the bytes of a block's distinct ids, and lay them out by position when the block itself follows."""
     waiting = []
     for batch in batches:
-        openings = np.flatnonzero(batch["position"].to_numpy() == 0)
-        if len(openings) and (waiting or openings[-1]):
-            yield whole_rows([*waiting, batch[: openings[-1]]])
-            waiting, batch = [], batch[openings[-1] :]
-        waiting.append(batch)
-    if waiting:
-        yield whole_rows(waiting)
+        tokens, start = batch.select(["slot", "bytes"]), 0
+        for end in np.flatnonzero(batch["cuts"].is_valid()):
+            joined = pa.concat_batches([*waiting, tokens[start:end]])
+            if not np.array_equal(joined["slot"], np.arange(len(joined))):
+                raise RuntimeError("the join with the token table did not keep a block's ids together")
+            cuts, positions = (np.frombuffer(batch[name][end].as_buffer(), np.int32) for name in ("cuts", "positions"))
+            decoded = pc.binary_join(pa.ListArray.from_arrays(cuts, joined["bytes"].take(positions)), b"")
+            yield pa.record_batch({"decoded": decoded, "document": batch["documents"][end].values})
+            waiting, start = [], end + 1
+        waiting.append(tokens[start:])
 
 
 def _unpacked(frame: DataFrame, *results: str) -> DataFrame:

@@ -82,8 +82,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     encoded = encode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id", "token_ids", "CAST(size(token_ids) AS bigint) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256"
     )
-    digest = "sha2(decoded, 256) AS decoded_sha256"
-    return decode(encoded, vocabulary).selectExpr("doc_id", "n_tokens", "ids_sha256", digest)
+    digests = ("doc_id", "n_tokens", "ids_sha256")
+    return decode(encoded, vocabulary, keep=digests).selectExpr(*digests, "sha2(decoded, 256) AS decoded_sha256")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
