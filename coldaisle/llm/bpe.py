@@ -7,8 +7,8 @@
 
 Decoding likewise joins the distinct ids of a block with the table of token bytes, and lays those out by position.
 
-A shuffled row for each occurrence would take several times the space of the corpus. So positions, words and ids
-travel as compressed columns, one row for each block and shard of the words.
+A shuffled row for each occurrence would take several times the space of the corpus. So words and ids travel as
+compressed columns, one row for each block and shard of the words, and the positions wait in a bucketed table.
 """
 
 from __future__ import annotations
@@ -34,9 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from coldaisle.llm.arrays import offsets, ranges, slices
-from coldaisle.llm.frames import TEXT_BYTES, shuffle_partitions, text_chunks
+from coldaisle.llm.frames import TEXT_BYTES, bucketed, shuffle_partitions, text_chunks
 from coldaisle.operators.relational import aggregate
-from coldaisle.session import materialize
 
 # The pre-tokenizer that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -82,7 +81,7 @@ def encode(
 
     explode = partial(_explode_words, pattern=vocabulary.pattern, shards=shards, block_bytes=block_bytes)
     layout = StructType.fromDDL(_Block.COLUMNS).add("documents", ArrayType(document))
-    blocks = materialize(rows.mapInArrow(explode, layout).withColumn("block", F.monotonically_increasing_id()))
+    blocks = bucketed(rows.mapInArrow(explode, layout).withColumn("block", F.monotonically_increasing_id()), "block")
 
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     words = blocks.selectExpr("block", "inline(words)").repartition(shards, "shard")

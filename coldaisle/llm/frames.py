@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from coldaisle.llm.arrays import slices
 from coldaisle.operators.relational import aggregate, stack
+from coldaisle.session import shared_dir
 
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
@@ -64,6 +66,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """Write a frame to the shared folder, bucketed so that a join on ``key`` does not shuffle it, and read it back."""
+    spark, name = frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=f"{shared_dir(spark)}/{name}")
+    stored = spark.table(name)
+    # The frame keeps the layout, and dropping a table that has its own path leaves the files alone.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def probe(
     targets: DataFrame,
     probes: DataFrame,
