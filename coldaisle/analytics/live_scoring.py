@@ -204,7 +204,7 @@ def _version_at(offset: str, retrained_at: Sequence[int], first: int) -> str:
 
 
 def _cards(scored: DataFrame) -> DataFrame:
-    """Scores are rounded up to a grid, which makes exact percentiles cheap. A share of less than one sample has none."""
+    """Scores are rounded up to a grid, which makes exact percentiles cheap. Too few samples have no top percent."""
 
     def threshold(share: float) -> str:
         return f"IF(count(*) * {ANOMALY_SHARE} >= 1, percentile(ceil(anomaly_score * 1e4), {1 - share}) / 1e4, NULL)"

@@ -65,7 +65,7 @@ def topic_is_refused(topic: str) -> str:
 
 
 class Publisher:
-    """Writes envelopes to the topic log and to an optional ``sink``, and the first of each message id to the audit table.
+    """Writes envelopes to the topic log and an optional ``sink``, and the first of each message id to the audit table.
 
     Besides their own fields the envelopes have a ``position``, a ``supplied_id`` and, if they are dead
     letters, an ``error_code``.

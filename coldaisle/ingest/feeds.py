@@ -111,7 +111,8 @@ def _checked(items: DataFrame) -> DataFrame:
     payload = f"IF({_IS_CSV}, {csv_payload}, {edited_object('item', drop=_NOT_PAYLOAD)})"
     members = ", ".join(f"{value} AS {name}" for name, value in _ENVELOPE.items())
     return extend_once(rows, record=f"struct({members}, {payload} AS payload)").selectExpr(
-        "file_id", "arrived_at", "sha256", "source_type", "nth", "record", f"{first_that_holds(_RECORD_FAULTS)} AS fault"
+        "file_id", "arrived_at", "sha256", "source_type", "nth", "record",
+        f"{first_that_holds(_RECORD_FAULTS)} AS fault",
     )
 
 

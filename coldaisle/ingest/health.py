@@ -13,6 +13,7 @@ from coldaisle.operators.ordering import top_rows
 from coldaisle.operators.relational import aggregate, aggregate_with_total, sums
 from coldaisle.plans.samples import first_events
 from coldaisle.plans.scope import TimeRange, during
+from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import EVENT_STATUS, IS_REJECTION
 
@@ -24,10 +25,19 @@ _SKETCH_PRECISION = 14
 _WEEK_DAYS = 7
 
 
-def source_health(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: str, period: TimeRange | None, from_store: str | None) -> DataFrame:
+    """The topic events, or the audit stream's ledger. That has no repeats, so a time range can go down to its scan."""
+    if from_store:
+        return during(Store(spark, from_store).log("audit").read(), period, "received_at")
+    return Estate(spark, data_dir).topic_events
+
+
+def source_health(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_store: str | None = None
+) -> DataFrame:
     """Show how much each source system has published, how much was rejected, and its errors."""
     events = first_events(
-        Estate(spark, data_dir).topic_events,
+        _deliveries(spark, data_dir, period, from_store),
         "source_type", "source_system", "received_at", f"{IS_REJECTION} AS is_rejected",
         f"IF({IS_REJECTION}, {fields_of('payload')}['error_message'], NULL) AS error",
     )
@@ -66,11 +76,16 @@ def topic_ingestion_summary(spark: SparkSession, data_dir: str, period: TimeRang
 
 
 def recent_events(
-    spark: SparkSession, data_dir: str, period: TimeRange | None = None, limit: int = RECENT_EVENTS
+    spark: SparkSession,
+    data_dir: str,
+    period: TimeRange | None = None,
+    limit: int = RECENT_EVENTS,
+    from_store: str | None = None,
 ) -> DataFrame:
     """Show the most recently received events. A resend does not make an old event recent."""
     shown = ("received_at", "source_type", "source_system", "topic", "event_type")
-    events = first_events(Estate(spark, data_dir).topic_events, *shown, "site_id", "asset_id", "is_simulated")
+    deliveries = _deliveries(spark, data_dir, period, from_store)
+    events = first_events(deliveries, *shown, "site_id", "asset_id", "is_simulated")
     newest = top_rows(during(events, period, "received_at"), [F.desc("received_at"), F.desc("msg_offset")], limit)
     return newest.selectExpr(
         "message_id", "list_position", *shown,

@@ -34,7 +34,7 @@ class FindingKind:
     fields: Sequence[Field]
 
     def envelopes(self, findings: DataFrame, source_system: str, *more_fields: str) -> DataFrame:
-        """Computed findings as events of this kind. They bring the envelope's ids and time, and the fields they know."""
+        """Computed findings as events of this kind. They bring their ids, their time and the fields they know."""
         known = [name for name in (*(field.name for field in self.fields), *more_fields) if name in findings.columns]
         return findings.selectExpr(
             "message_id", "'api' AS source_type", f"{literal(source_system)} AS source_system",

@@ -156,11 +156,12 @@ def test_the_cpu_baseline_keeps_an_abrupt_pattern_and_ignores_later_readings(spa
 
 def test_live_scoring_retrains_on_drift_and_on_schedule_wherever_batches_are_cut(spark, tmp_path):
     rng = random.Random(2)
-    levels = {0: 20, 1: 20, 2: 30, 3: 23, 30: 23, 31: 23}
+    # Everything jumps for one hour. After that the samples are a mix of both levels, as the second model expects.
+    levels = {0: [20] * 400, 1: [20] * 150, 2: [30] * 150, **dict.fromkeys((3, 30, 31), [20, 20, 20, 20, 30] * 30)}
     samples = [
         metric(1000 * hours + n, f"s{n}", at(hours=hours), **{name: rng.gauss(level, 1) for name in FEATURES})
-        for hours, level in levels.items()
-        for n in range(400 if hours == 0 else 150)
+        for hours in levels
+        for n, level in enumerate(levels[hours])
     ]
     spike = metric(1999, "spiky", at(hours=1), **{**dict.fromkeys(FEATURES, 24.0), "network_latency_ms": 60.0})
     deliveries = [*sorted([*samples, spike], key=lambda row: row["msg_offset"]), spike]
@@ -243,5 +244,5 @@ def test_diagnosis_looks_beneath_racks_and_sites_but_not_past_the_alert(spark, f
 
 def test_every_incident_gets_one_diagnosis(spark, data_dir):
     incidents = run_sql(plain_sql(incident_service_impact), data_dir)
-    diagnoses = incident_diagnosis(spark, data_dir).drop("confidence").withColumnRenamed("root_confidence", "confidence")
-    assert_same_rows(rows_of(diagnoses.select(*incidents[0])), incidents)
+    roots = incident_diagnosis(spark, data_dir).selectExpr("* EXCEPT (confidence)", "root_confidence AS confidence")
+    assert_same_rows(rows_of(roots.select(*incidents[0])), incidents)

@@ -86,7 +86,8 @@ def test_aggregates_keep_dates_and_tell_two_sums_apart(spark, folder):
 
     assert answer(Metric("min", "warranty_expiry")) == [("min", date(2030, 1, 2))]
     assert answer(Metric(), Metric("min", "warranty_expiry")) == [("count", "1"), ("min", "2030-01-02")]
-    assert answer(Metric("sum", "gpu_count"), Metric("sum", "vm_count")) == [("sum(gpu_count)", 0), ("sum(vm_count)", 1)]
+    two_sums = answer(Metric("sum", "gpu_count"), Metric("sum", "vm_count"))
+    assert two_sums == [("sum(gpu_count)", 0), ("sum(vm_count)", 1)]
 
 
 def test_invalid_rich_messages_are_quarantined_once_with_their_reason(spark, folder, store_dir):
@@ -124,7 +125,10 @@ def test_service_levels_are_weighted_by_traffic(spark, folder):
         business_services=[{"service_key": key, "criticality": level} for key, level in criticality.items()],
         applications=[application("shop", service_keys=["pay"]), application("quiet", service_keys=["pay", "idle"])],
         topic_events=[
-            reading(1, "shop", 30, 10), reading(2, "shop", "10", 50), reading(3, "shop", "n/a", 1), reading(4, "quiet", 0, 9),
+            reading(1, "shop", 30, 10),
+            reading(2, "shop", "10", 50),
+            reading(3, "shop", "n/a", 1),
+            reading(4, "quiet", 0, 9),
         ],
     )
     columns = ("list_position", "service_key", "readings", "reporting_applications", "latency_ms")
@@ -153,8 +157,9 @@ def test_critical_devices_lie_on_every_working_path(spark, folder):
         "edge": ["ring-1", "ring-2", "broken"],
         **{name: [] for name in ("right", "ring-1", "ring-2")},
     }
-    devices = [device(key, links=[link(f"{key}{n}", end) for n, end in enumerate(ends)]) for key, ends in wiring.items()]
-    devices += [device("broken", status="failed"), device("remote", links=[link("l", "right", scope="inter_data_center")])]
+    devices = [device(key, links=[link(f"{key}/{end}", end) for end in ends]) for key, ends in wiring.items()]
+    backbone = link("far", "right", scope="inter_data_center")
+    devices += [device("broken", status="failed"), device("remote", links=[backbone])]
     cabling = {"both": ["edge", "right"], "deep": ["edge"], "twice": ["ring-1", "ring-2"], "cut": ["broken", "remote"]}
     servers = [server(key, rack_id="r1", nics=[nic(end, end) for end in ends]) for key, ends in cabling.items()]
     audit = single_points_of_failure(spark, folder.add(sites=SITES, servers=servers, network_devices=devices))

@@ -72,8 +72,8 @@ def test_a_folder_copied_children_first_loads_parents_first(spark, folder, store
     drop("inventory/owners.csv", OWNERS + "too,short\n")
 
     summary, later = file_run_summary(spark, folder.path, store_dir, landing), NOON.replace(minute=1)
-    columns = ("list_position", "file_name", "status", "rows_received", "rows_rejected", "completed_at", "error_summary")
-    assert values_of(summary, *columns) == [
+    columns = ("list_position", "file_name", "status", "rows_received", "rows_rejected", "completed_at")
+    assert values_of(summary, *columns, "error_summary") == [
         (1, "owners.csv", "rejected", 1, 0, later, "The row has more or fewer cells than the header."),
         (2, "rows_2.csv", "rejected", 2, 1, later, "Rows rejected: 1. In row 3, room_key is unknown."),
         (3, "rooms.csv", "completed", 1, 0, NOON, None),
@@ -110,7 +110,8 @@ def test_a_large_feed_is_checked_by_many_tasks_and_stops_at_its_first_bad_record
 
 def test_a_large_upload_is_parsed_by_many_tasks_and_numbered_without_its_blank_rows(scattered, folder, store_dir):
     text = OWNERS + "".join(f"k{n},Name,team,\n" + (',"",, \n' if n % 7 == 0 else "") for n in range(20_000))
-    files = Estate(scattered, folder.add(landing_files=[landing_file(1, "inventory", "owners.csv", text)])).landing_files
+    folder.add(landing_files=[landing_file(1, "inventory", "owners.csv", text)])
+    files = Estate(scattered, folder.path).landing_files
     judged = judge_uploads(files, Store(scattered, store_dir).log("file_runs"), 0)
     assert values_of(row_messages(judged), "row_number", "data.owner_key") == [(n + 2, f"k{n}") for n in range(20_000)]
     assert tasks_of(judged.rows) > 3

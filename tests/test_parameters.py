@@ -147,7 +147,9 @@ LISTING_ORDERS = {
     "kubernetes_pods": ("phase", [], "site_name cluster_name namespace workload_name pod_name pod_uid"),
     "applications": ("criticality", ["critical", "high"], "application_name application_key site_key service_key"),
     "alerts": ("severity", ["critical", "warning"], "opened_at alert_key"),
-    "server_connectivity": ("connection_status", ["down", "degraded"], "site_name server_name server_key interface_name"),
+    "server_connectivity": (
+        "connection_status", ["down", "degraded"], "site_name server_name server_key interface_name",
+    ),
     "connectivity_paths": ("path_status", ["at_risk"], "site_name server_name pod_name pod_uid application_key"),
     "dci_connectivity": ("status", [], "source_site_name target_site_name provider link_key"),
 }

@@ -11,13 +11,16 @@ import pytest
 from coldaisle import Scope, Store
 from coldaisle.analytics.computed_findings import computed_findings_report
 from coldaisle.catalog import jobs
+from coldaisle.ingest.health import recent_events, source_health
 from coldaisle.ingest.raw_telemetry import raw_events_to_telemetry
 from coldaisle.inventory.entities import ENTITIES
 from coldaisle.plain_sql import plain_sql
+from coldaisle.plans.scope import LAST_FOUR_DAYS
 from coldaisle.reports.findings import anomaly_report, findings_kpis
 from coldaisle.reports.ingested import ingest_to_server_report, uploads_to_rack_report
 from coldaisle.reports.racks import rack_overview
 from coldaisle.reports.servers import server_overview
+from coldaisle.streaming.audit import event_audit_stream
 from coldaisle.streaming.server_metrics import collector_metric_ingest, server_metric_ingest
 from coldaisle.telemetry.fleet import fleet_metric_series
 from tests.builders import NOW, alert, at, event, landing_file, message_id, metric, rack, server, site, vm
@@ -67,7 +70,8 @@ def test_all_channels_fill_one_table_by_precedence_whichever_comes_first(spark,
     overview = server_overview(spark, small_estate.path, from_stores=[store_dir])
     assert values_of(overview, "server_key", CPU) == [("a", 10), ("b", 11), ("c", None)]
 
-    collected = [event(n, "server.metrics", load(20), asset_id=key, source_system="x-node-exporter") for n, key in enumerate("ab")]
+    exporter = {"source_system": "hq-node-exporter"}
+    collected = [event(n, "server.metrics", load(20), asset_id=key, **exporter) for n, key in enumerate("ab")]
     rich = [metric(1, "a", NOW, **{CPU: 30.0}), metric(2, "a", at(days=-1)), metric(3, "a", at(hours=1), pue=0.5)]
     assert values_of(report(topic_events=collected, server_metrics=rich), *columns) == [
         ("a", 2, "rich", 30, 1, 1, 1), ("b", 1, "collector", 20, 1, 0, 0), ("c", 0, None, None, 0, 0, 0),
@@ -80,23 +84,26 @@ def test_all_channels_fill_one_table_by_precedence_whichever_comes_first(spark,
 def test_the_earlier_arrival_wins_even_if_it_is_read_in_a_later_batch(spark, small_estate, store_dir):
     feed = json.dumps({"server_id": "a", "observed_at": NOW.isoformat(), **load(90)})
     later = [posted(3, "a", 10, at(minutes=3)), posted(4, "b", 11, at(minutes=4), message_id=message_id(7))]
-    raw_events_to_telemetry(spark, small_estate.add(gateway_requests=[*later, posted(5, "b", 12, at(minutes=5))]), store_dir)
+    small_estate.add(gateway_requests=[*later, posted(5, "b", 12, at(minutes=5))])
+    raw_events_to_telemetry(spark, small_estate.path, store_dir)
     # The first copy of message 7 turns out to be about another server, which makes room for request 5.
     small_estate.add(
         landing_files=[landing_file(1, "server", "early.json", feed)],
         gateway_requests=[posted(1, "c", 13, message_id=message_id(7))],
     )
     stored = raw_events_to_telemetry(spark, small_estate.path, store_dir)
-    assert values_of(stored, "server_key", "channel", CPU) == [("a", "feed", 90), ("b", "gateway", 12), ("c", "gateway", 13)]
+    expected = [("a", "feed", 90), ("b", "gateway", 12), ("c", "gateway", 13)]
+    assert values_of(stored, "server_key", "channel", CPU) == expected
 
 
 @pytest.mark.parametrize("has_offsets", [True, False])
 def test_consumers_take_a_stream_of_broker_records(spark, small_estate, tmp_path, has_offsets):
-    messages = [metric(0, "a", NOW, **{CPU: 30.0}), event(0, "server.metrics", {}, asset_id="b") | {"payload": load(20)}]
+    envelope = event(0, "server.metrics", {}, asset_id="b") | {"payload": load(20)}
+    messages, broker = [metric(0, "a", NOW, **{CPU: 30.0}), envelope], str(tmp_path / "broker")
     values = [json.dumps(message, default=lambda instant: instant.isoformat()).encode() for message in messages]
     records = pa.table({"topic": ["server.metrics"] * 3, "key": [b"a", b"b", None], "value": [*values, b"not JSON"]})
-    pq.write_to_dataset(records.append_column("offset", [[5, 6, 7]]) if has_offsets else records, tmp_path / "broker")
-    stream = spark.readStream.schema(spark.read.parquet(str(tmp_path / "broker")).schema).parquet(str(tmp_path / "broker"))
+    pq.write_to_dataset(records.append_column("offset", [[5, 6, 7]]) if has_offsets else records, broker)
+    stream = spark.readStream.schema(spark.read.parquet(broker).schema).parquet(broker)
 
     assert values_of(server_metric_ingest(spark, small_estate.path, records=stream), "server_key", CPU) == [("a", 30)]
     store = str(tmp_path / "collected")
@@ -116,9 +123,9 @@ def test_uploaded_racks_and_servers_reach_the_rack_reports(spark, small_estate,
             upload(2, "racks", place | new_rack, place | {"rack_key": "r2", "name": "R2", "health_status": "critical"}),
         ],
     )
-    columns = ("list_position", "rack_key", "is_new", "free_units", "power_kw", "temperature_c", "vm_count", "open_alerts")
+    columns = ("list_position", "rack_key", "is_new", "free_units", "power_kw", "temperature_c", "vm_count")
     for _ in range(2):
-        assert values_of(uploads_to_rack_report(spark, small_estate.path, store_dir), *columns) == [
+        assert values_of(uploads_to_rack_report(spark, small_estate.path, store_dir), *columns, "open_alerts") == [
             (1, "r2", False, 40, 0, None, 0, 0),
             (2, "r3", True, 30, 0, Decimal("21.56"), 1, 1),
             (3, "r1", False, 48, Decimal("1.3"), 18, 0, 0),
@@ -135,12 +142,13 @@ def test_computed_findings_are_stored_beside_reported_ones_once(spark, data_dir,
     rows = rows_of(computed_findings_report(spark, data_dir, store_dir))
     placed = f"LEFT JOIN (SELECT server_key, site_key FROM ({plain_sql(server_overview)})) USING (server_key)"
     roots = f"JOIN ({plain_sql(jobs()['incident_service_impact'])}) USING (site_key, started_at, alert_count)"
-    series, anomaly = "site_key AS site_id, server_key AS asset_id, metric_name", "actual_value, baseline_value, severity"
+    series = "site_key AS site_id, server_key AS asset_id, metric_name"
+    anomaly, progress = "actual_value, baseline_value, severity", "alert_count AS event_count, confidence"
     incident = "started_at AS found_at, site_key AS site_id, root_entity_key AS asset_id, severity, status"
     expected = {
         ("anomaly", "computed"): plain("detect_anomalies", f"observed_at AS found_at, {series}, {anomaly}", placed),
         ("forecast", "computed"): plain("forecast_breaches", f"{series}, predicted_value, confidence", placed),
-        ("incident", "computed"): plain("correlate_incidents", f"{incident}, alert_count AS event_count, confidence", roots),
+        ("incident", "computed"): plain("correlate_incidents", f"{incident}, {progress}", roots),
         ("root_cause", "computed"): plain("correlate_incidents", f"{incident}, NULL AS event_count", roots),
         ("anomaly", "reported"): plain("anomaly_ingest", f"event_id, site_id, asset_id, {anomaly}"),
         ("forecast", "reported"): plain("forecast_ingest", "event_id, generated_at AS found_at, threshold_value"),
@@ -157,6 +165,14 @@ def test_computed_findings_are_stored_beside_reported_ones_once(spark, data_dir,
     assert values_of(findings_kpis(spark, data_dir, from_store=store_dir), "anomalies") == [len(anomalies)]
 
 
+def test_ingestion_health_is_the_same_from_the_audit_ledger(spark, data_dir, store_dir):
+    event_audit_stream(spark, data_dir, store_dir)
+    for report in (source_health, recent_events):
+        stored = rows_of(report(spark, data_dir, LAST_FOUR_DAYS, from_store=store_dir))
+        assert stored
+        assert_same_rows(stored, rows_of(report(spark, data_dir, LAST_FOUR_DAYS)))
+
+
 def test_a_store_without_tables_to_report_on_is_refused(spark, folder, store_dir):
     with pytest.raises(FileNotFoundError):
         server_overview(spark, folder.path, from_stores=[store_dir])
