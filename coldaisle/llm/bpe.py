@@ -19,7 +19,7 @@ import itertools
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -40,8 +40,9 @@ from coldaisle.operators.relational import aggregate
 # The pre-tokenizer that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1_000_000
+BLOCK_BYTES = 32 << 20
 
-_WORDS_PER_BATCH = 1 << 17
+_WORDS_PER_BATCH = 1 << 18
 _IDS_PER_BLOCK = 1 << 20
 _ROW_BYTES = 128
 
@@ -67,13 +68,45 @@ class Vocabulary:
 
 
 def encode(
-    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), block_bytes: int = 32 << 20
+    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The columns in ``keep`` and the ids of the whole ``text`` for every row, without special tokens.
 
     The ids come as the list ``token_ids`` and as ``packed_ids``, little-endian 32-bit integers as training loaders
     read them. A null or empty text has no ids. Rows are never matched by a key, so null and repeated ids are fine.
     """
+    blocks, encoded = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
+    return _unpacked(blocks.mapInArrow(_reassemble, encoded), "token_ids", "packed_ids")
+
+
+def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
+    """The columns in ``keep`` and ``decoded``, the bytes that ``token_ids`` stand for, for every row.
+
+    A null or empty list gives no bytes, and a list with a null or unknown id gives null. Nothing is shuffled.
+    """
+    rows = encoded.select(F.struct(*keep).alias("document"), F.col("token_ids").cast("array<int>"))
+    return _decoded(rows, _explode_ids, rows.schema["document"].dataType, vocabulary)
+
+
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """``encode`` and then ``decode``. The ids are handed over within Python, which saves each task a worker."""
+
+    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _explode_ids(
+            pa.record_batch({"document": rows.to_struct_array(), "token_ids": rows["token_ids"]})
+            for rows in _reassemble(batches)
+        )
+
+    blocks, encoded = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
+    return _unpacked(_decoded(blocks, hand_over, encoded, vocabulary), "token_ids", "packed_ids", "decoded")
+
+
+def _blocks_with_ids(
+    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], block_bytes: int
+) -> tuple[DataFrame, StructType]:
+    """Each block with the ``answers`` that hold its words' ids, and the schema that reassembling it gives."""
     spark = documents.sparkSession
     shards = shuffle_partitions(spark)
     rows = documents.select(F.struct(*keep).alias("document"), F.expr(TEXT_BYTES).alias("text"))
@@ -89,25 +122,17 @@ def encode(
         lambda shard: _encode_shard(shard, ranks.value), "block bigint, shard bigint, lengths binary, ids binary"
     )
     answers = aggregate(encoded, ["block"], "sort_array(collect_list(struct(shard, lengths, ids))) AS answers")
-
-    result = StructType.fromDDL("token_ids array<int>, packed_ids binary").add("document", document)
-    assembled = blocks.drop("words").join(answers.hint("merge"), "block", "left").mapInArrow(_reassemble, result)
-    return _unpacked(assembled, "token_ids", "packed_ids")
+    reassembled = StructType.fromDDL("token_ids array<int>, packed_ids binary").add("document", document)
+    return blocks.drop("words").join(answers.hint("merge"), "block", "left"), reassembled
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
-    """The columns in ``keep`` and ``decoded``, the bytes that ``token_ids`` stand for, for every row.
-
-    A null or empty list gives no bytes, and a list with a null or unknown id gives null. The token table is
-    broadcast, so a block's ids stay with it and nothing is shuffled.
-    """
+def _decoded(rows: DataFrame, explode: Callable, document: StructType, vocabulary: Vocabulary) -> DataFrame:
+    """Join what ``explode`` makes of the rows with the token table. That is broadcast, so ids stay with their block."""
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    rows = encoded.select(F.struct(*keep).alias("document"), F.col("token_ids").cast("array<int>"))
-    document = rows.schema["document"].dataType
     layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", ArrayType(document))
-    ids = rows.mapInArrow(_explode_ids, layout).selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
+    ids = rows.mapInArrow(explode, layout).selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
     ids = ids.where("slot IS NOT NULL OR documents IS NOT NULL")
-    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left").drop("id")
+    joined = ids.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "id", "left").drop("id")
     result = StructType().add("decoded", BinaryType()).add("document", document)
     return _unpacked(joined.mapInArrow(_concatenate, result), "decoded")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.folders import escape_glob
 from coldaisle.functions.text import literal
-from coldaisle.llm.bpe import Vocabulary, decode, encode
+from coldaisle.llm.bpe import Vocabulary, round_trip
 from coldaisle.llm.embedding_dedup import embedding_groups
 from coldaisle.llm.language import fit_languages, identify_languages
 from coldaisle.llm.line_dedup import drop_repeated_lines
@@ -78,12 +78,12 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str, threshold: flo
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and give the count and the SHA-256 of ids and decoded bytes."""
-    vocabulary = corpus_vocabulary(tokenizer_dir)
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary).selectExpr(
-        "doc_id", "token_ids", "CAST(size(token_ids) AS bigint) AS n_tokens", "sha2(packed_ids, 256) AS ids_sha256"
+    return round_trip(read_table(spark, data_dir, "documents"), corpus_vocabulary(tokenizer_dir)).selectExpr(
+        "doc_id",
+        "CAST(size(token_ids) AS bigint) AS n_tokens",
+        "sha2(packed_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    digests = ("doc_id", "n_tokens", "ids_sha256")
-    return decode(encoded, vocabulary, keep=digests).selectExpr(*digests, "sha2(decoded, 256) AS decoded_sha256")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ import pytest
 import tiktoken
 
 from coldaisle.llm import bpe
-from coldaisle.llm.bpe import Vocabulary, decode, encode, merge_bytes
+from coldaisle.llm.bpe import Vocabulary, decode, encode, merge_bytes, round_trip
 from coldaisle.llm.queries import corpus_vocabulary, token_digests
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
-from tests.support import read_table, rows_of, values_of
+from tests.support import assert_same_rows, read_table, rows_of, values_of
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +22,7 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture(scope="module")
 def library_ids(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -51,9 +51,11 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, library_ids, block_byte
     assigned = [chr(code) for code in range(0x20000) if unicodedata.category(chr(code)) not in ("Cs", "Cn", "Co")]
     every_class = "".join(f"a{character}1 {character}  " for character in assigned[:400] + assigned[::7])
     texts = [*ODD_TEXTS, every_class, "<|endoftext|> we'll they've", prose(1, 100_000), "ab" * 10_000, *[""] * 600]
-    documents = with_clashing(corpus(spark, texts + [{"doc_id": None, "text": "twice"}] * 2), "id", "document", "decoded")
+    repeated = [{"doc_id": None, "text": "twice"}] * 2
+    documents = with_clashing(corpus(spark, texts + repeated), "id", "document", "decoded")
     encoded = encode(documents, vocabulary, keep=documents.columns, block_bytes=block_bytes)
     rows = rows_of(decode(encoded, vocabulary))
+    assert_same_rows(rows_of(round_trip(documents, vocabulary, documents.columns, block_bytes)), rows)
     assert sorted(row["text"] or "" for row in rows) == sorted([*(text or "" for text in texts), "twice", "twice"])
     for row in rows:
         assert row["token_ids"] == library_ids(row["text"]) and row["packed_ids"] == packed(row["token_ids"])
