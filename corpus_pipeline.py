@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.llm import queries
-from coldaisle.llm.bpe import decode, encode
+from coldaisle.llm.bpe import round_trip
 from coldaisle.llm.frames import spare_name
 from coldaisle.llm.line_dedup import drop_repeated_lines
 from coldaisle.llm.mixing import apply_mix, cyclic_weights, plan_mix
@@ -48,10 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``token_ids``, and say whether they decode to its text again. Null counts as empty."""
-    vocabulary = queries.corpus_vocabulary()
     texts = docs.selectExpr("doc_id", "source", "text", "sha2(coalesce(text, ''), 256) AS text_sha256")
-    encoded = encode(texts, vocabulary, keep=("doc_id", "source", "text_sha256")).drop("packed_ids")
-    return decode(encoded, vocabulary).selectExpr(
+    return round_trip(texts, queries.corpus_vocabulary(), keep=("doc_id", "source", "text_sha256")).selectExpr(
         "doc_id",
         "source",
         "CAST(size(token_ids) AS bigint) AS n_tokens",
