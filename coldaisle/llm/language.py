@@ -84,9 +84,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
         scores = np.nan_to_num(cosines.max(axis=1), posinf=0).clip(0, 1)
         return pa.StructArray.from_arrays([pa.array(names).take(cosines.argmax(axis=1)), scores], ["lang", "score"])
 
-    verdict = spare_name(documents, "verdict")
-    judged = documents.withColumn(verdict, over_texts(classify, "struct<lang: string, score: double>"))
-    return extend(judged, lang_pred=f"{verdict}.lang", score=f"{verdict}.score").drop(verdict)
+    best = spare_name(documents, "best")
+    judged = documents.withColumn(best, over_texts(classify, "struct<lang: string, score: double>"))
+    return extend(judged, lang_pred=f"{best}.lang", score=f"{best}.score").drop(best)
 
 
 class ProfileEncoder:

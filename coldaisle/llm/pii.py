@@ -68,7 +68,13 @@ STANDARD_KINDS = (
         check="forall(split(value, '[.]'), part -> coalesce(try_cast(part AS int) <= 255, false))",
     ),
     Kind("card", r"[0-9](?:[ -]?+[0-9])++", check=_let("digits", _DIGITS, _LUHN), identity=_DIGITS),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", check=f"length({_DIGITS}) BETWEEN 8 AND 15", identity=_DIGITS, needle="+"),
+    Kind(
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        check=f"length({_DIGITS}) BETWEEN 8 AND 15",
+        identity=_DIGITS,
+        needle="+",
+    ),
 )
 
 

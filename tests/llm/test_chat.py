@@ -63,7 +63,7 @@ def test_training_teaches_the_model_to_find_turns_that_have_no_marker(spark):
         return "\n\n".join(f"{prose(seed + turn, 8)}\n{prose(-seed - turn, 8)}" for turn in range(4))
 
     examples = [(unmarked(seed), list(zip((0, 3, 6, 9), roles))) for seed in range(100)]
-    unusable = [(None, None), ("x", []), ("x", [None]), ("x", [(0, None)]), ("x", [(None, "user")]), ("", [(0, "user")])]
+    unusable = [(None, [(0, "user")]), *(("x", odd) for odd in (None, [], [None], [(0, None)], [(None, "user")]))]
     model = fit_transcript_model(spark.createDataFrame(examples + unusable, EXAMPLES))
     assert model.emissions == pytest.approx(fit_transcript_model(spark.createDataFrame(examples, EXAMPLES)).emissions)
     unseen = corpus(spark, [unmarked(500)])

@@ -50,10 +50,10 @@ def test_odd_rows_get_a_defined_prediction(spark):
     assert np.array_equal(model.prototypes, fit_languages(corpus(spark, EXAMPLES, partitions=1)).prototypes)
     greek_after_a_latin_start = prose(7, 300, "abcdex") + prose(8, 200_000, "αβγδε")
     rows = [*ODD_TEXTS[:5], *[{"doc_id": None, "text": "ΑΒΓ ΔΕ"}] * 2, greek_after_a_latin_start]
-    found = identify_languages(with_clashing(corpus(spark, rows), "_verdict", "SCORE", "lang_pred"), model)
+    found = identify_languages(with_clashing(corpus(spark, rows), "_best", "SCORE", "lang_pred"), model)
     expected = [(None, "greek")] * 2 + [(0, "und"), (1, "und"), (2, "und"), (4, "und"), (7, "greek")]
     assert values_of(found.where("NOT doc_id <=> 3"), "doc_id", "lang_pred") == expected
-    assert values_of(found.where("lang_pred = 'und'"), "score", "_verdict") == [(0.0, "_verdict")] * 4
+    assert values_of(found.where("lang_pred = 'und'"), "score", "_best") == [(0.0, "_best")] * 4
 
 
 def test_ties_go_to_the_first_language_and_no_examples_to_none(spark):

@@ -64,7 +64,8 @@ def test_the_job_reports_what_the_plain_patterns_find_without_python(spark, data
 
 def test_entities_equal_the_plain_patterns_on_tangled_texts(spark, no_terms):
     rng = random.Random(0)
-    parts = [*"@@..._+- (a01", "b@c.d", "255", "256", "0007", "1.2.", "4111 1111-1111 1111", "+4930", "é\N{GRINNING FACE}"]
+    numbers = ["255", "256", "0007", "1.2.", "4111 1111-1111 1111", "+4930"]
+    parts = [*"@@..._+- (a01", "b@c.d", *numbers, "é\N{GRINNING FACE}"]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", *("".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3000))]
     rows = rows_of(sanitise(corpus(spark, texts), no_terms))
     assert len(rows) == len(texts) and {kind for row in rows for kind, _, _ in spans_of(row)} == set(PLAIN_PATTERNS)
@@ -103,7 +104,8 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed_everywhere(spa
     assert spans_of(rows[0]) == [("term", 2, 9), ("term", 19, 22)]
     assert rows[1]["sanitised_text"] == f"qui* wrote {prose(0, 3)} from [EMAIL]"
     assert spans_of(rows[1]) == [*plain_spans(texts[1]), ("term", 0, 7)]
-    assert all((rows[n]["spans"], rows[n]["sanitised_text"], rows[n]["hit"]) == ([], texts[n], "hit") for n in (46, 199))
+    for n in range(46, 200):
+        assert (rows[n]["spans"], rows[n]["sanitised_text"], rows[n]["hit"]) == ([], texts[n], "hit")
 
 
 def test_a_caller_can_protect_more_kinds_in_repeated_rows_without_ids(spark, no_terms):
