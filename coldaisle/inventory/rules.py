@@ -40,9 +40,9 @@ def judge(
     if entity.parents:
         rows = _with_parent(entity, rows, sightings, messages)
     if entity.is_racked:
-        rows = _with_rack(rows, stored_for(_named(messages, RACK_ADDRESS), sightings(RACKS), RACK_ADDRESS))
+        rows = _with_rack(rows, stored_for(_named(entity, messages, RACK_ADDRESS), sightings(RACKS), RACK_ADDRESS))
     if entity.unique:
-        wanted = _named(messages, entity.unique).selectExpr(f"{joined_key(*entity.unique)} AS claim")
+        wanted = _named(entity, messages, entity.unique).selectExpr(f"{joined_key(*entity.unique)} AS claim")
         rows = _with_unique_values(entity, rows, held(entity, wanted))
     return rows
 
@@ -114,8 +114,11 @@ def _existed(since: str) -> str:
     return f"({since} < struct(position AS position)) IS TRUE"
 
 
-def _named(messages: DataFrame, text_cells: Sequence[str]) -> DataFrame:
-    return messages.selectExpr(*(f"{blank_to_null(f'data[{literal(name)}]')} AS {name}" for name in text_cells))
+def _named(entity: Entity, messages: DataFrame, text_cells: Sequence[str]) -> DataFrame:
+    """Some text cells as ``read_cells`` gives them, without the cost of checking whole rows."""
+    defaults = {cell.name: literal(cell.default) for cell in entity.cells}
+    written = {name: blank_to_null(f"data[{literal(name)}]") for name in text_cells}
+    return messages.selectExpr(*(f"coalesce({text}, {defaults[name]}) AS {name}" for name, text in written.items()))
 
 
 def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity, messages: DataFrame) -> DataFrame:
@@ -132,7 +135,7 @@ def _with_parent(entity: Entity, rows: DataFrame, sightings: ByEntity, messages:
                 for parent in parents
             )
         )
-    rows = lookup(rows, aggregate(stored_for(_named(messages, link), seen, link), link, _SINCE), link)
+    rows = lookup(rows, aggregate(stored_for(_named(entity, messages, link), seen, link), link, _SINCE), link)
     if entity.parent_is_optional:
         outcome = {name: f"IF({_existed('since')}, {name}, NULL)" for name in link}
     else:

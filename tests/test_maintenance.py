@@ -6,7 +6,7 @@ from pathlib import Path
 
 from coldaisle import Estate, Store
 from coldaisle.inventory.export import EXPORTED_TABLES, inventory_export
-from coldaisle.inventory.lifecycle import health_alerts, with_raised_alerts, without_retired
+from coldaisle.inventory.lifecycle import raise_health_alerts, without_retired
 from coldaisle.inventory.maintenance import (
     reconciled,
     with_inherited_owners,
@@ -15,7 +15,7 @@ from coldaisle.inventory.maintenance import (
 )
 from coldaisle.topology.edges import topology_rebuild
 from coldaisle.topology.planning import without_reversed
-from tests.builders import NOW, DataFolder, server, site, vm
+from tests.builders import DataFolder, server, site, vm
 from tests.odd_estate import fill_with_oddities
 from tests.support import assert_same_rows, read_table, rows_of, values_of
 
@@ -36,7 +36,11 @@ def test_updates_settle_after_one_run(spark, data_dir):
     assert_settles(lambda rows: reconciled(pods, rows)[1], workloads)
     assert_settles(with_layer2_tags, estate.network_devices.selectExpr("device_key", "inline(interfaces)"), "tagged")
     assert_settles(without_reversed, estate.network_devices.selectExpr("inline(links)"))
-    assert_settles(lambda alerts: with_raised_alerts(alerts, health_alerts(estate), NOW), estate.alerts, "outcome")
+
+
+def test_raising_alerts_again_changes_only_their_outcome(spark, data_dir, store_dir):
+    first, second = (rows_of(raise_health_alerts(spark, data_dir, store_dir).drop("outcome")) for _ in range(2))
+    assert_same_rows(second, first)
 
 
 def test_a_second_purge_deletes_nothing(spark, data_dir):
