@@ -19,7 +19,7 @@ import itertools
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StructType
 
 from coldaisle.llm.arrays import offsets, ranges, slices
-from coldaisle.llm.frames import TEXT_BYTES, bucketed, shuffle_partitions, text_chunks
+from coldaisle.llm.frames import TEXT_BYTES, BatchFunction, bucketed, keeps_reading, shuffle_partitions, text_chunks
 from coldaisle.operators.relational import aggregate
 
 # The pre-tokenizer that goes with the public 50k byte-level vocabularies.
@@ -76,7 +76,7 @@ def encode(
     read them. A null or empty text has no ids. Rows are never matched by a key, so null and repeated ids are fine.
     """
     blocks, encoded = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
-    return _unpacked(blocks.mapInArrow(_reassemble, encoded), "token_ids", "packed_ids")
+    return _unpacked(blocks.mapInArrow(keeps_reading(_reassemble), encoded), "token_ids", "packed_ids")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
@@ -114,7 +114,8 @@ def _blocks_with_ids(
 
     explode = partial(_explode_words, pattern=vocabulary.pattern, shards=shards, block_bytes=block_bytes)
     layout = StructType.fromDDL(_Block.COLUMNS).add("documents", ArrayType(document))
-    blocks = bucketed(rows.mapInArrow(explode, layout).withColumn("block", F.monotonically_increasing_id()), "block")
+    blocks = rows.mapInArrow(keeps_reading(explode), layout)
+    blocks = bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
 
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     words = blocks.selectExpr("block", "inline(words)").repartition(shards, "shard")
@@ -126,15 +127,16 @@ def _blocks_with_ids(
     return blocks.drop("words").join(answers.hint("merge"), "block", "left"), reassembled
 
 
-def _decoded(rows: DataFrame, explode: Callable, document: StructType, vocabulary: Vocabulary) -> DataFrame:
+def _decoded(rows: DataFrame, explode: BatchFunction, document: StructType, vocabulary: Vocabulary) -> DataFrame:
     """Join what ``explode`` makes of the rows with the token table. That is broadcast, so ids stay with their block."""
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
     layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", ArrayType(document))
-    ids = rows.mapInArrow(explode, layout).selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
+    blocks = rows.mapInArrow(keeps_reading(explode), layout)
+    ids = blocks.selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
     ids = ids.where("slot IS NOT NULL OR documents IS NOT NULL")
     joined = ids.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "id", "left").drop("id")
     result = StructType().add("decoded", BinaryType()).add("document", document)
-    return _unpacked(joined.mapInArrow(_concatenate, result), "decoded")
+    return _unpacked(joined.mapInArrow(keeps_reading(_concatenate), result), "decoded")
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import threading
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -18,6 +20,8 @@ from coldaisle.llm.arrays import slices
 from coldaisle.operators.relational import aggregate, stack
 from coldaisle.session import shared_dir
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
 _CHUNK_BYTES = 1 << 19
@@ -40,6 +44,36 @@ def over_texts(compute: Callable[[list[bytes]], pa.Array], returns: str) -> Colu
     return F.arrow_udf(per_batch, returns).asNondeterministic()(F.expr(TEXT_BYTES))
 
 
+def keeps_reading(work: BatchFunction, patience: float = 5.0) -> BatchFunction:
+    """Wrap a ``mapInArrow`` function with large inputs and results, to take in a batch whenever sending one stalls.
+
+    A worker's socket can fill up in both directions. Some Linux kernels then discard the acknowledgements that would
+    let it send again, until it reads. The seconds to wait double each time, so a slow reader costs little memory.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reading, read_early = threading.Lock(), deque()
+
+        def next_input() -> pa.RecordBatch | None:
+            with reading:
+                return read_early.popleft() if read_early else next(batches, None)
+
+        def read_until(sent: threading.Event) -> None:
+            while not sent.wait(patience * 2 ** len(read_early)):
+                with reading:
+                    read_early.append(next(batches, None))
+
+        for result in work(iter(next_input, None)):
+            sent = threading.Event()
+            threading.Thread(target=read_until, args=[sent], daemon=True).start()
+            try:
+                yield result
+            finally:
+                sent.set()
+
+    return run
+
+
 def spare_name(frame: DataFrame, wanted: str) -> str:
     """A column name that the frame does not use."""
     taken = {name.lower() for name in frame.columns}
