@@ -7,6 +7,7 @@ import threading
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -52,24 +53,23 @@ def keeps_reading(work: BatchFunction, patience: float = 5.0) -> BatchFunction:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reading, read_early = threading.Lock(), deque()
+        reader, read_early = ThreadPoolExecutor(max_workers=1), deque()
 
         def next_input() -> pa.RecordBatch | None:
-            with reading:
-                return read_early.popleft() if read_early else next(batches, None)
+            return read_early.popleft().result() if read_early else next(batches, None)
 
         def read_until(sent: threading.Event) -> None:
             while not sent.wait(patience * 2 ** len(read_early)):
-                with reading:
-                    read_early.append(next(batches, None))
+                read_early.append(reader.submit(next, batches, None))
 
         for result in work(iter(next_input, None)):
-            sent = threading.Event()
-            threading.Thread(target=read_until, args=[sent], daemon=True).start()
+            watcher = threading.Thread(target=read_until, args=[sent := threading.Event()], daemon=True)
+            watcher.start()
             try:
                 yield result
             finally:
                 sent.set()
+                watcher.join()
 
     return run
 
