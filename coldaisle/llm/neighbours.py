@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from coldaisle.llm.arrays import even_slices
 from coldaisle.llm.frames import probe
 from coldaisle.llm.vectors import as_lists, as_matrix, common_dimension, usable_vectors
-from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import aggregate, extend, stack
+from coldaisle.operators.sequences import with_sums_on_both_sides
 from coldaisle.session import materialize
 
 _AXES, _BITS = 10, 6
@@ -67,7 +67,7 @@ def nearest_neighbours(
     shifted = ShiftedCurves.fit(as_matrix(_sample(rows, fit_rows)["embedding"]), curves, seed)
     places = _places(stack(extend(queries, is_row="false"), extend(rows, is_row="true")), shifted)
     gaps = _gaps_to_true_neighbours(rows, audited, places, k)
-    window = max([min_window, 2 * k + 2, *gaps[: math.ceil(target_recall * len(gaps))]])
+    window = max([min_window, k + 1, *gaps[: math.ceil(target_recall * len(gaps))]])
     recall = sum(gap <= window for gap in gaps) / len(gaps) if gaps else 1.0
 
     pages = aggregate(
@@ -125,14 +125,18 @@ def _sample(vectors: DataFrame, size: int) -> pa.Table:
 
 
 def _places(points: DataFrame, curves: ShiftedCurves) -> DataFrame:
-    """The ``place`` of each point on each ``curve``. A query comes just before the rows that share its key."""
+    """The ``place`` of each point on each ``curve``, which is the number of rows before it in a range-partitioned sort.
+
+    Queries take no room, so a crowd of them does not empty their windows. Each comes just before the rows of its key.
+    """
 
     def keys(embeddings: pa.Array) -> pa.Array:
         return as_lists(curves.keys(as_matrix(embeddings)))
 
     keyed = points.select("vec_id", "is_row", F.arrow_udf(keys, "array<bigint>")("embedding").alias("keys"))
-    entries = materialize(keyed).selectExpr("vec_id", "is_row", "posexplode(keys) AS (curve, key)")
-    return number_rows(entries, ["curve", "key", "is_row", "vec_id"], "place").drop("key")
+    entries = materialize(keyed).selectExpr("* EXCEPT (keys)", "int(is_row) AS n", "posexplode(keys) AS (curve, key)")
+    counted = with_sums_on_both_sides(entries, ["curve"], ["key", "is_row", "vec_id"], ["n"])
+    return materialize(counted.selectExpr("vec_id", "is_row", "curve", "n_earlier AS place"))
 
 
 def _gaps_to_true_neighbours(rows: DataFrame, audited: pa.Table, places: DataFrame, k: int) -> list[int]:

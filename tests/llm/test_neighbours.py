@@ -57,6 +57,14 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     ]
 
 
+def test_a_crowd_of_identical_queries_all_get_their_neighbours_from_a_narrow_window(spark):
+    table = embeddings(spark, [(vec_id, [1.0, 2.0 + max(vec_id - 999, 0)]) for vec_id in range(1200)])
+    found = nearest_neighbours(table, table.where("vec_id BETWEEN 2 AND 999"), k=2)
+    assert values_of(found.groupBy("vec_id", "window_rows").count(), "vec_id", "window_rows", "count") == [
+        (0, 32, 998), (1, 32, 998),
+    ]
+
+
 def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
     usable = [(0, [1.0] * 16), (0, [1.0] * 16), (1, [2.0] * 16), (1, [9.0] * 16), (None, [1.0] * 16)]
     table = with_clashing(embeddings(spark, [*usable, *enumerate(UNUSABLE_VECTORS, 10)]), "score", "copy", "is_row")
