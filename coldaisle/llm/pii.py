@@ -89,7 +89,8 @@ def revealing_terms(
 
     Probabilities are shares of all rows. A term comes with an entity if it stands within ``reach`` characters of it.
     It must do so in ``min_contexts`` different surroundings, since every word that occurs just once would otherwise
-    disclose its neighbours, and copies of a text are no further evidence. Null texts count as empty.
+    disclose its neighbours. Rows that repeat the same surroundings count as one, so a much-copied text does not cast
+    suspicion on its words wherever else they occur. Null texts count as empty.
     """
     total, limit = f"{max(documents.count(), 1)}L", literal(float(threshold))
     holdings = documents.selectExpr(f"explode({_terms_of(_TEXT)}) AS term")
@@ -98,7 +99,8 @@ def revealing_terms(
     measured = pairs.selectExpr(
         "term",
         f"ln({total} / mentioners) AS information",
-        f"round(try_divide(ln(together / holders * {total} / mentioners), information), 9) AS disclosure",
+        "witnesses / (witnesses + greatest(holders - rows, 0)) AS chance_of_entity",
+        "round(1 + try_divide(ln(chance_of_entity), information), 9) AS disclosure",
     )
     risky = aggregate(
         measured.where(f"disclosure >= {limit}"),
@@ -146,14 +148,18 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = STA
 
 
 def _co_occurrences(documents: DataFrame, kinds: Sequence[Kind], reach: int, min_contexts: int) -> DataFrame:
-    """For an entity and a ``term``, the rows that mention the entity and those that have both ``together``."""
+    """For an entity and a ``term``, the ``rows`` that have both and how many independent ``witnesses`` those are.
+
+    ``mentioners`` are the independent witnesses of the entity alone.
+    """
 
     def whole_words(start: str, end: str) -> str:
         return f"regexp_replace({_excerpt(start, end)}, {literal(rf'\A{_TERM}|{_TERM}\z')}, '')"
 
-    def supported(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = aggregate(rows, keys, f"count(DISTINCT document) AS {name}", "count(DISTINCT setting) AS settings")
-        return materialize(counts.where(f"settings >= {min_contexts}").drop("settings"))
+    def supported(found: DataFrame, keys: list[str]) -> DataFrame:
+        counts = aggregate(found, keys, "count(DISTINCT document) AS rows", "count(DISTINCT setting) AS settings")
+        enough = counts.where(f"settings >= {min_contexts}")
+        return materialize(enough.selectExpr(*keys, "rows", "least(rows, settings) AS witnesses"))
 
     # The pages get a space at both ends, so only words that are cut through touch an excerpt's edge.
     before = whole_words(f"greatest(hit.start - {reach}, 0)", "hit.start + 1")
@@ -163,9 +169,10 @@ def _co_occurrences(documents: DataFrame, kinds: Sequence[Kind], reach: int, min
     mentions = _let("entities", _entities(kinds), f"if(size(entities) = 0, array(), {in_context})")
     numbered = documents.selectExpr("text", "monotonically_increasing_id() AS document")
     mentions = extend(materialize(numbered.selectExpr("document", f"inline({mentions})")), setting="xxhash64(context)")
-    recurring = mentions.join(broadcast_if_small(supported(mentions, ["entity"], "mentioners")), "entity")
+    entities = supported(mentions, ["entity"]).selectExpr("entity", "witnesses AS mentioners")
+    recurring = mentions.join(broadcast_if_small(entities), "entity")
     neighbours = recurring.selectExpr("* EXCEPT (context)", f"explode({_terms_of('context')}) AS term")
-    return supported(neighbours, ["entity", "mentioners", "term"], "together")
+    return supported(neighbours, ["entity", "mentioners", "term"])
 
 
 def _terms_of(text: str) -> str:

@@ -108,6 +108,12 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed_everywhere(spa
         assert (rows[n]["spans"], rows[n]["sanitised_text"], rows[n]["hit"]) == ([], texts[n], "hit")
 
 
+def test_a_much_copied_text_casts_no_suspicion_on_its_words_elsewhere(spark):
+    copies = [f"The {animal} found a lantern at spam@mail.example" for animal in ("fox", "owl", "elk")] * 100
+    clean = [f"The {prose(n, 2)} found a {'lantern' if n < 9 else 'seat'} at home" for n in range(900)]
+    assert revealing_terms(corpus(spark, copies + clean)).isEmpty()
+
+
 def test_a_caller_can_protect_more_kinds_in_repeated_rows_without_ids(spark, no_terms):
     kinds = (*STANDARD_KINDS, Kind("badge", r"B-\d+", check="length(value) = 6"))
     documents = corpus(spark, [{"doc_id": None, "text": "B-1234 and B-1 at 192.0.2.1"}] * 2)
