@@ -31,7 +31,7 @@ import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from coldaisle.llm.arrays import offsets, ranges, slices
 from coldaisle.llm.frames import TEXT_BYTES, BatchFunction, bucketed, keeps_reading, shuffle_partitions, text_chunks
@@ -40,9 +40,11 @@ from coldaisle.operators.relational import aggregate
 # The pre-tokenizer that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1_000_000
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 
-_WORDS_PER_BATCH = 1 << 18
+_ID_COLUMNS = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("packed_ids", BinaryType())])
+_DECODED = StructField("decoded", BinaryType())
+_WORDS_PER_BATCH = 1 << 17
 _IDS_PER_BLOCK = 1 << 20
 _ROW_BYTES = 128
 
@@ -75,8 +77,7 @@ def encode(
     The ids come as the list ``token_ids`` and as ``packed_ids``, little-endian 32-bit integers as training loaders
     read them. A null or empty text has no ids. Rows are never matched by a key, so null and repeated ids are fine.
     """
-    blocks, encoded = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
-    return _unpacked(blocks.mapInArrow(keeps_reading(_reassemble), encoded), "token_ids", "packed_ids")
+    return _as_rows(_blocks_with_ids(documents, vocabulary, keep, block_bytes), _reassemble, *_ID_COLUMNS)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*",)) -> DataFrame:
@@ -85,28 +86,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("*
     A null or empty list gives no bytes, and a list with a null or unknown id gives null. Nothing is shuffled.
     """
     rows = encoded.select(F.struct(*keep).alias("document"), F.col("token_ids").cast("array<int>"))
-    return _decoded(rows, _explode_ids, rows.schema["document"].dataType, vocabulary)
+    blocks = _blocks_with_bytes(rows, _explode_ids, ArrayType(rows.schema["document"].dataType), vocabulary)
+    return _as_rows(blocks, _concatenate, _DECODED)
 
 
 def round_trip(
     documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """``encode`` and then ``decode``. The ids are handed over within Python, which saves each task a worker."""
-
-    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _explode_ids(
-            pa.record_batch({"document": rows.to_struct_array(), "token_ids": rows["token_ids"]})
-            for rows in _reassemble(batches)
-        )
-
-    blocks, encoded = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
-    return _unpacked(_decoded(blocks, hand_over, encoded, vocabulary), "token_ids", "packed_ids", "decoded")
+    blocks = _blocks_with_ids(documents, vocabulary, keep, block_bytes)
+    kept = blocks.schema["documents"].dataType
+    blocks = _blocks_with_bytes(blocks, lambda batches: _explode_ids(_reassemble(batches)), kept, vocabulary)
+    return _as_rows(blocks, partial(_concatenate, with_ids=True), *_ID_COLUMNS, _DECODED)
 
 
-def _blocks_with_ids(
-    documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], block_bytes: int
-) -> tuple[DataFrame, StructType]:
-    """Each block with the ``answers`` that hold its words' ids, and the schema that reassembling it gives."""
+def _blocks_with_ids(documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], block_bytes: int) -> DataFrame:
+    """Each block of ``documents`` with the ``answers`` that hold its words' ids."""
     spark = documents.sparkSession
     shards = shuffle_partitions(spark)
     rows = documents.select(F.struct(*keep).alias("document"), F.expr(TEXT_BYTES).alias("text"))
@@ -123,20 +118,25 @@ def _blocks_with_ids(
         lambda shard: _encode_shard(shard, ranks.value), "block bigint, shard bigint, lengths binary, ids binary"
     )
     answers = aggregate(encoded, ["block"], "sort_array(collect_list(struct(shard, lengths, ids))) AS answers")
-    reassembled = StructType.fromDDL("token_ids array<int>, packed_ids binary").add("document", document)
-    return blocks.drop("words").join(answers.hint("merge"), "block", "left"), reassembled
+    return blocks.drop("words").join(answers.hint("merge"), "block", "left")
 
 
-def _decoded(rows: DataFrame, explode: BatchFunction, document: StructType, vocabulary: Vocabulary) -> DataFrame:
+def _blocks_with_bytes(rows: DataFrame, explode: BatchFunction, kept: ArrayType, vocabulary: Vocabulary) -> DataFrame:
     """Join what ``explode`` makes of the rows with the token table. That is broadcast, so ids stay with their block."""
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", ArrayType(document))
+    layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", kept)
     blocks = rows.mapInArrow(keeps_reading(explode), layout)
     ids = blocks.selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
     ids = ids.where("slot IS NOT NULL OR documents IS NOT NULL")
-    joined = ids.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "id", "left").drop("id")
-    result = StructType().add("decoded", BinaryType()).add("document", document)
-    return _unpacked(joined.mapInArrow(keeps_reading(_concatenate), result), "decoded")
+    return ids.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "id", "left")
+
+
+def _as_rows(blocks: DataFrame, lay_out: BatchFunction, *results: StructField) -> DataFrame:
+    """A row for each document: its kept columns and then the results, which replace any of the same name."""
+    document, names = blocks.schema["documents"].dataType.elementType, [result.name for result in results]
+    rows = blocks.mapInArrow(keeps_reading(lay_out), StructType([StructField("document", document), *results]))
+    kept = (F.col("document")[name].alias(name) for name in document.names if name.lower() not in names)
+    return rows.select(*kept, *names)
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -243,9 +243,12 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = positions[bounds[0] : bounds[-1]]
             tokens = ids[ranges(starts[words], lengths[words])]
             cuts = offsets(lengths[words])[bounds - bounds[0]].astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (4 * cuts, tokens))])
-            columns = [pa.ListArray.from_arrays(cuts, tokens), packed, block["documents"].values[rows]]
-            yield pa.record_batch(columns, ["token_ids", "packed_ids", "document"])
+            yield pa.record_batch({"document": block["documents"].values[rows], **_id_columns(cuts, tokens)})
+
+
+def _id_columns(cuts: np.ndarray, ids: np.ndarray) -> dict[str, pa.Array]:
+    packed = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (4 * cuts, ids))])
+    return {"token_ids": pa.ListArray.from_arrays(cuts, ids), "packed_ids": packed}
 
 
 def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,34 +259,30 @@ def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = batch["token_ids"][rows].flatten().dictionary_encode("encode")
             block = {
                 "ids": pa.ListArray.from_arrays([0, None, len(ids.dictionary)], ids.dictionary),
-                "cuts": [None, offsets(counts[rows]).astype(np.int32).tobytes()],
-                "positions": [None, ids.indices.to_numpy().tobytes()],
+                "cuts": [None, _pack(offsets(counts[rows]))],
+                "positions": [None, _pack(ids.indices)],
                 "documents": pa.ListArray.from_arrays([None, 0, rows.stop - rows.start], batch["document"][rows]),
             }
             yield pa.record_batch(block)
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _concatenate(batches: Iterator[pa.RecordBatch], with_ids: bool = False) -> Iterator[pa.RecordBatch]:
     """Gather the bytes of a block's distinct ids, and lay them out by position when the block itself follows."""
     waiting = []
     for batch in batches:
-        tokens, start = batch.select(["slot", "bytes"]), 0
+        tokens, start = batch.select(["slot", "id", "bytes"]), 0
         for end in np.flatnonzero(batch["cuts"].is_valid()):
             joined = pa.concat_batches([*waiting, tokens[start:end]])
             if not np.array_equal(joined["slot"], np.arange(len(joined))):
                 raise RuntimeError("the join with the token table did not keep a block's ids together")
-            cuts, positions = (np.frombuffer(batch[name][end].as_buffer(), np.int32) for name in ("cuts", "positions"))
+            cuts, positions = (_unpack(batch[name][end].as_py()) for name in ("cuts", "positions"))
             decoded = pc.binary_join(pa.ListArray.from_arrays(cuts, joined["bytes"].take(positions)), b"")
-            yield pa.record_batch({"decoded": decoded, "document": batch["documents"][end].values})
+            ids = _id_columns(cuts, joined["id"].to_numpy()[positions]) if with_ids else {}
+            yield pa.record_batch({"document": batch["documents"][end].values, **ids, "decoded": decoded})
             waiting, start = [], end + 1
         waiting.append(tokens[start:])
 
 
-def _unpacked(frame: DataFrame, *results: str) -> DataFrame:
-    names = [name for name in frame.schema["document"].dataType.names if name.lower() not in results]
-    return frame.select(*(F.col("document")[name].alias(name) for name in names), *results)
-
-
 def _pack(numbers: Sequence[int] | np.ndarray | pa.Array) -> bytes:
     """Compress 32-bit integers byte plane by byte plane, which makes small numbers take little room."""
     return zstandard.compress(np.ascontiguousarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
