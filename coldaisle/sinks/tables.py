@@ -115,7 +115,7 @@ class Log(_Table):
 
         That includes every stored row with one of their keys. Older batches are read from narrow copies, sorted by
         bucket, each of eight batches or eight smaller copies. So the folders to open grow with the logarithm of the
-        history, and a small batch skips most of what is in them.
+        history, and the filter on a small batch's buckets goes down to the scan.
         """
         batches, columns = self.batches(batch_id), list(dict.fromkeys([*keys, *more]))
         if not batches:
