@@ -40,6 +40,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def split_hot_keys(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those ``SKEW_SETTINGS`` that its owner has not set either way."""
+    for setting, value in SKEW_SETTINGS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.folders import escape_glob
+from coldaisle.session import split_hot_keys
 from coldaisle.sources.schemas import SCHEMAS
 
 # By default a file stream skips a new file that is a week older than the newest, as a backfill's files are.
@@ -16,11 +17,14 @@ class Estate:
 
     A keyword argument stands in for the table of that name, so any table can come from a catalog, a
     database, a broker's stream or the output of another job instead.
+
+    One server or site may own much of a table, so opening an estate lets the session ``split_hot_keys`` in joins.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
         if unknown := sorted(set(tables) - set(SCHEMAS)):
             raise ValueError(f"unknown tables {unknown}; expected some of {sorted(SCHEMAS)}")
+        split_hot_keys(spark)
         self.spark = spark
         self.data_dir = data_dir
         self._supplied = tables

@@ -1,11 +1,12 @@
-"""Scratch data goes where the cluster says, and side-by-side actions fail cleanly."""
+"""Scratch data goes where the cluster says, hot keys are split, and side-by-side actions fail cleanly."""
 
 import threading
 from unittest.mock import Mock
 
 import pytest
 
-from coldaisle.session import run_together, shared_dir
+from coldaisle import Estate
+from coldaisle.session import SKEW_SETTINGS, run_together, shared_dir
 
 
 def session_on(master: str, configured: str | None, current: str | None = None) -> Mock:
@@ -35,6 +36,26 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         shared_dir(session_on(master, None))
 
 
+@pytest.mark.parametrize("opted_out", [False, True])
+def test_a_callers_own_session_splits_a_hot_join_key_unless_it_opts_out(spark, opted_out):
+    session = spark.newSession()
+    samples = session.range(0, 30_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS server", "xxhash64(id) AS reading")
+    servers = session.range(30_000).selectExpr("id AS server")
+    for setting in SKEW_SETTINGS:
+        session.conf.unset(setting)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    if opted_out:
+        session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+
+    estate = Estate(session, server_metrics=samples, servers=servers)
+    peaks = estate.server_metrics.join(estate.servers, "server").groupBy("server").max("reading")
+    assert len(peaks.collect()) == 20_001
+    assert ("skew=true" in peaks._jdf.queryExecution().executedPlan().toString()) != opted_out
+
+
 def test_a_failure_is_raised_only_after_the_other_actions_end(spark):
     finished = threading.Event()
 
