@@ -6,7 +6,8 @@ rows in a window around its place on each curve; they are merged and reranked by
 
 How wide the windows must be depends on the data: narrow for clustered vectors, and a good part of the table for
 vectors without structure. So the width is measured, not guessed. A bounded sample of the queries is answered by brute
-force, and the windows are as wide as it takes to reach the wanted recall on that sample.
+force, and the windows are as wide as it takes to reach the wanted recall on that sample. A second sample, which has no
+say in the width, tells what recall the other queries get.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ def nearest_neighbours(
     """The ``k`` nearest ``vectors`` found for each of the ``queries``; both have ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in double precision, with
-    the ``window_rows`` searched to either side and the ``audited_recall`` on ``audit_queries`` of the queries.
+    the ``window_rows`` searched to either side, which ``audit_queries`` of the queries decide. ``audited_recall`` is
+    measured on as many others; if there are not that many, it is the exact recall over all queries.
     The curves are scaled to ``fit_rows`` sampled vectors and then order all of them.
 
     A query never finds its own id, and ties go to the smaller id. ``usable_vectors`` says which rows take part on
@@ -60,15 +62,19 @@ def nearest_neighbours(
     rows = extend(usable_vectors(vectors, dimension), copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
     rows = materialize(rows.where(f"copy <= {k + 1}").drop("copy"))
     queries = materialize(usable_vectors(queries, dimension))
-    audited = _sample(queries, audit_queries)
+    audited = _sample(queries, 2 * audit_queries)
     if not len(audited):
         return vectors.sparkSession.createDataFrame([], _RESULT)
 
     shifted = ShiftedCurves.fit(as_matrix(_sample(rows, fit_rows)["embedding"]), curves, seed)
     places = _places(stack(extend(queries, is_row="false"), extend(rows, is_row="true")), shifted)
     gaps = _gaps_to_true_neighbours(rows, audited, places, k)
-    window = max([min_window, k + 1, *gaps[: math.ceil(target_recall * len(gaps))]])
-    recall = sum(gap <= window for gap in gaps) / len(gaps) if gaps else 1.0
+    deciding = set(audited["vec_id"][:audit_queries].to_pylist())
+    needed = sorted(gap for query, gap in gaps if query in deciding)
+    window = max([min_window, k + 1, *needed[: math.ceil(target_recall * len(needed))]])
+    all_audited = len(audited) < 2 * audit_queries
+    found = [gap <= window for query, gap in gaps if all_audited or query not in deciding]
+    recall = sum(found) / len(found) if found else 1.0
 
     pages = aggregate(
         places.where("is_row").join(rows, "vec_id"),
@@ -139,8 +145,8 @@ def _places(points: DataFrame, curves: ShiftedCurves) -> DataFrame:
     return materialize(counted.selectExpr("vec_id", "is_row", "curve", "n_earlier AS place"))
 
 
-def _gaps_to_true_neighbours(rows: DataFrame, audited: pa.Table, places: DataFrame, k: int) -> list[int]:
-    """For each true neighbour of the audited queries, the narrowest window that finds it on some curve; sorted."""
+def _gaps_to_true_neighbours(rows: DataFrame, audited: pa.Table, places: DataFrame, k: int) -> list[tuple[int, int]]:
+    """For each true neighbour of an audited query, the query and the narrowest window that finds it on some curve."""
     sample = rows.sparkSession.sparkContext.broadcast((audited["vec_id"].to_numpy(), as_matrix(audited["embedding"])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +161,7 @@ def _gaps_to_true_neighbours(rows: DataFrame, audited: pa.Table, places: DataFra
     origins = places.where("NOT is_row").selectExpr("vec_id AS query_id", "curve", "place AS origin")
     paired = places.where("is_row").join(F.broadcast(origins.join(truth, "query_id")), ["vec_id", "curve"])
     gaps = aggregate(paired, ["query_id", "vec_id"], "min(abs(place - origin)) AS gap")
-    return sorted(row.gap for row in gaps.collect())
+    return [(row.query_id, row.gap) for row in gaps.collect()]
 
 
 def _page_search(page: pa.StructScalar, window: int, k: int) -> Callable[[pa.StructArray], Iterator[tuple]]:

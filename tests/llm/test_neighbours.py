@@ -49,6 +49,19 @@ def test_narrow_windows_suffice_for_clustered_vectors_also_outside_the_audit(spa
     assert rows[0]["window_rows"] < 100
 
 
+def test_the_reported_recall_is_that_of_queries_that_did_not_decide_the_window(spark):
+    vectors = dict(enumerate(np.random.default_rng(1).normal(size=(1500, 32)).astype(np.float32).tolist()))
+    table = embeddings(spark, vectors.items())
+    queries = table.where("vec_id % 20 = 0")
+    drawn = [key for _, key in sorted(queries.selectExpr("xxhash64(vec_id)", "vec_id").collect())]
+    rows = rows_of(nearest_neighbours(table, queries, target_recall=0.7, audit_queries=20))
+    deciding, others = (
+        recall_of([row for row in rows if row["query_id"] in part], vectors, part)
+        for part in (drawn[:20], drawn[20:40])
+    )
+    assert rows[0]["audited_recall"] == others != deciding >= 0.7
+
+
 def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     table = embeddings(spark, [(vec_id, [1.0, 2.0]) for vec_id in range(3000)] + [(3000, [1.0, 5.0])])
     found = nearest_neighbours(table, table.where("vec_id IN (1, 2500, 3000)"), k=2)
