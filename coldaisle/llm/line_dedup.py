@@ -30,12 +30,13 @@ _RUNS_PER_SHARE = 256
 _LONG_GAP = 64
 
 
-def repeated_blocks(documents: DataFrame, min_block_chars: int = 20) -> DataFrame:
+def repeated_blocks(documents: DataFrame, min_block_chars: int = 20, min_holders: int = 5) -> DataFrame:
     """The blocks of lines that each document has in common with an earlier one, which is one with a smaller id.
 
     A row has ``doc_id``, ``text_hash``, ``source_id`` and the ``first_line`` and ``last_line``, counted from 0.
     Blocks from different sources may overlap. Lines are compared by a 64-bit hash, without the white space around
-    them; blank lines are skipped. A block of fewer than ``min_block_chars`` characters is taken for a coincidence.
+    them; blank lines are skipped. A block of fewer than ``min_block_chars`` characters is taken for a coincidence,
+    but a line that ``min_holders`` documents hold is boilerplate however short it is.
     """
     line = "named_struct('number', i, 'chars', length(line), 'hash', xxhash64(line))"
     lines = f"transform(transform({_LINES}, line -> btrim(line, {_PADDING})), (line, i) -> {line})"
@@ -43,7 +44,7 @@ def repeated_blocks(documents: DataFrame, min_block_chars: int = 20) -> DataFram
         "doc_id", "xxhash64(text) AS text_hash", f"filter({lines}, line -> line.chars > 0) AS lines"
     )
     outlines = materialize(outlines.dropDuplicates(["doc_id", "text_hash"]))
-    runs = materialize(_runs_by_source(outlines))
+    runs = materialize(_runs_by_source(outlines, min_holders))
     keys = ["source_id", "source_hash", "share"]
     sources = outlines.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "lines.hash AS hashes")
     return probe(
@@ -55,14 +56,16 @@ def repeated_blocks(documents: DataFrame, min_block_chars: int = 20) -> DataFram
     )
 
 
-def drop_repeated_lines(documents: DataFrame, min_block_chars: int = 20, count_as: str = "lines_removed") -> DataFrame:
+def drop_repeated_lines(
+    documents: DataFrame, min_block_chars: int = 20, count_as: str = "lines_removed", min_holders: int = 5
+) -> DataFrame:
     """Delete the ``repeated_blocks`` from ``text`` and count their lines in ``count_as``. Other columns are kept.
 
     Every row stays, and every line survives in the first document that holds it. A whole copy is left blank. Null
     texts and rows without an id are left as they are. Rows with the same id are not earlier than each other, and
     lines that repeat only within a single document stay.
     """
-    numbers = repeated_blocks(documents, min_block_chars).selectExpr(
+    numbers = repeated_blocks(documents, min_block_chars, min_holders).selectExpr(
         "doc_id", "text_hash", "explode(sequence(first_line, last_line)) AS number"
     )
     cuts = materialize(aggregate(numbers, ["doc_id", "text_hash"], "collect_set(number) AS numbers"))
@@ -72,7 +75,7 @@ def drop_repeated_lines(documents: DataFrame, min_block_chars: int = 20, count_a
     return extend(matched, text=text, **{count_as: f"coalesce(array_size({cut}.numbers), 0)"}).drop(cut)
 
 
-def _runs_by_source(outlines: DataFrame) -> DataFrame:
+def _runs_by_source(outlines: DataFrame, min_holders: int) -> DataFrame:
     """For each run of known lines and each of its sources, the lines to align. Busy sources are split into shares."""
     lines = outlines.selectExpr("doc_id", "text_hash", "posexplode(lines) AS (ordinal, line)")
     holdings = outlines.selectExpr("struct(doc_id, text_hash) AS holder", "explode(array_distinct(lines.hash)) AS hash")
@@ -85,6 +88,7 @@ def _runs_by_source(outlines: DataFrame) -> DataFrame:
         ["doc_id", "text_hash", "run", "source"],
         "sort_array(collect_list(struct(ordinal, line.number, line.chars, hash))) AS lines",
         "min(holders) FILTER (WHERE first = source) AS holders",
+        f"collect_set(array(ordinal, ordinal)) FILTER (WHERE first = source AND holders >= {min_holders}) AS certain",
     ).selectExpr(
         "source.doc_id AS source_id",
         "source.text_hash AS source_hash",
@@ -94,6 +98,7 @@ def _runs_by_source(outlines: DataFrame) -> DataFrame:
         "lines.number AS numbers",
         "lines.chars AS chars",
         "lines.hash AS hashes",
+        "certain",
     )
 
 
@@ -174,12 +179,26 @@ def _common_blocks(source: Source, run: dict, min_block_chars: int) -> Iterator[
                 pending.append((low, high))
 
 
+def _repeats(source: Source, run: dict, min_block_chars: int) -> Iterator[tuple[int, int]]:
+    """The blocks that the diff finds, and then those that it left although the index is ``certain`` of them."""
+    covered = set()
+    for first, last in _common_blocks(source, run, min_block_chars):
+        covered.update(range(first, last))
+        yield first, last
+    for start, end in sorted(run["certain"]):
+        first = bisect_left(run["ordinals"], start)
+        block = range(first, first + end - start + 1)
+        if not covered.issuperset(block):
+            covered.update(block)
+            yield block.start, block.stop
+
+
 def _aligner(target: pa.StructScalar, min_block_chars: int) -> Callable[[pa.StructArray], Iterator[tuple]]:
     source = Source(target["hashes"].values.to_numpy().tolist())
 
     def align(runs: pa.StructArray) -> Iterator[tuple]:
         for run in runs.to_pylist():
-            for first, last in _common_blocks(source, run, min_block_chars):
+            for first, last in _repeats(source, run, min_block_chars):
                 yield *run["pair"], run["numbers"][first], run["numbers"][last - 1]
 
     return align

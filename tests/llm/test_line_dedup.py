@@ -51,6 +51,12 @@ def test_the_rarest_line_leads_to_the_source_of_a_run(spark):
     assert values_of(repeated_blocks(documents), "doc_id", "source_id", "first_line", "last_line") == [(4, 3, 1, 4)]
 
 
+def test_short_lines_go_if_many_documents_hold_them(spark):
+    own = [prose(seed, 9) for seed in range(100, 105)]
+    documents = [["Read more", *(["Yes."] if n < 2 else []), line, "Advertisement"] for n, line in enumerate(own)]
+    assert cleaned(spark, *documents) == [documents[0], ["Yes.", own[1]], *([line] for line in own[2:])]
+
+
 def test_thousands_of_copies_and_a_passage_that_all_share_leave_one_each(spark):
     own = [prose(seed, 9) for seed in range(100, 1600)]
     result = cleaned(spark, *([line, FOOTER] for line in own), *[[A, B, FOOTER]] * 1500)
