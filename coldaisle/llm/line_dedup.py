@@ -5,7 +5,9 @@ run of already known lines is traced to its source by its rarest line, because t
 that whoever shares it shares its surroundings. The whole run is aligned with that source. Lines that another document
 holds first are also aligned with that one, so no line is too frequent to be found.
 
-A line thus takes part in at most two alignments, and a million copies of a text make a million pairs.
+A short line's first holder need not hold the block around it. So the index also has the shortest long enough windows
+that start and that end with such a line. Every line of a common block lies in one of those within the block, and is
+aligned with its first holder too. A line adds at most two windows, so the number of pairs is linear in the corpus.
 """
 
 from __future__ import annotations
@@ -36,7 +38,7 @@ def repeated_blocks(documents: DataFrame, min_block_chars: int = 20, min_holders
     A row has ``doc_id``, ``text_hash``, ``source_id`` and the ``first_line`` and ``last_line``, counted from 0.
     Blocks from different sources may overlap. Lines are compared by a 64-bit hash, without the white space around
     them; blank lines are skipped. A block of fewer than ``min_block_chars`` characters is taken for a coincidence,
-    but a line that ``min_holders`` documents hold is boilerplate however short it is.
+    unless it is all of both documents. A line that ``min_holders`` documents hold is boilerplate however short it is.
     """
     line = "named_struct('number', i, 'chars', length(line), 'hash', xxhash64(line))"
     lines = f"transform(transform({_LINES}, line -> btrim(line, {_PADDING})), (line, i) -> {line})"
@@ -44,7 +46,7 @@ def repeated_blocks(documents: DataFrame, min_block_chars: int = 20, min_holders
         "doc_id", "xxhash64(text) AS text_hash", f"filter({lines}, line -> line.chars > 0) AS lines"
     )
     outlines = materialize(outlines.dropDuplicates(["doc_id", "text_hash"]))
-    runs = materialize(_runs_by_source(outlines, min_holders))
+    runs = materialize(_runs_by_source(outlines, min_block_chars, min_holders))
     keys = ["source_id", "source_hash", "share"]
     sources = outlines.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "lines.hash AS hashes")
     return probe(
@@ -75,20 +77,47 @@ def drop_repeated_lines(
     return extend(matched, text=text, **{count_as: f"coalesce(array_size({cut}.numbers), 0)"}).drop(cut)
 
 
-def _runs_by_source(outlines: DataFrame, min_holders: int) -> DataFrame:
+def _pieces(min_block_chars: int) -> str:
+    """What the index holds of an outline: each line, and the windows from and up to each short one.
+
+    A piece has a ``hash``, its ``start``, its ``lines`` and whether it ``suffices`` for a block by itself.
+    """
+
+    def shortest(step: int) -> str:
+        places = f"sequence(i, least(greatest(i + {step * min_block_chars}, 0), size(lines) - 1))"
+        grown = "named_struct('start', least(i, j), 'end', greatest(i, j), 'chars', w.chars + lines[j].chars)"
+        empty = "named_struct('start', i, 'end', i, 'chars', 0)"
+        return f"aggregate({places}, {empty}, (w, j) -> if(w.chars >= {min_block_chars}, w, {grown}))"
+
+    def piece(digest: str, start: str, lines: str, suffices: str) -> str:
+        return f"named_struct('hash', {digest}, 'start', {start}, 'lines', {lines}, 'suffices', {suffices})"
+
+    short = f"filter(transform(lines, (line, i) -> i), i -> lines[i].chars < {min_block_chars})"
+    windows = f"flatten(transform({short}, i -> array({shortest(1)}, {shortest(-1)})))"
+    windows = f"filter({windows}, w -> w.chars >= {min_block_chars} OR w.end - w.start + 1 = size(lines))"
+    members = "transform(sequence(w.start, w.end), j -> lines[j])"
+    single = piece("line.hash", "i", "array(line)", f"line.chars >= {min_block_chars}")
+    window = piece(f"xxhash64({members}.hash)", "w.start", members, "true")
+    return f"concat(transform(lines, (line, i) -> {single}), transform({windows}, w -> {window}))"
+
+
+def _runs_by_source(outlines: DataFrame, min_block_chars: int, min_holders: int) -> DataFrame:
     """For each run of known lines and each of its sources, the lines to align. Busy sources are split into shares."""
-    lines = outlines.selectExpr("doc_id", "text_hash", "posexplode(lines) AS (ordinal, line)")
-    holdings = outlines.selectExpr("struct(doc_id, text_hash) AS holder", "explode(array_distinct(lines.hash)) AS hash")
+    pieces, holder = _pieces(min_block_chars), "struct(doc_id, text_hash) AS holder"
+    holdings = outlines.selectExpr(holder, f"explode(array_distinct({pieces}.hash)) AS hash")
     index = aggregate(holdings, ["hash"], "count(*) AS holders", "min(holder) AS first").where("holders > 1")
-    known = extend(lines, hash="line.hash").join(materialize(index), "hash").where("first.doc_id < doc_id")
-    runs = extend(known, run="ordinal - row_number() OVER (PARTITION BY doc_id, text_hash ORDER BY ordinal)")
+    indexed = outlines.selectExpr("doc_id", "text_hash", f"inline({pieces})").join(materialize(index), "hash")
+    certain = f"if(suffices OR holders >= {min_holders}, array(start, start + size(lines) - 1), NULL) AS certain"
+    known = indexed.where("first.doc_id < doc_id").selectExpr("*", certain, "posexplode(lines) AS (nth, line)")
+    known = extend(known, ordinal="start + nth")
+    runs = extend(known, run="ordinal - dense_rank() OVER (PARTITION BY doc_id, text_hash ORDER BY ordinal)")
     traced = extend(runs, rarest="min(struct(holders, first)) OVER (PARTITION BY doc_id, text_hash, run)")
     return aggregate(
         extend(traced, source="explode(array_distinct(array(rarest.first, first)))"),
         ["doc_id", "text_hash", "run", "source"],
-        "sort_array(collect_list(struct(ordinal, line.number, line.chars, hash))) AS lines",
+        "sort_array(collect_set(struct(ordinal, line.number, line.chars, line.hash))) AS lines",
         "min(holders) FILTER (WHERE first = source) AS holders",
-        f"collect_set(array(ordinal, ordinal)) FILTER (WHERE first = source AND holders >= {min_holders}) AS certain",
+        "collect_set(certain) FILTER (WHERE first = source) AS certain",
     ).selectExpr(
         "source.doc_id AS source_id",
         "source.text_hash AS source_hash",

@@ -57,6 +57,30 @@ def test_short_lines_go_if_many_documents_hold_them(spark):
     assert cleaned(spark, *documents) == [documents[0], ["Yes.", own[1]], *([line] for line in own[2:])]
 
 
+def test_blocks_of_short_lines_go_wherever_each_line_came_first(spark):
+    menu = ["Home page", "Products", "Contact"]
+    earlier = [[A, menu[0]], [B, menu[1]], [C, menu[2], "End."], menu]
+    assert cleaned(spark, *earlier, menu, [A, "End."], [A, "End.", NEW], ["Hi."], ["Hi."]) == [
+        *earlier, [], ["End."], [NEW], ["Hi."], []
+    ]
+
+
+def test_exactly_the_lines_of_common_blocks_are_found_in_tangled_texts(spark):
+    rng = random.Random(1)
+    lines = [letter * length for letter, length in zip("abcdefghij", (1, 2, 3, 4, 6, 8, 11, 15, 19, 24))]
+    documents = [tuple(rng.choices(lines, k=rng.randint(1, 16))) for _ in range(200)]
+    expected, known = set(), set()
+    for doc_id, document in enumerate(documents):
+        blocks = {(i, j): document[i:j] for i, j in itertools.combinations(range(len(document) + 1), 2)}
+        for (i, j), block in blocks.items():
+            if block in known and (sum(map(len, block)) >= 20 or document in documents[:doc_id]):
+                expected.update((doc_id, number) for number in range(i, j))
+        known.update(blocks.values())
+    found = repeated_blocks(corpus(spark, map("\n".join, documents)), min_holders=len(documents) + 1)
+    spans = values_of(found, "doc_id", "first_line", "last_line")
+    assert {(doc_id, number) for doc_id, first, last in spans for number in range(first, last + 1)} == expected
+
+
 def test_thousands_of_copies_and_a_passage_that_all_share_leave_one_each(spark):
     own = [prose(seed, 9) for seed in range(100, 1600)]
     result = cleaned(spark, *([line, FOOTER] for line in own), *[[A, B, FOOTER]] * 1500)
