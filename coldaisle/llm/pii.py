@@ -87,15 +87,20 @@ def revealing_terms(
 ) -> DataFrame:
     """Each lower-case ``term`` that discloses a protected entity, its highest ``disclosure`` and its ``replacement``.
 
-    Probabilities are shares of all rows. A term comes with an entity if it stands within ``reach`` characters of it.
-    It must do so in ``min_contexts`` different surroundings, since every word that occurs just once would otherwise
-    disclose its neighbours. Rows that repeat the same surroundings count as one, so a much-copied text does not cast
-    suspicion on its words wherever else they occur. Null texts count as empty.
+    Probabilities are shares of all rows. A term comes with an entity if a text holds both, however far apart. It must
+    do so in ``min_contexts`` different texts, since every word that occurs just once would otherwise disclose the
+    entities beside it. Fewer texts will do if it stands within ``reach`` characters of the entity in that many
+    different surroundings. Rows that repeat a text with both count as one, so a much-copied text does not cast
+    suspicion on its words wherever else they occur. A term that never occurs outside entities is masked along with
+    them and is not listed. Null texts count as empty.
     """
     total, limit = f"{max(documents.count(), 1)}L", literal(float(threshold))
     holdings = documents.selectExpr(f"explode({_terms_of(_TEXT)}) AS term")
     vocabulary = materialize(aggregate(holdings, ["term"], "count(*) AS holders"))
-    pairs = _co_occurrences(documents, kinds, reach, min_contexts).join(vocabulary, "term")
+    mentioning = materialize(_mentioning(documents, kinds, reach))
+    enclosed = aggregate(mentioning.selectExpr("explode(enclosed) AS term"), ["term"], "count(*) AS enclosers")
+    exposed = vocabulary.join(enclosed, "term", "left").where("holders > coalesce(enclosers, 0)")
+    pairs = _co_occurrences(documents, mentioning, min_contexts).join(exposed, "term")
     measured = pairs.selectExpr(
         "term",
         f"ln({total} / mentioners) AS information",
@@ -147,32 +152,52 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = STA
     return extend(extend(matched, spans=all_spans).drop(match), sanitised_text=_rewritten("spans"))
 
 
-def _co_occurrences(documents: DataFrame, kinds: Sequence[Kind], reach: int, min_contexts: int) -> DataFrame:
-    """For an entity and a ``term``, the ``rows`` that have both and how many independent ``witnesses`` those are.
-
-    ``mentioners`` are the independent witnesses of the entity alone.
-    """
+def _mentioning(documents: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
+    """The rows with entities: their ``mentions`` in context, and the terms that they hold only ``enclosed`` in one."""
 
     def whole_words(start: str, end: str) -> str:
         return f"regexp_replace({_excerpt(start, end)}, {literal(rf'\A{_TERM}|{_TERM}\z')}, '')"
 
-    def supported(found: DataFrame, keys: list[str]) -> DataFrame:
-        counts = aggregate(found, keys, "count(DISTINCT document) AS rows", "count(DISTINCT setting) AS settings")
-        enough = counts.where(f"settings >= {min_contexts}")
-        return materialize(enough.selectExpr(*keys, "rows", "least(rows, settings) AS witnesses"))
-
     # The pages get a space at both ends, so only words that are cut through touch an excerpt's edge.
     before = whole_words(f"greatest(hit.start - {reach}, 0)", "hit.start + 1")
     after = whole_words("hit.end + 1", f"hit.end + {reach + 2}")
     mention = f"named_struct('entity', xxhash64(hit.kind, hit.identity), 'context', {before} || ' ' || {after})"
-    in_context = _let("pages", _pages(f"' ' || {_TEXT} || ' '"), f"transform(entities, hit -> {mention})")
-    mentions = _let("entities", _entities(kinds), f"if(size(entities) = 0, array(), {in_context})")
+    mentions = _let("pages", _pages(f"' ' || {_TEXT} || ' '"), f"transform(entities, hit -> {mention})")
+    blanks = "transform(entities, hit -> named_struct('start', hit.start, 'end', hit.end, 'replacement', ' '))"
+    enclosed = f"array_except({_terms_of(_TEXT)}, {_terms_of(_rewritten(blanks))})"
+    found = f"named_struct('text_hash', xxhash64(text), 'mentions', {mentions}, 'enclosed', {enclosed})"
+    if_any = _let("entities", _entities(kinds), f"if(size(entities) = 0, array(), array({found}))")
     numbered = documents.selectExpr("text", "monotonically_increasing_id() AS document")
-    mentions = extend(materialize(numbered.selectExpr("document", f"inline({mentions})")), setting="xxhash64(context)")
-    entities = supported(mentions, ["entity"]).selectExpr("entity", "witnesses AS mentioners")
-    recurring = mentions.join(broadcast_if_small(entities), "entity")
-    neighbours = recurring.selectExpr("* EXCEPT (context)", f"explode({_terms_of('context')}) AS term")
-    return supported(neighbours, ["entity", "mentioners", "term"])
+    return numbered.selectExpr("document", f"inline({if_any})")
+
+
+def _co_occurrences(documents: DataFrame, mentioning: DataFrame, min_contexts: int) -> DataFrame:
+    """For an entity and a ``term``, the ``rows`` that have both and the different texts among them, or ``witnesses``.
+
+    ``mentioners`` are the witnesses of the entity alone. Entities that the same ``circle`` of texts mentions have the
+    same counts and are measured once, so the versions of a directory do not pair each address with each name.
+    """
+    mentions = extend(mentioning.selectExpr("document", "text_hash", "inline(mentions)"), setting="xxhash64(context)")
+    settings = "count(DISTINCT setting) AS settings"
+    holdings = materialize(aggregate(mentions, ["entity", "text_hash"], "count(DISTINCT document) AS rows", settings))
+    entities = aggregate(
+        holdings, ["entity"], "bit_xor(text_hash) AS circle", "count(*) AS mentioners", "sum(settings) AS contexts"
+    )
+    entities = broadcast_if_small(materialize(entities.where(f"contexts >= {min_contexts}")))
+
+    circles = "collect_set(struct(circle, mentioners)) AS circles"
+    members = materialize(aggregate(holdings.join(entities, "entity"), ["text_hash", "rows"], circles))
+    texts = documents.selectExpr("text", "xxhash64(text) AS text_hash")
+    texts = texts.join(broadcast_if_small(members, "32 * size(circles)"), "text_hash").dropDuplicates(["text_hash"])
+    terms = texts.selectExpr("rows", "circles", f"explode({_terms_of('text')}) AS term")
+    pairs = terms.selectExpr("rows", "term", "inline(circles)")
+    counts = aggregate(pairs, ["circle", "mentioners", "term"], "sum(rows) AS rows", "count(*) AS witnesses")
+
+    repeated = mentions.join(entities, "entity").where("contexts > mentioners")
+    neighbours = repeated.selectExpr("entity", "circle", "setting", f"explode({_terms_of('context')}) AS term")
+    close = aggregate(neighbours, ["entity", "circle", "term"], settings).where(f"settings >= {min_contexts}")
+    close = close.selectExpr("circle", "term", "true AS is_close").distinct()
+    return materialize(counts.join(close, ["circle", "term"], "left").where(f"witnesses >= {min_contexts} OR is_close"))
 
 
 def _terms_of(text: str) -> str:

@@ -108,6 +108,20 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed_everywhere(spa
         assert (rows[n]["spans"], rows[n]["sanitised_text"], rows[n]["hit"]) == ([], texts[n], "hit")
 
 
+def test_a_term_comes_with_an_entity_anywhere_in_a_text(spark):
+    filler = "and so on " * 30
+    texts = [
+        *(f"{prose(n, 3)} Quillon {filler * (n > 2)} q7@mail.example" for n in range(10)),
+        *(f"Brambleworth\n{prose(n, 3)} {filler}\nb7@mail.example" for n in range(10, 13)),
+        *(f"{prose(n, 3)} {filler} Thistledown t7@mail.example" for n in range(20, 25)),
+        *(f"{prose(n, 3)} {'Marrowby' * (n == 30)} marrowby@mail.example" for n in range(30, 36)),
+        *(f"{prose(n, 3)} {filler}" for n in range(100, 200)),
+    ]
+    assert values_of(revealing_terms(corpus(spark, texts)), "term", "disclosure") == [
+        (name, 1.0) for name in ("brambleworth", "marrowby", "quillon", "thistledown")
+    ]
+
+
 def test_a_much_copied_text_casts_no_suspicion_on_its_words_elsewhere(spark):
     copies = [f"The {animal} found a lantern at spam@mail.example" for animal in ("fox", "owl", "elk")] * 100
     clean = [f"The {prose(n, 2)} found a {'lantern' if n < 9 else 'seat'} at home" for n in range(900)]
