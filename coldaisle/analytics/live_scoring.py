@@ -40,6 +40,8 @@ from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 SOURCE_SYSTEM = "live-anomaly-scoring"
 
 _CRITICAL_SHARE = ANOMALY_SHARE / 10
+# Fewer samples than this have no top percent.
+_ENOUGH_SAMPLES = round(1 / ANOMALY_SHARE)
 _MODELS_AT_ONCE = 64
 # A profile is the count, the sums and the sums of squares of the features. Profiles add up.
 _PROFILE = f"array(count(*), {', '.join(f'sum(pow({name}, {power}))' for power in (1, 2) for name in FEATURES)})"
@@ -53,6 +55,7 @@ class RetrainingPolicy:
     It does so when the samples have moved on by ``every``, or when those since the last training have *drifted*: the
     mean of some feature lies more than ``drift_deviations`` of the model's standard deviations from the model's mean,
     beyond what chance explains for that many samples. A model learns from the time of its last ``memory`` predecessors.
+    One that had too few samples for a top percent is replaced at the first review that has enough.
     """
 
     review_every: timedelta = timedelta(hours=1)
@@ -76,17 +79,22 @@ class RetrainingPolicy:
         for stretch in stretches:
             if stretch.version is None and period is not None:
                 learned = sum(profiles[earlier] for earlier in range(version - self.memory, version))
-                if reason := self._reason(trained_in, period, learned, profiles[version]):
+                at_hand = sum(profiles[earlier + 1] for earlier in range(version - self.memory, version))
+                if reason := self._reason(trained_in, period, learned, profiles[version], at_hand):
                     version, trained_in = version + 1, period
                     yield {"version": version, "reason": reason, "review": stretch.review, "period": period}
             profiles[version if stretch.version is None else stretch.version] += np.array(stretch.profile)
             period = stretch.period
 
-    def _reason(self, trained_in: int | None, period: int, learned: np.ndarray, since: np.ndarray) -> str | None:
+    def _reason(
+        self, trained_in: int | None, period: int, learned: np.ndarray, since: np.ndarray, at_hand: np.ndarray
+    ) -> str | None:
         if trained_in is None:
             return "first_model"
         if self.has_drifted(learned, since):
             return "drift"
+        if learned[0] < _ENOUGH_SAMPLES <= at_hand[0]:
+            return "enough_samples"
         # A clock that was far ahead must not hold up the schedule, so a step back counts as well.
         return "schedule" if abs(period - trained_in) >= self.every / self.review_every else None
 
@@ -204,10 +212,14 @@ def _version_at(offset: str, retrained_at: Sequence[int], first: int) -> str:
 
 
 def _cards(scored: DataFrame) -> DataFrame:
-    """Scores are rounded up to a grid, which makes exact percentiles cheap. Too few samples have no top percent."""
+    """Scores are rounded up to a grid, which makes exact percentiles cheap.
+
+    Too few samples have no top percent, so their highest score is the threshold.
+    """
 
     def threshold(share: float) -> str:
-        return f"IF(count(*) * {ANOMALY_SHARE} >= 1, percentile(ceil(anomaly_score * 1e4), {1 - share}) / 1e4, NULL)"
+        score = "ceil(anomaly_score * 1e4)"
+        return f"IF(count(*) >= {_ENOUGH_SAMPLES}, percentile({score}, {1 - share}), max({score})) / 1e4"
 
     return aggregate(
         scored,

@@ -195,6 +195,21 @@ def test_live_scoring_retrains_on_drift_and_on_schedule_wherever_batches_are_cut
     assert values_of(ANOMALIES.stored(store), "event_id") == values_of(findings, "message_id")
 
 
+def test_a_small_live_model_flags_extremes_and_is_replaced_once_there_are_enough_samples(spark, folder, store_dir):
+    rng = random.Random(3)
+    usual = [
+        metric(1000 * hours + n, f"s{n}", at(hours=hours), **{name: rng.gauss(20, 1) for name in FEATURES})
+        for hours, count in enumerate((40, 39, 20, 20, 20))
+        for n in range(count)
+    ]
+    spike = metric(1999, "spiky", at(hours=1), **dict.fromkeys(FEATURES, 35.0))
+    findings = live_anomaly_scoring(spark, folder.add(server_metrics=[*usual, spike]), store_dir)
+    assert values_of(findings.where("server_key = 'spiky'"), "model_name") == ["isolation-forest-v1"]
+    assert findings.count() < 10
+    cards = LiveScorer(Store(spark, store_dir)).cards.read()
+    assert values_of(cards, "version", "reason", "samples") == [(1, "first_model", 40), (2, "enough_samples", 100)]
+
+
 def test_diagnosis_names_the_planted_cause(spark, folder):
     names = ["leak", "lossy", "cut", "noisy", "quiet", "core"]
     cabling = {"cut": [nic("eth0", "dead-switch")]}
