@@ -36,10 +36,10 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")
 
 
-def run_sql(sql: str, data_dir: str) -> list[dict]:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> list[dict]:
     with duckdb.connect(config={"threads": 2}) as connection:
         connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(data_dir) / f"{name}.parquet"
             if files := list(path.glob("*.parquet")) if path.is_dir() else [path]:
                 connection.read_parquet(list(map(str, files))).create_view(name)
