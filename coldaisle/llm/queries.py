@@ -1,7 +1,7 @@
 """The corpus operators as jobs over a data folder, with their production settings.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id,
-embedding), each as ``<name>.parquet``.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic) and ``embeddings``
+(vec_id, embedding), each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from coldaisle.folders import escape_glob
 from coldaisle.functions.text import literal
 from coldaisle.llm.bpe import Vocabulary, round_trip
 from coldaisle.llm.embedding_dedup import embedding_groups
+from coldaisle.llm.filter_audit import audit_filters, mark_copies
 from coldaisle.llm.language import fit_languages, identify_languages
 from coldaisle.llm.line_dedup import drop_repeated_lines
 from coldaisle.llm.mixing import cyclic_weights, plan_mix
 from coldaisle.llm.neighbours import nearest_neighbours
+from coldaisle.llm.periodic_runs import collapse_periodic_runs
 from coldaisle.llm.pii import STANDARD_KINDS, TERM_KIND, revealing_terms, sanitise
 from coldaisle.llm.quality import QualityModel, fit_quality, score_quality, with_statistics
 from coldaisle.llm.simhash import simhash_groups
+from coldaisle.llm.substring_dedup import drop_repeated_substrings
+from coldaisle.llm.words import words_of
+from coldaisle.operators.relational import aggregate, extend_once
 from coldaisle.session import materialize
 
 # A fifth of the documents is never learned from, so that the models can be judged on it.
@@ -33,6 +38,15 @@ MIX_BUDGET = 1.5
 MAX_EPOCHS = 2.0
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# The audited filters that judge a text by itself: too short, too repetitive, too many capitals, and markup.
+TEXT_FILTERS = {
+    "A": "size(words) < 50",
+    "B": "100L * size(array_distinct(words)) < 65L * size(words)",
+    "C": "100L * regexp_count(text, '[A-Z]') > 5L * length(text)",
+    "D": "text RLIKE '[#$%&*|]'",
+}
+COPY_FILTER = "E"
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from the documents that are not held out."""
@@ -111,6 +125,41 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = QUAL
     )
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str, window: int = 13) -> DataFrame:
+    """Count the words of each document that lie in passages of earlier ones, and give the SHA-256 of the others."""
+    cleaned = drop_repeated_substrings(read_table(spark, data_dir, "documents").select("doc_id", "text"), window)
+    removed = "aggregate(removed_spans, 0L, (total, span) -> total + span.end - span.start)"
+    return extend_once(cleaned, kept=words_of("text"), n_removed=removed).selectExpr(
+        "doc_id", "size(kept) + n_removed AS n_words", "n_removed", "sha2(concat_ws(' ', kept), 256) AS kept_sha256"
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit five cleaning filters in all their orders, per source, with the good and toxic documents that each loses.
+
+    A null text counts as empty. A document is good or toxic if any of its labels says so.
+    """
+    texts = read_table(spark, data_dir, "documents").selectExpr("doc_id", "source", "coalesce(text, '') AS text")
+    judged = extend_once(texts, words=words_of("text")).selectExpr(
+        "doc_id", "source", "unhex(sha2(text, 256)) AS digest",
+        *(f"{fails} AS {name}" for name, fails in TEXT_FILTERS.items()),
+    )
+    labels = aggregate(
+        read_table(spark, data_dir, "labels"), ["doc_id"], "any(quality = 1) AS is_good", "any(toxic = 1) AS is_toxic"
+    )
+    return audit_filters(
+        mark_copies(materialize(judged), "digest", COPY_FILTER).join(labels, "doc_id", "left"),
+        filters={name: name for name in (*TEXT_FILTERS, COPY_FILTER)},
+        part="source",
+        classes={"good": "is_good", "toxic": "is_toxic"},
+    )
+
+
+def collapsed_repetitions(spark: SparkSession, data_dir: str, min_length: int = 12) -> DataFrame:
+    """List the periodic runs of every document, and give its text with each run cut down to one period."""
+    return collapse_periodic_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_length)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{escape_glob(str(folder))}/{name}.parquet")
 

@@ -57,3 +57,20 @@ def smallest_reachable(members: Iterable, links: Iterable[tuple]) -> dict:
             groups[left] |= groups[right]
             groups.update(dict.fromkeys(groups[right], groups[left]))
     return {member: min(group) for member, group in groups.items()}
+
+
+def runs_by_brute_force(words: list, min_length: int = 12) -> list[tuple[int, int, int]]:
+    """The start, length and period of each run, from comparing the words with themselves at every distance."""
+    codes, periods = np.unique(np.array(words, object), return_inverse=True)[1], {}
+    for period in range(1, len(words) // 2 + 1):
+        agrees = codes[period:] == codes[:-period]
+        if np.count_nonzero(agrees) >= period:
+            for start, end in np.flatnonzero(np.diff(agrees, prepend=False, append=False)).reshape(-1, 2).tolist():
+                if end - start >= max(period, min_length - period):
+                    periods.setdefault((start, end - start + period), period)
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: run[::2])
+
+
+def without_repetitions(words: list, runs: Iterable[tuple[int, int, int]]) -> list:
+    dropped = {place for start, length, period in runs for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words) if place not in dropped]
