@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.analytics.diagnosis import incident_diagnosis
 from coldaisle.analytics.trends import BREACH_THRESHOLD, detect_anomalies, forecast_breaches
-from coldaisle.functions.json_text import fields_of
+from coldaisle.functions.json_text import edited_object, fields_of
 from coldaisle.functions.text import joined_key, literal, stable_uuid
+from coldaisle.operators.dedupe import last_per_key
 from coldaisle.operators.relational import extend, stack
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.scope import DEFAULT_AS_OF
 from coldaisle.session import run_together
-from coldaisle.sinks.tables import Store
+from coldaisle.sinks.tables import Log, Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import FINDING_TOPICS, encode, subscribe
-from coldaisle.streaming.findings import ANOMALIES, FORECASTS, INCIDENTS, ROOT_CAUSES, FindingConsumer, FindingKind
-from coldaisle.streaming.runner import consume
+from coldaisle.sources.topics import FINDING_TOPICS, decode, encode, subscribe
+from coldaisle.streaming.findings import (
+    ANOMALIES,
+    FORECASTS,
+    INCIDENTS,
+    MERGED,
+    ROOT_CAUSES,
+    FindingConsumer,
+    FindingKind,
+)
 
 SOURCE_SYSTEM = "estate-analytics"
 
@@ -30,24 +38,30 @@ def computed_findings_report(
 ) -> DataFrame:
     """Detect, forecast, correlate and diagnose; publish and store the results; list them beside the reported ones.
 
-    A finding's id follows from what it is about, so a rerun adds none. It does bring an incident's progress up to date.
+    A finding's id follows from what it is about, so a rerun adds none. It does bring an incident's progress up to date,
+    and retracts an incident that a late alert has made part of another. That one and its root cause are no longer listed.
     """
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     topics = store.log("topics", partition_by=["topic"])
     revision = f"xxhash64(IF(event_type = '{INCIDENTS.event_type}', payload, NULL)) AS revision"
     envelopes = _computed_envelopes(estate, (store.folder / "analyses").uri, as_of)
-    messages = encode(envelopes, "position", "message_id", revision)
+    messages = encode(_with_retractions(envelopes, topics), "position", "message_id", revision)
     topics.append_unseen(messages, ["message_id", "revision"], "position", topics.next_batch())
 
     events = stack(
         estate.stream("topic_events").withColumnRenamed("msg_offset", "reported"),
         subscribe(spark, topics.folder.uri, FINDING_TOPICS).withColumnRenamed("msg_offset", "computed"),
     )
-    consume("all_findings", extend(events, msg_offset="struct(reported, computed)"), FindingConsumer(store), store)
+    FindingConsumer(store).run("all_findings", extend(events, msg_offset="struct(reported, computed)"))
+
+    is_retracted = f"{_IS_COMPUTED} AND status = '{MERGED}'"
+    retracted = INCIDENTS.stored(store).where(is_retracted).select("incident_key")
 
     def listed(kind: FindingKind, name: str, *columns: str) -> DataFrame:
         origin = f"IF({_IS_COMPUTED}, 'computed', 'reported') AS origin"
-        return kind.stored(store).selectExpr(
+        findings = kind.stored(store)
+        standing = findings.join(retracted, "incident_key", "left_anti") if "incident_key" in findings.columns else findings
+        return standing.selectExpr(
             f"'{name}' AS finding_type", origin, "event_id", f"{kind.time_column} AS found_at", "site_id", *columns
         )
 
@@ -68,6 +82,16 @@ def computed_findings_report(
     )
 
 
+def _with_retractions(envelopes: DataFrame, topics: Log) -> DataFrame:
+    """Add a last envelope for each incident that was published earlier and is not among these."""
+    if (earlier := topics.before(None)) is None:
+        return envelopes
+    incidents = decode(earlier.where(f"topic = '{INCIDENTS.topic}'"), "position")
+    gone = incidents.where(f"event_type = '{INCIDENTS.event_type}'").join(envelopes, "message_id", "left_anti")
+    retractions = extend(gone, payload=edited_object("payload", put={"status": MERGED, "correlated_event_count": 0}))
+    return stack(envelopes, last_per_key(retractions, ["message_id"], "payload"))
+
+
 def _computed_envelopes(estate: Estate, store_dir: str, as_of: datetime) -> DataFrame:
     spark, data_dir = estate.spark, estate.data_dir
     anomalies, forecasts, diagnoses = run_together(

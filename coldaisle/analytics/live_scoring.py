@@ -154,10 +154,9 @@ class LiveScorer:
 
     def _train(self, spark: SparkSession, retrainings: list[dict], batch_id: int) -> None:
         history, columns = self.history.added_by(batch_id), ["version", *SAMPLE_KEY, *FEATURES]
-        first = retrainings[0]["version"]
-        remembered = spark.range(first - self.policy.memory, first).selectExpr("CAST(id AS int) AS version")
-        if (stored := self.history.near(remembered, ["version"], batch_id, *columns)) is not None:
-            history = stack(stored, history.select(*columns))
+        if (stored := self.history.before(batch_id)) is not None:
+            remembered = stored.where(f"version >= {retrainings[0]['version'] - self.policy.memory}")
+            history = stack(remembered.select(*columns), history.select(*columns))
         learners = f"explode(sequence(version + 1, version + {self.policy.memory})) AS version"
         spread = history.repartition(spark.sparkContext.defaultParallelism, *SAMPLE_KEY).sortWithinPartitions("version")
         lessons = spread.selectExpr(*SAMPLE_KEY, *FEATURES, learners)

@@ -38,6 +38,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
     def names(self) -> list[str]:
         if not self.exists():
             return []

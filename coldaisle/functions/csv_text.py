@@ -7,13 +7,15 @@ possessive, so matching is linear and needs no stack however long a cell is.
 
 from __future__ import annotations
 
-from coldaisle.functions.text import literal
+from coldaisle.functions.text import literal, matches, trimmed
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_INSIDE_QUOTES}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*)'
-_BYTE_ORDER_MARK = chr(0xFEFF)
+_CLOSED_CELL = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+
+BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def utf8_text(content: str) -> str:
@@ -23,7 +25,7 @@ def utf8_text(content: str) -> str:
 
 def csv_records(text: str) -> str:
     """The records of a CSV text as they are written, without empty lines or a byte-order mark."""
-    body = f"IF(startswith({text}, {literal(_BYTE_ORDER_MARK)}), substring({text}, 2), {text})"
+    body = f"IF(startswith({text}, {literal(BYTE_ORDER_MARK)}), substring({text}, 2), {text})"
     return f"regexp_extract_all({body}, {literal(_RECORD)}, 0)"
 
 
@@ -35,6 +37,21 @@ def csv_cells(line: str) -> str:
     return f"""IF(contains({line}, '"'), transform({written}, cell -> {unquoted}), split({line}, ','))"""
 
 
+def has_data(record: str) -> str:
+    """Whether any cell is not blank. Only a record without any small letter or digit has to be parsed to tell."""
+    return f"""({record} RLIKE '[a-z0-9]' OR {trimmed(f"array_join({csv_cells(record)}, '')")} <> '')"""
+
+
+def ends_in_quotes(lines: str) -> str:
+    """Whether a quoted cell is still open after some whole lines, the first of which starts a record."""
+    return f"NOT {matches(lines, rf'(?:{_CLOSED_CELL}[,\r\n])*+')}"
+
+
+def first_record(text: str) -> str:
+    """The first record with the character that ends it, or nothing if the text ends first."""
+    return f"regexp_extract({text}, {literal(rf'\A{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+[\r\n]')}, 0)"
+
+
 def cells_by_name(header: str, cells: str) -> str:
     """A record as a map. Surplus cells drop, missing ones are null, and of a repeated name the last counts."""
     names = f"array_distinct({header})"

@@ -26,6 +26,10 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def interval(length: timedelta) -> str:
+    return f"INTERVAL {micros(length)} MICROSECONDS"
+
+
 def time_bucket(instant: str, width: timedelta) -> str:
     """The number of the fixed-width interval, counted from the epoch, that holds an instant."""
     return f"((unix_micros({instant}) - pmod(unix_micros({instant}), {micros(width)})) div {micros(width)})"

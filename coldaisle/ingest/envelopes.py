@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from coldaisle.functions.text import blank_to_null, one_of, translated, trimmed
 from coldaisle.functions.times import as_instant
-from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, TOPICS, RecordSink, decode, encode
+from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, TOPICS, RecordSink, decode, encode, follow
+from coldaisle.streaming.memory import first_deliveries
+from coldaisle.streaming.runner import Flow
 
 # The known source types, each with the topic that its events go to unless they name one.
 DEFAULT_TOPICS = {
@@ -65,7 +66,7 @@ def topic_is_refused(topic: str) -> str:
 
 
 class Publisher:
-    """Writes envelopes to the topic log and an optional ``sink``, and the first of each message id to the audit table.
+    """Writes envelopes to the topic log and an optional ``sink``. Its ``auditor`` follows that log.
 
     Besides their own fields the envelopes have a ``position``, a ``supplied_id`` and, if they are dead
     letters, an ``error_code``.
@@ -77,8 +78,20 @@ class Publisher:
         self.audit = store.log("audit")
 
     def __call__(self, envelopes: DataFrame, batch_id: int) -> None:
-        messages = encode(envelopes, "position", "map('supplied_id', supplied_id, 'error_code', error_code) AS headers")
-        entries = envelopes.selectExpr(
+        headers = "map('message_id', message_id, 'supplied_id', supplied_id, 'error_code', error_code) AS headers"
+        self.topics.append(encode(envelopes, "position", headers), batch_id)
+        if self.sink:
+            in_order = self.topics.added_by(batch_id).sortWithinPartitions("position")
+            self.sink(in_order.select("topic", "key", "value"), batch_id)
+
+    def auditor(self) -> Flow:
+        """The stream that enters the first envelope of each message id in the audit table."""
+        self.topics.folder.create()
+        messages = follow(self.topics.folder.spark, self.topics.folder.uri, TOPICS)
+        return first_deliveries(messages.selectExpr("*", "headers.message_id"), self._enter, order="position")
+
+    def _enter(self, messages: DataFrame, batch_id: int) -> None:
+        entries = decode(messages, "position.position", "headers.error_code").selectExpr(
             *ENVELOPE_FIELDS,
             "position",
             "IF(error_code IS NULL, 'published', 'rejected') AS status",
@@ -86,14 +99,7 @@ class Publisher:
             "error_code",
             f"{ERROR_MESSAGE} AS error_message",
         )
-        run_together(
-            envelopes.sparkSession,
-            lambda: self.topics.append(messages, batch_id),
-            lambda: self.audit.append_unseen(entries, ["message_id"], "position", batch_id),
-        )
-        if self.sink:
-            in_order = self.topics.added_by(batch_id).sortWithinPartitions("position")
-            self.sink(in_order.select("topic", "key", "value"), batch_id)
+        self.audit.append(entries, batch_id)
 
     def published(self, *keep: str) -> DataFrame:
         return decode(self.topics.read().where("headers.error_code IS NULL"), *keep)

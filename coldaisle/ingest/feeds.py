@@ -1,7 +1,7 @@
 """CSV and JSON files of event records, dropped into the five feed folders.
 
-A file's records are published in order up to its first bad one. The task that holds a file only cuts it into
-records. Those are spread over the cluster to be checked, and the first bad one is a minimum per file.
+A file's records are published in order up to its first bad one. The task that holds a file, or a block of a large
+one, only cuts it into records. Those are spread over the cluster to be checked, and the first bad one is a minimum.
 """
 
 from __future__ import annotations
@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.csv_text import cells_by_name, csv_cells, csv_records, utf8_text
+from coldaisle.functions.csv_text import cells_by_name, csv_cells, utf8_text
 from coldaisle.functions.json_text import edited_object, field_or, fields_of, is_json, is_string, json_of, opens_with
 from coldaisle.functions.text import first_that_holds, joined_key, one_of, stable_uuid, translated, uuid_layout
 from coldaisle.ingest.envelopes import ERROR_MESSAGE, Publisher, normalized_fields, topic_is_refused
 from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
+from coldaisle.sources.csv_blocks import as_blocks, open_csv
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.landing import Landing
 from coldaisle.sources.topics import DEAD_LETTER_TOPIC, FILE_REJECTED, RecordSink, arrival_position
@@ -47,8 +48,8 @@ _NOT_PAYLOAD = (*_ENVELOPE, "timestamp")
 
 _FILE_FAULTS = (
     ("UNREADABLE_FILE", "items IS NULL"),
-    ("MISSING_HEADERS", "size(lines) = 0"),
-    ("EMPTY_FILE", "size(items) = 0"),
+    ("MISSING_HEADERS", f"{_IS_CSV} AND header_record IS NULL"),
+    ("EMPTY_FILE", "file_records = 0"),
 )
 _RECORD_FAULTS = (
     ("INVALID_JSON_RECORD", "record.payload IS NULL"),
@@ -61,7 +62,7 @@ _FILE_COLUMNS = ("file_id", "arrived_at", "folder", "file_name")
 
 @dataclass(frozen=True)
 class JudgedFeeds:
-    """Every feed file with its ``error_code``, if any, and the normalized ``records`` that get published."""
+    """The blocks of all feed ``files`` with the file's ``error_code``, and the normalized ``records`` that get published."""
 
     files: DataFrame
     records: DataFrame
@@ -72,12 +73,12 @@ class JudgedFeeds:
 
 def judge_feed_files(files: DataFrame) -> JudgedFeeds:
     opened = materialize(_opened(files.where(IS_FEED_FILE)))
-    records = materialize(_checked(spread_elements(opened.drop("content"), "file_id", "items", "item")))
+    records = materialize(_checked(spread_elements(opened.drop("content"), "file_id", "items", "item", "first_item")))
     stops = aggregate(records.where("fault IS NOT NULL"), ["file_id"], "min(struct(nth, fault)) AS stop")
     stops = broadcast_if_small(materialize(stops), "24 + octet_length(stop.fault)")
     outcomes = opened.join(stops, "file_id", "left").selectExpr(
         *_FILE_COLUMNS, "sha256", "coalesce(file_fault, stop.fault) AS error_code",
-        "coalesce(stop.nth, array_size(items), 0L) AS records_published", "content",
+        "coalesce(stop.nth, file_records, 0L) AS records_published", "block", "content",
     )
     return JudgedFeeds(outcomes, records.join(stops, "file_id", "left").where("stop IS NULL OR nth < stop.nth"))
 
@@ -85,19 +86,17 @@ def judge_feed_files(files: DataFrame) -> JudgedFeeds:
 def _opened(files: DataFrame) -> DataFrame:
     """Add ``items``, the text of each record: null for one that is no JSON object, and for an unreadable file."""
     as_list = f"IF({opens_with('text', '[')}, text, concat('[', text, ']'))"
-    rows = extend_once(files, text=utf8_text("content"))
-    rows = extend_once(
-        rows,
-        lines=f"IF({_IS_CSV}, {csv_records('text')}, NULL)",
-        listed=f"IF(NOT {_IS_CSV} AND {is_json('text')}, {as_list}, NULL)",
-    )
+    rows = extend_once(open_csv(as_blocks(files), _IS_CSV), text=f"IF({_IS_CSV}, NULL, {utf8_text('content')})")
+    rows = extend_once(rows, listed=f"IF({is_json('text')}, {as_list}, NULL)")
     json_objects = (
         "zip_with(from_json(listed, 'array<string>'), coalesce(from_json(listed, 'array<variant>'), array()), "
         f"(item, typed) -> IF(startswith(item, '{{') AND NOT {is_string('typed')}, item, NULL))"
     )
-    return extend_once(rows, items=f"IF({_IS_CSV}, slice(lines, 2, size(lines)), {json_objects})").selectExpr(
-        *_FILE_COLUMNS, "content", "items", "sha2(content, 256) AS sha256",
-        f"{csv_cells('get(lines, 0)')} AS header", f"{first_that_holds(_FILE_FAULTS)} AS file_fault",
+    rows = extend_once(rows, items=f"IF({_IS_CSV}, records, {json_objects})")
+    return extend(rows, file_records="IF(part.is_text, part.records, array_size(items))").selectExpr(
+        *_FILE_COLUMNS, "sha256", "file_records", "block", "content", "items",
+        "coalesce(part.records_before, 0) AS first_item",
+        f"{csv_cells('header_record')} AS header", f"{first_that_holds(_FILE_FAULTS)} AS file_fault",
     )
 
 
@@ -127,7 +126,7 @@ def _record_envelopes(records: DataFrame) -> DataFrame:
 
 def _rejection_envelopes(files: DataFrame) -> DataFrame:
     """A dead letter for each rejected file."""
-    return files.where("error_code IS NOT NULL").selectExpr(
+    return files.where("block = 0 AND error_code IS NOT NULL").selectExpr(
         f"{stable_uuid(joined_key('file_id', 'sha256'))} AS message_id",
         "'json' AS source_type", "concat(folder, '-file') AS source_system",
         f"'{DEAD_LETTER_TOPIC}' AS topic", f"'{FILE_REJECTED}' AS event_type",
@@ -149,7 +148,7 @@ class FeedArchive:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         rejected = files.where("error_code IS NOT NULL")
-        reports = rejected.selectExpr("* EXCEPT (content)", f"{ERROR_MESSAGE} AS error_message")
+        reports = rejected.where("block = 0").selectExpr("* EXCEPT (block, content)", f"{ERROR_MESSAGE} AS error_message")
         run_together(
             files.sparkSession,
             lambda: self.archive.append(files.where("error_code IS NULL"), batch_id),
@@ -158,7 +157,7 @@ class FeedArchive:
         )
 
     def outcomes(self) -> DataFrame:
-        return stack(self.archive.read(), self.rejected.read()).selectExpr(
+        return stack(self.archive.read(), self.rejected.read()).where("block = 0").selectExpr(
             "file_id", "folder", "IF(error_code IS NULL, 'published', 'rejected') AS status",
             "error_code", "records_published",
         )
@@ -175,7 +174,7 @@ def _run_feeds(estate: Estate, store: Store, landing_dir: str | None, pace: Pace
 
     landing = Landing(estate, store, landing_dir, FEEDS)
     files = landing.stream(pace.files_per_batch).where(IS_FEED_FILE)
-    consume("feeds", files, take_in, store, pace, poll=landing.pick_up)
+    consume("feeds", files, take_in, store, pace, poll=landing.pick_up, follower=Publisher(store).auditor)
 
 
 def feed_file_ingest(

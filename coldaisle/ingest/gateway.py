@@ -8,7 +8,6 @@ from coldaisle.functions.json_text import field_or, fields_of, is_json, json_of,
 from coldaisle.functions.text import first_that_holds, joined_key, literal, matches, one_of, stable_uuid, uuid_layout
 from coldaisle.ingest.envelopes import DEFAULT_TOPICS, ERROR_MESSAGE, Publisher, normalized_fields, topic_is_refused
 from coldaisle.operators.relational import extend_once
-from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import DEAD_LETTER_TOPIC, ENVELOPE_FIELDS, EVENT_REJECTED, RecordSink, arrival_position
@@ -79,7 +78,7 @@ def _run_gateway(
     store = Store(spark, store_dir)
     publish = Publisher(store, sink)
     envelopes = request_envelopes(Estate(spark, data_dir).stream("gateway_requests", pace.files_per_batch))
-    consume("gateway", envelopes, lambda batch, batch_id: publish(materialize(batch), batch_id), store, pace)
+    consume("gateway", envelopes, publish, store, pace, follower=publish.auditor)
     return publish
 
 

@@ -20,6 +20,7 @@ from coldaisle.sources.topics import CHANNELS, RecordSink
 from coldaisle.streaming import server_metrics
 from coldaisle.streaming.payloads import Quarantine
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
+from coldaisle.streaming.vm_metrics import IS_VM_TOPIC
 from coldaisle.telemetry.table import TelemetryTable
 
 
@@ -27,13 +28,14 @@ class TelemetryIntake:
     """Publishes posted requests and feed files, and stores the server samples among them.
 
     With ``from_topics`` it also stores rich metric messages and collector envelopes, which take precedence in that
-    order. Each kind of input has a quarantine of its own.
+    order, and keeps the ``receipts`` of all topic events for counting coverage. Each input has a quarantine of its own.
     """
 
     def __init__(self, store: Store, estate: Estate, from_topics: bool = False, sink: RecordSink | None = None):
         self.store, self.estate, self.from_topics = store, estate, from_topics
         self.publish = Publisher(store, sink)
         self.telemetry = TelemetryTable(store)
+        self.receipts = store.log("receipts")
 
     def run(self, landing_dir: str | None, pace: Pace) -> TelemetryTable:
         landing, limit = Landing(self.estate, self.store, landing_dir, FEEDS), pace.files_per_batch
@@ -43,10 +45,10 @@ class TelemetryIntake:
         }
         if self.from_topics:
             streams["rich"] = self.estate.stream("server_metrics", limit)
-            streams["event"] = self.estate.stream("topic_events", limit).where(server_metrics.IS_SERVER_TOPIC)
+            streams["event"] = self.estate.stream("topic_events", limit)
         arrivals = stack(*(stream.selectExpr(f"struct(*) AS {kind}") for kind, stream in streams.items()))
         name = "all_telemetry" if self.from_topics else "raw_telemetry"
-        consume(name, arrivals, self, self.store, pace, poll=landing.pick_up)
+        consume(name, arrivals, self, self.store, pace, poll=landing.pick_up, follower=self.publish.auditor)
         return self.telemetry
 
     def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
@@ -61,7 +63,14 @@ class TelemetryIntake:
         return extend(server_metrics.rich_samples(checked), message_key="server_key", channel="'rich'")
 
     def _collected(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        return extend(self._samples(_only(arrivals, "event"), "collector_quarantine", batch_id), channel="'collector'")
+        events = _only(arrivals, "event")
+        receipts = extend(events.drop("labels"), payload=f"IF({IS_VM_TOPIC}, payload, NULL)")
+        samples, _ = run_together(
+            arrivals.sparkSession,
+            lambda: self._samples(events, "collector_quarantine", batch_id),
+            lambda: self.receipts.append(receipts, batch_id),
+        )
+        return extend(samples, channel="'collector'")
 
     def _raw(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         posted, judged = run_together(

@@ -1,6 +1,7 @@
 """Inventory CSV uploads: routed by name, skipped if they are copies, and accepted or rejected as a whole.
 
-The task that holds a file only cuts it into records. Those are spread over the cluster to be parsed and checked.
+The task that holds a file, or a block of a large one, only cuts it into records. Those are spread over the cluster to
+be parsed and checked.
 """
 
 from __future__ import annotations
@@ -9,26 +10,28 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.csv_text import cells_by_name, csv_cells, csv_records, utf8_text
+from coldaisle.functions.csv_text import cells_by_name, csv_cells, has_data
 from coldaisle.functions.json_text import json_of
-from coldaisle.functions.text import array_of, first_that_holds, literal, rank_of, stable_uuid, translated, trimmed
+from coldaisle.functions.text import array_of, first_that_holds, rank_of, stable_uuid, translated, trimmed
 from coldaisle.inventory.entities import ENTITIES
 from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Log, Store
+from coldaisle.sources.csv_blocks import as_blocks, open_csv
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.landing import Landing
 from coldaisle.sources.schemas import SCHEMAS
-from coldaisle.sources.topics import SCHEMA_VERSION, follow
+from coldaisle.sources.topics import ROW_TOPIC, SCHEMA_VERSION, follow, parsed_value
 from coldaisle.streaming.runner import CATCH_UP, Consumer, Pace, consume
 
 UPLOAD_FOLDER = "inventory"
-ROW_TOPIC = "inventory.events"
 
 _IS_UPLOAD = f"folder = '{UPLOAD_FOLDER}' AND endswith(file_name, '.csv')"
 
 # The header is row 1.
 _FIRST_ROW = 2
+# A file's error report has one JSON object for each stretch of this many rows that has errors.
+_ROWS_PER_REPORT = 10_000
 
 _LOAD_ORDER = ("arrived_at", "load_order", "file_name", "file_id")
 _RUN_KEY = ["entity_type", "sha256"]
@@ -37,8 +40,6 @@ _ENTITY_PREFIX = f"^({'|'.join(sorted(ENTITIES, key=len, reverse=True))})(_|[.]c
 _EXPECTED_COLUMNS = "CASE entity_type {} END".format(
     " ".join(f"WHEN '{name}' THEN {array_of(entity.columns)}" for name, entity in ENTITIES.items())
 )
-# Only a record without any letter or digit has to be parsed to tell whether it is blank.
-_HAS_DATA = f"""(line.text RLIKE '[a-z0-9]' OR {trimmed(f"array_join({csv_cells('line.text')}, '')")} <> '')"""
 
 # A file is rejected for the first of these that applies.
 _FAULTS = {
@@ -57,7 +58,7 @@ _FAULT = first_that_holds((code, applies) for code, (applies, _) in _FAULTS.item
 
 @dataclass(frozen=True)
 class JudgedUploads:
-    """Every upload with its ``status``, the ``rows`` of the published ones and the ``errors`` of the rejected ones."""
+    """The blocks of all ``files`` with the file's ``status``, the published ``rows`` and the rejected files' ``errors``."""
 
     files: DataFrame
     rows: DataFrame
@@ -77,15 +78,15 @@ def judge_uploads(files: DataFrame, file_runs: Log, batch_id: int) -> JudgedUplo
     Duplicates are found from checksums alone and are never parsed.
     """
     routed = f"coalesce(nullif(regexp_extract(lower(file_name), '{_ENTITY_PREFIX}'), ''), 'unsupported')"
-    uploads = files.where(_IS_UPLOAD).selectExpr("*", f"{routed} AS entity_type", "sha2(content, 256) AS sha256")
+    uploads = extend(as_blocks(files.where(_IS_UPLOAD)), entity_type=routed)
     arrivals = uploads.selectExpr(*_RUN_KEY, "struct(arrived_at, file_name, file_id) AS arrival")
     originals = file_runs.unseen(arrivals, _RUN_KEY, "arrival", batch_id)
     originals = broadcast_if_small(materialize(originals.selectExpr("arrival.file_id", "true AS is_original")))
     opened = materialize(_opened(uploads.join(originals, "file_id", "left")))
 
     readable = extend(opened, is_malformed="true").where(f"{_FAULT} = 'MALFORMED_ROW'")
-    readable = readable.selectExpr(*_LOAD_ORDER, *_RUN_KEY, "file_run_id", "header", "rows_received", "lines")
-    records = spread_elements(readable, "file_id", "lines", "line")
+    readable = readable.selectExpr(*_LOAD_ORDER, *_RUN_KEY, "file_run_id", "header", "first_row", "end_row", "lines")
+    records = spread_elements(readable, "file_id", "lines", "line", "first_row")
     records = materialize(extend(records, cells=csv_cells("line.text"), row_number="line.number").drop("line"))
     malformed = records.where("size(cells) <> size(header)")
     spoiled = broadcast_if_small(materialize(malformed.selectExpr("file_id", "true AS is_malformed").distinct()))
@@ -95,21 +96,22 @@ def judge_uploads(files: DataFrame, file_runs: Log, batch_id: int) -> JudgedUplo
     outcomes = judged.selectExpr(
         "file_id", "arrived_at", "file_name", *_RUN_KEY, "file_run_id",
         f"CASE WHEN {is_published} THEN 'published' WHEN is_original THEN 'rejected' ELSE 'duplicate' END AS status",
-        "error_code", "rows_received", f"IF({is_published}, rows_received, 0) AS rows_published", "content",
+        "error_code", "rows_received", f"IF({is_published}, rows_received, 0) AS rows_published", "block", "content",
     )
-    published = records.where("nth < rows_received").join(spoiled, "file_id", "left_anti")
-    return JudgedUploads(outcomes, extend(published, row_number=f"nth + {_FIRST_ROW}"), _errors(judged, malformed))
+    published = records.where("nth < end_row").join(spoiled, "file_id", "left_anti")
+    errors = _errors(judged.where("block = 0"), malformed)
+    return JudgedUploads(outcomes, extend(published, row_number=f"nth + {_FIRST_ROW}"), errors)
 
 
 def _opened(marked: DataFrame) -> DataFrame:
-    """Add the ``header`` and the other ``lines``. The ``rows_received`` that are not blank come first."""
-    rows = extend_once(marked, records=csv_records(f"IF(is_original, {utf8_text('content')}, NULL)"))
-    numbered = "transform(records, (text, nth) -> struct(nth + 1 AS number, text AS text))"
+    """Add the ``header`` and a block's other ``lines``. Those from ``first_row`` to ``end_row`` are not blank."""
+    number = f"nth + coalesce(part.records_before, 0) + {_FIRST_ROW}"
+    numbered = f"transform(records, (text, nth) -> struct({number} AS number, text AS text))"
     rows = extend_once(
-        rows,
-        header=f"coalesce({csv_cells('get(records, 0)')}, array())",
-        filled=f"filter({numbered}, line -> line.number >= {_FIRST_ROW} AND {_HAS_DATA})",
-        blank=f"filter({numbered}, line -> line.number >= {_FIRST_ROW} AND NOT {_HAS_DATA})",
+        open_csv(marked, "is_original"),
+        header=f"coalesce({csv_cells('header_record')}, array())",
+        filled=f"filter({numbered}, line -> {has_data('line.text')})",
+        blank=f"filter({numbered}, line -> NOT {has_data('line.text')})",
     )
     return extend(
         rows,
@@ -118,9 +120,11 @@ def _opened(marked: DataFrame) -> DataFrame:
         is_text="records IS NOT NULL",
         missing_columns=f"array_except({_EXPECTED_COLUMNS}, header)",
         unexpected_columns=f"filter(header, name -> NOT array_contains({_EXPECTED_COLUMNS}, name))",
-        rows_received="coalesce(array_size(filled), 0L)",
+        rows_received="coalesce(IF(records IS NULL, NULL, part.rows), array_size(filled), 0L)",
+        first_row="coalesce(part.rows_before, 0)",
+        end_row="coalesce(part.rows_before, 0) + array_size(filled)",
         lines="concat(filled, blank)",
-    ).drop("records", "filled", "blank")
+    ).drop("part", "header_record", "records", "filled", "blank")
 
 
 def _errors(judged: DataFrame, malformed: DataFrame) -> DataFrame:
@@ -150,8 +154,7 @@ def row_messages(judged: JudgedUploads) -> DataFrame:
 
 def decode_rows(messages: DataFrame) -> DataFrame:
     """The row messages in a ``value`` column, with their ``position``, as the inventory merge takes them."""
-    schema = SCHEMAS["inventory_messages"]
-    parsed = extend_once(messages, message=f"from_json(CAST(value AS string), {literal(schema)})")
+    parsed = extend_once(messages, message=parsed_value(SCHEMAS["inventory_messages"]))
     return parsed.selectExpr("message.*", "position").drop("msg_offset")
 
 
@@ -181,10 +184,12 @@ class UploadIntake:
 
     def record(self, judged: JudgedUploads, batch_id: int) -> None:
         files = judged.files
-        runs = files.withColumn("completed_at", files.selectExpr("max(arrived_at)").scalar()).drop("content")
+        runs = files.where("block = 0").drop("block", "content")
+        runs = runs.withColumn("completed_at", runs.selectExpr("max(arrived_at)").scalar())
         file = ["file_id", "file_name", "entity_type"]
         error = f"struct({', '.join(judged.errors.drop(*file).columns)})"
-        reports = aggregate(judged.errors, file, f"sort_array(collect_list({error})) AS errors")
+        page = f"coalesce(row_number, 0) DIV {_ROWS_PER_REPORT} AS page"
+        reports = aggregate(judged.errors, [*file, page], f"sort_array(collect_list({error})) AS errors")
         run_together(
             files.sparkSession,
             lambda: self.file_runs.append(runs.where("status <> 'duplicate'"), batch_id),
@@ -222,7 +227,7 @@ def inventory_file_intake(
 ) -> DataFrame:
     """Pick up inventory CSV uploads and return, per file, whether it was published, rejected or a copy."""
     intake = _run_intake(spark, data_dir, store_dir, landing_dir, pace)
-    return stack(intake.archive.read(), intake.rejected.read()).selectExpr(
+    return stack(intake.archive.read(), intake.rejected.read()).where("block = 0").selectExpr(
         "file_id", "entity_type", "sha256", "status", "error_code", "rows_published"
     )
 

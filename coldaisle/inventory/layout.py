@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from coldaisle.inventory.entities import Entity
+from coldaisle.inventory.entities import ROOMS, ROWS, Entity
 from coldaisle.operators.relational import aggregate, stack
 from coldaisle.plans.placement import hosts
 from coldaisle.sources.estate import Estate
@@ -75,7 +76,31 @@ def nested_estate(estate: Estate, tables: Mapping[str, DataFrame]) -> Estate:
         "network_devices": _nest(tables["network_devices"], "interfaces", ports, "device_key"),
         "virtual_machines": tables["virtual_machines"],
     }
-    return estate.reopened(**{name: rows.selectExpr(*estate.table(name).columns) for name, rows in merged.items()})
+    return estate.reopened(
+        **{name: rows.selectExpr(*estate.table(name).columns) for name, rows in merged.items()},
+        owner_directory=partial(_owner_directory, estate, tables["owners"]),
+        rack_details=partial(_rack_details, estate, tables),
+    )
+
+
+def _owner_directory(estate: Estate, owners: DataFrame) -> DataFrame:
+    uploaded = owners.withColumnRenamed("name", "owner_name").select(*estate.owner_directory.columns)
+    return stack(uploaded, estate.owner_directory.join(uploaded, "owner_key", "left_anti"))
+
+
+def _rack_details(estate: Estate, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """An uploaded room or row names its racks' place, and an uploaded rack brings its climate, even a blank one."""
+    racks = (
+        tables["racks"]
+        .join(tables["rooms"].selectExpr(*ROOMS.key, "name AS room_name"), list(ROOMS.key), "left")
+        .join(tables["rows"].selectExpr(*ROWS.key, "name AS row_name"), list(ROWS.key), "left")
+        .join(estate.rack_details.selectExpr("rack_id", "struct(*) AS surveyed"), "rack_id", "left")
+    )
+    return racks.selectExpr(
+        "rack_id",
+        *(f"coalesce({name}, surveyed.{name}) AS {name}" for name in ("room_name", "row_name")),
+        *(f"IF(applied > 0, {name}, surveyed.{name}) AS {name}" for name in ("temperature_c", "humidity_pct")),
+    )
 
 
 def _nest(parents: DataFrame, column: str, children: DataFrame, key: str) -> DataFrame:

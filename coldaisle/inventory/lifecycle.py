@@ -88,24 +88,32 @@ def raise_health_alerts(
 ) -> DataFrame:
     """Open or reopen one alert for every unhealthy server and virtual machine.
 
-    The store keeps what all runs have raised, on top of the estate's alerts. ``outcome`` is what this run did.
+    The store keeps what all runs have raised. That overrides the estate's alert only until its severity, status or
+    times change there, as when someone resolves it. ``outcome`` is what this run did.
     """
-    estate = Estate(spark, data_dir)
-    known = extend(estate.alerts, outcome="'untouched'", raised_in="-1L")
-    alerts, raised = Store(spark, store_dir).overlay("alerts", ["alert_key"], known), health_alerts(estate)
-    run = alerts.next_batch()
-    assignments = {
-        **{name: f"IF(outcome IS NULL, new.{name}, {name})" for name in raised.columns},
-        "severity": "new.severity",
-        "status": "'open'",
-        "opened_at": literal(as_of),
-        "outcome": "IF(outcome IS NULL, 'opened', 'reopened')",
-        "raised_in": f"{run}L",
-    }
-    alerts.merge(raised, assignments, run)
-    return alerts.read().selectExpr(
-        "alert_key", "entity_type", "entity_key", "severity", "status",
-        "metric_name", "metric_value", "threshold_value", "opened_at", "resolved_at",
+    estate, table = Estate(spark, data_dir), Store(spark, store_dir).keyed("alerts", ["alert_key"])
+    state = "struct(severity, status, opened_at, resolved_at)"
+    known, run = estate.alerts.selectExpr("alert_key", "struct(*) AS known", f"{state} AS state"), table.next_batch()
+    earlier = known.limit(0) if table.before(run) is None else table.before(run)
+    raised = extend(
+        health_alerts(estate)
+        .join(known.selectExpr("alert_key", "state AS raised_over"), "alert_key", "left")
+        .join(earlier.selectExpr("alert_key", "true AS was_raised"), "alert_key", "left"),
+        status="'open'",
+        opened_at=literal(as_of),
+        outcome="IF(was_raised OR raised_over IS NOT NULL, 'reopened', 'opened')",
+        raised_in=f"{run}L",
+    )
+    table.upsert(raised.drop("was_raised"), run)
+
+    stands = "(raised_in IS NOT NULL AND raised_over <=> state)"
+    overridden = {name: f"IF({stands}, {name}, known.{name})" for name in ("severity", "status", "opened_at")}
+    listed = ("entity_type", "entity_key", "severity", "status", "metric_name", "metric_value", "threshold_value")
+    return table.read().join(known, "alert_key", "full").where(f"known IS NOT NULL OR {stands}").selectExpr(
+        "alert_key",
+        *(f"{overridden.get(name, f'IF(known IS NULL, {name}, known.{name})')} AS {name}" for name in listed),
+        f"{overridden['opened_at']} AS opened_at",
+        "known.resolved_at",
         f"IF(raised_in = {run}, outcome, 'untouched') AS outcome",
     )
 

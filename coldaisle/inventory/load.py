@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldaisle.ingest.uploads import ERROR_MESSAGE, UploadIntake, consume_uploads, row_messages
 from coldaisle.inventory.merge import InventoryMerge
 from coldaisle.operators.ordering import number_rows
-from coldaisle.operators.relational import aggregate, or_zero, stack
+from coldaisle.operators.relational import aggregate, extend, or_zero, stack
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -23,9 +23,9 @@ def load_uploads(
 
     def load(files: DataFrame, batch_id: int) -> None:
         judged = intake.judge(files, batch_id)
-        run_together(
-            store.spark, lambda: intake.record(judged, batch_id), lambda: merge(row_messages(judged), batch_id)
-        )
+        # Copies of earlier files publish nothing, so no message id comes twice.
+        messages = extend(row_messages(judged), is_new="true")
+        run_together(store.spark, lambda: intake.record(judged, batch_id), lambda: merge(messages, batch_id))
 
     consume_uploads("csv_load", estate, load, store, landing_dir, pace)
     return merge

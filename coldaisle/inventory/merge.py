@@ -17,6 +17,9 @@ from coldaisle.operators.relational import aggregate, extend, lookup, stack, sum
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
+from coldaisle.streaming.memory import marking_new
+from coldaisle.streaming.payloads import IS_VALID, Quarantine
+from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 REJECTION_CODE = "DATABASE_REJECTED"
 
@@ -40,6 +43,7 @@ class InventoryMerge:
         entities: Iterable[Entity] = ENTITIES.values(),
         retry_rejected: bool = True,
     ):
+        self.store = store
         self.estate = estate
         self.entities = list(entities)
         self.retry_rejected = retry_rejected
@@ -50,9 +54,25 @@ class InventoryMerge:
         self.inbox = store.log("inbox", partition_by=["route"])
         self.applied_messages = store.log("applied_messages")
         self.rejected_rows = store.keyed("rejected_rows", ["message_id"])
+        self.unreadable = Quarantine(store, "sent", name="unreadable_messages")
         self.run_progress = store.keyed("run_progress", ["file_run_id"])
 
+    def run(self, name: str, messages: DataFrame, pace: Pace = CATCH_UP) -> None:
+        """Consume a stream of row messages. The state store remembers which ids have come before.
+
+        A broker's messages have a ``reject_reason`` if they could not be read. Those are set aside as they were sent.
+        """
+        is_readable = IS_VALID if "reject_reason" in messages.columns else "true"
+
+        def take_in(batch: DataFrame, batch_id: int) -> None:
+            if "reject_reason" in batch.columns:
+                self.unreadable(batch, batch_id)
+            self(batch.where(is_readable), batch_id)
+
+        consume(name, *marking_new(messages, messages.where(is_readable).select("message_id"), take_in), self.store, pace)
+
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        """Merge one batch, in which ``is_new`` marks the messages whose id no earlier batch had."""
         _Batch(self, messages, batch_id).run()
 
     def table(self, entity: Entity) -> DataFrame:
@@ -75,8 +95,9 @@ class _Batch:
         self.batch_id = batch_id
         self.spark = messages.sparkSession
         route = f"IF({one_of('entity_type', merge.tables)}, entity_type, '{_UNSUPPORTED}')"
+        untried = self._untried(messages.selectExpr(*_MESSAGE, "position", "is_new"))
         # The inbox is stored by entity, so that each entity reads only its own messages.
-        merge.inbox.append(extend(self._untried(messages.selectExpr(*_MESSAGE, "position")), route=route), batch_id)
+        merge.inbox.append(extend(untried, was_rejected="NOT is_new", route=route).drop("is_new"), batch_id)
         self.messages = merge.inbox.added_by(batch_id)
         self.routes = merge.inbox.partitions_of(batch_id) or {_UNSUPPORTED}
         self.settled: dict[str, Future[DataFrame]] = {}
@@ -96,23 +117,16 @@ class _Batch:
             write.result()
 
     def _untried(self, messages: DataFrame) -> DataFrame:
-        """The deliveries that earlier batches leave to be judged, marking the messages that these rejected."""
+        """The deliveries that are left to be judged. A repeat was applied unless it is among the rejected rows."""
+        new, repeats = messages.where("is_new"), messages.where("NOT is_new")
         if not self.merge.retry_rejected:
-            messages = first_per_key(messages, ["message_id"], "position")
-        applied = self.merge.applied_messages.near(messages, ["message_id"], self.batch_id)
-        if applied is None:
-            return extend(messages, was_rejected="false")
+            return first_per_key(new, ["message_id"], "position")
         rejected = self.merge.rejected_rows.before(self.batch_id)
-        tried = stack(
-            applied.selectExpr("message_id", "false AS was_rejected"),
-            rejected.selectExpr("message_id", "true AS was_rejected", "last_position"),
-        )
-        may_retry = f"{self.merge.retry_rejected} AND position > last_position"
-        return (
-            lookup(messages, stored_for(messages, tried, ["message_id"]), "message_id")
-            .where(f"was_rejected IS NULL OR ({may_retry})")
-            .selectExpr(*messages.columns, "was_rejected IS TRUE AS was_rejected")
-        )
+        if rejected is None or repeats.isEmpty():
+            return new
+        tried = stored_for(repeats, rejected.select("message_id", "last_position"), ["message_id"])
+        retries = lookup(repeats, tried, "message_id", "inner").where("position > last_position")
+        return stack(new, retries.drop("last_position"))
 
     def _stored(self, entity: Entity) -> DataFrame:
         table = self.merge.tables.get(entity.name)
@@ -129,7 +143,7 @@ class _Batch:
     def _held(self, entity: Entity, wanted: DataFrame) -> DataFrame:
         """Every key that has or ever had one of the ``wanted`` unique values."""
         current = rules.claims(entity, self._stored(entity))
-        former = self.merge.claims[entity.name].near(wanted, ["claim"], self.batch_id, "holder")
+        former = self.merge.claims[entity.name].before(self.batch_id)
         return stored_for(wanted, current if former is None else stack(current, former), ["claim"])
 
     def _settle(self, route: str) -> DataFrame:

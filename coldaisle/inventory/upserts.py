@@ -15,20 +15,31 @@ from coldaisle.inventory.merge import InventoryMerge
 from coldaisle.operators.relational import stack
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.streaming.runner import CATCH_UP, Pace, consume
+from coldaisle.sources.topics import fed_by
+from coldaisle.streaming.runner import CATCH_UP, Pace
 
 
 def _row_messages(estate: Estate, pace: Pace) -> DataFrame:
     return estate.stream("inventory_messages", pace.files_per_batch).withColumnRenamed("msg_offset", "position")
 
 
+def merge_messages(estate: Estate, store: Store, pace: Pace = CATCH_UP) -> InventoryMerge:
+    """Merge every row message of the estate that this store has not seen."""
+    merge = InventoryMerge(store, estate)
+    merge.run("inventory_merge", _row_messages(estate, pace), pace)
+    return merge
+
+
 def inventory_merge_stream(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Merge the row messages of all fourteen entities into the current tables; return each upload's outcome."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
-    merge = InventoryMerge(store, estate)
-    consume("inventory_merge", _row_messages(estate, pace), merge, store, pace)
+    merge = merge_messages(fed_by(Estate(spark, data_dir), records), Store(spark, store_dir), pace)
     return merge.run_progress.read().drop("first_position")
 
 
@@ -36,13 +47,7 @@ def _merge(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     # A rejected message can only fare better later on if its parent is merged by the same job.
     merge = InventoryMerge(store, estate, family, retry_rejected=entities.ROOMS in family)
-    consume(
-        f"{family[-1].name}_merge",
-        _row_messages(estate, pace).where(one_of("entity_type", merge.tables)),
-        merge,
-        store,
-        pace,
-    )
+    merge.run(f"{family[-1].name}_merge", _row_messages(estate, pace).where(one_of("entity_type", merge.tables)), pace)
     return merge
 
 

@@ -111,7 +111,7 @@ def broadcast_if_small(frame: DataFrame, variable_bytes: str = "0") -> DataFrame
     return broadcast_within_limit(frame, frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0])
 
 
-def spread_elements(frame: DataFrame, key: str, elements: str, name: str) -> DataFrame:
-    """One row per element of a list, as ``name`` with its place ``nth``. A long list is spread over many tasks."""
+def spread_elements(frame: DataFrame, key: str, elements: str, name: str, first: str = "0") -> DataFrame:
+    """One row per element of a list, as ``name`` with its place ``nth`` from ``first``, spread over many tasks."""
     rows = frame.selectExpr(f"* EXCEPT ({elements})", f"posexplode({elements}) AS (nth, {name})")
-    return rows.repartition(key, F.expr(f"nth DIV {_ELEMENTS_PER_SHARE}"))
+    return extend(rows, nth=f"nth + {first}").repartition(key, F.expr(f"nth DIV {_ELEMENTS_PER_SHARE}"))

@@ -4,27 +4,44 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from coldaisle.functions.text import rank_of
 from coldaisle.inventory.entities import ENTITIES
 from coldaisle.inventory.merge import InventoryMerge
+from coldaisle.operators.relational import extend
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
-from coldaisle.telemetry.table import TelemetryTable, as_metric_messages
+from coldaisle.telemetry.table import TelemetryTable, as_metric_messages, in_precedence
+
+# For one server and instant, these channels beat the others, and the first beats the second.
+_PREFERRED_CHANNELS = ("rich", "collector")
 
 
 def stored_estate(spark: SparkSession, folder: str, from_stores: Sequence[str]) -> Estate:
-    """The folder's estate, with the merged inventory and the server telemetry of these stores in place of its own."""
-    estate = Estate(spark, folder)
+    """The folder's estate, with the merged inventory and the server telemetry of these stores in place of its own.
+
+    The telemetry of several stores is put together. Where two have a sample of the same server and instant, a rich
+    metric message wins, then a collector's envelope, and then the store that is named first.
+    """
+    estate, telemetry = Estate(spark, folder), []
     for store in (Store(spark, path) for path in from_stores):
         tables = store.folder.names()
         if "run_progress" in tables:
             merged = [entity for name, entity in ENTITIES.items() if name in tables]
             estate = InventoryMerge(store, estate, merged).merged_estate()
-        elif "telemetry" in tables:
-            estate = estate.reopened(server_metrics=as_metric_messages(TelemetryTable(store).contenders()))
-        elif "server_telemetry" in tables:
-            estate = estate.reopened(server_metrics=as_metric_messages(store.daily_log("server_telemetry").read()))
         else:
-            raise FileNotFoundError(f"{store.folder.uri} holds neither a merged inventory nor server telemetry")
-    return estate
+            telemetry.append(_samples(store, tables))
+    if not telemetry:
+        return estate
+    order = f"struct({rank_of('channel', _PREFERRED_CHANNELS)} AS channel, msg_offset AS within_channel)"
+    return estate.reopened(server_metrics=as_metric_messages(extend(in_precedence(telemetry), msg_offset=order)))
+
+
+def _samples(store: Store, tables: Sequence[str]) -> DataFrame:
+    if "telemetry" in tables:
+        return TelemetryTable(store).contenders()
+    if "server_telemetry" in tables:
+        channel = "'collector'" if "seen_server_events" in tables else "'rich'"
+        return extend(store.daily_log("server_telemetry").read(), channel=channel)
+    raise FileNotFoundError(f"{store.folder.uri} holds neither a merged inventory nor server telemetry")

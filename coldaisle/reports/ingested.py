@@ -22,8 +22,6 @@ from coldaisle.sources.topics import RecordSink, fed_by
 from coldaisle.streaming.runner import CATCH_UP, Pace
 from coldaisle.telemetry.coverage import COVERAGE_READINGS, coverage_view
 
-_CLIMATE = ("temperature_c", "humidity_pct")
-
 
 def ingest_to_server_report(
     spark: SparkSession,
@@ -40,13 +38,14 @@ def ingest_to_server_report(
     """Store the server telemetry of all channels in one table, and report each racked server's newest readings from it.
 
     For one server and instant, a rich metric message beats a collector's envelope, and that beats posted requests and
-    feed files. Collector coverage within ``period`` is counted on the estate's own topic events.
+    feed files. Collector coverage within ``period`` is counted on the topic events that this store has received.
     """
     estate = Estate(spark, data_dir)
     intake = TelemetryIntake(Store(spark, store_dir), fed_by(estate, records), from_topics=True, sink=sink)
     stored = scope.narrow(intake.run(landing_dir, pace).contenders(), "server_key")
     newest = newest_per_server(stored.select(*SAMPLE_KEY, "msg_offset", "channel", *COVERAGE_READINGS))
-    coverage = coverage_view(estate, scope, period).drop("site_key", "vm_count")
+    received = estate.reopened(topic_events=intake.receipts.read())
+    coverage = coverage_view(received, scope, period).drop("site_key", "vm_count")
     servers = racked(estate, server_totals(estate)).join(coverage, "server_key").join(newest, "server_key", "left")
     return with_counts(servers, stored, "server_key", "count(DISTINCT observed_at) AS stored_samples").selectExpr(
         "server_key", "hostname", "site_key", "rack_key", "stored_samples", "observed_at", "channel",
@@ -74,19 +73,14 @@ def rack_capacity_report(spark: SparkSession, data_dir: str, scope: Scope = EVER
 
 
 def _rack_report(estate: Estate, stored_racks: DataFrame, scope: Scope) -> DataFrame:
-    """An uploaded row's climate replaces the surveyed one, even where it is blank."""
-    climate = f"struct({', '.join(_CLIMATE)})"
-    uploads = stored_racks.selectExpr(
-        "rack_id", "created_at IS NOT NULL AS is_new", f"IF(applied > 0, {climate}, NULL) AS uploaded"
-    )
     racks = (
         scope.narrow(rack_view(estate), "site_key", "rack_key")
-        .join(uploads, "rack_id")
-        .join(estate.rack_details.selectExpr("rack_id", f"{climate} AS surveyed"), "rack_id", "left")
+        .join(stored_racks.selectExpr("rack_id", "created_at IS NOT NULL AS is_new"), "rack_id")
+        .join(estate.rack_details, "rack_id", "left")
         .selectExpr(
             *RACKS.key, "site_name", "name AS rack_name", "is_new", "health_status", "free_units", "space_pct",
             "CAST(current_power_watts * 0.001 AS decimal(18,1)) AS power_kw", "power_pct",
-            *(f"coalesce(uploaded, surveyed).{name} AS {name}" for name in _CLIMATE),
+            "temperature_c", "humidity_pct",
             "server_count", "vm_count", "open_alerts", f"{rank_of('health_status', WORST_FIRST)} AS _health_rank",
         )
     )

@@ -7,10 +7,8 @@ that batch, so the retry of a half-finished batch computes the same rows for the
 
 from __future__ import annotations
 
-import itertools
 import json
 import uuid
-import zlib
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldaisle.folders import Folder, escape_glob
-from coldaisle.functions.text import literal, one_of, stable_bucket
+from coldaisle.functions.text import literal, one_of
 from coldaisle.functions.times import utc_date
 from coldaisle.operators.dedupe import first_per_key, last_per_key, stored_for
 from coldaisle.operators.relational import extend, stack
@@ -30,8 +28,6 @@ _FULL_COPY_FILE = "_FULL"
 _KEPT_FROM = "_kept_from_"
 
 BATCHES_PER_FULL_COPY = 16
-RUNS_PER_COMPACTION = 8
-LOOKUP_BUCKETS = 1024
 
 
 class _Table:
@@ -94,6 +90,12 @@ class Log(_Table):
     def added_by(self, batch_id: int) -> DataFrame:
         return self._scan([batch_id])
 
+    def since(self, batch_id: int) -> DataFrame:
+        """The rows of this batch and all later ones, without opening the folders of earlier ones."""
+        batches = self.batches()
+        wanted = [batch for batch in batches if batch >= batch_id]
+        return self._scan(wanted) if wanted else self._scan(batches[-1:]).limit(0)
+
     def partitions_of(self, batch_id: int) -> set[str]:
         """The values of the partition column for which a batch has rows."""
         return {name.partition("=")[2] for name in self._batch_folder(batch_id).names() if "=" in name}
@@ -102,51 +104,30 @@ class Log(_Table):
         self._write(rows, self.next_batch() if batch_id is None else batch_id)
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], order: str, batch_id: int) -> DataFrame:
-        """The first row by ``order`` of each key that no earlier batch stored, however long ago."""
-        firsts = first_per_key(rows, keys, order)
-        stored = self.near(rows, keys, batch_id)
-        return firsts if stored is None else firsts.join(stored_for(rows, stored, keys), list(keys), "left_anti")
+        """The first row by ``order`` of each key that no earlier batch stored, however long ago.
+
+        This is an anti join with the ``rivals``. A stream's message ids belong in ``streaming.memory`` instead.
+        """
+        firsts, stored = first_per_key(rows, keys, order), self.rivals(rows, batch_id)
+        if stored is None:
+            return firsts
+        return firsts.join(stored_for(rows, stored.select(*keys), keys), list(keys), "left_anti")
 
     def append_unseen(self, rows: DataFrame, keys: Sequence[str], order: str, batch_id: int) -> None:
         self.append(self.unseen(rows, keys, order, batch_id), batch_id)
 
-    def near(self, rows: DataFrame, keys: Sequence[str], batch_id: int, *more: str) -> DataFrame | None:
-        """The ``keys`` and ``more`` columns that earlier batches stored in the same buckets as ``rows``.
+    def rivals(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """The rows of earlier batches that may have the same keys as ``rows``; in a plain log, all of them."""
+        return self.before(batch_id)
 
-        That includes every stored row with one of their keys. Older batches are read from narrow copies, sorted by
-        bucket, each of eight batches or eight smaller copies. So the folders to open grow with the logarithm of the
-        history, and the filter on a small batch's buckets goes down to the scan.
-        """
-        batches, columns = self.batches(batch_id), list(dict.fromkeys([*keys, *more]))
-        if not batches:
+
+class DeliveryLog(Log):
+    """A log whose key is ``msg_offset``. Offsets rise, so Parquet's statistics rule out nearly all earlier files."""
+
+    def rivals(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        if (stored := self.before(batch_id)) is None:
             return None
-        runs, size = [], RUNS_PER_COMPACTION
-        if newest := len(batches) % size:
-            runs.append(self._bucketed(batches[-newest:], keys, columns))
-        end = len(batches) - newest
-        while end:
-            while end % (size * RUNS_PER_COMPACTION) == 0:
-                size *= RUNS_PER_COMPACTION
-            runs.append(self._compacted(batches[end - size : end], keys, columns))
-            end -= size
-        buckets = rows.selectExpr(self._bucket(keys)).distinct().collect()
-        return stack(*runs).where(one_of("_bucket", (bucket for (bucket,) in buckets))).drop("_bucket")
-
-    def _bucket(self, keys: Sequence[str], is_stored: bool = False) -> str:
-        return stable_bucket(LOOKUP_BUCKETS, *keys)
-
-    def _bucketed(self, batches: Sequence[int], keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        return self._scan(batches).selectExpr(*columns, f"{self._bucket(keys, is_stored=True)} AS _bucket")
-
-    def _compacted(self, batches: Sequence[int], keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        layout = zlib.crc32(repr((list(keys), columns, LOOKUP_BUCKETS)).encode())
-        copies = Log(self.folder / "_lookup" / f"{layout:08x}-by-{len(batches)}")
-        if not copies._batch_folder(batches[-1]).exists():
-            step = len(batches) // RUNS_PER_COMPACTION
-            parts = (self._compacted(part, keys, columns) for part in itertools.batched(batches, step))
-            rows = stack(*parts) if step > 1 else self._bucketed(batches, keys, columns)
-            copies.append(rows.orderBy("_bucket", *keys), batches[-1])
-        return copies.added_by(batches[-1])
+        return stored.where(stored.msg_offset >= rows.selectExpr("min(msg_offset)").scalar())
 
 
 class DailyLog(Log):
@@ -167,9 +148,12 @@ class DailyLog(Log):
         by_day = extend(rows, observed_date=utc_date("observed_at")).hint("rebalance", "observed_date")
         super().append(by_day.sortWithinPartitions("observed_date", *self.sort_by, "observed_at"), batch_id)
 
-    def _bucket(self, keys: Sequence[str], is_stored: bool = False) -> str:
-        """Rows of one day share a bucket, so that a lookup reads whole days and skips the others."""
-        return f"pmod(unix_date({'observed_date' if is_stored else utc_date('observed_at')}), {LOOKUP_BUCKETS})"
+    def rivals(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
+        """What earlier batches stored for the days on which ``rows`` were observed. Other days are not opened."""
+        if (stored := self.before(batch_id)) is None:
+            return None
+        days = rows.selectExpr(utc_date("observed_at")).distinct().collect()
+        return stored.where(one_of("observed_date", (day for (day,) in days)))
 
     def kept_from(self) -> date | None:
         marks = [name.removeprefix(_KEPT_FROM) for name in self.folder.names() if name.startswith(_KEPT_FROM)]
@@ -301,26 +285,6 @@ class KeyedTable(_Table):
         return stack(untouched, changes.where("NOT _removed").drop("_removed"))
 
 
-class Overlay(KeyedTable):
-    """Changes on top of a table that someone else maintains. Keys that were never changed read as they are there."""
-
-    def __init__(self, folder: Folder, keys: Sequence[str], base: DataFrame):
-        super().__init__(folder, keys)
-        self.base = base
-
-    def read(self) -> DataFrame:
-        return self._over_base(self.before(None))
-
-    def merge(self, source: DataFrame, assignments: Mapping[str, str], batch_id: int, only_if: str = "true") -> None:
-        concerned = stored_for(source, self._over_base(self.before(batch_id)), self.keys)
-        joined = source.selectExpr(*self.keys, "struct(*) AS new").join(concerned, self.keys, "left")
-        columns = (f"{assignments.get(name, name)} AS {name}" for name in self.base.columns)
-        self.upsert(joined.where(only_if).selectExpr(*columns), batch_id)
-
-    def _over_base(self, changed: DataFrame | None) -> DataFrame:
-        return self.base if changed is None else self._changed(self.base, extend(changed, _removed="false"))
-
-
 class Store:
     """The folder that holds one job's tables and its stream checkpoint.
 
@@ -335,6 +299,9 @@ class Store:
     def log(self, name: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Log:
         return Log(self.folder / name, partition_by, file_format)
 
+    def delivery_log(self, name: str) -> DeliveryLog:
+        return DeliveryLog(self.folder / name)
+
     def daily_log(self, name: str, sort_by: Sequence[str] = ()) -> DailyLog:
         return DailyLog(self.folder / name, sort_by)
 
@@ -343,6 +310,3 @@ class Store:
 
     def keyed(self, name: str, keys: Sequence[str], initial: DataFrame | None = None) -> KeyedTable:
         return KeyedTable(self.folder / name, keys, initial)
-
-    def overlay(self, name: str, keys: Sequence[str], base: DataFrame) -> Overlay:
-        return Overlay(self.folder / name, keys, base)

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.folders import escape_glob
+from coldaisle.folders import Folder, escape_glob
 from coldaisle.session import split_hot_keys
 from coldaisle.sources.schemas import SCHEMAS
 
 # By default a file stream skips a new file that is a week older than the newest, as a backfill's files are.
 READ_FILES_OF_ANY_AGE = {"maxFileAge": "3650000d"}
 
+Table = DataFrame | Callable[[], DataFrame]
+
 
 class Estate:
     """The tables ``<data_dir>/<name>.parquet``, each a file or a folder, as attributes: ``estate.servers``.
 
     A keyword argument stands in for the table of that name, so any table can come from a catalog, a
-    database, a broker's stream or the output of another job instead.
+    database, a broker's stream or the output of another job instead. A function is called when its table is needed.
 
     One server or site may own much of a table, so opening an estate lets the session ``split_hot_keys`` in joins.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: DataFrame):
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **tables: Table):
         if unknown := sorted(set(tables) - set(SCHEMAS)):
             raise ValueError(f"unknown tables {unknown}; expected some of {sorted(SCHEMAS)}")
         split_hot_keys(spark)
@@ -36,26 +40,30 @@ class Estate:
         return self.table(name)
 
     def table(self, name: str) -> DataFrame:
-        if name in self._supplied:
-            return self._supplied[name]
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            table = self._supplied.get(name, lambda: self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+            self._opened[name] = table if isinstance(table, DataFrame) else table()
         return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream from its start. Files must be added to it in delivery order."""
         if name in self._supplied:
-            return self._supplied[name]
+            return self.table(name)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**READ_FILES_OF_ANY_AGE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source insists on a folder unless it is given a pattern, which may match a lone file too.
         return reader.parquet(self._path(name).removesuffix(".parquet") + "[.]parquet")
 
-    def reopened(self, **tables: DataFrame) -> Estate:
+    def reopened(self, **tables: Table) -> Estate:
         """The same estate as it is on disk now, with ``tables`` replaced."""
         return Estate(self.spark, self.data_dir, **{**self._supplied, **tables})
 
+    def version(self, *names: str) -> int:
+        """A number that changes, within one process, when a file of these tables does. Supplied tables never change."""
+        stored = (Folder(self.spark, f"{self.data_dir}/{name}.parquet") for name in names if name not in self._supplied)
+        return sum(hash(file) for table in stored for file in table.files())
+
     def _path(self, name: str) -> str:
         if self.data_dir is None:
             raise ValueError(f"the table {name} was not supplied and there is no data folder to read it from")

@@ -11,9 +11,13 @@ from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal
 from coldaisle.operators.relational import extend, stack
 from coldaisle.sinks.tables import Store
+from coldaisle.sources.csv_blocks import PART, read_csv_blocks
 from coldaisle.sources.estate import READ_FILES_OF_ANY_AGE, Estate
 from coldaisle.sources.schemas import SCHEMAS
 
+# A larger CSV file is read by several tasks. That changes the plan, but nothing in the result.
+WHOLE_FILE_BYTES = 4 << 20
+
 _LISTING = pa.schema({"path": pa.string(), "modified": pa.int64(), "length": pa.int64()})
 
 
@@ -32,11 +36,15 @@ class Landing:
         self.pickups = store.log("landing_pickups")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Each file once, shaped like ``landing_files``. A pickup is one upload, so it is never split over batches."""
+        """Each file once, shaped like ``landing_files``; a large CSV file as several blocks (see ``csv_blocks``).
+
+        A pickup is one upload, so it is never split over batches.
+        """
         if not self.root:
             return self.estate.stream("landing_files", files_per_batch)
         self.pick_up()
-        reader = self.estate.spark.readStream.schema(SCHEMAS["landing_files"]).options(**READ_FILES_OF_ANY_AGE)
+        schema = f"{SCHEMAS['landing_files']}, part {PART}"
+        reader = self.estate.spark.readStream.schema(schema).options(**READ_FILES_OF_ANY_AGE)
         return reader.option("recursiveFileLookup", "true").parquet(escape_glob(self.pickups.folder.uri))
 
     def pick_up(self) -> None:
@@ -51,19 +59,26 @@ class Landing:
         if earlier and not len(new):
             return
 
-        files = extend(spark.createDataFrame(new).where("length = 0"), content="X''")
-        if paths := [escape_glob(file["path"]) for file in new.to_pylist() if file["length"]]:
-            filled = spark.read.load(paths, "binaryFile")
-            files = stack(files, extend(filled, modified="unix_millis(modificationTime)"))
         times = new["modified"].to_pylist()
         if earlier:
             times += self.pickups.added_by(earlier[-1]).selectExpr("unix_millis(max(arrived_at)) + 1").first()
-        picked = files.selectExpr(
+        picked = self._read(new).selectExpr(
             *_LISTING.names,
             f"xxhash64({', '.join(_LISTING.names)}) AS file_id",
             f"timestamp_millis({max(filter(None, times), default=0)}) AS arrived_at",
             f"split_part(substring(path, length({literal(self.root.uri)}) + 2), '/', 1) AS folder",
             "split_part(path, '/', -1) AS file_name",
             "content",
+            "part",
         )
         self.pickups.append(picked, batch_id)
+
+    def _read(self, listing: pa.Table) -> DataFrame:
+        spark, lengths = self.estate.spark, {file["path"]: file["length"] for file in listing.to_pylist()}
+        large = {path for path, length in lengths.items() if path.endswith(".csv") and length > WHOLE_FILE_BYTES}
+        files = [extend(spark.createDataFrame(listing).where("length = 0"), content="X''", part=f"CAST(NULL AS {PART})")]
+        if whole := [escape_glob(path) for path, length in lengths.items() if length and path not in large]:
+            files.append(extend(spark.read.load(whole, "binaryFile"), modified="unix_millis(modificationTime)"))
+        if large:
+            files.append(read_csv_blocks(spark, sorted(large)))
+        return stack(*files)

@@ -111,6 +111,12 @@ SCHEMAS = {
     "rack_details": """
         rack_id string, room_name string, row_name string, temperature_c decimal(5,2), humidity_pct decimal(5,2)
     """,
+    "device_details": """
+        device_key string, model string,
+        link_details array<struct<
+            link_key string, source_interface string, target_interface string, circuit_id string,
+            packet_loss_pct decimal(6,3)>>
+    """,
     "server_metrics": f"""
         msg_offset bigint, event_id string, server_key string, source string, observed_at timestamp,
         is_simulated boolean,

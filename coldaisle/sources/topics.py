@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.json_text import json_of, with_raw_fields
-from coldaisle.functions.text import literal, one_of
+from coldaisle.functions.text import first_that_holds, literal, one_of, stable_uuid
 from coldaisle.operators.relational import extend, extend_once
 from coldaisle.sources.estate import READ_FILES_OF_ANY_AGE, Estate
 from coldaisle.sources.schemas import SCHEMAS
@@ -38,6 +38,7 @@ TOPICS = (
     "ingestion.errors",
 )
 FINDING_TOPICS = ("anomalies.events", "ai.findings", "rca.events")
+ROW_TOPIC = "inventory.events"
 DEAD_LETTER_TOPIC = "ingestion.errors"
 
 EVENT_REJECTED = "ingestion.event_rejected"
@@ -82,18 +83,22 @@ def encode(envelopes: DataFrame, *keep: str) -> DataFrame:
 def decode(messages: DataFrame, *keep: str) -> DataFrame:
     """The envelopes in a ``value`` column of text or bytes, from a topic log or from Kafka."""
     schema = ", ".join(f"{name} {kind}" for name, kind in ENVELOPE_FIELDS.items())
-    parsed = extend_once(messages, envelope=f"from_json(CAST(value AS string), {literal(schema)})")
-    return parsed.selectExpr(*keep, "envelope.*")
+    return extend_once(messages, envelope=parsed_value(schema)).selectExpr(*keep, "envelope.*")
+
+
+def parsed_value(schema: str) -> str:
+    """A message's JSON ``value`` as a struct, with null for each field that cannot be read. Times default to UTC."""
+    return f"from_json(CAST(value AS string), {literal(schema)}, map('timeZone', 'UTC'))"
 
 
 def follow(
-    spark: SparkSession, topic_log: str, topics: Sequence[str], position_type: str, from_batch: int = 0
+    spark: SparkSession, topic_log: str, topics: Sequence[str], position_type: str = _POSITION, from_batch: int = 0
 ) -> DataFrame:
-    """Stream the ``value`` of some topics of another job's topic log, with a ``position`` in delivery order."""
-    schema = f"value string, position {position_type}, batch bigint, topic string"
+    """Stream the ``value`` and ``headers`` of some topics of a topic log, with a ``position`` in delivery order."""
+    schema = f"value string, position {position_type}, headers map<string,string>, batch bigint, topic string"
     messages = spark.readStream.schema(schema).options(**READ_FILES_OF_ANY_AGE).parquet(topic_log)
     wanted = messages.where(f"{one_of('topic', topics)} AND batch >= {from_batch}")
-    return wanted.selectExpr("value", "struct(batch, position) AS position")
+    return wanted.selectExpr("value", "headers", "struct(batch, position) AS position")
 
 
 def subscribe(spark: SparkSession, topic_log: str, topics: Sequence[str], from_batch: int = 0) -> DataFrame:
@@ -105,19 +110,55 @@ def subscribe(spark: SparkSession, topic_log: str, topics: Sequence[str], from_b
 
 
 def fed_by(estate: Estate, records: DataFrame | None) -> Estate:
-    """The estate with its two message streams taken from a stream of broker ``records``, if one is given.
+    """The estate with its three message streams taken from a stream of broker ``records``, if one is given.
 
-    Records have ``topic``, ``key`` and ``value``. They are ordered by their ``offset`` if they have one, as Kafka's
-    do, and else by the batch that brought them. Rich metric messages are told from envelopes by their ``metrics``.
+    Records have ``topic``, ``key`` and ``value``. Rich metric messages are told from envelopes by their ``metrics``. A
+    row message that cannot be read has a ``reject_reason``. An envelope without a readable id, type or observation time
+    becomes a rejection on the topic that it came by: it has an id of its own, no ``observed_at``, and the record in its
+    payload.
     """
     if records is None:
         return estate
-    offset = "offset" if "offset" in records.columns else "unix_micros(current_timestamp())"
-    ordered = extend(records, msg_offset=f"struct({offset} AS offset, xxhash64(topic, key, value) AS record)")
-    parsed = extend_once(ordered, rich=f"from_json(CAST(value AS string), {literal(SCHEMAS['server_metrics'])})")
-    is_rich = "topic = 'server.metrics' AND rich.metrics IS NOT NULL"
-    events = decode(parsed.where(f"NOT ({is_rich})"), "msg_offset", "topic AS delivered_on")
+    ordered = extend(records, msg_offset=_delivery_order(records.columns), sent="make_valid_utf8(CAST(value AS string))")
+    parsed = extend_once(ordered, rich=f"IF(topic = 'server.metrics', {parsed_value(SCHEMAS['server_metrics'])}, NULL)")
     return estate.reopened(
-        server_metrics=parsed.where(is_rich).selectExpr("msg_offset", "rich.* EXCEPT (msg_offset)"),
-        topic_events=events.drop("topic").withColumnRenamed("delivered_on", "topic"),
+        server_metrics=parsed.where("rich.metrics IS NOT NULL").selectExpr("msg_offset", "rich.* EXCEPT (msg_offset)"),
+        topic_events=_envelopes(parsed.where("rich.metrics IS NULL")),
+        inventory_messages=_row_messages(ordered.where(f"topic = '{ROW_TOPIC}'")),
+    )
+
+
+def _delivery_order(columns: Sequence[str]) -> str:
+    """A value that names a record and keeps the order of each partition, given ``offset`` and perhaps ``partition``.
+
+    A broker knows no order between partitions, so their offsets are never compared: the lower partition comes first.
+    Records without offsets have only the order of their batches and, within one, of their ``timestamp`` if any.
+    """
+    if "offset" in columns:
+        return f"struct(topic, {'partition' if 'partition' in columns else 0} AS partition, offset)"
+    sent_at = "timestamp" if "timestamp" in columns else "0"
+    return f"struct(current_timestamp() AS batch, {sent_at} AS sent_at, xxhash64(topic, key, value) AS record)"
+
+
+def _envelopes(records: DataFrame) -> DataFrame:
+    events = decode(records, "msg_offset", "sent", "topic AS delivered_on")
+    complaint = "'The message has no readable id, type or observation time.' AS error_message"
+    rejection = {
+        "message_id": stable_uuid("concat_ws(':', delivered_on, sent)"),
+        "event_type": literal(EVENT_REJECTED),
+        "observed_at": "NULL",
+        "payload": json_of(f"struct('UNREADABLE_MESSAGE' AS error_code, {complaint}, sent AS input)"),
+    }
+    is_unreadable = "message_id IS NULL OR event_type IS NULL OR observed_at IS NULL"
+    screened = {name: f"IF({is_unreadable}, {value}, {name})" for name, value in rejection.items()}
+    return extend(events, topic="delivered_on", **screened).drop("sent", "delivered_on")
+
+
+def _row_messages(records: DataFrame) -> DataFrame:
+    parsed = extend_once(records, message=parsed_value(SCHEMAS["inventory_messages"]))
+    needed = ("message_id", "file_run_id", "entity_type", "received_at", "data")
+    reason = first_that_holds((f"{name} is unreadable", f"message.{name} IS NULL") for name in needed)
+    return parsed.selectExpr(
+        "msg_offset", "message.* EXCEPT (msg_offset)",
+        f"{reason} AS reject_reason", f"IF({reason} IS NULL, NULL, sent) AS sent",
     )

@@ -1,6 +1,5 @@
 """Structured Streaming consumers of the event topics.
 
-Repeats and late events may arrive at any time, so no consumer has a watermark by default. Their memory is
-the tables that they write, and each is a callable ``(batch, batch_id)`` that accepts any stream of the declared
-schema.
+Repeats and late events may arrive at any time, so no consumer has a watermark by default. Message ids are remembered
+in Spark's state store (see ``memory``), and all else in the tables that the consumers write.
 """

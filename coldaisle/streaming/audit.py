@@ -10,28 +10,30 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.times import bucket_start
 from coldaisle.operators.relational import aggregate, sums
-from coldaisle.sinks.tables import KeyedTable, Log, Store
+from coldaisle.sinks.tables import KeyedTable, Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import EVENT_STATUS, IS_REJECTION
+from coldaisle.sources.topics import EVENT_STATUS, IS_REJECTION, fed_by
+from coldaisle.streaming.memory import first_deliveries
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 _MINUTE_KEY = ["minute_start", "source_type"]
 
 
 def event_audit_stream(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Keep an audit ledger with exactly one row per message, however late a repeat arrives."""
-    store = Store(spark, store_dir)
+    estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     ledger = store.log("audit")
-    entries = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch).selectExpr(
+    entries = estate.stream("topic_events", pace.files_per_batch).selectExpr(
         "*", f"{EVENT_STATUS} AS status", f"IF({IS_REJECTION}, NULL, received_at) AS published_at"
     )
-
-    def enter(batch: DataFrame, batch_id: int) -> None:
-        ledger.append_unseen(batch, ["message_id"], "msg_offset", batch_id)
-
-    consume("audit", entries, enter, store, pace)
+    consume("audit", *first_deliveries(entries, ledger.append), store, pace)
     return ledger.read().selectExpr(
         "message_id", "msg_offset AS first_offset", "topic", "event_type", "asset_id",
         "observed_at", "received_at", "status", "published_at", "payload",
@@ -43,8 +45,8 @@ def event_rate_per_minute(
 ) -> DataFrame:
     """Count published events per minute of receipt and source type as they stream in; a resend never counts.
 
-    By default this is exact, at the price of a ledger of all message ids. A caller who knows that events and
-    their repeats arrive within some ``lateness``, such as ``"1 hour"``, can have bounded state instead.
+    By default this is exact, at the price of keeping all message ids in the state store. A caller who knows that
+    events and their repeats arrive within some ``lateness``, such as ``"1 hour"``, can have bounded state instead.
     """
     store = Store(spark, store_dir)
     rates = store.keyed("event_rates", _MINUTE_KEY)
@@ -55,15 +57,13 @@ def event_rate_per_minute(
     if lateness:
         consume("recent_event_rates", _watermarked_rates(deliveries, lateness), rates.upsert, store, pace, "update")
     else:
-        consume("event_rates", deliveries, partial(_count_unseen, store.log("seen_messages"), rates), store, pace)
+        consume("event_rates", *first_deliveries(deliveries, partial(_count, rates)), store, pace)
     return rates.read()
 
 
-def _count_unseen(seen: Log, rates: KeyedTable, deliveries: DataFrame, batch_id: int) -> None:
-    seen.append_unseen(deliveries, ["message_id"], "msg_offset", batch_id)
-    published = seen.added_by(batch_id).where("NOT is_rejected")
+def _count(rates: KeyedTable, events: DataFrame, batch_id: int) -> None:
     minute = f"{bucket_start('received_at', timedelta(minutes=1))} AS minute_start"
-    ones = published.selectExpr(minute, "source_type", "1L AS event_count")
+    ones = events.where("NOT is_rejected").selectExpr(minute, "source_type", "1L AS event_count")
     rates.fold(ones, lambda counts: aggregate(counts, _MINUTE_KEY, *sums("event_count")), batch_id)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import rank_of
@@ -14,6 +16,7 @@ from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import fed_by
+from coldaisle.streaming.memory import first_deliveries
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 from coldaisle.topology.impact import asset_reach
 
@@ -21,10 +24,11 @@ from coldaisle.topology.impact import asset_reach
 ASSET_TYPES = ("server", "vm", "network_device", "cluster", "application")
 
 _ASSET = ["asset_type", "asset_id"]
+_INVENTORY = ("sites", "servers", "virtual_machines", "network_devices", "k8s_clusters", "applications")
 
 
-def asset_context(estate: Estate, named: DataFrame, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
-    """The type, place and dependents of each known asset among the ``asset_id`` values in ``named``."""
+def asset_context(estate: Estate, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+    """The type, place and dependents of each asset that an event can name."""
 
     def typed(assets: DataFrame, kind: str, key: str, *columns: str) -> DataFrame:
         return assets.selectExpr(f"'{kind}' AS asset_type", f"{key} AS asset_id", *columns)
@@ -36,7 +40,7 @@ def asset_context(estate: Estate, named: DataFrame, layout: SiteLayout = STANDAR
         typed(estate.network_devices, "network_device", "device_key", "rack_id"),
         typed(estate.k8s_clusters, "cluster", "cluster_key", "site_key AS own_site"),
         typed(estate.applications, "application", "application_key", "home_site_key AS own_site"),
-    ).join(named.select("asset_id").distinct(), "asset_id", "left_semi")
+    )
     assets = materialize(first_per_key(assets, ["asset_id"], rank_of("asset_type", ASSET_TYPES)))
 
     slots = stack(
@@ -67,15 +71,19 @@ def enrich_events(
 ) -> DataFrame:
     """Store each event once, by topic, with its asset's host, rack, site, applications and business services.
 
-    An event whose asset is unknown or has no site keeps the site that it names itself.
+    An event whose asset is unknown or has no site keeps the site that it names itself. The assets' context is
+    worked out once, and again only when a file of the inventory changes.
     """
     estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     enriched = store.log("enriched_events", partition_by=["topic"])
 
+    @lru_cache(maxsize=1)
+    def context(inventory_version: int) -> DataFrame:
+        return materialize(asset_context(estate.reopened(), layout))
+
     def enrich(events: DataFrame, batch_id: int) -> None:
-        new = enriched.unseen(events, ["message_id"], "msg_offset", batch_id)
         described = extend(
-            new.join(materialize(asset_context(estate.reopened(), events, layout)), "asset_id", "left"),
+            events.join(context(estate.version(*_INVENTORY)), "asset_id", "left"),
             asset_type="coalesce(asset_type, 'unknown')",
             site_key="coalesce(rack_site, own_site, site_id)",
             application_keys="coalesce(application_keys, array())",
@@ -83,7 +91,7 @@ def enrich_events(
         )
         enriched.append(described.drop("rack_site", "own_site"), batch_id)
 
-    consume("enrichment", estate.stream("topic_events", pace.files_per_batch), enrich, store, pace)
+    consume("enrichment", *first_deliveries(estate.stream("topic_events", pace.files_per_batch), enrich), store, pace)
     return enriched.read().select(
         "message_id", "topic", "observed_at", "asset_id", "asset_type",
         "host_key", "rack_id", "site_key", "application_keys", "service_keys",

@@ -16,12 +16,16 @@ from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import FINDING_TOPICS, arrival_position, fed_by
+from coldaisle.streaming.memory import marking_new
 from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_payload
-from coldaisle.streaming.runner import CATCH_UP, Pace, consume
+from coldaisle.streaming.runner import CATCH_UP, Consumer, Pace, consume
 
 IS_FINDING_TOPIC = one_of("topic", FINDING_TOPICS)
 FORECAST_IS_AT_RISK = "(predicted_value >= threshold_value) IS TRUE"
 
+# The status with which an incident is retracted, because it has turned out to be part of another.
+MERGED = "merged"
+
 
 @dataclass(frozen=True)
 class FindingKind:
@@ -63,7 +67,7 @@ class FindingKind:
         return first_per_key(self.valid(events), ["event_id"], "msg_offset")
 
     def save(self, store: Store, events: DataFrame, batch_id: int) -> None:
-        store.log(self.table).append_unseen(self.valid(events), ["event_id"], "msg_offset", batch_id)
+        store.log(self.table).append(self.rows(events.where("is_new")), batch_id)
 
     def stored(self, store: Store) -> DataFrame:
         return store.log(self.table).read()
@@ -168,21 +172,29 @@ class FindingConsumer:
         self.kinds = kinds
         self.quarantine = Quarantine(store)
 
-    def __call__(self, events: DataFrame, batch_id: int) -> None:
-        findings = materialize(events.where(IS_FINDING_TOPIC))
-        saves = (partial(kind.save, self.store, findings, batch_id) for kind in self.kinds)
-        run_together(events.sparkSession, *saves, lambda: self.quarantine(self._rejects(findings), batch_id))
+    def run(self, name: str, events: DataFrame, pace: Pace = CATCH_UP, also: Sequence[Consumer] = ()) -> None:
+        """Consume a stream of events. Only a valid finding uses up its id. Other consumers can ``also`` see them."""
+        findings = events.where(IS_FINDING_TOPIC)
+        ids = stack(*(kind.checked(findings).where(IS_VALID).select("event_type", "message_id") for kind in self.kinds))
+        steps = [*(partial(kind.save, self.store) for kind in self.kinds), self._set_aside, *also]
+
+        def take_in(marked: DataFrame, batch_id: int) -> None:
+            batch = materialize(marked)
+            run_together(batch.sparkSession, *(partial(step, batch, batch_id) for step in steps))
 
-    def _rejects(self, findings: DataFrame) -> DataFrame:
+        consume(name, *marking_new(findings, ids, take_in), self.store, pace)
+
+    def _set_aside(self, findings: DataFrame, batch_id: int) -> None:
         is_routed = one_of("event_type", (kind.event_type for kind in self.kinds))
         unrouted = findings.where(f"NOT {is_routed}").selectExpr("*", "'event_type is unknown' AS reject_reason")
-        return stack(*map(self.quarantine.rejects, [unrouted, *(kind.checked(findings) for kind in self.kinds)]))
+        judged = [unrouted, *(kind.checked(findings) for kind in self.kinds)]
+        self.quarantine(stack(*map(self.quarantine.rejects, judged)), batch_id)
 
 
 def _ingest_one(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, kind: FindingKind) -> DataFrame:
     store = Store(spark, store_dir)
     events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-    consume(kind.table, events.where(f"event_type = '{kind.event_type}'"), FindingConsumer(store, [kind]), store, pace)
+    FindingConsumer(store, [kind]).run(kind.table, events.where(f"event_type = '{kind.event_type}'"), pace)
     return kind.stored(store).drop("payload", "msg_offset")
 
 
@@ -228,16 +240,11 @@ def finding_ingest(
     store = Store(spark, store_dir)
     consumer, sites = FindingConsumer(store), store.log("reporting_sites")
 
-    def take_in(events: DataFrame, batch_id: int) -> None:
-        named = events.selectExpr("coalesce(site_id, '') AS site_id")
-        run_together(
-            events.sparkSession,
-            lambda: consumer(events, batch_id),
-            lambda: sites.append_unseen(named, ["site_id"], "site_id", batch_id),
-        )
+    def note_sites(events: DataFrame, batch_id: int) -> None:
+        sites.append_unseen(events.selectExpr("coalesce(site_id, '') AS site_id"), ["site_id"], "site_id", batch_id)
 
     events = fed_by(Estate(spark, data_dir), records).stream("topic_events", pace.files_per_batch)
-    consume("findings", events.where(IS_FINDING_TOPIC), take_in, store, pace)
+    consumer.run("findings", events, pace, also=[note_sites])
     tallies = stack(
         sites.read(),
         ANOMALIES.stored(store).selectExpr("site_id", "1 AS anomalies"),

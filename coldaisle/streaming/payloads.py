@@ -60,12 +60,13 @@ class Field:
 
 
 def read_payload(events: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a column per field, and ``reject_reason`` for the first field that is at fault."""
+    """Add a column per field, and ``reject_reason`` for an event without a time or its first field at fault."""
     texts = {field: f"texts[{n}]" for n, field in enumerate(fields)}
     parsed = extend_once(events, sent=fields_of("payload"))
     rows = extend_once(parsed, texts=f"array({', '.join(field.sent_or_default for field in fields)})")
     typed = extend_once(rows, **{field.name: field.value(text) for field, text in texts.items()})
-    reason = first_that_holds(fault for field, text in texts.items() for fault in field.faults(text))
+    faults = (fault for field, text in texts.items() for fault in field.faults(text))
+    reason = first_that_holds([("the envelope is unreadable", "observed_at IS NULL"), *faults])
     return extend_once(typed, reject_reason=reason).drop("sent", "texts")
 
 
@@ -86,7 +87,7 @@ class Quarantine:
     """Invalid deliveries with the reason, each kept once however often it is redelivered."""
 
     def __init__(self, store: Store, *columns: str, name: str = "quarantine"):
-        self.table = store.log(name)
+        self.table = store.delivery_log(name)
         self.columns = columns or ("message_id", "topic", "event_type", "asset_id", "site_id", "observed_at", "payload")
 
     def rejects(self, checked: DataFrame) -> DataFrame:

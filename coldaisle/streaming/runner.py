@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from coldaisle.folders import Folder
 from coldaisle.functions.text import literal
 from coldaisle.session import SKEW_SETTINGS
 from coldaisle.sinks.tables import Store
 
 Consumer = Callable[[DataFrame, int], None]
+Flow = tuple[DataFrame, Consumer]
+
+# RocksDB keeps state on the executors' disks. Spark's default keeps all of it in their heaps.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _CHECKPOINT = "_checkpoint"
 _BEFORE_FIRST_BATCH = -1
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,38 +49,63 @@ def consume(
     pace: Pace = CATCH_UP,
     output_mode: str = "append",
     poll: Callable[[], None] | None = None,
+    follower: Callable[[], Flow] | None = None,
 ) -> None:
     """Feed a stream to a consumer, resuming where the last run with this store ended.
 
     A store belongs to the stream of one ``name``: another would take its batches for its own and skip them.
     While the stream keeps running, ``poll`` is called once per interval to bring in what it is to read.
+    A ``follower`` streams what the consumer writes. It runs beside a stream that keeps running, or else after it.
     """
-    checkpoints = store.folder / _CHECKPOINT
-    if others := set(checkpoints.names()) - {name}:
-        raise ValueError(f"{store.folder.uri} is the store of the {others.pop()} stream; give {name} its own")
+    checkpoints, follower_name = store.folder / _CHECKPOINT, f"{name}_follower"
+    if others := set(checkpoints.names()) - {name, follower_name}:
+        raise ValueError(f"{store.folder.uri} is the store of the {min(others)} stream; give {name} its own")
+    flows = {checkpoints / name: (stream, consumer)}
+    if follower and pace.interval:
+        flows[checkpoints / follower_name] = follower()
+    _run(store.spark, flows, pace, output_mode, poll)
+    if follower and not pace.interval:
+        _run(store.spark, {checkpoints / follower_name: follower()}, pace, output_mode, poll=None)
+
+
+def _run(
+    spark: SparkSession, flows: Mapping[Folder, Flow], pace: Pace, output_mode: str, poll: Callable[[], None] | None
+) -> None:
+    """Run streams, each with its checkpoint folder, until one of them ends."""
+    with ExitStack() as running:
+        queries = [running.enter_context(_started(*flow, folder, pace, output_mode)) for folder, flow in flows.items()]
+        if pace.interval:
+            (interval,) = spark.sql(f"SELECT INTERVAL {literal(pace.interval)}").first()
+            while not any(query.awaitTermination(max(interval.total_seconds(), 1) / len(queries)) for query in queries):
+                if poll:
+                    poll()
+        else:
+            queries[0].awaitTermination()
+    for checkpoint, (stream, consumer) in flows.items():
+        if not (checkpoint / "commits").names():
+            # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
+            consumer(spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+
+
+@contextmanager
+def _started(
+    stream: DataFrame, consumer: Consumer, checkpoint: Folder, pace: Pace, output_mode: str
+) -> Iterator[StreamingQuery]:
+    """A stream runs in a copy of the session that is made as it starts, so the caller's settings are left alone."""
 
     def consume_adaptively(batch: DataFrame, batch_id: int) -> None:
-        # A stream runs in its own copy of the session, so this leaves the caller's settings alone.
         for setting, value in SKEW_SETTINGS.items():
             batch.sparkSession.conf.set(setting, value)
         consumer(batch, batch_id)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(consume_adaptively)
-        .option("checkpointLocation", (checkpoints / name).uri)
-        .outputMode(output_mode)
-        .trigger(**trigger)
-        .start()
-    )
+    writer, settings = stream.writeStream.foreachBatch(consume_adaptively).trigger(**trigger), stream.sparkSession.conf
+    with _STARTING, ExitStack() as starting:
+        if settings.get(STATE_STORE_SETTING, None) is None:
+            settings.set(STATE_STORE_SETTING, STATE_STORE)
+            starting.callback(settings.unset, STATE_STORE_SETTING)
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint.uri)
     try:
-        if poll and pace.interval:
-            (interval,) = store.spark.sql(f"SELECT INTERVAL {literal(pace.interval)}").first()
-            while not query.awaitTermination(max(interval.total_seconds(), 1)):
-                poll()
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
-    if not (checkpoints / name / "commits").names():
-        # Nothing has arrived yet. An empty batch creates the tables, so that they can be read.
-        consumer(store.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)

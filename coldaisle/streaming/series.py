@@ -22,6 +22,7 @@ from coldaisle.plans.samples import SAMPLE_KEY, readings
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
+from coldaisle.streaming.memory import first_deliveries
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 # It divides a day, so all readings of a bucket lie in one day's partition.
@@ -53,7 +54,7 @@ class SeriesTracker(ABC):
 
     def _refresh(self, new: DataFrame, batch_id: int) -> None:
         buckets, series = new.selectExpr(*self.keys, "bucket").distinct(), new.selectExpr(*self.keys).distinct()
-        earlier = self.history.near(new, self.keys, batch_id, *new.columns)
+        earlier = self.history.rivals(new, batch_id)
         whole = new if earlier is None else stack(new, earlier.join(buckets, buckets.columns, "left_semi"))
         sliced = with_slices(whole, *self.keys, "observed_at", "msg_offset")
         self.summaries.replace(self.summarize(sliced), buckets, batch_id)
@@ -63,26 +64,18 @@ class SeriesTracker(ABC):
 
 
 class PortTracker(SeriesTracker):
-    """Counts each port's readings and changes of state, from the first delivery of each message."""
+    """Counts each port's readings and changes of state. It has to be given each message once."""
 
     def __init__(self, store: Store):
         super().__init__(store, "port_states", ["device_key", "interface_name"])
-        self.seen = store.log("seen_messages")
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         is_reading = "asset_id IS NOT NULL AND sent.interface IS NOT NULL AND sent.oper_status IN ('up', 'down')"
-        reading = (
-            "struct(asset_id AS device_key, sent.interface AS interface_name, observed_at, "
-            "sent.oper_status = 'down' AS is_down)"
-        )
-        parsed = extend_once(events, sent=f"IF(topic = 'network.metrics', {fields_of('payload')}, NULL)")
-        deliveries = parsed.selectExpr("message_id", "msg_offset", f"IF({is_reading}, {reading}, NULL) AS reading")
-        firsts = materialize(self.seen.unseen(deliveries, ["message_id"], "msg_offset", batch_id))
-        run_together(
-            events.sparkSession,
-            lambda: self.seen.append(firsts.selectExpr("message_id"), batch_id),
-            lambda: self.add(firsts.where("reading IS NOT NULL").selectExpr("reading.*", "msg_offset"), batch_id),
+        ports = extend_once(events, sent=fields_of("payload")).where(is_reading).selectExpr(
+            "asset_id AS device_key", "sent.interface AS interface_name", "observed_at",
+            "sent.oper_status = 'down' AS is_down", "msg_offset",
         )
+        self.add(materialize(ports), batch_id)
 
     def summarize(self, sliced: DataFrame) -> DataFrame:
         in_order = f"OVER (PARTITION BY {', '.join(self.slice_keys)} ORDER BY observed_at, msg_offset)"
@@ -179,8 +172,10 @@ def interface_flap_stream(
     store = Store(spark, store_dir)
     tracker = PortTracker(store)
     events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-    needed = events.selectExpr("message_id", "msg_offset", "topic", "asset_id", "observed_at", "payload")
-    consume("port_states", needed, tracker, store, pace)
+    needed = events.selectExpr(
+        "message_id", "msg_offset", "asset_id", "observed_at", "IF(topic = 'network.metrics', payload, NULL) AS payload"
+    )
+    consume("port_states", *first_deliveries(needed, tracker), store, pace)
     return tracker.results.read()
 
 

@@ -57,8 +57,10 @@ DASHBOARD_MEASURES = (
 
 
 def check_rich_messages(messages: DataFrame, servers: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` if the server is unknown, else if a measure is missing, else if one is out of range."""
-    faults = [(f"{name} is missing", f"metrics.{name} IS NULL") for name in SERVER_MEASURES] + [
+    """Add ``reject_reason`` if the server is unknown, else if a field is missing, else if one is out of range."""
+    faults = [(f"{name} is unreadable", f"{name} IS NULL") for name in ("event_id", "observed_at")]
+    faults += [(f"{name} is missing", f"metrics.{name} IS NULL") for name in SERVER_MEASURES]
+    faults += [
         (f"{name} is out of range", f"NOT (metrics.{name} {limit})")
         for name in SERVER_MEASURES
         if (limit := measure_limit(name))
@@ -187,7 +189,8 @@ def latest_server_metrics(
     """Keep the newest full sample of every server as telemetry streams in, and return those of racked servers."""
     estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     newest = store.keyed("newest_samples", ["server_key"])
-    stream = readings(estate.stream("server_metrics", pace.files_per_batch), "event_id", *SERVER_MEASURES)
+    messages = estate.stream("server_metrics", pace.files_per_batch).dropna(subset=[*SAMPLE_KEY, "event_id"])
+    stream = readings(messages, "event_id", *SERVER_MEASURES)
     consume(
         "newest_samples", stream, lambda batch, batch_id: newest.fold(batch, newest_per_server, batch_id), store, pace
     )

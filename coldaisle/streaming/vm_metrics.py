@@ -10,7 +10,7 @@ from coldaisle.functions.text import literal
 from coldaisle.operators.dedupe import first_per_key, last_per_key
 from coldaisle.operators.relational import extend
 from coldaisle.session import materialize, run_together
-from coldaisle.sinks.tables import Overlay, Store
+from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import fed_by
 from coldaisle.streaming.payloads import IS_VALID, Field, Quarantine, read_samples
@@ -77,23 +77,28 @@ class VmMetricConsumer:
 
 
 class VmStateTracker:
-    """Stores samples and updates each machine from its newest, unless it has been seen since."""
+    """Stores samples and keeps each machine's newest. It gives the machine's state, unless that was seen since."""
 
     def __init__(self, store: Store, estate: Estate):
-        self.store, self.estate = store, estate
+        self.estate = estate
         self.store_samples = VmMetricConsumer(store, estate)
-
-    @property
-    def machines(self) -> Overlay:
-        """The inventory's machines as they are now, under what samples have said about them."""
-        inventory = extend(self.estate.reopened().virtual_machines, updated="false")
-        return self.store.overlay("virtual_machines", ["vm_key"], inventory)
+        self.newest = store.keyed("virtual_machines", ["vm_key"])
 
     def __call__(self, events: DataFrame, batch_id: int) -> None:
         self.store_samples(events, batch_id)
-        new_samples = self.store_samples.telemetry.added_by(batch_id)
-        newest = last_per_key(new_samples, ["vm_key"], "observed_at", "msg_offset")
-        self.machines.merge(newest, _STATE_FROM_SAMPLE, batch_id, only_if="new.observed_at >= last_seen_at")
+        self.newest.fold(self.store_samples.telemetry.added_by(batch_id), _newest_per_machine, batch_id)
+
+    def machines(self) -> DataFrame:
+        """The inventory's machines as they are now, with all their columns, under what samples say about them."""
+        inventory = extend(self.estate.reopened().virtual_machines, updated="false")
+        sampled = inventory.join(self.newest.read().selectExpr("vm_key", "struct(*) AS new"), "vm_key", "left")
+        applies = "new.observed_at >= last_seen_at"
+        state = {name: f"IF({applies}, {value}, {name})" for name, value in _STATE_FROM_SAMPLE.items()}
+        return extend(sampled, **state).drop("new")
+
+
+def _newest_per_machine(samples: DataFrame) -> DataFrame:
+    return last_per_key(samples, ["vm_key"], "observed_at", "msg_offset")
 
 
 def vm_metric_ingest(
@@ -123,4 +128,4 @@ def vm_state_tracking(
     estate, store = fed_by(Estate(spark, data_dir), records), Store(spark, store_dir)
     tracker = VmStateTracker(store, estate)
     consume("vm_state", estate.stream("topic_events", pace.files_per_batch).where(IS_VM_TOPIC), tracker, store, pace)
-    return tracker.machines.read().selectExpr("vm_key", *_STATE_FROM_SAMPLE)
+    return tracker.machines().selectExpr("vm_key", *_STATE_FROM_SAMPLE)

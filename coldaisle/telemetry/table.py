@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from coldaisle.operators.dedupe import first_per_key, stored_for
@@ -26,14 +28,9 @@ class TelemetryTable:
 
     def add(self, by_precedence: list[DataFrame], batch_id: int) -> None:
         """Store valid samples, which name their message in ``message_key``. An earlier frame's beat a later one's."""
-        inputs = (
-            extend(samples.withColumnRenamed("msg_offset", f"offset_{number}"), precedence=str(number))
-            for number, samples in enumerate(by_precedence)
-        )
-        offsets = [f"offset_{number}" for number in range(len(by_precedence))]
-        rows = extend(stack(*inputs), msg_offset=f"struct(precedence, {', '.join(offsets)})").drop(*offsets)
+        rows = in_precedence(by_precedence)
         firsts = first_per_key(rows, _MESSAGE_KEY, "msg_offset")
-        stored = self.samples.near(rows, _MESSAGE_KEY, batch_id, "msg_offset")
+        stored = self.samples.rivals(rows, batch_id)
         rivals = rows.limit(0) if stored is None else stored_for(rows, stored, _MESSAGE_KEY)
         matched = firsts.join(aggregate(rivals, _MESSAGE_KEY, "min(msg_offset) AS replaces"), _MESSAGE_KEY, "left")
         self.samples.append(matched.where("replaces IS NULL OR msg_offset < replaces"), batch_id)
@@ -49,6 +46,16 @@ class TelemetryTable:
         return self.samples.read().drop("replaces").join(self.withdrawn.read(), "msg_offset", "left_anti")
 
 
+def in_precedence(inputs: Sequence[DataFrame]) -> DataFrame:
+    """Inputs whose offsets are unrelated as one, with a ``msg_offset`` that puts each input's rows before the next's."""
+    offsets = [f"offset_{number}" for number in range(len(inputs))]
+    numbered = (
+        extend(rows.withColumnRenamed("msg_offset", offsets[number]), precedence=str(number))
+        for number, rows in enumerate(inputs)
+    )
+    return extend(stack(*numbered), msg_offset=f"struct(precedence, {', '.join(offsets)})").drop(*offsets)
+
+
 def as_metric_messages(flat_samples: DataFrame) -> DataFrame:
     """Stored samples in the shape of ``server_metrics``, which every telemetry report reads."""
     return extend(flat_samples, metrics=f"struct({', '.join(SERVER_MEASURES)})").drop(*SERVER_MEASURES)

@@ -27,7 +27,6 @@ from coldaisle.plain_sql import plain_sql
 from coldaisle.plans.samples import samples
 from coldaisle.sources.topics import subscribe
 from coldaisle.streaming.findings import ANOMALIES, FindingConsumer
-from coldaisle.streaming.runner import consume
 from coldaisle.telemetry.fleet import approx_metric_percentiles
 from tests.builders import DataFolder, alert, at, device, event, metric, nic, rack, server, site
 from tests.support import assert_same_rows, read_table, rows_of, run_sql, values_of
@@ -186,12 +185,7 @@ def test_live_scoring_retrains_on_drift_and_on_schedule_wherever_batches_are_cut
     assert flagged.pop((at(hours=2), "isolation-forest-v1")) == 150 and flagged.total() < 15
 
     store = Store(spark, tmp_path / "findings")
-    consume(
-        "follower",
-        subscribe(spark, scorer.topics.folder.uri, [ANOMALIES.topic]),
-        FindingConsumer(store, [ANOMALIES]),
-        store,
-    )
+    FindingConsumer(store, [ANOMALIES]).run("follower", subscribe(spark, scorer.topics.folder.uri, [ANOMALIES.topic]))
     assert values_of(ANOMALIES.stored(store), "event_id") == values_of(findings, "message_id")
 
 

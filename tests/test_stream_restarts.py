@@ -111,12 +111,11 @@ def test_a_crash_between_two_tables_of_a_batch_loses_and_repeats_nothing(spark,
     assert values_of(event_rate_per_minute(spark, folder.path, store_dir), "event_count") == [4]
 
 
-def test_with_a_bound_on_lateness_rates_need_no_ledger(spark, folder, store_dir):
+def test_with_a_bound_on_lateness_rates_are_the_same(spark, folder, store_dir):
     for offsets in ((1, 2, 3, 1), (2, 4, 5)):
         folder.add(topic_events=[event(n, "logs.system", {}, received_at=at(minutes=-(n % 3))) for n in offsets])
         rates = event_rate_per_minute(spark, folder.path, store_dir, lateness="10 minutes")
     assert_same_rows(rows_of(rates), run_sql(plain_sql(event_rate_per_minute), folder.path))
-    assert not Path(store_dir, "seen_messages").exists()
 
 
 def test_a_stream_may_start_before_its_first_file_and_take_one_file_per_batch(spark, folder, store_dir):

@@ -1,6 +1,5 @@
 """Stored tables under retries, failures and long runs of batches."""
 
-import re
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -38,20 +37,18 @@ def test_a_retried_batch_is_stored_once_and_a_failed_one_not_at_all(spark, store
     assert values_of(spark.read.parquet(log.folder.uri), "key", "batch") == [("a", 0), ("b", 1)]
 
 
-@pytest.mark.parametrize("kind", [Store.log, Store.daily_log])
-def test_a_late_repeat_is_caught_without_opening_a_folder_per_batch(spark, store, monkeypatch, kind):
+@pytest.mark.parametrize("kind", [Store.log, Store.daily_log, Store.delivery_log])
+def test_a_late_repeat_is_caught_among_the_rows_that_could_have_its_key(spark, store, kind):
     def samples(*days: int):
-        return spark.createDataFrame(pa.table({"observed_at": [at(days=day) for day in days], "v": days}))
+        return spark.createDataFrame(pa.table({"observed_at": [at(days=day) for day in days], "msg_offset": days}))
 
-    monkeypatch.setattr(tables, "RUNS_PER_COMPACTION", 3)
     log = kind(store, "log")
-    for batch_id in range(14):
-        log.append(samples(batch_id), batch_id)
-    late = samples(0, 8, 10, 13, 14, tables.LOOKUP_BUCKETS)
-    assert values_of(log.unseen(late, ["observed_at"], "v", 14), "v") == [14, tables.LOOKUP_BUCKETS]
-    opened = {re.search(r"(by-\d+/)?batch=\d+", file)[0] for file in log.near(late, ["observed_at"], 14).inputFiles()}
-    assert opened == {"by-9/batch=8", "by-3/batch=11", "batch=12", "batch=13"}
-    assert log.read().count() == spark.read.parquet(log.folder.uri).count() == 14
+    for batch_id in range(3):
+        log.append(samples(2 * batch_id, 2 * batch_id + 1), batch_id)
+    late = samples(2, 5, 6)
+    assert values_of(log.unseen(late, ["observed_at", "msg_offset"], "msg_offset", 3), "msg_offset") == [6]
+    rivals = {Store.log: [0, 1, 2, 3, 4, 5], Store.daily_log: [2, 5], Store.delivery_log: [2, 3, 4, 5]}
+    assert values_of(log.rivals(late, 3), "msg_offset") == rivals[kind]
 
 
 def test_a_keyed_table_combines_changes_and_full_copies(store, pairs, monkeypatch):

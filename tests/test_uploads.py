@@ -18,7 +18,6 @@ from coldaisle.inventory.entities import ENTITIES, OWNERS
 from coldaisle.inventory.load import file_run_summary, inventory_csv_load, load_uploads
 from coldaisle.inventory.merge import InventoryMerge
 from coldaisle.sinks.tables import KeyedTable
-from coldaisle.streaming.runner import consume
 from tests.brute_force.inventory import Inventory, judge_uploads
 from tests.builders import at, landing_file, site
 from tests.support import assert_same_rows, read_table, rows_of, values_of
@@ -103,7 +102,7 @@ def test_a_real_landing_folder_is_watched_and_left_as_it_is(spark, folder, store
 
     store = Store(spark, tmp_path / "inventory")
     merge = InventoryMerge(store, Estate(spark, folder.path), [OWNERS])
-    consume("follower", subscribe_to_rows(spark, topics.folder.uri), merge, store)
+    merge.run("follower", subscribe_to_rows(spark, topics.folder.uri))
     assert values_of(merge.table(OWNERS), "name") == ["Lab", "Operations"]
 
 
