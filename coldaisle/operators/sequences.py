@@ -69,6 +69,17 @@ def with_session_start(spans: DataFrame, key: str, start: str, end: str, gap: ti
     return spans.join(starts, [key, "bucket"])
 
 
+def with_chain_start(spans: DataFrame, key: str, start: str, end: str, gap: timedelta) -> DataFrame:
+    """Add ``chain_start``, the start of the chain of spans at most ``gap`` apart. Spans may overlap and nest.
+
+    This is a plain window: a key's spans must be few, for example one per time bucket.
+    """
+    in_order = f"PARTITION BY {key} ORDER BY {start}, {end}"
+    continues = f"unix_micros({start}) - unix_micros(max({end}) OVER ({in_order} {_EARLIER_ROWS})) <= {micros(gap)}"
+    opened = extend(spans, chain_start=f"IF({continues}, NULL, {start})")
+    return extend(opened, chain_start=f"max(chain_start) OVER ({in_order})")
+
+
 def number_stretches(frame: DataFrame, keys: Sequence[str], order: str, closes: str, name: str) -> DataFrame:
     """Number, from 0, the stretches of rows that each end with a row for which ``closes`` is true.
 
@@ -86,3 +97,31 @@ def with_running_max(frame: DataFrame, keys: Sequence[str], order: str, value: s
     far = tops.selectExpr(*keys, "slice", f"max(_top) OVER ({group} ORDER BY slice {_EARLIER_ROWS}) AS _far")
     near = extend(sliced, _near=f"max({value}) OVER (PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {order})")
     return near.join(far, [*keys, "slice"]).selectExpr(*frame.columns, f"greatest(_near, _far) AS {name}")
+
+
+def with_floored_sum(frame: DataFrame, keys: Sequence[str], instant: str, step: str) -> DataFrame:
+    """Add ``floored_sum``, a group's running sum of whole steps that is raised to 0 whenever it falls below.
+
+    ``last_zero`` is the last instant so far at which it was 0, or null. Such a sum is the plain running sum less its
+    lowest point so far. Both are found within each slice, and then carried over from the slices before.
+    """
+    group = ", ".join(keys)
+    in_slice, before = f"PARTITION BY {group}, slice ORDER BY {instant}", f"PARTITION BY {group} ORDER BY slice {_EARLIER_ROWS}"
+
+    def low_point(level: str, age: str) -> str:
+        """Of two equally low points, the later is the lesser."""
+        return f"struct(CAST({level} AS decimal(38)) AS level, CAST({age} AS bigint) AS age)"
+
+    sliced = materialize(with_slices(frame, *keys, instant))
+    near = extend(sliced, _sum=f"sum(CAST({step} AS decimal(19))) OVER ({in_slice})")
+    near = materialize(extend(near, _low=f"min({low_point('_sum', f'-unix_micros({instant})')}) OVER ({in_slice})"))
+    own_low = low_point("_base + _low.level", "_low.age")
+    slices = aggregate(near, [*keys, "slice"], f"max_by(_sum, {instant}) AS _sum", "min(_low) AS _low")
+    far = extend(slices, _base=f"coalesce(sum(_sum) OVER ({before}), 0)").selectExpr(
+        *keys, "slice", "_base", f"min({own_low}) OVER ({before}) AS _far_low"
+    )
+    return extend(near.join(far, [*keys, "slice"]), _low=f"least({own_low}, _far_low)").selectExpr(
+        *frame.columns,
+        "_base + _sum - least(_low.level, 0) AS floored_sum",
+        "IF(_low.level <= 0, timestamp_micros(-_low.age), NULL) AS last_zero",
+    )
