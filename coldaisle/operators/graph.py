@@ -1,16 +1,18 @@
-"""Connected components and cheapest routes over an edge table.
+"""Connected components, cheapest routes and personalized PageRank over an edge table.
 
-Both are loops of joins and aggregates that run to a fixed point. A vertex's edges are only ever reduced or
+All are loops of joins and aggregates that run to a fixed point. A vertex's edges are only ever reduced or
 joined, never gathered, so a hub is spread over tasks like any other hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from coldaisle.functions.text import literal
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, broadcast_within_limit, lookup, stack
+from coldaisle.operators.relational import aggregate, broadcast_within_limit, extend, lookup, stack
 from coldaisle.session import materialize
 
 
@@ -59,3 +61,31 @@ def cheapest_routes(edges: DataFrame, origin: str) -> DataFrame:
         )
         best = materialize(first_per_key(candidates, ["vertex"], "cost", "hops", "improved"))
     return best.drop("improved")
+
+
+def personalized_pagerank(
+    edges: DataFrame, seeds: DataFrame, keys: Sequence[str], damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
+    """For each group of seeds, the ``score`` of every ``vertex`` that they lead to, and whether it ``is_seed``.
+
+    With probability ``damping`` a walker follows one of its vertex's ``(source, target, weight)`` edges, chosen by
+    weight. Otherwise, or if there is none, it restarts at any of its group's seeds. The score is its share of time.
+
+    That is in proportion to the expected visits between two restarts, which are pushed outwards one step per pass, for
+    all groups at once and only where they can go. Without cycles the passes end with the longest path and the scores are
+    exact. With cycles they end once the visits that are left out cannot add up to ``tolerance``.
+    """
+    if not 0 < damping < 1:
+        raise ValueError(f"damping has to lie between 0 and 1, not at {damping}")
+    totals = aggregate(edges, ["source"], "sum(weight) AS total")
+    moves = lookup(edges, totals, "source", "inner").selectExpr("source AS vertex", "target", "weight / total AS chance")
+    moves = materialize(moves)
+    steps = [materialize(extend(seeds.select(*keys, "vertex").distinct(), visits="1D", is_seed="true"))]
+    while damping ** len(steps) > tolerance * (1 - damping) and not steps[-1].isEmpty():
+        arriving = f"sum(visits * chance) * {literal(damping)} AS visits"
+        steps.append(materialize(aggregate(steps[-1].join(moves, "vertex"), [*keys, "target AS vertex"], arriving)))
+    visited = aggregate(stack(*steps), [*keys, "vertex"], "sum(visits) AS visits", "count(is_seed) > 0 AS is_seed")
+    visited = materialize(visited)
+    return lookup(visited, aggregate(visited, keys, "sum(visits) AS total"), list(keys), "inner").selectExpr(
+        *keys, "vertex", "is_seed", "visits / total AS score"
+    )

@@ -39,15 +39,16 @@ def compute_reach(estate: Estate) -> DataFrame:
     return _hand_up(_hand_up(from_nodes.distinct(), node_layer(estate), keep=False), vm_layer(estate), keep=True)
 
 
-def _hand_up(reach: DataFrame, edges: DataFrame, keep: bool) -> DataFrame:
-    """The reach of the sources of ``edges``, together with the given reach if it is to be kept."""
+def vertex_at(end: str) -> str:
+    """The ``vertex_type`` and ``vertex_key`` at an edge's source or target. A device is one vertex in all its roles."""
+    kind = f"IF({one_of(f'{end}_type', _DEVICE_ROLES)}, 'network_device', {end}_type)"
+    return f"{kind} AS vertex_type, {end}_key AS vertex_key"
 
-    def vertex(end: str) -> str:
-        kind = f"IF({one_of(f'{end}_type', _DEVICE_ROLES)}, 'network_device', {end}_type)"
-        return f"{kind} AS vertex_type, {end}_key AS vertex_key"
 
+def _hand_up(reach: DataFrame, edges: DataFrame, keep: bool) -> DataFrame:
+    """The reach of the sources of ``edges``, together with the given reach if it is to be kept."""
     parents = edges.selectExpr(
-        f"struct({vertex('target')}) AS child", f"struct({vertex('source')}, 1 AS step) AS parent"
+        f"struct({vertex_at('target')}) AS child", f"struct({vertex_at('source')}, 1 AS step) AS parent"
     )
     joined = reach.join(parents.selectExpr("child.*", "parent"), VERTEX, "left" if keep else "inner")
     holders = "array_compact(array(parent, struct(vertex_type, vertex_key, 0 AS step)))" if keep else "array(parent)"
