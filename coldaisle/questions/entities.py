@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,13 +24,47 @@ def require_among(kind: str, names: Iterable[str], allowed: Iterable[str]) -> No
             raise InvalidRequest(f"{name!r} is not an allowed {kind}; choose from {allowed}")
 
 
+@dataclass(frozen=True)
+class Detail:
+    """Fields that a table of their own has for some of an entity's rows, under the column ``key``."""
+
+    key: str
+    fields: Sequence[str]
+    table: Callable[[Estate], DataFrame]
+
+
 @dataclass(frozen=True)
 class Subject:
-    """An entity's view and the fields of it that a request may name; the first eight are the default."""
+    """An entity's view and the fields that a request may name; the first eight are the default."""
 
     view: Callable[[Estate], DataFrame]
     fields: list[str]
 
+    def rows(self, estate: Estate, needed: Iterable[str]) -> DataFrame:
+        """The view with the ``needed`` fields. A table of details is read only if one of them comes from it."""
+        rows, needed = self.view(estate), set(needed)
+        for detail in DETAILS:
+            if needed.intersection(detail.fields):
+                rows = rows.join(detail.table(estate).select(detail.key, *detail.fields), detail.key, "left")
+        return rows
+
+
+DETAILS = (
+    Detail("owner_key", ["owner_name"], lambda estate: estate.owner_directory),
+    Detail("service_key", ["service_name"], lambda estate: estate.business_services),
+    Detail("rack_id", ["room_name", "row_name", "temperature_c", "humidity_pct"], lambda estate: estate.rack_details),
+    Detail(
+        "switch_key",
+        ["switch_model"],
+        lambda estate: estate.device_details.selectExpr("device_key AS switch_key", "model AS switch_model"),
+    ),
+    Detail(
+        "link_key",
+        ["source_interface", "target_interface", "circuit_id", "packet_loss_pct"],
+        lambda estate: estate.device_details.selectExpr("inline(link_details)"),
+    ),
+)
+
 
 def _managed_pods(estate: Estate) -> DataFrame:
     site_names = estate.sites.selectExpr("site_key", "name AS site_name")
@@ -44,14 +78,15 @@ SUBJECTS = {
             "site_key", "name", "region", "environment", "health_status", "rack_count", "server_count", "vm_count",
             "open_alerts", "critical_alerts", "unmonitored_assets", "facility_power_used_kw",
             "facility_power_capacity_kw", "power_load_pct", "pue", "monitoring_coverage_pct", "owner_key",
+            "owner_name",
         ],
     ),
     "racks": Subject(
         rack_view,
         [
-            "site_key", "site_name", "rack_key", "name", "room_key", "row_key", "health_status", "rack_units",
+            "site_key", "site_name", "rack_key", "name", "room_name", "row_name", "health_status", "rack_units",
             "used_rack_units", "max_power_watts", "current_power_watts", "space_pct", "power_pct", "server_count",
-            "vm_count", "open_alerts", "rack_id",
+            "vm_count", "open_alerts", "temperature_c", "humidity_pct", "room_key", "row_key", "rack_id",
         ],
     ),
     "servers": Subject(
@@ -62,7 +97,8 @@ SUBJECTS = {
             "physical_cores", "logical_processors", "ram_bytes", "local_storage_bytes", "gpu_count",
             "cpu_utilization_percent", "memory_utilization_percent", "disk_utilization_percent",
             "temperature_celsius", "power_consumption_watts", "uptime_percent", "available", "vm_count",
-            "open_alerts", "owner_key", "business_service", "warranty_expiry", "end_of_support", "last_seen_at",
+            "open_alerts", "owner_key", "owner_name", "business_service", "warranty_expiry", "end_of_support",
+            "last_seen_at",
         ],
     ),
     "virtual_machines": Subject(
@@ -71,7 +107,7 @@ SUBJECTS = {
             "site_key", "site_name", "rack_key", "rack_name", "server_key", "physical_host", "vm_key", "name",
             "hostname", "health_status", "status", "monitoring_status", "vcpu_count", "memory_bytes",
             "provisioned_storage_bytes", "cpu_utilization_pct", "memory_utilization_pct", "storage_utilization_pct",
-            "uptime_pct", "backup_status", "open_alerts", "owner_key", "last_seen_at",
+            "uptime_pct", "backup_status", "open_alerts", "owner_key", "owner_name", "last_seen_at",
         ],
     ),
     "kubernetes_pods": Subject(
@@ -85,7 +121,7 @@ SUBJECTS = {
         application_view,
         [
             "site_key", "site_name", "application_key", "application_name", "environment", "criticality", "status",
-            "owner_key", "service_key",
+            "owner_name", "service_name", "owner_key", "service_key",
         ],
     ),
     "alerts": Subject(
@@ -101,7 +137,7 @@ SUBJECTS = {
             "site_key", "site_name", "server_key", "server_name", "rack_key", "rack_name", "interface_name",
             "mac_address", "server_ip_addresses", "switch_key", "switch_name", "switch_interface", "switch_vendor",
             "vlan_id", "vrf_name", "cidr", "connection_status", "redundancy_role", "upstream_core_01",
-            "upstream_core_02", "upstream_firewall", "upstream_router",
+            "upstream_core_02", "upstream_firewall", "upstream_router", "switch_model",
         ],
     ),
     "connectivity_paths": Subject(
@@ -109,7 +145,7 @@ SUBJECTS = {
         [
             "site_key", "site_name", "router", "firewall", "l3_switch", "vlan_key", "vlan_id", "vrf_name", "cidr",
             "server_key", "server_name", "vm_key", "vm_name", "cluster_key", "node_name", "pod_name", "phase",
-            "application_key", "application_name", "service_key", "path_status", "pod_uid",
+            "application_key", "application_name", "service_key", "service_name", "path_status", "pod_uid",
         ],
     ),
     "dci_connectivity": Subject(
@@ -117,7 +153,7 @@ SUBJECTS = {
         [
             "link_key", "source_site_key", "source_site_name", "source_device_key", "target_site_key",
             "target_site_name", "target_device_key", "provider", "bandwidth_bps", "bandwidth_gbps", "utilization_pct",
-            "latency_ms", "status",
+            "latency_ms", "status", "source_interface", "target_interface", "circuit_id", "packet_loss_pct",
         ],
     ),
 }

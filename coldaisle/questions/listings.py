@@ -12,8 +12,8 @@ from coldaisle.functions.text import rank_of
 from coldaisle.operators.ordering import number_rows, top_rows
 from coldaisle.plans.compute import ALERT_IS_OPEN, WORST_FIRST
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.questions.entities import SUBJECTS, require_among
-from coldaisle.sources.estate import Estate
 
 
 @dataclass(frozen=True)
@@ -80,12 +80,14 @@ def entity_listing(
     entity: str = "virtual_machines",
     scope: Scope = EVERYTHING,
     limit: int | None = None,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """List any allow-listed entity in full for a scope, numbered with those in the worst state first."""
     require_among("entity", [entity], LISTINGS)
     listing, subject = LISTINGS[entity], SUBJECTS[entity]
     conditions = [listing.where, *(scope.admits(level, *columns) for level, columns in listing.scoped_by.items())]
-    rows = subject.view(Estate(spark, data_dir)).where(" AND ".join(conditions)).selectExpr(*subject.fields)
+    described = subject.rows(stored_estate(spark, data_dir, from_stores), subject.fields)
+    rows = described.where(" AND ".join(conditions)).selectExpr(*subject.fields)
     order = [F.expr(term).asc_nulls_last() for term in listing.order]
     numbered = number_rows(rows, order, "list_position") if limit is None else top_rows(rows, order, limit)
     return numbered.selectExpr("CAST(list_position AS bigint)", *subject.fields)

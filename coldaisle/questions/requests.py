@@ -15,6 +15,7 @@ from pyspark.sql.types import NumericType
 from coldaisle.functions.text import literal, mentions, one_of
 from coldaisle.operators.ordering import top_rows
 from coldaisle.operators.relational import aggregate, extend, stack
+from coldaisle.plans.stored import stored_estate
 from coldaisle.questions.entities import SUBJECTS, InvalidRequest, require_among
 from coldaisle.session import materialize
 from coldaisle.sources.estate import Estate
@@ -89,8 +90,7 @@ class _Request:
 
     def __post_init__(self):
         require_among("entity", [self.entity], SUBJECTS)
-        named = [*(test.field for test in self.filters), *self.input_fields()]
-        require_among(f"field of {self.entity}", named, SUBJECTS[self.entity].fields)
+        require_among(f"field of {self.entity}", self.named_fields(), SUBJECTS[self.entity].fields)
         require_among("sort field", [self.order_by] if self.order_by else [], self.output_fields())
 
     def input_fields(self) -> list[str]:
@@ -99,8 +99,11 @@ class _Request:
     def output_fields(self) -> list[str]:
         raise NotImplementedError
 
+    def named_fields(self) -> list[str]:
+        return [*(test.field for test in self.filters), *self.input_fields()]
+
     def matching_rows(self, estate: Estate) -> DataFrame:
-        rows = SUBJECTS[self.entity].view(estate)
+        rows = SUBJECTS[self.entity].rows(estate, self.named_fields())
         for test in self.filters:
             rows = rows.where(test.condition())
         return rows
@@ -212,19 +215,24 @@ RUNNING_VMS_BY_BACKUP_STATE = AggregateRequest(
 )
 
 
-def semantic_list(spark: SparkSession, data_dir: str, request: ListRequest = LARGE_SERVER_MODELS) -> DataFrame:
+def semantic_list(
+    spark: SparkSession, data_dir: str, request: ListRequest = LARGE_SERVER_MODELS, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Answer a list request over an allow-listed entity, with filters, distinct rows, an order and a limit."""
-    return request.answer(Estate(spark, data_dir))
+    return request.answer(stored_estate(spark, data_dir, from_stores))
 
 
 def semantic_aggregate(
-    spark: SparkSession, data_dir: str, request: AggregateRequest = RUNNING_VMS_BY_BACKUP_STATE
+    spark: SparkSession,
+    data_dir: str,
+    request: AggregateRequest = RUNNING_VMS_BY_BACKUP_STATE,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Answer a grouped request over an allow-listed entity, with a row per metric and group.
 
     Numbers come as doubles. A metric that is asked for several fields is labelled with each, as in ``sum(ram_bytes)``.
     """
-    answer = request.answer(Estate(spark, data_dir))
+    answer = request.answer(stored_estate(spark, data_dir, from_stores))
     repeated = [name for name, uses in Counter(metric.name for metric in request.metrics).items() if uses > 1]
     label = f"IF({one_of('metric', repeated)}, concat(metric, '(', coalesce(metric_field, '*'), ')'), metric)"
     value = "CAST(value AS double)" if isinstance(answer.schema["value"].dataType, NumericType) else "value"

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import WHITE_SPACE, mentions
 from coldaisle.operators.relational import stack
-from coldaisle.plans.placement import placed_vms, racked_servers, racks
+from coldaisle.plans.placement import placed_vms, racked, racked_servers, racks
 from coldaisle.plans.scope import BACKBONE_HUB, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 
 SHORTEST_TERM = 2
@@ -17,36 +21,58 @@ EXAMPLE_TERM = " Re_ay "
 HUB_SCOPE = Scope(site_key=BACKBONE_HUB)
 
 
-def search_inventory(spark: SparkSession, data_dir: str, term: str = EXAMPLE_TERM) -> DataFrame:
-    """Find sites, racks, servers, machines and applications by a piece of their key or name, in any case.
+@dataclass(frozen=True)
+class _Searched:
+    rows: Callable[[Estate], DataFrame]
+    key: str
+    name: str
+    parent: str
+    status: str = "health_status"
+    also_searched: Sequence[str] = ()
 
-    In the term, ``_`` stands for any one character and ``%`` for any run of them.
-    """
+
+_SEARCHED = {
+    "site": _Searched(lambda estate: estate.sites, "site_key", "name", "NULL"),
+    "rack": _Searched(lambda estate: racks(estate, "rack_key", "name", "health_status"), "rack_key", "name", "site_key"),
+    "server": _Searched(lambda estate: racked(estate, estate.servers), "server_key", "hostname", "rack_key"),
+    "virtual_machine": _Searched(placed_vms, "vm_key", "name", "server_key", also_searched=["hostname"]),
+    "application": _Searched(lambda estate: estate.applications, "application_key", "name", "environment", "status"),
+}
+
+
+def search(estate: Estate, term: str, entity_types: Iterable[str] = _SEARCHED) -> DataFrame:
+    """The entities of these types whose key or name holds the term. Servers and machines are found only if placed."""
     term = term.strip(WHITE_SPACE)
     if len(term) < SHORTEST_TERM:
         raise ValueError(f"a search term needs at least {SHORTEST_TERM} characters")
 
-    def hits(entity_type: str, rows: DataFrame, key: str, name: str, status: str, parent: str, *more: str):
-        return rows.where(" OR ".join(mentions(column, term) for column in (key, name, *more))).selectExpr(
+    def hits(entity_type: str) -> DataFrame:
+        kind = _SEARCHED[entity_type]
+        matches = (mentions(column, term) for column in (kind.key, kind.name, *kind.also_searched))
+        return kind.rows(estate).where(" OR ".join(matches)).selectExpr(
             f"'{entity_type}' AS entity_type",
-            f"{key} AS entity_key",
-            f"{name} AS display_name",
-            f"{status} AS status",
-            f"CAST({parent} AS string) AS parent",
+            f"{kind.key} AS entity_key",
+            f"{kind.name} AS display_name",
+            f"{kind.status} AS status",
+            f"CAST({kind.parent} AS string) AS parent",
         )
 
-    estate = Estate(spark, data_dir)
-    health = "health_status"
-    return stack(
-        hits("site", estate.sites, "site_key", "name", health, "NULL"),
-        hits("rack", racks(estate, "rack_key", "name", health), "rack_key", "name", health, "site_key"),
-        hits("server", racked_servers(estate, "hostname", health), "server_key", "hostname", health, "rack_key"),
-        hits("virtual_machine", placed_vms(estate), "vm_key", "name", health, "server_key", "hostname"),
-        hits("application", estate.applications, "application_key", "name", "status", "environment"),
-    )
+    return stack(*map(hits, entity_types))
+
+
+def search_inventory(
+    spark: SparkSession, data_dir: str, term: str = EXAMPLE_TERM, from_stores: Sequence[str] = ()
+) -> DataFrame:
+    """Find sites, racks, servers, machines and applications by a piece of their key or name, in any case.
+
+    In the term, ``_`` stands for any one character and ``%`` for any run of them.
+    """
+    return search(stored_estate(spark, data_dir, from_stores), term)
 
 
-def scope_options(spark: SparkSession, data_dir: str, scope: Scope = HUB_SCOPE) -> DataFrame:
+def scope_options(
+    spark: SparkSession, data_dir: str, scope: Scope = HUB_SCOPE, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List the drill-down choices at every level, each narrowed only by the levels above it."""
 
     def choices(level: str, rows: DataFrame, key: str, label: str, *above: str):
@@ -54,7 +80,7 @@ def scope_options(spark: SparkSession, data_dir: str, scope: Scope = HUB_SCOPE)
             f"'{level}' AS scope_level", f"{key} AS option_key", f"{label} AS option_label"
         )
 
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     namespaces = estate.k8s_clusters.selectExpr("site_key", "cluster_key", "explode(namespaces) AS namespace")
     hosted = estate.applications.where(f"exists(hosting.site_key, site_key -> {scope.admits('site_key')})")
     return stack(

@@ -21,13 +21,16 @@ from coldaisle.plans.network import (
     path_view,
 )
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.reports.sites import site_full_stack
 from coldaisle.sources.estate import Estate
 
 
-def network_device_overview(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def network_device_overview(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Show each network device's location, operating attributes, interfaces and links."""
-    return scope.narrow(device_view(Estate(spark, data_dir)), "site_key", "rack_key").selectExpr(
+    return scope.narrow(device_view(stored_estate(spark, data_dir, from_stores)), "site_key", "rack_key").selectExpr(
         "device_key", "site_key", "rack_key", "device_type", "status", "management_cidr",
         "ha_role", "monitoring_status", "firmware_compliance", "config_backup",
         "cpu_utilization_pct", "memory_utilization_pct", "temperature_c", "open_alerts",
@@ -35,9 +38,11 @@ def network_device_overview(spark: SparkSession, data_dir: str, scope: Scope = E
     )
 
 
-def network_listing(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def network_listing(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List the racked network devices by site and hostname, with their role, vendor and management address."""
-    devices = scope.narrow(device_view(Estate(spark, data_dir)), "site_key", "rack_key").where("site_key IS NOT NULL")
+    devices = scope.narrow(device_view(stored_estate(spark, data_dir, from_stores)), "site_key", "rack_key").where("site_key IS NOT NULL")
     listed = devices.selectExpr(
         "device_key", "site_name", "rack_name", "hostname",
         "device_type", "role", "manufacturer", "management_cidr", "status",
@@ -46,10 +51,14 @@ def network_listing(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
 
 
 def server_attachments(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, layout: SiteLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    layout: SiteLayout = STANDARD_LAYOUT,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Trace every server network card to its switch port, its VLAN and the site's upstream devices."""
-    return _for_site_and_server(attachment_view(Estate(spark, data_dir), layout), scope).selectExpr(
+    return _for_site_and_server(attachment_view(stored_estate(spark, data_dir, from_stores), layout), scope).selectExpr(
         "server_key", "interface_name", "site_key", "rack_key", "mac_address", "server_ip_addresses",
         "switch_key", "switch_interface", "switch_vendor", "vlan_id", "vrf_name", "cidr",
         "connection_status", "redundancy_role",
@@ -57,9 +66,11 @@ def server_attachments(
     )
 
 
-def port_connectivity_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def port_connectivity_report(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Show the speed, load, errors and state of the switch port behind every server connection."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     interfaces = estate.network_devices.selectExpr(
         "device_key AS switch_key",
         elements("interfaces", "speed_bps", "administrative_status", "attributes", switch_interface="interface_name"),
@@ -79,19 +90,23 @@ def port_connectivity_report(spark: SparkSession, data_dir: str, scope: Scope =
     )
 
 
-def backbone_links(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def backbone_links(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List the circuits between data centers, with both ends resolved to a site."""
-    return _circuits(Estate(spark, data_dir), scope).selectExpr(
+    return _circuits(stored_estate(spark, data_dir, from_stores), scope).selectExpr(
         "link_key", "source_site_key", "source_site_name", "source_device_key",
         "target_site_key", "target_site_name", "target_device_key",
         "provider", "bandwidth_gbps", "utilization_pct", "latency_ms", "status",
     )
 
 
-def site_pair_circuits(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_pair_circuits(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Summarize the circuits, carriers and capacity between each pair of sites, in either direction."""
     return aggregate(
-        _circuits(Estate(spark, data_dir), scope),
+        _circuits(stored_estate(spark, data_dir, from_stores), scope),
         ["least(source_site_key, target_site_key) AS site_a", "greatest(source_site_key, target_site_key) AS site_b"],
         "count(*) AS circuits",
         "count_if(status = 'up') AS circuits_up",
@@ -101,10 +116,12 @@ def site_pair_circuits(spark: SparkSession, data_dir: str, scope: Scope = EVERYT
     )
 
 
-def backbone_graph(spark: SparkSession, data_dir: str, sites: Sequence[str] | None = None) -> DataFrame:
+def backbone_graph(
+    spark: SparkSession, data_dir: str, sites: Sequence[str] | None = None, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give the nodes and edges of a backbone map: the chosen sites, or all, and the circuits among them."""
-    estate = Estate(spark, data_dir)
-    nodes = site_full_stack(spark, data_dir).join(estate.sites, "site_key").selectExpr(
+    estate = stored_estate(spark, data_dir, from_stores)
+    nodes = site_full_stack(spark, data_dir, from_stores=from_stores).join(estate.sites, "site_key").selectExpr(
         "'site' AS element_type", "site_key AS element_key", "name AS title", "health_status AS status",
         "region", "servers", "virtual_machines", "k8s_nodes", "k8s_pods", "applications", "dci_links",
     )
@@ -119,10 +136,14 @@ def backbone_graph(spark: SparkSession, data_dir: str, sites: Sequence[str] | No
 
 
 def end_to_end_paths(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, layout: SiteLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    layout: SiteLayout = STANDARD_LAYOUT,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Trace each pod's path from the site's network through server and machine to application and service."""
-    return _for_site_and_server(path_view(Estate(spark, data_dir), layout), scope).selectExpr(
+    return _for_site_and_server(path_view(stored_estate(spark, data_dir, from_stores), layout), scope).selectExpr(
         "pod_uid", "application_key", "service_key", "site_key", "l3_switch", "access_switch",
         "server_key", "vm_key", "cluster_key", "node_uid", "path_status",
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,15 @@ from coldaisle.operators.relational import side_by_side, stack, sums
 from coldaisle.plans.compute import ALERT_IS_OPEN, WORST_FIRST, rack_view, server_view, site_view, vm_view
 from coldaisle.plans.placement import racks
 from coldaisle.plans.scope import DEFAULT_AS_OF, EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 
 RECENT = timedelta(hours=24)
 
 
-def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def inventory_summary(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Count every kind of entity in the estate, placed or not."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     service_keys = estate.applications.selectExpr("explode(service_keys) AS service_key")
     counts = side_by_side(
         estate.sites.selectExpr("count(*) AS sites", "sum(size(racks.rack_id)) AS racks"),
@@ -43,9 +45,11 @@ def inventory_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.unpivot([], None, "entity_type", "entity_count")
 
 
-def operations_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def operations_scorecard(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give the estate-wide home page figures in one row, reading each table once."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     healths = ("healthy", "warning", "critical")
     return side_by_side(
         estate.sites.selectExpr("count(*) AS sites"),
@@ -86,9 +90,11 @@ def operations_scorecard(spark: SparkSession, data_dir: str, as_of: datetime = D
     )
 
 
-def estate_kpis(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def estate_kpis(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give the headline counts of one site or of all, in one row. Only placed assets count."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     return side_by_side(
         scope.narrow(site_view(estate), "site_key").selectExpr(
             "count(*) AS site_count",
@@ -101,9 +107,11 @@ def estate_kpis(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -
     )
 
 
-def compute_kpis(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def compute_kpis(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give the tiles of a drill-down, in a row each for the racks, the servers and the machines in scope."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     levels = ("site_key", "rack_key", "server_key", "vm_key")
     figures = ("count(*) AS assets", "count_if(health_status <> 'healthy') AS unhealthy", *sums("open_alerts"))
     return stack(

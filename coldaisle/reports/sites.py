@@ -31,17 +31,21 @@ def site_overview(
     return number_rows(sites, [F.expr(rank_of("health_status", WORST_FIRST)), "name", "site_key"], "list_position")
 
 
-def site_map_points(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_map_points(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Place the sites that have coordinates on a map, sized by their racks and servers."""
-    sites = scope.narrow(site_view(Estate(spark, data_dir)), "site_key")
+    sites = scope.narrow(site_view(stored_estate(spark, data_dir, from_stores)), "site_key")
     return sites.where("latitude IS NOT NULL AND longitude IS NOT NULL").selectExpr(
         "site_key", "name", "CAST(latitude AS double)", "CAST(longitude AS double)", "rack_count", "server_count"
     )
 
 
-def site_full_stack(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_full_stack(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Count every layer of each site, from its switches up to the applications that it hosts."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     switches = estate.network_devices.selectExpr(
         "rack_id",
         f"CAST({is_switch_for('core')} AS int) AS core_switches",
