@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from coldaisle.llm.arrays import slices
 from coldaisle.operators.relational import aggregate, stack
-from coldaisle.session import shared_dir
+from coldaisle.session import materialize, shared_dir
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -27,6 +27,7 @@ TEXT_BYTES = "CAST(coalesce(text, '') AS binary)"
 
 _CHUNK_BYTES = 1 << 19
 _CHUNK_ROWS = 256
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_chunks(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
@@ -100,6 +101,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def end_pass(frame: DataFrame) -> DataFrame:
+    """Materialize a frame and have Spark free the shuffles behind it now, rather than at some later garbage collection.
+
+    A session whose owner has set that either way is left as it is.
+    """
+    settings = frame.sparkSession.conf
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(frame)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A frame takes the setting when it is made, so no other is affected while this one runs.
+        freeing = frame.select("*")
+    finally:
+        settings.unset(_SHUFFLE_CLEANUP)
+    return materialize(freeing)
+
+
 def bucketed(frame: DataFrame, key: str) -> DataFrame:
     """Write a frame to the shared folder, bucketed so that a join on ``key`` does not shuffle it, and read it back."""
     spark, name = frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"

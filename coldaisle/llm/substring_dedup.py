@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldaisle.llm.frames import TEXT_BYTES, attach, spare_name, text_chunks
+from coldaisle.llm.frames import TEXT_BYTES, attach, end_pass, spare_name, text_chunks
 from coldaisle.llm.recompression import MAX_WINDOW, Pieces, Recompression
 from coldaisle.llm.words import covered, cut_words
 from coldaisle.operators.relational import aggregate, extend
@@ -49,7 +49,7 @@ def drop_repeated_substrings(documents: DataFrame, window: int = 13, spans_as: s
         raise ValueError(f"a window has from 1 to {MAX_WINDOW} words, not {window}")
     columns = ("CAST(doc_id AS bigint) AS doc_id", "hash(text) AS text_hash", f"{TEXT_BYTES} AS text")
     texts = documents.where("doc_id IS NOT NULL").selectExpr(*columns)
-    by_symbol = _shared(texts.mapInArrow(partial(_sight_symbols, window=window), _SIGHTINGS))
+    by_symbol = end_pass(_shared(texts.mapInArrow(partial(_sight_symbols, window=window), _SIGHTINGS)))
 
     matched, found = attach(documents.select("doc_id", "text"), by_symbol, **_DOCUMENT)
     suspects = matched.where(f"{found} IS NOT NULL").selectExpr(*columns, f"{found}.proven", f"{found}.suspected")
@@ -134,7 +134,8 @@ def _sightings(batch: pa.RecordBatch, pieces: Pieces, is_proof: bool) -> Iterato
     starts = np.flatnonzero((opens_name | _changes(owners))[asking])
     heads = asking[starts]
     is_shared = has_later[groups[heads]] & (not is_proof)
-    yield _rows(batch, owners[heads], names[heads], seals[heads] if is_proof else None, is_shared, starts, spans[asking])
+    own_seals = seals[heads] if is_proof else None
+    yield _rows(batch, owners[heads], names[heads], own_seals, is_shared, starts, spans[asking])
     yield _settled(batch, owners[is_later], spans[is_later], is_proof)
 
 
@@ -155,6 +156,7 @@ def _rows(
     starts: np.ndarray,
     spans: np.ndarray,
 ) -> pa.RecordBatch:
+    """In the order of their documents, which lets the shuffle compress the ids."""
     return pa.record_batch(
         {
             "name": names,
@@ -163,7 +165,7 @@ def _rows(
             **{name: batch[name].take(owners) for name in _DOCUMENT},
             "spans": pa.ListArray.from_arrays(np.append(starts, len(spans)).astype(np.int32), spans),
         }
-    )
+    ).take(np.argsort(owners))
 
 
 def _changes(values: np.ndarray) -> np.ndarray:
