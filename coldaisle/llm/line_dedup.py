@@ -1,6 +1,6 @@
 """Removing lines that a document repeats from an earlier one, by aligning the two with patience diff.
 
-An index of line hashes knows how many documents hold each line, and which holds it first. In a later document, each
+An index of line hashes knows how often each line is used, and which document holds it first. In a later document, each
 run of already known lines is traced to its source by its rarest line, because the rarer a line is, the surer it is
 that whoever shares it shares its surroundings. The whole run is aligned with that source. Lines that another document
 holds first are also aligned with that one, so no line is too frequent to be found.
@@ -8,6 +8,8 @@ holds first are also aligned with that one, so no line is too frequent to be fou
 A short line's first holder need not hold the block around it. So the index also has the shortest long enough windows
 that start and that end with such a line. Every line of a common block lies in one of those within the block, and is
 aligned with its first holder too. A line adds at most two windows, so the number of pairs is linear in the corpus.
+
+The index only nominates. A line goes if, and only if, a diff has matched it with a line of an earlier document.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import itertools
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -24,29 +27,49 @@ from pyspark.sql import DataFrame
 from coldaisle.functions.text import literal
 from coldaisle.llm.frames import attach, probe
 from coldaisle.operators.relational import aggregate, extend
-from coldaisle.session import materialize
+from coldaisle.session import materialize, split_hot_keys
 
 _PADDING = literal(" \t\r\v\f")
 _LINES = r"split(text, '\n')"
+_WORD = r"\p{L}{2}"
 _RUNS_PER_SHARE = 256
 _LONG_GAP = 64
 
 
-def repeated_blocks(documents: DataFrame, min_block_chars: int = 20, min_holders: int = 5) -> DataFrame:
+@dataclass(frozen=True)
+class Boilerplate:
+    """What makes a short line a header or footer, such as "Read more", rather than an everyday line, such as "Yes."
+
+    It has a word. It keeps to the ``edge_lines`` at either end of a document in ``edge_share`` of its uses. It stands
+    there in ``corpus_share`` of all documents. Being shares, these hold alike at any size, once there are ``min_uses``
+    to tell by. An everyday line never qualifies by mere number.
+    """
+
+    edge_lines: int = 2
+    edge_share: float = 0.9
+    corpus_share: float = 0.001
+    min_uses: int = 5
+
+
+def repeated_blocks(
+    documents: DataFrame, min_block_chars: int = 20, boilerplate: Boilerplate = Boilerplate()
+) -> DataFrame:
     """The blocks of lines that each document has in common with an earlier one, which is one with a smaller id.
 
     A row has ``doc_id``, ``text_hash``, ``source_id`` and the ``first_line`` and ``last_line``, counted from 0.
     Blocks from different sources may overlap. Lines are compared by a 64-bit hash, without the white space around
     them; blank lines are skipped. A block of fewer than ``min_block_chars`` characters is taken for a coincidence,
-    unless it is all of both documents. A line that ``min_holders`` documents hold is boilerplate however short it is.
+    unless it is all of both documents or a line of ``boilerplate``.
     """
-    line = "named_struct('number', i, 'chars', length(line), 'hash', xxhash64(line))"
+    split_hot_keys(documents.sparkSession)
+    is_phrase = f"length(line) < {min_block_chars} AND line RLIKE {literal(_WORD)}"
+    line = f"named_struct('number', i, 'chars', length(line), 'hash', xxhash64(line), 'is_phrase', {is_phrase})"
     lines = f"transform(transform({_LINES}, line -> btrim(line, {_PADDING})), (line, i) -> {line})"
     outlines = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr(
         "doc_id", "xxhash64(text) AS text_hash", f"filter({lines}, line -> line.chars > 0) AS lines"
     )
     outlines = materialize(outlines.dropDuplicates(["doc_id", "text_hash"]))
-    runs = materialize(_runs_by_source(outlines, min_block_chars, min_holders))
+    runs = materialize(_runs_by_source(outlines, min_block_chars, boilerplate))
     keys = ["source_id", "source_hash", "share"]
     sources = outlines.selectExpr("doc_id AS source_id", "text_hash AS source_hash", "lines.hash AS hashes")
     return probe(
@@ -59,7 +82,10 @@ def repeated_blocks(documents: DataFrame, min_block_chars: int = 20, min_holders
 
 
 def drop_repeated_lines(
-    documents: DataFrame, min_block_chars: int = 20, count_as: str = "lines_removed", min_holders: int = 5
+    documents: DataFrame,
+    min_block_chars: int = 20,
+    count_as: str = "lines_removed",
+    boilerplate: Boilerplate = Boilerplate(),
 ) -> DataFrame:
     """Delete the ``repeated_blocks`` from ``text`` and count their lines in ``count_as``. Other columns are kept.
 
@@ -67,7 +93,7 @@ def drop_repeated_lines(
     texts and rows without an id are left as they are. Rows with the same id are not earlier than each other, and
     lines that repeat only within a single document stay.
     """
-    numbers = repeated_blocks(documents, min_block_chars, min_holders).selectExpr(
+    numbers = repeated_blocks(documents, min_block_chars, boilerplate).selectExpr(
         "doc_id", "text_hash", "explode(sequence(first_line, last_line)) AS number"
     )
     cuts = materialize(aggregate(numbers, ["doc_id", "text_hash"], "collect_set(number) AS numbers"))
@@ -101,33 +127,54 @@ def _pieces(min_block_chars: int) -> str:
     return f"concat(transform(lines, (line, i) -> {single}), transform({windows}, w -> {window}))"
 
 
-def _runs_by_source(outlines: DataFrame, min_block_chars: int, min_holders: int) -> DataFrame:
-    """For each run of known lines and each of its sources, the lines to align. Busy sources are split into shares."""
-    pieces, holder = _pieces(min_block_chars), "struct(doc_id, text_hash) AS holder"
-    holdings = outlines.selectExpr(holder, f"explode(array_distinct({pieces}.hash)) AS hash")
-    index = aggregate(holdings, ["hash"], "count(*) AS holders", "min(holder) AS first").where("holders > 1")
-    indexed = outlines.selectExpr("doc_id", "text_hash", f"inline({pieces})").join(materialize(index), "hash")
-    certain = f"if(suffices OR holders >= {min_holders}, array(start, start + size(lines) - 1), NULL) AS certain"
-    known = indexed.where("first.doc_id < doc_id").selectExpr("*", certain, "posexplode(lines) AS (nth, line)")
+def _index(outlines: DataFrame, pieces: str, boilerplate: Boilerplate) -> DataFrame:
+    """For each hash of several documents: ``uses``, the ``first`` holder and ``place`` there, ``is_boilerplate``."""
+    used = outlines.selectExpr("struct(doc_id, text_hash) AS holder", "size(lines) AS height", f"inline({pieces})")
+    at_edge = f"least(start, height - 1 - start) < {boilerplate.edge_lines}"
+    counted = aggregate(
+        used,
+        ["hash"],
+        "count(*) AS uses",
+        f"count_if(NOT suffices AND lines[0].is_phrase AND {at_edge}) AS edge_uses",
+        "min(struct(holder AS first, start AS place)) AS earliest",
+        "max(holder.doc_id) AS last_id",
+    )
+    needed = max(boilerplate.min_uses, boilerplate.corpus_share * outlines.count())
+    return counted.where("earliest.first.doc_id < last_id").selectExpr(
+        "hash", "uses", "earliest.*",
+        f"edge_uses >= greatest({needed}, {boilerplate.edge_share} * uses) AS is_boilerplate",
+    )
+
+
+def _runs_by_source(outlines: DataFrame, min_block_chars: int, boilerplate: Boilerplate) -> DataFrame:
+    """For each run of known lines and each of its sources, the lines to align. Busy sources are split into shares.
+
+    The ``leads`` are the pieces that would be a block by themselves, with where the index saw them in that source.
+    """
+    pieces = _pieces(min_block_chars)
+    index = materialize(_index(outlines, pieces, boilerplate))
+    indexed = outlines.selectExpr("doc_id", "text_hash", f"inline({pieces})").join(index, "hash")
+    lead = "if(suffices OR is_boilerplate, array(start, size(lines), place), NULL) AS lead"
+    known = indexed.where("first.doc_id < doc_id").selectExpr("*", lead, "posexplode(lines) AS (nth, line)")
     known = extend(known, ordinal="start + nth")
     runs = extend(known, run="ordinal - dense_rank() OVER (PARTITION BY doc_id, text_hash ORDER BY ordinal)")
-    traced = extend(runs, rarest="min(struct(holders, first)) OVER (PARTITION BY doc_id, text_hash, run)")
+    traced = extend(runs, rarest="min(struct(uses, first)) OVER (PARTITION BY doc_id, text_hash, run)")
     return aggregate(
         extend(traced, source="explode(array_distinct(array(rarest.first, first)))"),
         ["doc_id", "text_hash", "run", "source"],
         "sort_array(collect_set(struct(ordinal, line.number, line.chars, line.hash))) AS lines",
-        "min(holders) FILTER (WHERE first = source) AS holders",
-        "collect_set(certain) FILTER (WHERE first = source) AS certain",
+        "min(uses) FILTER (WHERE first = source) AS uses",
+        "collect_set(lead) FILTER (WHERE first = source) AS leads",
     ).selectExpr(
         "source.doc_id AS source_id",
         "source.text_hash AS source_hash",
-        f"pmod(xxhash64(doc_id, text_hash), ceil(holders / {_RUNS_PER_SHARE})) AS share",
+        f"pmod(xxhash64(doc_id, text_hash), ceil(uses / {_RUNS_PER_SHARE})) AS share",
         "array(doc_id, text_hash, source.doc_id) AS pair",
         "lines.ordinal AS ordinals",
         "lines.number AS numbers",
         "lines.chars AS chars",
         "lines.hash AS hashes",
-        "certain",
+        "leads",
     )
 
 
@@ -140,9 +187,9 @@ class Source:
         for place, line in enumerate(lines):
             self._places[line].append(place)
 
-    def patience_diff(self, later: Sequence, start: int, end: int) -> list[tuple[int, int]]:
-        """Align ``later[start:end]`` with this document; returns rising ``(index, place)`` pairs of equal lines."""
-        matches, pending = [], [(start, end, 0, len(self.lines))]
+    def patience_diff(self, later: Sequence, start: int, end: int, low: int = 0) -> list[tuple[int, int]]:
+        """Align ``later[start:end]`` with this document from ``low`` on, as rising ``(index, place)`` pairs."""
+        matches, pending = [], [(start, end, low, len(self.lines))]
         while pending:
             start, end, low, high = pending.pop()
             while start < end and low < high and later[start] == self.lines[low]:
@@ -184,6 +231,14 @@ def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return rising[::-1]
 
 
+def _aligned(source: Source, run: dict, start: int, end: int, low: int = 0) -> list[tuple[int, int]]:
+    """What one diff matches of a run, as the index ranges that are unbroken in both documents."""
+    matches = enumerate(source.patience_diff(run["hashes"], start, end, low))
+    drifts = [((place - count, run["ordinals"][index] - count), index) for count, (index, place) in matches]
+    stretches = ([index for _, index in group] for _, group in itertools.groupby(drifts, lambda drift: drift[0]))
+    return [(indexes[0], indexes[-1] + 1) for indexes in stretches]
+
+
 def _common_blocks(source: Source, run: dict, min_block_chars: int) -> Iterator[tuple[int, int]]:
     """The long enough stretches of a run that are unbroken in both documents, as index ranges.
 
@@ -193,10 +248,7 @@ def _common_blocks(source: Source, run: dict, min_block_chars: int) -> Iterator[
     pending = [(0, len(run["hashes"]))]
     while pending:
         start, end = pending.pop()
-        matches = enumerate(source.patience_diff(run["hashes"], start, end))
-        drifts = [((place - count, run["ordinals"][index] - count), index) for count, (index, place) in matches]
-        stretches = ([index for _, index in group] for _, group in itertools.groupby(drifts, lambda drift: drift[0]))
-        blocks = [(indexes[0], indexes[-1] + 1) for indexes in stretches]
+        blocks = _aligned(source, run, start, end)
         blocks = [(first, last) for first, last in blocks if sum(run["chars"][first:last]) >= min_block_chars]
         if not blocks:
             continue
@@ -209,17 +261,20 @@ def _common_blocks(source: Source, run: dict, min_block_chars: int) -> Iterator[
 
 
 def _repeats(source: Source, run: dict, min_block_chars: int) -> Iterator[tuple[int, int]]:
-    """The blocks that the diff finds, and then those that it left although the index is ``certain`` of them."""
+    """The blocks that diffs of the whole run find, and then those that a diff finds for each lead that is left.
+
+    A diff pairs each line once. Where the source uses lines several times, it may pair them outside their block.
+    """
     covered = set()
     for first, last in _common_blocks(source, run, min_block_chars):
         covered.update(range(first, last))
         yield first, last
-    for start, end in sorted(run["certain"]):
-        first = bisect_left(run["ordinals"], start)
-        block = range(first, first + end - start + 1)
-        if not covered.issuperset(block):
-            covered.update(block)
-            yield block.start, block.stop
+    for ordinal, size, place in sorted(run["leads"]):
+        start = bisect_left(run["ordinals"], ordinal)
+        block = (start, start + size)
+        if not covered.issuperset(range(*block)) and block in _aligned(source, run, *block, place):
+            covered.update(range(*block))
+            yield block
 
 
 def _aligner(target: pa.StructScalar, min_block_chars: int) -> Callable[[pa.StructArray], Iterator[tuple]]:

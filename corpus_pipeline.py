@@ -1,7 +1,7 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 A stage takes the session, the documents that the stage before it kept and the data folder. All but the last return
-the columns that they were given.
+the columns that they were given, whatever their names. Every stage makes an empty table of an empty one.
 """
 
 from __future__ import annotations
@@ -22,14 +22,20 @@ from coldaisle.session import shared_dir
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. Without any labels to learn from, all stay."""
+    """Drop the documents that the classifier rejects. Without any labels to learn from, all stay.
+
+    A null text is scored as an empty one, and repeated rows share their fate.
+    """
     measured = with_statistics(docs.selectExpr("doc_id", "text", "struct(*) AS document"))
     scored = score_quality(measured, queries.corpus_quality_model(measured, sf_dir))
     return scored.where(scored.score >= queries.QUALITY_THRESHOLD).select("document.*")
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated blocks of lines and update ``n_chars``. A document goes only if that leaves it blank."""
+    """Delete repeated blocks of lines and update ``n_chars``. A document goes only if that leaves it blank.
+
+    Null and empty texts and rows without an id stay as they are. Rows with the same id do not repeat each other.
+    """
     removed = spare_name(docs, "removed")
     cleaned = drop_repeated_lines(docs, count_as=removed).where(rf"{removed} = 0 OR text RLIKE r'\S'").drop(removed)
     return extend(cleaned, n_chars="CAST(length(text) AS bigint)") if "n_chars" in docs.columns else cleaned
@@ -41,7 +47,10 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that the sources meet their weights. Repeats keep their id."""
+    """Take each document never, once or twice, so that the sources meet their weights. Repeats keep their id.
+
+    A null source is a source of its own, and a null text has no words.
+    """
     weights = cyclic_weights(docs, queries.SOURCE_WEIGHTS)
     return apply_mix(docs, plan_mix(docs, weights, queries.MIX_BUDGET, queries.MAX_EPOCHS))
 

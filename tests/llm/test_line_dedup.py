@@ -3,6 +3,9 @@
 import itertools
 import random
 
+import pytest
+
+from coldaisle.llm import line_dedup
 from coldaisle.llm.line_dedup import Source, drop_repeated_lines, repeated_blocks
 from coldaisle.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
@@ -51,12 +54,31 @@ def test_the_rarest_line_leads_to_the_source_of_a_run(spark):
     assert values_of(repeated_blocks(documents), "doc_id", "source_id", "first_line", "last_line") == [(4, 3, 1, 4)]
 
 
-def test_short_lines_go_if_many_documents_hold_them(spark):
+def test_short_headers_and_footers_go(spark):
     own = [prose(seed, 9) for seed in range(100, 105)]
     documents = [["Read more", *(["Yes."] if n < 2 else []), line, "Advertisement"] for n, line in enumerate(own)]
     assert cleaned(spark, *documents) == [documents[0], ["Yes.", own[1]], *([line] for line in own[2:])]
 
 
+@pytest.mark.parametrize("count", [5, 5000])
+def test_everyday_short_lines_stay_however_many_documents_hold_them(spark, count):
+    def function(n: int) -> list[str]:
+        return [f"int f{n}(int x)", "{", f"if (x) return {n};", "else", f"return -{n};", "}"]
+
+    def interview(n: int) -> list[str]:
+        return [f"Interview {n}", f"Are you number {n}?", "Yes.", f"Thank you, {n}.", f"End of part {n}"]
+
+    for documents in (list(map(function, range(count))), list(map(interview, range(count)))):
+        assert cleaned(spark, *documents) == documents
+
+
+def test_nothing_goes_that_the_diff_has_not_matched(spark, monkeypatch):
+    documents = [["Read more", A, prose(seed, 9), "Home page", "Products", "Contact"] for seed in (7, 7, 8, 9, 10)]
+    assert cleaned(spark, *documents) == [documents[0], [], *([lines[2]] for lines in documents[2:])]
+    monkeypatch.setattr(line_dedup, "Source", type("Blind", (Source,), {"patience_diff": lambda *_: []}))
+    assert cleaned(spark, *documents) == documents
+
+
 def test_blocks_of_short_lines_go_wherever_each_line_came_first(spark):
     menu = ["Home page", "Products", "Contact"]
     earlier = [[A, menu[0]], [B, menu[1]], [C, menu[2], "End."], menu]
@@ -76,7 +98,7 @@ def test_exactly_the_lines_of_common_blocks_are_found_in_tangled_texts(spark):
             if block in known and (sum(map(len, block)) >= 20 or document in documents[:doc_id]):
                 expected.update((doc_id, number) for number in range(i, j))
         known.update(blocks.values())
-    found = repeated_blocks(corpus(spark, map("\n".join, documents)), min_holders=len(documents) + 1)
+    found = repeated_blocks(corpus(spark, map("\n".join, documents)))
     spans = values_of(found, "doc_id", "first_line", "last_line")
     assert {(doc_id, number) for doc_id, first, last in spans for number in range(first, last + 1)} == expected
 
