@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import even_slices, unite
 from coldaisle.llm.small_world import SmallWorld
-from coldaisle.llm.vectors import as_matrix, common_dimension, usable_vectors
+from coldaisle.llm.vectors import as_matrix, dimensions, usable_vectors
 from coldaisle.operators.graph import connected_components
-from coldaisle.operators.relational import aggregate, extend
+from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.session import materialize
 
 _FOUND = "vertex bigint, anchor bigint, n_links bigint, beam bigint, recall double"
@@ -54,10 +54,23 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
     Returns for every row ``vec_id``, ``n_links`` (other ids linked directly), ``component_id`` (the smallest id that
     links reach) and ``kept``, with the widest ``beam`` and the lowest ``audited_recall`` of the run.
 
-    Vectors that ``usable_vectors`` leaves out link with nothing and are kept; a null id is its own component. Rows
-    with the same id count as one vector and get the same result. Other columns are ignored.
+    A vector is compared with those of its own length. Vectors that ``usable_vectors`` leaves out link with nothing and
+    are kept; a null id is its own component. Rows with the same id count as one vector and get the same result. Other
+    columns are ignored.
     """
-    dimension = common_dimension(vectors)
+    results, audits = zip(*(_groups(vectors, length, threshold, search) for length in dimensions(vectors)))
+    beam, recall = stack(*audits).selectExpr("max(beam)", "min(recall)").first()
+    return (
+        vectors.select("vec_id")
+        .join(stack(*results), "vec_id", "left")
+        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
+        .selectExpr("*", "vec_id <=> component_id AS kept")
+        .withColumns({"beam": F.lit(beam).cast("bigint"), "audited_recall": F.lit(recall).cast("double")})
+    )
+
+
+def _groups(vectors: DataFrame, dimension: int, threshold: float, search: GraphSearch) -> tuple[DataFrame, DataFrame]:
+    """The links and the component of each vector of one length, and what the searches reported."""
     members = materialize(usable_vectors(vectors, dimension))
     distinct = materialize(aggregate(members, ["embedding"], "min(vec_id) AS vertex", "count(*) AS copies"))
     rows_per_shard = max(1, min(search.shard_rows, search.shard_values // max(dimension, 1)))
@@ -71,20 +84,13 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
     meetings = meetings.repartitionByRange(math.comb(shards + 1, 2), "pair").groupBy("pair")
     found = materialize(meetings.applyInArrow(lambda pair: _link(pair, threshold, search), _FOUND))
 
-    beam, recall = found.selectExpr("max(beam)", "min(recall)").first()
     degrees = aggregate(found, ["vertex"], "sum(n_links) AS n_links")
     components = connected_components(found.selectExpr("vertex AS source", "anchor AS target"))
     groups = distinct.join(degrees, "vertex", "left").join(components, "vertex", "left")
     results = members.join(groups, "embedding").selectExpr(
         "vec_id", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component, vertex) AS component"
     )
-    return (
-        vectors.select("vec_id")
-        .join(results, "vec_id", "left")
-        .selectExpr("vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component, vec_id) AS component_id")
-        .selectExpr("*", "vec_id <=> component_id AS kept")
-        .withColumns({"beam": F.lit(beam).cast("bigint"), "audited_recall": F.lit(recall).cast("double")})
-    )
+    return results, found
 
 
 @dataclass(frozen=True)

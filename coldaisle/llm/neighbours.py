@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import even_slices
 from coldaisle.llm.frames import probe
-from coldaisle.llm.vectors import as_lists, as_matrix, common_dimension, usable_vectors
+from coldaisle.llm.vectors import as_lists, as_matrix, dimensions, usable_vectors
 from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.operators.sequences import with_sums_on_both_sides
 from coldaisle.session import materialize
@@ -54,14 +54,31 @@ def nearest_neighbours(
     measured on as many others; if there are not that many, it is the exact recall over all queries.
     The curves are scaled to ``fit_rows`` sampled vectors and then order all of them.
 
-    A query never finds its own id, and ties go to the smaller id. ``usable_vectors`` says which rows take part on
-    either side and what becomes of repeated ids. Other columns are ignored. Without usable rows the result is empty.
+    A query searches the vectors of its own length. It never finds its own id, and ties go to the smaller id.
+    ``usable_vectors`` says which rows take part on either side and what becomes of repeated ids. Other columns are
+    ignored. Without usable rows the result is empty.
     """
-    dimension = common_dimension(vectors)
+    settings = (k, curves, target_recall, min_window, audit_queries, fit_rows, page_rows, seed)
+    spaces = ((usable_vectors(vectors, length), usable_vectors(queries, length)) for length in dimensions(vectors))
+    return stack(*(_search(*space, *settings) for space in spaces))
+
+
+def _search(
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int,
+    curves: int,
+    target_recall: float,
+    min_window: int,
+    audit_queries: int,
+    fit_rows: int,
+    page_rows: int,
+    seed: int,
+) -> DataFrame:
     # Of identical vectors, only the first few can ever be an answer, so they stand for the rest.
-    rows = extend(usable_vectors(vectors, dimension), copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
+    rows = extend(vectors, copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
     rows = materialize(rows.where(f"copy <= {k + 1}").drop("copy"))
-    queries = materialize(usable_vectors(queries, dimension))
+    queries = materialize(queries)
     audited = _sample(queries, 2 * audit_queries)
     if not len(audited):
         return vectors.sparkSession.createDataFrame([], _RESULT)

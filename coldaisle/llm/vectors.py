@@ -12,18 +12,19 @@ from coldaisle.operators.relational import aggregate
 _USABLE = "vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0)"
 
 
-def common_dimension(vectors: DataFrame) -> int:
-    """The most frequent length among the usable vectors, the smaller on a tie, or 0 if there are none."""
-    return vectors.where(_USABLE).selectExpr("coalesce(mode(size(embedding), true), 0)").first()[0]
+def dimensions(vectors: DataFrame) -> list[int]:
+    """The lengths of the usable vectors, or just 0 if there are none. Each length is a space of its own."""
+    lengths = vectors.where(_USABLE).selectExpr("size(embedding)").distinct()
+    return sorted(length for (length,) in lengths.collect()) or [0]
 
 
 def usable_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
-    """One ``embedding`` for each ``vec_id``, the smallest if it has several.
+    """Each ``vec_id`` whose ``embedding``, the smallest if it has several, has this length.
 
-    Left out are null ids and vectors that are null, zero, of another length or hold a null or non-finite component.
+    Left out are null ids and vectors that are null, zero or hold a null or non-finite component.
     """
-    usable = vectors.where(f"size(embedding) = {dimension} AND {_USABLE}")
-    return aggregate(usable, ["CAST(vec_id AS bigint) AS vec_id"], "min(embedding) AS embedding")
+    each = aggregate(vectors.where(_USABLE), ["CAST(vec_id AS bigint) AS vec_id"], "min(embedding) AS embedding")
+    return each.where(f"size(embedding) = {dimension}")
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -25,7 +25,7 @@ ODD_TEXTS = [
 ]
 
 # Vectors that take part in nothing.
-UNUSABLE_VECTORS = [None, [], [0.0] * 16, [1.0] * 15 + [None], [1.0] * 15 + [np.nan], [1.0] * 15 + [-np.inf], [1.0] * 3]
+UNUSABLE_VECTORS = [None, [], [0.0] * 16, [1.0] * 15 + [None], [1.0] * 15 + [np.nan], [1.0] * 15 + [-np.inf]]
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyz") -> str:

@@ -59,3 +59,9 @@ def test_unusable_vectors_link_with_nothing_and_repeated_rows_agree(spark):
     expected = [(None, 0, None, True), *[(1, 1, 1, True)] * 2, (2, 1, 1, False), (3, 0, 3, True)]
     assert values_of(embedding_groups(table), *COLUMNS) == expected + [(key, 0, key, True) for key, _ in unusable]
     assert embedding_groups(table.limit(0)).isEmpty()
+
+
+def test_vectors_of_a_rarer_length_link_with_each_other(spark):
+    table = embeddings(spark, enumerate([[1, 0], [0, 1], [-1, 0], [1, 2, 3], [2, 4, 6]]))
+    alone = [(key, 0, key, True) for key in range(3)]
+    assert values_of(embedding_groups(table), *COLUMNS) == [*alone, (3, 1, 3, True), (4, 1, 3, False)]

@@ -85,3 +85,9 @@ def test_unusable_rows_take_no_part_and_repeats_count_once(spark):
     alone = table.where("vec_id = 0")
     assert nearest_neighbours(alone, alone).isEmpty()
     assert nearest_neighbours(table.limit(0), table).dtypes == nearest_neighbours(alone, alone).dtypes
+
+
+def test_each_length_is_searched_on_its_own(spark):
+    table = embeddings(spark, enumerate([[1, 0], [2, 0], [4, 0], [1, 1, 1], [1, 1, 3], [5]]))
+    found = values_of(nearest_neighbours(table, table, k=1), "query_id", "vec_id", "score")
+    assert found == [(0, 1, 1.0), (1, 0, 1.0), (2, 1, 2.0), (3, 4, 2.0), (4, 3, 2.0)]
