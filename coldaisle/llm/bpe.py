@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import heapq
 import itertools
+import math
 import zlib
 from array import array
 from collections import defaultdict
@@ -41,11 +42,15 @@ from coldaisle.operators.relational import aggregate
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_VOCABULARY = 1_000_000
 BLOCK_BYTES = 12 << 20
+# There is a shard of the words for this much text, so a task's share of them does not grow with the corpus.
+TEXT_BYTES_PER_SHARD = 512 << 20
 
 _ID_COLUMNS = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("packed_ids", BinaryType())])
 _DECODED = StructField("decoded", BinaryType())
+_ANSWERS = "block bigint, shard bigint, lengths binary, ids binary"
 _WORDS_PER_BATCH = 1 << 17
 _IDS_PER_BLOCK = 1 << 20
+_PACKET_BYTES_AT_ONCE = 4 << 20
 _ROW_BYTES = 128
 
 
@@ -103,9 +108,10 @@ def round_trip(
 def _blocks_with_ids(documents: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], block_bytes: int) -> DataFrame:
     """Each block of ``documents`` with the ``answers`` that hold its words' ids."""
     spark = documents.sparkSession
-    shards = shuffle_partitions(spark)
     rows = documents.select(F.struct(*keep).alias("document"), F.expr(TEXT_BYTES).alias("text"))
     document = rows.schema["document"].dataType
+    (text_bytes,) = rows.selectExpr("coalesce(sum(length(text)), 0)").first()
+    shards = max(shuffle_partitions(spark), math.ceil(text_bytes / TEXT_BYTES_PER_SHARD))
 
     explode = partial(_explode_words, pattern=vocabulary.pattern, shards=shards, block_bytes=block_bytes)
     layout = StructType.fromDDL(_Block.COLUMNS).add("documents", ArrayType(document))
@@ -114,9 +120,11 @@ def _blocks_with_ids(documents: DataFrame, vocabulary: Vocabulary, keep: Sequenc
 
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
     words = blocks.selectExpr("block", "inline(words)").repartition(shards, "shard")
-    encoded = words.groupBy("shard").applyInArrow(
-        lambda shard: _encode_shard(shard, ranks.value), "block bigint, shard bigint, lengths binary, ids binary"
-    )
+
+    def encode_shard(packets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_shard(packets, ranks.value)
+
+    encoded = words.groupBy("shard").applyInArrow(encode_shard, _ANSWERS)
     answers = aggregate(encoded, ["block"], "sort_array(collect_list(struct(shard, lengths, ids))) AS answers")
     return blocks.drop("words").join(answers.hint("merge"), "block", "left")
 
@@ -219,15 +227,20 @@ def _explode_words(
         yield block.as_row(shards)
 
 
-def _encode_shard(packets: pa.Table, ranks: Mapping[bytes, int]) -> pa.Table:
-    """Merge each distinct word of a shard once, and answer every block's packet with the ids of its words."""
-    asked = [_unpack_words(packet) for packet in packets.to_pylist()]
-    words = pa.concat_arrays(asked).dictionary_encode()
-    encoded = pa.array((merge_bytes(word.as_py(), ranks) for word in words.dictionary), pa.list_(pa.int32()))
-    bounds = itertools.pairwise(offsets(list(map(len, asked))))
-    answers = (encoded.take(words.indices[start:end]) for start, end in bounds)
-    lengths, ids = zip(*((_pack(answer.value_lengths()), _pack(answer.flatten())) for answer in answers))
-    return pa.table({"block": packets["block"], "shard": packets["shard"], "lengths": lengths, "ids": ids})
+def _encode_shard(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Answer every block's packet with the ids of its words. Only the shard's distinct words are kept, merged once."""
+    known, encoded = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
+    for batch in batches:
+        for rows in slices(pc.binary_length(batch["bytes"]).to_numpy(), _PACKET_BYTES_AT_ONCE):
+            packets = batch[rows]
+            asked = [_unpack_words(packet) for packet in packets.to_pylist()]
+            words = pa.concat_arrays([known, *asked]).dictionary_encode()
+            merged = (merge_bytes(word.as_py(), ranks) for word in words.dictionary[len(known) :])
+            bounds = itertools.pairwise(len(known) + offsets(list(map(len, asked))))
+            known, encoded = words.dictionary, pa.concat_arrays([encoded, pa.array(merged, encoded.type)])
+            answers = (encoded.take(words.indices[start:end]) for start, end in bounds)
+            lengths, ids = zip(*((_pack(answer.value_lengths()), _pack(answer.flatten())) for answer in answers))
+            yield packets.select(["block", "shard"]).append_column("lengths", lengths).append_column("ids", ids)
 
 
 def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,11 +70,26 @@ def test_each_distinct_word_is_merged_once_in_the_whole_corpus(spark, vocabulary
         return merge_bytes(word, ranks)
 
     monkeypatch.setattr(bpe, "merge_bytes", counting)
+    monkeypatch.setattr(bpe, "_PACKET_BYTES_AT_ONCE", 1)
     documents = corpus(spark, ["one two two three two"] * 2000, partitions=5)
     assert len(rows_of(encode(documents, vocabulary, block_bytes=1))) == 2000
     assert merges.value == 3
 
 
+def test_a_larger_corpus_gets_more_shards_at_the_same_shuffle_setting(spark, vocabulary, library_ids, monkeypatch):
+    shards, encode_shard = spark.sparkContext.accumulator(0), bpe._encode_shard
+
+    def counting(packets, ranks: dict):
+        shards.add(1)
+        return encode_shard(packets, ranks)
+
+    texts = [prose(seed, 200) for seed in range(10)]
+    monkeypatch.setattr(bpe, "_encode_shard", counting)
+    monkeypatch.setattr(bpe, "TEXT_BYTES_PER_SHARD", sum(map(len, texts)) / 19.5)
+    encoded = values_of(encode(corpus(spark, texts), vocabulary), "doc_id", "token_ids")
+    assert encoded == list(enumerate(map(library_ids, texts))) and shards.value == 20
+
+
 def test_tables_without_words_or_rows(spark, vocabulary):
     blank = decode(encode(corpus(spark, [None, ""]), vocabulary), vocabulary)
     assert values_of(blank, "doc_id", "token_ids", "decoded") == [(0, [], b""), (1, [], b"")]
