@@ -16,10 +16,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coldaisle.functions.text import literal
-from coldaisle.llm.frames import attach
-from coldaisle.operators.relational import aggregate, broadcast_if_small, extend
+from coldaisle.llm.frames import attach, shuffle_partitions
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once
 from coldaisle.session import materialize
 
 TERM_KIND = "term"
@@ -29,6 +30,7 @@ _TERM = r"[\p{L}\p{M}\p{N}]++"
 _TEXT = "coalesce(text, '')"
 _LONGEST_PREFIX = 4
 _PAGE = 256
+_CIRCLES_PER_TILE = 64
 
 
 @dataclass(frozen=True)
@@ -189,8 +191,13 @@ def _co_occurrences(documents: DataFrame, mentioning: DataFrame, min_contexts: i
     members = materialize(aggregate(holdings.join(entities, "entity"), ["text_hash", "rows"], circles))
     texts = documents.selectExpr("text", "xxhash64(text) AS text_hash")
     texts = texts.join(broadcast_if_small(members, "32 * size(circles)"), "text_hash").dropDuplicates(["text_hash"])
-    terms = texts.selectExpr("rows", "circles", f"explode({_terms_of('text')}) AS term")
-    pairs = terms.selectExpr("rows", "term", "inline(circles)")
+    starts = f"sequence(1, size(circles), {_CIRCLES_PER_TILE})"
+    tiles = extend_once(texts, terms=_terms_of("text")).selectExpr(
+        "rows", "terms", f"explode(transform({starts}, start -> slice(circles, start, {_CIRCLES_PER_TILE}))) AS tile"
+    )
+    # A directory page has thousands of circles. A tile is small beside its work, so Spark must not merge partitions.
+    spread = tiles.repartition(shuffle_partitions(documents.sparkSession), F.xxhash64("terms", "tile"))
+    pairs = spread.selectExpr("rows", "tile", "explode(terms) AS term").selectExpr("rows", "term", "inline(tile)")
     counts = aggregate(pairs, ["circle", "mentioners", "term"], "sum(rows) AS rows", "count(*) AS witnesses")
 
     repeated = mentions.join(entities, "entity").where("contexts > mentioners")

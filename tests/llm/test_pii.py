@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -122,6 +123,30 @@ def test_a_term_comes_with_an_entity_anywhere_in_a_text(spark):
     ]
 
 
+def test_disclosure_equals_its_formula_for_every_term_and_entity(spark):
+    rng, people, texts = random.Random(2), range(150), []
+    for number in range(900):
+        named = rng.sample(people, rng.choice([0, 1, 1, 2]))
+        words = [f"text{number}", *(f"word{rng.randrange(60)}" for _ in range(5)), f"name{rng.randrange(900)}"]
+        words += [f"name{person}" for person in named if rng.random() < 0.8]
+        texts.append(" ".join([*words, *(f"box{person}@mail.example" for person in named)]))
+    # A directory, in which more entities meet the terms than one tile holds.
+    texts.append(" ".join(f"name{person} box{person}@mail.example" for person in people))
+
+    holders = defaultdict(set)
+    for number, text in enumerate(texts):
+        for word in text.split():
+            holders[word].add(number)
+    entities, expected = [holders.pop(word) for word in list(holders) if "@" in word], {}
+    for term, own in holders.items():
+        for mentioners in (mentioners for mentioners in entities if len(own & mentioners) >= 3):
+            information = math.log(len(texts) / len(mentioners))
+            if (disclosure := 1 + math.log(len(own & mentioners) / len(own)) / information) >= 0.9:
+                expected[term] = max(disclosure, expected.get(term, 0))
+    assert 50 < len(expected) < len(people)
+    assert dict(values_of(revealing_terms(corpus(spark, texts)), "term", "disclosure")) == pytest.approx(expected)
+
+
 def test_a_much_copied_text_casts_no_suspicion_on_its_words_elsewhere(spark):
     copies = [f"The {animal} found a lantern at spam@mail.example" for animal in ("fox", "owl", "elk")] * 100
     clean = [f"The {prose(n, 2)} found a {'lantern' if n < 9 else 'seat'} at home" for n in range(900)]
