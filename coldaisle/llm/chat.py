@@ -139,6 +139,13 @@ def render_turns(conversations: DataFrame) -> DataFrame:
     return extend(conversations, rendered=f"concat_ws('', transform(turns, turn -> {turn}))")
 
 
+def format_transcripts(transcripts: DataFrame) -> DataFrame:
+    """Add ``turns`` and ``rendered`` to every transcript, learning from the rows that have ``openings``, if any do."""
+    has_examples = "openings" in transcripts.columns
+    model = fit_transcript_model(transcripts.where("openings IS NOT NULL")) if has_examples else None
+    return render_turns(parse_transcripts(transcripts, model))
+
+
 def _turns(lines: list[str], model: TranscriptModel) -> list[tuple[str, str]]:
     if not (observed := _observe(lines)):
         return []

@@ -33,7 +33,8 @@ def collapse_periodic_runs(documents: DataFrame, min_length: int = 12, runs_as:
     """
     found = spare_name(documents, "found")
     examined = documents.withColumn(found, over_texts(partial(_examine, min_length=min_length), _FINDINGS))
-    return extend(examined, text=f"coalesce(CAST({found}.text AS string), text)", **{runs_as: f"{found}.runs"}).drop(found)
+    outcome = {"text": f"coalesce(CAST({found}.text AS string), text)", runs_as: f"{found}.runs"}
+    return extend(examined, **outcome).drop(found)
 
 
 class BasicFactors:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.folders import escape_glob
 from coldaisle.functions.text import literal
 from coldaisle.llm.bpe import Vocabulary, round_trip
+from coldaisle.llm.chat import format_transcripts
 from coldaisle.llm.embedding_dedup import embedding_groups
 from coldaisle.llm.filter_audit import audit_filters, mark_copies
 from coldaisle.llm.language import fit_languages, identify_languages
@@ -73,6 +74,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, table: str = "transcripts") -> DataFrame:
+    """Recover the turns of each raw chat ``text`` in a table, and render them in the canonical layout."""
+    return format_transcripts(read_table(spark, data_dir, table)).drop("text", "openings")
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str, query_every: int = 100, k: int = 10) -> DataFrame:
     """Find the nearest embeddings of each row whose id is divisible by ``query_every``."""
     embeddings = read_table(spark, data_dir, "embeddings")

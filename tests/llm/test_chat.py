@@ -1,11 +1,19 @@
 """Parsing transcripts and rendering their turns. All dialogues here are made up."""
 
 import itertools
+import random
 
 import numpy as np
 import pytest
 
-from coldaisle.llm.chat import TranscriptModel, fit_transcript_model, parse_transcripts, render_turns
+from coldaisle.llm.chat import (
+    TranscriptModel,
+    fit_transcript_model,
+    format_transcripts,
+    parse_transcripts,
+    render_turns,
+)
+from coldaisle.llm.queries import formatted_chats
 from tests.llm.support import corpus, prose, with_clashing
 from tests.support import values_of
 
@@ -87,3 +95,28 @@ def test_very_long_repeated_and_no_transcripts(spark):
     untrained = fit_transcript_model(spark.createDataFrame([], EXAMPLES))
     assert np.array_equal(untrained.transitions, TranscriptModel.from_counts().transitions)
     assert render_turns(parse_transcripts(corpus(spark, []), untrained)).isEmpty()
+
+
+def test_the_job_renders_a_long_conversation_as_one_row_and_adds_no_text(spark, tmp_path):
+    turns = [(("user", "assistant")[number % 2], prose(number, 6)) for number in range(600)]
+    transcript = "\n".join(f"{role.title()}: {content}" for role, content in turns)
+    corpus(spark, [transcript, None]).write.parquet(f"{tmp_path}/transcripts.parquet")
+    rendered = "".join(f"<|im_start|>{role}\n{content}<|im_end|>\n" for role, content in turns)
+    assert values_of(formatted_chats(spark, str(tmp_path)), "doc_id", "rendered") == [(0, rendered), (1, "")]
+
+
+def test_held_out_dialogues_are_recovered_although_markers_are_lost_and_quoted(spark):
+    rng, rows, dialogues = random.Random(0), [], []
+    for number in range(500):
+        markers, lines, openings = rng.choice([("User: ", "Assistant: "), ("[CUSTOMER] ", "[AGENT] ")]), [], []
+        dialogues.append([])
+        for turn in range(rng.randint(2, 8)):
+            role, quoted = ("user", "assistant")[turn % 2], ["> User: as I wrote before"] * (rng.random() < 0.05)
+            said = [prose(rng.random(), 8), *quoted]
+            openings.append((len(lines), role))
+            lines += [markers[turn % 2] * (rng.random() > 0.1) + said[0], *said[1:], ""]
+            dialogues[-1].append({"role": role, "content": "\n".join(said)})
+        rows.append((number, "\n".join(lines), openings if number % 5 else None))
+    transcripts = spark.createDataFrame(rows, "id int, text string, openings array<struct<line: int, role: string>>")
+    held_out = values_of(format_transcripts(transcripts).where("openings IS NULL"), "id", "turns")
+    assert sum(turns == dialogues[number] for number, turns in held_out) >= 90

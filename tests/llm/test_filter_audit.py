@@ -37,14 +37,15 @@ def audit_by_brute_force(rows: list[dict], names: list[str], part: str) -> list[
 def test_every_step_of_every_order_with_null_verdicts_and_clashing_names(spark, names):
     rng, flags = random.Random(0), [*names, "removed"]
     rows = [
-        {"part": rng.choice(["web", "web", "", None]), **{name: rng.choice([True, False, False, None]) for name in flags}}
+        {"part": rng.choice(["web", "web", "", None]), **{name: rng.choice([True, False, None]) for name in flags}}
         for _ in range(400)
     ]
     rows.append({"part": "clean", **dict.fromkeys(flags, False)})
     documents = spark.createDataFrame(rows, ", ".join(["part string", *(f"{name} boolean" for name in flags)]))
     audit = audit_filters(documents, {name: name for name in names}, "part", {"prized": "removed"}, separator=">")
     parts = {part: [row for row in rows if (row["part"] or "") == part] for part in ("web", "", "clean")}
-    assert_same_rows(rows_of(audit), [row for part, own in parts.items() for row in audit_by_brute_force(own, names, part)])
+    expected = [row for part, own in parts.items() for row in audit_by_brute_force(own, names, part)]
+    assert_same_rows(rows_of(audit), expected)
 
 
 def test_an_empty_table_has_no_parts_and_too_many_filters_are_refused(spark):
@@ -61,7 +62,8 @@ def test_only_a_smaller_id_makes_a_copy(spark):
 
 
 def test_the_job_matches_its_sql(spark, data_dir):
-    assert_same_rows(rows_of(filter_interactions(spark, data_dir)), run_sql(plain_sql(filter_interactions), data_dir, TABLES))
+    expected = run_sql(plain_sql(filter_interactions), data_dir, TABLES)
+    assert_same_rows(rows_of(filter_interactions(spark, data_dir)), expected)
 
 
 def test_the_job_at_the_limits_of_its_filters(spark, tmp_path):
@@ -72,7 +74,8 @@ def test_the_job_at_the_limits_of_its_filters(spark, tmp_path):
     limits = [numbered(49, 49), numbered(50, 50), numbered(100, 64), numbered(100, 65), *shouting, prose(1, 60) + "|"]
     rows = [*ODD_TEXTS, *({"text": text, "source": "limits"} for text in [*limits, limits[1]])]
     corpus(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    labels = spark.createDataFrame([(0, 1, None), (7, 1, 1), (9, None, 1), (99, 1, 1)], "doc_id long, quality int, toxic int")
+    labelled = [(0, 1, None), (7, 1, 1), (9, None, 1), (99, 1, 1)]
+    labels = spark.createDataFrame(labelled, "doc_id bigint, quality int, toxic int")
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     audit = filter_interactions(spark, str(tmp_path))
     assert_same_rows(rows_of(audit), run_sql(plain_sql(filter_interactions), str(tmp_path), TABLES))

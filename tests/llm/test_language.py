@@ -11,7 +11,7 @@ from coldaisle.llm import language
 from coldaisle.llm.language import ProfileEncoder, fit_languages, identify_languages
 from coldaisle.llm.queries import document_languages
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
-from tests.support import read_table, rows_of, values_of
+from tests.support import assert_same_rows, read_table, rows_of, values_of
 
 # Two made-up languages with different letters.
 EXAMPLES = [
@@ -68,3 +68,10 @@ def test_too_many_languages_are_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
     with pytest.raises(ValueError, match="languages"):
         fit_languages(corpus(spark, EXAMPLES))
+
+
+def test_held_out_languages_are_not_learned_from(spark, data_dir, tmp_path):
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    relabelled = "if(crc32(string(doc_id)) % 5 = 0, 'made up', lang) AS lang"
+    documents.selectExpr("doc_id", "text", relabelled).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(rows_of(document_languages(spark, str(tmp_path))), rows_of(document_languages(spark, data_dir)))

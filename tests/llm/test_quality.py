@@ -4,10 +4,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from coldaisle.llm import quality
 from coldaisle.llm.quality import STATISTICS, FourierMap, fit_quality, isotonic_steps, score_quality, with_statistics
 from coldaisle.llm.queries import document_quality
 from tests.llm.support import ODD_TEXTS, corpus, prose, with_clashing
-from tests.support import read_table, rows_of, values_of
+from tests.support import assert_same_rows, read_table, rows_of, values_of
 
 
 def test_fourier_features_approximate_the_gaussian_kernel():
@@ -72,3 +73,26 @@ def test_without_both_classes_every_text_gets_one_score(spark, label, score):
     measured = with_statistics(corpus(spark, ODD_TEXTS))
     model = fit_quality(measured.selectExpr("statistics", f"CAST({label} AS int) AS label"))
     assert set(values_of(score_quality(measured, model), "score")) == {score}
+
+
+def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality) AS quality"
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
+    assert_same_rows(rows_of(document_quality(spark, str(tmp_path))), rows_of(document_quality(spark, data_dir)))
+
+
+def test_calibration_sees_the_scores_of_fits_without_each_example(spark):
+    rng = np.random.default_rng(1)
+    features, labels, ridge = rng.uniform(size=(30, 4)), rng.integers(2, size=30).astype(float), np.eye(4)
+
+    def fitted(rows: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(features[rows].T @ features[rows] + ridge, features[rows].T @ labels[rows])
+
+    examples = spark.createDataFrame(pa.table({"statistics": features.tolist(), "label": labels}))
+    inverse = np.linalg.inv(features.T @ features + ridge)
+    bins = sorted(quality._held_out_bins(examples, np.asarray, fitted(np.arange(30)), inverse))
+    scores = np.sort([features[row] @ fitted(np.arange(30) != row) for row in range(30)])
+    binned = np.split(scores, np.cumsum([count for _, _, count in bins])[:-1])
+    assert [mean for mean, _, _ in bins] == pytest.approx([own.mean() for own in binned])
