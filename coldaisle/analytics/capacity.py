@@ -55,7 +55,7 @@ def _margin_on(day: str) -> str:
 
 
 def _days_until_full(side: int) -> str:
-    """When the line (0) or the band's upper (1) or lower (-1) edge gets there: 0 if it has, and null if it never will."""
+    """When the line (0) or the band's upper (1) or lower (-1) edge gets there: 0 if it has, null if it never will."""
     level, rate = f"(intercept + {side} * {_margin_on('0')})", f"(slope + {side} * flare)"
     return f"CASE WHEN {level} >= {FULL_PERCENT} THEN 0D WHEN {rate} > 0 THEN ({FULL_PERCENT} - {level}) / {rate} END"
 

@@ -81,4 +81,5 @@ def memory_leak_onsets(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, rule: DriftRule = MEMORY_LEAK
 ) -> DataFrame:
     """Detect lasting growth in a server's memory use before it reaches the threshold, and date when it began."""
-    return Store(spark, store_dir).snapshots("drift_anomalies").save(drift_onsets(Estate(spark, data_dir).server_metrics, rule))
+    onsets = drift_onsets(Estate(spark, data_dir).server_metrics, rule)
+    return Store(spark, store_dir).snapshots("drift_anomalies").save(onsets)

@@ -39,7 +39,7 @@ def computed_findings_report(
     """Detect, forecast, correlate and diagnose; publish and store the results; list them beside the reported ones.
 
     A finding's id follows from what it is about, so a rerun adds none. It does bring an incident's progress up to date,
-    and retracts an incident that a late alert has made part of another. That one and its root cause are no longer listed.
+    and retracts an incident that a late alert has made part of another, which takes its root cause off the list too.
     """
     estate, store = Estate(spark, data_dir), Store(spark, store_dir)
     topics = store.log("topics", partition_by=["topic"])
@@ -60,8 +60,9 @@ def computed_findings_report(
     def listed(kind: FindingKind, name: str, *columns: str) -> DataFrame:
         origin = f"IF({_IS_COMPUTED}, 'computed', 'reported') AS origin"
         findings = kind.stored(store)
-        standing = findings.join(retracted, "incident_key", "left_anti") if "incident_key" in findings.columns else findings
-        return standing.selectExpr(
+        if "incident_key" in findings.columns:
+            findings = findings.join(retracted, "incident_key", "left_anti")
+        return findings.selectExpr(
             f"'{name}' AS finding_type", origin, "event_id", f"{kind.time_column} AS found_at", "site_id", *columns
         )
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.analytics.incidents import INCIDENT_GAP
 from coldaisle.functions.json_text import fields_of
-from coldaisle.functions.text import joined_key, stable_uuid
+from coldaisle.functions.text import first_that_holds, joined_key, stable_uuid
 from coldaisle.functions.times import interval, time_bucket
 from coldaisle.operators.relational import aggregate, extend, lookup, stack
 from coldaisle.operators.sequences import with_chain_start
@@ -42,6 +42,7 @@ END"""
 
 _TOTALS = {"started_at": "min", "last_signal_at": "max", "signal_count": "sum"}
 _REPORTED = ["incident_id", "site_id", "state", "merged_into", *_TOTALS, "asset_count"]
+_ALSO_PUBLISHED = ("change", "merged_into", "last_signal_at", "asset_count")
 
 
 class IncidentLifecycle:
@@ -72,7 +73,7 @@ class IncidentLifecycle:
         )
 
     def _parts(self, signals: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """The buckets of new signals and the incidents that they reach, with the ``survivor`` and totals of their chain.
+        """The buckets of new signals and the incidents that they reach, with their chain's ``survivor`` and totals.
 
         A bucket has the ``incident_id`` that its earliest arrival would open. A stored incident has no ``bucket``.
         """
@@ -86,7 +87,8 @@ class IncidentLifecycle:
         ).selectExpr("* EXCEPT (earliest)", "earliest.*")
         if stored is not None:
             gap = interval(self.gap)
-            reach = aggregate(signals, ["site_id"], f"min(observed_at) - {gap} AS since", f"max(observed_at) + {gap} AS until")
+            ends = (f"min(observed_at) - {gap} AS since", f"max(observed_at) + {gap} AS until")
+            reach = aggregate(signals, ["site_id"], *ends)
             current = lookup(stored.where("merged_into IS NULL"), reach, "site_id", "inner")
             near = current.where("last_signal_at >= since AND started_at <= until")
             spans = stack(spans, near.select(*spans.drop("bucket").columns))
@@ -122,6 +124,7 @@ class IncidentLifecycle:
 
     def _publish(self, changes: DataFrame, batch_id: int) -> None:
         """An envelope per changed incident. They are about the site, which keeps a site's in one partition."""
+        kinds = {"retracted": "merged_into IS NOT NULL", "opened": f"opened_by.batch = {batch_id}", "changed": "true"}
         notices = extend(
             changes,
             message_id=stable_uuid(joined_key("incident_id", "merged_into", "signal_count")),
@@ -131,10 +134,9 @@ class IncidentLifecycle:
             incident_key="incident_id",
             status=f"IF(merged_into IS NULL, 'open', '{MERGED}')",
             correlated_event_count="coalesce(signal_count, 0)",
-            change=f"CASE WHEN merged_into IS NOT NULL THEN 'retracted' WHEN opened_by.batch = {batch_id} THEN 'opened' "
-            "ELSE 'changed' END",
+            change=first_that_holds(kinds.items()),
         )
-        envelopes = INCIDENTS.envelopes(notices, SOURCE_SYSTEM, "change", "merged_into", "last_signal_at", "asset_count")
+        envelopes = INCIDENTS.envelopes(notices, SOURCE_SYSTEM, *_ALSO_PUBLISHED)
         self.topics.append(encode(envelopes, "position"), batch_id)
         if self.sink:
             self.sink(self.topics.added_by(batch_id).select("topic", "key", "value"), batch_id)
@@ -153,7 +155,8 @@ def _outcomes(opened: DataFrame, members: DataFrame) -> DataFrame:
 
 def _redirected(stored: DataFrame, parts: DataFrame) -> DataFrame:
     """The incidents that were merged into one that is now merged itself."""
-    moves = parts.where("bucket IS NULL AND incident_id <> survivor").selectExpr("incident_id AS merged_into", "survivor")
+    absorbed = parts.where("bucket IS NULL AND incident_id <> survivor")
+    moves = absorbed.selectExpr("incident_id AS merged_into", "survivor")
     return extend(stored.join(moves, "merged_into"), merged_into="survivor").drop("survivor")
 
 

@@ -32,7 +32,7 @@ def silent_root_causes(
 ) -> DataFrame:
     """Rank the assets behind each incident, so that a switch or host that raised no alert can come first.
 
-    ``score`` is an asset's personalized PageRank from the incident's alerting servers and machines: a provider that many
+    ``score`` is an asset's personalized PageRank from the alerting servers and machines. A provider that many
     of them share gathers more than any one of them.
     """
     estate = Estate(spark, data_dir)

@@ -62,7 +62,7 @@ _FILE_COLUMNS = ("file_id", "arrived_at", "folder", "file_name")
 
 @dataclass(frozen=True)
 class JudgedFeeds:
-    """The blocks of all feed ``files`` with the file's ``error_code``, and the normalized ``records`` that get published."""
+    """The blocks of all ``files`` with their ``error_code``, and the normalized ``records`` that get published."""
 
     files: DataFrame
     records: DataFrame
@@ -148,7 +148,7 @@ class FeedArchive:
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
         rejected = files.where("error_code IS NOT NULL")
-        reports = rejected.where("block = 0").selectExpr("* EXCEPT (block, content)", f"{ERROR_MESSAGE} AS error_message")
+        reports = extend(rejected.where("block = 0").drop("block", "content"), error_message=ERROR_MESSAGE)
         run_together(
             files.sparkSession,
             lambda: self.archive.append(files.where("error_code IS NULL"), batch_id),

@@ -58,7 +58,7 @@ _FAULT = first_that_holds((code, applies) for code, (applies, _) in _FAULTS.item
 
 @dataclass(frozen=True)
 class JudgedUploads:
-    """The blocks of all ``files`` with the file's ``status``, the published ``rows`` and the rejected files' ``errors``."""
+    """The blocks of all ``files`` with their ``status``, the published ``rows`` and the rejected files' ``errors``."""
 
     files: DataFrame
     rows: DataFrame

@@ -66,10 +66,11 @@ class InventoryMerge:
 
         def take_in(batch: DataFrame, batch_id: int) -> None:
             if "reject_reason" in batch.columns:
-                self.unreadable(batch, batch_id)
+                self.unreadable(batch.withColumnRenamed("position", "msg_offset"), batch_id)
             self(batch.where(is_readable), batch_id)
 
-        consume(name, *marking_new(messages, messages.where(is_readable).select("message_id"), take_in), self.store, pace)
+        ids = messages.where(is_readable).select("message_id")
+        consume(name, *marking_new(messages, ids, take_in), self.store, pace)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         """Merge one batch, in which ``is_new`` marks the messages whose id no earlier batch had."""

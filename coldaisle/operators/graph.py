@@ -72,14 +72,14 @@ def personalized_pagerank(
     weight. Otherwise, or if there is none, it restarts at any of its group's seeds. The score is its share of time.
 
     That is in proportion to the expected visits between two restarts, which are pushed outwards one step per pass, for
-    all groups at once and only where they can go. Without cycles the passes end with the longest path and the scores are
+    all groups at once and only where they can go. Without cycles the passes end with the longest path and scores are
     exact. With cycles they end once the visits that are left out cannot add up to ``tolerance``.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping has to lie between 0 and 1, not at {damping}")
     totals = aggregate(edges, ["source"], "sum(weight) AS total")
-    moves = lookup(edges, totals, "source", "inner").selectExpr("source AS vertex", "target", "weight / total AS chance")
-    moves = materialize(moves)
+    weighed = lookup(edges, totals, "source", "inner")
+    moves = materialize(weighed.selectExpr("source AS vertex", "target", "weight / total AS chance"))
     steps = [materialize(extend(seeds.select(*keys, "vertex").distinct(), visits="1D", is_seed="true"))]
     while damping ** len(steps) > tolerance * (1 - damping) and not steps[-1].isEmpty():
         arriving = f"sum(visits * chance) * {literal(damping)} AS visits"

@@ -20,7 +20,7 @@ def frequent_sequences(events: DataFrame, keys: Sequence[str], at: str, item: st
     """Every ``pattern`` of items, however long, that at least ``min_count`` of the ``sequences`` contain.
 
     A sequence is the events with the same non-null ``keys``. It contains a pattern if it has those items at strictly
-    rising instants, with or without others in between. ``prefix_sequences`` is the count of the pattern without its last
+    rising instants, with or without others in between. ``prefix_sequences`` is the count of a pattern without its last
     item, and null for a single item.
     """
     keys = list(keys)

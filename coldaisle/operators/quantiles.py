@@ -40,7 +40,7 @@ def median_lines(points: DataFrame, keys: Sequence[str], x: str, y: str, toleran
     """Per group, the ``intercept`` and ``slope`` of a line whose mean absolute residual is least, within ``tolerance``.
 
     A task only ever sees the centres of some hundred clusters of a group's points. Replacing points by their centre
-    cannot raise any line's loss, so the best line through the centres bounds the least loss from below. Each pass splits
+    cannot raise any line's loss, so the best line through the centres bounds the least loss from below. A pass splits
     the clusters along the last line, which makes that line's loss exact, until the bound comes close enough (Park and
     Klabjan, "An aggregate and iterative disaggregate algorithm with proven optimality in machine learning", 2016).
 
@@ -74,7 +74,8 @@ def _refined(exact: DataFrame, pending: DataFrame, keys: Sequence[str], toleranc
     solved = groups.withColumn("_best", F.arrow_udf(_best_lines, _LINE)("_centres"))
 
     def loss(line: str) -> str:
-        return f"aggregate(_centres, 0D, (total, c) -> total + c.weight * abs(c.y - {line}.intercept - {line}.slope * c.x))"
+        residual = f"centre.y - {line}.intercept - {line}.slope * centre.x"
+        return f"aggregate(_centres, 0D, (total, centre) -> total + centre.weight * abs({residual}))"
 
     # A line that has split no cluster is the best for the points as it was for their centres.
     is_close = f"size(_centres) = _clusters OR {loss('_last')} - {loss('_best')} <= {literal(tolerance)} * _points"
@@ -87,7 +88,7 @@ def _refined(exact: DataFrame, pending: DataFrame, keys: Sequence[str], toleranc
 
 
 def _best_lines(centres: pa.Array) -> pa.Array:
-    """The least loss is convex in the slope, so halving on the sign of its gradient finds it, for all groups at once."""
+    """The least loss is convex in the slope, so halving by its gradient's sign finds it, for all groups at once."""
     x, y, weights = (column.to_numpy() for column in centres.flatten().flatten())
     groups = centres.value_parent_indices().to_numpy()
     totals = np.bincount(groups, weights)

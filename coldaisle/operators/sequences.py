@@ -106,7 +106,8 @@ def with_floored_sum(frame: DataFrame, keys: Sequence[str], instant: str, step:
     lowest point so far. Both are found within each slice, and then carried over from the slices before.
     """
     group = ", ".join(keys)
-    in_slice, before = f"PARTITION BY {group}, slice ORDER BY {instant}", f"PARTITION BY {group} ORDER BY slice {_EARLIER_ROWS}"
+    in_slice = f"PARTITION BY {group}, slice ORDER BY {instant}"
+    before = f"PARTITION BY {group} ORDER BY slice {_EARLIER_ROWS}"
 
     def low_point(level: str, age: str) -> str:
         """Of two equally low points, the later is the lesser."""

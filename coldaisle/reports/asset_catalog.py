@@ -20,7 +20,7 @@ _ORIGIN = "CASE WHEN created_at IS NOT NULL THEN 'new' WHEN applied > 0 THEN 'up
 
 
 def asset_catalog(merge: InventoryMerge, term: str = EXAMPLE_TERM) -> DataFrame:
-    """Every stored site, server, machine and network device, racked or not. ``found`` marks those that ``term`` finds."""
+    """Every stored site, server, machine and network device, racked or not. ``found`` marks what ``term`` finds."""
     estate, servers = merge.merged_estate(), merge.table(entities.SERVERS)
 
     def entries(entity: Entity, name: str, place: str) -> DataFrame:

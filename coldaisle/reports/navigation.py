@@ -33,7 +33,9 @@ class _Searched:
 
 _SEARCHED = {
     "site": _Searched(lambda estate: estate.sites, "site_key", "name", "NULL"),
-    "rack": _Searched(lambda estate: racks(estate, "rack_key", "name", "health_status"), "rack_key", "name", "site_key"),
+    "rack": _Searched(
+        lambda estate: racks(estate, "rack_key", "name", "health_status"), "rack_key", "name", "site_key"
+    ),
     "server": _Searched(lambda estate: racked(estate, estate.servers), "server_key", "hostname", "rack_key"),
     "virtual_machine": _Searched(placed_vms, "vm_key", "name", "server_key", also_searched=["hostname"]),
     "application": _Searched(lambda estate: estate.applications, "application_key", "name", "environment", "status"),

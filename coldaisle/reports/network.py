@@ -42,7 +42,8 @@ def network_listing(
     spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
 ) -> DataFrame:
     """List the racked network devices by site and hostname, with their role, vendor and management address."""
-    devices = scope.narrow(device_view(stored_estate(spark, data_dir, from_stores)), "site_key", "rack_key").where("site_key IS NOT NULL")
+    estate = stored_estate(spark, data_dir, from_stores)
+    devices = scope.narrow(device_view(estate), "site_key", "rack_key").where("site_key IS NOT NULL")
     listed = devices.selectExpr(
         "device_key", "site_name", "rack_name", "hostname",
         "device_type", "role", "manufacturer", "management_cidr", "status",

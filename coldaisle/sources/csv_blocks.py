@@ -61,7 +61,7 @@ def read_csv_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def as_blocks(files: DataFrame) -> DataFrame:
-    """Whole files, or any mix of them with blocks, as blocks with their number ``block`` and their file's ``sha256``."""
+    """Whole files, or any mix of them with blocks, as blocks with their number ``block`` and the file's ``sha256``."""
     blocks = files if "part" in files.columns else extend(files, part=f"CAST(NULL AS {PART})")
     return extend(blocks, block="coalesce(part.block, 0)", sha256="coalesce(part.sha256, sha2(content, 256))")
 

@@ -76,7 +76,8 @@ class Landing:
     def _read(self, listing: pa.Table) -> DataFrame:
         spark, lengths = self.estate.spark, {file["path"]: file["length"] for file in listing.to_pylist()}
         large = {path for path, length in lengths.items() if path.endswith(".csv") and length > WHOLE_FILE_BYTES}
-        files = [extend(spark.createDataFrame(listing).where("length = 0"), content="X''", part=f"CAST(NULL AS {PART})")]
+        empty = spark.createDataFrame(listing).where("length = 0")
+        files = [extend(empty, content="X''", part=f"CAST(NULL AS {PART})")]
         if whole := [escape_glob(path) for path, length in lengths.items() if length and path not in large]:
             files.append(extend(spark.read.load(whole, "binaryFile"), modified="unix_millis(modificationTime)"))
         if large:

@@ -119,7 +119,7 @@ def fed_by(estate: Estate, records: DataFrame | None) -> Estate:
     """
     if records is None:
         return estate
-    ordered = extend(records, msg_offset=_delivery_order(records.columns), sent="make_valid_utf8(CAST(value AS string))")
+    ordered = extend(records, msg_offset=_delivery_order(records.columns), sent="make_valid_utf8(string(value))")
     parsed = extend_once(ordered, rich=f"IF(topic = 'server.metrics', {parsed_value(SCHEMAS['server_metrics'])}, NULL)")
     return estate.reopened(
         server_metrics=parsed.where("rich.metrics IS NOT NULL").selectExpr("msg_offset", "rich.* EXCEPT (msg_offset)"),

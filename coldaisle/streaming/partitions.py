@@ -142,7 +142,8 @@ class ConsumerGroups:
     def lag(self) -> DataFrame:
         """Per group, topic and partition: where the group stands, how many records wait, and since when."""
         positions = materialize(self._positions(self.log.ends.read()))
-        waiting = aggregate(self._unread(positions), _POSITION, "count(*) AS lag", "min(timestamp) AS oldest_waiting_at")
+        figures = ("count(*) AS lag", "min(timestamp) AS oldest_waiting_at")
+        waiting = aggregate(self._unread(positions), _POSITION, *figures)
         return positions.join(waiting, _POSITION, "left").selectExpr(
             "consumer_group", "topic", "CAST(partition AS int) AS partition_id", "start_offset", "committed_offset",
             "end_offset", *or_zero("consumed", "lag"), "oldest_waiting_at",

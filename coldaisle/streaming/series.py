@@ -152,8 +152,9 @@ class BreachTracker(SeriesTracker):
     def stitch(self, summaries: DataFrame) -> DataFrame:
         laned = extend(summaries, lane="IF(piece = 0 OR resolved_at IS NULL, NULL, struct(bucket, slice))")
         numbered = number_stretches(laned, ["server_key", "lane"], "started_at", "resolved_at IS NOT NULL", "run")
+        nth = "row_number() OVER (PARTITION BY server_key, lane, run ORDER BY started_at)"
         runs = aggregate(
-            numbered,
+            extend(numbered, earliest=f"IF({nth} <= {self.rule.min_samples}, earliest, NULL)"),
             ["server_key", "lane", "run"],
             "min(started_at) AS started_at",
             f"try_element_at(sort_array(flatten(collect_list(earliest))), {self.rule.min_samples}) AS opened_at",

@@ -47,7 +47,7 @@ class TelemetryTable:
 
 
 def in_precedence(inputs: Sequence[DataFrame]) -> DataFrame:
-    """Inputs whose offsets are unrelated as one, with a ``msg_offset`` that puts each input's rows before the next's."""
+    """Inputs with unrelated offsets as one, with a ``msg_offset`` that puts each input's rows before the next's."""
     offsets = [f"offset_{number}" for number in range(len(inputs))]
     numbered = (
         extend(rows.withColumnRenamed("msg_offset", offsets[number]), precedence=str(number))

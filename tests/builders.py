@@ -12,6 +12,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,10 +45,34 @@ class DataFolder:
             hidden.rename(file)
         return self.path
 
+    def replace(self, **tables: Iterable[dict]) -> str:
+        for table in tables:
+            for file in (self.root / f"{table}.parquet").iterdir():
+                file.unlink()
+        return self.add(**tables)
+
     def copy_from(self, data_dir: str, leave_out: Iterable[str] = ()) -> str:
         return self.add(**{table: read_table(data_dir, table) for table in SCHEMAS if table not in leave_out})
 
 
+class Broker:
+    """Files of records with the columns of Spark's Kafka connector, standing in for a broker."""
+
+    _SCHEMA = "topic string, partition int, offset bigint, key binary, value binary"
+
+    def __init__(self, spark: SparkSession, root: Path):
+        self.spark, self.path = spark, str(root)
+
+    def add(self, *records: tuple[str, int, int, object]) -> None:
+        """Deliver messages, each after its topic, partition and offset."""
+        rows = [(*place, None, json.dumps(message, default=datetime.isoformat).encode()) for *place, message in records]
+        schema = to_arrow_schema(StructType.fromDDL(self._SCHEMA))
+        pq.write_to_dataset(pa.table(list(zip(*rows)), schema=schema), self.path)
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self._SCHEMA).parquet(self.path)
+
+
 def at(**offset: float) -> datetime:
     """An instant relative to the default "now"."""
     return NOW + timedelta(**offset)

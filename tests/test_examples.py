@@ -56,6 +56,24 @@ def test_machines_that_join_the_inventory_between_runs_are_tracked(spark, folder
     assert values_of(machines, "vm_key", "cpu_utilization_pct", "updated") == expected
 
 
+def test_a_resumed_run_follows_what_the_inventory_has_learned_since(spark, folder, store_dir):
+    load = {f"{part}_utilization_percent": 50 for part in ("cpu", "memory", "storage")}
+    samples = [event(offset, "vm.metrics", load, asset_id=key) for offset, key in enumerate("ab")]
+    vm_state_tracking(spark, folder.add(virtual_machines=[vm("a"), vm("b")], topic_events=samples), store_dir)
+    folder.replace(virtual_machines=[vm("b", status="stopped", last_seen_at=at(hours=1))])
+    machines = vm_state_tracking(spark, folder.path, store_dir)
+    assert values_of(machines, "vm_key", "status", "updated") == [("b", "stopped", False)]
+
+
+def test_an_alert_that_was_resolved_after_it_was_raised_shows_as_resolved(spark, folder, store_dir):
+    known = alert("server", "s", at(days=-1), alert_key="alert-server-s")
+    raise_health_alerts(spark, folder.add(servers=[server("s", health_status="critical")], alerts=[known]), store_dir)
+    folder.replace(servers=[server("s")], alerts=[known | {"status": "resolved", "resolved_at": at(hours=1)}])
+    alerts = raise_health_alerts(spark, folder.path, store_dir, at(hours=2))
+    expected = [("resolved", "warning", at(hours=1), "untouched")]
+    assert values_of(alerts, "status", "severity", "resolved_at", "outcome") == expected
+
+
 def test_a_raised_alert_is_reopened_by_the_next_run_and_outlives_the_fault(spark, folder, store_dir, tmp_path):
     def run(data_dir: str, hours: int) -> list[tuple]:
         return values_of(raise_health_alerts(spark, data_dir, store_dir, at(hours=hours)), "outcome", "opened_at")

@@ -31,7 +31,8 @@ def test_a_large_batch_reads_no_earlier_one_and_catches_its_oldest_repeat(spark,
 
     deliver(0)
     garble(Path(store_dir, "audit"))
-    resends = (event(300_000 + n, "logs.system", {}, message_id=message_id(n), received_at=at(days=900)) for n in (0, 100_000))
+    late = {"received_at": at(days=900)}
+    resends = (event(300_000 + n, "logs.system", {}, message_id=message_id(n), **late) for n in (0, 100_000))
     deliver(100_000, *resends)
 
     added = Store(spark, store_dir).log("audit").added_by(1)
@@ -74,7 +75,7 @@ def test_an_invalid_finding_does_not_use_up_its_id(spark, folder, store_dir):
 
 
 @pytest.mark.parametrize("inventory_changes", [False, True])
-def test_enrichment_works_out_the_context_once_per_version_of_the_inventory(spark, folder, monkeypatch, inventory_changes):
+def test_enrichment_builds_its_context_once_per_version_of_the_inventory(spark, folder, monkeypatch, inventory_changes):
     folder.add(sites=[site("hq", racks=[rack("r1")])], servers=[server("a", rack_id="r1")])
     for offset, key in enumerate("ab"):
         folder.add(topic_events=[event(offset, "logs.system", {}, asset_id=key, site_id="claimed")])

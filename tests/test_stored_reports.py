@@ -112,6 +112,19 @@ def test_consumers_take_a_stream_of_broker_records(spark, small_estate, tmp_path
     assert values_of(server_overview(spark, small_estate.path, Scope(server_key="b"), [store]), CPU) == [20]
 
 
+def test_the_telemetry_of_several_stores_is_put_together_by_precedence(spark, small_estate, tmp_path):
+    small_estate.add(
+        server_metrics=[metric(9, "a", NOW, **{CPU: 30.0}), metric(8, "c", NOW, **{CPU: 31.0})],
+        topic_events=[event(n, "server.metrics", load(20), asset_id=key) for n, key in enumerate("bc")],
+    )
+    stores = [str(tmp_path / "rich"), str(tmp_path / "collected")]
+    server_metric_ingest(spark, small_estate.path, stores[0])
+    collector_metric_ingest(spark, small_estate.path, stores[1])
+    for from_stores in (stores, stores[::-1]):
+        overview = server_overview(spark, small_estate.path, from_stores=from_stores)
+        assert values_of(overview, "server_key", CPU) == [("a", 30), ("b", 20), ("c", 31)]
+
+
 def test_uploaded_racks_and_servers_reach_the_rack_reports(spark, small_estate, store_dir):
     place = {"site_key": "hq", "room_key": "hall", "row_key": "a", "rack_units": 40, "status": "active"}
     new_rack = {"rack_key": "r3", "name": "A new one", "used_rack_units": 10, "temperature_c": "21.555"}

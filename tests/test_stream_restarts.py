@@ -25,6 +25,9 @@ SOURCES = {
     "enrich_events": "topic_events",
     "event_rate_per_minute": "topic_events",
     "interface_flap_stream": "topic_events",
+    "consumer_lag": "topic_events",
+    "incident_lifecycle_stream": "topic_events",
+    "server_silence_alerts": "server_metrics",
     "server_metric_ingest": "server_metrics",
     "latest_server_metrics": "server_metrics",
     "sustained_breach_alerts": "server_metrics",
