@@ -28,8 +28,6 @@ from coldaisle.llm.words import covered, cut_words
 from coldaisle.operators.relational import aggregate, extend
 
 _DOCUMENT = {"doc_id": "doc_id", "text_hash": "hash(text)"}
-# A span of windows travels as one number: its first window in the upper half and its end in the lower.
-_HALF = 1 << 32
 _SIGHTINGS = "name bigint, seal bigint, is_shared boolean, doc_id bigint, text_hash int, spans array<bigint>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -111,20 +109,30 @@ def _gathered(chunks: Iterable[tuple[slice, Pieces]]) -> Pieces:
     return Pieces(*map(np.concatenate, zip(*shifted)))
 
 
+def _packed(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A span of windows as one number. The JVM hashes it by XOR of its halves, in which first and end would cancel."""
+    return (ends - firsts).astype(np.int64) << 32 | firsts
+
+
+def _unpacked(spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    lengths, firsts = np.divmod(spans, 1 << 32)
+    return firsts, firsts + lengths
+
+
 def _flattened(spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return spans.value_parent_indices().to_numpy(), spans.flatten().to_numpy()
 
 
 def _marked(spans: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
     owners, packed = _flattened(spans)
-    return covered(bounds[-1], *(places + bounds[owners] for places in np.divmod(packed, _HALF)))
+    return covered(bounds[-1], *(places + bounds[owners] for places in _unpacked(packed)))
 
 
 def _sightings(batch: pa.RecordBatch, pieces: Pieces, is_proof: bool) -> Iterator[pa.RecordBatch]:
     """A row for the earliest holder of each name in the batch. The later holders need not ask, and are settled."""
     order = np.argsort(pieces.name, kind="stable")
     owners, firsts, ends, names, seals = (column[order] for column in pieces)
-    spans, ids = firsts.astype(np.int64) * _HALF + ends, batch["doc_id"].to_numpy()[owners]
+    spans, ids = _packed(firsts, ends), batch["doc_id"].to_numpy()[owners]
     opens_name = _changes(names) | _changes(seals)
     groups = np.cumsum(opens_name) - 1
     is_later = ids > ids[opens_name][groups]
@@ -176,7 +184,7 @@ def _cutter(window: int):
     kind = pa.struct({"text": pa.binary(), "spans": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))})
 
     def cut_one(text: pa.BinaryScalar, spans: pa.ListScalar) -> tuple:
-        firsts, ends = np.divmod(spans.values.to_numpy(), _HALF)
+        firsts, ends = _unpacked(spans.values.to_numpy())
         return cut_words(text.as_py(), firsts, ends + window - 1)
 
     def cut(texts: pa.Array, windows: pa.Array) -> pa.Array:
