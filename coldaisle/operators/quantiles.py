@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.functions.text import literal
-from coldaisle.operators.relational import aggregate, extend, stack
+from coldaisle.operators.relational import aggregate, broadcast_within_limit, extend, stack
 from coldaisle.operators.sequences import with_sums_on_both_sides
 from coldaisle.session import materialize, ship_with_tasks
 
@@ -59,8 +59,10 @@ def median_lines(points: DataFrame, keys: Sequence[str], x: str, y: str, toleran
         passed = materialize(_refined(exact, pending, keys, tolerance))
         finished.append(passed.where("_result IS NOT NULL").select(*keys, "_result.*"))
         pending = passed.where("_result IS NULL").drop("_result")
-        if pending.isEmpty():
+        (size,) = pending.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+        if not size:
             return stack(*finished)
+        pending = broadcast_within_limit(pending, size)
 
 
 def _refined(exact: DataFrame, pending: DataFrame, keys: Sequence[str], tolerance: float) -> DataFrame:

@@ -3,8 +3,9 @@
 The memory is Spark's keyed state store. It has no watermark, so nothing expires, and it holds keys only. Spark's own
 ``dropDuplicates`` would keep any one of the copies that arrive in the same batch. So only the keys pass through it and
 come out if they are new; the rows go around it, and each batch picks the first copy of each new key itself.
+The first batch, which in a backfill is by far the largest, needs no join for that, since all its keys are new.
 
-Both functions return a stream and a consumer, to be handed to ``consume``.
+Both functions return a stream and a consumer, to be handed to ``consume``. Keys must not be null.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from coldaisle.streaming.runner import Consumer, Flow
 def first_deliveries(
     stream: DataFrame, consumer: Consumer, keys: Sequence[str] = ("message_id",), order: str = "msg_offset"
 ) -> Flow:
-    """Give the consumer one row for each non-null key: the first by ``order`` in the first batch that has the key."""
+    """Give the consumer one row for each key: the first by ``order`` in the first batch that has the key."""
 
-    def firsts(rows: DataFrame, new_keys: DataFrame) -> DataFrame:
-        return first_per_key(rows, keys, order).join(new_keys, list(keys), "left_semi")
+    def firsts(rows: DataFrame, new_keys: DataFrame | None) -> DataFrame:
+        once = first_per_key(rows, keys, order)
+        return once if new_keys is None else once.join(new_keys, list(keys), "left_semi")
 
     return _remembering(stream, stream.select(*keys), firsts, consumer)
 
@@ -33,22 +35,24 @@ def first_deliveries(
 def marking_new(stream: DataFrame, keys: DataFrame, consumer: Consumer) -> Flow:
     """Give the consumer all rows, with ``is_new``: whether this batch is the first in which ``keys`` has the row's.
 
-    ``keys`` is a stream of some columns of ``stream``, and may leave out the rows that are not to be remembered.
+    ``keys`` is a stream of some columns of ``stream``, and may leave out rows, whose mark then means nothing.
     """
 
-    def marked(rows: DataFrame, new_keys: DataFrame) -> DataFrame:
+    def marked(rows: DataFrame, new_keys: DataFrame | None) -> DataFrame:
+        if new_keys is None:
+            return extend(rows, is_new="true")
         return extend(rows.join(extend(new_keys, is_new="true"), keys.columns, "left"), is_new="is_new IS TRUE")
 
     return _remembering(stream, keys, marked, consumer)
 
 
 def _remembering(
-    stream: DataFrame, keys: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], consumer: Consumer
+    stream: DataFrame, keys: DataFrame, combine: Callable[[DataFrame, DataFrame | None], DataFrame], consumer: Consumer
 ) -> Flow:
     def take_apart(batch: DataFrame, batch_id: int) -> None:
         # Every action on the batch itself would update the state again.
         both = materialize(batch)
-        rows = both.where("_new_key IS NULL").drop("_new_key")
-        consumer(combine(rows, both.where("_new_key IS NOT NULL").select("_new_key.*")), batch_id)
+        new_keys = both.where("_new_key IS NOT NULL").select("_new_key.*") if batch_id > 0 else None
+        consumer(combine(both.where("_new_key IS NULL").drop("_new_key"), new_keys), batch_id)
 
     return stack(stream, keys.dropDuplicates().selectExpr("struct(*) AS _new_key")), take_apart

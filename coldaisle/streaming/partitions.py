@@ -21,6 +21,7 @@ from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import FINDING_TOPICS, decode, encode
+from coldaisle.streaming.memory import first_deliveries
 from coldaisle.streaming.runner import CATCH_UP, Consumer, Pace, consume
 
 PARTITIONS_PER_TOPIC = 3
@@ -52,10 +53,7 @@ STANDARD_GROUPS = (
 
 
 class PartitionedLog:
-    """Records with the columns that Spark's Kafka connector gives, and the ``end_offset`` of each partition.
-
-    A partition's input has a rising ``sequence``, so one high-water mark per partition tells a redelivery from news.
-    """
+    """Records with the columns that Spark's Kafka connector gives, and the ``end_offset`` of each partition."""
 
     def __init__(self, store: Store, partitions: int = PARTITIONS_PER_TOPIC):
         self.partitions = partitions
@@ -63,34 +61,35 @@ class PartitionedLog:
         self.ends = store.snapshots("end_offsets")
 
     def publish(self, events: DataFrame, batch_id: int) -> None:
-        """Add topic events, resends included. One asset's share a partition, and offsets count on without gaps."""
-        messages = encode(events, "asset_id", "message_id", "msg_offset AS sequence", "received_at AS timestamp")
+        """Add topic events, which have to come once each. One asset's share a partition, whose offsets count on."""
+        messages = encode(events, "asset_id", "message_id", "msg_offset", "received_at AS timestamp")
         keyed = extend(messages, key="coalesce(nullif(asset_id, ''), message_id)").drop("asset_id", "message_id")
-        news = self._news(extend(keyed, partition=f"CAST(crc32(key) % {self.partitions} AS int)"), batch_id)
-        numbered = number_within(materialize(news), _PARTITION, ["sequence"], "nth")
-        self._append(extend(numbered, offset="coalesce(end_offset, 0) + nth - 1"), batch_id)
+        dealt = materialize(extend(keyed, partition=f"CAST(crc32(key) % {self.partitions} AS int)"))
+        numbered = self._with_ends(number_within(dealt, _PARTITION, ["msg_offset"], "nth"), batch_id)
+        self._append(extend(numbered, offset="end_offset + nth - 1"), batch_id)
 
     def mirror(self, records: DataFrame, batch_id: int) -> None:
-        """Add a broker's records at their own offsets. Their time is the envelope's receipt, or else the broker's."""
+        """Add a broker's records at their own offsets. Their time is the envelope's receipt, or else the broker's.
+
+        A broker delivers each partition in order, so a record from before its partition's end is a redelivery.
+        """
         stamp = "timestamp" if "timestamp" in records.columns else "NULL"
         opened = decode(records, "struct(topic, partition, offset, key, value) AS record", f"{stamp} AS stamp")
-        timed = opened.selectExpr("record.*", "record.offset AS sequence", "coalesce(received_at, stamp) AS timestamp")
-        self._append(self._news(timed, batch_id), batch_id)
+        timed = opened.selectExpr("record.*", "coalesce(received_at, stamp) AS timestamp")
+        news = self._with_ends(timed, batch_id).where("offset >= end_offset")
+        self._append(first_per_key(news, [*_PARTITION, "offset"], "timestamp"), batch_id)
 
-    def _news(self, records: DataFrame, batch_id: int) -> DataFrame:
-        once = first_per_key(records, [*_PARTITION, "sequence"], "timestamp")
+    def _with_ends(self, records: DataFrame, batch_id: int) -> DataFrame:
         if (ends := self.ends.before(batch_id)) is None:
-            return extend(once, end_offset="0L")
-        return once.join(_small(ends), _PARTITION, "left").where("last_sequence IS NULL OR sequence > last_sequence")
+            return extend(records, end_offset="0L")
+        return extend(records.join(_small(ends), _PARTITION, "left"), end_offset="coalesce(end_offset, 0)")
 
     def _append(self, records: DataFrame, batch_id: int) -> None:
-        self.records.append(records.selectExpr(*_RECORD, "sequence", f"{batch_id}L AS appended_in"), batch_id)
-        added = self.records.added_by(batch_id)
-        marks = added.selectExpr(*_PARTITION, "offset + 1L AS end_offset", "sequence AS last_sequence")
+        self.records.append(records.selectExpr(*_RECORD, f"{batch_id}L AS appended_in"), batch_id)
+        ends = self.records.added_by(batch_id).selectExpr(*_PARTITION, "offset + 1L AS end_offset")
         if (earlier := self.ends.before(batch_id)) is not None:
-            marks = stack(marks, earlier)
-        highest = (f"max({name}) AS {name}" for name in ("end_offset", "last_sequence"))
-        self.ends.save(aggregate(marks, _PARTITION, *highest), batch_id)
+            ends = stack(ends, earlier)
+        self.ends.save(aggregate(ends, _PARTITION, "max(end_offset) AS end_offset"), batch_id)
 
 
 class ConsumerGroups:
@@ -216,9 +215,9 @@ def consumer_lag(
 ) -> DataFrame:
     """Let consumer groups read partitioned topics until they pause, and report how far each lags in each partition.
 
-    The topics are the folder's events, dealt over ``partitions`` by key, or a stream of a broker's ``records`` with
-    ``topic``, ``partition``, ``offset``, ``key`` and ``value``. Run again with a later pause, or none, the groups go on
-    where they stopped.
+    The topics are the folder's events, resends included, dealt over ``partitions`` by key; or a stream of a broker's
+    ``records`` with ``topic``, ``partition``, ``offset``, ``key`` and ``value``. Run again with a later pause, or none,
+    the groups go on where they stopped.
     """
     store = Store(spark, store_dir)
     log = PartitionedLog(store, partitions)
@@ -229,7 +228,7 @@ def consumer_lag(
 
     if records is None:
         events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
-        consume("partitioned_events", events, log.publish, store, pace, poll=poll)
+        consume("partitioned_events", *first_deliveries(events, log.publish, ["msg_offset"]), store, pace, poll=poll)
     else:
         consume("partitioned_records", records, log.mirror, store, pace, poll=poll)
     poll()

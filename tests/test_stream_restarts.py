@@ -13,6 +13,7 @@ from coldaisle.catalog import jobs
 from coldaisle.plain_sql import plain_sql
 from coldaisle.sinks.tables import KeyedTable
 from coldaisle.streaming.audit import event_audit_stream, event_rate_per_minute
+from coldaisle.streaming.partitions import consumer_lag
 from tests.builders import DataFolder, alert, at, event, message_id, metric, server, site, vm
 from tests.support import assert_same_rows, read_table, rows_of, run_sql, values_of
 
@@ -25,7 +26,6 @@ SOURCES = {
     "enrich_events": "topic_events",
     "event_rate_per_minute": "topic_events",
     "interface_flap_stream": "topic_events",
-    "consumer_lag": "topic_events",
     "incident_lifecycle_stream": "topic_events",
     "server_silence_alerts": "server_metrics",
     "server_metric_ingest": "server_metrics",
@@ -101,6 +101,16 @@ def test_three_runs_equal_one(case, after_restarts):
     assert_same_rows(rows, run_sql(plain_sql(jobs()[case]), data_dir))
 
 
+def test_offsets_count_on_over_three_runs_and_a_backfilled_event_is_kept(spark, data_dir, folder, store_dir):
+    for delivery in in_three_deliveries(read_table(data_dir, "topic_events"), random.Random(5)):
+        lag = consumer_lag(spark, folder.add(topic_events=delivery), store_dir)
+    assert_same_rows(rows_of(lag), run_sql(plain_sql(consumer_lag), data_dir))
+
+    waiting = sum(values_of(lag, "lag"))
+    lag = consumer_lag(spark, folder.add(topic_events=[event(0, "vm.metrics", {}) | {"msg_offset": -1}]), store_dir)
+    assert sum(values_of(lag, "lag")) == waiting + 1
+
+
 def test_a_crash_between_two_tables_of_a_batch_loses_and_repeats_nothing(spark, folder, store_dir, monkeypatch):
     def crash(*_):
         raise OSError("the cluster went away")
