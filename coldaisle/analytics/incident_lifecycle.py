@@ -22,7 +22,7 @@ from coldaisle.analytics.incidents import INCIDENT_GAP
 from coldaisle.functions.json_text import fields_of
 from coldaisle.functions.text import first_that_holds, joined_key, stable_uuid
 from coldaisle.functions.times import interval, time_bucket
-from coldaisle.operators.relational import aggregate, extend, lookup, stack
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, lookup, stack
 from coldaisle.operators.sequences import with_chain_start
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
@@ -89,8 +89,8 @@ class IncidentLifecycle:
             gap = interval(self.gap)
             ends = (f"min(observed_at) - {gap} AS since", f"max(observed_at) + {gap} AS until")
             reach = aggregate(signals, ["site_id"], *ends)
-            current = lookup(stored.where("merged_into IS NULL"), reach, "site_id", "inner")
-            near = current.where("last_signal_at >= since AND started_at <= until")
+            recent = stored.where(stored.last_signal_at >= reach.selectExpr("min(since)").scalar())
+            near = lookup(recent, reach, "site_id", "inner").where("last_signal_at >= since AND started_at <= until")
             spans = stack(spans, near.select(*spans.drop("bucket").columns))
         in_chain = "OVER (PARTITION BY site_id, chain_start)"
         return extend(
@@ -118,7 +118,7 @@ class IncidentLifecycle:
         named = signals.where("asset_id IS NOT NULL").select("site_id", "bucket", "asset_id").distinct()
         members = named.join(parts, ["site_id", "bucket"]).selectExpr("survivor", "asset_id", "false AS is_stored")
         if (known := self.assets.before(batch_id)) is not None:
-            inherited = known.join(parts.where("bucket IS NULL").select("incident_id", "survivor"), "incident_id")
+            inherited = known.join(_reached(parts), "incident_id")
             members = stack(members, extend(inherited, is_stored="incident_id = survivor"))
         return aggregate(members, ["survivor", "asset_id"], "any(is_stored) AS is_stored")
 
@@ -153,10 +153,15 @@ def _outcomes(opened: DataFrame, members: DataFrame) -> DataFrame:
     ).select(*_REPORTED, "opened_by", "opened_at")
 
 
+def _reached(parts: DataFrame) -> DataFrame:
+    """The stored incidents that a batch changes. While they are few, no stored table is shuffled to meet them."""
+    reached = parts.where("bucket IS NULL").select("incident_id", "survivor")
+    return broadcast_if_small(reached, "octet_length(incident_id) + octet_length(survivor)")
+
+
 def _redirected(stored: DataFrame, parts: DataFrame) -> DataFrame:
     """The incidents that were merged into one that is now merged itself."""
-    absorbed = parts.where("bucket IS NULL AND incident_id <> survivor")
-    moves = absorbed.selectExpr("incident_id AS merged_into", "survivor")
+    moves = _reached(parts).where("incident_id <> survivor").selectExpr("incident_id AS merged_into", "survivor")
     return extend(stored.join(moves, "merged_into"), merged_into="survivor").drop("survivor")
 
 

@@ -18,10 +18,16 @@ from coldaisle.sinks.tables import Store
 Consumer = Callable[[DataFrame, int], None]
 Flow = tuple[DataFrame, Consumer]
 
-# RocksDB keeps state on the executors' disks. Spark's default keeps all of it in their heaps.
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# What a stream runs with, unless the session's owner has set it.
+STATE_SETTINGS = {
+    # RocksDB keeps state on the executors' disks. Spark's default keeps all of it in their heaps.
+    "spark.sql.streaming.stateStore.providerClass": STATE_STORE,
+    # It would otherwise reserve megabytes of disk for every partition, however empty.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 _CHECKPOINT = "_checkpoint"
 _BEFORE_FIRST_BATCH = -1
 _STARTING = threading.Lock()
@@ -101,9 +107,10 @@ def _started(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer, settings = stream.writeStream.foreachBatch(consume_adaptively).trigger(**trigger), stream.sparkSession.conf
     with _STARTING, ExitStack() as starting:
-        if settings.get(STATE_STORE_SETTING, None) is None:
-            settings.set(STATE_STORE_SETTING, STATE_STORE)
-            starting.callback(settings.unset, STATE_STORE_SETTING)
+        for setting, value in STATE_SETTINGS.items():
+            if settings.get(setting, None) is None:
+                settings.set(setting, value)
+                starting.callback(settings.unset, setting)
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint.uri)
     try:
         yield query

@@ -50,7 +50,9 @@ class SilenceWatch:
         if (stored := self.stretches.before(batch_id)) is None:
             return bursts.limit(0)
         heard = aggregate(bursts, ["server_key"], "min(first_heard_at) AS since")
-        return materialize(lookup(stored, heard, "server_key").where("next_heard_at IS NULL OR next_heard_at >= since"))
+        oldest = bursts.selectExpr("min(first_heard_at)").scalar()
+        recent = stored.where(stored.next_heard_at.isNull() | (stored.next_heard_at >= oldest))
+        return materialize(lookup(recent, heard, "server_key").where("next_heard_at IS NULL OR next_heard_at >= since"))
 
     def _joined(self, spans: DataFrame) -> DataFrame:
         chained = with_chain_start(spans, "server_key", "first_heard_at", "last_heard_at", self.patience)

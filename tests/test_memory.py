@@ -11,7 +11,7 @@ from coldaisle.inventory.upserts import upsert_owners
 from coldaisle.streaming import enrichment
 from coldaisle.streaming.audit import event_audit_stream
 from coldaisle.streaming.findings import anomaly_ingest
-from coldaisle.streaming.runner import STATE_STORE, STATE_STORE_SETTING, Pace
+from coldaisle.streaming.runner import STATE_SETTINGS, STATE_STORE, Pace
 from tests.builders import NOW, at, event, message_id, rack, row_message, server, site
 from tests.support import values_of
 
@@ -39,7 +39,7 @@ def test_a_large_batch_reads_no_earlier_one_and_catches_its_oldest_repeat(spark,
     assert values_of(added, "msg_offset") == list(range(100_000, 200_000))
     checkpoint = Path(store_dir, "_checkpoint", "audit")
     assert STATE_STORE in (checkpoint / "offsets" / "1").read_text()
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
     state = spark.read.load(str(checkpoint), "statestore")
     assert (state.select("key.*").columns, state.count()) == (["message_id"], 200_000)
 
