@@ -55,7 +55,7 @@ def event_rate_per_minute(
         "message_id", "msg_offset", "source_type", "received_at", f"{IS_REJECTION} AS is_rejected"
     )
     if lateness:
-        consume("recent_event_rates", _watermarked_rates(deliveries, lateness), rates.upsert, store, pace, "update")
+        consume("recent_event_rates", _watermarked_rates(deliveries, lateness), rates.upsert, store, pace)
     else:
         consume("event_rates", *first_deliveries(deliveries, partial(_count, rates)), store, pace)
     return rates.read()

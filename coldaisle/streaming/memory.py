@@ -1,9 +1,10 @@
 """Recognizing a stream's repeats, however late they come, without reading what earlier batches stored.
 
-The memory is Spark's keyed state store. It has no watermark, so nothing expires, and it holds keys only. Spark's own
-``dropDuplicates`` would keep any one of the copies that arrive in the same batch. So only the keys pass through it and
-come out if they are new; the rows go around it, and each batch picks the first copy of each new key itself.
-The first batch, which in a backfill is by far the largest, needs no join for that, since all its keys are new.
+The memory is Spark's keyed state store, without a watermark, so nothing expires. ``dropDuplicates`` would keep any one
+of the copies that arrive in the same batch, and send all of a key's to one task. So the keys alone go through a
+streaming aggregate, which is reduced in each task first and tells which of them are new. The rows go around it, and
+each batch picks the first copy of each new key itself. The first batch, which in a backfill is by far the largest,
+needs no join for that.
 
 Both functions return a stream and a consumer, to be handed to ``consume``. Keys must not be null.
 """
@@ -15,7 +16,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import extend, stack
+from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.session import materialize
 from coldaisle.streaming.runner import Consumer, Flow
 
@@ -55,4 +56,8 @@ def _remembering(
         new_keys = both.where("_new_key IS NOT NULL").select("_new_key.*") if batch_id > 0 else None
         consumer(combine(both.where("_new_key IS NULL").drop("_new_key"), new_keys), batch_id)
 
-    return stack(stream, keys.dropDuplicates().selectExpr("struct(*) AS _new_key")), take_apart
+    # A batch's timestamp serves only as its name. The checkpoint keeps it, so a retry has the same.
+    ends = ("min(_batch) AS _first", "max(_batch) AS _last")
+    seen = aggregate(extend(keys, _batch="current_timestamp()"), keys.columns, *ends)
+    new = seen.where("_first = _last").select(*keys.columns)
+    return stack(stream, new.selectExpr("struct(*) AS _new_key")), take_apart

@@ -53,7 +53,7 @@ def consume(
     consumer: Consumer,
     store: Store,
     pace: Pace = CATCH_UP,
-    output_mode: str = "append",
+    output_mode: str = "update",
     poll: Callable[[], None] | None = None,
     follower: Callable[[], Flow] | None = None,
 ) -> None:

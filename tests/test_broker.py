@@ -1,4 +1,4 @@
-"""Consumers of a broker's records: partitions, progress, lag, and records that cannot be read."""
+"""Consumers of a broker's records: partitions, progress, lag, and unreadable records. All of them are made up."""
 
 import json
 import random

@@ -81,21 +81,23 @@ def test_a_folder_copied_children_first_loads_parents_first(spark, folder, store
     ]
 
 
-def test_a_running_stream_keeps_picking_files_up(spark, folder, store_dir, drop):
+def test_a_running_stream_keeps_picking_files_up_and_auditing_them(spark, folder, store_dir, drop):
     session, landing = spark.newSession(), drop("server/first.json", "{}")
     with ThreadPoolExecutor() as pool:
         running = pool.submit(feed_file_outcomes, session, folder.path, store_dir, landing, Pace(interval="1 second"))
         while not (session.streams.active or running.done()):
             time.sleep(0.1)
-        (query,) = session.streams.active
+        query, streams = session.streams.active[0], ("feeds", "feeds_follower")
         try:
             for batch in "01":
-                while query.isActive and not Path(store_dir, "_checkpoint", "feeds", "commits", batch).exists():
+                commits = [Path(store_dir, f"_checkpoint/{name}/commits/{batch}") for name in streams]
+                while not (running.done() or all(map(Path.exists, commits))):
                     time.sleep(0.1)
                 drop("server/second.csv", "")
         finally:
             query.stop()
-    assert values_of(running.result(), "error_code") == [None, "MISSING_HEADERS"]
+    for table in (running.result(), Store(spark, store_dir).log("audit").read()):
+        assert values_of(table, "error_code") == [None, "MISSING_HEADERS"]
 
 
 def test_a_large_feed_is_checked_by_many_tasks_and_stops_at_its_first_bad_record(scattered, folder):

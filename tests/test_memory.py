@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from coldaisle import Estate, Store
 from coldaisle.ingest.gateway import gateway_event_ingest
@@ -11,7 +12,8 @@ from coldaisle.inventory.upserts import upsert_owners
 from coldaisle.streaming import enrichment
 from coldaisle.streaming.audit import event_audit_stream
 from coldaisle.streaming.findings import anomaly_ingest
-from coldaisle.streaming.runner import STATE_SETTINGS, STATE_STORE, Pace
+from coldaisle.streaming.memory import first_deliveries
+from coldaisle.streaming.runner import STATE_SETTINGS, STATE_STORE, Pace, consume
 from tests.builders import NOW, at, event, message_id, rack, row_message, server, site
 from tests.support import values_of
 
@@ -44,6 +46,27 @@ def test_a_large_batch_reads_no_earlier_one_and_catches_its_oldest_repeat(spark,
     assert (state.select("key.*").columns, state.count()) == (["message_id"], 200_000)
 
 
+def test_a_retried_batch_finds_the_same_keys_new(spark, folder, store_dir):
+    given, failures = [], []
+
+    def consumer(firsts, batch_id: int) -> None:
+        given.append((batch_id, values_of(firsts, "msg_offset")))
+        if failures:
+            raise failures.pop()
+
+    def run(*offsets: int) -> None:
+        folder.add(topic_events=[event(n, "logs.system", {}, message_id=message_id(n % 10)) for n in offsets])
+        events = Estate(spark, folder.path).stream("topic_events")
+        consume("once", *first_deliveries(events, consumer), Store(spark, store_dir))
+
+    run(1)
+    failures.append(OSError("the cluster went away"))
+    with pytest.raises(StreamingQueryException):
+        run(22, 12, 11)
+    run(32, 33)
+    assert given == [(0, [1]), (1, [12]), (1, [12]), (2, [33])]
+
+
 def test_the_gateway_audits_a_message_once_without_reading_its_audit_table(spark, folder, store_dir):
     def post(*numbers: int) -> None:
         bodies = (json.dumps({"source_system": "probe", "message_id": message_id(n % 10)}) for n in numbers)

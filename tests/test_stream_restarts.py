@@ -133,8 +133,8 @@ def test_with_a_bound_on_lateness_rates_are_the_same(spark, folder, store_dir):
 
 def test_a_stream_may_start_before_its_first_file_and_take_one_file_per_batch(spark, folder, store_dir):
     assert event_audit_stream(spark, folder.path, store_dir).isEmpty()
-    for offset in (1, 2):
-        folder.add(topic_events=[event(offset, "logs.system", {})])
+    for offsets in ([1], [1, 2], [2]):
+        folder.add(topic_events=[event(offset, "logs.system", {}) for offset in offsets])
     ledger = event_audit_stream(spark, folder.path, store_dir, Pace(files_per_batch=1))
     assert values_of(ledger, "first_offset") == [1, 2]
     assert any("batch=1" in file for file in ledger.inputFiles())
