@@ -48,7 +48,12 @@ class Folder:
 
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The path, modification time in milliseconds and length of every file at any depth, hidden ones aside."""
-        for entry in self._file_system.listStatus(self._path) if self.exists() else ():
+        if not self.exists():
+            return
+        # HDFS and object stores hand these out a page at a time, so a huge folder is never held whole.
+        entries = self._file_system.listStatusIterator(self._path)
+        while entries.hasNext():
+            entry = entries.next()
             path = entry.getPath().toString()
             if path.rpartition("/")[2].startswith((".", "_")):
                 continue

@@ -10,15 +10,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.csv_text import cells_by_name, csv_cells, utf8_text
-from coldaisle.functions.json_text import edited_object, field_or, fields_of, is_json, is_string, json_of, opens_with
+from coldaisle.functions.csv_text import cells_by_name, csv_cells
+from coldaisle.functions.json_text import edited_object, field_or, fields_of, is_string, json_of
 from coldaisle.functions.text import first_that_holds, joined_key, one_of, stable_uuid, translated, uuid_layout
 from coldaisle.ingest.envelopes import ERROR_MESSAGE, Publisher, normalized_fields, topic_is_refused
 from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.csv_blocks import as_blocks, open_csv
+from coldaisle.sources.blocks import as_blocks
+from coldaisle.sources.csv_blocks import open_csv
 from coldaisle.sources.estate import Estate
+from coldaisle.sources.json_blocks import open_json
 from coldaisle.sources.landing import Landing
 from coldaisle.sources.topics import DEAD_LETTER_TOPIC, FILE_REJECTED, RecordSink, arrival_position
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
@@ -85,9 +87,7 @@ def judge_feed_files(files: DataFrame) -> JudgedFeeds:
 
 def _opened(files: DataFrame) -> DataFrame:
     """Add ``items``, the text of each record: null for one that is no JSON object, and for an unreadable file."""
-    as_list = f"IF({opens_with('text', '[')}, text, concat('[', text, ']'))"
-    rows = extend_once(open_csv(as_blocks(files), _IS_CSV), text=f"IF({_IS_CSV}, NULL, {utf8_text('content')})")
-    rows = extend_once(rows, listed=f"IF({is_json('text')}, {as_list}, NULL)")
+    rows = open_json(open_csv(as_blocks(files), _IS_CSV), f"NOT {_IS_CSV}")
     json_objects = (
         "zip_with(from_json(listed, 'array<string>'), coalesce(from_json(listed, 'array<variant>'), array()), "
         f"(item, typed) -> IF(startswith(item, '{{') AND NOT {is_string('typed')}, item, NULL))"

@@ -17,7 +17,8 @@ from coldaisle.inventory.entities import ENTITIES
 from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once, spread_elements, stack
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Log, Store
-from coldaisle.sources.csv_blocks import as_blocks, open_csv
+from coldaisle.sources.blocks import as_blocks
+from coldaisle.sources.csv_blocks import open_csv
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.landing import Landing
 from coldaisle.sources.schemas import SCHEMAS

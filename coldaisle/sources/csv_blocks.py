@@ -1,50 +1,22 @@
 """Reading one large CSV file with many tasks, as blocks of whole records.
 
 Spark's own CSV reader cannot split a file whose cells may hold line breaks, because a task cannot tell whether its
-first line starts inside quotes. Here the file is split all the same, into *pieces* of whole lines. Each piece works out
+first line starts inside quotes. Here the file is split all the same, into pieces of whole lines. Each piece works out
 where it would end for either start: inside quotes or not. A window over these two flags then gives every piece its true
 start, and a piece that starts inside a record hands the rest of that record back to the block where it began.
-
-A file's blocks, in order, are its bytes. Each has a ``part`` with what it needs to know about the others, so it can be
-parsed alone. A file that is read whole is a single block without one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.folders import escape_glob
 from coldaisle.functions.csv_text import BYTE_ORDER_MARK, csv_records, ends_in_quotes, first_record, has_data, utf8_text
 from coldaisle.functions.text import literal
-from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once
-from coldaisle.session import materialize, run_together, ship_with_tasks
-
-ship_with_tasks(__name__)
-
-LINES_PER_PIECE = 8192
-
-# Records are counted without the header, and rows are the records that are not blank.
-_PART_FIELDS = {
-    "block": "int",
-    "sha256": "string",
-    "is_text": "boolean",
-    "header": "string",
-    "holds_header": "boolean",
-    "records_before": "int",
-    "records": "int",
-    "rows_before": "int",
-    "rows": "int",
-}
-PART = f"struct<{', '.join(f'{name} {kind}' for name, kind in _PART_FIELDS.items())}>"
-
-_FILE = ["path", "modified", "length"]
-_MARK = literal(BYTE_ORDER_MARK)
-_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+from coldaisle.operators.relational import extend, extend_once
+from coldaisle.session import materialize
+from coldaisle.sources.blocks import EARLIER, PIECES_IN_ORDER, read_pieces, regrouped, with_parts
 
 
 def read_csv_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -52,18 +24,8 @@ def read_csv_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
     A task holds some thousands of lines at a time, or one record if that is longer.
     """
-    blocks = materialize(_blocks(materialize(_pieces(spark, paths))))
-    places, digests = run_together(spark, lambda: materialize(_places(blocks)), lambda: materialize(_digests(blocks)))
-    part = f"CAST(struct({', '.join(_PART_FIELDS)}) AS {PART}) AS part"
-    parts = materialize(places.join(digests, "path").selectExpr("path", "block", part))
-    size = "200 + octet_length(path) + coalesce(octet_length(part.header), 0)"
-    return blocks.join(broadcast_if_small(parts, size), ["path", "block"]).drop("block")
-
-
-def as_blocks(files: DataFrame) -> DataFrame:
-    """Whole files, or any mix of them with blocks, as blocks with their number ``block`` and the file's ``sha256``."""
-    blocks = files if "part" in files.columns else extend(files, part=f"CAST(NULL AS {PART})")
-    return extend(blocks, block="coalesce(part.block, 0)", sha256="coalesce(part.sha256, sha2(content, 256))")
+    pieces = materialize(_with_quote_states(read_pieces(spark, paths, "\n")))
+    return with_parts(regrouped(pieces, _heads(pieces)), _places)
 
 
 def open_csv(blocks: DataFrame, wanted: str) -> DataFrame:
@@ -81,29 +43,14 @@ def open_csv(blocks: DataFrame, wanted: str) -> DataFrame:
 
 def _text_of_block() -> str:
     """Only at the start of a file is U+FEFF a byte-order mark, so later blocks get one to lose."""
-    return f"concat(IF(block = 0, '', {_MARK}), {utf8_text('content')})"
-
-
-def _in_order(order: str, text: str, separator: str = "") -> str:
-    """An aggregate that joins texts. It copies their bytes, which need not be valid UTF-8."""
-    return f"array_join(sort_array(collect_list(struct({order}, {text} AS text))).text, {literal(separator)})"
+    return f"concat(IF(block = 0, '', {literal(BYTE_ORDER_MARK)}), {utf8_text('content')})"
 
 
-def _pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Whole lines, and whether they end in quotes: ``opens`` if they start outside, ``stays_open`` if inside.
+def _with_quote_states(pieces: DataFrame) -> DataFrame:
+    """Whether each piece ends in quotes: ``opens`` if it starts outside, ``stays_open`` if inside.
 
     In the second case, ``head`` is the number of bytes that finish the record, if the piece finishes it.
     """
-    lines = spark.read.text(list(map(escape_glob, paths)), lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path",
-        "unix_millis(_metadata.file_modification_time) AS modified",
-        "_metadata.file_size AS length",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line",
-        "value",
-    )
-    content = rf"CAST(concat({_in_order('line', 'value', '\n')}, '\n') AS binary) AS content"
-    pieces = aggregate(lines, [*_FILE, "split", f"line DIV {LINES_PER_PIECE} AS piece"], content)
     # With a character for each byte, lengths are byte counts and no text is invalid.
     quoted = extend_once(pieces, quoted="""concat('"', decode(content, 'ISO-8859-1'))""")
     return extend(
@@ -111,41 +58,14 @@ def _pieces(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         opens=ends_in_quotes("substring(quoted, 2)"),
         stays_open=ends_in_quotes("quoted"),
         head=f"nullif(length({first_record('quoted')}), 0) - 1",
-        size="length(content)",
     ).drop("quoted")
 
 
-def _blocks(pieces: DataFrame) -> DataFrame:
-    """Give each record to the piece in which it starts, and undo what the line reader did to the file's two ends."""
-    in_file, in_era = (f"PARTITION BY {keys} ORDER BY split, piece" for keys in ("path", "path, era"))
+def _heads(pieces: DataFrame) -> DataFrame:
     # A piece either keeps the state, flips it or sets it. An era runs from one that sets it to the next.
-    states = extend(
-        pieces.drop("content"),
-        block=f"row_number() OVER ({in_file}) - 1",
-        is_last=f"lead(split) OVER ({in_file}) IS NULL",
-        era=f"count_if(opens = stays_open) OVER ({in_file})",
-        unread="length - sum(size) OVER (PARTITION BY path)",
-    )
-    states = extend(states, ends_open=f"count_if(opens) OVER ({in_era}) % 2 = 1")
-    states = extend(states, head=f"IF(lag(ends_open) OVER ({in_file}), head, 0)")
-    # The reader drops a byte-order mark of three bytes, and a piece ends with a line feed that the file may lack.
-    cuts = states.selectExpr(
-        "path", "split", "piece", "block", "coalesce(head, size) AS cut",
-        f"max(IF(head IS NULL, NULL, block)) OVER ({in_file} {_EARLIER}) AS earlier_block",
-        f"IF(block = 0 AND unread > 0, {_MARK}, '') AS mark",
-        "size - IF(is_last AND unread IN (-1, 2), 1, 0) AS kept",
-    )
-    cut = pieces.join(broadcast_if_small(materialize(cuts), "8 + octet_length(path)"), ["path", "split", "piece"])
-    halves = extend(cut, content="substring(content, 1, kept)").selectExpr(
-        *_FILE,
-        "block AS origin",
-        """stack(2,
-            earlier_block, CAST(substring(content, 1, cut) AS string),
-            block, concat(mark, CAST(substring(content, cut + 1) AS string))
-        ) AS (block, half)""",
-    )
-    content = f"CAST({_in_order('origin', 'half')} AS binary) AS content"
-    return aggregate(halves.where("half <> ''"), [*_FILE, "block"], content)
+    states = extend(pieces.drop("content"), era=f"count_if(opens = stays_open) OVER ({PIECES_IN_ORDER})")
+    states = extend(states, ends_open="count_if(opens) OVER (PARTITION BY path, era ORDER BY split, piece) % 2 = 1")
+    return extend(states, head=f"IF(lag(ends_open) OVER ({PIECES_IN_ORDER}), head, 0)")
 
 
 def _places(blocks: DataFrame) -> DataFrame:
@@ -154,7 +74,7 @@ def _places(blocks: DataFrame) -> DataFrame:
         "path", "block", "get(written, 0) AS leading", "array_size(written) AS own_records",
         f"array_size(filter(written, record -> {has_data('record')})) AS own_rows",
     )
-    in_file, earlier = "OVER (PARTITION BY path)", f"OVER (PARTITION BY path ORDER BY block {_EARLIER})"
+    in_file, earlier = "OVER (PARTITION BY path)", f"OVER (PARTITION BY path ORDER BY block {EARLIER})"
     counted = extend(counted, holds_header=f"leading IS NOT NULL AND count(leading) {earlier} = 0")
     counted = extend(
         counted,
@@ -168,18 +88,3 @@ def _places(blocks: DataFrame) -> DataFrame:
         *(f"sum(own_{name}) {in_file} AS {name}" for name in ("records", "rows")),
         *(f"coalesce(sum(own_{name}) {earlier}, 0) AS {name}_before" for name in ("records", "rows")),
     )
-
-
-def _digests(blocks: DataFrame) -> DataFrame:
-    """SHA-256 cannot be computed in parts. It is the one step in which a task sees a whole file, a block at a time."""
-    in_order = blocks.select("path", "block", "content").repartition("path").sortWithinPartitions("path", "block")
-    return in_order.mapInArrow(_digest_files, "path string, sha256 string")
-
-
-def _digest_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    blocks = (block for batch in batches for block in zip(batch["path"].to_pylist(), batch["content"]))
-    for path, own in itertools.groupby(blocks, key=lambda block: block[0]):
-        digest = hashlib.sha256()
-        for _, content in own:
-            digest.update(content.as_buffer())
-        yield pa.record_batch({"path": [path], "sha256": [digest.hexdigest()]})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterable
 
 import pyarrow as pa
@@ -10,14 +11,20 @@ from pyspark.sql import DataFrame
 from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal
 from coldaisle.operators.relational import extend, stack
+from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.csv_blocks import PART, read_csv_blocks
+from coldaisle.sources.blocks import PART
+from coldaisle.sources.csv_blocks import read_csv_blocks
 from coldaisle.sources.estate import READ_FILES_OF_ANY_AGE, Estate
+from coldaisle.sources.json_blocks import read_json_blocks
 from coldaisle.sources.schemas import SCHEMAS
 
-# A larger CSV file is read by several tasks. That changes the plan, but nothing in the result.
+# A larger file is read by several tasks. That changes the plan, but nothing in the result.
 WHOLE_FILE_BYTES = 4 << 20
+# Files stay in place, so a listing grows for ever. It is handed to the cluster in pages of this many.
+FILES_PER_PAGE = 100_000
 
+_BLOCK_READERS = {".csv": read_csv_blocks, ".json": read_json_blocks}
 _LISTING = pa.schema({"path": pa.string(), "modified": pa.int64(), "length": pa.int64()})
 
 
@@ -36,7 +43,7 @@ class Landing:
         self.pickups = store.log("landing_pickups")
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """Each file once, shaped like ``landing_files``; a large CSV file as several blocks (see ``csv_blocks``).
+        """Each file once, shaped like ``landing_files``; a large file as several blocks (see ``blocks``).
 
         A pickup is one upload, so it is never split over batches.
         """
@@ -51,11 +58,8 @@ class Landing:
         """Take what is new. It all gets one arrival time, that of its newest file, and later than any before."""
         if not self.root:
             return
-        spark, earlier, batch_id = self.estate.spark, self.pickups.batches(), self.pickups.next_batch()
-        found = (file for name in self.folders for file in (self.root / name).files())
-        listing = [dict(zip(_LISTING.names, file)) for file in found if file[0].endswith((".csv", ".json"))]
-        listed = spark.createDataFrame(pa.Table.from_pylist(listing, _LISTING))
-        new = self.pickups.unseen(listed, _LISTING.names, "path", batch_id).toArrow()
+        earlier, batch_id = self.pickups.batches(), self.pickups.next_batch()
+        new = self.pickups.unseen(self._listing(), _LISTING.names, "path", batch_id).toArrow()
         if earlier and not len(new):
             return
 
@@ -73,13 +77,26 @@ class Landing:
         )
         self.pickups.append(picked, batch_id)
 
+    def _listing(self) -> DataFrame:
+        """All files in the folders. Each full page goes to the shared folder before the next is listed."""
+
+        def handed_over(files: tuple) -> DataFrame:
+            rows = [dict(zip(_LISTING.names, file)) for file in files]
+            page = self.estate.spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
+            return materialize(page) if len(files) == FILES_PER_PAGE else page
+
+        found = (file for name in self.folders for file in (self.root / name).files())
+        wanted = (file for file in found if file[0].endswith(tuple(_BLOCK_READERS)))
+        return stack(handed_over(()), *map(handed_over, itertools.batched(wanted, FILES_PER_PAGE)))
+
     def _read(self, listing: pa.Table) -> DataFrame:
         spark, lengths = self.estate.spark, {file["path"]: file["length"] for file in listing.to_pylist()}
-        large = {path for path, length in lengths.items() if path.endswith(".csv") and length > WHOLE_FILE_BYTES}
+        large = {path for path, length in lengths.items() if length > WHOLE_FILE_BYTES}
         empty = spark.createDataFrame(listing).where("length = 0")
         files = [extend(empty, content="X''", part=f"CAST(NULL AS {PART})")]
         if whole := [escape_glob(path) for path, length in lengths.items() if length and path not in large]:
             files.append(extend(spark.read.load(whole, "binaryFile"), modified="unix_millis(modificationTime)"))
-        if large:
-            files.append(read_csv_blocks(spark, sorted(large)))
+        for ending, read_blocks in _BLOCK_READERS.items():
+            if paths := sorted(path for path in large if path.endswith(ending)):
+                files.append(read_blocks(spark, paths))
         return stack(*files)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from coldaisle import build_session
+from coldaisle.sources import blocks
 from tests.builders import DataFolder
 
 
@@ -33,6 +34,16 @@ def scattered(spark):
     return session
 
 
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """A session in which even small files have several splits, and those several pieces."""
+    monkeypatch.setattr(blocks, "LINES_PER_PIECE", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    session.conf.set("spark.sql.files.openCostInBytes", "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -4,39 +4,21 @@ import csv
 import hashlib
 import io
 import random
-from pathlib import Path
-
-import pytest
 
 from coldaisle import Store
 from coldaisle.ingest.feeds import FeedArchive, feed_file_ingest
 from coldaisle.ingest.uploads import UploadIntake, inventory_row_publish
 from coldaisle.session import run_together
-from coldaisle.sources import csv_blocks, landing
-from coldaisle.sources.csv_blocks import as_blocks, open_csv, read_csv_blocks
+from coldaisle.sources import landing
+from coldaisle.sources.blocks import as_blocks
+from coldaisle.sources.csv_blocks import open_csv, read_csv_blocks
+from tests.builders import landed
 from tests.support import assert_same_rows, rows_of, values_of
 
 OWNERS = b"owner_key,name,owner_type,contact_email\r\n"
 MARK = "\ufeff".encode()
 
 
-@pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session in which even small files have several splits, and those several pieces."""
-    monkeypatch.setattr(csv_blocks, "LINES_PER_PIECE", 3)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    session.conf.set("spark.sql.files.openCostInBytes", "0")
-    return session
-
-
-def landed(folder: Path, files: dict[str, bytes]) -> list[str]:
-    folder.mkdir(parents=True)
-    for name, content in files.items():
-        (folder / name).write_bytes(content)
-    return [str(folder / name) for name in files]
-
-
 def test_blocks_are_the_bytes_of_their_file_cut_only_between_records(splitting, tmp_path):
     # Made-up files of stray, doubled and unclosed quotes, with every kind of line end.
     rng, parts = random.Random(0), ['"', '"', '""', ",", ",", "\n", "\n", "\n", "\r\n", "\r", "a", "é", " ", "\ufeff"]
