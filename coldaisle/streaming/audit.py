@@ -41,18 +41,26 @@ def event_audit_stream(
 
 
 def event_rate_per_minute(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP, lateness: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    lateness: str | None = None,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Count published events per minute of receipt and source type as they stream in; a resend never counts.
 
     By default this is exact, at the price of keeping all message ids in the state store. A caller who knows that
     events and their repeats arrive within some ``lateness``, such as ``"1 hour"``, can have bounded state instead.
+    A broker's record without a time of receipt counts when it was observed, and without a source type as ``unknown``.
     """
     store = Store(spark, store_dir)
     rates = store.keyed("event_rates", _MINUTE_KEY)
-    events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
+    events = fed_by(Estate(spark, data_dir), records).stream("topic_events", pace.files_per_batch)
     deliveries = events.selectExpr(
-        "message_id", "msg_offset", "source_type", "received_at", f"{IS_REJECTION} AS is_rejected"
+        "message_id", "msg_offset", "coalesce(source_type, 'unknown') AS source_type",
+        "coalesce(received_at, observed_at) AS received_at", f"{IS_REJECTION} AS is_rejected",
     )
     if lateness:
         consume("recent_event_rates", _watermarked_rates(deliveries, lateness), rates.upsert, store, pace)

@@ -191,41 +191,66 @@ class FindingConsumer:
         self.quarantine(stack(*map(self.quarantine.rejects, judged)), batch_id)
 
 
-def _ingest_one(spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, kind: FindingKind) -> DataFrame:
-    store = Store(spark, store_dir)
-    events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
+def _ingest_one(
+    kind: FindingKind, estate: Estate, store_dir: str | None, pace: Pace, records: DataFrame | None
+) -> DataFrame:
+    store = Store(estate.spark, store_dir)
+    events = fed_by(estate, records).stream("topic_events", pace.files_per_batch)
     FindingConsumer(store, [kind]).run(kind.table, events.where(f"event_type = '{kind.event_type}'"), pace)
     return kind.stored(store).drop("payload", "msg_offset")
 
 
 def anomaly_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Store reported anomalies once each, with their actual and baseline values."""
-    return _ingest_one(spark, data_dir, store_dir, pace, ANOMALIES)
+    return _ingest_one(ANOMALIES, Estate(spark, data_dir), store_dir, pace, records)
 
 
 def forecast_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Store reported forecasts once each and mark those that reach their threshold."""
-    return _ingest_one(spark, data_dir, store_dir, pace, FORECASTS).selectExpr("*", f"{FORECAST_IS_AT_RISK} AS at_risk")
+    forecasts = _ingest_one(FORECASTS, Estate(spark, data_dir), store_dir, pace, records)
+    return forecasts.selectExpr("*", f"{FORECAST_IS_AT_RISK} AS at_risk")
 
 
 def incident_tracking(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Fold incident events into one current row per incident, keeping first-seen facts and the latest status."""
     columns = ["incident_key", "event_id", "started_at", "site_id", *(field.name for field in INCIDENTS.fields)]
-    return _ingest_one(spark, data_dir, store_dir, pace, INCIDENTS).selectExpr(*dict.fromkeys(columns))
+    incidents = _ingest_one(INCIDENTS, Estate(spark, data_dir), store_dir, pace, records)
+    return incidents.selectExpr(*dict.fromkeys(columns))
 
 
 def root_cause_ingest(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Store completed root-cause findings once each, with their evidence and recommendation."""
     columns = ["event_id", "incident_key", "generated_at", "site_id", *(field.name for field in ROOT_CAUSES.fields)]
-    return _ingest_one(spark, data_dir, store_dir, pace, ROOT_CAUSES).selectExpr(*dict.fromkeys(columns))
+    causes = _ingest_one(ROOT_CAUSES, Estate(spark, data_dir), store_dir, pace, records)
+    return causes.selectExpr(*dict.fromkeys(columns))
 
 
 def finding_ingest(

@@ -22,6 +22,7 @@ from coldaisle.plans.samples import SAMPLE_KEY, readings
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
+from coldaisle.sources.topics import fed_by
 from coldaisle.streaming.memory import first_deliveries
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
@@ -167,12 +168,17 @@ class BreachTracker(SeriesTracker):
 
 
 def interface_flap_stream(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
     """Track each network port's state and count how often it flaps; late readings take their place in time."""
     store = Store(spark, store_dir)
     tracker = PortTracker(store)
-    events = Estate(spark, data_dir).stream("topic_events", pace.files_per_batch)
+    events = fed_by(Estate(spark, data_dir), records).stream("topic_events", pace.files_per_batch)
     needed = events.selectExpr(
         "message_id", "msg_offset", "asset_id", "observed_at", "IF(topic = 'network.metrics', payload, NULL) AS payload"
     )
@@ -186,10 +192,15 @@ def sustained_breach_alerts(
     store_dir: str | None = None,
     pace: Pace = CATCH_UP,
     rule: BreachRule = HIGH_MEMORY,
+    *,
+    records: DataFrame | None = None,
 ) -> DataFrame:
-    """Open one alert for each sustained run of high memory use; a late sample can split or extend a run."""
+    """Open one alert for each sustained run of high memory use; a late sample can split or extend a run.
+
+    A broker's record without a readable server or time belongs to no run.
+    """
     store = Store(spark, store_dir)
     tracker = BreachTracker(store, rule)
-    metrics = Estate(spark, data_dir).stream("server_metrics", pace.files_per_batch)
-    consume("breach_alerts", readings(metrics, rule.measure), tracker, store, pace)
+    metrics = fed_by(Estate(spark, data_dir), records).stream("server_metrics", pace.files_per_batch)
+    consume("breach_alerts", readings(metrics, rule.measure).dropna(subset=SAMPLE_KEY), tracker, store, pace)
     return tracker.results.read()

@@ -7,14 +7,18 @@ from datetime import UTC, datetime
 import pytest
 
 from coldaisle import Store
+from coldaisle.catalog import jobs
 from coldaisle.inventory.upserts import inventory_merge_stream
+from coldaisle.plain_sql import plain_sql
 from coldaisle.reports.ingested import ingest_to_server_report
-from coldaisle.streaming.audit import event_audit_stream
+from coldaisle.sources.topics import FINDING_TOPICS
+from coldaisle.streaming.audit import event_audit_stream, event_rate_per_minute
 from coldaisle.streaming.findings import INCIDENTS, finding_ingest
 from coldaisle.streaming.partitions import ConsumerGroup, consumer_lag
+from coldaisle.streaming.series import interface_flap_stream, sustained_breach_alerts
 from coldaisle.streaming.server_metrics import latest_server_metrics
 from tests.builders import NOW, Broker, at, event, metric, rack, row_message, server, site, vm
-from tests.support import rows_of, values_of
+from tests.support import assert_same_rows, read_table, rows_of, run_sql, values_of
 
 TOPIC = "logs.system"
 GROUPS = (ConsumerGroup("all", (TOPIC,)), ConsumerGroup("tail", (TOPIC,), start="latest"))
@@ -148,3 +152,47 @@ def test_the_merge_takes_row_messages_from_records_and_sets_unreadable_ones_asid
     assert values_of(set_aside, "msg_offset.offset", "reject_reason") == [
         (2, "message_id is unreadable"), (3, "received_at is unreadable"),
     ]
+
+
+@pytest.mark.parametrize("name", ["anomaly_ingest", "forecast_ingest", "incident_tracking", "root_cause_ingest"])
+def test_findings_from_a_broker_are_those_from_the_table(spark, data_dir, folder, broker, name):
+    events = [row for row in read_table(data_dir, "topic_events") if row["topic"] in FINDING_TOPICS]
+    nested = (row | {field: json.loads(row[field]) for field in ("payload", "labels")} for row in events)
+    broker.add(*((row["topic"], 0, row["msg_offset"], row) for row in nested))
+    stored = rows_of(jobs()[name](spark, folder.path, records=broker.stream()))
+    assert stored
+    assert_same_rows(stored, run_sql(plain_sql(jobs()[name]), data_dir))
+
+
+def test_rates_count_a_record_that_lacks_its_receipt_in_the_minute_it_was_observed(spark, folder, store_dir, broker):
+    bare = {"received_at": None, "source_type": None, "observed_at": at(seconds=-30)}
+    broker.add((TOPIC, 0, 1, envelope(1)), (TOPIC, 1, 1, envelope(2, **bare)), (TOPIC, 1, 2, "no envelope"))
+    event_rate_per_minute(spark, folder.path, store_dir, records=broker.stream())
+    broker.add((TOPIC, 2, 1, envelope(1)), (TOPIC, 1, 3, envelope(3, **bare)))
+    rates = event_rate_per_minute(spark, folder.path, store_dir, records=broker.stream())
+    assert values_of(rates, *rates.columns) == [(at(minutes=-1), "unknown", 2), (NOW, "api", 1)]
+
+
+def test_port_readings_of_one_instant_flap_in_the_order_of_their_partition(spark, folder, store_dir, broker):
+    def reading(offset: int, status: str, observed_at: object = NOW) -> tuple:
+        sent = envelope(offset, payload={"interface": "p1", "oper_status": status}, observed_at=observed_at)
+        return "network.metrics", 2, offset, sent | {"asset_id": "sw"}
+
+    def run(*records: tuple) -> list[tuple]:
+        broker.add(*records)
+        ports = interface_flap_stream(spark, folder.path, store_dir, records=broker.stream())
+        return values_of(ports, "readings", "flaps", "current_status")
+
+    assert run(reading(10, "down"), reading(9, "up"), reading(11, "up", "soon")) == [(2, 1, "down")]
+    assert run(reading(10, "down"), reading(12, "down", at(days=-2))) == [(3, 2, "down")]
+
+
+def test_a_late_record_splits_a_breach_and_a_garbled_one_joins_none(spark, folder, store_dir, broker):
+    def run(*samples: tuple) -> list[tuple]:
+        sent = (metric(offset, "a", time, memory_utilization_percent=used) for offset, time, used in samples)
+        broker.add(*(("server.metrics", 1, message["msg_offset"], message) for message in sent))
+        alerts = sustained_breach_alerts(spark, folder.path, store_dir, records=broker.stream())
+        return values_of(alerts, "started_at", "sample_count")
+
+    assert run(*((n, at(minutes=n), 90) for n in range(5)), (5, "half past nine", 99)) == [(NOW, 5)]
+    assert run((6, at(seconds=90), 10), (7, at(minutes=3), 10)) == [(at(minutes=2), 3)]
