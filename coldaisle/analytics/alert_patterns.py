@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,23 @@ from coldaisle.functions.times import time_bucket
 from coldaisle.operators.patterns import frequent_sequences
 from coldaisle.operators.sequences import with_session_start
 from coldaisle.plans.placement import ancestry
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
-from coldaisle.sources.estate import Estate
 
 
 def alert_sequence_patterns(
-    spark: SparkSession, data_dir: str, min_incidents: int = 3, min_support: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    min_incidents: int = 3,
+    min_support: float = 0.01,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Find the sequences of two or more kinds of alert that recur across incidents, with support and confidence.
 
     A kind is an entity type and a metric, as in ``server:cpu``. ``support`` is the share of all incidents that hold the
     pattern, and ``confidence`` its share of those that hold it without its last kind.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     placed = estate.alerts.join(ancestry(estate), ENTITY).selectExpr(
         "site_key",
         "opened_at",

@@ -8,6 +8,7 @@ the server's leave-one-out errors, so a few wild readings do not widen it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +18,9 @@ from coldaisle.functions.times import utc_hour
 from coldaisle.operators.relational import aggregate, aggregate_with_total, extend
 from coldaisle.plans.samples import SAMPLE_KEY, samples
 from coldaisle.plans.scope import DEFAULT_AS_OF
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 DEFAULT_CUTOFF = DEFAULT_AS_OF - timedelta(days=1)
 MIN_TRAINING_SAMPLES = 96
@@ -116,13 +117,17 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
 
 
 def learned_cpu_baseline(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Learn each server's daily CPU pattern before the cutoff and predict the samples from then on, with a band.
 
     The store gets the baselines and a report of their error on the held-out samples.
     """
-    metrics, store = Estate(spark, data_dir).server_metrics, Store(spark, store_dir)
+    metrics, store = stored_estate(spark, data_dir, from_stores).server_metrics, Store(spark, store_dir)
     is_training = f"observed_at < {literal(cutoff)}"
     baselines = store.snapshots("cpu_baselines").save(learn_baselines(metrics.where(is_training)))
     predictions = materialize(_cpu_values(metrics.where(f"NOT {is_training}")).join(baselines, ["server_key", "hour"]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from coldaisle.operators.quantiles import exact_quantile, median_lines
 from coldaisle.operators.relational import aggregate, extend, lookup
 from coldaisle.plans.samples import series
 from coldaisle.plans.scope import DEFAULT_AS_OF
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 FULL_PERCENT = 100
 MIN_POINTS = 8
@@ -76,6 +77,7 @@ def disk_exhaustion_forecast(
     as_of: datetime = DEFAULT_AS_OF,
     coverage: float = 0.9,
     backtest_days: int = 7,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Predict the days until each server's disk is full, with an interval whose coverage is backtested.
 
@@ -84,7 +86,7 @@ def disk_exhaustion_forecast(
     store gets the ``disk_forecasts`` and the ``disk_backtest`` with its coverage and band width.
     """
     day = f"(unix_micros(observed_at) - unix_micros({literal(as_of)})) / {micros(timedelta(days=1))}"
-    used = series(Estate(spark, data_dir).server_metrics, ["disk_utilization_percent"])
+    used = series(stored_estate(spark, data_dir, from_stores).server_metrics, ["disk_utilization_percent"])
     points = materialize(used.selectExpr("server_key", f"{day} AS day", "value"))
     uses = extend(points, is_backtest=f"explode(IF(day < -{backtest_days}, array(false, true), array(false)))")
     fits = materialize(banded_lines(uses, _FIT, coverage))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from coldaisle.operators.quantiles import exact_quantile
 from coldaisle.operators.relational import aggregate, extend, lookup
 from coldaisle.operators.sequences import with_floored_sum
 from coldaisle.plans.samples import series
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 _SERVER_DAY = ["server_key", "day"]
 # The sum is kept in whole millionths, so it is exact and comes back to exactly 0.
@@ -78,8 +79,12 @@ def _baselines(values: DataFrame, days: int) -> DataFrame:
 
 
 def memory_leak_onsets(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, rule: DriftRule = MEMORY_LEAK
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    rule: DriftRule = MEMORY_LEAK,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Detect lasting growth in a server's memory use before it reaches the threshold, and date when it began."""
-    onsets = drift_onsets(Estate(spark, data_dir).server_metrics, rule)
+    onsets = drift_onsets(stored_estate(spark, data_dir, from_stores).server_metrics, rule)
     return Store(spark, store_dir).snapshots("drift_anomalies").save(onsets)

@@ -7,6 +7,7 @@ network that the servers hang on. Readings meet the incidents by asset and time
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from coldaisle.operators.relational import aggregate, broadcast_if_small, extend
 from coldaisle.plans.network import attachments, core_devices
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import SAMPLE_KEY, first_events, readings
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -96,13 +98,15 @@ _EVIDENCE = (
 )
 
 
-def incident_diagnosis(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def incident_diagnosis(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Write a finding per incident, with its probable cause, evidence, service impact and a recommended action.
 
     ``root_confidence`` is the share of the alerting assets that the root asset accounts for. ``confidence`` is that
     times the strength of the evidence for the cause, so it is low if the cause is undetermined.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     correlated = materialize(correlated_bursts(estate))
     lead_ups = correlated.selectExpr(
         *INCIDENT, "last_alert_at",

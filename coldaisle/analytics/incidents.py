@@ -6,6 +6,7 @@ one row per entity and time bucket, so the size of a storm does not matter to an
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from coldaisle.operators.relational import aggregate, extend, lookup, stack, sum
 from coldaisle.operators.sequences import with_session_start
 from coldaisle.plans.compute import ALERT_IS_OPEN
 from coldaisle.plans.placement import ancestry
+from coldaisle.plans.stored import stored_estate
 from coldaisle.plans.workloads import SLOT
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
@@ -169,18 +171,21 @@ def correlate_incidents(
     store_dir: str | None = None,
     pace: Pace = CATCH_UP,
     gap: timedelta = INCIDENT_GAP,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce alert storms to incidents as they stream in, by chaining each site's alerts that lie close in time."""
-    estate, store = Estate(spark, data_dir), Store(spark, store_dir)
+    estate, store = stored_estate(spark, data_dir, from_stores), Store(spark, store_dir)
     correlator = IncidentCorrelator(store, estate, gap)
     alerts = estate.stream("alerts", pace.files_per_batch).selectExpr(*ENTITY, "opened_at", "severity", "status")
     consume("alert_correlation", alerts, correlator, store, pace)
     return correlator.incidents.read()
 
 
-def rank_root_causes(spark: SparkSession, data_dir: str, gap: timedelta = INCIDENT_GAP) -> DataFrame:
+def rank_root_causes(
+    spark: SparkSession, data_dir: str, gap: timedelta = INCIDENT_GAP, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Rank each incident's alerting assets by how many of the other alerting assets lie beneath them."""
-    candidates = suspects(correlated_bursts(Estate(spark, data_dir), gap)).drop("alert_count")
+    candidates = suspects(correlated_bursts(stored_estate(spark, data_dir, from_stores), gap)).drop("alert_count")
     order = [F.expr(term) for term in _LIKELIEST_CAUSE_FIRST]
     return number_within(candidates, INCIDENT, order, "cause_rank").selectExpr(
         *INCIDENT, *ENTITY, "first_alert_at", "explained_assets", "CAST(cause_rank AS int)",
@@ -189,10 +194,14 @@ def rank_root_causes(spark: SparkSession, data_dir: str, gap: timedelta = INCIDE
 
 
 def incident_service_impact(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, gap: timedelta = INCIDENT_GAP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    gap: timedelta = INCIDENT_GAP,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Reduce alerts to incidents, each with its likeliest root asset and the business services at risk."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     correlated = materialize(correlated_bursts(estate, gap))
     incidents = with_impacted_services(likeliest_roots(correlated).drop("explained_assets"), correlated, estate)
     return Store(spark, store_dir).snapshots("incidents").save(incidents)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +25,9 @@ from coldaisle.functions.text import literal
 from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import aggregate, extend
 from coldaisle.plans.samples import SAMPLE_KEY, samples
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize, ship_with_tasks
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 ship_with_tasks(__name__)
 
@@ -109,12 +109,14 @@ def isolation_forest_scores(
     store_dir: str | None = None,
     retrain: bool = True,
     shape: ForestShape = STANDARD_FOREST,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Train and save an isolation forest on server telemetry, score every sample and mark the strangest 1%.
 
     With ``retrain`` off, the samples are scored with the forest that the store's last run saved.
     """
-    taken = extend(samples(Estate(spark, data_dir).server_metrics, "event_id", *FEATURES), version="0")
+    metrics = stored_estate(spark, data_dir, from_stores).server_metrics
+    taken = extend(samples(metrics, "event_id", *FEATURES), version="0")
     points, forests = materialize(taken.where(HAS_ALL_FEATURES)), Store(spark, store_dir).snapshots("forest")
     forest = forests.save(train_forests(points, shape)) if retrain else forests.read()
     scored = materialize(with_scores(points, forest).selectExpr(*SAMPLE_KEY, "event_id", "anomaly_score"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from coldaisle.operators.graph import personalized_pagerank
 from coldaisle.operators.ordering import number_within
 from coldaisle.operators.relational import aggregate, lookup, stack
 from coldaisle.plans.network import STANDARD_LAYOUT, SiteLayout
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize, run_together
 from coldaisle.sources.estate import Estate
 from coldaisle.topology.edges import access_layer, fabric_layer, vm_layer
@@ -28,14 +31,18 @@ def provider_edges(estate: Estate, layout: SiteLayout = STANDARD_LAYOUT) -> Data
 
 
 def silent_root_causes(
-    spark: SparkSession, data_dir: str, damping: float = 0.85, layout: SiteLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    data_dir: str,
+    damping: float = 0.85,
+    layout: SiteLayout = STANDARD_LAYOUT,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Rank the assets behind each incident, so that a switch or host that raised no alert can come first.
 
     ``score`` is an asset's personalized PageRank from the alerting servers and machines. A provider that many
     of them share gathers more than any one of them.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     edges, bursts = run_together(spark, lambda: provider_edges(estate, layout), lambda: correlated_bursts(estate))
     seeds = bursts.where("entity_type IN ('server', 'vm')").selectExpr(
         *INCIDENT, "struct(entity_type AS vertex_type, entity_key AS vertex_key) AS vertex"

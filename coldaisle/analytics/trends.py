@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,8 @@ from coldaisle.operators.relational import aggregate
 from coldaisle.operators.rolling import rolling_outliers
 from coldaisle.plans.samples import samples, series
 from coldaisle.plans.scope import DEFAULT_AS_OF
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 WATCHED_MEASURES = (
     "cpu_utilization_percent",
@@ -36,9 +37,10 @@ def detect_anomalies(
     lookback: int = 24,
     warning_score: float = 4.0,
     critical_score: float = 6.0,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Flag readings that lie many standard deviations from the mean of the ``lookback`` values before them."""
-    taken = samples(Estate(spark, data_dir).server_metrics, *WATCHED_MEASURES)
+    taken = samples(stored_estate(spark, data_dir, from_stores).server_metrics, *WATCHED_MEASURES)
     outliers = rolling_outliers(taken, "server_key", "observed_at", WATCHED_MEASURES, lookback, warning_score)
     # Rounding keeps a score that is exactly at a limit from passing it on floating-point noise.
     findings = outliers.where(f"round(score, 6) > {literal(warning_score)}").selectExpr(
@@ -55,6 +57,7 @@ def forecast_breaches(
     as_of: datetime = DEFAULT_AS_OF,
     horizon_hours: int = 24,
     threshold: float = BREACH_THRESHOLD,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Fit a least-squares line to each server's memory and disk use and say when it will reach the threshold."""
     day = f"(unix_micros(observed_at) - unix_micros({literal(as_of)})) / {micros(timedelta(days=1))}"
@@ -62,8 +65,9 @@ def forecast_breaches(
     def zeroed(value: str) -> str:
         return f"IF(abs({value}) < {literal(_NEGLIGIBLE)}, 0D, {value})"
 
+    metrics = stored_estate(spark, data_dir, from_stores).server_metrics
     lines = aggregate(
-        series(Estate(spark, data_dir).server_metrics, FORECAST_MEASURES).selectExpr("*", f"{day} AS day"),
+        series(metrics, FORECAST_MEASURES).selectExpr("*", f"{day} AS day"),
         _SERIES_KEY,
         "count(*) AS points",
         f"{zeroed('regr_slope(value, day)')} AS slope_per_day",

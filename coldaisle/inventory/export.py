@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,9 @@ from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.json_text import json_of
 from coldaisle.functions.times import ISO_FORMAT
 from coldaisle.operators.relational import ALL, aggregate_with_total, stack
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
-from coldaisle.sources.estate import Estate
 
 EXPORTED_TABLES = ("applications", "k8s_clusters", "network_devices", "servers", "sites", "virtual_machines")
 TOTAL = "TOTAL"
@@ -32,9 +33,11 @@ CSV_DIALECT = {
 }
 
 
-def inventory_export(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+def inventory_export(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Export the inventory to a new folder as ordered CSV data sets, and return the manifest of what is there."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     export = Store(spark, store_dir).folder / f"export-{uuid.uuid4().hex}"
     written = run_together(
         spark, *(partial(_export_table, estate.table(name), name, export) for name in EXPORTED_TABLES)

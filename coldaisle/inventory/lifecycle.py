@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,6 +14,7 @@ from coldaisle.inventory.cells import read_cells
 from coldaisle.inventory.entities import SERVERS
 from coldaisle.operators.relational import aggregate, extend, lookup, stack, sums
 from coldaisle.plans.scope import DEFAULT_AS_OF
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -84,14 +86,18 @@ def health_alerts(estate: Estate) -> DataFrame:
 
 
 def raise_health_alerts(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Open or reopen one alert for every unhealthy server and virtual machine.
 
     The store keeps what all runs have raised. That overrides the estate's alert only until its severity, status or
     times change there, as when someone resolves it. ``outcome`` is what this run did.
     """
-    estate, table = Estate(spark, data_dir), Store(spark, store_dir).keyed("alerts", ["alert_key"])
+    estate, table = stored_estate(spark, data_dir, from_stores), Store(spark, store_dir).keyed("alerts", ["alert_key"])
     state = "struct(severity, status, opened_at, resolved_at)"
     known, run = estate.alerts.selectExpr("alert_key", "struct(*) AS known", f"{state} AS state"), table.next_batch()
     earlier = known.limit(0) if table.before(run) is None else table.before(run)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import rank_of
@@ -15,6 +17,7 @@ from coldaisle.plans.compute import WORST_FIRST, rack_view, server_totals
 from coldaisle.plans.placement import racked
 from coldaisle.plans.samples import SAMPLE_KEY, newest_per_server
 from coldaisle.plans.scope import EVERYTHING, LAST_SIX_HOURS, Scope, TimeRange
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -66,9 +69,11 @@ def uploads_to_rack_report(
     return _rack_report(merge.merged_estate(), merge.table(RACKS), scope)
 
 
-def rack_capacity_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def rack_capacity_report(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List every rack's space, power in kW, climate, contents and alerts before any upload, worst first."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     return _rack_report(estate, flat_table(estate, RACKS), scope).drop("is_new")
 
 

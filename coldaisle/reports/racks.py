@@ -36,12 +36,14 @@ def rack_overview(
     )
 
 
-def rack_health_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def rack_health_summary(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Summarize each rack's switches, server health and the machines, nodes and pods that depend on it.
 
     Status and health can disagree, so a server may count as both warning and down, or as none of the three.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     loaded_nodes = with_counts(
         nodes(estate, "server_key", "vm_key").selectExpr("node_uid", "server_key", "vm_key", "1 AS k8s_nodes"),
         pods(estate, "node_uid"),
@@ -73,9 +75,11 @@ def rack_health_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERY
     )
 
 
-def rack_server_state(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def rack_server_state(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Put every connected server in exactly one state, and give each rack its worst state and alarm counts."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     state = f"CASE WHEN {_IS_CRITICAL} OR NOT available THEN 'down' WHEN {_IS_IMPAIRED} THEN 'warning' ELSE 'up' END"
     servers = with_latest_readings(estate, _connected_servers(estate, scope), "available")
     return aggregate(
@@ -90,10 +94,12 @@ def rack_server_state(spark: SparkSession, data_dir: str, scope: Scope = EVERYTH
     )
 
 
-def site_alarm_summary(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_alarm_summary(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Count each site's connected servers that are critical or merely impaired, and their open alerts."""
     return aggregate(
-        _connected_servers(Estate(spark, data_dir), scope),
+        _connected_servers(stored_estate(spark, data_dir, from_stores), scope),
         ["site_key"],
         "count(*) AS servers",
         f"count_if({_IS_CRITICAL}) AS critical_servers",

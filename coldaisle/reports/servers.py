@@ -32,14 +32,16 @@ WARRANTY_NOTICE = timedelta(days=365)
 _SERVER_LEVELS = ("site_key", "rack_key", "server_key")
 
 
-def server_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_capacity(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Total each server's processors, memory, GPUs and local storage, racked or not."""
-    return capacity_view(Estate(spark, data_dir))
+    return capacity_view(stored_estate(spark, data_dir, from_stores))
 
 
-def technical_hierarchy(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def technical_hierarchy(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Flatten the tree from site down to virtual machine for drill-down, keeping empty branches."""
-    return scope.narrow(hierarchy_view(Estate(spark, data_dir)), *_SERVER_LEVELS)
+    return scope.narrow(hierarchy_view(stored_estate(spark, data_dir, from_stores)), *_SERVER_LEVELS)
 
 
 def server_overview(
@@ -85,9 +87,11 @@ def vm_overview(
     )
 
 
-def vm_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def vm_health_report(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List virtual machines for display, worst health first, with their host, sizes, load and backup state."""
-    machines = scope.narrow(vm_view(Estate(spark, data_dir)), *_SERVER_LEVELS, "vm_key").selectExpr(
+    machines = scope.narrow(vm_view(stored_estate(spark, data_dir, from_stores)), *_SERVER_LEVELS, "vm_key").selectExpr(
         "vm_key", "name", "hostname", "site_name", "rack_name", "physical_host", "hypervisor_type", "vcpu_count",
         f"{caption('health_status')} AS health",
         f"{caption('backup_status')} AS backup",
@@ -100,17 +104,18 @@ def vm_health_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHI
     return number_rows(machines, ["_health_rank", "name", "vm_key"], "list_position").drop("_health_rank")
 
 
-def server_vendor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_vendor_counts(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Count servers per vendor, largest first."""
-    vendors = _servers_per(Estate(spark, data_dir), "manufacturer").withColumnRenamed("server_count", "vendor_count")
+    estate = stored_estate(spark, data_dir, from_stores)
+    vendors = _servers_per(estate, "manufacturer").withColumnRenamed("server_count", "vendor_count")
     ranked = number_rows(vendors, [F.desc("vendor_count"), "manufacturer"], "vendor_rank")
     return ranked.selectExpr("manufacturer", "vendor_count", "CAST(vendor_rank AS int)")
 
 
-def server_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def server_model_counts(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Count servers per vendor and model, with each vendor's total and rank."""
-    models = _servers_per(Estate(spark, data_dir), "manufacturer", "model")
-    return models.join(server_vendor_counts(spark, data_dir), "manufacturer")
+    models = _servers_per(stored_estate(spark, data_dir, from_stores), "manufacturer", "model")
+    return models.join(server_vendor_counts(spark, data_dir, from_stores), "manufacturer")
 
 
 def _servers_per(estate: Estate, *labels: str) -> DataFrame:
@@ -119,10 +124,14 @@ def _servers_per(estate: Estate, *labels: str) -> DataFrame:
 
 
 def assets_needing_attention(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    as_of: datetime = DEFAULT_AS_OF,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """List the servers that are inactive, silent, unmonitored, near warranty end or alerting, worst first."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     flags = {
         "not_active": "status <> 'active'",
         "stale": f"last_seen_at < {literal(as_of - SILENCE_BEFORE_STALE)}",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import rank_of
@@ -9,7 +11,7 @@ from coldaisle.operators.ordering import number_rows
 from coldaisle.operators.relational import aggregate, or_zero, sums
 from coldaisle.plans.samples import first_events
 from coldaisle.plans.scope import TimeRange, during
-from coldaisle.sources.estate import Estate
+from coldaisle.plans.stored import stored_estate
 from coldaisle.streaming.payloads import IS_VALID, Field, read_payload
 
 _TRAFFIC = Field("requests_per_minute", "number", required=True, limit=">= 0")
@@ -20,12 +22,14 @@ _SERVICE_LEVELS = (
 )
 
 
-def business_service_report(spark: SparkSession, data_dir: str, period: TimeRange | None = None) -> DataFrame:
+def business_service_report(
+    spark: SparkSession, data_dir: str, period: TimeRange | None = None, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List business services with tier and owner, most critical first, and the service levels of their applications.
 
     Availability, latency and error rate are means over the valid readings, weighted by their requests per minute.
     """
-    estate, levels = Estate(spark, data_dir), [field.name for field in _SERVICE_LEVELS]
+    estate, levels = stored_estate(spark, data_dir, from_stores), [field.name for field in _SERVICE_LEVELS]
     is_reading = "topic = 'application.metrics'"
     events = during(first_events(estate.topic_events, "asset_id", "observed_at", "payload", where=is_reading), period)
     applications = aggregate(

@@ -73,9 +73,11 @@ def site_full_stack(
     return with_counts(scope.narrow(estate.sites.selectExpr("site_key"), "site_key"), layers, "site_key", *counts)
 
 
-def facility_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def facility_report(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Report each facility's location, tier, power, efficiency and backbone links, with an estate total."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     facilities = estate.sites.selectExpr(
         "site_key", "facility_power_capacity_kw AS capacity_kw", "facility_power_used_kw AS used_kw", "pue",
         "concat_ws(', ', city, country) AS location",
@@ -99,9 +101,11 @@ def facility_report(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHIN
     )
 
 
-def site_utilization_kpis(spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING) -> DataFrame:
+def site_utilization_kpis(
+    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Give rack, server and virtual machine utilization figures per site and for the whole scope."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     hosted = aggregate(
         estate.virtual_machines,
         ["hypervisor_key"],

@@ -15,6 +15,7 @@ from coldaisle.plans.compute import with_latest_readings
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import first_events
 from coldaisle.plans.scope import EVERYTHING, LAST_FOUR_DAYS, LAST_SIX_HOURS, Scope, TimeRange, in_utc
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sources.estate import Estate
 from coldaisle.streaming.server_metrics import IS_SERVER_TOPIC
 from coldaisle.streaming.vm_metrics import vm_samples
@@ -36,12 +37,13 @@ def telemetry_coverage(
     period: TimeRange = LAST_SIX_HOURS,
     watch_list: Sequence[str] | None = None,
     with_readings: bool = False,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Show for every racked server, or those on a watch list, whether its collector and machines are reporting.
 
     ``with_readings`` adds the time and the main measures of each server's newest sample.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     coverage = coverage_view(estate, scope, period, watch_list)
     return with_latest_readings(estate, coverage, *COVERAGE_READINGS) if with_readings else coverage
 
@@ -80,10 +82,11 @@ def telemetry_kpis(
     scope: Scope = EVERYTHING,
     period: TimeRange = LAST_SIX_HOURS,
     watch_list: Sequence[str] | None = None,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Count, per site and in total, the servers, their collector events, the fresh ones and reporting machines."""
     return aggregate_with_total(
-        telemetry_coverage(spark, data_dir, scope, period, watch_list),
+        telemetry_coverage(spark, data_dir, scope, period, watch_list, from_stores=from_stores),
         "site_key",
         "count(server_key) AS servers",
         "count_if(is_fresh) AS fresh_servers",
@@ -92,14 +95,18 @@ def telemetry_kpis(
 
 
 def sample_gaps(
-    spark: SparkSession, data_dir: str, period: TimeRange = LAST_FOUR_DAYS, slot_width: timedelta = SLOT_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    period: TimeRange = LAST_FOUR_DAYS,
+    slot_width: timedelta = SLOT_WIDTH,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Find the runs of time slots in which an active server sent no telemetry.
 
     The grid is never laid out. Gaps are the jumps between a server's filled slots, of which it has at most as
     many as the grid, and a mark just past the end closes the last one.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     start, width = f"unix_micros({literal(period.start)})", micros(slot_width)
     slots = math.ceil((in_utc(period.end) - in_utc(period.start)) / slot_width)
     active = estate.servers.where("status = 'active'").selectExpr("server_key")

@@ -5,6 +5,8 @@ Every edge points from what provides to what depends on it, and has a key that i
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import translated
@@ -13,6 +15,7 @@ from coldaisle.operators.relational import aggregate, elements, stack
 from coldaisle.plans.network import STANDARD_LAYOUT, SiteLayout, attachments, core_devices, vlans
 from coldaisle.plans.placement import hosts, racked, racked_servers
 from coldaisle.plans.scope import EVERYTHING, Scope
+from coldaisle.plans.stored import stored_estate
 from coldaisle.plans.workloads import SLOT, nodes, pods, slotted_applications, slotted_pods
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -127,19 +130,23 @@ def dependency_graph(estate: Estate, layout: SiteLayout = STANDARD_LAYOUT) -> Da
     )
 
 
-def fabric_edges(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def fabric_edges(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Derive each site's dependency edges from router to firewall to core switches to VLANs."""
-    return fabric_layer(Estate(spark, data_dir), layout)
+    return fabric_layer(stored_estate(spark, data_dir, from_stores), layout)
 
 
-def server_network_edges(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def server_network_edges(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Derive the edges from VLANs and access switches to the servers that they connect."""
-    return access_layer(Estate(spark, data_dir), layout)
+    return access_layer(stored_estate(spark, data_dir, from_stores), layout)
 
 
-def hosting_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosting_edges(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Derive the edges from servers to virtual machines, from hosts to cluster nodes and from nodes to pods."""
-    return hosting_layers(Estate(spark, data_dir))
+    return hosting_layers(stored_estate(spark, data_dir, from_stores))
 
 
 def application_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,20 +155,28 @@ def application_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topology_overview(
-    spark: SparkSession, data_dir: str, scope: Scope = EVERYTHING, layout: SiteLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    data_dir: str,
+    scope: Scope = EVERYTHING,
+    layout: SiteLayout = STANDARD_LAYOUT,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """List every dependency edge in scope with the name of its site, if it has one."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     site_names = estate.sites.selectExpr("site_key", "name AS site_name")
     return scope.narrow(dependency_graph(estate, layout), "site_key").join(site_names, "site_key", "left")
 
 
 def topology_rebuild(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, layout: SiteLayout = STANDARD_LAYOUT
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    layout: SiteLayout = STANDARD_LAYOUT,
+    from_stores: Sequence[str] = (),
 ) -> DataFrame:
     """Merge the graph derived from the current inventory into the stored one, and summarize the result."""
     stored = Store(spark, store_dir).keyed("dependency_edges", ["relationship_key"])
-    derived = dependency_graph(Estate(spark, data_dir), layout)
+    derived = dependency_graph(stored_estate(spark, data_dir, from_stores), layout)
     # Asset keys may hold colons, so two different edges can spell the same relationship key.
     stored.upsert(first_per_key(derived, stored.keys, "relationship_type", "source_key", "target_key"))
     return aggregate(

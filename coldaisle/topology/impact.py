@@ -7,11 +7,14 @@ redundant paths never multiply. A *reach* is such a table: ``(vertex_type, verte
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import one_of
 from coldaisle.operators.relational import aggregate, stack
 from coldaisle.plans.network import STANDARD_LAYOUT, SiteLayout
+from coldaisle.plans.stored import stored_estate
 from coldaisle.plans.workloads import SLOT, slotted_applications, slotted_pods
 from coldaisle.session import materialize
 from coldaisle.sources.estate import Estate
@@ -81,9 +84,11 @@ def services_behind(estate: Estate, assets: DataFrame, layout: SiteLayout = STAN
     )
 
 
-def service_impact(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def service_impact(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """List the business services that depend, at any depth, on each failed device, server or machine."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     kinds = (
         ("network_device", estate.network_devices, "device_key"),
         ("server", estate.servers, "server_key"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import literal, translated
@@ -9,13 +11,17 @@ from coldaisle.operators.ordering import number_rows, number_within
 from coldaisle.operators.relational import extend, lookup
 from coldaisle.plans.network import IS_BACKBONE, STANDARD_LAYOUT, SiteLayout, core_devices, links
 from coldaisle.plans.placement import racked_servers
+from coldaisle.plans.stored import stored_estate
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
 
 
-def assign_switch_ports(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def assign_switch_ports(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Plan dual-homed cabling: a site's servers take turns at which of two access switches is primary."""
-    servers = racked_servers(Estate(spark, data_dir), "status").selectExpr("site_key", "server_key", "status")
+    estate = stored_estate(spark, data_dir, from_stores)
+    servers = racked_servers(estate, "status").selectExpr("site_key", "server_key", "status")
     cables = number_within(servers, ["site_key"], ["server_key"], "server_number").selectExpr(
         "*", "stack(2, 'primary', 1, 'secondary', 2) AS (redundancy_role, card)"
     )
@@ -28,13 +34,15 @@ def assign_switch_ports(spark: SparkSession, data_dir: str, layout: SiteLayout =
     )
 
 
-def access_uplink_plan(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def access_uplink_plan(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Match access switches to sites by naming convention and plan an uplink to each core switch.
 
     A switch belongs to any site whose key is a prefix of its own. Listing each key's few prefixes makes that
     an equi-join.
     """
-    estate, marker = Estate(spark, data_dir), literal(layout.access_marker)
+    estate, marker = stored_estate(spark, data_dir, from_stores), literal(layout.access_marker)
     hyphens = "sequence(1, greatest(1, regexp_count(switch_key, '-')))"
     prefixes = f"transform({hyphens}, n -> substring_index(switch_key, '-', n))"
     switches = (
@@ -52,12 +60,14 @@ def access_uplink_plan(spark: SparkSession, data_dir: str, layout: SiteLayout =
     return _with_is_built(uplinks, "switch_key", "core_key", links(estate))
 
 
-def backbone_mesh_plan(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def backbone_mesh_plan(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Plan two diverse paths between every two sites of a region and show which are already built.
 
     The pairs are the plan itself. Meshing by region, a handful of sites each, keeps it linear in the estate.
     """
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     sites = _sites_with(estate, layout, "router_01", "router_02")
     sources, targets = (
         sites.selectExpr("region", f"struct(site_key, router_01, router_02) AS {end}") for end in ("source", "target")
@@ -75,9 +85,11 @@ def backbone_mesh_plan(spark: SparkSession, data_dir: str, layout: SiteLayout =
     return _with_is_built(paths, "source_device_key", "target_device_key", links(estate, "scope").where(IS_BACKBONE))
 
 
-def backbone_ring_plan(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def backbone_ring_plan(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Plan a redundant ring through all sites, pairing each with the next and the last with the first."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     cores = core_devices(estate, "core_01", "core_02", layout=layout)
     sites = estate.sites.join(cores, "site_key", "left").selectExpr(
         "site_key", "core_01 IS NOT NULL AND core_02 IS NOT NULL AS has_cores"

@@ -7,6 +7,8 @@ device that reaches its routers without the backbone, and its list is no longer
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.operators.relational import aggregate, extend, or_zero, stack
@@ -20,15 +22,18 @@ from coldaisle.plans.network import (
     links,
 )
 from coldaisle.plans.placement import racked_servers
+from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
 from coldaisle.sources.estate import Estate
 
 _DEVICE = ["site_key", "device_key"]
 
 
-def single_points_of_failure(spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT) -> DataFrame:
+def single_points_of_failure(
+    spark: SparkSession, data_dir: str, layout: SiteLayout = STANDARD_LAYOUT, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Find for each racked server the devices whose failure alone would cut it off from its site's core routers."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     alive = estate.reopened(network_devices=estate.network_devices.where("status <> 'failed'"))
     cabled = (
         attachments(estate)

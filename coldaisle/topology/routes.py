@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.operators.graph import cheapest_routes, connected_components
 from coldaisle.operators.relational import aggregate, lookup
 from coldaisle.plans.network import LINK_WORKS, backbone_view, links
 from coldaisle.plans.scope import BACKBONE_HUB
-from coldaisle.sources.estate import Estate
+from coldaisle.plans.stored import stored_estate
 
 
-def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_islands(spark: SparkSession, data_dir: str, from_stores: Sequence[str] = ()) -> DataFrame:
     """Find the groups of devices that can still reach each other, each named after its smallest key."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     alive = estate.network_devices.where("status <> 'failed'")
     working = (
         links(estate.reopened(network_devices=alive), "status")
@@ -28,9 +30,11 @@ def network_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backbone_latency_from_hub(spark: SparkSession, data_dir: str, hub: str = BACKBONE_HUB) -> DataFrame:
+def backbone_latency_from_hub(
+    spark: SparkSession, data_dir: str, hub: str = BACKBONE_HUB, from_stores: Sequence[str] = ()
+) -> DataFrame:
     """Find the lowest-latency backbone route from the hub to every site; a site that is cut off has nulls."""
-    estate = Estate(spark, data_dir)
+    estate = stored_estate(spark, data_dir, from_stores)
     both_ways = "stack(2, source_site_key, target_site_key, target_site_key, source_site_key) AS (source, target)"
     # Whole hundredths of a millisecond add up exactly, so equally fast routes tie and the shorter one wins.
     circuits = backbone_view(estate).where(LINK_WORKS).selectExpr(both_ways, "CAST(latency_ms * 100 AS bigint) AS cost")
