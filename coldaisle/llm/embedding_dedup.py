@@ -5,12 +5,15 @@ once. Every vector then queries every shard: a task takes two shards and searche
 link that either end finds counts once for both. The task audits its beam against brute force first, and doubles it
 until the recall is high enough. It reports link counts and a spanning forest, never the links themselves.
 
-There are as many searches as distinct vectors times shards.
+There are as many searches as distinct vectors times shards. The shards meet as in a round-robin tournament, a few
+rounds at a time, so the copies of a graph that lie on the executors' disks do not grow with the number of shards.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import even_slices, unite
+from coldaisle.llm.frames import end_pass
 from coldaisle.llm.small_world import SmallWorld
 from coldaisle.llm.vectors import as_matrix, dimensions, usable_vectors
 from coldaisle.operators.graph import connected_components
-from coldaisle.operators.relational import aggregate, extend, stack
-from coldaisle.session import materialize
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, lookup, stack
+from coldaisle.session import split_hot_keys
 
 _FOUND = "vertex bigint, anchor bigint, n_links bigint, beam bigint, recall double"
 
@@ -58,6 +62,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
     are kept; a null id is its own component. Rows with the same id count as one vector and get the same result. Other
     columns are ignored.
     """
+    split_hot_keys(vectors.sparkSession)
     results, audits = zip(*(_groups(vectors, length, threshold, search) for length in dimensions(vectors)))
     beam, recall = stack(*audits).selectExpr("max(beam)", "min(recall)").first()
     return (
@@ -71,31 +76,50 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.95, search: GraphS
 
 def _groups(vectors: DataFrame, dimension: int, threshold: float, search: GraphSearch) -> tuple[DataFrame, DataFrame]:
     """The links and the component of each vector of one length, and what the searches reported."""
-    members = materialize(usable_vectors(vectors, dimension))
-    distinct = materialize(aggregate(members, ["embedding"], "min(vec_id) AS vertex", "count(*) AS copies"))
+    members = end_pass(usable_vectors(vectors, dimension))
+    distinct = end_pass(aggregate(members, ["embedding"], "min(vec_id) AS vertex", "count(*) AS copies"))
     rows_per_shard = max(1, min(search.shard_rows, search.shard_values // max(dimension, 1)))
     shards = max(search.min_shards, math.ceil(distinct.count() / rows_per_shard))
 
     dealt = extend(distinct, shard=f"pmod(xxhash64(vertex), {shards})", order=f"xxhash64({search.seed}, vertex)")
     graphs = dealt.repartitionByRange(shards, "shard").groupBy("shard")
-    graphs = graphs.applyInArrow(lambda shard: _build(shard, search), _Shard.COLUMNS)
-    meetings = extend(materialize(graphs), other=f"explode(sequence(0L, {shards - 1}))")
-    meetings = extend(meetings, pair=f"least(shard, other) * {shards} + greatest(shard, other)")
-    meetings = meetings.repartitionByRange(math.comb(shards + 1, 2), "pair").groupBy("pair")
-    found = materialize(meetings.applyInArrow(lambda pair: _link(pair, threshold, search), _FOUND))
+    graphs = end_pass(graphs.applyInArrow(lambda shard: _build(shard, search), _Shard.COLUMNS))
+    # A round has a task for every two shards, and a pass has enough rounds to give each core one.
+    rounds_per_pass = math.ceil(2 * vectors.sparkSession.sparkContext.defaultParallelism / shards)
+    passes = itertools.batched(range(shards), rounds_per_pass)
+    found = stack(*(_meet(graphs, shards, rounds, threshold, search) for rounds in passes))
 
     degrees = aggregate(found, ["vertex"], "sum(n_links) AS n_links")
     components = connected_components(found.selectExpr("vertex AS source", "anchor AS target"))
-    groups = distinct.join(degrees, "vertex", "left").join(components, "vertex", "left")
-    results = members.join(groups, "embedding").selectExpr(
+    results = lookup(_vertices(members, distinct), degrees.join(components, "vertex", "full"), "vertex").selectExpr(
         "vec_id", "copies - 1 + coalesce(n_links, 0) AS n_links", "coalesce(component, vertex) AS component"
     )
     return results, found
 
 
+def _vertices(members: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The ``vertex`` and the ``copies`` of each ``vec_id``. A vector that has no copy is its own, without a join."""
+    copied = broadcast_if_small(distinct.where("copies > 1"), "8 * size(embedding)")
+    alone = distinct.where("copies = 1").selectExpr("vertex AS vec_id", "vertex", "copies")
+    return stack(alone, members.join(copied, "embedding").drop("embedding"))
+
+
+def _meet(graphs: DataFrame, shards: int, rounds: Sequence[int], threshold: float, search: GraphSearch) -> DataFrame:
+    """Play some consecutive rounds. In each, the shards whose numbers add up to the round's meet, or one alone."""
+    turns = extend(graphs, turn=f"explode(sequence({rounds[0]}L, {rounds[-1]}))")
+    meetings, tasks_per_round = extend(turns, other=f"pmod(turn - shard, {shards})"), shards // 2 + 1
+    # The partners lie at the same distance on either side of half the round's number, and that names their task.
+    apart = f"pmod(2 * shard - turn, {2 * shards})"
+    task = f"(turn - {rounds[0]}) * {tasks_per_round} + least({apart}, {2 * shards} - {apart}) DIV 2"
+    pairs = extend(meetings, pair=f"int({task})").repartitionById(len(rounds) * tasks_per_round, "pair").groupBy("pair")
+    return end_pass(pairs.applyInArrow(lambda pair: _link(pair, threshold, search), _FOUND))
+
+
 @dataclass(frozen=True)
 class _Shard:
-    COLUMNS = "shard bigint, ids array<bigint>, copies array<bigint>, vectors binary, layers array<binary>"
+    """A graph travels with its vectors as they were given, and with node numbers no wider than they need to be."""
+
+    COLUMNS = "shard long, ids array<long>, copies array<long>, dtype string, vectors binary, layers array<binary>"
 
     ids: np.ndarray
     copies: np.ndarray
@@ -104,19 +128,23 @@ class _Shard:
     @classmethod
     def from_row(cls, row: pa.StructScalar, search: GraphSearch) -> _Shard:
         ids, copies = (row[name].values.to_numpy() for name in ("ids", "copies"))
-        layers = [np.frombuffer(layer, np.int32).reshape(-1, 2 * search.links) for layer in row["layers"].as_py()]
-        return cls(ids, copies, SmallWorld(np.frombuffer(row["vectors"].as_py()).reshape(len(ids), -1), layers))
+        nodes = (np.frombuffer(layer, np.min_scalar_type(len(ids))) for layer in row["layers"].as_py())
+        layers = [layer.astype(np.int32).reshape(-1, 2 * search.links) for layer in nodes]
+        given = np.frombuffer(row["vectors"].as_py(), row["dtype"].as_py()).reshape(len(ids), -1)
+        return cls(ids, copies, SmallWorld(_unit_rows(given.astype(np.float64)), layers))
 
 
 def _build(shard: pa.Table, search: GraphSearch) -> pa.Table:
     shard = shard.sort_by("order")
     graph = SmallWorld.build(_unit_rows(as_matrix(shard["embedding"])), search.links, search.build_beam)
+    given = shard["embedding"].combine_chunks().flatten().to_numpy()
     row = {
         "shard": shard["shard"][0].as_py(),
         "ids": shard["vertex"].to_numpy(),
         "copies": shard["copies"].to_numpy(),
-        "vectors": graph.vectors.tobytes(),
-        "layers": [layer.tobytes() for layer in graph.layers],
+        "dtype": given.dtype.str,
+        "vectors": given.tobytes(),
+        "layers": [layer.astype(np.min_scalar_type(len(shard))).tobytes() for layer in graph.layers],
     }
     return pa.Table.from_pylist([row])
 

@@ -1,6 +1,7 @@
 """Embedding near-duplicates against a comparison of all pairs."""
 
 import numpy as np
+import pytest
 
 from coldaisle.llm.embedding_dedup import GraphSearch, audited_beam, embedding_groups
 from coldaisle.llm.queries import embedding_near_duplicates
@@ -65,3 +66,11 @@ def test_vectors_of_a_rarer_length_link_with_each_other(spark):
     table = embeddings(spark, enumerate([[1, 0], [0, 1], [-1, 0], [1, 2, 3], [2, 4, 6]]))
     alone = [(key, 0, key, True) for key in range(3)]
     assert values_of(embedding_groups(table), *COLUMNS) == [*alone, (3, 1, 3, True), (4, 1, 3, False)]
+
+
+@pytest.mark.parametrize("shards", [1, 7, 10])
+def test_every_two_shards_meet_exactly_once_over_several_passes(spark, shards):
+    near_copies = 1 + 0.01 * np.random.default_rng(shards).normal(size=(25, 8))
+    table = spark.createDataFrame(enumerate(near_copies.tolist()), "vec_id bigint, embedding array<double>")
+    found = embedding_groups(table, search=GraphSearch(min_shards=shards, target_recall=1))
+    assert values_of(found, *COLUMNS) == [(key, 24, 0, key == 0) for key in range(25)]
