@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from coldaisle.functions.text import literal
 from coldaisle.llm.frames import attach, shuffle_partitions
-from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, extend_once
+from coldaisle.operators.relational import aggregate, broadcast_if_small, extend
 from coldaisle.session import materialize
 
 TERM_KIND = "term"
@@ -31,6 +31,7 @@ _TEXT = "coalesce(text, '')"
 _LONGEST_PREFIX = 4
 _PAGE = 256
 _CIRCLES_PER_TILE = 64
+_COMMON_TERMS, _COMMON_TERM_BYTES = 1 << 16, 64
 
 
 @dataclass(frozen=True)
@@ -96,13 +97,19 @@ def revealing_terms(
     suspicion on its words wherever else they occur. A term that never occurs outside entities is masked along with
     them and is not listed. Null texts count as empty.
     """
-    total, limit = f"{max(documents.count(), 1)}L", literal(float(threshold))
-    holdings = documents.selectExpr(f"explode({_terms_of(_TEXT)}) AS term")
-    vocabulary = materialize(aggregate(holdings, ["term"], "count(*) AS holders"))
+    # Every row also holds the empty term, so the same pass counts the rows.
+    holdings = documents.selectExpr(f"explode(array_append({_terms_of(_TEXT)}, '')) AS term")
+    counted = materialize(aggregate(holdings, ["term"], "count(*) AS holders"))
+    rows, uses = counted.selectExpr("coalesce(max(holders), 1)", "coalesce(sum(holders), 0)").first()
+    total, limit, vocabulary = f"{rows}L", literal(float(threshold)), counted.where("term <> ''")
+    # No more than _COMMON_TERMS terms can each have that share of all uses, which bounds their broadcast.
+    common = vocabulary.where(f"holders > {uses // _COMMON_TERMS} AND octet_length(term) <= {_COMMON_TERM_BYTES}")
+    # A term with more holders misses the threshold, rounding included, even if it is in all texts of the entity.
+    most_holders = f"sum(rows) + count(*) * (pow({total} / count(*), 1.000001D - {limit}) - 1)"
     mentioning = materialize(_mentioning(documents, kinds, reach))
     enclosed = aggregate(mentioning.selectExpr("explode(enclosed) AS term"), ["term"], "count(*) AS enclosers")
     exposed = vocabulary.join(enclosed, "term", "left").where("holders > coalesce(enclosers, 0)")
-    pairs = _co_occurrences(documents, mentioning, min_contexts).join(exposed, "term")
+    pairs = _co_occurrences(mentioning, common, most_holders, min_contexts).join(exposed, "term")
     measured = pairs.selectExpr(
         "term",
         f"ln({total} / mentioners) AS information",
@@ -155,7 +162,7 @@ def sanitise(documents: DataFrame, terms: DataFrame, kinds: Sequence[Kind] = STA
 
 
 def _mentioning(documents: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
-    """The rows with entities: their ``mentions`` in context, and the terms that they hold only ``enclosed`` in one."""
+    """The rows with entities: their ``mentions`` in context, their ``terms``, and those only ``enclosed`` in one."""
 
     def whole_words(start: str, end: str) -> str:
         return f"regexp_replace({_excerpt(start, end)}, {literal(rf'\A{_TERM}|{_TERM}\z')}, '')"
@@ -166,38 +173,43 @@ def _mentioning(documents: DataFrame, kinds: Sequence[Kind], reach: int) -> Data
     mention = f"named_struct('entity', xxhash64(hit.kind, hit.identity), 'context', {before} || ' ' || {after})"
     mentions = _let("pages", _pages(f"' ' || {_TEXT} || ' '"), f"transform(entities, hit -> {mention})")
     blanks = "transform(entities, hit -> named_struct('start', hit.start, 'end', hit.end, 'replacement', ' '))"
-    enclosed = f"array_except({_terms_of(_TEXT)}, {_terms_of(_rewritten(blanks))})"
-    found = f"named_struct('text_hash', xxhash64(text), 'mentions', {mentions}, 'enclosed', {enclosed})"
+    enclosed = f"array_except(terms, {_terms_of(_rewritten(blanks))})"
+    fields = f"'text_hash', xxhash64(text), 'mentions', {mentions}, 'terms', terms, 'enclosed', {enclosed}"
+    found = _let("terms", _terms_of(_TEXT), f"named_struct({fields})")
     if_any = _let("entities", _entities(kinds), f"if(size(entities) = 0, array(), array({found}))")
     numbered = documents.selectExpr("text", "monotonically_increasing_id() AS document")
     return numbered.selectExpr("document", f"inline({if_any})")
 
 
-def _co_occurrences(documents: DataFrame, mentioning: DataFrame, min_contexts: int) -> DataFrame:
+def _co_occurrences(mentioning: DataFrame, common: DataFrame, most_holders: str, min_contexts: int) -> DataFrame:
     """For an entity and a ``term``, the ``rows`` that have both and the different texts among them, or ``witnesses``.
 
     ``mentioners`` are the witnesses of the entity alone. Entities that the same ``circle`` of texts mentions have the
     same counts and are measured once, so the versions of a directory do not pair each address with each name.
+    A ``common`` term is paired only with the entities whose ``most_holders`` it does not exceed.
     """
     mentions = extend(mentioning.selectExpr("document", "text_hash", "inline(mentions)"), setting="xxhash64(context)")
     settings = "count(DISTINCT setting) AS settings"
     holdings = materialize(aggregate(mentions, ["entity", "text_hash"], "count(DISTINCT document) AS rows", settings))
     entities = aggregate(
-        holdings, ["entity"], "bit_xor(text_hash) AS circle", "count(*) AS mentioners", "sum(settings) AS contexts"
+        holdings, ["entity"], "bit_xor(text_hash) AS circle", "count(*) AS mentioners", "sum(settings) AS contexts",
+        f"{most_holders} AS most_holders",
     )
     entities = broadcast_if_small(materialize(entities.where(f"contexts >= {min_contexts}")))
 
-    circles = "collect_set(struct(circle, mentioners)) AS circles"
+    circles = "collect_set(struct(circle, mentioners, most_holders)) AS circles"
     members = materialize(aggregate(holdings.join(entities, "entity"), ["text_hash", "rows"], circles))
-    texts = documents.selectExpr("text", "xxhash64(text) AS text_hash")
-    texts = texts.join(broadcast_if_small(members, "32 * size(circles)"), "text_hash").dropDuplicates(["text_hash"])
+    texts = mentioning.select("text_hash", "terms")
+    texts = texts.join(broadcast_if_small(members, "40 * size(circles)"), "text_hash").dropDuplicates(["text_hash"])
     starts = f"sequence(1, size(circles), {_CIRCLES_PER_TILE})"
-    tiles = extend_once(texts, terms=_terms_of("text")).selectExpr(
+    tiles = texts.selectExpr(
         "rows", "terms", f"explode(transform({starts}, start -> slice(circles, start, {_CIRCLES_PER_TILE}))) AS tile"
     )
     # A directory page has thousands of circles. A tile is small beside its work, so Spark must not merge partitions.
-    spread = tiles.repartition(shuffle_partitions(documents.sparkSession), F.xxhash64("terms", "tile"))
-    pairs = spread.selectExpr("rows", "tile", "explode(terms) AS term").selectExpr("rows", "term", "inline(tile)")
+    spread = tiles.repartition(shuffle_partitions(mentioning.sparkSession), F.xxhash64("terms", "tile"))
+    held = spread.selectExpr("rows", "tile", "explode(terms) AS term").join(F.broadcast(common), "term", "left")
+    rare = held.where("holders IS NULL OR holders <= array_max(tile.most_holders)")
+    pairs = rare.selectExpr("rows", "term", "holders", "inline(tile)").where("(holders > most_holders) IS NOT TRUE")
     counts = aggregate(pairs, ["circle", "mentioners", "term"], "sum(rows) AS rows", "count(*) AS witnesses")
 
     repeated = mentions.join(entities, "entity").where("contexts > mentioners")

@@ -147,6 +147,14 @@ def test_disclosure_equals_its_formula_for_every_term_and_entity(spark):
     assert dict(values_of(revealing_terms(corpus(spark, texts)), "term", "disclosure")) == pytest.approx(expected)
 
 
+def test_a_term_exactly_at_the_threshold_is_not_dropped_as_too_common(spark):
+    # With 3 mentioners in 3,072 rows, a disclosure of 0.9 takes exactly half of a term's texts.
+    mentioning = [f"Quillon Marrowby note{n % 3} q7@mail.example" for n in range(30)]
+    elsewhere = [*["Quillon Marrowby"] * 3, "Marrowby"]
+    documents = corpus(spark, [*mentioning, *elsewhere, *[None] * (3072 - 34)])
+    assert values_of(revealing_terms(documents), "term", "disclosure") == [("quillon", 0.9)]
+
+
 def test_a_much_copied_text_casts_no_suspicion_on_its_words_elsewhere(spark):
     copies = [f"The {animal} found a lantern at spam@mail.example" for animal in ("fox", "owl", "elk")] * 100
     clean = [f"The {prose(n, 2)} found a {'lantern' if n < 9 else 'seat'} at home" for n in range(900)]
