@@ -2,7 +2,8 @@
 
 Each curve projects the vectors onto a few random axes, shifts them by a random offset and orders them along a Hilbert
 curve. Spark range-partitions and numbers all orderings, with the queries in their midst. A query's candidates are the
-rows in a window around its place on each curve; they are merged and reranked by their exact distance.
+rows in a window around its place on each curve; they are merged and reranked by their exact distance. The vectors are
+laid out along a few curves at a time, so more curves take no more disk.
 
 How wide the windows must be depends on the data: narrow for clustered vectors, and a good part of the table for
 vectors without structure. So the width is measured, not guessed. A bounded sample of the queries is answered by brute
@@ -12,6 +13,7 @@ say in the width, tells what recall the other queries get.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -23,13 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldaisle.llm.arrays import even_slices
-from coldaisle.llm.frames import probe
+from coldaisle.llm.frames import end_pass, probe
 from coldaisle.llm.vectors import as_lists, as_matrix, dimensions, usable_vectors
 from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.operators.sequences import with_sums_on_both_sides
 from coldaisle.session import materialize
 
 _AXES, _BITS = 10, 6
+_CURVES_PER_PASS = 2
 _QUERIES_PER_PRODUCT = 64
 _HITS = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double, window_rows bigint, audited_recall double"
@@ -77,7 +80,7 @@ def _search(
 ) -> DataFrame:
     # Of identical vectors, only the first few can ever be an answer, so they stand for the rest.
     rows = extend(vectors, copy="row_number() OVER (PARTITION BY embedding ORDER BY vec_id)")
-    rows = materialize(rows.where(f"copy <= {k + 1}").drop("copy"))
+    rows = end_pass(rows.where(f"copy <= {k + 1}").drop("copy"))
     queries = materialize(queries)
     audited = _sample(queries, 2 * audit_queries)
     if not len(audited):
@@ -93,14 +96,20 @@ def _search(
     found = [gap <= window for query, gap in gaps if all_audited or query not in deciding]
     recall = sum(found) / len(found) if found else 1.0
 
-    pages = aggregate(
-        places.where("is_row").join(rows, "vec_id"),
-        ["curve", f"place DIV {page_rows} AS page"],
-        "collect_list(struct(place, vec_id, embedding)) AS rows",
-    )
+    rows, queries = _with_places(rows, places.where("is_row")), _with_places(queries, places.where("NOT is_row"))
     reach = f"explode(sequence(greatest(place - {window}, 0) DIV {page_rows}, (place + {window}) DIV {page_rows}))"
-    visits = extend(places.where("NOT is_row").join(queries, "vec_id"), page=reach)
-    hits = probe(pages, visits, ["curve", "page"], partial(_page_search, window=window, k=k), _HITS)
+
+    def best_along(some: tuple[int, ...]) -> DataFrame:
+        entries = ("vec_id", "embedding", f"inline(slice(places, {some[0] + 1}, {len(some)}))")
+        pages = aggregate(
+            rows.selectExpr(*entries),
+            ["curve", f"place DIV {page_rows} AS page"],
+            "collect_list(struct(place, vec_id, embedding)) AS rows",
+        )
+        visits, search = extend(queries.selectExpr(*entries), page=reach), partial(_page_search, window=window, k=k)
+        return end_pass(_ranked(probe(pages, visits, ["curve", "page"], search, _HITS), k))
+
+    hits = stack(*map(best_along, itertools.batched(range(curves), _CURVES_PER_PASS)))
     return extend(_ranked(hits, k), window_rows=f"{window}L", audited_recall=f"{recall}D")
 
 
@@ -159,7 +168,13 @@ def _places(points: DataFrame, curves: ShiftedCurves) -> DataFrame:
     keyed = points.select("vec_id", "is_row", F.arrow_udf(keys, "array<bigint>")("embedding").alias("keys"))
     entries = materialize(keyed).selectExpr("* EXCEPT (keys)", "int(is_row) AS n", "posexplode(keys) AS (curve, key)")
     counted = with_sums_on_both_sides(entries, ["curve"], ["key", "is_row", "vec_id"], ["n"])
-    return materialize(counted.selectExpr("vec_id", "is_row", "curve", "n_earlier AS place"))
+    return end_pass(counted.selectExpr("vec_id", "is_row", "curve", "n_earlier AS place"))
+
+
+def _with_places(points: DataFrame, places: DataFrame) -> DataFrame:
+    """Each point once, with its ``places`` in the order of the curves."""
+    gathered = aggregate(places, ["vec_id"], "sort_array(collect_list(struct(curve, place))) AS places")
+    return end_pass(points.join(gathered, "vec_id"))
 
 
 def _gaps_to_true_neighbours(rows: DataFrame, audited: pa.Table, places: DataFrame, k: int) -> list[tuple[int, int]]:
