@@ -48,8 +48,9 @@ def test_blocks_hold_the_records_that_a_parser_finds_in_the_whole_file(splitting
     lists = ([tangled(rng) for _ in range(4 * n)] for n in range(40))
     sound = [json.dumps(value, indent=rng.choice([None, 1]), ensure_ascii=False).encode() for value in lists]
     damaged = [with_one_wrong_byte(content, rng) for content in sound[1:] * 2]
-    shapes = [b" \n[%s] \n", b"[%s,]", b"[,%s]", b"[%s", b"[%s,", b"[%s],", b"[%s]]", b"%s", b'"%s"', b'{"a":[%s],"b":{}}']
-    special = [shape % many for shape in (*shapes, "\ufeff[%s]".encode(), b"[[%s]]", b"[%s][{},{},{},{},{}]")]
+    shapes = [b" \n[%s] \n", b"[%s,]", b"[,%s]", b"[%s", b"[%s,", b"[%s],", b"[%s]]", b"%s", b'"%s"']
+    shapes += ["\ufeff[%s]".encode(), b"[[%s]]", b"[%s][{},{},{},{},{}]", b'{"a":[%s],"b":{}}']
+    special = [shape % many for shape in shapes]
     doubled_commas = [b"[%s,%s]" % (b"{}," * n, many) for n in range(1, 8)]
     trailing_commas = [b"[%s]" % (b"{}," * n) for n in range(1, 8)]
     contents = [*sound, *damaged, *special, *doubled_commas, *trailing_commas, b" ", b"}", b"7"]
