@@ -30,6 +30,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
@@ -48,6 +49,7 @@ TEXT_BYTES_PER_SHARD = 512 << 20
 _ID_COLUMNS = StructType([StructField("token_ids", ArrayType(IntegerType())), StructField("packed_ids", BinaryType())])
 _DECODED = StructField("decoded", BinaryType())
 _ANSWERS = "block bigint, shard bigint, lengths binary, ids binary"
+_ID_BLOCKS = "block bigint, ids array<int>, n_slots int, cuts binary, positions binary"
 _WORDS_PER_BATCH = 1 << 17
 _IDS_PER_BLOCK = 1 << 20
 _PACKET_BYTES_AT_ONCE = 4 << 20
@@ -130,9 +132,9 @@ def _blocks_with_ids(documents: DataFrame, vocabulary: Vocabulary, keep: Sequenc
 
 
 def _blocks_with_bytes(rows: DataFrame, explode: BatchFunction, kept: ArrayType, vocabulary: Vocabulary) -> DataFrame:
-    """Join what ``explode`` makes of the rows with the token table. That is broadcast, so ids stay with their block."""
+    """Join what ``explode`` makes of the rows with the token table. That is broadcast, so a block stays in its task."""
     table = pa.table({"id": pa.array(vocabulary.ranks.values(), pa.int32()), "bytes": list(vocabulary.ranks)})
-    layout = StructType.fromDDL("ids array<int>, cuts binary, positions binary").add("documents", kept)
+    layout = StructType.fromDDL(_ID_BLOCKS).add("documents", kept)
     blocks = rows.mapInArrow(keeps_reading(explode), layout)
     ids = blocks.selectExpr("* EXCEPT (ids)", "posexplode_outer(ids) AS (slot, id)")
     ids = ids.where("slot IS NOT NULL OR documents IS NOT NULL")
@@ -265,13 +267,17 @@ def _id_columns(cuts: np.ndarray, ids: np.ndarray) -> dict[str, pa.Array]:
 
 
 def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two rows for each block of documents: its distinct ids, and then the slot among them at every position."""
+    """Two rows for each ``block`` of documents: its distinct ids, and the slot among them at every position."""
+    task = TaskContext.get()
+    numbers = itertools.count(task.partitionId() << 32 if task else 0)
     for batch in batches:
         counts = batch["token_ids"].value_lengths().fill_null(0).to_numpy()
         for rows in slices(counts, _IDS_PER_BLOCK):
             ids = batch["token_ids"][rows].flatten().dictionary_encode("encode")
             block = {
+                "block": [next(numbers)] * 2,
                 "ids": pa.ListArray.from_arrays([0, None, len(ids.dictionary)], ids.dictionary),
+                "n_slots": pa.array([None, len(ids.dictionary)], pa.int32()),
                 "cuts": [None, _pack(offsets(counts[rows]))],
                 "positions": [None, _pack(ids.indices)],
                 "documents": pa.ListArray.from_arrays([None, 0, rows.stop - rows.start], batch["document"][rows]),
@@ -280,20 +286,27 @@ def _explode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _concatenate(batches: Iterator[pa.RecordBatch], with_ids: bool = False) -> Iterator[pa.RecordBatch]:
-    """Gather the bytes of a block's distinct ids, and lay them out by position when the block itself follows."""
-    waiting = []
+    """Lay out the bytes of each block's distinct ids by position."""
+    for block, tokens in _regrouped(batches):
+        cuts, positions = (_unpack(block[name].as_py()) for name in ("cuts", "positions"))
+        decoded = pc.binary_join(pa.ListArray.from_arrays(cuts, tokens["bytes"].take(positions)), b"")
+        ids = _id_columns(cuts, tokens["id"].to_numpy()[positions]) if with_ids else {}
+        yield pa.record_batch({"document": block["documents"].values, **ids, "decoded": decoded})
+
+
+def _regrouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, pa.RecordBatch]]:
+    """Each block with its tokens by slot, as soon as all have come. The join may hand them over in any order."""
+    blocks, tokens = {}, defaultdict(list)
     for batch in batches:
-        tokens, start = batch.select(["slot", "id", "bytes"]), 0
-        for end in np.flatnonzero(batch["cuts"].is_valid()):
-            joined = pa.concat_batches([*waiting, tokens[start:end]])
-            if not np.array_equal(joined["slot"], np.arange(len(joined))):
-                raise RuntimeError("the join with the token table did not keep a block's ids together")
-            cuts, positions = (_unpack(batch[name][end].as_py()) for name in ("cuts", "positions"))
-            decoded = pc.binary_join(pa.ListArray.from_arrays(cuts, joined["bytes"].take(positions)), b"")
-            ids = _id_columns(cuts, joined["id"].to_numpy()[positions]) if with_ids else {}
-            yield pa.record_batch({"document": batch["documents"][end].values, **ids, "decoded": decoded})
-            waiting, start = [], end + 1
-        waiting.append(tokens[start:])
+        for number in pc.unique(batch["block"]).to_pylist():
+            is_own, is_token = pc.equal(batch["block"], number), batch["slot"].is_valid()
+            tokens[number].append(batch.select(["slot", "id", "bytes"]).filter(pc.and_(is_own, is_token)))
+            if (place := pc.index(pc.and_not(is_own, is_token), True).as_py()) >= 0:
+                blocks[number] = batch.to_struct_array()[place]
+            if number in blocks and blocks[number]["n_slots"].as_py() == sum(map(len, tokens[number])):
+                yield blocks.pop(number), pa.concat_batches(tokens.pop(number)).sort_by("slot")
+    if tokens:
+        raise RuntimeError("the token table was not broadcast, so some ids left the task that holds their block")
 
 
 def _pack(numbers: Sequence[int] | np.ndarray | pa.Array) -> bytes:

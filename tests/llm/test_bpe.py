@@ -7,6 +7,7 @@ import unicodedata
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from coldaisle.llm import bpe
 from coldaisle.llm.bpe import Vocabulary, decode, encode, merge_bytes, round_trip
@@ -90,6 +91,17 @@ def test_a_larger_corpus_gets_more_shards_at_the_same_shuffle_setting(spark, voc
     assert encoded == list(enumerate(map(library_ids, texts))) and shards.value == 20
 
 
+def test_decoding_does_not_need_the_join_to_keep_its_rows_in_order(spark, vocabulary, library_ids, monkeypatch):
+    session, joined = spark.newSession(), bpe._blocks_with_bytes
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr(bpe, "_IDS_PER_BLOCK", 300)
+    monkeypatch.setattr(bpe, "_blocks_with_bytes", lambda *given: joined(*given).sortWithinPartitions(F.rand(0)))
+    texts = ["", *(prose(seed, 100) for seed in range(12))]
+    encoded = session.createDataFrame(enumerate(map(library_ids, texts)), "doc_id int, token_ids array<int>")
+    decoded = values_of(decode(encoded.repartition(2), vocabulary), "doc_id", "decoded")
+    assert decoded == list(enumerate(text.encode() for text in texts))
+
+
 def test_tables_without_words_or_rows(spark, vocabulary):
     blank = decode(encode(corpus(spark, [None, ""]), vocabulary), vocabulary)
     assert values_of(blank, "doc_id", "token_ids", "decoded") == [(0, [], b""), (1, [], b"")]
