@@ -85,11 +85,15 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The mix itself: each document, with all its columns, as many times as the plan made for them says.
 
-    Of rows that differ only in other columns than id, source and text, any one stands for all.
+    Of rows that differ only in other columns than id, source and text, the one that sorts first as text stands for all.
     """
-    keyed = documents.selectExpr(f"struct(doc_id, {_DOCUMENT_KEY} AS document_key) AS key", "struct(*) AS document")
+    keyed = documents.selectExpr(
+        f"struct(doc_id, {_DOCUMENT_KEY} AS document_key) AS key",
+        "struct(*) AS document",
+        "CAST(struct(* EXCEPT (text)) AS string) AS spelling",
+    )
     taken = plan.where("copies > 0").selectExpr("struct(doc_id, document_key) AS key", "copies")
-    matched = keyed.dropDuplicates(["key"]).join(taken, "key")
+    matched = aggregate(keyed, ["key"], "min_by(document, spelling) AS document").join(taken, "key")
     return matched.selectExpr("document", "explode(sequence(1, copies))").select("document.*")
 
 

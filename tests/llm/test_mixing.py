@@ -92,3 +92,11 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = corpus(spark, [])
     assert apply_mix(documents, plan_mix(documents, cyclic_weights(documents, [1]))).isEmpty()
+
+
+@pytest.mark.parametrize("notes", ["abc", "cba", "bca"])
+def test_the_same_row_stands_for_those_that_differ_only_in_other_columns(spark, notes):
+    rows = [(1, "two words", "web", {"note": note}) for note in notes]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string, `a.b` map<string, string>")
+    mix = apply_mix(documents, plan_mix(documents, cyclic_weights(documents, [1.0]), budget=1.0, max_epochs=2.0))
+    assert [row["a.b"] for row in rows_of(mix)] == [{"note": "a"}] * 3
