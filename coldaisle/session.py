@@ -21,10 +21,12 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Spark's default type for times has no statistics in Parquet, so no filter on a time could skip a file.
+WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 RECOMMENDED_SETTINGS = {
     **SKEW_SETTINGS,
+    **WRITE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One batch of the inventory merge generates more classes than the default cache keeps for the next.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -7,19 +7,21 @@ that batch, so the retry of a half-finished batch computes the same rows for the
 
 from __future__ import annotations
 
+import heapq
+import itertools
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldaisle.folders import Folder, escape_glob
 from coldaisle.functions.text import literal, one_of
-from coldaisle.functions.times import utc_date
+from coldaisle.functions.times import micros, time_bucket, utc_date
 from coldaisle.operators.dedupe import first_per_key, last_per_key, stored_for
-from coldaisle.operators.relational import extend, stack
+from coldaisle.operators.relational import aggregate, extend, stack
 from coldaisle.session import materialize, shared_dir
 
 _BATCH = "batch="
@@ -28,6 +30,8 @@ _FULL_COPY_FILE = "_FULL"
 _KEPT_FROM = "_kept_from_"
 
 BATCHES_PER_FULL_COPY = 16
+TIME_SPANS_PER_FILTER = 16
+INSTANT = timedelta(microseconds=1)
 
 
 class _Table:
@@ -133,9 +137,9 @@ class DeliveryLog(Log):
 class DailyLog(Log):
     """A log partitioned by ``observed_date``, the UTC date of ``observed_at``, which is part of any key."""
 
-    def __init__(self, folder: Folder, sort_by: Sequence[str] = ()):
+    def __init__(self, folder: Folder, sort_by: Sequence[str] = (), grain: timedelta = INSTANT):
         super().__init__(folder, ["observed_date"])
-        self.sort_by = sort_by
+        self.sort_by, self.grain = sort_by, grain
 
     def before(self, batch_id: int | None) -> DataFrame | None:
         rows, kept_from = super().before(batch_id), self.kept_from()
@@ -149,11 +153,25 @@ class DailyLog(Log):
         super().append(by_day.sortWithinPartitions("observed_date", *self.sort_by, "observed_at"), batch_id)
 
     def rivals(self, rows: DataFrame, batch_id: int) -> DataFrame | None:
-        """What earlier batches stored for the days on which ``rows`` were observed. Other days are not opened."""
+        """What earlier batches stored for the times at which ``rows`` were observed, in whole units of ``grain``.
+
+        Other days are not opened, and Parquet's statistics skip the rest of a day's files. So a batch of fresh samples
+        reads no stored row, however many came earlier that day.
+        """
         if (stored := self.before(batch_id)) is None:
             return None
-        days = rows.selectExpr(utc_date("observed_at")).distinct().collect()
-        return stored.where(one_of("observed_date", (day for (day,) in days)))
+        unit, width = time_bucket("observed_at", self.grain), micros(self.grain)
+        hours = aggregate(
+            rows.where("observed_at IS NOT NULL"),
+            [f"{utc_date('observed_at')} AS day", time_bucket("observed_at", timedelta(hours=1))],
+            f"min({unit}) * {width} AS since",
+            f"(max({unit}) + 1) * {width} AS until",
+        ).collect()
+        within = " OR ".join(
+            f"observed_at >= timestamp_micros({since}) AND observed_at < timestamp_micros({until})"
+            for since, until in covering_spans([(hour.since, hour.until) for hour in hours], TIME_SPANS_PER_FILTER)
+        )
+        return stored.where(one_of("observed_date", sorted({hour.day for hour in hours}))).where(within or "false")
 
     def kept_from(self) -> date | None:
         marks = [name.removeprefix(_KEPT_FROM) for name in self.folder.names() if name.startswith(_KEPT_FROM)]
@@ -174,6 +192,14 @@ class DailyLog(Log):
         return [day.uri for batch in batches for day in _days_before(batch, kept_from)]
 
 
+def covering_spans(spans: Sequence[tuple[int, int]], limit: int) -> list[tuple[int, int]]:
+    """At most ``limit`` spans that cover the given ones, of which none may nest, and leave out their widest gaps."""
+    spans = sorted(spans)
+    cuts = heapq.nlargest(limit - 1, range(1, len(spans)), key=lambda nth: spans[nth][0] - spans[nth - 1][1])
+    bounds = sorted({0, *cuts, len(spans)})
+    return [(spans[first][0], spans[end - 1][1]) for first, end in itertools.pairwise(bounds)]
+
+
 def _days_before(batch: Folder, day: date) -> list[Folder]:
     return [batch / name for name in batch.names() if "observed_date=" < name < f"observed_date={day}"]
 
@@ -302,8 +328,8 @@ class Store:
     def delivery_log(self, name: str) -> DeliveryLog:
         return DeliveryLog(self.folder / name)
 
-    def daily_log(self, name: str, sort_by: Sequence[str] = ()) -> DailyLog:
-        return DailyLog(self.folder / name, sort_by)
+    def daily_log(self, name: str, sort_by: Sequence[str] = (), grain: timedelta = INSTANT) -> DailyLog:
+        return DailyLog(self.folder / name, sort_by, grain)
 
     def snapshots(self, name: str) -> Snapshots:
         return Snapshots(self.folder / name)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldaisle.folders import Folder
 from coldaisle.functions.text import literal
-from coldaisle.session import SKEW_SETTINGS
+from coldaisle.session import SKEW_SETTINGS, WRITE_SETTINGS
 from coldaisle.sinks.tables import Store
 
 Consumer = Callable[[DataFrame, int], None]
@@ -100,7 +100,7 @@ def _started(
     """A stream runs in a copy of the session that is made as it starts, so the caller's settings are left alone."""
 
     def consume_adaptively(batch: DataFrame, batch_id: int) -> None:
-        for setting, value in SKEW_SETTINGS.items():
+        for setting, value in (SKEW_SETTINGS | WRITE_SETTINGS).items():
             batch.sparkSession.conf.set(setting, value)
         consumer(batch, batch_id)
 

@@ -36,7 +36,7 @@ class SeriesTracker(ABC):
     def __init__(self, store: Store, name: str, keys: Sequence[str], piece_keys: Sequence[str] = ()):
         self.keys = list(keys)
         self.slice_keys = [*keys, "bucket", "slice"]
-        self.history = store.daily_log("readings", sort_by=keys)
+        self.history = store.daily_log("readings", sort_by=keys, grain=BUCKET_WIDTH)
         self.summaries = store.keyed("bucket_summaries", [*self.slice_keys, *piece_keys])
         self.results = store.keyed(name, [*keys, *piece_keys])
 

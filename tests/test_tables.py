@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from coldaisle import Store, TimeRange
 from coldaisle.sinks import tables
+from coldaisle.streaming.server_metrics import server_metric_ingest
 from coldaisle.telemetry.retention import telemetry_retention
-from tests.builders import NOW, at, metric
+from tests.builders import NOW, at, metric, server
 from tests.support import plan_of, rows_of, values_of
 
 
@@ -51,6 +52,33 @@ def test_a_late_repeat_is_caught_among_the_rows_that_could_have_its_key(spark, s
     assert values_of(log.rivals(late, 3), "msg_offset") == rivals[kind]
 
 
+def test_a_batch_of_samples_reads_only_the_stored_files_of_its_own_times(spark, folder, store_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    folder.add(servers=[server("s")])
+    for hours in range(3):
+        folder.add(server_metrics=[metric(10 * hours + n, "s", at(hours=hours, minutes=n)) for n in range(10)])
+        server_metric_ingest(session, folder.path, store_dir)
+
+    def rows_scanned_and_found(*times) -> tuple[int, int]:
+        batch = session.createDataFrame([(time,) for time in times], "observed_at timestamp")
+        rivals = Store(session, store_dir).daily_log("server_telemetry").rivals(batch, 3)
+        found, scan = len(rivals.collect()), rivals._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value(), found
+
+    fresh = at(hours=2, minutes=10)
+    assert rows_scanned_and_found(fresh, None) == (0, 0)
+    assert rows_scanned_and_found(fresh, at(minutes=9)) == (10, 1)
+
+
+def test_covering_spans_give_up_the_narrowest_gaps_first():
+    spans = [(40, 41), (0, 2), (3, 5), (20, 22), (-9, -8)]
+    assert tables.covering_spans(spans, 3) == [(-9, 5), (20, 22), (40, 41)]
+    assert tables.covering_spans(spans, 1) == [(-9, 41)]
+    assert tables.covering_spans(spans, 9) == sorted(spans)
+    assert tables.covering_spans([], 3) == []
+
+
 def test_a_keyed_table_combines_changes_and_full_copies(store, pairs, monkeypatch):
     monkeypatch.setattr(tables, "BATCHES_PER_FULL_COPY", 3)
     table, state = store.keyed("table", ["key"], initial=pairs(a=0, b=0)), {"a": 0, "b": 0}
