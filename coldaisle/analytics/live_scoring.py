@@ -33,8 +33,9 @@ from coldaisle.plans.samples import SAMPLE_KEY, readings
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Log, Store
 from coldaisle.sources.estate import Estate
-from coldaisle.sources.topics import encode
+from coldaisle.sources.topics import RecordSink, encode, fed_by
 from coldaisle.streaming.findings import ANOMALIES
+from coldaisle.streaming.partitions import in_one_order
 from coldaisle.streaming.runner import CATCH_UP, Pace, consume
 
 SOURCE_SYSTEM = "live-anomaly-scoring"
@@ -109,8 +110,8 @@ class LiveScorer:
     the samples that come before the first model belong to version 0 and are not scored.
     """
 
-    def __init__(self, store: Store, policy: RetrainingPolicy = DAILY_OR_ON_DRIFT):
-        self.policy = policy
+    def __init__(self, store: Store, policy: RetrainingPolicy = DAILY_OR_ON_DRIFT, sink: RecordSink | None = None):
+        self.policy, self.sink = policy, sink
         self.samples = store.daily_log("samples", sort_by=["server_key"])
         self.reviews = store.log("reviews")
         self.history = store.log("feature_history")
@@ -188,6 +189,8 @@ class LiveScorer:
         self.findings.append(findings, batch_id)
         addressed = extend(self.findings.added_by(batch_id), asset_id="server_key", site_id="CAST(NULL AS string)")
         self.topics.append(encode(ANOMALIES.envelopes(addressed, SOURCE_SYSTEM), "position"), batch_id)
+        if self.sink:
+            self.sink(self.topics.added_by(batch_id).select("topic", "key", "value"), batch_id)
 
 
 def _summed(profiles: DataFrame, *keys: str, **more: str) -> DataFrame:
@@ -257,10 +260,18 @@ def live_anomaly_scoring(
     store_dir: str | None = None,
     pace: Pace = CATCH_UP,
     policy: RetrainingPolicy = DAILY_OR_ON_DRIFT,
+    *,
+    records: DataFrame | None = None,
+    sink: RecordSink | None = None,
 ) -> DataFrame:
-    """Score streaming telemetry with the latest model, retraining on schedule or on drift; return the findings."""
+    """Score streaming telemetry with the latest model, retraining on schedule or on drift; return the findings.
+
+    A broker's ``records`` have no order across partitions, so each batch's are merged by their times. One without a
+    readable server or time is not scored.
+    """
     store = Store(spark, store_dir)
-    scorer = LiveScorer(store, policy)
-    metrics = Estate(spark, data_dir).stream("server_metrics", pace.files_per_batch)
-    consume("live_scoring", readings(metrics, "is_simulated", *FEATURES), scorer, store, pace)
+    scorer = LiveScorer(store, policy, sink)
+    metrics = fed_by(Estate(spark, data_dir), records).stream("server_metrics", pace.files_per_batch)
+    flat_readings = readings(metrics, "is_simulated", *FEATURES).dropna(subset=SAMPLE_KEY)
+    consume("live_scoring", flat_readings, scorer if records is None else in_one_order(store, scorer), store, pace)
     return scorer.findings.read()

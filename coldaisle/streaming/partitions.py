@@ -6,6 +6,7 @@ per group, topic and partition, and offsets are never compared across partitions
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -13,10 +14,11 @@ from datetime import UTC, datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.functions.text import literal
+from coldaisle.functions.text import literal, one_of
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.ordering import number_within
+from coldaisle.operators.ordering import number_rows, number_within
 from coldaisle.operators.relational import aggregate, broadcast_if_small, extend, or_zero, stack
+from coldaisle.operators.sequences import with_running_max
 from coldaisle.session import materialize
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -30,6 +32,8 @@ _PARTITION = ["topic", "partition"]
 _POSITION = ["consumer_group", *_PARTITION]
 _RECORD = [*_PARTITION, "offset", "key", "value", "timestamp"]
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ConsumerGroup:
@@ -97,6 +101,7 @@ class ConsumerGroups:
 
     A poll stores the ranges that it is going to read, hands them out and then commits. So after a crash the handlers
     get the very same records under the same number again, and an idempotent one has taken each record exactly once.
+    A group whose handler fails is *owed* those records in the same way, while the other groups go on.
     """
 
     def __init__(
@@ -117,26 +122,35 @@ class ConsumerGroups:
         """Read each partition up to its first record received at or after ``paused_at``, or else to its end.
 
         A group that starts at the latest record skips to the position at ``joined_at``, found likewise. Only the
-        log's batches that hold unread records are opened.
+        log's batches that hold unread records are opened. A handler's error is raised after the others have committed.
         """
         if not (appended := self.log.ends.batches()):
             return
+        failures, is_behind = {}, True
+        while is_behind:
+            is_behind = self._hand_out(appended[-1] + 1, joined_at, paused_at, failures)
+        if failures:
+            raise next(iter(failures.values()))
+
+    def _hand_out(
+        self, log_end: int, joined_at: datetime | None, paused_at: datetime | None, failures: dict[str, Exception]
+    ) -> bool:
+        """Give one range to each group that is not among the ``failures``, and say whether any was an earlier one's."""
         number = self.progress.next_batch()
-        positions = materialize(self._positions(self.log.ends.before(appended[-1] + 1)))
-        ranges = self.polls.save(self._ranges(positions, joined_at, paused_at), number)
-        records, is_due = self._unread(ranges), "offset < until"
-        for name, handler in self.handlers.items():
-            own = records.where(f"consumer_group = {literal(name)} AND {is_due}")
-            handler(own.select(*_RECORD).orderBy(*_PARTITION, "offset"), number)
-        read = aggregate(
-            records, _POSITION, f"count_if({is_due}) AS taken", f"min(appended_in) FILTER (WHERE NOT {is_due}) AS next"
-        )
-        committed = ranges.join(read, _POSITION, "left").selectExpr(
-            *_POSITION, "start_offset", "has_started", "until AS committed_offset",
-            "coalesce(consumed, 0) + coalesce(taken, 0) AS consumed",
-            f"coalesce(next, {appended[-1] + 1}) AS resume_batch",
-        )
-        self.progress.upsert(committed, number)
+        was_interrupted = number in self.polls.batches()
+        positions = materialize(self._positions(self.log.ends.before(log_end)))
+        ranges = self.polls.save(self._ranges(positions, number, joined_at, paused_at), number)
+        numbers = dict(ranges.select("consumer_group", "number").distinct().collect())
+        records = self._unread(ranges)
+        for name in [name for name in self.handlers if name in numbers and name not in failures]:
+            own = records.where(f"consumer_group = {literal(name)} AND offset < until")
+            try:
+                self.handlers[name](own.select(*_RECORD).orderBy(*_PARTITION, "offset"), numbers[name])
+            except Exception as error:
+                _log.exception("the handler of the consumer group %s failed", name)
+                failures[name] = error
+        self.progress.upsert(_committed(ranges, records, one_of("consumer_group", failures), log_end), number)
+        return was_interrupted or any(own < number for name, own in numbers.items() if name not in failures)
 
     def lag(self) -> DataFrame:
         """Per group, topic and partition: where the group stands, how many records wait, and since when."""
@@ -161,6 +175,7 @@ class ConsumerGroups:
         positions, stored = subscriptions.join(partitions, "topic"), self.progress.before(None)
         at_first = {
             **dict.fromkeys(("start_offset", "committed_offset", "consumed"), "0L"),
+            **dict.fromkeys(("owed_until", "owed_number"), "CAST(NULL AS bigint)"),
             "has_started": "NOT skips",
             "resume_batch": "-1L",
         }
@@ -176,23 +191,69 @@ class ConsumerGroups:
         subscribed = records.where(records.topic.isin(topics))
         return subscribed.join(_small(positions), _PARTITION).where("offset >= committed_offset")
 
-    def _ranges(self, positions: DataFrame, joined_at: datetime | None, paused_at: datetime | None) -> DataFrame:
-        """The positions as a poll begins, with the offset ``until`` which it reads.
+    def _ranges(
+        self, positions: DataFrame, number: int, joined_at: datetime | None, paused_at: datetime | None
+    ) -> DataFrame:
+        """The positions as a poll begins, with the offset ``until`` which it reads and the ``number`` of the handout.
 
         A group that skips has not started before a partition shows where ``joined_at`` lies, and skips on until then.
+        Without that instant it joins at its first poll, and reads the whole of any partition that appears later.
         """
         firsts = (
             f"min(offset) FILTER (WHERE timestamp >= {literal(instant)} AND offset < end_offset) AS {name}"
             for name, instant in (("joins", joined_at), ("pauses", paused_at))
         )
-        marked = positions.join(aggregate(self._unread(positions), _POSITION, *firsts), _POSITION, "left")
+        in_group, joins_now = "OVER (PARTITION BY consumer_group)", joined_at is None
+        marked = extend(
+            positions.join(aggregate(self._unread(positions), _POSITION, *firsts), _POSITION, "left"),
+            has_started=f"has_started OR {joins_now} AND any(has_started) OVER (PARTITION BY consumer_group, topic)",
+            number=f"coalesce(max(owed_number) {in_group}, {number})",
+        )
         offsets = ("start_offset", "committed_offset")
         started = extend(
             marked,
             **{name: f"IF(has_started, {name}, coalesce(joins, end_offset))" for name in offsets},
-            has_started=f"has_started OR joins IS NOT NULL OR {joined_at is None}",
+            has_started=f"has_started OR joins IS NOT NULL OR {joins_now}",
         )
-        return extend(started, until="greatest(committed_offset, coalesce(pauses, end_offset))")
+        end = f"IF(number < {number}, owed_until, coalesce(pauses, end_offset))"
+        return extend(started, until=f"greatest(committed_offset, {end})")
+
+
+def _committed(ranges: DataFrame, records: DataFrame, has_failed: str, log_end: int) -> DataFrame:
+    """The progress after a handout: at the end of each range, or still at its start if the group is owed it."""
+    is_taken = f"(offset < until AND NOT {has_failed})"
+    read = aggregate(
+        records, _POSITION, f"count_if({is_taken}) AS taken", f"min(appended_in) FILTER (WHERE NOT {is_taken}) AS next"
+    )
+    return ranges.join(read, _POSITION, "left").selectExpr(
+        *_POSITION, "start_offset", "has_started",
+        f"IF({has_failed}, committed_offset, until) AS committed_offset",
+        "coalesce(consumed, 0) + coalesce(taken, 0) AS consumed",
+        f"coalesce(next, {log_end}) AS resume_batch",
+        *(f"IF({has_failed}, {name}, NULL) AS owed_{name}" for name in ("until", "number")),
+    )
+
+
+def in_one_order(store: Store, consumer: Consumer, instant: str = "observed_at") -> Consumer:
+    """Give a consumer that needs one order over a broker's records a ``msg_offset`` that counts them all, from 1.
+
+    A batch's partitions are merged by the latest ``instant`` that each has reached, which keeps each one's own order
+    and has them advance side by side. Records without offsets go by the time they were sent, and then by the instant.
+    """
+    counts = store.snapshots("records_counted")
+
+    def renumber(records: DataFrame, batch_id: int) -> None:
+        if "offset" in records.schema["msg_offset"].dataType.names:
+            place = {"_partition": "struct(msg_offset.topic, msg_offset.partition)", "_offset": "msg_offset.offset"}
+            reached = with_running_max(extend(records, **place), ["_partition"], "_offset", instant, "_reached")
+        else:
+            reached = extend(records, _reached=f"struct(msg_offset.sent_at, {instant})")
+        numbered, earlier = number_rows(reached, ["_reached", "msg_offset"], "_nth"), counts.before(batch_id)
+        counted = 0 if earlier is None else earlier.first().records
+        counts.save(numbered.selectExpr(f"{counted} + count(*) AS records"), batch_id)
+        consumer(extend(numbered, msg_offset=f"{counted} + _nth").select(*records.columns), batch_id)
+
+    return renumber
 
 
 def _small(per_partition: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 import pytest
 
 from coldaisle import Store
+from coldaisle.analytics.isolation_forest import FEATURES
+from coldaisle.analytics.live_scoring import LiveScorer, live_anomaly_scoring
 from coldaisle.catalog import jobs
 from coldaisle.inventory.upserts import inventory_merge_stream
 from coldaisle.plain_sql import plain_sql
@@ -14,7 +16,7 @@ from coldaisle.reports.ingested import ingest_to_server_report
 from coldaisle.sources.topics import FINDING_TOPICS
 from coldaisle.streaming.audit import event_audit_stream, event_rate_per_minute
 from coldaisle.streaming.findings import INCIDENTS, finding_ingest
-from coldaisle.streaming.partitions import ConsumerGroup, consumer_lag
+from coldaisle.streaming.partitions import ConsumerGroup, consumer_lag, in_one_order
 from coldaisle.streaming.series import interface_flap_stream, sustained_breach_alerts
 from coldaisle.streaming.server_metrics import latest_server_metrics
 from tests.builders import NOW, Broker, at, event, metric, rack, row_message, server, site, vm
@@ -34,7 +36,8 @@ def envelope(number: int, topic: str = TOPIC, payload: dict | None = None, **fie
     return event(number, topic, {}, **fields) | {"payload": payload or {}, "labels": {}}
 
 
-def test_groups_keep_each_partitions_order_and_survive_a_crash(spark, folder, store_dir, broker):
+@pytest.mark.parametrize("crash", [OSError, SystemExit])
+def test_groups_keep_each_partitions_order_and_survive_a_crash(spark, folder, store_dir, broker, crash):
     firsts, taken, failures = {0: 5, 1: 900_000, 4: 70}, {"all": {}, "tail": {}}, []
 
     def deliver(*steps: int) -> None:
@@ -57,11 +60,10 @@ def test_groups_keep_each_partitions_order_and_survive_a_crash(spark, folder, st
     deliver(0, 1)
     run()
     deliver(1, 2, 2)
-    failures.append(OSError("the consumer went away"))
-    with pytest.raises(OSError):
+    failures.append(crash("the consumer went away"))
+    with pytest.raises(crash):
         run()
     deliver(0, 3)
-    assert set(values_of(run().where("end_offset > 0"), "lag")) == {1}
     lag = run()
 
     for name, steps in (("all", range(4)), ("tail", range(2, 4))):
@@ -196,3 +198,56 @@ def test_a_late_record_splits_a_breach_and_a_garbled_one_joins_none(spark, folde
 
     assert run(*((n, at(minutes=n), 90) for n in range(5)), (5, "half past nine", 99)) == [(NOW, 5)]
     assert run((6, at(seconds=90), 10), (7, at(minutes=3), 10)) == [(at(minutes=2), 3)]
+
+
+def test_a_failing_group_holds_up_no_other_and_a_late_partition_is_read_whole(spark, folder, store_dir, broker):
+    offered, taken = [], []
+
+    def refuse(records, number: int) -> None:
+        offered.append((number, values_of(records, "partition", "offset")))
+        raise OSError("the consumer went away")
+
+    handlers = {"all": refuse, "tail": lambda records, _: taken.extend(values_of(records, "partition", "offset"))}
+    for places in ([(0, 0)], [(0, 1), (7, 40), (7, 41)]):
+        broker.add(*((TOPIC, *place, envelope(place[1])) for place in places))
+        with pytest.raises(OSError):
+            options = {"records": broker.stream(), "handlers": handlers}
+            consumer_lag(spark, folder.path, store_dir, groups=GROUPS, joined_at=None, paused_at=None, **options)
+    assert offered == [(0, [(0, 0)])] * 2
+    assert taken == [(0, 1), (7, 40), (7, 41)]
+
+
+def test_partitions_merge_by_time_without_losing_their_own_order(spark, store_dir):
+    # Partition, offset and minute. The third record of partition 0 is late.
+    sent = [(0, 7, 0), (0, 8, 20), (0, 9, 5), (1, 900, 10), (1, 901, 30)]
+    schema = "msg_offset struct<topic: string, partition: int, offset: bigint>, minute int"
+    records = spark.createDataFrame([((TOPIC, part, offset), minute) for part, offset, minute in sent[::-1]], schema)
+    numbered = {}
+
+    def note(batch, batch_id: int) -> None:
+        numbered[batch_id] = values_of(batch, "msg_offset", "minute")
+
+    renumber = in_one_order(Store(spark, store_dir), note, "minute")
+    for batch_id in (0, 1, 1):
+        renumber(records, batch_id)
+    assert numbered == {batch_id: list(enumerate([0, 10, 20, 5, 30], 1 + 5 * batch_id)) for batch_id in (0, 1)}
+
+
+def test_live_scoring_learns_from_all_partitions_and_publishes_each_finding_once(spark, folder, store_dir, broker):
+    rng, published = random.Random(5), []
+
+    def record(number: int, time: object, level: float = 20) -> tuple:
+        sample = metric(number, f"s{number}", time, **{name: rng.gauss(level, 1) for name in FEATURES})
+        return "server.metrics", number % 3, 10 ** (number % 3 + 3) + number, sample
+
+    def run(*records: tuple):
+        broker.add(*records)
+        options = {"records": broker.stream(), "sink": lambda sent, _: published.extend(values_of(sent, "key"))}
+        return live_anomaly_scoring(spark, folder.path, store_dir, **options)
+
+    spike = record(200, at(hours=1, minutes=1), level=60)
+    run(*(record(n, at(hours=n // 120)) for n in range(130)), spike, record(201, "half past nine", level=60))
+    findings = run(spike, record(202, at(hours=1, minutes=2), level=60))
+    assert values_of(LiveScorer(Store(spark, store_dir)).cards.read(), "version", "samples") == [(1, 120)]
+    assert sorted(published) == values_of(findings, "server_key")
+    assert {"s200", "s201", "s202"} & set(published) == {"s200", "s202"} and len(published) < 5
