@@ -4,17 +4,59 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.analytics.incidents import ENTITY, INCIDENT, INCIDENT_GAP
+from coldaisle.functions.text import literal
 from coldaisle.functions.times import time_bucket
-from coldaisle.operators.patterns import frequent_sequences
+from coldaisle.operators.dedupe import first_per_key
+from coldaisle.operators.patterns import Patterns, frequent_sequences, mine_sequences
+from coldaisle.operators.relational import aggregate, lookup
 from coldaisle.operators.sequences import with_session_start
 from coldaisle.plans.placement import ancestry
+from coldaisle.plans.scope import DEFAULT_AS_OF
 from coldaisle.plans.stored import stored_estate
 from coldaisle.session import materialize
+from coldaisle.sinks.tables import Store
+from coldaisle.sources.estate import Estate
+
+LEARNED_BEFORE = DEFAULT_AS_OF - timedelta(days=7)
+
+_OCCURRENCE = [*INCIDENT, "opened_at", "kind"]
+
+
+def _kinds_by_incident(estate: Estate, *keep: str) -> DataFrame:
+    placed = estate.alerts.join(ancestry(estate), ENTITY).selectExpr(
+        "site_key",
+        "opened_at",
+        f"{time_bucket('opened_at', INCIDENT_GAP)} AS bucket",
+        "concat(entity_type, ':', coalesce(metric_name, '')) AS kind",
+        *keep,
+    )
+    return with_session_start(materialize(placed), "site_key", "opened_at", "opened_at", INCIDENT_GAP)
+
+
+def _needed(total: int, min_incidents: int, min_support: float) -> int:
+    return max(1, min_incidents, math.ceil(Fraction(str(min_support)) * total))
+
+
+def _rules(patterns: Patterns, is_held_out: str, min_confidence: float) -> DataFrame:
+    """The patterns whose last ``kind`` can be expected after those that it ``follows``, and how they held up since."""
+    rules = patterns.counts.selectExpr(
+        "pattern",
+        "slice(pattern, 1, size(pattern) - 1) AS follows",
+        "element_at(pattern, -1) AS kind",
+        "sequences AS incidents",
+        "sequences / prefix_sequences AS confidence",
+    ).where(f"confidence >= {literal(min_confidence)}")
+    since = materialize(aggregate(patterns.matches.where(is_held_out), ["pattern"], "count(*) AS fulfilled"))
+    tried = since.selectExpr("pattern AS follows", "fulfilled AS tried")
+    return rules.join(since, "pattern", "left").join(tried, "follows", "left").selectExpr(
+        *rules.columns, "coalesce(tried, 0) AS held_out_trials", "coalesce(fulfilled, 0) / tried AS held_out_confidence"
+    )
 
 
 def alert_sequence_patterns(
@@ -29,16 +71,9 @@ def alert_sequence_patterns(
     A kind is an entity type and a metric, as in ``server:cpu``. ``support`` is the share of all incidents that hold the
     pattern, and ``confidence`` its share of those that hold it without its last kind.
     """
-    estate = stored_estate(spark, data_dir, from_stores)
-    placed = estate.alerts.join(ancestry(estate), ENTITY).selectExpr(
-        "site_key",
-        "opened_at",
-        f"{time_bucket('opened_at', INCIDENT_GAP)} AS bucket",
-        "concat(entity_type, ':', coalesce(metric_name, '')) AS kind",
-    )
-    alerts = with_session_start(materialize(placed), "site_key", "opened_at", "opened_at", INCIDENT_GAP)
+    alerts = _kinds_by_incident(stored_estate(spark, data_dir, from_stores))
     total = alerts.select(*INCIDENT).distinct().count()
-    needed = max(1, min_incidents, math.ceil(Fraction(str(min_support)) * total))
+    needed = _needed(total, min_incidents, min_support)
     return frequent_sequences(alerts, INCIDENT, "opened_at", "kind", needed).where("size(pattern) > 1").selectExpr(
         "pattern",
         "size(pattern) AS pattern_length",
@@ -46,3 +81,37 @@ def alert_sequence_patterns(
         f"try_divide(sequences, {total}) AS support",
         "sequences / prefix_sequences AS confidence",
     )
+
+
+def predictable_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    learned_before: datetime = LEARNED_BEFORE,
+    min_confidence: float = 0.5,
+    min_incidents: int = 3,
+    min_support: float = 0.01,
+    from_stores: Sequence[str] = (),
+) -> DataFrame:
+    """Tell for every alert of an incident whether it is news, or a follow-up that earlier alerts had announced.
+
+    Rules are the patterns of the incidents that started before ``learned_before``. An alert is predicted if it is the
+    first in its incident to complete one. It gets the kinds that it ``follows`` and the ``confidence`` of the surest
+    such rule, the shortest on a tie. Every other alert ``needs_attention``, and so does a critical one in any case.
+
+    The store gets the ``alert_rules``, each with the confidence that it turned out to have in the later incidents.
+    """
+    alerts = materialize(_kinds_by_incident(stored_estate(spark, data_dir, from_stores), "alert_key", "severity"))
+    is_held_out = f"started_at >= {literal(learned_before)}"
+    total = alerts.where(f"NOT {is_held_out}").select(*INCIDENT).distinct().count()
+    needed = _needed(total, min_incidents, min_support)
+    patterns = mine_sequences(alerts, INCIDENT, "opened_at", "kind", needed, learned_from=f"NOT {is_held_out}")
+    rules = Store(spark, store_dir).snapshots("alert_rules").save(_rules(patterns, is_held_out, min_confidence))
+    completed = patterns.matches.join(rules, "pattern").selectExpr(
+        *INCIDENT, "ends_at AS opened_at", "kind", "follows", "confidence"
+    )
+    surest = first_per_key(completed, _OCCURRENCE, "-confidence", "size(follows)", "follows")
+    return lookup(alerts, surest, _OCCURRENCE).selectExpr(
+        "alert_key", *_OCCURRENCE, f"{is_held_out} AS is_held_out", "follows", "confidence",
+        "follows IS NULL OR severity = 'critical' AS needs_attention",
+    )

@@ -8,6 +8,7 @@ one row per frequent pattern, like any other.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,13 @@ from coldaisle.operators.sequences import with_running_max
 from coldaisle.session import materialize
 
 
+class Patterns(NamedTuple):
+    """The ``counts`` of the frequent patterns, and their ``matches``: where each first ``ends_at`` in a sequence."""
+
+    counts: DataFrame
+    matches: DataFrame
+
+
 def frequent_sequences(events: DataFrame, keys: Sequence[str], at: str, item: str, min_count: int) -> DataFrame:
     """Every ``pattern`` of items, however long, that at least ``min_count`` of the ``sequences`` contain.
 
@@ -23,20 +31,28 @@ def frequent_sequences(events: DataFrame, keys: Sequence[str], at: str, item: st
     rising instants, with or without others in between. ``prefix_sequences`` is the count of a pattern without its last
     item, and null for a single item.
     """
+    return mine_sequences(events, keys, at, item, min_count).counts
+
+
+def mine_sequences(
+    events: DataFrame, keys: Sequence[str], at: str, item: str, min_count: int, learned_from: str = "true"
+) -> Patterns:
+    """The ``frequent_sequences`` of those sequences whose keys meet ``learned_from``, and their matches in all."""
     keys = list(keys)
     events = materialize(events.selectExpr(*keys, f"{item} AS _item", f"unix_micros({at}) AS _at").dropna().distinct())
     spans = aggregate(events, [*keys, "_item"], "min(_at) AS _at", "max(_at) AS _last_at")
     singles = extend(spans, pattern="array(_item)", sequences="CAST(NULL AS bigint)")
-    found = [_frequent(singles, min_count)]
-    matches = materialize(_counted(singles, found[-1]))
-    followers = matches.select(*keys, "_item", "_last_at")
+    found = [_frequent(singles.where(learned_from), min_count)]
+    matches = [materialize(_counted(singles, found[-1]))]
+    followers = matches[0].select(*keys, "_item", "_last_at")
     while True:
-        grown = matches.select(*keys, "pattern", "sequences", "_at").join(followers, keys).where("_last_at > _at")
+        grown = matches[-1].select(*keys, "pattern", "sequences", "_at").join(followers, keys).where("_last_at > _at")
         grown = extend(grown, pattern="array_append(pattern, _item)")
-        found.append(_frequent(grown, min_count))
+        found.append(_frequent(grown.where(learned_from), min_count))
         if found[-1].isEmpty():
-            return stack(*found)
-        matches = materialize(_at_next_event(_counted(grown, found[-1]), events, keys))
+            ends = stack(*matches).selectExpr(*keys, "pattern", "timestamp_micros(_at) AS ends_at")
+            return Patterns(stack(*found), ends)
+        matches.append(materialize(_at_next_event(_counted(grown, found[-1]), events, keys)))
 
 
 def _frequent(matches: DataFrame, min_count: int) -> DataFrame:
