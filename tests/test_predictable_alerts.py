@@ -2,8 +2,9 @@
 
 from coldaisle import Store
 from coldaisle.analytics.alert_patterns import predictable_alerts
+from coldaisle.plain_sql import plain_sql
 from tests.builders import alert, at, site
-from tests.support import values_of
+from tests.support import assert_same_rows, rows_of, run_sql, values_of
 
 
 def incident(days: int, *metrics: str, **fields) -> list[dict]:
@@ -36,3 +37,10 @@ def test_rules_come_from_earlier_incidents_and_are_tried_on_later_ones(spark, fo
 def test_without_a_past_every_alert_is_news(spark, folder):
     folder.add(sites=[site("s")], alerts=[row for days in (-3, -2, -1) for row in incident(days, "fan", "heat")])
     assert values_of(predictable_alerts(spark, folder.path), "needs_attention") == [True] * 6
+
+
+def test_among_many_weak_rules_the_surest_is_the_one_that_sql_picks(spark, data_dir):
+    one_in_sixteen = plain_sql(predictable_alerts).replace("2 * incidents >=", "16 * incidents >=")
+    judged = rows_of(predictable_alerts(spark, data_dir, min_confidence=1 / 16))
+    assert any(row["follows"] for row in judged)
+    assert_same_rows(judged, run_sql(one_in_sixteen, data_dir))
