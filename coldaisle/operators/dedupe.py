@@ -14,6 +14,8 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 from coldaisle.operators.relational import aggregate
 
 _FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+# A hash aggregate keeps the order once per column. Beyond this many, a row takes much less memory in a sort.
+_MOST_UNPACKED = 8
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], *order: str) -> DataFrame:
@@ -40,8 +42,10 @@ def _pick(frame: DataFrame, keys: Sequence[str], order: Sequence[str], chooser:
     if not others:
         return frame.selectExpr(*keys).distinct()
     by_one_column = len(order) == 1 and order[0] in others
-    if by_one_column and all(isinstance(kind, _FIXED_WIDTH) for kind in others.values()):
+    is_plain = by_one_column and all(isinstance(kind, _FIXED_WIDTH) for kind in others.values())
+    if is_plain and len(others) <= _MOST_UNPACKED:
         # Unpacked fixed-width columns fit a hash aggregate, which saves both sorts.
         return aggregate(frame, keys, *(f"{chooser}({name}, {order[0]}) AS {name}" for name in others))
-    chosen = f"{chooser}(struct({', '.join(others)}), struct({', '.join(order)})) AS _chosen"
+    rank = order[0] if is_plain else f"struct({', '.join(order)})"
+    chosen = f"{chooser}(struct({', '.join(others)}), {rank}) AS _chosen"
     return aggregate(frame, keys, chosen).selectExpr(*keys, "_chosen.*")

@@ -48,6 +48,18 @@ def _metrics(estate: Estate, scope: Scope, period: TimeRange | None) -> DataFram
     return during(scope.narrow(estate.server_metrics, "server_key"), period)
 
 
+def _fleet_metrics(estate: Estate, scope: Scope, period: TimeRange | None) -> DataFrame:
+    """The messages of racked servers, dealt out by server unless the scope leaves only a part of the fleet.
+
+    Repeats are then removed from one shuffle partition at a time, rather than from all the rows that a task unpacks
+    from its files. The join's shuffle serves both steps, and Spark still splits a hot server's partition.
+    """
+    fleet = _fleet(estate, scope)
+    if not any(map(scope.chosen, _LEVELS)):
+        fleet = fleet.hint("shuffle_hash")
+    return _metrics(estate, scope, period).join(fleet, "server_key", "left_semi")
+
+
 def fleet_metric_series(
     spark: SparkSession,
     data_dir: str,
@@ -57,9 +69,8 @@ def fleet_metric_series(
 ) -> DataFrame:
     """Build the racked fleet's time series for all sixteen dashboard measures in one pass."""
     estate = stored_estate(spark, data_dir, from_stores)
-    taken = samples(_metrics(estate, scope, period), "storage_free_bytes", *SUMMED_MEASURES, *AVERAGED_MEASURES)
     return aggregate(
-        taken.join(_fleet(estate, scope), "server_key", "left_semi"),
+        samples(_fleet_metrics(estate, scope, period), "storage_free_bytes", *SUMMED_MEASURES, *AVERAGED_MEASURES),
         ["observed_at"],
         "count(*) AS servers",
         "sum(CAST(storage_free_bytes AS decimal(28,0))) AS storage_free_bytes",
