@@ -40,12 +40,11 @@ class TelemetryIntake:
     def run(self, landing_dir: str | None, pace: Pace) -> TelemetryTable:
         landing, limit = Landing(self.estate, self.store, landing_dir, FEEDS), pace.files_per_batch
         streams = {
-            "request": self.estate.stream("gateway_requests", limit),
+            "gateway_requests": self.estate.arrivals("gateway_requests", limit),
             "file": landing.stream(limit).where(IS_FEED_FILE),
         }
         if self.from_topics:
-            streams["rich"] = self.estate.stream("server_metrics", limit)
-            streams["event"] = self.estate.stream("topic_events", limit)
+            streams |= {table: self.estate.arrivals(table, limit) for table in ("server_metrics", "topic_events")}
         arrivals = stack(*(stream.selectExpr(f"struct(*) AS {kind}") for kind, stream in streams.items()))
         name = "all_telemetry" if self.from_topics else "raw_telemetry"
         consume(name, arrivals, self, self.store, pace, poll=landing.pick_up, follower=self.publish.auditor)
@@ -57,13 +56,15 @@ class TelemetryIntake:
         self.telemetry.add(samples, batch_id)
 
     def _rich(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        checked = server_metrics.check_rich_messages(_only(arrivals, "rich"), self.estate.reopened().servers)
+        messages, servers = self._arrived(arrivals, "server_metrics"), self.estate.reopened().servers
         kept = (*SAMPLE_KEY, *server_metrics.PROVENANCE, "metrics")
-        Quarantine(self.store, *kept, name="rich_quarantine")(checked, batch_id)
+        Quarantine(self.store, *kept, name="rich_quarantine")(server_metrics.rich_rejects(messages, servers), batch_id)
+        # This join's shuffle also brings a message's copies together, and Spark still splits a hot server's partition.
+        checked = server_metrics.check_rich_messages(messages, servers.hint("shuffle_hash"))
         return extend(server_metrics.rich_samples(checked), message_key="server_key", channel="'rich'")
 
     def _collected(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
-        events = _only(arrivals, "event")
+        events = self._arrived(arrivals, "topic_events")
         receipts = extend(events.drop("labels"), payload=f"IF({IS_VM_TOPIC}, payload, NULL)")
         samples, _ = run_together(
             arrivals.sparkSession,
@@ -75,7 +76,7 @@ class TelemetryIntake:
     def _raw(self, arrivals: DataFrame, batch_id: int) -> DataFrame:
         posted, judged = run_together(
             arrivals.sparkSession,
-            lambda: materialize(request_envelopes(_only(arrivals, "request"))),
+            lambda: materialize(request_envelopes(self._arrived(arrivals, "gateway_requests"))),
             lambda: judge_feed_files(_only(arrivals, "file")),
         )
         envelopes = stack(posted, judged.envelopes())
@@ -87,6 +88,9 @@ class TelemetryIntake:
         )
         return extend(samples, channel=f"{array_of(CHANNELS)}[msg_offset.channel]")
 
+    def _arrived(self, arrivals: DataFrame, table: str) -> DataFrame:
+        return self.estate.arrived(table, _only(arrivals, table))
+
     def _samples(self, events: DataFrame, quarantine: str, batch_id: int) -> DataFrame:
         checked = materialize(server_metrics.check_collector_events(events, self.estate.reopened().servers))
         Quarantine(self.store, name=quarantine)(checked, batch_id)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,23 @@ class Estate:
         # The file source insists on a folder unless it is given a pattern, which may match a lone file too.
         return reader.parquet(self._path(name).removesuffix(".parquet") + "[.]parquet")
 
+    def arrivals(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+        """A table's stream, as only the ``path`` of each row's file unless the table was supplied. See ``arrived``.
+
+        Every action on a stream's batch reads all its columns and all its sources again, however few it needs.
+        """
+        stream = self.stream(name, files_per_batch)
+        return stream if name in self._supplied else stream.selectExpr("_metadata.file_path AS path")
+
+    def arrived(self, name: str, batch: DataFrame) -> DataFrame:
+        """The table's rows for a batch of its ``arrivals``, read so that filters and columns go down to the files."""
+        if name in self._supplied:
+            return batch
+        paths = [escape_glob(unquote(file.path)) for file in batch.distinct().collect()]
+        if not paths:
+            return batch.sparkSession.createDataFrame([], SCHEMAS[name]).limit(0)
+        return batch.sparkSession.read.schema(SCHEMAS[name]).parquet(*sorted(paths))
+
     def reopened(self, **tables: Table) -> Estate:
         """The same estate as it is on disk now, with ``tables`` replaced."""
         return Estate(self.spark, self.data_dir, **{**self._supplied, **tables})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coldaisle.functions.text import first_that_holds
-from coldaisle.operators.relational import extend_once
+from coldaisle.operators.relational import broadcast_if_small, extend, extend_once
 from coldaisle.plans.placement import racked_servers
 from coldaisle.plans.samples import SAMPLE_KEY, newest_per_server, readings
 from coldaisle.plans.scope import EVERYTHING, Scope
@@ -56,8 +56,7 @@ DASHBOARD_MEASURES = (
 )
 
 
-def check_rich_messages(messages: DataFrame, servers: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` if the server is unknown, else if a field is missing, else if one is out of range."""
+def _first_rich_fault() -> str:
     faults = [(f"{name} is unreadable", f"{name} IS NULL") for name in ("event_id", "observed_at")]
     faults += [(f"{name} is missing", f"metrics.{name} IS NULL") for name in SERVER_MEASURES]
     faults += [
@@ -65,7 +64,24 @@ def check_rich_messages(messages: DataFrame, servers: DataFrame) -> DataFrame:
         for name in SERVER_MEASURES
         if (limit := measure_limit(name))
     ]
-    return require_known(extend_once(messages, reject_reason=first_that_holds(faults)), servers, "server_key")
+    return first_that_holds(faults)
+
+
+def check_rich_messages(messages: DataFrame, servers: DataFrame) -> DataFrame:
+    """Add ``reject_reason`` if the server is unknown, else if a field is missing, else if one is out of range."""
+    return require_known(extend_once(messages, reject_reason=_first_rich_fault()), servers, "server_key")
+
+
+def rich_rejects(messages: DataFrame, servers: DataFrame) -> DataFrame:
+    """The messages that ``check_rich_messages`` rejects, with their reasons.
+
+    The inventory outgrows a broadcast long before the unknown servers do, so the valid messages need no shuffle here.
+    """
+    unknown = materialize(messages.select("server_key").distinct().join(servers, "server_key", "left_anti"))
+    marks = broadcast_if_small(extend(unknown, is_unknown="true"), "octet_length(server_key)")
+    is_rejected = f"is_unknown OR server_key IS NULL OR {_first_rich_fault()} IS NOT NULL"
+    rejected = messages.join(marks, "server_key", "left").where(is_rejected).drop("is_unknown")
+    return check_rich_messages(rejected, servers)
 
 
 def rich_samples(checked: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from coldaisle.sinks.tables import Store
 from coldaisle.sources.schemas import SERVER_MEASURES
 
 _MESSAGE_KEY = ["observed_at", "precedence", "message_key"]
+_KEY_WITHIN_INPUT = ["message_key", "observed_at"]
 
 
 class TelemetryTable:
@@ -29,7 +30,8 @@ class TelemetryTable:
     def add(self, by_precedence: list[DataFrame], batch_id: int) -> None:
         """Store valid samples, which name their message in ``message_key``. An earlier frame's beat a later one's."""
         rows = in_precedence(by_precedence)
-        firsts = first_per_key(rows, _MESSAGE_KEY, "msg_offset")
+        # Each input is reduced alone, which takes no further shuffle if it is already dealt out by its message key.
+        firsts = in_precedence([first_per_key(own, _KEY_WITHIN_INPUT, "msg_offset") for own in by_precedence])
         stored = self.samples.rivals(rows, batch_id)
         rivals = rows.limit(0) if stored is None else stored_for(rows, stored, _MESSAGE_KEY)
         matched = firsts.join(aggregate(rivals, _MESSAGE_KEY, "min(msg_offset) AS replaces"), _MESSAGE_KEY, "left")
