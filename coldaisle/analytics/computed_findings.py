@@ -6,15 +6,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldaisle.analytics.diagnosis import incident_diagnosis
-from coldaisle.analytics.trends import BREACH_THRESHOLD, detect_anomalies, forecast_breaches
+from coldaisle.analytics.diagnosis import DIAGNOSED_MEASURES, incident_diagnosis
+from coldaisle.analytics.trends import (
+    BREACH_THRESHOLD,
+    FORECAST_MEASURES,
+    WATCHED_MEASURES,
+    detect_anomalies,
+    forecast_breaches,
+)
 from coldaisle.functions.json_text import edited_object, fields_of
 from coldaisle.functions.text import joined_key, literal, stable_uuid
 from coldaisle.operators.dedupe import last_per_key
 from coldaisle.operators.relational import extend, stack
 from coldaisle.plans.placement import racked_servers
+from coldaisle.plans.samples import readings, samples
 from coldaisle.plans.scope import DEFAULT_AS_OF
-from coldaisle.session import run_together
+from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Log, Store
 from coldaisle.sources.estate import Estate
 from coldaisle.sources.topics import FINDING_TOPICS, decode, encode, subscribe
@@ -93,13 +100,21 @@ def _with_retractions(envelopes: DataFrame, topics: Log) -> DataFrame:
     return stack(envelopes, last_per_key(retractions, ["message_id"], "payload"))
 
 
+def _shared_samples(metrics: DataFrame) -> DataFrame:
+    """The samples with the measures of all three analyses, so that the messages are read and reduced only once."""
+    measures = sorted({*WATCHED_MEASURES, *FORECAST_MEASURES, *DIAGNOSED_MEASURES})
+    # Left in their struct the measures are reduced in a sort. A hash of so many columns would take more memory.
+    needed = f"struct({', '.join(f'metrics.{name}' for name in measures)}) AS metrics"
+    return materialize(readings(samples(metrics.where("msg_offset IS NOT NULL"), needed), *measures))
+
+
 def _computed_envelopes(estate: Estate, store_dir: str, as_of: datetime) -> DataFrame:
-    spark, data_dir = estate.spark, estate.data_dir
+    spark, data_dir, taken = estate.spark, estate.data_dir, _shared_samples(estate.server_metrics)
     anomalies, forecasts, diagnoses = run_together(
         spark,
-        lambda: detect_anomalies(spark, data_dir, store_dir),
-        lambda: forecast_breaches(spark, data_dir, store_dir, as_of),
-        lambda: incident_diagnosis(spark, data_dir, store_dir),
+        lambda: detect_anomalies(spark, data_dir, store_dir, taken=taken),
+        lambda: forecast_breaches(spark, data_dir, store_dir, as_of, taken=taken),
+        lambda: incident_diagnosis(spark, data_dir, store_dir, taken=taken),
     )
 
     def enveloped(kind: FindingKind, findings: DataFrame, about: list[str], *more_fields: str) -> DataFrame:

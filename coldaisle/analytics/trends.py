@@ -38,9 +38,12 @@ def detect_anomalies(
     warning_score: float = 4.0,
     critical_score: float = 6.0,
     from_stores: Sequence[str] = (),
+    *,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Flag readings that lie many standard deviations from the mean of the ``lookback`` values before them."""
-    taken = samples(stored_estate(spark, data_dir, from_stores).server_metrics, *WATCHED_MEASURES)
+    metrics = stored_estate(spark, data_dir, from_stores).server_metrics
+    taken = samples(metrics, *WATCHED_MEASURES) if taken is None else taken
     outliers = rolling_outliers(taken, "server_key", "observed_at", WATCHED_MEASURES, lookback, warning_score)
     # Rounding keeps a score that is exactly at a limit from passing it on floating-point noise.
     findings = outliers.where(f"round(score, 6) > {literal(warning_score)}").selectExpr(
@@ -58,6 +61,8 @@ def forecast_breaches(
     horizon_hours: int = 24,
     threshold: float = BREACH_THRESHOLD,
     from_stores: Sequence[str] = (),
+    *,
+    taken: DataFrame | None = None,
 ) -> DataFrame:
     """Fit a least-squares line to each server's memory and disk use and say when it will reach the threshold."""
     day = f"(unix_micros(observed_at) - unix_micros({literal(as_of)})) / {micros(timedelta(days=1))}"
@@ -67,7 +72,7 @@ def forecast_breaches(
 
     metrics = stored_estate(spark, data_dir, from_stores).server_metrics
     lines = aggregate(
-        series(metrics, FORECAST_MEASURES).selectExpr("*", f"{day} AS day"),
+        series(metrics, FORECAST_MEASURES, taken).selectExpr("*", f"{day} AS day"),
         _SERIES_KEY,
         "count(*) AS points",
         f"{zeroed('regr_slope(value, day)')} AS slope_per_day",

@@ -40,9 +40,12 @@ def as_series(wide: DataFrame, measures: Sequence[str], *keep: str) -> DataFrame
     )
 
 
-def series(metrics: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """The non-null values of the named measures, one row per server, instant and measure."""
-    return as_series(samples(metrics, *measures), measures, *SAMPLE_KEY)
+def series(metrics: DataFrame, measures: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
+    """The non-null values of the named measures, one row per server, instant and measure.
+
+    If the messages' ``samples`` are already ``taken``, those are read instead.
+    """
+    return as_series(samples(metrics, *measures) if taken is None else taken, measures, *SAMPLE_KEY)
 
 
 def first_events(topic_events: DataFrame, *columns: str, where: str = "true") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coldaisle.functions.json_text import json_of
 from coldaisle.functions.text import literal, one_of
 from coldaisle.operators.dedupe import first_per_key
-from coldaisle.operators.relational import aggregate, stack, sums
+from coldaisle.operators.relational import aggregate, extend, stack, sums
 from coldaisle.session import materialize, run_together
 from coldaisle.sinks.tables import Store
 from coldaisle.sources.estate import Estate
@@ -37,6 +37,10 @@ class FindingKind:
     time_column: str
     fields: Sequence[Field]
 
+    @property
+    def is_own(self) -> str:
+        return f"({IS_FINDING_TOPIC} AND event_type = '{self.event_type}')"
+
     def envelopes(self, findings: DataFrame, source_system: str, *more_fields: str) -> DataFrame:
         """Computed findings as events of this kind. They bring their ids, their time and the fields they know."""
         known = [name for name in (*(field.name for field in self.fields), *more_fields) if name in findings.columns]
@@ -49,7 +53,9 @@ class FindingKind:
         )
 
     def checked(self, events: DataFrame) -> DataFrame:
-        return read_payload(events.where(f"{IS_FINDING_TOPIC} AND event_type = '{self.event_type}'"), self.fields)
+        """The events of this kind with their fields and ``reject_reason``. Checked ones are not parsed again."""
+        own = events.where(self.is_own)
+        return own if "reject_reason" in own.columns else read_payload(own, self.fields)
 
     def valid(self, events: DataFrame) -> DataFrame:
         return (
@@ -175,20 +181,28 @@ class FindingConsumer:
     def run(self, name: str, events: DataFrame, pace: Pace = CATCH_UP, also: Sequence[Consumer] = ()) -> None:
         """Consume a stream of events. Only a valid finding uses up its id. Other consumers can ``also`` see them."""
         findings = events.where(IS_FINDING_TOPIC)
-        ids = stack(*(kind.checked(findings).where(IS_VALID).select("event_type", "message_id") for kind in self.kinds))
-        steps = [*(partial(kind.save, self.store) for kind in self.kinds), self._set_aside, *also]
+        steps = [*(partial(kind.save, self.store) for kind in self.kinds), self.quarantine, *also]
 
         def take_in(marked: DataFrame, batch_id: int) -> None:
-            batch = materialize(marked)
+            batch = materialize(self._judged(marked))
             run_together(batch.sparkSession, *(partial(step, batch, batch_id) for step in steps))
 
-        consume(name, *marking_new(findings, ids, take_in), self.store, pace)
+        consume(name, *marking_new(findings, self._valid_ids(findings), take_in), self.store, pace)
+
+    def _valid_ids(self, findings: DataFrame) -> DataFrame:
+        """Each kind checks its own payloads as the events go by. A branch per kind would read the stream again."""
+        rows = findings.selectExpr("topic", "event_type", "message_id", "observed_at", "payload AS body", "false AS ok")
+        for kind in self.kinds:
+            checked = read_payload(extend(rows, payload=f"IF({kind.is_own}, body, NULL)"), kind.fields)
+            rows = extend(checked, ok=f"IF({kind.is_own}, {IS_VALID}, ok)").select(*rows.columns)
+        return rows.where("ok").select("event_type", "message_id")
 
-    def _set_aside(self, findings: DataFrame, batch_id: int) -> None:
+    def _judged(self, findings: DataFrame) -> DataFrame:
+        """The events with the fields of their kinds and ``reject_reason``, for all tables to share."""
         is_routed = one_of("event_type", (kind.event_type for kind in self.kinds))
-        unrouted = findings.where(f"NOT {is_routed}").selectExpr("*", "'event_type is unknown' AS reject_reason")
-        judged = [unrouted, *(kind.checked(findings) for kind in self.kinds)]
-        self.quarantine(stack(*map(self.quarantine.rejects, judged)), batch_id)
+        reason = f"IF(NOT {is_routed}, 'event_type is unknown', NULL)"
+        unrouted = extend(findings.where(f"({is_routed}) IS NOT TRUE"), reject_reason=reason)
+        return stack(unrouted, *(kind.checked(findings) for kind in self.kinds))
 
 
 def _ingest_one(
