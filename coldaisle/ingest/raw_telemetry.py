@@ -45,12 +45,14 @@ class TelemetryIntake:
         }
         if self.from_topics:
             streams |= {table: self.estate.arrivals(table, limit) for table in ("server_metrics", "topic_events")}
-        arrivals = stack(*(stream.selectExpr(f"struct(*) AS {kind}") for kind, stream in streams.items()))
+        arrivals = stack(*(_each_path_once(rows).selectExpr(f"struct(*) AS {kind}") for kind, rows in streams.items()))
         name = "all_telemetry" if self.from_topics else "raw_telemetry"
         consume(name, arrivals, self, self.store, pace, poll=landing.pick_up, follower=self.publish.auditor)
         return self.telemetry
 
-    def __call__(self, arrivals: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        # Every action on the batch itself would go through all rows of all inputs again.
+        arrivals = materialize(batch)
         steps = [self._rich, self._collected, self._raw] if self.from_topics else [self._raw]
         samples = run_together(arrivals.sparkSession, *(partial(step, arrivals, batch_id) for step in steps))
         self.telemetry.add(samples, batch_id)
@@ -98,6 +100,11 @@ class TelemetryIntake:
         return extend(samples, message_key="event_id")
 
 
+def _each_path_once(stream: DataFrame) -> DataFrame:
+    """A stream of paths names a file for each of its rows, of which the first is enough. Other streams stay whole."""
+    return stream.where("_metadata.row_index = 0") if stream.columns == ["path"] else stream
+
+
 def _only(arrivals: DataFrame, kind: str) -> DataFrame:
     return arrivals.where(f"{kind} IS NOT NULL").selectExpr(f"{kind}.*")
 

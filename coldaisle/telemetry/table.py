@@ -36,7 +36,8 @@ class TelemetryTable:
         rivals = rows.limit(0) if stored is None else stored_for(rows, stored, _MESSAGE_KEY)
         matched = firsts.join(aggregate(rivals, _MESSAGE_KEY, "min(msg_offset) AS replaces"), _MESSAGE_KEY, "left")
         self.samples.append(matched.where("replaces IS NULL OR msg_offset < replaces"), batch_id)
-        replacing = self.samples.added_by(batch_id).where("replaces IS NOT NULL")
+        # Parquet's statistics can skip files for a test of a field, but not for one of a whole struct.
+        replacing = self.samples.added_by(batch_id).where("replaces.precedence IS NOT NULL")
         self.withdrawn.append(replacing.selectExpr("replaces AS msg_offset"), batch_id)
 
     def read(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 from coldaisle import Estate, Store
+from coldaisle.ingest import raw_telemetry
 from coldaisle.reports.ingested import ingest_to_server_report
 from coldaisle.sinks.tables import Log
 from coldaisle.streaming import server_metrics
@@ -34,6 +35,36 @@ def test_a_step_reads_its_own_table_and_only_the_new_files(spark, tmp_path, stor
     assert values_of(Store(spark, store_dir).log("receipts").read(), "msg_offset") == [1, 2]
 
 
+def test_a_batch_is_read_once_and_only_replacing_samples_are_read_back(spark, folder, store_dir, monkeypatch):
+    batches, scans, only, append = [], [], raw_telemetry._only, Log.append
+
+    def watched_only(arrivals, kind: str):
+        batches.append((arrivals.count(), arrivals._jdf.queryExecution().analyzed().rdd().isCheckpointed()))
+        return only(arrivals, kind)
+
+    def watched_append(log: Log, rows, batch_id: int) -> None:
+        if log.folder.uri.endswith("withdrawn_samples"):
+            scans.append(rows._jdf.queryExecution().sparkPlan().collectLeaves().head().metadata().toString())
+        append(log, rows, batch_id)
+
+    monkeypatch.setattr(raw_telemetry, "_only", watched_only)
+    monkeypatch.setattr(Log, "append", watched_append)
+    folder.add(sites=[site("hq", racks=[rack("r")])], servers=[server("a", rack_id="r")], server_metrics=[])
+    repeated = metric(5, "a", NOW, **{CPU: 90.0})
+    folder.add(server_metrics=[metric(6, None, NOW), repeated, repeated, metric(7, "a", None)])
+    folder.add(server_metrics=[metric(8, "a", at(days=-1))], topic_events=[event(n, "logs.system", {}) for n in (1, 2)])
+    report = ingest_to_server_report(spark, folder.path, store_dir)
+    assert values_of(report, "stored_samples", CPU) == [(2, 90)]
+    assert set(batches) == {(3, True)}
+
+    folder.add(server_metrics=[metric(1, "a", NOW, **{CPU: 10.0})])
+    assert values_of(ingest_to_server_report(spark, folder.path, store_dir), "stored_samples", CPU) == [(2, 10)]
+    store = Store(spark, store_dir)
+    assert values_of(store.log("withdrawn_samples").read(), "msg_offset.offset_0") == [5]
+    assert values_of(store.log("rich_quarantine").read(), "msg_offset") == [6, 7]
+    assert scans and all("IsNotNull(replaces.precedence)" in scan for scan in scans)
+
+
 def test_rejects_are_found_without_shuffling_valid_messages(spark, folder):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
