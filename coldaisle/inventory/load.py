@@ -23,9 +23,13 @@ def load_uploads(
 
     def load(files: DataFrame, batch_id: int) -> None:
         judged = intake.judge(files, batch_id)
-        # Copies of earlier files publish nothing, so no message id comes twice.
+        # Copies of earlier files publish nothing, so a message id comes twice only if the batch has a file's id twice.
         messages = extend(row_messages(judged), is_new="true")
-        run_together(store.spark, lambda: intake.record(judged, batch_id), lambda: merge(messages, batch_id))
+        deliveries = aggregate(judged.files.where("block = 0"), ["file_id"], "count(*) AS times")
+        may_repeat = not deliveries.where("times > 1").isEmpty()
+        run_together(
+            store.spark, lambda: intake.record(judged, batch_id), lambda: merge(messages, batch_id, may_repeat)
+        )
 
     consume_uploads("csv_load", estate, load, store, landing_dir, pace)
     return merge

@@ -72,9 +72,12 @@ class InventoryMerge:
         ids = messages.where(is_readable).select("message_id")
         consume(name, *marking_new(messages, ids, take_in), self.store, pace)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        """Merge one batch, in which ``is_new`` marks the messages whose id no earlier batch had."""
-        _Batch(self, messages, batch_id).run()
+    def __call__(self, messages: DataFrame, batch_id: int, may_repeat: bool = True) -> None:
+        """Merge one batch, in which ``is_new`` marks the messages whose id no earlier batch had.
+
+        A caller that knows that no id comes twice for an entity in this batch saves a shuffle with ``may_repeat`` off.
+        """
+        _Batch(self, messages, batch_id, may_repeat).run()
 
     def table(self, entity: Entity) -> DataFrame:
         return self.tables[entity.name].read()
@@ -91,9 +94,10 @@ class InventoryMerge:
 class _Batch:
     """One batch of a merge. An entity is judged as soon as its parents are, and costs nothing if it has no rows."""
 
-    def __init__(self, merge: InventoryMerge, messages: DataFrame, batch_id: int):
+    def __init__(self, merge: InventoryMerge, messages: DataFrame, batch_id: int, may_repeat: bool):
         self.merge = merge
         self.batch_id = batch_id
+        self.may_repeat = may_repeat
         self.spark = messages.sparkSession
         route = f"IF({one_of('entity_type', merge.tables)}, entity_type, '{_UNSUPPORTED}')"
         untried = self._untried(messages.selectExpr(*_MESSAGE, "position", "is_new"))
@@ -153,7 +157,7 @@ class _Batch:
             judged = extend(messages, error="'entity_type is unsupported'")
         else:
             judged = rules.judge(ENTITIES[route], messages, self._sightings, self._held)
-        return materialize(rules.settle(judged))
+        return materialize(rules.settle(judged, self.may_repeat))
 
     def _write_entity(self, entity: Entity) -> None:
         table = self.merge.tables[entity.name]

@@ -47,14 +47,19 @@ def judge(
     return rows
 
 
-def settle(judged: DataFrame) -> DataFrame:
-    """One row per message: its first delivery that can be applied, or else its first, with the raw cells."""
+def settle(judged: DataFrame, may_repeat: bool = True) -> DataFrame:
+    """One row per message: its first delivery that can be applied, or else its first, with the raw cells.
+
+    Unless messages ``may_repeat``, each delivery is the only one, and nothing has to be shuffled to choose.
+    """
     kept = (name for name in judged.columns if name not in ("message_id", "data"))
-    columns = ", ".join([*kept, "IF(error IS NULL, NULL, data) AS data"])
+    columns = [*kept, "IF(error IS NULL, NULL, data) AS data"]
+    if not may_repeat:
+        return judged.selectExpr("message_id", *columns, "position AS first_position", "position AS last_position")
     return aggregate(
         judged,
         ["message_id"],
-        f"min_by(struct({columns}), struct(error IS NOT NULL, position)) AS delivery",
+        f"min_by(struct({', '.join(columns)}), struct(error IS NOT NULL, position)) AS delivery",
         "min(position) AS first_position",
         "max(position) AS last_position",
     ).selectExpr("message_id", "delivery.*", "first_position", "last_position")
